@@ -5,8 +5,8 @@ import pyarrow as pa
 
 
 def to_matrix(column: pa.Array, width: int) -> np.ndarray:
-    """One matrix row per array of ``width`` doubles, with NaN for null elements."""
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), width)
+    """One matrix row per array of ``width`` doubles, with NaN for null; empty arrays give none."""
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
 def to_arrays(matrix: np.ndarray) -> pa.ListArray:

@@ -40,7 +40,7 @@ def encoded_matchups(features: DataFrame, games: DataFrame, spec: FeatureSpec, o
     vocabulary = build_vocabulary(appearances, per=["side"])
     vocabulary = write_table(vocabulary, out.path("team_vocabulary"), by=["side"])
     home, away = (vocabulary.where(F.col("side") == side) for side in ("home", "away"))
-    return encode_teams(build_matchups(features, games, spec), home, away)
+    return encode_teams(build_matchups(features, games), home, away)
 
 
 def write_matrix(features: FeatureTable, out: Store) -> DataFrame:

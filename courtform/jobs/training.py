@@ -44,13 +44,15 @@ def as_examples(matchups: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def load_examples(store: Store, cutoff: date, until: date | None = None) -> DataFrame:
+def load_examples(
+    store: Store, cutoff: date, until: date | None = None, spec: FeatureSpec = MODEL_SPEC
+) -> DataFrame:
     """The scored games between warmed-up teams, computed once for both fitting and scoring.
 
     Games from ``until`` on are left out.
     """
     games = store.games() if until is None else store.games().where(~is_held_out(until))
-    matchups = build_matchups(build_features(store.boxes(), games, MODEL_SPEC), games, MODEL_SPEC)
+    matchups = build_matchups(build_features(store.boxes(), games, spec), games)
     return checkpoint(as_examples(matchups.where(F.isnotnull("spread")), cutoff))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from courtform.functions.arrays import to_arrays, to_matrix
 from courtform.session import checkpoint
 
-N_BINS = 24
+N_BINS = 20
 MISSING_BIN = N_BINS
 SCHEMA = "held_out boolean, bins binary, residuals array<double>"
 TOTALS = "key long, total binary"

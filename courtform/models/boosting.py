@@ -11,6 +11,7 @@ also yields the exact training and held-out error after every tree.
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -19,9 +20,10 @@ from pyspark.sql import functions as F
 from courtform.models.binned import MISSING_BIN, BinnedExamples, Chunk, Sums
 from courtform.models.boosted_model import BoostedModel
 from courtform.models.settings import BoostSettings
-from courtform.models.trees import GrowingTree, is_leaf, leaves_of
+from courtform.models.trees import GrowingTree, HistogramRequest, is_leaf, leaves_of
 
-Batches = dict[int, list[GrowingTree]]
+# The nodes of each tree of a batch, by model.
+Grown = dict[int, list[np.ndarray]]
 
 
 class NoTrainingRows(ValueError):
@@ -53,15 +55,15 @@ def fit_boosted(
         running = dict(enumerate(fits))
         while running:
             batches = {model: fit.new_batch() for model, fit in running.items()}
-            _grow(table, batches)
-            products = _inner_products(table, batches)
+            grown = _grow(table, batches)
+            products = table.add_up(partial(_inner_products, grown), held_out=True)
             scales = {
                 model: fit.add_batch(batches[model], products[model], table.cuts)
                 for model, fit in running.items()
             }
             running = {model: fit for model, fit in running.items() if not fit.is_over()}
             if running:
-                _update_residuals(table, {model: batches[model] for model in running}, scales)
+                table.subtract(partial(_predictions, grown, scales))
     return [fit.model() for fit in fits]
 
 
@@ -138,41 +140,36 @@ class _Fit:
         return math.sqrt(self.squared_errors[step][split] / size) if size else None
 
 
-def _grow(table: BinnedExamples, batches: Batches) -> None:
+def _grow(table: BinnedExamples, batches: dict[int, list[GrowingTree]]) -> Grown:
+    """Grow every model's batch of trees, with one pass over the training rows per level."""
     growing = [(model, tree) for model, batch in batches.items() for tree in batch]
-
-    def histograms(chunk: Chunk) -> Sums:
-        for key, (model, tree) in enumerate(growing):
-            yield key, tree.histogram(chunk.bins, chunk.residuals[model], MISSING_BIN)
-
     while growing:
-        for key, histogram in table.add_up(histograms, held_out=False).items():
+        requests = [(model, tree.request()) for model, tree in growing]
+        for key, histogram in table.add_up(partial(_histograms, requests), held_out=False).items():
             growing[key][1].split(histogram)
-        growing = [(model, tree) for model, tree in growing if len(tree.open)]
+        growing = [(model, tree) for model, tree in growing if tree.request()]
+    return {model: [tree.nodes for tree in batch] for model, batch in batches.items()}
 
 
-def _inner_products(table: BinnedExamples, batches: Batches) -> dict[int, np.ndarray]:
-    """Per model and split, each tree's output times every tree's output and the residuals."""
+def _histograms(requests: list[tuple[int, HistogramRequest]], chunk: Chunk) -> Sums:
+    for key, (model, request) in enumerate(requests):
+        yield key, request.measure(chunk.bins, chunk.residuals[model], MISSING_BIN)
 
-    def products(chunk: Chunk) -> Sums:
-        for model, batch in batches.items():
-            lines = np.vstack([_outputs(batch, chunk), chunk.residuals[model]])
-            splits = lines[:, ~chunk.held_out], lines[:, chunk.held_out]
-            yield model, np.array([split[:-1] @ split.T for split in splits])
-
-    return table.add_up(products, held_out=True)
 
+def _inner_products(grown: Grown, chunk: Chunk) -> Sums:
+    """Per model and split, each tree's output times every tree's output and the residuals."""
+    for model, trees in grown.items():
+        lines = np.vstack([_outputs(trees, chunk), chunk.residuals[model]])
+        splits = lines[:, ~chunk.held_out], lines[:, chunk.held_out]
+        yield model, np.array([split[:-1] @ split.T for split in splits])
 
-def _update_residuals(table: BinnedExamples, batches: Batches, scales: dict) -> None:
-    def predict(chunk: Chunk) -> np.ndarray:
-        predictions = np.zeros_like(chunk.residuals)
-        for model, batch in batches.items():
-            predictions[model] = scales[model] @ _outputs(batch, chunk)
-        return predictions
 
-    table.subtract(predict)
+def _predictions(grown: Grown, scales: dict[int, np.ndarray], chunk: Chunk) -> np.ndarray:
+    predictions = np.zeros_like(chunk.residuals)
+    for model, trees in grown.items():
+        predictions[model] = scales[model] @ _outputs(trees, chunk)
+    return predictions
 
 
-def _outputs(batch: list[GrowingTree], chunk: Chunk) -> np.ndarray:
-    trees = (tree.nodes for tree in batch)
+def _outputs(trees: list[np.ndarray], chunk: Chunk) -> np.ndarray:
     return np.array([nodes["value"][leaves_of(nodes, chunk.bins, MISSING_BIN)] for nodes in trees])

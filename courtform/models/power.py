@@ -5,7 +5,10 @@ place. The sparse normal equations are a table instead, solved by preconditioned
 in the form that needs one join and one aggregation per step (Chronopoulos and Gear, 1989).
 """
 
-from pyspark.sql import DataFrame, Observation
+import json
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from courtform.functions.columns import is_scored, spread
@@ -16,10 +19,26 @@ from courtform.session import snapshot
 # An unknown is a season and a team; the null team is the season's home advantage.
 UNKNOWN = ["season", "team"]
 STATE = ["n_games", "diagonal", "solution", "residual", "direction", "direction_image"]
+SEASON_TOTALS = [
+    "sum(residual * residual / diagonal) AS norm",
+    "sum(image * residual / diagonal) AS curvature",
+    "avg(residual / diagonal) FILTER (WHERE team IS NOT NULL) AS drift",
+    "count(team) AS n_teams",
+    "max(abs(residual)) AS worst",
+]
 MAX_STEPS = 2_000
 
 
-def fit_power_ratings(games: DataFrame, penalty: float = 1.0, tolerance: float = 1e-4) -> DataFrame:
+class _Step(NamedTuple):
+    """One season's step. The best ratings add up to 0, so their common ``drift`` is taken out."""
+
+    norm: float
+    drift: float
+    momentum: float
+    length: float
+
+
+def fit_power_ratings(games: DataFrame, penalty: float = 1.0, tolerance: float = 4e-4) -> DataFrame:
     """Each team's ``rating`` in points and its season's ``home_advantage``.
 
     ``penalty`` weighs the squared ratings. The search ends when no equation is off by more than
@@ -31,9 +50,7 @@ def fit_power_ratings(games: DataFrame, penalty: float = 1.0, tolerance: float =
         .agg(F.count("*").alias("n"), F.sum(spread()).cast("double").alias("total"))
     )
     couplings = snapshot(_couplings(meetings))
-    state = _first_guess(meetings, penalty)
-    if not meetings.isEmpty():
-        state = _solve(state, couplings, tolerance * penalty)
+    state = _solve(_first_guess(meetings, penalty), couplings, penalty, tolerance)
 
     advantages = state.where("team IS NULL").selectExpr("season", "solution AS home_advantage")
     teams = state.where("team IS NOT NULL").selectExpr(*UNKNOWN, "n_games", "solution AS rating")
@@ -61,27 +78,32 @@ def _first_guess(meetings: DataFrame, penalty: float) -> DataFrame:
     )
 
 
-def _solve(state: DataFrame, couplings: DataFrame, tolerance: float) -> DataFrame:
-    step_length = previous_norm = None
+def _solve(state: DataFrame, couplings: DataFrame, penalty: float, tolerance: float) -> DataFrame:
+    """Step all seasons together, each by its own amounts. Only those amounts are collected."""
+    steps = {}
     for _ in range(MAX_STEPS):
-        totals = Observation()
-        state = snapshot(
-            _with_image(state, couplings).observe(
-                totals,
-                F.expr("sum(residual * residual / diagonal) AS norm"),
-                F.expr("sum(image * residual / diagonal) AS curvature"),
-                F.expr("max(abs(residual)) AS worst"),
-            )
-        )
-        norm, curvature, worst = (totals.get[name] for name in ("norm", "curvature", "worst"))
-        if worst <= tolerance:
+        state = snapshot(_with_image(state, couplings))
+        seasons = state.groupBy("season").agg(*map(F.expr, SEASON_TOTALS)).collect()
+        steps = {
+            totals.season: _next_step(totals, steps.get(totals.season), penalty)
+            for totals in seasons
+            if totals.worst > tolerance * penalty
+        }
+        if not steps:
             return state
-        momentum = norm / previous_norm if previous_norm else 0.0
-        step_length = norm / (curvature - (momentum * norm / step_length if momentum else 0.0))
-        state, previous_norm = _step(state, momentum, step_length), norm
+        state = _take_steps(state, steps, penalty)
     raise RuntimeError(f"the ratings did not converge in {MAX_STEPS} steps")
 
 
+def _next_step(totals: Row, last: _Step | None, penalty: float) -> _Step:
+    curvature = totals.curvature - penalty * totals.n_teams * totals.drift**2
+    if last is None:
+        return _Step(totals.norm, totals.drift, 0.0, totals.norm / curvature)
+    momentum = totals.norm / last.norm
+    length = totals.norm / (curvature - momentum * totals.norm / last.length)
+    return _Step(totals.norm, totals.drift, momentum, length)
+
+
 def _with_image(state: DataFrame, couplings: DataFrame) -> DataFrame:
     """Add the ``image`` of the preconditioned residual under the normal equations' matrix."""
     vector = state.selectExpr("season", "team AS other", "residual / diagonal AS value")
@@ -94,15 +116,19 @@ def _with_image(state: DataFrame, couplings: DataFrame) -> DataFrame:
     )
 
 
-def _step(state: DataFrame, momentum: float, length: float) -> DataFrame:
-    direction = f"residual / diagonal + {momentum!r}D * direction"
-    direction_image = f"image + {momentum!r}D * direction_image"
-    return state.selectExpr(
+def _take_steps(state: DataFrame, steps: dict[str, _Step], penalty: float) -> DataFrame:
+    """Move along the new directions. A season without a step has converged and stays."""
+    amounts = F.lit(json.dumps({season: step._asdict() for season, step in steps.items()}))
+    step = F.from_json(amounts, "map<string, struct<drift: double, momentum: double, length: double>>")
+    drift = "if(team IS NULL, 0, step.drift)"
+    direction = f"residual / diagonal - {drift} + step.momentum * direction"
+    direction_image = f"image - {penalty}D * {drift} + step.momentum * direction_image"
+    return state.withColumn("step", step[F.col("season")]).selectExpr(
         *UNKNOWN,
         "n_games",
         "diagonal",
-        f"solution + {length!r}D * ({direction}) AS solution",
-        f"residual - {length!r}D * ({direction_image}) AS residual",
+        f"solution + coalesce(step.length * ({direction}), 0) AS solution",
+        f"residual - coalesce(step.length * ({direction_image}), 0) AS residual",
         f"{direction} AS direction",
         f"{direction_image} AS direction_image",
     )

@@ -10,7 +10,7 @@ ROUNDS = range(700, 1501)
 THOUSANDTHS = range(5, 20)
 
 # By default a batch holds as many trees as add up to this much learning rate.
-BATCH_STEP = 0.5
+BATCH_STEP = 1.0
 
 
 @dataclass(frozen=True)
@@ -31,7 +31,7 @@ class BoostSettings:
     l2: float = 1.0
     patience: int | None = None
     min_leaf_rows: int = 20
-    max_leaves: int = 48
+    max_leaves: int = 32
     inputs_per_tree: int | None = None
     batch_trees: int | None = None
     seed: int = 0

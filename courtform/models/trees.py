@@ -6,6 +6,7 @@ left one, if its value is above the threshold; a missing value goes where the no
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -38,9 +39,9 @@ def descend(nodes: np.ndarray, columns: np.ndarray, missing) -> Iterator[np.ndar
     yield at
     level_end = 1
     while level_end < len(nodes):
-        values = columns.take(offsets[at] + rows)
-        held_back = (values == missing) & nodes["missing_left"][at]
-        at = nodes["left"][at] + ((values > nodes["threshold"][at]) & ~held_back)
+        values = columns.take(offsets.take(at) + rows)
+        held_back = (values == missing) & nodes["missing_left"].take(at)
+        at = nodes["left"].take(at) + ((values > nodes["threshold"].take(at)) & ~held_back)
         yield at
         level_end = nodes["left"][:level_end].max() + 2
 
@@ -62,12 +63,35 @@ def _new_leaves(first: int, count: int) -> np.ndarray:
     return leaves
 
 
+class HistogramRequest(NamedTuple):
+    """Which leaves of a tree to measure, and on which inputs. This is all that tasks receive."""
+
+    nodes: np.ndarray
+    leaves: np.ndarray
+    inputs: np.ndarray
+
+    def measure(self, bins: np.ndarray, residuals: np.ndarray, missing: int) -> np.ndarray:
+        """Row counts and residual sums by leaf, input and bin, for some of the rows."""
+        slots = np.full(len(self.nodes), -1)
+        slots[self.leaves] = np.arange(len(self.leaves))
+        slots = slots[leaves_of(self.nodes, bins, missing)]
+        rows = np.flatnonzero(slots >= 0)
+
+        per_leaf = len(self.inputs) * (missing + 1)
+        cells = slots[rows] * per_leaf + np.arange(0, per_leaf, missing + 1)[:, None]
+        cells += bins[self.inputs].take(rows, axis=1)
+        weights = np.tile(residuals[rows], len(self.inputs))
+        size = len(self.leaves) * per_leaf
+        return np.array([np.bincount(cells.ravel(), each, size) for each in (None, weights)])
+
+
 @dataclass
 class GrowingTree:
-    """A tree over binned inputs that gains one level from each histogram of its open leaves.
+    """A tree over binned inputs that gains one level from each histogram it asks for.
 
     A leaf with ``n`` rows whose residuals add up to ``G`` is worth ``soft_threshold(G, alpha) /
-    (n + l2)`` (Chen and Guestrin, 2016). Until :meth:`finished`, thresholds are bin numbers.
+    (n + l2)`` (Chen and Guestrin, 2016). Of two new siblings only the smaller is measured; the other
+    is what remains of their parent. Until :meth:`finished`, thresholds are bin numbers.
     """
 
     inputs: np.ndarray
@@ -78,71 +102,77 @@ class GrowingTree:
 
     def __post_init__(self):
         self.nodes = _new_leaves(0, 1)
-        self.open = np.array([0])
-
-    def histogram(self, bins: np.ndarray, residuals: np.ndarray, missing: int) -> np.ndarray:
-        """Row counts and residual sums by open leaf, input and bin, for some of the rows."""
-        slots = np.full(len(self.nodes), -1)
-        slots[self.open] = np.arange(len(self.open))
-        slots = slots[leaves_of(self.nodes, bins, missing)]
-        rows = np.flatnonzero(slots >= 0)
+        self._measured, self._siblings, self._parents = np.array([0]), np.array([], int), None
 
-        per_leaf = len(self.inputs) * (missing + 1)
-        cells = slots[rows] * per_leaf + np.arange(0, per_leaf, missing + 1)[:, None]
-        cells += bins[self.inputs].take(rows, axis=1)
-        weights = np.tile(residuals[rows], len(self.inputs))
-        size = len(self.open) * per_leaf
-        return np.array([np.bincount(cells.ravel(), each, size) for each in (None, weights)])
+    def request(self) -> HistogramRequest | None:
+        """What :meth:`split` needs next, or ``None`` once the tree is grown."""
+        if self.levels_left and len(self._measured):
+            return HistogramRequest(self.nodes, self._measured, self.inputs)
+        return None
 
     def split(self, histogram: np.ndarray) -> None:
-        """Split each open leaf where that gains most, given the histogram of all the rows."""
-        histogram = histogram.reshape(2, len(self.open), len(self.inputs), -1)
-        below, missing = histogram[..., :-1].cumsum(axis=-1), histogram[..., -1:]
-        whole = histogram[:, :, 0].sum(axis=-1)
-
-        # Every input is tried with missing values going right; those that have any, also going left.
-        with_gaps = np.flatnonzero(missing[0].any(axis=(0, 2)))
-        tried = np.concatenate([self.inputs, self.inputs[with_gaps]])
-        left = np.concatenate([below, below[:, :, with_gaps] + missing[:, :, with_gaps]], axis=2)
-        left = left.reshape(2, len(self.open), -1)
-        right = whole[..., None] - left
-        scores = self._score(left) + self._score(right)
-        scores[np.minimum(left[0], right[0]) < self.min_leaf_rows] = 0
-
-        gains = scores.max(axis=1) - self._score(whole)
-        splitting = np.flatnonzero(gains > 0)
-        best = scores.argmax(axis=1)[splitting]
-        option, threshold = np.divmod(best, below.shape[-1])
-        left, right = left[:, splitting, best], right[:, splitting, best]
-
-        parents = self.open[splitting]
-        self.nodes["input"][parents] = tried[option]
-        self.nodes["threshold"][parents] = threshold
-        self.nodes["missing_left"][parents] = option >= len(self.inputs)
-        self.nodes["left"][parents] = len(self.nodes) + 2 * np.arange(len(parents))
-        self.nodes["gain"][parents] = gains[splitting]
-        self._add_leaves(*np.stack([left, right], axis=-1).reshape(2, -1))
+        """Split the newest leaves where that gains most, given the request's sum over all rows."""
+        histogram = histogram.reshape(2, len(self._measured), len(self.inputs), -1)
+        if len(self._siblings):
+            histogram = np.concatenate([histogram, self._parents - histogram], axis=1)
+        leaves = np.concatenate([self._measured, self._siblings])
+        splits, sides = self._best_splits(histogram)
+        gaining = np.flatnonzero(splits["gain"] > 0)
+        n_rows, residuals = sides[:, gaining]
+
+        first_children = len(self.nodes) + 2 * np.arange(len(gaining))
+        self.nodes["left"][leaves[gaining]] = first_children
+        for field, values in splits.items():
+            self.nodes[field][leaves[gaining]] = values[gaining]
+        children = _new_leaves(len(self.nodes), n_rows.size)
+        children["n_rows"] = n_rows.ravel()
+        children["value"] = (soft_threshold(residuals, self.alpha) / (n_rows + self.l2)).ravel()
+        self.nodes = np.concatenate([self.nodes, children], dtype=NODE)
+
+        going_on = n_rows.max(axis=1) >= 2 * self.min_leaf_rows
+        smaller = n_rows.argmin(axis=1)
+        self._measured = (first_children + smaller)[going_on]
+        self._siblings = (first_children + 1 - smaller)[going_on]
+        self._parents = histogram[:, gaining[going_on]]
+        self.levels_left -= 1
 
     def finished(self, cuts: np.ndarray, scale: float) -> np.ndarray:
-        """The nodes with real thresholds and scaled values, inner nodes holding their rows' mean."""
+        """The nodes with real thresholds and scaled values; inner nodes get their rows' mean."""
         nodes = self.nodes.copy()
         nodes["value"] *= scale
         nodes["gain"] *= scale
         inner = np.flatnonzero(~is_leaf(nodes))
-        nodes["threshold"][inner] = cuts[nodes["input"][inner], nodes["threshold"][inner].astype(int)]
+        bins = nodes["threshold"][inner].astype(int)
+        nodes["threshold"][inner] = cuts[nodes["input"][inner], bins]
         values, sizes = nodes["value"], nodes["n_rows"]
         for parent, left in zip(inner[::-1], nodes["left"][inner[::-1]]):
             sizes[parent] = sizes[left] + sizes[left + 1]
             values[parent] = values[left : left + 2] @ sizes[left : left + 2] / sizes[parent]
         return nodes
 
+    def _best_splits(self, histogram: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
+        """Each leaf's best split as node fields, and the size and residual sum of its two sides."""
+        n_leaves = histogram.shape[1]
+        below, missing = histogram[..., :-1].cumsum(axis=-1), histogram[..., -1:]
+        whole = histogram[:, :, 0].sum(axis=-1)
+
+        # Missing values are tried on the right and, for inputs that have any, also on the left.
+        with_gaps = np.flatnonzero(missing[0].any(axis=(0, 2)))
+        left = np.concatenate([below, below[:, :, with_gaps] + missing[:, :, with_gaps]], axis=2)
+        left = left.reshape(2, n_leaves, -1)
+        right = whole[..., None] - left
+        scores = self._score(left) + self._score(right)
+        scores *= np.minimum(left[0], right[0]) >= self.min_leaf_rows
+
+        each, best = np.arange(n_leaves), scores.argmax(axis=1)
+        option, threshold = np.divmod(best, below.shape[-1])
+        splits = {
+            "input": np.concatenate([self.inputs, self.inputs[with_gaps]])[option],
+            "threshold": threshold,
+            "missing_left": option >= len(self.inputs),
+            "gain": scores[each, best] - self._score(whole),
+        }
+        return splits, np.stack([left[:, each, best], right[:, each, best]], axis=-1)
+
     def _score(self, totals: np.ndarray) -> np.ndarray:
         return np.maximum(np.abs(totals[1]) - self.alpha, 0) ** 2 / (totals[0] + self.l2)
-
-    def _add_leaves(self, n_rows: np.ndarray, residuals: np.ndarray) -> None:
-        leaves = _new_leaves(len(self.nodes), len(n_rows))
-        leaves["n_rows"] = n_rows
-        leaves["value"] = soft_threshold(residuals, self.alpha) / (n_rows + self.l2)
-        self.nodes = np.concatenate([self.nodes, leaves])
-        self.levels_left -= 1
-        self.open = leaves["left"][(n_rows >= 2 * self.min_leaf_rows) & (self.levels_left > 0)]

@@ -74,13 +74,14 @@ def complete_box_scores(boxes: Boxes, **arrays: Sequence[str]) -> DataFrame:
 def all_versions(boxes: Boxes) -> DataFrame:
     """Every combination of the families' distinct versions of a box score.
 
-    Identical copies are removed before the join, so only real conflicts multiply.
+    Identical copies are removed before the join, so only real conflicts multiply. The join is
+    never a broadcast, because the planner takes an array for a single value when it estimates sizes.
     """
     versions = [
         box.select(*TEAM_GAME, packed(MEASURES[family]).alias(family)).distinct()
         for family, box in boxes.items()
     ]
-    return reduce(lambda left, right: left.join(right, TEAM_GAME), versions)
+    return reduce(lambda left, right: left.join(right.hint("merge"), TEAM_GAME), versions)
 
 
 def stored_games(boxes: Boxes) -> DataFrame:

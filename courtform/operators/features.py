@@ -72,7 +72,7 @@ class FeatureSpec:
 
     @property
     def names(self) -> list[str]:
-        """The features of one side of a game, in the order of :meth:`vector`."""
+        """The features of one side of a game, in the order in which a matchup lists them."""
         return [*self.ratio_names, *COUNTERS, *self.average_names]
 
     @property
@@ -93,10 +93,6 @@ class FeatureSpec:
         names = [*IDENTITY, *self.ratio_names, *SCHEDULE, *self.average_names]
         return StructType.fromDDL(", ".join(f"{name} {kinds.get(name, 'double')}" for name in names))
 
-    def vector(self) -> Column:
-        """All of a packed row's features as one array."""
-        return F.concat("ratios", packed(COUNTERS), "averages")
-
     def averages_at(self, span: int) -> Column:
         """A packed row's averages at one span."""
         width = len(self.averaged_measures)

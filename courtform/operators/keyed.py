@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -22,6 +22,12 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     return _one_per_key(rows, keys, order, F.max_by)
 
 
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence, count: int) -> DataFrame:
+    """The first ``count`` rows of each key with their ``place``. Spark prunes before it shuffles."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count)
+
+
 def _one_per_key(rows: DataFrame, keys: Sequence[str], order: str, pick) -> DataFrame:
     others = F.struct(*(name for name in rows.columns if name not in keys))
     return rows.groupBy(*keys).agg(pick(others, order).alias("_kept")).select(*keys, "_kept.*")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from courtform.defaults import WARM_UP_GAMES
 from courtform.functions.columns import difference, packed, spread, unpacked
-from courtform.operators.features import FeatureSpec
+from courtform.operators.features import COUNTERS, FeatureSpec
 from courtform.schema import AWAY_TEAM, GAME, HOME_TEAM
 
 GAME_DETAILS = ["GAME_DATE", HOME_TEAM, AWAY_TEAM, "spread"]
@@ -42,11 +42,10 @@ def pair_sides(rows: DataFrame, games: DataFrame, *values: Column | str, both: b
     )
 
 
-def build_matchups(
-    features: DataFrame, games: DataFrame, spec: FeatureSpec, warm_up: int = WARM_UP_GAMES
-) -> DataFrame:
+def build_matchups(features: DataFrame, games: DataFrame, warm_up: int = WARM_UP_GAMES) -> DataFrame:
     """The games between two warmed-up teams, with the three feature arrays and the label."""
-    pairs = pair_sides(warmed_up(features, warm_up), games, spec.vector().alias("vector"), "playoff")
+    vector = F.concat("ratios", packed(COUNTERS), "averages").alias("vector")
+    pairs = pair_sides(warmed_up(features, warm_up), games, vector, "playoff")
     return pairs.select(
         *GAME,
         *GAME_DETAILS,

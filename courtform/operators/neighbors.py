@@ -7,17 +7,22 @@ to hold ``k`` neighbours. The query then meets only the cells which that radius
 
 import math
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtform.functions.columns import packed
-from courtform.operators.keyed import lookup
+from courtform.operators.keyed import lookup, top_per_key
 from courtform.session import snapshot
 
-CELL_ROWS = 48
+CELL_ROWS = 32
+
+# How many candidates of a region are asked for a radius. More only make the radius tighter.
+SCOUTS = 4 * CELL_ROWS
+
+# The sure radius is often far too wide, so this share of it is searched first.
+FIRST_TRY = 0.55
+
+QUERIES_PER_TASK = 200_000
 
 
 def nearest_neighbors(
@@ -29,95 +34,95 @@ def nearest_neighbors(
     going to the lower key, and the candidate's row as the struct ``neighbor``.
     """
     # Of the candidates at one point, only the first k can be anyone's neighbour.
-    candidates = snapshot(_top(candidates, dimensions, [key], k).drop("place"))
+    candidates = snapshot(top_per_key(candidates, dimensions, [key], k).drop("place"))
     grid = _Grid(candidates, dimensions)
-    placed = candidates.select(grid.cell().alias("cell"), F.struct("*").alias("neighbor"))
-    points = queries.select(key, *dimensions, grid.cell().alias("cell"))
-    distance = F.sqrt(
-        reduce(add, (_square(F.col(name) - F.col("neighbor")[name]) for name in dimensions))
-    )
+    placed = candidates.selectExpr(f"{grid.cell()} AS cell", "struct(*) AS neighbor")
+    points = queries.selectExpr(key, *dimensions, f"{grid.cell()} AS cell")
+    # A query is a few bytes but meets hundreds of candidates, so tasks are sized by count.
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, queries.count() // QUERIES_PER_TASK)
+    gaps = [f"({name} - neighbor.{name})" for name in dimensions]
+    distance = f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)})"
+
+    scouts = _scouts(points.select("cell").distinct(), placed, grid, key, k)
+    radius = f"array_max(slice(sort_array(transform(scouts, neighbor -> {distance})), 1, {k}))"
+    balls = lookup(points.repartition(n_tasks, key), scouts, ["cell"])
+    balls = snapshot(balls.selectExpr(key, *dimensions, f"{radius} AS radius"))
+
+    def search(balls: DataFrame) -> DataFrame:
+        found = (
+            grid.cells_in_reach(balls.dropna().repartition(n_tasks, key))
+            .join(placed, "cell")
+            .where(f"{distance} <= radius")
+            .selectExpr(key, f"{distance} AS distance", "neighbor")
+        )
+        return top_per_key(found, [key], ["distance", f"neighbor.{key}"], k)
 
-    guesses = _nearby(points, placed, grid, key, k).select(key, *dimensions, distance.alias("distance"))
-    balls = (
-        _top(guesses, [key], ["distance"], k)
-        .groupBy(key, *dimensions)
-        .agg(F.max("distance").alias("radius"))
-    )
-    within = lookup(grid.cells_in_reach(balls), placed, ["cell"], "inner").where(distance <= F.col("radius"))
-    found = within.select(key, distance.alias("distance"), "neighbor")
-    return _top(found, [key], ["distance", f"neighbor.{key}"], k)
+    close = snapshot(search(balls.withColumn("radius", F.col("radius") * FIRST_TRY)))
+    done = close.where(F.col("place") == k).select(key)
+    return close.join(done, key, "left_semi").unionByName(search(balls.join(done, key, "left_anti")))
 
 
 class _Grid:
-    """Quantile cuts of each dimension. There are about ``rows ** (1 / dimensions)`` of them."""
+    """Each dimension cut into slabs at quantiles. A cell's number has one digit per slab."""
 
     def __init__(self, candidates: DataFrame, dimensions: Sequence[str]):
-        n_slabs = max(2, round((candidates.count() / CELL_ROWS) ** (1 / len(dimensions))))
-        shares = [slab / n_slabs for slab in range(1, n_slabs)]
-        quantiles = candidates.approxQuantile(list(dimensions), shares, 0.05 / n_slabs)
+        self.base = max(2, round((candidates.count() / CELL_ROWS) ** (1 / len(dimensions))))
+        self.top_level = math.ceil(math.log2(self.base))
+        shares = [slab / self.base for slab in range(1, self.base)]
+        quantiles = candidates.approxQuantile(list(dimensions), shares, 0.05 / self.base)
         self.cuts = {
-            name: packed(f"{cut!r}D" for cut in sorted(set(cuts)))
+            name: [f"{cut!r}D" for cut in sorted(set(cuts or [0.0]))]
             for name, cuts in zip(dimensions, quantiles)
         }
-        self.n_levels = math.ceil(math.log2(n_slabs)) + 1
 
-    def slab(self, name: str, value: Column) -> Column:
-        return F.size(F.filter(self.cuts[name], lambda cut: cut <= value))
+    def slab(self, name: str, value: str) -> str:
+        branches = (f"WHEN {value} < {cut} THEN {slab}L" for slab, cut in enumerate(self.cuts[name]))
+        return f"CASE {' '.join(branches)} ELSE {len(self.cuts[name])}L END"
 
-    def cell(self) -> Column:
-        return F.array(*(self.slab(name, F.col(name)) for name in self.cuts))
+    def cell(self) -> str:
+        return self._number([self.slab(name, name) for name in self.cuts])
 
-    def regions(self) -> Column:
-        """The ever larger squares of cells around a ``cell``, up to the whole grid."""
-        slabs = [F.col("cell")[index] for index in range(len(self.cuts))]
-        return F.array(
-            *(
-                F.array(F.lit(level), *(F.shiftright(slab, level) for slab in slabs))
-                for level in range(self.n_levels)
-            )
+    def regions(self) -> str:
+        """A generator of the ever larger squares around a ``cell``, up to the whole grid."""
+        slabs = [f"cell DIV {self.base**digit} % {self.base}" for digit in range(len(self.cuts))]
+        regions = (
+            self._number([f"shiftright({slab}, {level})" for slab in slabs])
+            for level in range(self.top_level + 1)
         )
+        return f"posexplode(array({', '.join(regions)})) AS (level, region)"
 
     def cells_in_reach(self, balls: DataFrame) -> DataFrame:
         """One row per ball and ``cell`` that it overlaps, allowing for rounding."""
-        reach = F.col("radius") * (1 + 1e-9)
-        rows = balls.withColumns({"cell": F.array().cast("array<int>"), "gap": F.lit(0.0)})
-        for name, cuts in self.cuts.items():
-            value, slab = F.col(name), F.col("slab")
-            slabs = F.sequence(self.slab(name, value - reach), self.slab(name, value + reach))
-            gap = F.greatest(F.get(cuts, slab - 1) - value, value - F.get(cuts, slab), F.lit(0.0))
+        kept, reach = balls.columns, "(radius * (1 + 1e-9))"
+        rows = balls.selectExpr("*", "0L AS cell", "0D AS gap")
+        for digit, (name, cuts) in enumerate(self.cuts.items()):
+            first, last = self.slab(name, f"{name} - {reach}"), self.slab(name, f"{name} + {reach}")
+            ends = f"array({', '.join(cuts)})"
+            to_slab = f"greatest(get({ends}, int(slab) - 1) - {name}, {name} - get({ends}, int(slab)), 0)"
             rows = (
-                rows.withColumn("slab", F.explode(slabs))
-                .withColumns({"cell": F.array_append("cell", slab), "gap": F.col("gap") + _square(gap)})
-                .where(F.col("gap") <= _square(reach))
+                rows.selectExpr("*", f"explode(sequence({first}, {last})) AS slab")
+                .selectExpr(*kept, f"cell + slab * {self.base**digit} AS cell", f"hypot(gap, {to_slab}) AS gap")
+                .where(f"gap <= {reach}")
             )
-        return rows.drop("slab", "gap")
+        return rows.drop("gap")
+
+    def _number(self, slabs: Sequence[str]) -> str:
+        return " + ".join(f"{slab} * {self.base**digit}" for digit, slab in enumerate(slabs))
 
 
-def _nearby(points: DataFrame, placed: DataFrame, grid: _Grid, key: str, k: int) -> DataFrame:
-    """Pair each point with a few candidates from the smallest region around it that has ``k``.
+def _scouts(cells: DataFrame, placed: DataFrame, grid: _Grid, key: str, k: int) -> DataFrame:
+    """For each cell, some candidates from the smallest region around it that has ``k``.
 
-    These only set the search radius; the search itself considers every candidate within it.
+    They only set the search radius; the search itself considers every candidate within it.
     """
-    in_regions = placed.select(F.explode(grid.regions()).alias("region"), "neighbor")
-    scattered = F.xxhash64(f"neighbor.{key}")
-    scouts = snapshot(_top(in_regions, ["region"], [scattered], max(k, 4 * CELL_ROWS)))
-    is_whole_grid = F.col("region")[0] == grid.n_levels - 1
-    large_enough = scouts.where(F.col("place") == F.when(is_whole_grid, 1).otherwise(k))
-
-    cells = points.select("cell").distinct().withColumn("region", F.explode(grid.regions()))
-    chosen = (
-        lookup(cells, large_enough.select("region"), ["region"], "left_semi")
-        .groupBy("cell")
-        .agg(F.min("region").alias("region"))
+    region = ["level", "region"]
+    in_regions = placed.selectExpr("neighbor", grid.regions())
+    scouts = (
+        top_per_key(in_regions, region, [F.xxhash64(f"neighbor.{key}")], max(k, SCOUTS))
+        .groupBy(*region)
+        .agg(F.collect_list("neighbor").alias("scouts"))
+        .where(f"size(scouts) >= {k} OR level = {grid.top_level}")
     )
-    return lookup(lookup(points, chosen, ["cell"], "inner"), scouts, ["region"], "inner")
-
-
-def _top(rows: DataFrame, group: Sequence[str], order: Sequence, count: int) -> DataFrame:
-    """The first rows of each group, with their ``place``. Spark prunes before it shuffles."""
-    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
-
-
-def _square(value: Column) -> Column:
-    return value * value
+    offers = lookup(cells.selectExpr("cell", grid.regions()), scouts, region, "inner")
+    return offers.groupBy("cell").agg(F.min_by("scouts", "level").alias("scouts"))

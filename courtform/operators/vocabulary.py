@@ -16,6 +16,7 @@ from courtform.schema import AWAY_TEAM, HOME_TEAM
 from courtform.session import checkpoint
 
 INDEXES = ["home_team_index", "away_team_index"]
+MAX_COLUMN_LEVELS = 1_000
 
 
 def build_vocabulary(rows: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -32,6 +33,18 @@ def encode_teams(games: DataFrame, home: DataFrame, away: DataFrame) -> DataFram
     return games
 
 
+def one_hot_columns(encoded: DataFrame, home: DataFrame, away: DataFrame) -> DataFrame:
+    """Add a boolean ``teamTricode_<code>_<side>`` per team, for a league small enough for that."""
+    columns = {}
+    for side, vocabulary, index in zip(("home", "away"), (home, away), INDEXES):
+        levels = vocabulary.orderBy("team_index").take(MAX_COLUMN_LEVELS + 1)
+        if len(levels) > MAX_COLUMN_LEVELS:
+            raise ValueError(f"more than {MAX_COLUMN_LEVELS} teams; use one_hot_vectors instead")
+        for level in levels:
+            columns[f"teamTricode_{level.teamTricode}_{side}"] = F.expr(f"{index} <=> {level.team_index}")
+    return encoded.withColumns(columns)
+
+
 def one_hot_vectors(encoded: DataFrame, n_levels: int) -> DataFrame:
     """Add ``home_team`` and ``away_team``: the encodings as sparse MLlib vectors of ``n_levels``."""
     # Unseen codes take one level past the vocabulary, which the encoder drops to all zeros.

@@ -160,7 +160,8 @@ def summarize(rows: DataFrame, group: Sequence[str], order: Sequence, averaging:
                 last_rows = batch.select(kept).filter(batch["_ends"])
                 yield last_rows.append_column("summary", to_arrays(np.array(summaries)))
 
-    ends = _in_order(rows, group, order).mapInArrow(scan, _schema(rows, kept, "summary"))
+    ordered = _in_order(rows, group, order).withColumns(_never_null(averaging.column))
+    ends = ordered.mapInArrow(scan, _schema(rows, kept, "summary"))
     return ends.withColumns(_read_summary(averaging))
 
 
@@ -202,7 +203,7 @@ def _running_means(
         for batch in batches:
             values, takes_place = _values(batch, averaging)
             carried = batch["_carried"]
-            is_carried = carried.is_valid().to_numpy(zero_copy_only=False)
+            is_carried = carried.value_lengths().to_numpy() > 0
             means = np.empty((len(batch), *state.shape))
             for run in state.runs(_flags(batch, "_starts")):
                 if is_carried[run.start]:
@@ -212,9 +213,10 @@ def _running_means(
                 means[run.start + lagged : run.stop] = after[:-1] if lagged else after
             arrays = to_arrays(means.reshape(len(batch), averaging.n_means))
             result = batch.select(kept).append_column(averaging.column, arrays)
-            yield result.filter(carried.is_null()) if is_carried.any() else result
+            yield result.filter(~is_carried) if is_carried.any() else result
 
-    return _in_order(rows, group, order).mapInArrow(scan, _schema(rows, kept, averaging.column))
+    ordered = _in_order(rows, group, order).withColumns(_never_null(averaging.column, "_carried"))
+    return ordered.mapInArrow(scan, _schema(rows, kept, averaging.column))
 
 
 def _in_order(rows: DataFrame, group: Sequence[str], order: Sequence) -> DataFrame:
@@ -227,6 +229,11 @@ def _in_order(rows: DataFrame, group: Sequence[str], order: Sequence) -> DataFra
     return rows.withColumns(marks).sortWithinPartitions(*group, *order)
 
 
+def _never_null(*arrays: str) -> dict[str, Column]:
+    """Null arrays as empty ones, because Spark writes long runs of nulls to Arrow very slowly."""
+    return {name: F.coalesce(name, F.array()) for name in arrays}
+
+
 def _read_summary(averaging: Averaging) -> dict[str, Column]:
     return {
         "n_rows": F.element_at("summary", -1).cast("long"),
@@ -245,7 +252,7 @@ def _flags(batch: pa.RecordBatch, name: str) -> np.ndarray:
 
 def _values(batch: pa.RecordBatch, averaging: Averaging) -> tuple[np.ndarray, np.ndarray]:
     column = batch[averaging.column]
-    takes_place = column.is_valid().to_numpy(zero_copy_only=False)
+    takes_place = column.value_lengths().to_numpy() > 0
     values = np.full((len(column), averaging.width), np.nan)
-    values[takes_place] = to_matrix(column.drop_null(), averaging.width)
+    values[takes_place] = to_matrix(column, averaging.width)
     return values, takes_place

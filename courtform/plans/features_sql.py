@@ -91,3 +91,5 @@ SELECT teamTricode, measure, season, count(*) AS n_games, max(date) AS last_date
 FROM (SELECT *, unnest({AVERAGED}) AS measure, unnest([{", ".join(AVERAGED)}]) AS value FROM latest)
 GROUP BY ALL
 """
+
+TEAM_FEATURES_CSV_EXPORT = TEAM_FEATURES

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from courtform.defaults import CUTOFF, WARM_UP_GAMES
 from courtform.functions.columns import is_scored, spread, week_start
-from courtform.operators.keyed import last_per_key, lookup
+from courtform.operators.keyed import last_per_key, lookup, top_per_key
 from courtform.operators.matchups import warmed_up
 from courtform.operators.neighbors import nearest_neighbors
 from courtform.operators.records import is_win, recent_records
@@ -117,18 +117,14 @@ def weekly_form_leaders(
 ) -> DataFrame:
     """The warmed-up teams in best form at the end of each week, among those that played in it."""
     series = result_series(Store(spark, data_dir).games()).looking_back(game_count=position())
-    rows = with_forms(series, span, shift=0, form="margin").rows().select(
-        *TEAM_SEASON,
-        week_start("date").alias("week_start"),
-        (F.col("game_count") + 1).alias("n_games"),
-        "form",
-    )
-    ranking = Window.partitionBy("season", "week_start").orderBy(F.round("form", 6).desc(), "teamTricode")
-    return (
-        last_per_key(rows.where(F.col("n_games") >= WARM_UP_GAMES), [*TEAM_SEASON, "week_start"], "n_games")
-        .withColumn("place", F.row_number().over(ranking))
-        .where(F.col("place") <= top)
-        .selectExpr("season", "week_start", "place", "teamTricode AS team", "n_games", "form")
+    forms = with_forms(series, span, shift=0, form="margin").rows()
+    forms = forms.withColumns({"week_start": week_start("date"), "n_games": F.col("game_count") + 1})
+    week = [*TEAM_SEASON, "week_start"]
+    warm = forms.where(F.col("n_games") >= WARM_UP_GAMES).select(*week, "n_games", "form")
+    ranking = [F.round("form", 6).desc(), "teamTricode"]
+    leaders = top_per_key(last_per_key(warm, week, "n_games"), ["season", "week_start"], ranking, top)
+    return leaders.selectExpr(
+        "season", "week_start", "place", "teamTricode AS team", "n_games", "form"
     )
 
 

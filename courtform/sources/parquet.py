@@ -4,7 +4,7 @@ import re
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,6 +12,9 @@ from courtform.session import checkpoint
 
 PLAIN_VALUE = re.compile(r"[0-9A-Za-z_-]+")
 
+# Tables wider than this hold averages, which never repeat, and are written without dictionaries.
+MAX_DICTIONARY_COLUMNS = 40
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read with a declared schema, in the schema's column order however it is partitioned."""
@@ -20,7 +23,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path``, partitioned ``by`` some columns, and return it as written."""
-    rows.write.mode("overwrite").partitionBy(*by).parquet(path)
+    _overwriting(rows).partitionBy(*by).parquet(path)
     return read_table(rows.sparkSession, path, rows.schema)
 
 
@@ -53,8 +56,7 @@ def overwrite_partitions(rows: DataFrame, path: str, by: Sequence[str] = ("seaso
 
     Old files go only when the job commits, so ``rows`` may be computed from the same table.
     """
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*by).parquet(path)
+    _overwriting(rows).option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
 
 
 def replace_partitions(
@@ -69,3 +71,8 @@ def replace_partitions(
             raise ValueError(f"{values!r} cannot name a partition of {path}")
         folder = "/".join(f"{name}={value}" for name, value in zip(by, values))
         rows.drop(*by).limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
+def _overwriting(rows: DataFrame) -> DataFrameWriter:
+    is_narrow = len(rows.columns) <= MAX_DICTIONARY_COLUMNS
+    return rows.write.mode("overwrite").option("parquet.enable.dictionary", is_narrow)

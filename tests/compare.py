@@ -64,5 +64,7 @@ def _sorted(table: DataFrame | pa.Table) -> pa.Table:
 def _digest(column: pa.Array) -> pa.Array:
     if not pa.types.is_list(column.type):
         return column
-    values = column.flatten().fill_null(-1).to_numpy()
-    return pa.array(np.bincount(column.value_parent_indices(), values, len(column)), pa.float64())
+    rows = column.value_parent_indices().to_numpy()
+    places = np.arange(len(rows)) - column.offsets.to_numpy()[rows]
+    weighted = column.flatten().fill_null(-1).to_numpy() * np.sqrt(places + 2)
+    return pa.array(np.bincount(rows, weighted, len(column)), pa.float64())
