@@ -2,10 +2,10 @@
 
 import argparse
 import importlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from courtform.defaults import CUTOFF, SEED, SPANS
 from courtform.jobs import exchange, training
@@ -29,6 +29,7 @@ from courtform.streaming.team_form import start_team_form
 
 STREAMS = ("games", "box-load", "box-assembly", "team-form", "fetch-health", "scoring")
 SHOWN_ROWS = 50
+TODAY = datetime.now(UTC).date()
 
 OPTIONS = {
     "source": dict(help="the folder to read"),
@@ -36,13 +37,14 @@ OPTIONS = {
     "job": dict(choices=STREAMS),
     "name": dict(help="a function in courtform.plans, such as results.season_standings"),
     "--out": dict(help="write the result here as Parquet instead of showing its first rows"),
-    "--run-day": dict(type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today"),
+    "--run-day": dict(type=date.fromisoformat, default=TODAY, help="default: today"),
     "--cutoff": dict(type=date.fromisoformat, default=CUTOFF, help="the first held-out day"),
     "--seasons": dict(nargs="+", metavar="YYYY-YY", help="default: all"),
     "--families": dict(nargs="+", choices=FAMILIES, default=FAMILIES),
     "--spans": dict(nargs="+", type=int, default=SPANS),
     "--shift": dict(type=int, default=1, help="how many games back a row's averages end"),
     "--ratios": dict(choices=RATIO_MODES, default="raw"),
+    "--team-columns": dict(action="store_true", help="also write a boolean per team and side"),
     "--models": dict(type=int, default=5),
     "--seed": dict(type=int, default=SEED),
     "--every": dict(help="keep running at this interval, such as '1 minute'; default: catch up"),
@@ -90,16 +92,18 @@ def _export_csv(source: Store, target: Store) -> None:
     exchange.export_features(features.read(), target.folder)
 
 
-def _matrix(source: Store, target: Store, cutoff: date) -> None:
+def _matrix(source: Store, target: Store, cutoff: date, team_columns: bool) -> None:
     """Turn written features into the model matrix and standardized train and test tables."""
     features = FeatureTable(source)
-    write_training_set(write_matrix(features, target), features.spec(), target, cutoff)
+    matrix = write_matrix(features, target, team_columns)
+    write_training_set(matrix, features.spec(), target, cutoff)
 
 
 def _train(source: Store, target: Store, cutoff: date, models: int, seed: int) -> None:
     """Train and save an ensemble of spread models on a store."""
-    for model in training.train_ensemble(training.load_examples(source, cutoff), target, models, seed):
-        print(f"{model.best_round} trees, held-out RMSE {model.heldout_rmse[model.best_round]}")
+    examples = training.load_examples(source, cutoff)
+    for model in training.train_ensemble(examples, target, models, seed):
+        print(f"{model.best_round} trees, held-out RMSE {model.best_heldout_rmse}")
 
 
 def _predict(source: Store, target: Store, cutoff: date) -> None:
@@ -114,12 +118,15 @@ def _run(source: Store, target: Store, run_day: date, cutoff: date, seed: int) -
     run_all(source, target, run_day, cutoff, seed).show(SHOWN_ROWS)
 
 
-def _stream(job: str, source: Store, target: Store, run_day: date, cutoff: date, every: str | None):
+def _stream(
+    job: str, source: Store, target: Store, run_day: date, cutoff: date, every: str | None
+) -> None:
     """Start or resume a streaming job. Scoring uses the features and models in the target."""
     if job == "games":
         query = start_game_pairing(read_stream(source, "game_log"), target, run_day, every)
     elif job == "team-form":
-        query = start_team_form(read_stream(source, "box_traditional"), source.games(), target, every)
+        box_scores = read_stream(source, "box_traditional")
+        query = start_team_form(box_scores, source.games(), target, every)
     elif job == "scoring":
         table = FeatureTable(target)
         spec, games = table.spec(), read_stream(source, "games")
@@ -137,9 +144,7 @@ def _stream(job: str, source: Store, target: Store, run_day: date, cutoff: date,
 
 def _query(name: str, source: Store, out: str | None) -> None:
     """Run one of the ready-made queries."""
-    module, _, function = name.partition(".")
-    query = getattr(importlib.import_module(f"courtform.plans.{module}"), function)
-    result = query(source.spark, source.folder)
+    result = find_query(name)(source.spark, source.folder)
     if out:
         write_table(result, out)
     else:
@@ -154,7 +159,7 @@ COMMANDS = {
     "update-features": (_update_features, "source target --seasons"),
     "add-spans": (_add_spans, "source target --spans"),
     "export-csv": (_export_csv, "source target"),
-    "matrix": (_matrix, "source target --cutoff"),
+    "matrix": (_matrix, "source target --cutoff --team-columns"),
     "train": (_train, "source target --cutoff --models --seed"),
     "predict": (_predict, "source target --cutoff"),
     "run": (_run, "source target --run-day --cutoff --seed"),
@@ -163,6 +168,12 @@ COMMANDS = {
 }
 
 
+def find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    """The query called ``<module>.<function>`` in :mod:`courtform.plans`."""
+    module, _, function = name.partition(".")
+    return getattr(importlib.import_module(f"courtform.plans.{module}"), function)
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Parse the arguments and run their job."""
     parser = argparse.ArgumentParser(prog="courtform")

@@ -1,5 +1,6 @@
 """Scalar expressions over game logs, games and features."""
 
+import re
 from collections.abc import Iterable, Sequence
 from datetime import date
 
@@ -101,6 +102,23 @@ def packed(expressions: Iterable[str]) -> Column:
     return F.expr(f"CAST(array({', '.join(expressions)}) AS ARRAY<DOUBLE>)")
 
 
+def distinct_names(texts: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
+    """Plain column names for arbitrary texts, which stay distinct although Spark ignores case."""
+    used, names = {name.lower() for name in taken}, []
+    for text in texts:
+        name = re.sub(r"\W", "_", text) or "_"
+        while name.lower() in used:
+            name += "_"
+        used.add(name.lower())
+        names.append(name)
+    return names
+
+
+def number_list(numbers: Iterable[float | None]) -> Column:
+    """A literal array of finite or missing doubles."""
+    return packed("NULL" if number is None else f"{number!r}D" for number in numbers)
+
+
 def name_list(names: Iterable[str]) -> Column:
     """A literal array of column names."""
     return F.split(F.lit(",".join(names)), ",")

@@ -12,16 +12,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtform.functions.columns import name_list, unpacked
-from courtform.operators.box_scores import missing_games, stack_families, stored_games
+from courtform.functions.columns import name_list
+from courtform.operators.box_scores import missing_games, stored_games
 from courtform.operators.game_log import games_from_lines, valid_lines
 from courtform.operators.keyed import first_per_key, lookup, stack
-from courtform.operators.responses import decode, on_all_cores, team_rows, unusable, usable
-from courtform.operators.series import Series, total
-from courtform.schema import FAMILIES, FAMILY_GAME, GAME, MEASURES, box_table
+from courtform.operators.responses import decode, on_all_cores, unusable, usable
+from courtform.schema import FAMILIES, FAMILY_GAME, GAME, box_table
 from courtform.session import checkpoint
+from courtform.sources.box_rows import Numbering, as_stored, number_rows
 from courtform.sources.parquet import append_by_season, replace_partitions, seasons_of
-from courtform.sources.store import BOX_TABLES, Store
+from courtform.sources.store import Store
 
 # Called with a family and its number of new rows as soon as they are saved.
 Progress = Callable[[str, int], None]
@@ -48,7 +48,7 @@ def ingest(
     logged = refresh_games(feed.only(seasons), store, run_day)
     responses = feed.only(logged).read("payloads")
     load = load_box_scores(responses, store, store.only(logged).games(), on_saved)
-    return _report(store.or_empty().only(logged), load)
+    return checkpoint(_report(store.or_empty().only(logged), load))
 
 
 def refresh_games(feed: Store, store: Store, run_day: date) -> list[str]:
@@ -83,13 +83,14 @@ def load_box_scores(
     decoded = checkpoint(decode(wanted))
     quarantine(decoded, store)
     chosen = first_per_key(usable(decoded), FAMILY_GAME, "payload_id")
-    rows, run_no = number_rows(chosen, store)
+    numbering = Numbering.after(store)
+    rows = number_rows(chosen, numbering)
     sizes = dict(rows.groupBy("family").count().collect())
     for family in FAMILIES:
         append_by_season(as_stored(rows, family), store.path(box_table(family)))
         if on_saved:
             on_saved(family, sizes.get(family, 0))
-    return BoxLoad(run_no, decoded)
+    return BoxLoad(numbering.run_no, decoded)
 
 
 def quarantine(responses: DataFrame, store: Store) -> None:
@@ -99,57 +100,6 @@ def quarantine(responses: DataFrame, store: Store) -> None:
     append_by_season(new, store.path("quarantine"))
 
 
-def number_rows(responses: DataFrame, store: Store) -> tuple[DataFrame, int]:
-    """The team rows of decoded responses with the store's next ``row_id``s, and the next run number.
-
-    Ids follow the order of arrival and of the entries in a body. Both teams of a response stay in
-    one partition, and so in one file, which is why no game is ever half stored.
-    """
-    last_row, last_run = last_ids(store)
-    run_no = last_run + 1
-    in_order = Series.of(responses, ["family"], ["payload_id"])
-    rows = team_rows(in_order.looking_back(rows_before=total(F.size("teams"))).rows())
-    row_id = F.lit(last_row + 1) + F.coalesce("rows_before", F.lit(0)) + F.col("entry")
-    return checkpoint(rows.withColumns({"row_id": row_id, "run_no": F.lit(run_no)})), run_no
-
-
-def last_ids(store: Store) -> tuple[int, int]:
-    """The highest ``row_id`` and ``run_no`` in any family and season; 0 where there is none."""
-    everything = Store(store.spark, store.folder).or_empty()
-    counters = stack(everything.read(table).select("row_id", "run_no") for table in BOX_TABLES)
-    last_row, last_run = counters.agg(F.max("row_id"), F.max("run_no")).first()
-    return last_row or 0, last_run or 0
-
-
-def loaded_rows(store: Store) -> DataFrame:
-    """The rows of all families that came from a response, with their ``measures`` as an array."""
-    lineage = ["payload_id", "run_no"]
-    boxes = {family: store.read(box_table(family)) for family in FAMILIES}
-    return stack_families(boxes, *lineage).dropna(subset=lineage)
-
-
-def loaded_games(store: Store) -> DataFrame:
-    """Per family and loaded game: its response, how many rows and numbers that gave, and the run."""
-    return (
-        loaded_rows(store)
-        .groupBy("family", "season", "gameId")
-        .agg(
-            F.min("payload_id").alias("payload_id"),
-            F.count("*").alias("n_rows"),
-            F.sum(F.size(F.array_compact("measures"))).alias("n_values"),
-            F.min("run_no").alias("run_no"),
-        )
-    )
-
-
-def as_stored(rows: DataFrame, family: str) -> DataFrame:
-    """One family's numbered team rows in the columns of its table."""
-    measures = unpacked("measures", MEASURES[family])
-    return rows.where(F.col("family") == family).selectExpr(
-        "row_id", "season", "gameId", "teamTricode", *measures, "payload_id", "run_no"
-    )
-
-
 def _report(store: Store, load: BoxLoad) -> DataFrame:
     """Count what became of each game: present before, loaded, failed or never fetched."""
     every_family = F.explode(name_list(FAMILIES))

@@ -6,11 +6,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtform.errors import NoTrainingRows
 from courtform.functions.columns import split_name
 from courtform.jobs.features import FeatureTable
-from courtform.models.boosting import NoTrainingRows
 from courtform.operators.features import FeatureSpec
-from courtform.operators.keyed import stack
 from courtform.operators.matchups import (
     PARTS,
     build_matchups,
@@ -21,34 +20,39 @@ from courtform.operators.matchups import (
 )
 from courtform.operators.scaling import Scaler
 from courtform.operators.team_games import sides
-from courtform.operators.vocabulary import build_vocabulary, encode_teams
+from courtform.operators.vocabulary import build_vocabulary, encode_teams, one_hot_columns
 from courtform.schema import TEAM_GAME
 from courtform.session import checkpoint, concurrently
-from courtform.sources.parquet import small_table, write_table
+from courtform.sources.parquet import read_table, small_table, write_table
 from courtform.sources.store import Store
 
 SPLITS = ("train", "test")
 
 
-def encoded_matchups(features: DataFrame, games: DataFrame, spec: FeatureSpec, out: Store):
-    """The matchups of packed ``features`` with both teams' one-hot positions.
+def write_vocabularies(features: DataFrame, games: DataFrame, out: Store) -> list[DataFrame]:
+    """Write ``team_vocabulary`` and return its home and its away part.
 
-    Each side has its own vocabulary, the warmed-up teams that ever play on that side. It is written
-    to ``team_vocabulary`` so that a position can be turned back into a code.
+    Each side has its own vocabulary: the warmed-up teams that ever play on that side.
     """
     appearances = warmed_up(features).join(sides(games).select(*TEAM_GAME, "side"), TEAM_GAME)
     vocabulary = build_vocabulary(appearances, per=["side"])
     vocabulary = write_table(vocabulary, out.path("team_vocabulary"), by=["side"])
-    home, away = (vocabulary.where(F.col("side") == side) for side in ("home", "away"))
-    return encode_teams(build_matchups(features, games), home, away)
+    return [vocabulary.where(F.col("side") == side) for side in ("home", "away")]
 
 
-def write_matrix(features: FeatureTable, out: Store) -> DataFrame:
-    """Write ``matchups`` in game order, one column per feature, and return it packed again."""
-    spec = features.spec()
-    matchups = encoded_matchups(spec.pack(features.read()), features.games(), spec, out)
-    table = write_table(unpack_matchups(matchups.orderBy("gameId"), spec), out.path("matchups"))
-    return pack_matchups(table, spec)
+def write_matrix(table: FeatureTable, out: Store, team_columns: bool = False) -> DataFrame:
+    """Write ``matchups`` in game order, one column per feature, and return it packed again.
+
+    Teams are given by their one-hot position and, with ``team_columns``, also by a boolean each.
+    """
+    spec, games = table.spec(), table.games()
+    features = spec.pack(table.read())
+    vocabularies = write_vocabularies(features, games, out)
+    matchups = encode_teams(build_matchups(features, games), *vocabularies).orderBy("gameId")
+    matrix = unpack_matchups(matchups, spec)
+    widened = one_hot_columns(matrix, *vocabularies) if team_columns else matrix
+    write_table(widened, out.path("matchups"))
+    return pack_matchups(read_table(out.spark, out.path("matchups"), matrix.schema), spec)
 
 
 def standardize(matchups: DataFrame, cutoff: date, arrays=tuple(PARTS)) -> tuple[DataFrame, Scaler]:
@@ -61,8 +65,10 @@ def standardize(matchups: DataFrame, cutoff: date, arrays=tuple(PARTS)) -> tuple
     return scaler.transform(labelled), scaler
 
 
-def write_training_set(matchups: DataFrame, spec: FeatureSpec, out: Store, cutoff: date):
-    """Write ``train``, ``test`` and the ``scaling`` of each column; return both splits as written."""
+def write_training_set(
+    matchups: DataFrame, spec: FeatureSpec, out: Store, cutoff: date
+) -> DataFrame:
+    """Write ``train``, ``test`` and each column's ``scaling``; return both splits as written."""
     scaled, scaler = standardize(matchups, cutoff)
     names = column_names(spec)
     scaling = {
@@ -73,5 +79,9 @@ def write_training_set(matchups: DataFrame, spec: FeatureSpec, out: Store, cutof
     }
     tables = {split: scaled.where(F.col("split") == split) for split in SPLITS}
     tables["scaling"] = small_table(out.spark, scaling)
-    written = concurrently(out.spark, lambda name: write_table(tables[name], out.path(name)), tables)
-    return stack(written[: len(SPLITS)])
+
+    def write(name: str) -> DataFrame:
+        return write_table(tables[name], out.path(name))
+
+    train, test, _ = concurrently(out.spark, write, tables)
+    return train.unionByName(test)

@@ -4,10 +4,10 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtform.functions.columns import is_held_out, winner
+from courtform.functions.columns import is_held_out, packed, winner
 from courtform.functions.metrics import error_metrics
 from courtform.models.boosted_model import BoostedModel, predictions
 from courtform.models.boosting import fit_boosted
@@ -33,14 +33,18 @@ def input_names(spec: FeatureSpec = MODEL_SPEC) -> list[str]:
     return [*column_names(spec), "playoff"]
 
 
-def as_examples(matchups: DataFrame, cutoff: date) -> DataFrame:
-    """Matchups with the ``inputs``, ``label`` and ``held_out`` columns that fitting needs."""
+def as_examples(matchups: DataFrame, cutoff: date, *extras: Column) -> DataFrame:
+    """Matchups with the ``inputs``, ``label`` and ``held_out`` columns that fitting needs.
+
+    Trees only compare inputs with thresholds, so single precision does, at half the size.
+    """
     return matchups.select(
         *GAME,
         *GAME_DETAILS,
-        F.concat(*PARTS, F.array(F.col("playoff").cast("double"))).alias("inputs"),
+        F.concat(*PARTS, packed(["playoff"])).cast("array<float>").alias("inputs"),
         F.col("spread").alias("label"),
         is_held_out(cutoff).alias("held_out"),
+        *extras,
     )
 
 
@@ -100,7 +104,7 @@ def load_models(out: Store, spec: FeatureSpec = MODEL_SPEC) -> list[BoostedModel
 
 
 def write_predictions(examples: DataFrame, models: Sequence[BoostedModel], out: Store) -> DataFrame:
-    """Write and return ``predictions``: each model's, their mean, and the winner that it implies."""
+    """Write and return ``predictions``: each model's, their mean, and the winner it implies."""
     each = {f"prediction_{index + 1}": F.col("_all")[index] for index in range(len(models))}
     scored = (
         examples.select(*GAME, *GAME_DETAILS, predictions(models).alias("_all"))

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,7 @@ TOTALS = "key long, total binary"
 
 MIN_PARTITION_ROWS = 1_000
 MAX_PARTITION_ROWS = 1_000_000
+UPDATES_PER_CHECKPOINT = 6
 
 # With more partitions than this, partial sums are merged by a shuffle before they are collected.
 MAX_COLLECTED_PARTITIONS = 8
@@ -36,92 +38,104 @@ class Chunk(NamedTuple):
 class BinnedExamples:
     """Examples with their inputs cut at training quantiles, cached for many passes.
 
-    Every change of the residuals is checkpointed, so a lost executor costs one read and no refit.
-    Use it as a context manager, which releases the cache.
+    The table is checkpointed at the start and after every few changes of the residuals, so a lost
+    executor's share is quickly rebuilt. Use it as a context manager, which releases the cache.
     """
 
     def __init__(self, examples: DataFrame, n_rows: int, width: int, base: float, n_models: int):
         cores = examples.sparkSession.sparkContext.defaultParallelism
         busy_cores = min(cores, math.ceil(n_rows / MIN_PARTITION_ROWS))
         self.n_partitions = max(busy_cores, math.ceil(n_rows / MAX_PARTITION_ROWS))
-        self.width, self.n_models = width, n_models
-        examples = examples.select("held_out", "inputs", "label").coalesce(self.n_partitions)
-        self.cuts = cuts = self._find_cuts(examples.where("NOT held_out"))
-
-        def to_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                values = to_matrix(batch["inputs"], width)
-                bins = np.isnan(values) * np.uint8(MISSING_BIN)
-                for cut in cuts.T[:-1].copy():
-                    bins += values > cut
-                rows = pa.Array.from_buffers(pa.binary(width), len(bins), [None, pa.py_buffer(bins)])
-                residuals = np.repeat(batch["label"].to_numpy()[:, None] - base, n_models, axis=1)
-                yield _as_batch(batch["held_out"], rows.cast(pa.binary()), residuals)
+        self._as_chunk = partial(_as_chunk, width, n_models)
 
-        self.rows = checkpoint(examples.mapInArrow(to_bins, SCHEMA)).persist()
+        examples = examples.select("held_out", "inputs", "label").coalesce(self.n_partitions)
+        self.cuts = self._find_cuts(examples.where("NOT held_out").select("inputs"), width)
+        binned = examples.mapInArrow(partial(_to_bins, self.cuts, base, n_models), SCHEMA)
+        self._versions, self._n_updates = [checkpoint(binned).persist()], 0
 
     def __enter__(self) -> "BinnedExamples":
         return self
 
     def __exit__(self, *_) -> None:
-        self.rows.unpersist()
+        self._release(keep=0)
 
     def add_up(self, measure: Callable[[Chunk], Sums], held_out: bool) -> dict[int, np.ndarray]:
         """Sum ``measure``'s arrays by key, over the training rows and optionally the held-out."""
-        width, n_models = self.width, self.n_models
-        rows = self.rows if held_out else self.rows.where("NOT held_out")
-        return self._sum_by_key(rows, lambda batch: measure(_as_chunk(batch, width, n_models)))
+        rows, as_chunk = self._versions[-1], self._as_chunk
+        rows = rows if held_out else rows.where("NOT held_out")
+        totals = self._sum_by_key(rows, lambda batch: measure(as_chunk(batch)))
+        self._release(keep=1)
+        return totals
 
     def subtract(self, predict: Callable[[Chunk], np.ndarray]) -> None:
         """Take what new trees ``predict`` off the residuals."""
-        width, n_models = self.width, self.n_models
+        as_chunk = self._as_chunk
 
         def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                chunk = _as_chunk(batch, width, n_models)
+                chunk = as_chunk(batch)
                 residuals = chunk.residuals - predict(chunk)
                 yield _as_batch(batch["held_out"], batch["bins"], residuals.T)
 
-        outdated, self.rows = self.rows, checkpoint(self.rows.mapInArrow(update, SCHEMA)).persist()
-        outdated.unpersist()
-
-    def _find_cuts(self, train: DataFrame) -> np.ndarray:
-        """The upper end of each input's bins: the quantiles of all batches, averaged by size."""
-        width = self.width
+        rows = self._versions[-1].mapInArrow(update, SCHEMA)
+        self._n_updates += 1
+        is_due = self._n_updates % UPDATES_PER_CHECKPOINT == 0
+        self._versions.append((checkpoint(rows) if is_due else rows).persist())
 
-        def weighted_quantiles(batch: pa.RecordBatch) -> Sums:
-            values = np.sort(to_matrix(batch["inputs"], width).T, axis=1)
-            n_values = (~np.isnan(values)).sum(axis=1, keepdims=True)
-            quantiles = np.take_along_axis(values, n_values * np.arange(1, N_BINS) // N_BINS, axis=1)
-            yield 0, np.hstack([n_values, n_values * np.nan_to_num(quantiles)])
+    def _release(self, keep: int) -> None:
+        while len(self._versions) > keep:
+            self._versions.pop(0).unpersist()
 
-        totals = self._sum_by_key(train.select("inputs"), weighted_quantiles)[0].reshape(width, -1)
+    def _find_cuts(self, train: DataFrame, width: int) -> np.ndarray:
+        """The upper end of each input's bins: the quantiles of all batches, averaged by size."""
+        totals = self._sum_by_key(train, partial(_weighted_quantiles, width))[0].reshape(width, -1)
         cuts = totals[:, 1:] / np.maximum(totals[:, :1], 1)
         # The margin keeps a cut at a common value from slipping below it through rounding.
         cuts += 1e-9 * np.maximum(np.abs(cuts), 1)
         return np.hstack([cuts, np.full((width, 1), np.finfo(float).max)])
 
     def _sum_by_key(self, rows: DataFrame, measure: Callable[[pa.RecordBatch], Sums]) -> dict:
-        totals = rows.mapInArrow(_summing(measure), TOTALS)
+        totals = rows.mapInArrow(partial(_summed, measure), TOTALS)
         if self.n_partitions > MAX_COLLECTED_PARTITIONS:
-            totals = totals.repartition("key").mapInArrow(_summing(_read_totals), TOTALS)
+            totals = totals.repartition("key").mapInArrow(partial(_summed, _read_totals), TOTALS)
         return _add(map(_read_totals, totals.toArrow().to_batches()))
 
 
-def _summing(measure: Callable[[pa.RecordBatch], Sums]) -> Callable:
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if totals := _add(map(measure, batches)):
-            encoded = [total.tobytes() for total in totals.values()]
-            yield pa.record_batch({"key": list(totals), "total": encoded})
+def _weighted_quantiles(width: int, batch: pa.RecordBatch) -> Sums:
+    values = to_matrix(batch["inputs"], width).T.copy()
+    values.sort(axis=1)
+    n_values = (~np.isnan(values)).sum(axis=1, keepdims=True)
+    quantiles = np.take_along_axis(values, n_values * np.arange(1, N_BINS) // N_BINS, axis=1)
+    yield 0, np.hstack([n_values, n_values * np.nan_to_num(quantiles)])
+
+
+def _to_bins(
+    cuts: np.ndarray, base: float, n_models: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        columns = np.ascontiguousarray(to_matrix(batch["inputs"], len(cuts)).T)
+        bins = np.isnan(columns) * np.uint8(MISSING_BIN)
+        for line, values, ends in zip(bins, columns, cuts):
+            line += (values > ends[:-1, None]).sum(axis=0, dtype=np.uint8)
+        data = pa.py_buffer(np.ascontiguousarray(bins.T))
+        rows = pa.Array.from_buffers(pa.binary(len(cuts)), len(batch), [None, data])
+        residuals = np.repeat(batch["label"].to_numpy()[:, None] - base, n_models, axis=1)
+        yield _as_batch(batch["held_out"], rows.cast(pa.binary()), residuals)
+
 
-    return scan
+def _summed(
+    measure: Callable[[pa.RecordBatch], Sums], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    if totals := _add(map(measure, batches)):
+        encoded = [total.tobytes() for total in totals.values()]
+        yield pa.record_batch({"key": list(totals), "total": encoded})
 
 
 def _add(parts: Iterable[Sums]) -> dict[int, np.ndarray]:
     totals = {}
     for part in parts:
         for key, values in part:
-            totals[key] = totals[key] + values if key in totals else values.astype(float, copy=False)
+            totals[key] = totals[key] + values if key in totals else np.asarray(values, float)
     return totals
 
 
@@ -134,7 +148,7 @@ def _as_batch(held_out: pa.Array, bins: pa.Array, residuals: np.ndarray) -> pa.R
     return pa.record_batch({"held_out": held_out, "bins": bins, "residuals": to_arrays(residuals)})
 
 
-def _as_chunk(batch: pa.RecordBatch, width: int, n_models: int) -> Chunk:
+def _as_chunk(width: int, n_models: int, batch: pa.RecordBatch) -> Chunk:
     rows = batch["bins"].cast(pa.binary(width))
     bins = np.frombuffer(rows.buffers()[1], np.uint8, len(rows) * width, rows.offset * width)
     return Chunk(

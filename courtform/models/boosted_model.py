@@ -42,6 +42,10 @@ class BoostedModel:
     def rounds_run(self) -> int:
         return len(self.train_rmse) - 1
 
+    @property
+    def best_heldout_rmse(self) -> float | None:
+        return self.heldout_rmse[self.best_round]
+
     @property
     def mean_prediction(self) -> float:
         """The mean prediction on the training rows, from which explanations start."""
@@ -49,7 +53,8 @@ class BoostedModel:
 
     def splits(self) -> np.ndarray:
         """The inner nodes of all trees."""
-        return np.concatenate([np.zeros(0, NODE), *(nodes[~is_leaf(nodes)] for nodes in self.trees)])
+        inner = (nodes[~is_leaf(nodes)] for nodes in self.trees)
+        return np.concatenate([np.zeros(0, NODE), *inner])
 
     def curve(self, spark: SparkSession) -> DataFrame:
         """The errors after each tree, and which of them the model stops at."""
@@ -122,7 +127,8 @@ def contributions(model: BoostedModel, inputs: Column | str = "inputs") -> Colum
         shares = np.zeros((len(arrays), width))
         for nodes in trees:
             for parent, child in pairwise(descend(nodes, columns, np.inf)):
-                shares[rows, nodes["input"][parent]] += nodes["value"][child] - nodes["value"][parent]
+                change = nodes["value"][child] - nodes["value"][parent]
+                shares[rows, nodes["input"][parent]] += change
         return to_arrays(shares)
 
     return explain(inputs)

@@ -17,6 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtform.errors import NoTrainingRows
 from courtform.models.binned import MISSING_BIN, BinnedExamples, Chunk, Sums
 from courtform.models.boosted_model import BoostedModel
 from courtform.models.settings import BoostSettings
@@ -26,13 +27,6 @@ from courtform.models.trees import GrowingTree, HistogramRequest, is_leaf, leave
 Grown = dict[int, list[np.ndarray]]
 
 
-class NoTrainingRows(ValueError):
-    """Raised when no example is left to fit on."""
-
-    def __init__(self):
-        super().__init__("no game is left to train on; move the cutoff or load earlier seasons")
-
-
 def fit_boosted(
     examples: DataFrame, input_names: Sequence[str], settings: Sequence[BoostSettings]
 ) -> list[BoostedModel]:

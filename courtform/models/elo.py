@@ -42,6 +42,7 @@ def weekly_elo(games: DataFrame, rules: EloRules = EloRules()) -> DataFrame:
     week_no = F.row_number().over(Window.partitionBy("season").orderBy("week"))
     calendar = checkpoint(scored.select("season", "week").distinct().withColumn("week_no", week_no))
     n_weeks = calendar.agg(F.max("week_no")).first()[0] or 0
+    # The broadcast is one row per season and week.
     scored = scored.join(F.broadcast(calendar), ["season", "week"])
 
     meetings = scored.groupBy("week_no", "season", "home", "away").agg(
@@ -63,7 +64,9 @@ def weekly_elo(games: DataFrame, rules: EloRules = EloRules()) -> DataFrame:
     return rated.select(*GAME, "home_rating", "away_rating", "home_expected")
 
 
-def _with_ratings(games: DataFrame, ratings: DataFrame, on: list[str], rules: EloRules) -> DataFrame:
+def _with_ratings(
+    games: DataFrame, ratings: DataFrame, on: list[str], rules: EloRules
+) -> DataFrame:
     for side in ("home", "away"):
         own = ratings.withColumnsRenamed({"team": side, "rating": f"{side}_rating"})
         games = lookup(games, own, [*on, side])

@@ -54,6 +54,7 @@ def fit_power_ratings(games: DataFrame, penalty: float = 1.0, tolerance: float =
 
     advantages = state.where("team IS NULL").selectExpr("season", "solution AS home_advantage")
     teams = state.where("team IS NOT NULL").selectExpr(*UNKNOWN, "n_games", "solution AS rating")
+    # The broadcast is one row per season.
     return teams.join(F.broadcast(advantages), "season")
 
 
@@ -107,7 +108,8 @@ def _next_step(totals: Row, last: _Step | None, penalty: float) -> _Step:
 def _with_image(state: DataFrame, couplings: DataFrame) -> DataFrame:
     """Add the ``image`` of the preconditioned residual under the normal equations' matrix."""
     vector = state.selectExpr("season", "team AS other", "residual / diagonal AS value")
-    terms = lookup(couplings, vector, ["season", "other"]).selectExpr(*UNKNOWN, "weight * value AS image")
+    terms = lookup(couplings, vector, ["season", "other"])
+    terms = terms.selectExpr(*UNKNOWN, "weight * value AS image")
     return (
         state.withColumn("image", F.col("residual"))
         .unionByName(terms, allowMissingColumns=True)
@@ -119,7 +121,7 @@ def _with_image(state: DataFrame, couplings: DataFrame) -> DataFrame:
 def _take_steps(state: DataFrame, steps: dict[str, _Step], penalty: float) -> DataFrame:
     """Move along the new directions. A season without a step has converged and stays."""
     amounts = F.lit(json.dumps({season: step._asdict() for season, step in steps.items()}))
-    step = F.from_json(amounts, "map<string, struct<drift: double, momentum: double, length: double>>")
+    step = F.from_json(amounts, "map<string, map<string, double>>")
     drift = "if(team IS NULL, 0, step.drift)"
     direction = f"residual / diagonal - {drift} + step.momentum * direction"
     direction_image = f"image - {penalty}D * {drift} + step.momentum * direction_image"

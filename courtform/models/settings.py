@@ -3,6 +3,7 @@
 import math
 import random
 from dataclasses import dataclass
+from itertools import product
 
 # What the settings of an ensemble are drawn from. Rates and penalties are in thousandths.
 DEPTHS = range(4, 11)
@@ -54,7 +55,7 @@ def draw_settings(count: int, seed: int, patience: int | None = 50) -> list[Boos
     if not 1 <= count <= len(DEPTHS) * len(THOUSANDTHS) ** 2:
         raise ValueError(f"cannot draw {count} different settings")
     draws = random.Random(seed)
-    grid = [(depth, rate, alpha) for depth in DEPTHS for rate in THOUSANDTHS for alpha in THOUSANDTHS]
+    grid = list(product(DEPTHS, THOUSANDTHS, THOUSANDTHS))
     return [
         BoostSettings(
             max_depth=depth,

@@ -31,18 +31,26 @@ class Stump(NamedTuple):
     right_value: float
     train_rmse: float
 
+    def as_sql(self) -> str:
+        """What the stump adds to a row's prediction."""
+        return f"if({self.feature} <= {self.threshold}, {self.left_value}D, {self.right_value}D)"
+
 
 # Given the stumps so far: per input, its sorted values and each one's row count and residual sum.
-Residuals = Callable[[list[Stump]], dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]]]
+Residuals = Callable[[list[Stump]], dict[str, Sequence[np.ndarray]]]
 
 
 def fit_stumps(
     examples: DataFrame, inputs: Sequence[str], n_stumps: int, learning_rate: float, alpha: float
 ) -> list[Stump]:
     """Boost from the mean ``label``. Ties go to the earlier input, then the lower threshold."""
-    label = F.col("label").cast("double")
-    sums = F.count("*").alias("n"), F.sum(label).alias("total"), F.sum(label * label).alias("squares")
-    cells = checkpoint(examples.groupBy(*inputs).agg(*sums))
+    cells = checkpoint(
+        examples.groupBy(*inputs).agg(
+            F.count("*").alias("n"),
+            F.sum(F.col("label").cast("double")).alias("total"),
+            F.sum(F.pow("label", 2)).alias("squares"),
+        )
+    )
     overall = cells.agg(F.count("*"), F.sum("n"), F.sum("total"), F.sum("squares"))
     n_cells, n_rows, total, squares = overall.first()
     if n_cells < 2:
@@ -96,19 +104,15 @@ def _from_collected(cells: DataFrame, inputs: Sequence[str], base: float) -> Res
 
 def _from_aggregation(cells: DataFrame, inputs: Sequence[str], base: float) -> Residuals:
     def residuals(stumps: list[Stump]) -> dict:
-        steps = [f"if({name} <= {cut}, {left!r}D, {right!r}D)" for name, cut, left, right, _ in stumps]
-        predicted = f"aggregate(array({', '.join(['0D', *steps])}), {base!r}D, (a, b) -> a + b)"
+        steps = ", ".join(["0D", *(stump.as_sql() for stump in stumps)])
+        predicted = f"aggregate(array({steps}), {base!r}D, (a, b) -> a + b)"
         sums = (
             cells.withColumn("remaining", F.expr(f"total - n * {predicted}"))
             .unpivot(["n", "remaining"], list(inputs), "input", "value")
             .groupBy("input", "value")
-            .agg(F.sum("n").alias("n"), F.sum("remaining").alias("remaining"))
-            .toPandas()
-            .sort_values("value")
+            .agg(F.sum("n"), F.sum("remaining"))
         )
-        return {
-            name: tuple(sums[sums["input"] == name][part].to_numpy() for part in ("value", "n", "remaining"))
-            for name in inputs
-        }
+        rows = sorted(sums.collect())
+        return {name: np.array([row[1:] for row in rows if row.input == name]).T for name in inputs}
 
     return residuals

@@ -24,12 +24,12 @@ NODE = np.dtype(
 )
 
 
-def soft_threshold(total, penalty):
+def soft_threshold(total: np.ndarray, penalty: float) -> np.ndarray:
     """Move ``total`` towards 0 by ``penalty``, which is what an L1 penalty does to an optimum."""
     return np.sign(total) * np.maximum(np.abs(total) - penalty, 0)
 
 
-def descend(nodes: np.ndarray, columns: np.ndarray, missing) -> Iterator[np.ndarray]:
+def descend(nodes: np.ndarray, columns: np.ndarray, missing: float) -> Iterator[np.ndarray]:
     """The node of every row, level by level. ``columns`` has one line per input.
 
     ``missing`` is the code for no value and sorts above all values. A leaf leads to itself.
@@ -46,7 +46,7 @@ def descend(nodes: np.ndarray, columns: np.ndarray, missing) -> Iterator[np.ndar
         level_end = nodes["left"][:level_end].max() + 2
 
 
-def leaves_of(nodes: np.ndarray, columns: np.ndarray, missing) -> np.ndarray:
+def leaves_of(nodes: np.ndarray, columns: np.ndarray, missing: float) -> np.ndarray:
     """The leaf of every row."""
     *_, leaves = descend(nodes, columns, missing)
     return leaves
@@ -90,8 +90,8 @@ class GrowingTree:
     """A tree over binned inputs that gains one level from each histogram it asks for.
 
     A leaf with ``n`` rows whose residuals add up to ``G`` is worth ``soft_threshold(G, alpha) /
-    (n + l2)`` (Chen and Guestrin, 2016). Of two new siblings only the smaller is measured; the other
-    is what remains of their parent. Until :meth:`finished`, thresholds are bin numbers.
+    (n + l2)`` (Chen and Guestrin, 2016). Of two new siblings only the smaller is measured; the
+    other is what remains of their parent. Until :meth:`finished`, thresholds are bin numbers.
     """
 
     inputs: np.ndarray

@@ -57,25 +57,35 @@ def side_by_side(
     return stacked.groupBy(*TEAM_GAME).agg(*firsts, *extras).dropna(subset=families)
 
 
-def complete_box_scores(boxes: Boxes, **arrays: Sequence[str]) -> DataFrame:
+def complete_box_scores(
+    boxes: Boxes, games: DataFrame | None = None, **arrays: Sequence[str]
+) -> DataFrame:
     """The keys that all the given families have, with the listed measures of their first copies.
 
-    Each keyword becomes an array column. Measures that no array lists are not read.
+    Each keyword becomes an array column; measures that none lists are not read. With ``games``,
+    only keys that belong to a game remain, with its ``date``. The date is looked up for the bare
+    keys and lined up like one more family, which spares the wide rows a shuffle.
     """
     needed = {name for names in arrays.values() for name in names}
     read = {family: [name for name in MEASURES[family] if name in needed] for family in boxes}
+    rows = stack_families(boxes, measures=read)
+    if games is None:
+        complete = side_by_side(rows, boxes, "row_id")
+    else:
+        dates = with_game(next(iter(boxes.values())).select(*TEAM_GAME), games)
+        complete = side_by_side(stack([rows, dates]), boxes, "row_id", F.min("date").alias("date"))
+        complete = complete.where(F.isnotnull("date"))
+
     element = {name: f"{family}[{at}]" for family in read for at, name in enumerate(read[family])}
-    return side_by_side(stack_families(boxes, measures=read), boxes, "row_id").select(
-        *TEAM_GAME,
-        *(packed(element[name] for name in names).alias(array) for array, names in arrays.items()),
-    )
+    columns = {array: packed(element[name] for name in names) for array, names in arrays.items()}
+    return complete.withColumns(columns).drop(*boxes)
 
 
 def all_versions(boxes: Boxes) -> DataFrame:
     """Every combination of the families' distinct versions of a box score.
 
     Identical copies are removed before the join, so only real conflicts multiply. The join is
-    never a broadcast, because the planner takes an array for a single value when it estimates sizes.
+    never a broadcast, because the planner counts an array as one value when it estimates sizes.
     """
     versions = [
         box.select(*TEAM_GAME, packed(MEASURES[family]).alias(family)).distinct()

@@ -46,5 +46,5 @@ def _small_star(edges: DataFrame, within: Sequence[str]) -> DataFrame:
 def _are_stars(edges: DataFrame, within: Sequence[str]) -> bool:
     """Whether every node that has a root has no other edge."""
     ends = edges.select(*within, F.posexplode(F.array("root", "node")).alias("has_root", "end"))
-    nodes = ends.groupBy(*within, "end").agg(F.max("has_root").alias("has_root"), F.count("*").alias("n"))
-    return nodes.where("has_root = 1 AND n > 1").isEmpty()
+    nodes = ends.groupBy(*within, "end").agg(F.expr("max(has_root) = 1 AND count(*) > 1 AS open"))
+    return nodes.where("open").isEmpty()

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from courtform.defaults import REGULAR_SEASON_GAMES, SPANS
 from courtform.functions.columns import packed, playoff_flag, unpacked
-from courtform.operators.box_scores import Boxes, complete_box_scores, with_game
+from courtform.operators.box_scores import Boxes, complete_box_scores
 from courtform.operators.series import Series, previous
 from courtform.operators.team_games import GAME_ORDER, TEAM_SEASON, form_as_of, sides, with_schedule
 from courtform.operators.weighted_means import Averaging, with_weighted_means
@@ -91,7 +91,8 @@ class FeatureSpec:
         kinds = {"season": "string", "gameId": "long", "teamTricode": "string", "date": "date"}
         kinds |= dict.fromkeys([*COUNTERS, "playoff"], "long")
         names = [*IDENTITY, *self.ratio_names, *SCHEDULE, *self.average_names]
-        return StructType.fromDDL(", ".join(f"{name} {kinds.get(name, 'double')}" for name in names))
+        columns = (f"{name} {kinds.get(name, 'double')}" for name in names)
+        return StructType.fromDDL(", ".join(columns))
 
     def averages_at(self, span: int) -> Column:
         """A packed row's averages at one span."""
@@ -106,16 +107,17 @@ class FeatureSpec:
 
     def pack(self, table: DataFrame) -> DataFrame:
         """From the written to the packed form."""
-        ratios, averages = packed(self.ratio_names), packed(self.average_names)
-        return table.select(*IDENTITY, *SCHEDULE, ratios.alias("ratios"), averages.alias("averages"))
+        ratios = packed(self.ratio_names).alias("ratios")
+        averages = packed(self.average_names).alias("averages")
+        return table.select(*IDENTITY, *SCHEDULE, ratios, averages)
 
 
 def team_series(boxes: Boxes, games: DataFrame, **arrays: Sequence[str]) -> Series:
-    """The box scores that all the given families have and that belong to a game, by team and season.
+    """The box scores that all the families have and that belong to a game, by team and season.
 
     Each keyword lists the measures of one array column.
     """
-    rows = with_game(complete_box_scores(boxes, **arrays), games)
+    rows = complete_box_scores(boxes, games, **arrays)
     return Series.of(rows, TEAM_SEASON, GAME_ORDER, sized_by=next(iter(boxes.values())))
 
 
@@ -144,7 +146,7 @@ def features_as_of(
     if spec.ratios != "drop" or spec.shift != 1:
         raise ValueError("features as of a date have no ratios and no other shift than 1")
     boxes = {family: boxes[family] for family in spec.families}
-    history = with_game(complete_box_scores(boxes, averages=spec.averaged_measures), games)
+    history = complete_box_scores(boxes, games, averages=spec.averaged_measures)
     wanted = sides(fixtures).select(*TEAM_GAME, "date", "side")
     forms = form_as_of(history, wanted, spec.averaging, sized_by=boxes[spec.families[0]])
     playoff = playoff_flag(F.col("game_count"), spec.regular_games)

@@ -23,7 +23,7 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence, count: int) -> DataFrame:
-    """The first ``count`` rows of each key with their ``place``. Spark prunes before it shuffles."""
+    """The first ``count`` rows of each key with their ``place``, pruned before the shuffle."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)
 

@@ -21,7 +21,9 @@ def warmed_up(rows: DataFrame, games: int = WARM_UP_GAMES) -> DataFrame:
     return rows.where(F.col("game_count") >= games)
 
 
-def pair_sides(rows: DataFrame, games: DataFrame, *values: Column | str, both: bool = True):
+def pair_sides(
+    rows: DataFrame, games: DataFrame, *values: Column | str, both: bool = True
+) -> DataFrame:
     """One row per game, with its details and the teams' ``values`` as ``home`` and ``away``.
 
     A game needs both sides, or with ``both=False`` at least one. The team rows are read once, and
@@ -42,7 +44,9 @@ def pair_sides(rows: DataFrame, games: DataFrame, *values: Column | str, both: b
     )
 
 
-def build_matchups(features: DataFrame, games: DataFrame, warm_up: int = WARM_UP_GAMES) -> DataFrame:
+def build_matchups(
+    features: DataFrame, games: DataFrame, warm_up: int = WARM_UP_GAMES
+) -> DataFrame:
     """The games between two warmed-up teams, with the three feature arrays and the label."""
     vector = F.concat("ratios", packed(COUNTERS), "averages").alias("vector")
     pairs = pair_sides(warmed_up(features, warm_up), games, vector, "playoff")
@@ -72,4 +76,5 @@ def pack_matchups(table: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Undo :func:`unpack_matchups`."""
     features = set(column_names(spec))
     others = [name for name in table.columns if name not in features]
-    return table.select(*others, *(packed(column_names(spec, [part])).alias(part) for part in PARTS))
+    arrays = (packed(column_names(spec, [part])).alias(part) for part in PARTS)
+    return table.select(*others, *arrays)

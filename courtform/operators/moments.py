@@ -51,8 +51,8 @@ def pairwise_moments(rows: DataFrame, column: str, width: int) -> DataFrame:
             F.expr("min(low_a) < max(high_a) AND min(low_b) < max(high_b)").alias("both_vary"),
         )
     )
-    correlation = F.try_divide("covariance", F.sqrt("variance_a") * F.sqrt("variance_b"))
-    return moments.withColumn("correlation", F.when(F.col("both_vary"), correlation)).drop("both_vary")
+    ratio = F.try_divide("covariance", F.sqrt("variance_a") * F.sqrt("variance_b"))
+    return moments.withColumn("correlation", F.when(F.col("both_vary"), ratio)).drop("both_vary")
 
 
 def _batch_moments(values: np.ndarray) -> pa.RecordBatch:

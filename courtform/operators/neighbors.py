@@ -60,7 +60,8 @@ def nearest_neighbors(
 
     close = snapshot(search(balls.withColumn("radius", F.col("radius") * FIRST_TRY)))
     done = close.where(F.col("place") == k).select(key)
-    return close.join(done, key, "left_semi").unionByName(search(balls.join(done, key, "left_anti")))
+    others = search(balls.join(done, key, "left_anti"))
+    return close.join(done, key, "left_semi").unionByName(others)
 
 
 class _Grid:
@@ -77,8 +78,9 @@ class _Grid:
         }
 
     def slab(self, name: str, value: str) -> str:
-        branches = (f"WHEN {value} < {cut} THEN {slab}L" for slab, cut in enumerate(self.cuts[name]))
-        return f"CASE {' '.join(branches)} ELSE {len(self.cuts[name])}L END"
+        cuts = self.cuts[name]
+        branches = (f"WHEN {value} < {cut} THEN {slab}L" for slab, cut in enumerate(cuts))
+        return f"CASE {' '.join(branches)} ELSE {len(cuts)}L END"
 
     def cell(self) -> str:
         return self._number([self.slab(name, name) for name in self.cuts])
@@ -99,10 +101,11 @@ class _Grid:
         for digit, (name, cuts) in enumerate(self.cuts.items()):
             first, last = self.slab(name, f"{name} - {reach}"), self.slab(name, f"{name} + {reach}")
             ends = f"array({', '.join(cuts)})"
-            to_slab = f"greatest(get({ends}, int(slab) - 1) - {name}, {name} - get({ends}, int(slab)), 0)"
+            low, high = f"get({ends}, int(slab) - 1)", f"get({ends}, int(slab))"
+            gap = f"hypot(gap, greatest({low} - {name}, {name} - {high}, 0))"
             rows = (
                 rows.selectExpr("*", f"explode(sequence({first}, {last})) AS slab")
-                .selectExpr(*kept, f"cell + slab * {self.base**digit} AS cell", f"hypot(gap, {to_slab}) AS gap")
+                .selectExpr(*kept, f"cell + slab * {self.base**digit} AS cell", f"{gap} AS gap")
                 .where(f"gap <= {reach}")
             )
         return rows.drop("gap")

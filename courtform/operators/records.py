@@ -38,7 +38,7 @@ def recent_records(games: DataFrame) -> DataFrame:
         "margin",
         "bigint(size(last_ten)) AS n_last_10",
         "bigint(size(filter(last_ten, game -> game.won))) AS wins_last_10",
-        "try_divide(aggregate(last_ten.margin, 0L, (a, b) -> a + b), size(last_ten)) AS margin_last_10",
+        "try_divide(reduce(last_ten.margin, 0L, (a, b) -> a + b), n_last_10) AS margin_last_10",
         "coalesce(last_win, -1) - coalesce(last_loss, -1) AS streak",
     )
     return lookup(records, _weekly_load(games), [*TEAM_SEASON, "date"])

@@ -15,7 +15,7 @@ ENTRIES = "array<struct<teamTricode: variant, statistics: map<string, variant>>>
 
 
 def on_all_cores(responses: DataFrame) -> DataFrame:
-    """Spread a scan over all cores if it has too few splits; decoding costs far more than reading."""
+    """Spread a scan with too few splits over all cores; decoding costs far more than reading."""
     cores = responses.sparkSession.sparkContext.defaultParallelism
     if responses.rdd.getNumPartitions() >= cores:
         return responses

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtform.functions.columns import packed
+from courtform.functions.columns import number_list
 
 # A column that varies less than this is constant, up to rounding.
 MIN_DEVIATION = 1e-9
@@ -46,10 +46,7 @@ class Scaler:
         scaled = {}
         for number, name in enumerate(self.arrays):
             own = slice(number * width, (number + 1) * width)
-            centred = F.zip_with(name, _literal(self.means[own]), lambda value, mean: value - mean)
-            scaled[name] = F.zip_with(centred, _literal(self.deviations[own]), lambda a, b: a / b)
+            means, deviations = number_list(self.means[own]), number_list(self.deviations[own])
+            centred = F.zip_with(name, means, lambda value, mean: value - mean)
+            scaled[name] = F.zip_with(centred, deviations, lambda value, unit: value / unit)
         return rows.withColumns(scaled)
-
-
-def _literal(values: Sequence[float | None]) -> Column:
-    return packed("NULL" if value is None else f"{value!r}D" for value in values)

@@ -157,22 +157,22 @@ class Series:
         block = [BLOCK, *self.keys]
         in_block = Window.partitionBy(*block).orderBy(*self.order)
         across_blocks = Window.partitionBy(*self.keys).orderBy(BLOCK)
-        inside, whole, before = F.col("_inside"), F.col("_whole"), F.col("_before")
 
-        rows = self.long.withColumn(
-            "_inside", summaries(lambda _, each: each.fold(each.value, in_block))
-        )
+        # Summaries of a row's earlier rows inside its block, of a whole block, and of all the
+        # blocks before one.
+        inside = summaries(lambda _, each: each.fold(each.value, in_block))
+        whole = summaries(lambda name, each: each.merge(F.col("_inside")[name], each.value))
+        before = summaries(lambda name, each: each.fold(F.col("_whole")[name], across_blocks))
+
+        rows = self.long.withColumn("_inside", inside)
         carried = (
             rows.withColumn("_ends_block", F.lead(BLOCK).over(in_block).isNull())
             .where("_ends_block")
-            .withColumn("_whole", summaries(lambda name, each: each.merge(inside[name], each.value)))
-            .select(
-                *block,
-                summaries(lambda name, each: each.fold(whole[name], across_blocks)).alias("_before"),
-            )
+            .withColumn("_whole", whole)
+            .select(*block, before.alias("_before"))
         )
         results = {
-            name: each.result(each.merge(before[name], inside[name]))
+            name: each.result(each.merge(F.col("_before")[name], F.col("_inside")[name]))
             for name, each in lookbacks.items()
         }
         return rows.join(carried, block).withColumns(results).drop("_inside", "_before")

@@ -10,6 +10,7 @@ from pyspark.ml.feature import OneHotEncoder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtform.functions.columns import distinct_names
 from courtform.operators.keyed import lookup
 from courtform.operators.series import Series, position
 from courtform.schema import AWAY_TEAM, HOME_TEAM
@@ -28,7 +29,7 @@ def build_vocabulary(rows: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 def encode_teams(games: DataFrame, home: DataFrame, away: DataFrame) -> DataFrame:
     """Add each side's position in its vocabulary; null, meaning all false, for an unseen code."""
     for vocabulary, code, index in zip((home, away), (HOME_TEAM, AWAY_TEAM), INDEXES):
-        entries = vocabulary.select(F.col("teamTricode").alias(code), F.col("team_index").alias(index))
+        entries = vocabulary.select("teamTricode", "team_index").toDF(code, index)
         games = lookup(games, entries, [code])
     return games
 
@@ -40,13 +41,13 @@ def one_hot_columns(encoded: DataFrame, home: DataFrame, away: DataFrame) -> Dat
         levels = vocabulary.orderBy("team_index").take(MAX_COLUMN_LEVELS + 1)
         if len(levels) > MAX_COLUMN_LEVELS:
             raise ValueError(f"more than {MAX_COLUMN_LEVELS} teams; use one_hot_vectors instead")
-        for level in levels:
-            columns[f"teamTricode_{level.teamTricode}_{side}"] = F.expr(f"{index} <=> {level.team_index}")
+        names = distinct_names(f"teamTricode_{level.teamTricode}_{side}" for level in levels)
+        columns |= {name: F.expr(f"{index} <=> {at}") for at, name in enumerate(names)}
     return encoded.withColumns(columns)
 
 
 def one_hot_vectors(encoded: DataFrame, n_levels: int) -> DataFrame:
-    """Add ``home_team`` and ``away_team``: the encodings as sparse MLlib vectors of ``n_levels``."""
+    """Add ``home_team`` and ``away_team``: the encodings as sparse MLlib vectors."""
     # Unseen codes take one level past the vocabulary, which the encoder drops to all zeros.
     levels = {"ml_attr": {"type": "nominal", "num_vals": n_levels + 1}}
     inputs = [f"_{index}" for index in INDEXES]

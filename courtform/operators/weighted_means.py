@@ -143,7 +143,9 @@ def final_means(series: Series, averaging: Averaging) -> DataFrame:
     return finals.unionByName(chain(blocks, series.keys, [BLOCK], averaging).drop(BLOCK))
 
 
-def summarize(rows: DataFrame, group: Sequence[str], order: Sequence, averaging: Averaging):
+def summarize(
+    rows: DataFrame, group: Sequence[str], order: Sequence, averaging: Averaging
+) -> DataFrame:
     """The last row of each group, with ``n_rows``, the final means and a mergeable ``summary``."""
     kept = [name for name in rows.columns if name != averaging.column]
 
@@ -165,13 +167,17 @@ def summarize(rows: DataFrame, group: Sequence[str], order: Sequence, averaging:
     return ends.withColumns(_read_summary(averaging))
 
 
-def chain(stretches: DataFrame, keys: Sequence[str], order: Sequence, averaging: Averaging):
+def chain(
+    stretches: DataFrame, keys: Sequence[str], order: Sequence, averaging: Averaging
+) -> DataFrame:
     """Merge the summarized stretches of each series into what :func:`summarize` gives the whole."""
     merged = _accumulate(stretches, keys, order, averaging).where("_ends")
     return merged.drop("before", "_ends").withColumns(_read_summary(averaging))
 
 
-def _accumulate(stretches: DataFrame, keys: Sequence[str], order: Sequence, averaging: Averaging):
+def _accumulate(
+    stretches: DataFrame, keys: Sequence[str], order: Sequence, averaging: Averaging
+) -> DataFrame:
     """Extend each ``summary`` back to the start of its series; ``before`` stops short of it."""
     ordered = _in_order(stretches, keys, order)
     kept = [name for name in ordered.columns if name not in ("summary", "_starts")]

@@ -37,7 +37,8 @@ def first_box(family: str, prefix: str = "box_") -> str:
 
 def complete_boxes(families: Sequence[str] = FAMILIES, prefix: str = "box_") -> str:
     """The first copies of several families, joined."""
-    first, *others = (f"(SELECT * EXCLUDE row_id FROM {first_box(name, prefix)})" for name in families)
+    tables = (first_box(family, prefix) for family in families)
+    first, *others = (f"(SELECT * EXCLUDE row_id FROM {table})" for table in tables)
     return f"(SELECT * FROM {first} {each(f'JOIN {{}} USING ({KEY})', others, ' ')})"
 
 
@@ -79,19 +80,21 @@ def running_averages(measures: Sequence[str], spans: Sequence[int] = SPANS) -> d
 def number(name: str) -> str:
     """The JSON number of that name under an ``entry``'s statistics."""
     path = f"'$.statistics.{name}'"
-    return f"CASE WHEN json_type(entry, {path}) IN {NUMBER_TYPES} THEN (entry ->> {path})::DOUBLE END"
+    return f"if(json_type(entry, {path}) IN {NUMBER_TYPES}, (entry ->> {path})::DOUBLE, NULL)"
 
 
 def chosen_entries(pick: str = "min") -> str:
     """The entries of each game's usable response with the lowest or highest id."""
-    lists = " ".join(f"WHEN '{name}' THEN [{', '.join(map(number, MEASURES[name]))}]" for name in FAMILIES)
+    numbers = {family: ", ".join(map(number, names)) for family, names in MEASURES.items()}
+    lists = " ".join(f"WHEN '{family}' THEN [{listed}]" for family, listed in numbers.items())
     return f"""(
         SELECT *, entry ->> 'teamTricode' AS teamTricode, CASE family {lists} END AS measures
         FROM (
             SELECT family, season, gameId, payload_id, fetched_at,
                    unnest(entries) AS entry, generate_subscripts(entries, 1) AS entry_no
-            FROM (SELECT * FROM {RESPONSES} WHERE reason IS NULL
-                  QUALIFY payload_id = {pick}(payload_id) OVER (PARTITION BY family, season, gameId))
+            FROM (
+                SELECT * FROM {RESPONSES} WHERE reason IS NULL
+                QUALIFY payload_id = {pick}(payload_id) OVER (PARTITION BY family, season, gameId))
         ))"""
 
 
@@ -117,9 +120,11 @@ RESPONSES = """(
                json_extract(document, '$.teams[*]') AS entries
         FROM (SELECT DISTINCT * FROM payloads)))"""
 
-STORED_ROWS = f"""({per_family(lambda name: f"SELECT '{name}' AS family, {KEY} FROM box_{name}")})"""
+_KEYS_BY_FAMILY = per_family(lambda name: f"SELECT '{name}' AS family, {KEY} FROM box_{name}")
 
-NEW_ENTRIES = f"(SELECT * FROM {chosen_entries()} ANTI JOIN {STORED_ROWS} USING (family, season, gameId))"
+STORED_ROWS = f"({_KEYS_BY_FAMILY})"
+
+NEW_ENTRIES = f"(FROM {chosen_entries()} ANTI JOIN {STORED_ROWS} USING (family, season, gameId))"
 
 PARSED_LOG = """(
     SELECT DISTINCT *,

@@ -1,7 +1,13 @@
 """The results of :mod:`courtform.plans.feed_quality` in DuckDB SQL."""
 
 from courtform.defaults import RUN_DAY
-from courtform.plans.common_sql import FIRST_LINES, NUMBER_TYPES, PAIRED_LINES, PARSED_LOG, RESPONSES
+from courtform.plans.common_sql import (
+    FIRST_LINES,
+    NUMBER_TYPES,
+    PAIRED_LINES,
+    PARSED_LOG,
+    RESPONSES,
+)
 from courtform.schema import FAMILY_OF
 
 TEAM_LOOKUP = """

@@ -30,10 +30,11 @@ RATES = {
 
 # A season's forms are cut into 2 ** 8 equal parts to give percentiles.
 PERCENTILE_BITS = 8
+QUANTILE_ACCURACY = 2_000
 
 
 def pregame_scoring_edge(spark: SparkSession, data_dir: str, span: int = 10) -> DataFrame:
-    """For each game between warmed-up teams, how far the host's recent scoring tops the visitor's."""
+    """For each game between warmed-up teams, the host's recent scoring less the visitor's."""
     store = Store(spark, data_dir)
     forms = _warmed_up_forms(store, ["points"], span)
     home, away = F.col("home.points_form"), F.col("away.points_form")
@@ -111,7 +112,7 @@ def span_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     box = _with_array(store.box("traditional"), ["plusMinusPoints"])
     series = box_series(box, store.games(), ["values"]).looking_back(game_count=position())
     forms = warmed_up(with_weighted_means(series, Averaging("values", 1, SPANS)).rows())
-    errors = F.zip_with("home.values", "away.values", lambda home, away: home - away - F.col("spread"))
+    errors = F.expr("zip_with(home.values, away.values, (host, guest) -> host - guest - spread)")
     by_span = F.map_from_arrays(F.lit(list(SPANS)), errors)
     return (
         pair_sides(forms, store.games(), "values")
@@ -131,7 +132,9 @@ def form_percentiles(spark: SparkSession, data_dir: str, span: int = 25) -> Data
     forms = checkpoint(forms.select(*IDENTITY, "points_form").dropna())
     n_parts = 2**PERCENTILE_BITS
     shares = ", ".join(f"{part / n_parts}D" for part in range(1, n_parts))
-    cuts = forms.groupBy("season").agg(F.expr(f"percentile_approx(points_form, array({shares})) AS cuts"))
+    sketch = F.expr(f"percentile_approx(points_form, array({shares}), {QUANTILE_ACCURACY})")
+    cuts = forms.groupBy("season").agg(sketch.alias("cuts"))
+    # The broadcast is one row of cut points per season.
     rows = forms.join(F.broadcast(cuts), "season").withColumn("passed", F.lit(0))
     for bit in reversed(range(PERCENTILE_BITS)):
         step = f"if(cuts[passed + {2**bit - 1}] <= points_form, {2**bit}, 0)"

@@ -10,9 +10,10 @@ from courtform.defaults import RUN_DAY
 from courtform.functions.columns import spread
 from courtform.jobs.corrections import merge_corrections, stack_new_fields
 from courtform.jobs.exchange import export_games, read_exported_games
-from courtform.jobs.ingest import ingest, load_box_scores, loaded_games, loaded_rows, refresh_games
+from courtform.jobs.ingest import ingest, load_box_scores, refresh_games
 from courtform.operators.box_scores import first_copies, missing_games, stored_games
 from courtform.schema import MEASURES, TEAM_GAME
+from courtform.sources.box_rows import loaded_games, rows_with_lineage
 from courtform.sources.parquet import write_table
 from courtform.sources.store import BOX_TABLES, Store, output_store
 
@@ -44,7 +45,7 @@ def box_scores_incremental_load(
     feed = Store(spark, data_dir)
     store = feed.copy_to(output_store(spark, out_dir, "store"), BOX_TABLES)
     load = load_box_scores(feed.read("payloads"), store)
-    appended = loaded_rows(store).where(F.col("run_no") == load.run_no)
+    appended = rows_with_lineage(store).where(F.col("run_no") == load.run_no)
     return appended.select("family", "season", "gameId", "teamTricode", "measures")
 
 
@@ -87,13 +88,13 @@ def box_store_new_fields(
     rows = stack_new_fields(feed.read("payloads"), feed.box("traditional"), "traditional", shown)
     path = output_store(spark, out_dir, "widened").path("box_traditional_all_fields")
     written = write_table(rows, path, by=["season"])
-    return written.select("origin", "row_id", "season", "gameId", "teamTricode", *TRADITIONAL, *shown)
+    return written.select("origin", *feed.box("traditional").columns, *shown)
 
 
 def box_corrections_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """The traditional box scores after each game's latest response is merged in, and what changed."""
+    """The traditional box scores with each game's latest response merged in, and what changed."""
     feed = Store(spark, data_dir)
     store = feed.copy_to(output_store(spark, out_dir, "store"), ["box_traditional"])
     changes = merge_corrections(feed.read("payloads"), store, "traditional")

@@ -15,6 +15,7 @@ from courtform.plans.common_sql import (
 from courtform.schema import FAMILIES, MEASURES
 
 _TRADITIONAL = MEASURES["traditional"]
+_STATES = ["present", "loaded", "failed", "unfetched"]
 _FAMILY = f"unnest({list(FAMILIES)}) AS family"
 _NUMBERS = ", ".join(f"{number(name)} AS {name}" for name in _TRADITIONAL)
 
@@ -30,7 +31,7 @@ states AS (
     LEFT JOIN (SELECT family, season, gameId, count(*) AS n_rows FROM {NEW_ENTRIES} GROUP BY ALL)
     USING (family, season, gameId))
 SELECT season, family, count(state) AS n_games,
-    {each("count(*) FILTER (state = '{0}') AS n_{0}", ["present", "loaded", "failed", "unfetched"])},
+    {each("count(*) FILTER (state = '{0}') AS n_{0}", _STATES)},
     (coalesce(sum(n_rows), 0) + coalesce(any_value(n_before), 0))::BIGINT AS rows_after
 FROM (SELECT DISTINCT season, {_FAMILY} FROM game_log)
 LEFT JOIN states USING (season, family)

@@ -4,6 +4,7 @@ from courtform.plans.common_sql import CUTOFF_DATE, FEATURE_NAMES, FEATURES, SID
 from courtform.schema import RATIOS
 
 _PARTS = ["features_home", "features_away", "features_diff"]
+_SCALED = "list(({0} - mean_{0}) / if(sd_{0} < 1e-9, 1, sd_{0}) ORDER BY place) AS {0}"
 _LABELS = "home_team_index, away_team_index, spread, playoff"
 
 _MATCHUPS = f"""(
@@ -31,8 +32,7 @@ moments AS (
     SELECT place, {each("avg({0}) AS mean_{0}, stddev_pop({0}) AS sd_{0}", _PARTS)}
     FROM cells WHERE train GROUP BY place),
 scaled AS (
-    SELECT gameId,
-        {each("list(({0} - mean_{0}) / if(sd_{0} < 1e-9, 1, sd_{0}) ORDER BY place) AS {0}", _PARTS)}
+    SELECT gameId, {each(_SCALED, _PARTS)}
     FROM cells JOIN moments USING (place) GROUP BY gameId)
 SELECT gameId, if(train, 'train', 'test') AS split, {each("scaled.{}", _PARTS)}, {_LABELS}
 FROM labelled JOIN scaled USING (gameId)

@@ -89,10 +89,14 @@ def measure_drift(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) ->
     splits = ("train", "test")
     totals = counts.groupBy("measure_no").agg(
         *(F.sum(split).alias(f"n_{split}") for split in splits),
-        *(F.expr(f"try_divide(sum({split} * value), sum({split})) AS mean_{split}") for split in splits),
+        *(
+            F.try_divide(F.sum(F.col(split) * F.col("value")), F.sum(split)).alias(f"mean_{split}")
+            for split in splits
+        ),
     )
     below = {f"{split}_below": position(F.col(split)) for split in splits}
     train, test = (F.expr(f"try_divide({split}_below + {split}, n_{split})") for split in splits)
+    # The broadcast is one row per measure.
     distances = (
         Series.of(counts, ["measure_no"], ["value"])
         .looking_back(**below)
@@ -111,7 +115,7 @@ def _first_rows(store: Store) -> DataFrame:
 
 
 def _values(rows: DataFrame, *kept: str) -> DataFrame:
-    """One row per value. Measures go by their number among all 83, which groups faster than text."""
+    """One row per value. Measures go by their number among all 83, which groups fast."""
     starts = F.lit([ALL_MEASURES.index(MEASURES[family][0]) for family in FAMILIES])
     start = F.map_from_arrays(name_list(FAMILIES), starts)[F.col("family")]
     values = rows.withColumn("start", start).select(*kept, "start", F.posexplode("measures"))

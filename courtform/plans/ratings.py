@@ -15,7 +15,7 @@ from courtform.sources.store import Store
 
 
 def power_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per season, ratings in points whose differences plus a home advantage best fit the spreads."""
+    """Per season, ratings in points whose differences plus a home advantage fit the spreads."""
     return fit_power_ratings(Store(spark, data_dir).games())
 
 

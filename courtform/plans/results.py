@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtform.defaults import CUTOFF, WARM_UP_GAMES
@@ -26,6 +26,11 @@ from courtform.session import checkpoint
 from courtform.sources.store import Store
 
 SIDE = ["gameId", "side", "season", "teamTricode AS team"]
+REST_CLASS = """CASE
+    WHEN time_between_games IS NULL THEN 'first'
+    WHEN time_between_games <= 1 THEN '0-1'
+    WHEN time_between_games = 2 THEN '2'
+    ELSE '3+' END"""
 
 
 def recent_games_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +44,7 @@ def venue_form(spark: SparkSession, data_dir: str, span: int = 10) -> DataFrame:
     """Form at home and away apart, and the length of the home stand or road trip so far."""
     games = Store(spark, data_dir).games()
     place, at_home = F.col("place"), F.col("side") == "home"
+    stand_length = place - F.coalesce("last_elsewhere", F.lit(-1))
     stands = (
         result_series(games)
         .looking_back(place=position())
@@ -46,7 +52,8 @@ def venue_form(spark: SparkSession, data_dir: str, span: int = 10) -> DataFrame:
             last_home=highest(F.when(at_home, place)), last_away=highest(F.when(~at_home, place))
         )
         .rows()
-        .withColumn("stand_length", F.expr("place - nvl(if(side = 'home', last_away, last_home), -1)"))
+        .withColumn("last_elsewhere", F.expr("if(side = 'home', last_away, last_home)"))
+        .select(*TEAM_SEASON, *GAME_ORDER, "side", "margin", stand_length.alias("stand_length"))
     )
     venues = Series.of(stands, [*TEAM_SEASON, "side"], GAME_ORDER, sized_by=sides(games))
     rows = with_forms(venues.looking_back(venue_count=position()), span, venue_form="margin").rows()
@@ -64,9 +71,8 @@ def opponent_adjusted_form(spark: SparkSession, data_dir: str, span: int = 25) -
     met = forms.drop("scored", "conceded", "margin").withColumn("opponent_form", opponent_form)
     series = Series.of(met, TEAM_SEASON, GAME_ORDER, sized_by=sides(games))
     rows = with_forms(series, span, schedule_strength="coalesce(opponent_form, 0)").rows()
-    return rows.selectExpr(
-        *SIDE, "form", "opponent_form", "schedule_strength", "form + schedule_strength AS adjusted_form"
-    )
+    adjusted = "form + schedule_strength AS adjusted_form"
+    return rows.selectExpr(*SIDE, "form", "opponent_form", "schedule_strength", adjusted)
 
 
 def head_to_head_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +97,8 @@ def head_to_head_history(spark: SparkSession, data_dir: str) -> DataFrame:
         "total": F.sum(margin),
     }
     meeting = F.when(is_scored(), F.struct("GAME_DATE", "gameId", margin.alias("margin")))
-    earlier = Window.partitionBy(*pair).orderBy("GAME_DATE").rowsBetween(Window.unboundedPreceding, -1)
+    by_day = Window.partitionBy(*pair).orderBy("GAME_DATE")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
     history = (
         games.groupBy(*pair, "GAME_DATE")
         .agg(*(value.alias(name) for name, value in sums.items()), F.max(meeting).alias("latest"))
@@ -118,11 +125,12 @@ def weekly_form_leaders(
     """The warmed-up teams in best form at the end of each week, among those that played in it."""
     series = result_series(Store(spark, data_dir).games()).looking_back(game_count=position())
     forms = with_forms(series, span, shift=0, form="margin").rows()
-    forms = forms.withColumns({"week_start": week_start("date"), "n_games": F.col("game_count") + 1})
-    week = [*TEAM_SEASON, "week_start"]
-    warm = forms.where(F.col("n_games") >= WARM_UP_GAMES).select(*week, "n_games", "form")
+    week, n_games = [*TEAM_SEASON, "week_start"], F.col("game_count") + 1
+    forms = forms.withColumns({"week_start": week_start("date"), "n_games": n_games})
+    warm = forms.where(n_games >= WARM_UP_GAMES).select(*week, "n_games", "form")
+    week_ends = last_per_key(warm, week, "n_games")
     ranking = [F.round("form", 6).desc(), "teamTricode"]
-    leaders = top_per_key(last_per_key(warm, week, "n_games"), ["season", "week_start"], ranking, top)
+    leaders = top_per_key(week_ends, ["season", "week_start"], ranking, top)
     return leaders.selectExpr(
         "season", "week_start", "place", "teamTricode AS team", "n_games", "form"
     )
@@ -152,8 +160,7 @@ def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def home_and_rest_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread by how many days of rest each side had, with ``all`` for subtotals."""
-    days = F.col("time_between_games")
-    rest = F.when(days.isNull(), "first").when(days <= 1, "0-1").when(days == 2, "2").otherwise("3+")
+    rest = F.expr(REST_CLASS)
     return (
         with_schedule(result_series(Store(spark, data_dir).games()))
         .rows()
@@ -177,10 +184,10 @@ def home_and_rest_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_games(
     spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, span: int = 25, k: int = 10
 ) -> DataFrame:
-    """For each game from the cutoff on, the earlier games with the closest attack and defence form."""
+    """For each game from the cutoff on, the earlier games with the closest attacks and defences."""
     series = result_series(Store(spark, data_dir).games()).looking_back(game_count=position())
     forms = with_forms(series, span, attack="scored", defence="conceded").rows()
-    vector: dict[str, Column] = {
+    vector = {
         f"{side}_{form}": of_side(side, form)
         for side in ("home", "away")
         for form in ("attack", "defence")
@@ -194,8 +201,8 @@ def similar_games(
         )
         .dropna()
     )
-    is_recent = F.col("date") >= cutoff
-    found = nearest_neighbors(games.where(is_recent), games.where(~is_recent), "gameId", list(vector), k)
+    recent, earlier = games.where(F.col("date") >= cutoff), games.where(F.col("date") < cutoff)
+    found = nearest_neighbors(recent, earlier, "gameId", list(vector), k)
     return found.selectExpr(
         "gameId",
         "place",

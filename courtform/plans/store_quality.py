@@ -80,7 +80,8 @@ def backfilled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     box = store.box("traditional")
     as_stored = Series.of(with_game(first_copies(box), store.games()), TEAM_SEASON, ["row_id"], box)
     rows = as_stored.looking_back(stored_position=position(), latest=highest("date")).rows()
-    rows = Series.of(rows, TEAM_SEASON, GAME_ORDER, box).looking_back(date_position=position()).rows()
+    by_date = Series.of(rows, TEAM_SEASON, GAME_ORDER, box)
+    rows = by_date.looking_back(date_position=position()).rows()
     return rows.where("date < latest").select(
         "season",
         "gameId",

@@ -13,6 +13,7 @@ from courtform.plans.common_sql import (
 from courtform.schema import FAMILIES, MEASURES
 
 _DIFFERS = "CASE WHEN count(DISTINCT [{0}]) > 1 THEN '{0}' END"
+_IS_HELD = f"({KEY}) IN (SELECT {KEY} FROM box_{{0}}) AS {{0}}"
 _COUNTS = [name for name in MEASURES["traditional"] if name != "plusMinusPoints"]
 
 BOX_KEY_CONFLICTS = per_family(
@@ -27,7 +28,7 @@ BOX_COVERAGE = f"""
 SELECT season, team, count(*) AS n_games, {each("count(*) FILTER ({0}) AS n_{0}", FAMILIES)},
     count(*) FILTER ({" AND ".join(FAMILIES)}) AS n_complete,
     min(date) FILTER (NOT ({" AND ".join(FAMILIES)})) AS first_lost_date
-FROM (SELECT *, {each(f"({KEY}) IN (SELECT {KEY} FROM box_{{0}}) AS {{0}}", FAMILIES)} FROM {RESULTS})
+FROM (SELECT *, {each(_IS_HELD, FAMILIES)} FROM {RESULTS})
 GROUP BY season, team
 """
 

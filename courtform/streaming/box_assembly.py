@@ -13,7 +13,9 @@ from courtform.streaming.ledger import record, with_shard
 from courtform.streaming.runner import start, state_folder
 
 
-def start_box_assembly(responses: DataFrame, out: Store, every: str | None = None) -> StreamingQuery:
+def start_box_assembly(
+    responses: DataFrame, out: Store, every: str | None = None
+) -> StreamingQuery:
     """Maintain ``assembled_box_scores`` in ``out``."""
     state = state_folder(out, "box_assembly")
 

@@ -16,8 +16,10 @@ HOUR = 3_600
 HOURS_PER_PERIOD = 7 * 24
 
 
-def start_fetch_health(responses: DataFrame, out: Store, every: str | None = None) -> StreamingQuery:
-    """Maintain ``fetch_health`` in ``out``. A response counts once, however often or late it comes."""
+def start_fetch_health(
+    responses: DataFrame, out: Store, every: str | None = None
+) -> StreamingQuery:
+    """Maintain ``fetch_health`` in ``out``. A response counts once, however often it comes."""
     state = state_folder(out, "fetch_health")
 
     def write_batch(batch: DataFrame, _: int) -> None:

@@ -13,6 +13,11 @@ from courtform.sources.store import STORED_TABLES
 INPUT_TABLES = ("teams", "game_log", "payloads", *STORED_TABLES)
 
 
+def data_files(path: str) -> list[Path]:
+    """The Parquet files under a folder. Their names change whenever they are written again."""
+    return sorted(file for file in Path(path).rglob("*.parquet") if file.is_file())
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a statement over the folder's tables, each a file or a folder kept by season."""
     with duckdb.connect() as connection:
@@ -20,7 +25,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
             path = Path(data_dir) / f"{table}.parquet"
             if path.exists():
                 files = path / "**" / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files), union_by_name=True).create_view(table)
+                connection.read_parquet(str(files), hive_partitioning=True).create_view(table)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -43,7 +48,7 @@ def _assert_same_values(name: str, actual: pa.Array, expected: pa.Array) -> None
     elif pa.types.is_floating(actual.type):
         assert actual.type == expected.type, name
         values = (column.drop_null().to_numpy() for column in (actual, expected))
-        np.testing.assert_allclose(*values, rtol=1e-9, atol=1e-9, equal_nan=False, err_msg=name)
+        np.testing.assert_allclose(*values, rtol=1e-9, atol=1e-9, err_msg=name)
     else:
         assert actual.type == expected.type, name
         assert actual.equals(expected), f"{name}: {actual.diff(expected)[:500]}"

@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from courtform.defaults import RUN_DAY
 from courtform.schema import FAMILIES, MEASURES, SCHEMAS, box_table
+from courtform.sources.box_rows import LINEAGE
 
 # The last two codes sort one way as UTF-8 bytes and the other way as UTF-16 units.
 CODES = ["AAA", "aaa", 'Q"1, x ', "ＦUL", "𝐁IG"]
@@ -22,7 +23,7 @@ def write_rows(folder, name: str, rows: list[dict], part: str | None = None) ->
     """Write a table as one file, or add the file ``part`` to its folder."""
     schema = to_arrow_schema(SCHEMAS[name])
     if name.startswith("box_"):
-        schema = pa.schema([field for field in schema if field.name not in ("payload_id", "run_no")])
+        schema = pa.schema([field for field in schema if field.name not in LINEAGE])
     path = Path(folder) / f"{name}.parquet"
     path = path / f"{part}.parquet" if part else path
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -156,9 +157,10 @@ def _responses(draws: random.Random, games: list[dict]) -> list[dict]:
         for family in FAMILIES:
             for _ in range(draws.choices([0, 1, 2], [1, 25, 6])[0]):
                 listed = draws.choices([codes, codes[:1], [*codes, codes[0]]], [20, 1, 2])[0]
-                teams = [(code, _measures(draws, family, None, "--", "12", True)) for code in listed]
-                teams = [(code, values | extras) for code, values in teams[:1]] + teams[1:]
-                requests.append((each["gameId"], body(*teams, indent=draws.choice([None, 2])), family))
+                statistics = [_measures(draws, family, None, "--", "12", True) for _ in listed]
+                statistics[0] |= extras
+                text = body(*zip(listed, statistics), indent=draws.choice([None, 2]))
+                requests.append((each["gameId"], text, family))
     requests += [(games[-1 - at % 12]["gameId"], text, "misc") for at, text in enumerate(broken)]
     requests += [(502, text, "track") for text in broken]
     requests += [(502, body(("T01", None), ("T02", [1]))), (777, whole)]
