@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from courtform.functions.columns import name_list
 from courtform.operators.box_scores import missing_games, stored_games
-from courtform.operators.game_log import games_from_lines, valid_lines
+from courtform.operators.game_log import games_from_lines, malformed_lines, valid_lines
 from courtform.operators.keyed import first_per_key, lookup, stack
 from courtform.operators.responses import decode, on_all_cores, unusable, usable
 from courtform.schema import FAMILIES, FAMILY_GAME, GAME, box_table
-from courtform.session import checkpoint
+from courtform.session import checkpoint, concurrently
 from courtform.sources.box_rows import Numbering, as_stored, number_rows
 from courtform.sources.parquet import append_by_season, replace_partitions, seasons_of
 from courtform.sources.store import Store
@@ -52,11 +52,22 @@ def ingest(
 
 
 def refresh_games(feed: Store, store: Store, run_day: date) -> list[str]:
-    """Replace every season that occurs in the log by the log's games; returns those seasons."""
+    """Replace every season that occurs in the log by the log's games, and return those seasons.
+
+    The log holds regular-season and playoff lines alike. Lines with a bad id or date are set aside
+    in ``malformed_log_lines``.
+    """
     log = feed.read("game_log")
     seasons = seasons_of(log)
-    games = games_from_lines(valid_lines(log, run_day))
-    replace_partitions(games, store.path("games"), ["season"], [(season,) for season in seasons])
+    tables = {
+        "games": games_from_lines(valid_lines(log, run_day)),
+        "malformed_log_lines": malformed_lines(log, run_day),
+    }
+
+    def replace(name: str) -> None:
+        replace_partitions(tables[name], store.path(name), ["season"], zip(seasons))
+
+    concurrently(store.spark, replace, tables)
     return seasons
 
 
@@ -72,6 +83,7 @@ def load_box_scores(
     decoded, and the unusable ones among them go to the quarantine.
     """
     store = store.or_empty()
+    store.finish_rewrites()
     stored = stored_games(store.only(seasons_of(responses)).boxes())
     wanted = on_all_cores(responses).where(F.col("family").isin(*FAMILIES))
     if games is None:

@@ -14,13 +14,15 @@ from courtform.models.boosting import fit_boosted
 from courtform.models.settings import BoostSettings, draw_settings
 from courtform.operators.features import FeatureSpec, build_features
 from courtform.operators.keyed import stack
-from courtform.operators.matchups import GAME_DETAILS, PARTS, build_matchups, column_names
-from courtform.schema import GAME
+from courtform.operators.matchups import PARTS, build_matchups, column_names
+from courtform.schema import AWAY_TEAM, GAME, HOME_TEAM
 from courtform.session import checkpoint
 from courtform.sources.files import read_json, write_json
 from courtform.sources.parquet import write_table
 from courtform.sources.store import Store
 
+GAME_DETAILS = ["GAME_DATE", HOME_TEAM, AWAY_TEAM, "spread"]
+
 # A game's own ratios would give its result away, so models see those of the game before.
 MODEL_SPEC = FeatureSpec(ratios="lagged")
 
@@ -107,7 +109,7 @@ def write_predictions(examples: DataFrame, models: Sequence[BoostedModel], out:
     """Write and return ``predictions``: each model's, their mean, and the winner it implies."""
     each = {f"prediction_{index + 1}": F.col("_all")[index] for index in range(len(models))}
     scored = (
-        examples.select(*GAME, *GAME_DETAILS, predictions(models).alias("_all"))
+        examples.select(*GAME, *GAME_DETAILS, predictions(*models).alias("_all"))
         .withColumns({**each, "predicted_spread": sum(each.values()) / len(models)})
         .withColumn("predicted_winner", winner(F.col("predicted_spread")))
     )

@@ -90,9 +90,7 @@ class BinnedExamples:
         """The upper end of each input's bins: the quantiles of all batches, averaged by size."""
         totals = self._sum_by_key(train, partial(_weighted_quantiles, width))[0].reshape(width, -1)
         cuts = totals[:, 1:] / np.maximum(totals[:, :1], 1)
-        # The margin keeps a cut at a common value from slipping below it through rounding.
-        cuts += 1e-9 * np.maximum(np.abs(cuts), 1)
-        return np.hstack([cuts, np.full((width, 1), np.finfo(float).max)])
+        return np.hstack([cuts, np.full((width, 1), np.finfo(np.float32).max)]).astype(np.float32)
 
     def _sum_by_key(self, rows: DataFrame, measure: Callable[[pa.RecordBatch], Sums]) -> dict:
         totals = rows.mapInArrow(partial(_summed, measure), TOTALS)

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from courtform.functions.arrays import to_arrays, to_matrix
 from courtform.models.settings import BoostSettings
-from courtform.models.trees import NODE, descend, is_leaf, leaves_of
+from courtform.models.trees import NODE, is_leaf, outputs, visits
 from courtform.sources.files import read_json, write_json
 from courtform.sources.parquet import small_table
 
@@ -87,12 +86,9 @@ class BoostedModel:
         return cls(**document | {"settings": BoostSettings(**document["settings"]), "trees": trees})
 
 
-def predictions(models: Sequence[BoostedModel], inputs: Column | str = "inputs") -> Column:
-    """An array with each model's prediction. The inputs go to Python once for all models."""
-    if any(model.input_names != models[0].input_names for model in models):
-        raise ValueError("models that are applied together must have the same inputs")
-    width = len(models[0].input_names)
-    sums = [(model.base, model.trees) for model in models]
+def predictions(*models: BoostedModel) -> Column:
+    """An array with each model's prediction from ``inputs``, which go to Python only once."""
+    width, sums = _input_width(models), [(model.base, model.trees) for model in models]
 
     @F.arrow_udf("array<double>")
     def predict(arrays: pa.Array) -> pa.Array:
@@ -101,40 +97,49 @@ def predictions(models: Sequence[BoostedModel], inputs: Column | str = "inputs")
         for total, (base, trees) in zip(totals, sums):
             total[:] = base
             for nodes in trees:
-                total += nodes["value"][leaves_of(nodes, columns, np.inf)]
+                total += outputs(nodes, columns, np.inf)
         return to_arrays(totals.T)
 
-    return predict(inputs)
+    return predict("inputs")
 
 
 def prediction(*models: BoostedModel) -> Column:
-    """One model's prediction from the ``inputs`` column, or the mean of several models'."""
-    each = predictions(models)
+    """One model's prediction from ``inputs``, or the mean of several models'."""
+    each = predictions(*models)
     return sum(each[index] for index in range(len(models))) / len(models)
 
 
-def contributions(model: BoostedModel, inputs: Column | str = "inputs") -> Column:
-    """An array with each input's share of the prediction's distance from the mean prediction.
+def contributions(*models: BoostedModel) -> Column:
+    """An array with each input's share of how far :func:`prediction` is from its mean.
 
     Every step down a tree changes the expected value; the change is credited to the input that the
     step tested. The shares therefore add up exactly.
     """
-    width, trees = len(model.input_names), model.trees
+    width, n_models = _input_width(models), len(models)
+    trees = [nodes for model in models for nodes in model.trees]
 
     @F.arrow_udf("array<double>")
     def explain(arrays: pa.Array) -> pa.Array:
-        columns, rows = _as_columns(arrays, width), np.arange(len(arrays))
-        shares = np.zeros((len(arrays), width))
+        columns = _as_columns(arrays, width)
+        shares = np.zeros(columns.shape)
         for nodes in trees:
-            for parent, child in pairwise(descend(nodes, columns, np.inf)):
-                change = nodes["value"][child] - nodes["value"][parent]
-                shares[rows, nodes["input"][parent]] += change
-        return to_arrays(shares)
+            passes = visits(nodes, columns, np.inf)
+            for parent in nodes[~is_leaf(nodes)]:
+                children = slice(parent["left"], parent["left"] + 2)
+                changes = nodes["value"][children] - parent["value"]
+                shares[parent["input"]] += changes @ passes[children]
+        return to_arrays(shares.T / n_models)
+
+    return explain("inputs")
 
-    return explain(inputs)
+
+def _input_width(models: Sequence[BoostedModel]) -> int:
+    if any(model.input_names != models[0].input_names for model in models):
+        raise ValueError("models that are applied together must have the same inputs")
+    return len(models[0].input_names)
 
 
 def _as_columns(arrays: pa.Array, width: int) -> np.ndarray:
-    columns = to_matrix(arrays, width).T.copy()
+    columns = to_matrix(arrays, width).T.astype(np.float32, order="C")
     columns[np.isnan(columns)] = np.inf
     return columns

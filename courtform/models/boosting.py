@@ -21,7 +21,7 @@ from courtform.errors import NoTrainingRows
 from courtform.models.binned import MISSING_BIN, BinnedExamples, Chunk, Sums
 from courtform.models.boosted_model import BoostedModel
 from courtform.models.settings import BoostSettings
-from courtform.models.trees import GrowingTree, HistogramRequest, is_leaf, leaves_of
+from courtform.models.trees import GrowingTree, HistogramRequest, is_leaf, outputs
 
 # The nodes of each tree of a batch, by model.
 Grown = dict[int, list[np.ndarray]]
@@ -36,7 +36,9 @@ def fit_boosted(
     flag. Held-out rows only measure the error. The table is read three times, so checkpoint it if
     it is costly to compute.
     """
-    examples = examples.withColumn("label", F.col("label").cast("double"))
+    examples = examples.select(
+        "held_out", F.col("inputs").cast("array<float>"), F.col("label").cast("double")
+    )
     by_split = examples.groupBy("held_out").agg(F.count("*"), F.avg("label"), F.var_pop("label"))
     splits = {held_out: statistics for held_out, *statistics in by_split.collect()}
     if False not in splits:
@@ -166,4 +168,4 @@ def _predictions(grown: Grown, scales: dict[int, np.ndarray], chunk: Chunk) -> n
 
 
 def _outputs(trees: list[np.ndarray], chunk: Chunk) -> np.ndarray:
-    return np.array([nodes["value"][leaves_of(nodes, chunk.bins, MISSING_BIN)] for nodes in trees])
+    return np.array([outputs(nodes, chunk.bins, MISSING_BIN) for nodes in trees])

@@ -1,10 +1,10 @@
 """One regression tree: growing it from histograms, and sending rows down it.
 
 A tree is an array of nodes with the root first. A row goes to the right child, which follows the
-left one, if its value is above the threshold; a missing value goes where the node says.
+left one, if its value is above the threshold; a missing value goes where the node says. Inputs are
+compared in single precision.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -12,10 +12,10 @@ import numpy as np
 
 NODE = np.dtype(
     [
-        ("input", np.int64),
-        ("threshold", np.float64),
+        ("input", np.int32),
+        ("threshold", np.float32),
         ("missing_left", np.bool_),
-        ("left", np.int64),
+        ("left", np.int32),
         ("value", np.float64),
         ("n_rows", np.float64),
         ("gain", np.float64),
@@ -29,37 +29,40 @@ def soft_threshold(total: np.ndarray, penalty: float) -> np.ndarray:
     return np.sign(total) * np.maximum(np.abs(total) - penalty, 0)
 
 
-def descend(nodes: np.ndarray, columns: np.ndarray, missing: float) -> Iterator[np.ndarray]:
-    """The node of every row, level by level. ``columns`` has one line per input.
+def is_leaf(nodes: np.ndarray) -> np.ndarray:
+    """Which nodes have no children. A leaf names itself as its left child."""
+    return nodes["left"] == np.arange(len(nodes))
+
+
+def visits(nodes: np.ndarray, columns: np.ndarray, missing: float) -> np.ndarray:
+    """Which rows pass through each node, one line per node. ``columns`` has a line per input.
 
-    ``missing`` is the code for no value and sorts above all values. A leaf leads to itself.
+    ``missing`` is the code for no value and sorts above all values. Testing whole columns is many
+    times faster in NumPy than following each row's own path.
     """
-    n_rows = columns.shape[1]
-    offsets, rows, at = nodes["input"] * n_rows, np.arange(n_rows), np.zeros(n_rows, np.int64)
-    yield at
-    level_end = 1
-    while level_end < len(nodes):
-        values = columns.take(offsets.take(at) + rows)
-        held_back = (values == missing) & nodes["missing_left"].take(at)
-        at = nodes["left"].take(at) + ((values > nodes["threshold"].take(at)) & ~held_back)
-        yield at
-        level_end = nodes["left"][:level_end].max() + 2
-
-
-def leaves_of(nodes: np.ndarray, columns: np.ndarray, missing: float) -> np.ndarray:
-    """The leaf of every row."""
-    *_, leaves = descend(nodes, columns, missing)
-    return leaves
+    inner = np.flatnonzero(~is_leaf(nodes))
+    tested = columns[nodes["input"][inner]]
+    goes_right = tested > nodes["threshold"][inner, None].astype(columns.dtype)
+    for test in np.flatnonzero(nodes["missing_left"][inner]):
+        goes_right[test] &= tested[test] != missing
 
+    passes = np.ones((len(nodes), columns.shape[1]), bool)
+    for parent, left, right in zip(inner.tolist(), nodes["left"][inner].tolist(), goes_right):
+        np.logical_and(passes[parent], right, out=passes[left + 1])
+        np.logical_xor(passes[parent], passes[left + 1], out=passes[left])
+    return passes
 
-def is_leaf(nodes: np.ndarray) -> np.ndarray:
-    """Which nodes have no children."""
-    return nodes["left"] == np.arange(len(nodes))
+
+def outputs(nodes: np.ndarray, columns: np.ndarray, missing: float) -> np.ndarray:
+    """The value of each row's leaf, which is the last node that it visits."""
+    numbers = np.arange(len(nodes), dtype=np.min_scalar_type(len(nodes)))
+    leaves = (visits(nodes, columns, missing).view(np.uint8) * numbers[:, None]).max(axis=0)
+    return nodes["value"].take(leaves)
 
 
 def _new_leaves(first: int, count: int) -> np.ndarray:
     leaves = np.zeros(count, NODE)
-    leaves["left"], leaves["threshold"] = first + np.arange(count), np.inf
+    leaves["left"] = first + np.arange(count)
     return leaves
 
 
@@ -72,13 +75,12 @@ class HistogramRequest(NamedTuple):
 
     def measure(self, bins: np.ndarray, residuals: np.ndarray, missing: int) -> np.ndarray:
         """Row counts and residual sums by leaf, input and bin, for some of the rows."""
-        slots = np.full(len(self.nodes), -1)
-        slots[self.leaves] = np.arange(len(self.leaves))
-        slots = slots[leaves_of(self.nodes, bins, missing)]
-        rows = np.flatnonzero(slots >= 0)
+        members = np.flatnonzero(visits(self.nodes, bins, missing)[self.leaves])
+        slots = members // len(residuals)
+        rows = members - slots * len(residuals)
 
         per_leaf = len(self.inputs) * (missing + 1)
-        cells = slots[rows] * per_leaf + np.arange(0, per_leaf, missing + 1)[:, None]
+        cells = slots * per_leaf + np.arange(0, per_leaf, missing + 1)[:, None]
         cells += bins[self.inputs].take(rows, axis=1)
         weights = np.tile(residuals[rows], len(self.inputs))
         size = len(self.leaves) * per_leaf

@@ -105,6 +105,20 @@ def missing_games(games: DataFrame, stored: DataFrame) -> DataFrame:
     return wanted.join(stored, FAMILY_GAME, "left_anti")
 
 
+def disagreeing_keys(boxes: Boxes) -> DataFrame:
+    """The keys whose stored copies differ. Only keys and hashes of the measures are shuffled."""
+    # Hashes skip nulls, so a missing value is hashed as NaN to keep its place.
+    version = F.xxhash64(F.expr("transform(measures, x -> coalesce(x, double('NaN')))"))
+    return (
+        stack_families(boxes)
+        .withColumn("version", version)
+        .groupBy(*TEAM_GAME, "family")
+        .agg(F.count("*").alias("n_rows"), (F.min("version") < F.max("version")).alias("differ"))
+        .where("differ")
+        .drop("differ")
+    )
+
+
 def key_conflicts(boxes: Boxes) -> DataFrame:
     """The keys stored more than once in a family, and the measures on which the copies differ."""
     key = [*TEAM_GAME, "family"]

@@ -36,6 +36,12 @@ def valid_lines(log: DataFrame, run_day: date) -> DataFrame:
     return parse_log(log, run_day).where(F.isnull("fault")).select(*LINE, "ingest_seq", *details)
 
 
+def malformed_lines(log: DataFrame, run_day: date) -> DataFrame:
+    """The lines whose id or date cannot be read, unchanged, with their ``fault``."""
+    parsed = parse_log(log, run_day)
+    return parsed.where(F.col("fault").isin("bad_id", "bad_date")).select(*log.columns, "fault")
+
+
 def first_deliveries(lines: DataFrame) -> DataFrame:
     """Each team's line in each game as it first arrived."""
     return first_per_key(lines, LINE, "ingest_seq")

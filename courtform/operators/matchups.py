@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from courtform.defaults import WARM_UP_GAMES
 from courtform.functions.columns import difference, packed, spread, unpacked
 from courtform.operators.features import COUNTERS, FeatureSpec
-from courtform.schema import AWAY_TEAM, GAME, HOME_TEAM
-
-GAME_DETAILS = ["GAME_DATE", HOME_TEAM, AWAY_TEAM, "spread"]
+from courtform.schema import AWAY_POINTS, AWAY_TEAM, GAME, HOME_POINTS, HOME_TEAM
 
 # The three arrays of a matchup, and how a feature is named when it has a column of its own.
 PARTS = {"features_home": "{}_home", "features_away": "{}_away", "features_diff": "diff_{}"}
@@ -24,19 +22,19 @@ def warmed_up(rows: DataFrame, games: int = WARM_UP_GAMES) -> DataFrame:
 def pair_sides(
     rows: DataFrame, games: DataFrame, *values: Column | str, both: bool = True
 ) -> DataFrame:
-    """One row per game, with its details and the teams' ``values`` as ``home`` and ``away``.
+    """One row per game, with its ``spread`` and the teams' ``values`` as ``home`` and ``away``.
 
     A game needs both sides, or with ``both=False`` at least one. The team rows are read once, and
     the aggregation that pairs them reuses the partitioning of the join.
     """
     is_home, is_away = (F.col("teamTricode") == F.col(code) for code in (HOME_TEAM, AWAY_TEAM))
-    details = games.withColumn("spread", spread()).select(*GAME, *GAME_DETAILS)
+    details = games.withColumn("spread", spread()).drop(HOME_POINTS, AWAY_POINTS)
     return (
         rows.select(*GAME, "teamTricode", F.struct(*values).alias("values"))
         .join(details, GAME)
         .groupBy(*GAME)
         .agg(
-            *(F.any_value(name).alias(name) for name in GAME_DETAILS),
+            *(F.any_value(name).alias(name) for name in details.columns if name not in GAME),
             F.any_value(F.when(is_home, F.col("values")), True).alias("home"),
             F.any_value(F.when(is_away, F.col("values")), True).alias("away"),
         )
@@ -51,8 +49,7 @@ def build_matchups(
     vector = F.concat("ratios", packed(COUNTERS), "averages").alias("vector")
     pairs = pair_sides(warmed_up(features, warm_up), games, vector, "playoff")
     return pairs.select(
-        *GAME,
-        *GAME_DETAILS,
+        *(name for name in pairs.columns if name not in ("home", "away")),
         F.col("home.vector").alias("features_home"),
         F.col("away.vector").alias("features_away"),
         F.zip_with("home.vector", "away.vector", difference).alias("features_diff"),

@@ -7,11 +7,11 @@ a string ``teamTricode``. Whatever an entry's ``statistics`` hold, or lack, it s
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtform.functions.columns import family_measures
-from courtform.functions.json_values import json_number, json_string
-from courtform.schema import SCHEMAS
+from courtform.functions.json_values import json_string
+from courtform.schema import MEASURES, SCHEMAS
 
-ENTRIES = "array<struct<teamTricode: variant, statistics: map<string, variant>>>"
+CODES = "array<struct<teamTricode: variant>>"
+CODES_AND_FIELDS = "array<struct<teamTricode: variant, statistics: map<string, variant>>>"
 
 
 def on_all_cores(responses: DataFrame) -> DataFrame:
@@ -22,8 +22,11 @@ def on_all_cores(responses: DataFrame) -> DataFrame:
     return responses.repartition(cores)
 
 
-def parse_bodies(responses: DataFrame) -> DataFrame:
-    """Add each body's ``entries``, and the ``reason`` why it is unusable, null if it is usable."""
+def parse_bodies(responses: DataFrame, all_fields: bool = False) -> DataFrame:
+    """Add each body's ``entries``, and the ``reason`` why it is unusable, null if it is usable.
+
+    With ``all_fields``, each entry has a map of everything under ``statistics``, declared or not.
+    """
     # A name that occurs twice in an object is legal JSON, but Spark rejects it by default.
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body, document, entries = F.col("body"), F.col("_document"), F.col("entries")
@@ -34,6 +37,7 @@ def parse_bodies(responses: DataFrame) -> DataFrame:
     sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal, F.lit("]")))
     is_one_value = F.try_variant_get(document, "$[1]", "long").eqNullSafe(seal)
     is_object = F.ltrim(body, F.lit(" \t\r\n")).startswith("{")
+    teams = F.try_variant_get(document, "$[0].teams", CODES_AND_FIELDS if all_fields else CODES)
     reason = (
         F.when(body.isNull() | (body == ""), "empty")
         .when(~(is_one_value & is_object), "not_json")
@@ -42,7 +46,7 @@ def parse_bodies(responses: DataFrame) -> DataFrame:
     )
     return (
         responses.withColumn("_document", _once(sealed))
-        .withColumn("entries", _once(F.try_variant_get(document, "$[0].teams", ENTRIES)))
+        .withColumn("entries", _once(teams))
         .withColumn("reason", reason)
         .drop("_document")
     )
@@ -51,18 +55,13 @@ def parse_bodies(responses: DataFrame) -> DataFrame:
 def decode(responses: DataFrame) -> DataFrame:
     """Turn usable bodies into ``teams``: each entry's code and its family's ``measures`` in order.
 
-    Unusable responses keep their ``body`` and get a ``reason`` instead.
+    A measure that is absent or not a number is null. Unusable responses keep their ``body`` and get
+    a ``reason`` instead.
     """
-
-    def team(entry: Column) -> Column:
-        measures = F.transform(family_measures(), lambda name: json_number(entry.statistics[name]))
-        return F.struct(
-            entry.teamTricode.cast("string").alias("teamTricode"), measures.alias("measures")
-        )
-
+    by_family = " ".join(f"WHEN '{family}' THEN {_read_teams(family)}" for family in MEASURES)
     is_usable = F.isnull("reason")
     decoded = {
-        "teams": F.when(is_usable, F.transform("entries", team)),
+        "teams": F.when(is_usable, F.expr(f"CASE family {by_family} END")),
         "body": F.when(~is_usable, F.col("body")),
     }
     return parse_bodies(responses).withColumns(decoded).drop("entries")
@@ -91,6 +90,16 @@ def team_rows(decoded: DataFrame) -> DataFrame:
     return entries.select("*", "_team.*").drop("teams", "_team")
 
 
+def _read_teams(family: str) -> str:
+    """SQL that reads a body with the family's declared schema, keeping only finite numbers."""
+    fields = ", ".join(f"{name}: double" for name in MEASURES[family])
+    schema = f"teams array<struct<teamTricode: string, statistics: struct<{fields}>>>"
+    values = ", ".join(f"team.statistics.{name}" for name in MEASURES[family])
+    measures = f"transform(array({values}), x -> if(abs(x) < double('Infinity'), x, NULL))"
+    team = f"struct(team.teamTricode AS teamTricode, {measures} AS measures)"
+    return f"transform(from_json(body, '{schema}').teams, team -> {team})"
+
+
 def _once(expensive: Column) -> Column:
     """Keep the optimizer from copying an expression into every filter that uses its result."""
     return F.explode(F.array(expensive))

@@ -7,7 +7,6 @@ block gets its own window, and one summary row per block carries the past into t
 The result is the same either way.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -19,6 +18,9 @@ from courtform.session import checkpoint
 BLOCK = "_block"
 BLOCK_ROWS_SETTING = "spark.courtform.blockRows"
 DEFAULT_BLOCK_ROWS = 100_000
+BLOCKS_PER_RANGE = 10
+
+# With more long series than this, all series are cut instead of listing the long ones.
 MAX_LISTED_SERIES = 1_000
 
 
@@ -126,10 +128,7 @@ class Series:
         else:
             is_long = F.lit(True)
             long_rows = sizes.agg(F.sum("count")).first()[0]
-        n_blocks = math.ceil(long_rows / block_rows)
-        ranges = rows.where(is_long).repartitionByRange(n_blocks, *keys, *order)
-        # Range bounds differ from run to run; the checkpoint fixes them for retries and reuse.
-        blocks = checkpoint(ranges.withColumn(BLOCK, F.spark_partition_id()))
+        blocks = _cut(rows.where(is_long), [*keys, *order], long_rows, block_rows)
         return cls(keys, order, rows.where(~is_long), blocks)
 
     def map(self, step: Callable[[DataFrame], DataFrame]) -> "Series":
@@ -178,6 +177,19 @@ class Series:
         return rows.join(carried, block).withColumns(results).drop("_inside", "_before")
 
 
+def _cut(rows: DataFrame, order: Sequence, n_rows: int, block_rows: int) -> DataFrame:
+    """Sort the rows across the cluster and number them off into blocks of at most ``block_rows``.
+
+    Range bounds differ from one run to the next, so the checkpoint fixes the blocks for retries
+    and for the several passes that read them.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_ranges = max(cores, n_rows // (BLOCKS_PER_RANGE * block_rows))
+    in_order = rows.repartitionByRange(n_ranges, *order).sortWithinPartitions(*order)
+    block = F.expr(f"monotonically_increasing_id() DIV {block_rows}")
+    return checkpoint(in_order.withColumn(BLOCK, block))
+
+
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 

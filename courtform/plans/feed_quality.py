@@ -84,7 +84,7 @@ def payload_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per family and season, how often each declared or new field is present and is a number."""
     responses = Store(spark, data_dir).read("payloads").dropDuplicates(["payload_id"])
-    entries = usable(parse_bodies(responses)).select("*", F.inline("entries"))
+    entries = usable(parse_bodies(responses, all_fields=True)).select("*", F.inline("entries"))
 
     # Every entry also counts once under the null field, which gives the totals in the same pass.
     fields = F.coalesce(F.map_entries("statistics"), F.array())

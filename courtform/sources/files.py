@@ -32,6 +32,14 @@ def write_json(spark: SparkSession, path: str, document: dict) -> None:
         stream.close()
 
 
+def read_marker(spark: SparkSession, path: str) -> dict:
+    """A progress marker. One that is absent, or was cut short by a stop, reads as empty."""
+    try:
+        return read_json(spark, path) if exists(spark, path) else {}
+    except json.JSONDecodeError:
+        return {}
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     """Read a document written by :func:`write_json`."""
     file_system, location = _resolve(spark, path)

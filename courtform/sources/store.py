@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from courtform.functions.columns import nan_as_null
 from courtform.schema import FAMILIES, MEASURES, SCHEMAS, box_table
 from courtform.session import concurrently, new_folder
-from courtform.sources.files import exists
-from courtform.sources.parquet import in_seasons, read_table
+from courtform.sources.files import exists, read_marker, write_json
+from courtform.sources.parquet import in_seasons, overwrite_partitions, read_table
 
 BOX_TABLES = tuple(map(box_table, FAMILIES))
 STORED_TABLES = ("games", *BOX_TABLES)
@@ -63,6 +63,29 @@ class Store:
         """Several families' box scores by family name."""
         return {family: self.box(family) for family in families}
 
+    def rewrite(self, name: str, rows: DataFrame) -> None:
+        """Replace the seasons of a table that ``rows`` fall in, which may be computed from it.
+
+        The seasons are written aside in full first. If the job is killed while it swaps them in,
+        :meth:`finish_rewrites` completes the swap, so no stored row is lost.
+        """
+        aside = self._aside()
+        rows.write.mode("overwrite").parquet(aside.path(name))
+        write_json(self.spark, f"{aside.folder}/{name}.json", {"pending": True})
+        self.finish_rewrites([name])
+
+    def finish_rewrites(self, tables: Iterable[str] = BOX_TABLES) -> None:
+        """Swap in the seasons that :meth:`rewrite` has written aside. Writers call this first."""
+        aside = self._aside()
+        for name in tables:
+            marker = f"{aside.folder}/{name}.json"
+            if read_marker(self.spark, marker).get("pending"):
+                overwrite_partitions(aside.read(name), self.path(name))
+                write_json(self.spark, marker, {"pending": False})
+
+    def _aside(self) -> "Store":
+        return Store(self.spark, f"{self.folder}/rewrites")
+
     def copy_to(
         self, target: "Store", tables: Iterable[str] = STORED_TABLES, mode: str = "error"
     ) -> "Store":

@@ -16,6 +16,7 @@ from courtform.sources.box_rows import LINEAGE
 # The last two codes sort one way as UTF-8 bytes and the other way as UTF-16 units.
 CODES = ["AAA", "aaa", 'Q"1, x ', "ＦUL", "𝐁IG"]
 OPEN_SEASON = "2025-26"
+NOT_NUMBERS = [None, "--", "12", "NaN", True, [1], {"points": 2}]
 FETCHED = datetime(2026, 1, 1, tzinfo=UTC)
 
 
@@ -157,7 +158,7 @@ def _responses(draws: random.Random, games: list[dict]) -> list[dict]:
         for family in FAMILIES:
             for _ in range(draws.choices([0, 1, 2], [1, 25, 6])[0]):
                 listed = draws.choices([codes, codes[:1], [*codes, codes[0]]], [20, 1, 2])[0]
-                statistics = [_measures(draws, family, None, "--", "12", True) for _ in listed]
+                statistics = [_measures(draws, family, *NOT_NUMBERS) for _ in listed]
                 statistics[0] |= extras
                 text = body(*zip(listed, statistics), indent=draws.choice([None, 2]))
                 requests.append((each["gameId"], text, family))

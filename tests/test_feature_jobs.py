@@ -10,6 +10,7 @@ from courtform.errors import NoTrainingRows
 from courtform.jobs.features import FeatureTable
 from courtform.jobs.ingest import load_box_scores
 from courtform.jobs.matrix import standardize, write_training_set
+from courtform.operators.box_scores import key_conflicts
 from courtform.operators.features import FeatureSpec, build_features
 from courtform.operators.matchups import build_matchups, column_names
 from courtform.schema import AWAY_POINTS, AWAY_TEAM, HOME_POINTS, HOME_TEAM, MEASURES
@@ -70,7 +71,11 @@ def test_train_and_test_are_disjoint_complete_and_scaled_by_train(spark, odd, ou
 
 def test_a_build_reports_conflicts_and_replaces_the_table(spark, odd, out):
     table = FeatureTable(out).build(odd, SPEC)
-    assert spark.read.parquet(table.path("key_conflicts")).agg(F.min("n_versions")).first()[0] == 2
+    reported = spark.read.parquet(table.path("key_conflicts"))
+    conflicts = key_conflicts(odd.boxes(SPEC.families)).where("n_versions > 1")
+    assert not reported.isEmpty()
+    assert_same_rows(reported, conflicts.select(*reported.columns))
+
     table.build(odd, SPEC, seasons=["2024-25"])
     assert seasons_of(table.read()) == seasons_of(table.games()) == ["2024-25"]
 

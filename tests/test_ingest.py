@@ -10,6 +10,7 @@ from courtform.jobs.corrections import merge_corrections, stack_new_fields
 from courtform.jobs.ingest import ingest, refresh_games
 from courtform.plans.loading import ingest_first_load_resumed
 from courtform.plans.loading_sql import UNINTERRUPTED_FIRST_LOAD
+from courtform.sources import parquet
 from courtform.sources.store import BOX_TABLES, STORED_TABLES
 from tests.compare import assert_same_rows, data_files, run_sql
 from tests.league import OPEN_SEASON
@@ -36,12 +37,14 @@ def test_a_resumed_first_load_equals_an_uninterrupted_one(spark, odd_dir):
     assert_same_rows(stored.drop_columns("run_no"), run_sql(odd_dir, UNINTERRUPTED_FIRST_LOAD))
 
 
-def test_only_the_named_seasons_are_replaced_even_by_nothing(odd, out):
+def test_only_the_named_seasons_are_replaced_even_by_nothing(spark, odd, out):
     odd.copy_to(out, ["games"])
     untouched = data_files(f"{out.path('games')}/season={OPEN_SEASON}")
     assert refresh_games(odd.only(["2019-20", "2023-24"]), out, RUN_DAY) == ["2019-20"]
     assert data_files(f"{out.path('games')}/season={OPEN_SEASON}") == untouched
     assert_same_rows(out.games(), odd.games().where("season != '2019-20'"))
+    set_aside = spark.read.parquet(out.path("malformed_log_lines"))
+    assert set_aside.select("GAME_DATE", "fault").collect() == [("TBD", "bad_date")]
 
 
 def test_an_unreadable_table_is_not_taken_for_an_empty_one(odd, out):
@@ -70,6 +73,21 @@ def test_merging_corrections_again_writes_nothing(odd, out):
     assert data_files(out.path("box_misc")) == files
 
 
+def test_a_merge_killed_in_mid_swap_loses_no_row(odd, out, monkeypatch):
+    def lose_the_season(rows, path):
+        parquet.replace_partitions(rows.limit(0), path, ["season"], [(OPEN_SEASON,)])
+        raise InterruptedError
+
+    odd.copy_to(out, ["box_misc"])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("courtform.sources.store.overwrite_partitions", lose_the_season)
+        merge_corrections(odd.read("payloads"), out, "misc")
+    assert out.only([OPEN_SEASON]).box("misc").isEmpty()
+
+    assert merge_corrections(odd.read("payloads"), out, "misc").isEmpty()
+    assert odd.box("misc").join(out.box("misc"), "row_id", "left_anti").isEmpty()
+
+
 def test_new_fields_never_collide_with_existing_columns(odd):
     stacked = stack_new_fields(odd.read("payloads"), odd.box("traditional"), "traditional")
     added = dict(stacked.dtypes[len(odd.box("traditional").columns) + 1 :])

@@ -136,6 +136,9 @@ def test_differences_in_form_matter_most(spark, medium_dir):
     rows = evaluation.feature_importance(spark, medium_dir).toPandas()
     families, features = (level for _, level in rows.groupby("level"))
     assert [families.importance.sum(), features.importance.sum()] == pytest.approx([1, 1])
+    assert features.importance.corr(features.mean_effect) > 0.8
+    at_most = features.groupby("family").mean_effect.sum()[families.name].to_numpy()
+    assert (families.mean_effect <= at_most + 1e-9).all()
     assert set(families.name) == {*FAMILIES, "schedule"}
     assert features.nsmallest(3, "place").name.str.startswith("diff_running_avg_").all()
 

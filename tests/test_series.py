@@ -115,7 +115,7 @@ def test_only_long_series_are_cut_and_no_block_is_large(spark, block_rows):
         series = as_series(spark, hot=[1.0] * 5_000, **{f"t{n}": [1.0] * 100 for n in range(100)})
     assert series.short.count() == 10_000
     sizes = [row["count"] for row in series.long.groupBy(BLOCK).count().collect()]
-    assert sum(sizes) == 5_000 and max(sizes) < 1_000
+    assert sum(sizes) == 5_000 and max(sizes) <= 500
 
 
 def test_too_many_long_series_to_list_are_all_cut(spark, block_rows, monkeypatch):
