@@ -1,5 +1,6 @@
 """Scalar expressions over game logs, games and features."""
 
+import json
 import re
 from collections.abc import Iterable, Sequence
 from datetime import date
@@ -119,6 +120,11 @@ def number_list(numbers: Iterable[float | None]) -> Column:
     return packed("NULL" if number is None else f"{number!r}D" for number in numbers)
 
 
+def literal_map(entries: dict, value_type: str) -> Column:
+    """A literal map from text to values of the given SQL type."""
+    return F.from_json(F.lit(json.dumps(entries)), f"map<string, {value_type}>")
+
+
 def name_list(names: Iterable[str]) -> Column:
     """A literal array of column names."""
     return F.split(F.lit(",".join(names)), ",")

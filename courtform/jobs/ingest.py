@@ -9,18 +9,19 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtform.functions.columns import name_list
-from courtform.operators.box_scores import missing_games, stored_games
+from courtform.operators.box_scores import missing_games, stack_families, stored_games
 from courtform.operators.game_log import games_from_lines, malformed_lines, valid_lines
 from courtform.operators.keyed import first_per_key, lookup, stack
 from courtform.operators.responses import decode, on_all_cores, unusable, usable
 from courtform.schema import FAMILIES, FAMILY_GAME, GAME, box_table
 from courtform.session import checkpoint, concurrently
 from courtform.sources.box_rows import Numbering, as_stored, number_rows
-from courtform.sources.parquet import append_by_season, replace_partitions, seasons_of
+from courtform.sources.parquet import append_by_season, replace_partitions, seasons_of, small_table
 from courtform.sources.store import Store
 
 # Called with a family and its number of new rows as soon as they are saved.
@@ -65,7 +66,8 @@ def refresh_games(feed: Store, store: Store, run_day: date) -> list[str]:
     }
 
     def replace(name: str) -> None:
-        replace_partitions(tables[name], store.path(name), ["season"], zip(seasons))
+        partitions = [(season,) for season in seasons]
+        replace_partitions(tables[name], store.path(name), ["season"], partitions)
 
     concurrently(store.spark, replace, tables)
     return seasons
@@ -115,23 +117,23 @@ def quarantine(responses: DataFrame, store: Store) -> None:
 def _report(store: Store, load: BoxLoad) -> DataFrame:
     """Count what became of each game: present before, loaded, failed or never fetched."""
     every_family = F.explode(name_list(FAMILIES))
-    seasons = store.spark.range(1).select(F.explode(F.lit(store.seasons).cast("array<string>")))
+    seasons = small_table(store.spark, {"season": pa.array(store.seasons, pa.string())})
     outcomes = load.responses.groupBy(*FAMILY_GAME).agg(F.max(F.isnull("reason")).alias("loaded"))
     boxes = store.boxes()
 
-    def tally(rows: DataFrame, kind: str, family: Column = F.col("family")) -> DataFrame:
-        return rows.select("season", family.alias("family"), F.lit(kind).alias("kind"))
+    def tally(rows: DataFrame, kind: str) -> DataFrame:
+        return rows.select("season", "family", F.lit(kind).alias("kind"))
 
     def count(kind: str) -> Column:
         return F.count_if(F.col("kind") == kind)
 
     tallies = [
-        tally(seasons.toDF("season"), "season", every_family),
-        tally(store.games(), "game", every_family),
+        tally(seasons.withColumn("family", every_family), "season"),
+        tally(store.games().withColumn("family", every_family), "game"),
         tally(missing_games(store.games(), stored_games(boxes)), "missing"),
         tally(outcomes.where("loaded"), "loaded"),
         tally(outcomes.where("NOT loaded"), "failed"),
-        *(tally(box, "row", F.lit(family)) for family, box in boxes.items()),
+        tally(stack_families(boxes), "row"),
     ]
     return (
         stack(tallies)

@@ -28,7 +28,7 @@ class EloRules:
     max_games: int = 5
 
 
-def weekly_elo(games: DataFrame, rules: EloRules = EloRules()) -> DataFrame:
+def weekly_elo(games: DataFrame, rules: EloRules) -> DataFrame:
     """Both teams' ratings at the start of each scored game's week, and the host's chance."""
     spark = games.sparkSession
     folder = new_folder(spark, "elo")

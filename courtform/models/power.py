@@ -5,13 +5,12 @@ place. The sparse normal equations are a table instead, solved by preconditioned
 in the form that needs one join and one aggregation per step (Chronopoulos and Gear, 1989).
 """
 
-import json
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from courtform.functions.columns import is_scored, spread
+from courtform.functions.columns import is_scored, literal_map, spread
 from courtform.operators.keyed import lookup
 from courtform.schema import AWAY_TEAM, HOME_TEAM
 from courtform.session import snapshot
@@ -120,12 +119,12 @@ def _with_image(state: DataFrame, couplings: DataFrame) -> DataFrame:
 
 def _take_steps(state: DataFrame, steps: dict[str, _Step], penalty: float) -> DataFrame:
     """Move along the new directions. A season without a step has converged and stays."""
-    amounts = F.lit(json.dumps({season: step._asdict() for season, step in steps.items()}))
-    step = F.from_json(amounts, "map<string, map<string, double>>")
+    amounts = {season: step._asdict() for season, step in steps.items()}
+    step = literal_map(amounts, "map<string, double>")[F.col("season")]
     drift = "if(team IS NULL, 0, step.drift)"
     direction = f"residual / diagonal - {drift} + step.momentum * direction"
     direction_image = f"image - {penalty}D * {drift} + step.momentum * direction_image"
-    return state.withColumn("step", step[F.col("season")]).selectExpr(
+    return state.withColumn("step", step).selectExpr(
         *UNKNOWN,
         "n_games",
         "diagonal",

@@ -41,6 +41,11 @@ def stack_families(boxes: Boxes, *extras: str, measures: Mapping = MEASURES) ->
     )
 
 
+def family_flags(families: Iterable[str]) -> list[Column]:
+    """Aggregates over stacked rows, named by family, that tell whether a group has that family."""
+    return [F.bool_or(F.col("family") == family).alias(family) for family in families]
+
+
 def side_by_side(
     stacked: DataFrame, families: Iterable[str], order: str, *extras: Column
 ) -> DataFrame:

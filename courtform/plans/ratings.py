@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from courtform.defaults import TOURING_CODE
 from courtform.functions.columns import is_scored
-from courtform.models.elo import weekly_elo
+from courtform.models.elo import EloRules, weekly_elo
 from courtform.models.power import fit_power_ratings
 from courtform.operators.components import connected_components
 from courtform.operators.keyed import lookup
@@ -21,7 +21,7 @@ def power_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both teams' Elo ratings at the start of each game's week, and the host's expected result."""
-    return weekly_elo(Store(spark, data_dir).games())
+    return weekly_elo(Store(spark, data_dir).games(), EloRules())
 
 
 def schedule_components(spark: SparkSession, data_dir: str) -> DataFrame:

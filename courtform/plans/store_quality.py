@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtform.functions.columns import is_scored
-from courtform.operators.box_scores import first_copies, key_conflicts, stack_families, with_game
+from courtform.operators.box_scores import (
+    family_flags,
+    first_copies,
+    key_conflicts,
+    stack_families,
+    with_game,
+)
 from courtform.operators.keyed import lookup
 from courtform.operators.series import Series, highest, position
 from courtform.operators.team_games import GAME_ORDER, TEAM_SEASON, sides
@@ -50,8 +56,7 @@ def box_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def box_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per team and season, how many scored games each family covers, and how many all five do."""
     store = Store(spark, data_dir)
-    has = [F.max(F.col("family") == family).alias(family) for family in FAMILIES]
-    held = stack_families(store.boxes()).groupBy(*TEAM_GAME).agg(*has)
+    held = stack_families(store.boxes()).groupBy(*TEAM_GAME).agg(*family_flags(FAMILIES))
     expected = sides(store.games().where(is_scored())).join(held, TEAM_GAME, "left")
     complete = F.coalesce(F.least(*FAMILIES), F.lit(False))
     return expected.groupBy("season", F.col("teamTricode").alias("team")).agg(

@@ -11,20 +11,34 @@ from pyspark.sql import DataFrame, SparkSession
 MAX_CONCURRENT_JOBS = 8
 
 
-def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
+def build_session(settings: dict | None = None) -> SparkSession:
     """A session with the options the jobs are tuned for; ``settings`` add to or replace them."""
     options = {
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Five families make more generated classes than the default cache of 100 holds.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         **(settings or {}),
     }
-    builder = SparkSession.builder.appName("courtform").config(map=options)
-    return (builder.master(master) if master else builder).getOrCreate()
+    return SparkSession.builder.appName("courtform").config(map=options).getOrCreate()
+
+
+def build_local_session(cores: int | str = "*", memory: str = "4g") -> SparkSession:
+    """A session on one machine, with few partitions and a JVM set up for throughput."""
+    jvm_options = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+    return build_session(
+        {
+            "spark.master": f"local[{cores}]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": memory,
+            "spark.driver.extraJavaOptions": jvm_options,
+        }
+    )
 
 
 def shared_folder(spark: SparkSession) -> str:

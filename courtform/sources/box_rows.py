@@ -1,5 +1,6 @@
 """Turning decoded responses into rows of the family tables, and tracing stored rows back."""
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -50,9 +51,9 @@ def as_stored(rows: DataFrame, family: str) -> DataFrame:
     )
 
 
-def rows_with_lineage(store: Store) -> DataFrame:
-    """The rows of all families, with their ``measures`` as an array and where they came from."""
-    return stack_families({family: store.read(box_table(family)) for family in FAMILIES}, *LINEAGE)
+def rows_with_lineage(store: Store, families: Iterable[str] = FAMILIES) -> DataFrame:
+    """The families' rows, with their ``measures`` as an array and where they came from."""
+    return stack_families({family: store.read(box_table(family)) for family in families}, *LINEAGE)
 
 
 def loaded_games(store: Store) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from courtform.operators.game_log import games_from_lines, valid_lines
+from courtform.sources.files import exists
 from courtform.sources.store import Store
 from courtform.streaming.ledger import record, with_shard
 from courtform.streaming.runner import start, state_folder
@@ -14,8 +15,13 @@ from courtform.streaming.runner import start, state_folder
 def start_game_pairing(
     log: DataFrame, out: Store, run_day: date, every: str | None = None
 ) -> StreamingQuery:
-    """Maintain ``games`` in ``out``. A late line can complete a game, change it or withdraw it."""
+    """Maintain ``games`` in ``out``. A late line can complete a game, change it or withdraw it.
+
+    The table is kept in finer partitions than a batch ingest writes, so the job must own it.
+    """
     state = state_folder(out, "game_pairing")
+    if exists(out.spark, out.path("games")) and not exists(out.spark, state):
+        raise ValueError(f"{out.path('games')} was written by another job")
 
     def write_batch(lines: DataFrame, _: int) -> None:
         touched = record(with_shard(lines), f"{state}/lines")

@@ -6,15 +6,14 @@ from contextlib import contextmanager
 import pytest
 
 from courtform.operators.series import BLOCK_ROWS_SETTING
-from courtform.session import build_session
+from courtform.session import build_local_session
 from courtform.sources.store import Store
 from tests.league import write_odd_league
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
-    session = build_session("local[*]", settings)
+    session = build_local_session()
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from courtform.defaults import CUTOFF
 from courtform.errors import NoTrainingRows
+from courtform.jobs.corrections import merge_corrections
 from courtform.jobs.features import FeatureTable
 from courtform.jobs.ingest import load_box_scores
 from courtform.jobs.matrix import standardize, write_training_set
@@ -97,3 +98,13 @@ def test_an_update_equals_a_rebuild_and_touches_only_what_changed(spark, odd, ou
     files = data_files(table.path())
     assert table.update(store).isEmpty()
     assert data_files(table.path()) == files
+
+
+def test_an_update_restates_corrected_games_once(spark, odd, out):
+    store = odd.copy_to(Store(spark, f"{out.folder}/store"))
+    table = FeatureTable(out).build(store, SPEC)
+    merge_corrections(odd.read("payloads"), store, "misc")
+
+    assert "restated" in {row.change for row in table.update(store).collect()}
+    assert_same_rows(table.read(), SPEC.unpack(build_features(store.boxes(), store.games(), SPEC)))
+    assert table.update(store).isEmpty()

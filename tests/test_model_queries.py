@@ -164,9 +164,13 @@ def test_win_probabilities_beat_the_base_rate(spark, medium_dir, examples):
 
 def test_stat_forecasts_beat_their_training_means(spark, medium_dir):
     stats = other_models.team_stat_forecast(spark, medium_dir).toPandas().groupby("stat")
+    warm = run_sql(medium_dir, f"FROM {team_games(['traditional'])} WHERE n >= 10").to_pandas()
     assert set(stats.groups) == set(other_models.FORECAST_STATS)
-    for _, rows in stats:
-        assert not rows.duplicated(["gameId", "teamTricode"]).any()
+    for stat, rows in stats:
+        test = warm[warm.date >= CUTOFF].dropna(subset=stat)
+        expected = sorted(zip(test.gameId, test.teamTricode, test[stat]))
+        assert sorted(zip(rows.gameId, rows.teamTricode, rows.actual)) == expected
+        assert np.allclose(rows.baseline, warm[stat][warm.date < CUTOFF].mean())
         assert rmse(rows.forecast - rows.actual) < 0.95 * rmse(rows.baseline - rows.actual)
 
 

@@ -60,6 +60,31 @@ def test_rows_arriving_in_any_order_over_two_runs(spark, odd_dir, out, tmp_path,
     assert_same_rows(result, run_sql(odd_dir, sql))
 
 
+def test_a_store_kept_by_season_can_be_streamed_from_but_keeps_its_games(spark, odd, out):
+    odd.copy_to(out, ["games", "box_traditional"])
+    form = streams.stream_team_form(spark, out.folder)
+    assert_same_rows(form, run_sql(odd.folder, streams_sql.STREAM_TEAM_FORM))
+    with pytest.raises(ValueError, match="written by another job"):
+        streams.stream_game_pairing(spark, odd.folder, out.folder)
+
+
+def test_a_running_load_keeps_row_ids_unique_across_batches(spark, odd, out, tmp_path):
+    first, second = shuffled_parts(odd.folder, "payloads", tmp_path, 2)
+    feed = Store(spark, write_rows(tmp_path, "payloads", first, "first"))
+    query = box_load.start_box_load(read_stream(feed, "payloads"), odd.copy_to(out), "1 second")
+    try:
+        query.processAllAvailable()
+        write_rows(tmp_path / "landing", "payloads", second)
+        (tmp_path / "landing/payloads.parquet").rename(tmp_path / "payloads.parquet/second.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+    expected = run_sql(odd.folder, streams_sql.STREAM_BOX_LOAD)
+    assert_same_rows(loaded_games(out).drop("run_no"), expected)
+    assert out.box("misc").groupBy("row_id").count().where("count > 1").isEmpty()
+
+
 def test_a_late_line_withdraws_a_game_even_in_a_replayed_batch(spark, out, tmp_path, monkeypatch):
     def deliver(part: str, *lines: dict):
         feed = write_rows(tmp_path, "game_log", list(lines), part)
