@@ -17,7 +17,6 @@ from courtform.jobs.matrix import write_matrix, write_training_set
 from courtform.operators.features import RATIO_MODES, FeatureSpec
 from courtform.schema import FAMILIES
 from courtform.session import build_session
-from courtform.sources.parquet import write_table
 from courtform.sources.store import Store
 from courtform.streaming.box_assembly import start_box_assembly
 from courtform.streaming.box_load import start_box_load
@@ -36,7 +35,7 @@ OPTIONS = {
     "target": dict(help="the folder to write"),
     "job": dict(choices=STREAMS),
     "name": dict(help="a function in courtform.plans, such as results.season_standings"),
-    "--out": dict(help="write the result here as Parquet instead of showing its first rows"),
+    "--out": dict(help="a new folder for the result as Parquet; default: show its first rows"),
     "--run-day": dict(type=date.fromisoformat, default=TODAY, help="default: today"),
     "--cutoff": dict(type=date.fromisoformat, default=CUTOFF, help="the first held-out day"),
     "--seasons": dict(nargs="+", metavar="YYYY-YY", help="default: all"),
@@ -146,7 +145,7 @@ def _query(name: str, source: Store, out: str | None) -> None:
     """Run one of the ready-made queries."""
     result = find_query(name)(source.spark, source.folder)
     if out:
-        write_table(result, out)
+        result.write.parquet(out)
     else:
         result.show(SHOWN_ROWS)
 

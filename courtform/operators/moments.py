@@ -1,8 +1,8 @@
 """Means, variances and covariances of every pair of elements of an array column.
 
 Each pair uses the rows where both of its elements are present, which MLlib's correlation cannot do,
-and thousands of ``corr`` aggregates would not compile. So every Arrow batch is reduced by a few
-matrix products, and Spark merges the batches' moments pair by pair (Chan, Golub and LeVeque, 1979).
+and thousands of ``corr`` aggregates would not compile. So every partition is reduced by a few
+matrix products, and Spark merges their moments pair by pair (Chan, Golub and LeVeque, 1979).
 """
 
 from collections.abc import Iterator
@@ -28,9 +28,11 @@ def pairwise_moments(rows: DataFrame, column: str, width: int) -> DataFrame:
     ``correlation``, which is null if either element takes only one value on those rows.
     """
 
-    def reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = _PairSums(width)
         for batch in batches:
-            yield _batch_moments(to_matrix(batch[column], width))
+            sums.add(to_matrix(batch[column], width))
+        yield sums.moments()
 
     pair, n = Window.partitionBy("a", "b"), F.col("n")
     offsets = {
@@ -40,7 +42,7 @@ def pairwise_moments(rows: DataFrame, column: str, width: int) -> DataFrame:
     }
     moments = (
         rows.select(column)
-        .mapInArrow(reduce_batches, PARTIAL)
+        .mapInArrow(reduce_partition, PARTIAL)
         .withColumns(offsets)
         .groupBy("a", "b")
         .agg(
@@ -55,28 +57,46 @@ def pairwise_moments(rows: DataFrame, column: str, width: int) -> DataFrame:
     return moments.withColumn("correlation", F.when(F.col("both_vary"), ratio)).drop("both_vary")
 
 
-def _batch_moments(values: np.ndarray) -> pa.RecordBatch:
-    """Entry ``[i, j]`` of each matrix describes element ``i`` on the rows that also have ``j``."""
-    present = ~np.isnan(values)
-    mask = present.astype(float)
-    centre = np.nansum(values, axis=0) / np.maximum(mask.sum(axis=0), 1)
-    centred = np.where(present, values - centre, 0)
-
-    n = mask.T @ mask
-    means = centred.T @ mask / np.maximum(n, 1)
-    products = centred.T @ centred - n * means * means.T
-    of_one = {
-        "mean": means + centre[:, None],
-        "squares": np.maximum((centred**2).T @ mask - n * means**2, 0),
-        "low": _extremes(np.fmin, values, present),
-        "high": _extremes(np.fmax, values, present),
-    }
-    a, b = np.nonzero(np.triu(n))
-    return pa.record_batch(
-        {"a": a, "b": b, "n": n[a, b].astype(np.int64), "products": products[a, b]}
-        | {f"{name}_a": matrix[a, b] for name, matrix in of_one.items()}
-        | {f"{name}_b": matrix[b, a] for name, matrix in of_one.items()}
-    )
+class _PairSums:
+    """Entry ``[i, j]`` of each matrix describes element ``i`` on the rows that also have ``j``.
+
+    Values are summed relative to the mean of their first batch, which avoids cancellation.
+    """
+
+    def __init__(self, width: int):
+        self.centre = np.zeros(width)
+        self.n, self.sums, self.squares, self.products = np.zeros((4, width, width))
+        self.low, self.high = np.full((2, width, width), np.nan)
+
+    def add(self, values: np.ndarray) -> None:
+        present = ~np.isnan(values)
+        mask = present.astype(float)
+        batch_means = np.nansum(values, axis=0) / np.maximum(mask.sum(axis=0), 1)
+        self.centre = np.where(self.n.diagonal() > 0, self.centre, batch_means)
+        centred = np.where(present, values - self.centre, 0)
+
+        self.n += mask.T @ mask
+        self.sums += centred.T @ mask
+        self.squares += (centred**2).T @ mask
+        self.products += centred.T @ centred
+        self.low = np.fmin(self.low, _extremes(np.fmin, values, present))
+        self.high = np.fmax(self.high, _extremes(np.fmax, values, present))
+
+    def moments(self) -> pa.RecordBatch:
+        means = self.sums / np.maximum(self.n, 1)
+        products = self.products - self.sums * means.T
+        of_one = {
+            "mean": means + self.centre[:, None],
+            "squares": np.maximum(self.squares - self.sums * means, 0),
+            "low": self.low,
+            "high": self.high,
+        }
+        a, b = np.nonzero(np.triu(self.n))
+        return pa.record_batch(
+            {"a": a, "b": b, "n": self.n[a, b].astype(np.int64), "products": products[a, b]}
+            | {f"{name}_a": matrix[a, b] for name, matrix in of_one.items()}
+            | {f"{name}_b": matrix[b, a] for name, matrix in of_one.items()}
+        )
 
 
 def _extremes(pick: np.ufunc, values: np.ndarray, present: np.ndarray) -> np.ndarray:

@@ -64,9 +64,8 @@ def opponent_adjusted_form(spark: SparkSession, data_dir: str, span: int = 25) -
     """Form plus the strength of schedule: the form that past opponents had when they were met."""
     games = Store(spark, data_dir).games()
     game = Window.partitionBy("gameId")
-    opponent_form = F.when(F.col("side") == "home", of_side("away", "form").over(game)).otherwise(
-        of_side("home", "form").over(game)
-    )
+    home_form, away_form = (of_side(side, "form").over(game) for side in ("home", "away"))
+    opponent_form = F.when(F.col("side") == "home", away_form).otherwise(home_form)
     forms = with_forms(result_series(games), span, form="margin").rows()
     met = forms.drop("scored", "conceded", "margin").withColumn("opponent_form", opponent_form)
     series = Series.of(met, TEAM_SEASON, GAME_ORDER, sized_by=sides(games))
@@ -82,7 +81,8 @@ def head_to_head_history(spark: SparkSession, data_dir: str) -> DataFrame:
     frequent pairing.
     """
     pair, sign = ["first_team", "second_team"], F.col("sign")
-    games = Store(spark, data_dir).games().withColumns(
+    games = Store(spark, data_dir).games()
+    games = games.withColumns(
         {
             "first_team": F.least(HOME_TEAM, AWAY_TEAM),
             "second_team": F.greatest(HOME_TEAM, AWAY_TEAM),

@@ -14,7 +14,7 @@ from courtform.schema import TEAM_GAME
 from courtform.sources.parquet import in_seasons, overwrite_partitions, read_table
 from courtform.sources.store import Store
 from courtform.streaming.ledger import record
-from courtform.streaming.runner import start, state_folder
+from courtform.streaming.runner import near_batch, start, state_folder
 
 POINTS = Averaging("points", 1, SPANS)
 MONTHS = ("season", "month")
@@ -33,7 +33,8 @@ def start_team_form(
     forms = unpacked("points", [f"points_form_{span}" for span in SPANS])
 
     def write_batch(batch: DataFrame, _: int) -> None:
-        dated = with_game(batch, games).withColumn("month", F.date_format("date", "yyyy-MM"))
+        dated = with_game(batch, near_batch(games, batch))
+        dated = dated.withColumn("month", F.date_format("date", "yyyy-MM"))
         touched = record(dated, f"{state}/games", MONTHS)
         rows = first_copies(touched.rows, "date", "month", "points")
         series = Series.of(rows, [*TEAM_SEASON, "month"], GAME_ORDER, sized_by=touched.rows)

@@ -13,6 +13,7 @@ from courtform.jobs.features import FeatureTable
 from courtform.plans.common_sql import team_games, with_means
 from courtform.plans.spread_models import feed_to_predictions
 from courtform.schema import FAMILIES
+from courtform.sources.store import Store
 from tests.compare import assert_same_rows, data_files, run_sql
 
 HELD_OUT = f"""
@@ -43,6 +44,15 @@ def test_a_stopped_run_keeps_its_stages_and_predicts_new_games(spark, odd_dir, o
     assert_same_rows(predicted.drop_columns("predicted_spread"), expected)
 
 
+def test_a_run_never_replaces_a_store_that_it_did_not_make(spark, odd, out):
+    odd.copy_to(Store(spark, f"{out.folder}/store"), ["games"])
+    files = data_files(out.folder)
+    for _ in range(2):
+        with pytest.raises(ValueError, match="written by another job"):
+            feed_to_predictions(spark, odd.folder, out.folder)
+    assert data_files(out.folder) == files
+
+
 def test_a_changed_argument_reruns_its_stage_and_the_later_ones(out):
     def run(cutoff: date) -> list[str]:
         ran, stages = [], end_to_end.Stages(out)

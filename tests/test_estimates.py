@@ -37,16 +37,19 @@ def beside(result, data_dir: str, sql: str, on: list[str]) -> pd.DataFrame:
     return both
 
 
-def test_distinct_counts_are_within_five_percent(spark, medium_dir):
-    result = distinct_counts_approx(spark, medium_dir)
-    both = beside(result, medium_dir, EXACT_DISTINCT_COUNTS, ["family", "season", "n_rows"])
+@pytest.fixture(params=["odd_dir", "medium_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+def test_distinct_counts_are_within_five_percent(spark, data_dir):
+    result = distinct_counts_approx(spark, data_dir)
+    both = beside(result, data_dir, EXACT_DISTINCT_COUNTS, ["family", "season", "n_rows"])
     for name in ("games", "teams", "team_games"):
         assert list(both[f"approx_{name}"]) == pytest.approx(list(both[name]), rel=0.05)
 
 
-@pytest.mark.parametrize("folder", ["odd_dir", "medium_dir"])
-def test_quantiles_are_values_of_nearly_the_right_rank(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
+def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
     both = beside(measure_quantiles(spark, data_dir), data_dir, VALUE_LISTS, ["measure", "season"])
     for _, row in both.iterrows():
         assert row.n_values == len(row.found)
@@ -56,8 +59,8 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, request, folder):
             assert np.mean(row.found <= row[name]) >= share - 0.002
 
 
-def test_form_percentiles_are_close_and_ordered(spark, medium_dir):
-    both = beside(form_percentiles(spark, medium_dir), medium_dir, EXACT_FORM_SHARES, TEAM_GAME)
+def test_form_percentiles_are_close_and_ordered(spark, data_dir):
+    both = beside(form_percentiles(spark, data_dir), data_dir, EXACT_FORM_SHARES, TEAM_GAME)
     assert np.allclose(both.points_form, both.points_form_exact)
     assert both.percentile.between(both.below - 0.005, both.at_most + 0.005).all()
     by_season = both.sort_values("points_form").groupby("season")
@@ -80,6 +83,10 @@ def test_principal_components_are_the_eigenvectors(spark, small_dir):
         assert set(rows.n_rows) == {len(forms)}
 
 
+def test_a_measure_that_is_always_missing_leaves_no_components(spark, odd_dir):
+    assert form_principal_components(spark, odd_dir).isEmpty()
+
+
 def test_ridge_reaches_the_exact_minimum(spark, odd_dir, out):
     result = ridge_spread_baseline(spark, odd_dir, out.folder)
     both = beside(result, odd_dir, TRAINING_SET, ["gameId", "split", "spread"])
@@ -106,9 +113,9 @@ def plain_kmeans(points: np.ndarray, seed: int) -> np.ndarray:
     return labels
 
 
-def test_style_clusters_are_about_as_tight_as_ten_plain_runs(spark, medium_dir, out):
-    result = team_style_clusters(spark, medium_dir, out.folder)
-    both = beside(result, medium_dir, STYLE_AVERAGES, ["season", "teamTricode"])
+def test_style_clusters_are_about_as_tight_as_ten_plain_runs(spark, data_dir, out):
+    result = team_style_clusters(spark, data_dir, out.folder)
+    both = beside(result, data_dir, STYLE_AVERAGES, ["season", "teamTricode"])
 
     points, raw = both[list(STYLE_MEASURES)].to_numpy(), both.filter(like="_exact").to_numpy()
     assert np.allclose(points, (raw - raw.mean(axis=0)) / raw.std(axis=0))

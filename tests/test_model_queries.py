@@ -184,3 +184,21 @@ def test_streamed_predictions_equal_the_batch(spark, medium_dir, check_held_out)
     rows = streams.stream_spread_scoring(spark, medium_dir).toPandas()
     check_held_out(rows)
     assert (rows.predicted_spread == rows.batch_prediction).all()
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        spread_models.train_spread_ensemble,
+        spread_models.predict_spread,
+        evaluation.walk_forward_backtest,
+        evaluation.spread_intervals,
+        evaluation.prediction_explanations,
+        other_models.home_win_probability,
+    ],
+)
+def test_missing_inputs_drop_no_game_and_spoil_no_number(spark, odd_dir, query):
+    examples, rows = run_sql(odd_dir, EXAMPLES).to_pandas(), query(spark, odd_dir).toPandas()
+    assert set(rows.gameId) == set(examples.gameId[examples.date >= CUTOFF])
+    estimates = rows.filter(regex="^prediction|_spread$|probability")
+    assert estimates.size and np.isfinite(estimates).all(axis=None)
