@@ -66,7 +66,14 @@ def fit_boosted(
 class _Fit:
     """One model's trees so far. Pairs of numbers stand for the training and the held-out rows."""
 
-    def __init__(self, settings: BoostSettings, input_names, base, sizes, squared_errors):
+    def __init__(
+        self,
+        settings: BoostSettings,
+        input_names: list[str],
+        base: float,
+        sizes: np.ndarray,
+        squared_errors: np.ndarray,
+    ):
         self.settings, self.input_names, self.base, self.sizes = settings, input_names, base, sizes
         self.random = np.random.default_rng(settings.seed)
         self.trees, self.squared_errors, self.best_round = [], [squared_errors], 0
@@ -92,7 +99,9 @@ class _Fit:
             for _ in range(min(settings.batch_size, settings.max_rounds - len(self.trees)))
         ]
 
-    def add_batch(self, batch: list[GrowingTree], products: np.ndarray, cuts: np.ndarray):
+    def add_batch(
+        self, batch: list[GrowingTree], products: np.ndarray, cuts: np.ndarray
+    ) -> np.ndarray:
         """Add the trees one by one until the fit is over, and return the scale given to each."""
         products = products.reshape(2, len(batch), len(batch) + 1)
         scales = np.zeros(len(batch))

@@ -7,7 +7,7 @@ from itertools import product
 
 # What the settings of an ensemble are drawn from. Rates and penalties are in thousandths.
 DEPTHS = range(4, 11)
-ROUNDS = range(700, 1501)
+TREE_COUNTS = range(700, 1501)
 THOUSANDTHS = range(5, 20)
 
 # By default a batch holds as many trees as add up to this much learning rate.
@@ -59,7 +59,7 @@ def draw_settings(count: int, seed: int, patience: int | None = 50) -> list[Boos
     return [
         BoostSettings(
             max_depth=depth,
-            max_rounds=draws.choice(ROUNDS),
+            max_rounds=draws.choice(TREE_COUNTS),
             learning_rate=rate / 1000,
             alpha=alpha / 1000,
             patience=patience,

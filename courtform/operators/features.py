@@ -31,8 +31,8 @@ class FeatureSpec:
     """Which features to build.
 
     A row's count and averages end ``shift`` games before it. ``ratios`` are the game's own
-    (``"raw"``), which gives the result away to a model, the previous game's (``"lagged"``), or left
-    out (``"drop"``).
+    (``"raw"``), which gives the result away to a model, those of the last earlier game that the
+    row may see (``"lagged"``), or left out (``"drop"``).
     """
 
     spans: Sequence[int] = SPANS
@@ -127,7 +127,7 @@ def build_features(boxes: Boxes, games: DataFrame, spec: FeatureSpec) -> DataFra
     series = team_series(boxes, games, ratios=spec.ratio_measures, averages=spec.averaged_measures)
     series = with_schedule(series)
     if spec.ratios == "lagged":
-        series = series.looking_back(ratios=previous("ratios"))
+        series = series.looking_back(ratios=previous("ratios", max(spec.shift, 1)))
     features = with_weighted_means(series, spec.averaging, spec.shift).rows()
     games_seen = F.greatest(F.col("game_count") + 1 - spec.shift, F.lit(0))
     return features.withColumns(

@@ -19,7 +19,11 @@ from courtform.sources.store import Store, output_store
 
 
 def team_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each log line's code beside the club register's: ``same``, ``different`` or ``unknown``."""
+    """Each log line's code beside the club register's: ``same``, ``different`` or ``unknown``.
+
+    Everything downstream joins on codes, so a club that was renamed or never registered is worth
+    knowing about before its history splits in two.
+    """
     feed = Store(spark, data_dir)
     lines = feed.read("game_log").select("ingest_seq", "TEAM_ID", "TEAM_ABBREVIATION").distinct()
     register = feed.read("teams").select(F.col("id").alias("TEAM_ID"), "abbreviation")
@@ -34,13 +38,21 @@ def team_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def game_log_rejects(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_day: date = RUN_DAY
 ) -> DataFrame:
-    """Every log line that ends up in no game, and why."""
+    """Every log line that ends up in no game, and why.
+
+    The ``reason`` is the first that applies of ``bad_id``, ``bad_date``, ``run_day``, ``repeat``
+    (``revised`` if its points differ from the first delivery), ``no_role`` and ``unpaired``.
+    """
     rejects = rejected_lines(Store(spark, data_dir).read("game_log"), run_day)
     return write_table(rejects, output_store(spark, out_dir, "rejects").path("game_log_rejects"))
 
 
 def playoff_flag_audit(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
-    """How the playoff flag, which only counts games, lines up with the log's season type."""
+    """How the playoff flag, which only counts games, lines up with the log's season type.
+
+    Box scores do not say which games are playoff games, so the features guess. Regular-season rows
+    flagged 1 and playoff rows flagged 0 are that guess's mistakes.
+    """
     log, team = Store(spark, data_dir).read("game_log"), "TEAM_ABBREVIATION"
     pairs = pair_lines(first_deliveries(valid_lines(log, run_day)))
     lines = pairs.select(*GAME, F.inline(F.array("home", "away")))
@@ -82,7 +94,11 @@ def payload_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per family and season, how often each declared or new field is present and is a number."""
+    """Per family and season, how often each declared or new field is present and is a number.
+
+    Loads read only the declared measures and turn anything else into null, so a change in the feed
+    would otherwise pass unnoticed.
+    """
     responses = Store(spark, data_dir).read("payloads").dropDuplicates(["payload_id"])
     entries = usable(parse_bodies(responses, all_fields=True)).select("*", F.inline("entries"))
 

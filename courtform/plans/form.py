@@ -34,7 +34,11 @@ QUANTILE_ACCURACY = 2_000
 
 
 def pregame_scoring_edge(spark: SparkSession, data_dir: str, span: int = 10) -> DataFrame:
-    """For each game between warmed-up teams, the host's recent scoring less the visitor's."""
+    """For each game between warmed-up teams, the host's recent scoring less the visitor's.
+
+    A team's form is its weighted mean of points in the season's earlier games. The actual
+    ``spread`` stands beside the ``edge`` for comparison.
+    """
     store = Store(spark, data_dir)
     forms = _warmed_up_forms(store, ["points"], span)
     home, away = F.col("home.points_form"), F.col("away.points_form")
@@ -52,7 +56,11 @@ def pregame_scoring_edge(spark: SparkSession, data_dir: str, span: int = 10) ->
 
 
 def side_differences(spark: SparkSession, data_dir: str, span: int = 10) -> DataFrame:
-    """Home minus away features wherever one team is warmed up; a side that is not counts as 0."""
+    """Home minus away features wherever one team is warmed up; a side that is not counts as 0.
+
+    ``has_home`` and ``has_away`` tell a true difference from a one-sided one. The model matrix
+    keeps only the games that have both.
+    """
     store, features = Store(spark, data_dir), [*COUNTERS, "fieldGoalsPercentage", "points_form"]
     forms = _warmed_up_forms(store, ["points", "fieldGoalsPercentage"], span)
     home, away = F.col("home"), F.col("away")
@@ -65,7 +73,11 @@ def side_differences(spark: SparkSession, data_dir: str, span: int = 10) -> Data
 
 
 def unplayed_game_features(spark: SparkSession, data_dir: str, span: int = 10) -> DataFrame:
-    """Both teams' form, as of the game's date, for every game that has no score yet."""
+    """Both teams' form, as of the game's date, for every game that has no score yet.
+
+    Such games have no box score and so no feature row. Games on the same day do not count, since
+    they may not have been played yet.
+    """
     store = Store(spark, data_dir)
     box, games = _with_array(store.box("traditional"), SCORING), store.games()
     history = with_game(first_copies(box, "values").drop("row_id"), games)
@@ -83,7 +95,11 @@ def unplayed_game_features(spark: SparkSession, data_dir: str, span: int = 10) -
 
 
 def cross_season_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scoring averages over a team's whole history, so that a season's first games have form."""
+    """Scoring averages over a team's whole history, so that a season's first games have form.
+
+    Weights run on across the summer break as if it were not there. ``career_count`` is the number
+    of earlier games in any season.
+    """
     store = Store(spark, data_dir)
     box = _with_array(store.box("traditional"), SCORING)
     careers = box_series(box, store.games(), ["values"], keys=["teamTricode"])
@@ -94,7 +110,11 @@ def cross_season_form(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def season_to_date_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shooting and ball-handling ratios of the season's totals before each game."""
+    """Shooting and ball-handling ratios of the season's totals before each game.
+
+    Averaging per-game ratios would give a night of five attempts the weight of one with forty. A
+    game counts towards a ratio only if it has all of that ratio's measures.
+    """
     store, parts = Store(spark, data_dir), {}
     for name, expressions in RATES.items():
         top, bottom = map(F.expr, expressions)
@@ -107,7 +127,11 @@ def season_to_date_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def span_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per span and season, the errors of predicting the spread by the difference in form alone."""
+    """Per span and season, the errors of predicting the spread by the difference in form alone.
+
+    Form here is the weighted mean of a team's margins. A short span follows changes quickly and a
+    long one is steadier; the errors show which matters more.
+    """
     store = Store(spark, data_dir)
     box = _with_array(store.box("traditional"), ["plusMinusPoints"])
     series = box_series(box, store.games(), ["values"]).looking_back(game_count=position())

@@ -23,7 +23,11 @@ TRADITIONAL = MEASURES["traditional"]
 def ingest_season(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_day: date = RUN_DAY
 ) -> DataFrame:
-    """Ingest every logged season and report what became of its games in each family."""
+    """Ingest every logged season and report what became of its games in each family.
+
+    Each game was either present already, loaded now, failed because none of its responses is
+    usable, or never fetched. The last two counts show what the fetcher still owes.
+    """
     feed = Store(spark, data_dir)
     return ingest(feed, feed.copy_to(output_store(spark, out_dir, "store")), run_day)
 
@@ -31,7 +35,11 @@ def ingest_season(
 def season_games_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_day: date = RUN_DAY
 ) -> DataFrame:
-    """The games table after the logged seasons are replaced by the games in the log."""
+    """The games table after the logged seasons are replaced by the games in the log.
+
+    The log is the authority on a season: scores that were provisional get settled, and stored games
+    that it no longer has are gone. Other seasons are not touched.
+    """
     feed = Store(spark, data_dir)
     store = feed.copy_to(output_store(spark, out_dir, "store"), ["games"])
     refresh_games(feed, store, run_day)
@@ -41,7 +49,11 @@ def season_games_refresh(
 def box_scores_incremental_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """The rows that the landed responses add to the five family tables."""
+    """The rows that the landed responses add to the five family tables.
+
+    Only games that a family has no row for are loaded, so the job can run after every delivery.
+    ``measures`` follows the family's order in :data:`courtform.schema.MEASURES`.
+    """
     feed = Store(spark, data_dir)
     store = feed.copy_to(output_store(spark, out_dir, "store"), BOX_TABLES)
     load = load_box_scores(feed.read("payloads"), store)
@@ -94,7 +106,11 @@ def box_store_new_fields(
 def box_corrections_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """The traditional box scores with each game's latest response merged in, and what changed."""
+    """The traditional box scores with each game's latest response merged in, and what changed.
+
+    An ordinary load never revisits a stored game; this is how revised figures get in. ``action`` is
+    ``inserted``, ``updated`` or ``unchanged``.
+    """
     feed = Store(spark, data_dir)
     store = feed.copy_to(output_store(spark, out_dir, "store"), ["box_traditional"])
     changes = merge_corrections(feed.read("payloads"), store, "traditional")
@@ -104,7 +120,11 @@ def box_corrections_upsert(
 
 
 def games_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """All games as read back from an indexed CSV export, with their spread."""
+    """All games as read back from an indexed CSV export, with their spread.
+
+    The export serves notebook tools; reading it back shows that no value is lost on the way.
+    ``row_index`` is a game's position within its season.
+    """
     folder = output_store(spark, out_dir, "export").folder
     export_games(Store(spark, data_dir).games(), folder)
     games = read_exported_games(spark, folder)

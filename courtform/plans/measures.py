@@ -27,7 +27,11 @@ QUANTILE_ACCURACY = 2_000
 
 
 def measure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each measure by season: missing and distinct values, range, mean and deviation."""
+    """Each measure by season: missing and distinct values, range, mean and deviation.
+
+    A first look before modelling: it shows up constant measures, mistyped extremes and seasons in
+    which a measure was not recorded.
+    """
     values = _values(_first_rows(Store(spark, data_dir)), "season")
     profile = values.groupBy("measure_no", "season").agg(
         F.count("*").alias("n_rows"),
@@ -43,7 +47,11 @@ def measure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate quantiles of each measure by season. Each is one of the measure's values."""
+    """Approximate quantiles of each measure by season. Each is one of the measure's values.
+
+    The outer two make outlier limits. Sketches are merged instead of sorting, which keeps the rank
+    error near 0.0005.
+    """
     shares = ", ".join(map(str, QUANTILES.values()))
 
     def of_family(family: str, box: DataFrame) -> DataFrame:
@@ -62,7 +70,11 @@ def measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation of every two measures, over the complete box scores that have both."""
+    """The correlation of every two measures, over the complete box scores that have both.
+
+    Near-duplicates are candidates for dropping. A pair that never occurs together, or in which one
+    measure is constant, has a null correlation.
+    """
     names = sorted(ALL_MEASURES)
     rows = complete_box_scores(Store(spark, data_dir).boxes(), values=names)
     moments = pairwise_moments(rows, "values", len(names))
@@ -77,7 +89,11 @@ def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_drift(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Each measure before and after the cutoff: means and the exact Kolmogorov-Smirnov distance."""
+    """Each measure before and after the cutoff: means and the exact Kolmogorov-Smirnov distance.
+
+    A large distance warns that models are being tested on different data than they learned from.
+    Equal values are counted first, so only distinct values are sorted.
+    """
     store = Store(spark, data_dir)
     rows = with_game(_first_rows(store), store.games()).withColumn("test", F.col("date") >= cutoff)
     counts = checkpoint(

@@ -15,12 +15,20 @@ from courtform.sources.store import Store
 
 
 def power_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per season, ratings in points whose differences plus a home advantage fit the spreads."""
+    """Per season, ratings in points whose differences plus a home advantage fit the spreads.
+
+    All teams are fitted together, so a rating allows for the strength of the opponents. Ratings are
+    shrunk slightly towards 0 and add up to 0 in each season.
+    """
     return fit_power_ratings(Store(spark, data_dir).games())
 
 
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both teams' Elo ratings at the start of each game's week, and the host's expected result."""
+    """Both teams' Elo ratings at the start of each game's week, and the host's expected result.
+
+    Every team starts a season at 1500. Ratings move only between weeks, so no game's result reaches
+    its own row.
+    """
     return weekly_elo(Store(spark, data_dir).games(), EloRules())
 
 

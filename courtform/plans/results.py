@@ -34,14 +34,22 @@ REST_CLASS = """CASE
 
 
 def recent_games_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's last-ten record, streak and week's workload going into every game."""
+    """Each team's last-ten record, streak and week's workload going into every game.
+
+    Unlike a weighted average, the record forgets a game completely after ten more. ``streak`` is
+    positive for wins and negative for losses.
+    """
     return recent_records(Store(spark, data_dir).games()).selectExpr(
         *SIDE, "n_last_10", "wins_last_10", "margin_last_10", "streak", "games_last_7_days"
     )
 
 
 def venue_form(spark: SparkSession, data_dir: str, span: int = 10) -> DataFrame:
-    """Form at home and away apart, and the length of the home stand or road trip so far."""
+    """Form at home and away apart, and the length of the home stand or road trip so far.
+
+    ``venue_form`` is the weighted mean margin of the team's earlier games on the same side.
+    ``stand_length`` includes the game itself.
+    """
     games = Store(spark, data_dir).games()
     place, at_home = F.col("place"), F.col("side") == "home"
     stand_length = place - F.coalesce("last_elsewhere", F.lit(-1))
@@ -61,7 +69,11 @@ def venue_form(spark: SparkSession, data_dir: str, span: int = 10) -> DataFrame:
 
 
 def opponent_adjusted_form(spark: SparkSession, data_dir: str, span: int = 25) -> DataFrame:
-    """Form plus the strength of schedule: the form that past opponents had when they were met."""
+    """Form plus the strength of schedule: the form that past opponents had when they were met.
+
+    Beating strong teams narrowly can say more than routing weak ones. An opponent met in its first
+    game counts as average.
+    """
     games = Store(spark, data_dir).games()
     game = Window.partitionBy("gameId")
     home_form, away_form = (of_side(side, "form").over(game) for side in ("home", "away"))
@@ -122,7 +134,11 @@ def head_to_head_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_form_leaders(
     spark: SparkSession, data_dir: str, span: int = 10, top: int = 10
 ) -> DataFrame:
-    """The warmed-up teams in best form at the end of each week, among those that played in it."""
+    """The warmed-up teams in best form at the end of each week, among those that played in it.
+
+    Weeks start on Monday, and form includes the week's own games. Forms equal to six decimals are
+    ordered by code, so that rounding noise decides no place.
+    """
     series = result_series(Store(spark, data_dir).games()).looking_back(game_count=position())
     forms = with_forms(series, span, shift=0, form="margin").rows()
     week, n_games = [*TEAM_SEASON, "week_start"], F.col("game_count") + 1
@@ -137,7 +153,11 @@ def weekly_form_leaders(
 
 
 def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each season's table, ordered by share of wins, then points difference, then code."""
+    """Each season's table, ordered by share of wins, then points difference, then code.
+
+    Only games with both scores count. A season can hold any number of teams, so places are numbered
+    by a :class:`Series` and not by one window.
+    """
     at_home = F.col("side") == "home"
     records = checkpoint(
         sides(Store(spark, data_dir).games().where(is_scored()))
@@ -159,7 +179,11 @@ def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def home_and_rest_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread by how many days of rest each side had, with ``all`` for subtotals."""
+    """The spread by how many days of rest each side had, with ``all`` for subtotals.
+
+    This shows how much of the host's edge is really the visitor's tiredness. A team's opening game
+    of a season is in the class ``first``.
+    """
     rest = F.expr(REST_CLASS)
     return (
         with_schedule(result_series(Store(spark, data_dir).games()))
@@ -184,7 +208,11 @@ def home_and_rest_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_games(
     spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, span: int = 25, k: int = 10
 ) -> DataFrame:
-    """For each game from the cutoff on, the earlier games with the closest attacks and defences."""
+    """For each game from the cutoff on, the earlier games with the closest attacks and defences.
+
+    A game is described by both teams' weighted means of points scored and conceded. The neighbours'
+    spreads show how such matchups have turned out.
+    """
     series = result_series(Store(spark, data_dir).games()).looking_back(game_count=position())
     forms = with_forms(series, span, attack="scored", defence="conceded").rows()
     vector = {

@@ -49,12 +49,20 @@ SKETCH_PRECISION = 14
 
 
 def box_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The team-games stored more than once in a family, and where their copies disagree."""
+    """The team-games stored more than once in a family, and where their copies disagree.
+
+    Other jobs silently take the first copy. ``n_versions`` above 1 means that this choice matters,
+    and ``differing`` names the measures affected.
+    """
     return key_conflicts(Store(spark, data_dir).boxes())
 
 
 def box_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per team and season, how many scored games each family covers, and how many all five do."""
+    """Per team and season, how many scored games each family covers, and how many all five do.
+
+    A game that one family lacks drops out of the features altogether and shifts the team's game
+    count from ``first_lost_date`` on.
+    """
     store = Store(spark, data_dir)
     held = stack_families(store.boxes()).groupBy(*TEAM_GAME).agg(*family_flags(FAMILIES))
     expected = sides(store.games().where(is_scored())).join(held, TEAM_GAME, "left")
@@ -80,7 +88,11 @@ def box_score_checks(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def backfilled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Box scores stored after a later game of their team, and their place in either order."""
+    """Box scores stored after a later game of their team, and their place in either order.
+
+    These are the rows that a tool averaging in stored order would get wrong. ``days_behind`` is how
+    far the team's stored games had got when the row arrived.
+    """
     store = Store(spark, data_dir)
     box = store.box("traditional")
     as_stored = Series.of(with_game(first_copies(box), store.games()), TEAM_SEASON, ["row_id"], box)

@@ -109,6 +109,18 @@ def test_a_model_is_the_same_alone_in_company_and_with_shuffled_sums(noisy, mode
     assert again.heldout_rmse == pytest.approx(model.heldout_rmse[:9])
 
 
+def test_losing_the_cached_rows_changes_nothing(spark, noisy, model, monkeypatch):
+    subtract = binned.BinnedExamples.subtract
+
+    def subtract_then_lose_the_cache(table, predict):
+        subtract(table, predict)
+        spark.catalog.clearCache()
+
+    monkeypatch.setattr(binned.BinnedExamples, "subtract", subtract_then_lose_the_cache)
+    (again,) = fit_boosted(noisy[0], NAMES, [replace(SETTINGS, max_rounds=12)])
+    assert again.heldout_rmse == pytest.approx(model.heldout_rmse[:13])
+
+
 def test_held_out_labels_never_shape_a_tree(noisy, model):
     spoiled = noisy[0].selectExpr("inputs", "held_out", "if(held_out, 1000, label) AS label")
     (again,) = fit_boosted(spoiled, NAMES, [replace(SETTINGS, max_rounds=8, patience=None)])

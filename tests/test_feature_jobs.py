@@ -1,5 +1,6 @@
 """The written feature table, the matrix, and the properties that keep results out of features."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -40,6 +41,15 @@ def test_a_game_never_affects_its_own_or_earlier_features(odd, features):
     assert changed.agg(F.max(F.array_max("averages"))).first()[0] > 1e4
 
 
+def test_lagged_ratios_respect_a_longer_shift(odd, features):
+    def ratios_of_one_team(rows) -> list:
+        own = rows.where("teamTricode = 'TOUR' AND season = '2023-24'").orderBy("date", "gameId")
+        return [row.ratios for row in own.collect()]
+
+    withheld = build_features(odd.boxes(), odd.games(), replace(SPEC, shift=2))
+    assert ratios_of_one_team(withheld)[1:] == ratios_of_one_team(features)[:-1]
+
+
 def test_swapping_sides_negates_differences_and_spread(odd, features):
     others = odd.games().columns[:3]
     swapped = odd.games().toDF(*others, AWAY_TEAM, AWAY_POINTS, HOME_TEAM, HOME_POINTS)
