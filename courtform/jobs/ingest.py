@@ -24,7 +24,8 @@ from courtform.sources.box_rows import Numbering, as_stored, number_rows
 from courtform.sources.parquet import append_by_season, replace_partitions, seasons_of, small_table
 from courtform.sources.store import Store
 
-# Called with a family and its number of new rows as soon as they are saved.
+# Called with a family and its number of new rows as soon as they are saved. Families are then
+# saved one after another instead of together.
 Progress = Callable[[str, int], None]
 
 
@@ -99,11 +100,16 @@ def load_box_scores(
     chosen = first_per_key(usable(decoded), FAMILY_GAME, "payload_id")
     numbering = Numbering.after(store)
     rows = number_rows(chosen, numbering)
-    sizes = dict(rows.groupBy("family").count().collect())
-    for family in FAMILIES:
+
+    def append(family: str) -> None:
         append_by_season(as_stored(rows, family), store.path(box_table(family)))
-        if on_saved:
-            on_saved(family, sizes.get(family, 0))
+
+    if on_saved is None:
+        concurrently(store.spark, append, FAMILIES)
+    else:
+        for family in FAMILIES:
+            append(family)
+            on_saved(family, as_stored(rows, family).count())
     return BoxLoad(numbering.run_no, decoded)
 
 

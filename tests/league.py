@@ -146,6 +146,7 @@ def _log(games: list[dict]) -> list[dict]:
 
 
 def _responses(draws: random.Random, games: list[dict]) -> list[dict]:
+    # Made up for the tests: bodies corrupted in each of the ways that make one unusable.
     whole = body(("AAA", {"points": 1}))
     broken = [None, "", " ", "<html>é</html>", "[]", "7", whole[:-1], whole + " x", whole + whole]
     broken += ["{}", '{"teams": []}', '{"teams": {}}', '{"teams": "AAA"}', '{"Teams": [{}]}']

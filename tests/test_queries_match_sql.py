@@ -6,6 +6,7 @@ import pkgutil
 import pytest
 
 from courtform import plans
+from courtform.plans import features, features_sql, feed_quality, feed_quality_sql
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -32,3 +33,18 @@ def test_on_odd_rows_with_the_touring_code_in_blocks(spark, odd_dir, block_rows,
     assert expected.num_rows
     with block_rows(35):
         assert_same_rows(query(spark, odd_dir), expected)
+
+
+@pytest.mark.parametrize(
+    "query, sql",
+    [
+        (features.team_features, features_sql.TEAM_FEATURES),
+        (features.team_features_one_span, features_sql.TEAM_FEATURES_ONE_SPAN),
+        (feed_quality.playoff_flag_audit, feed_quality_sql.PLAYOFF_FLAG_AUDIT),
+    ],
+    ids=["team_features", "team_features_one_span", "playoff_flag_audit"],
+)
+def test_on_full_seasons_that_reach_the_playoffs(spark, medium_dir, query, sql):
+    expected = run_sql(medium_dir, sql)
+    assert set(expected["playoff"].to_pylist()) == {0, 1}
+    assert_same_rows(query(spark, medium_dir), expected)
