@@ -2,8 +2,11 @@
 
 A task turns each block of texts into one row: the block's distinct words, and every text as numbers
 of those words. Spark folds the ranked merges over the bytes of each distinct word, looking ranks up
-in a literal map, and strings the words' ids together again. Nothing is shuffled or collected, so
-frequent words and copied texts cannot skew it.
+in a literal map, and strings the words' ids together again.
+
+Words that many blocks have in common are folded once beforehand and broadcast, as far as they fit a
+fixed size; the others are folded in their block. No text is shuffled, only each block's distinct
+words, so frequent words and copied texts cannot skew it.
 """
 
 import heapq
@@ -11,6 +14,7 @@ import json
 from base64 import b64decode, b64encode
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import accumulate
 from pathlib import Path
 from zlib import crc32
 
@@ -23,6 +27,7 @@ from pyspark.sql import functions as F
 from courtform.llm.columns import clean_text, let
 from courtform.llm.pretokenize import split_words, substitute
 from courtform.llm.texts import byte_slices
+from courtform.session import snapshot
 
 # Spark searches a map from its start, so the rank map is an array of tiny maps, chosen by hash.
 RANK_BUCKETS = 1 << 15
@@ -32,18 +37,21 @@ RANK_BUCKETS = 1 << 15
 PLACE_BITS = 31
 NO_RANK = 2**31 - 1
 
+FOLDED_BYTES_PER_TASK = 4 << 20
+
 
 @dataclass(frozen=True)
 class BytePairCodec:
     """Encodes and decodes with ``ranks``, which give each token's id and its priority in merging.
 
-    A task holds about ``block_bytes`` of text at a time. The fold takes time quadratic in a word's
-    length, so a word of over ``long_word_bytes`` is first cut into its tokens with a heap. Neither
-    setting changes an id.
+    A task holds about ``block_bytes`` of text at a time, and common words with their ids take at
+    most ``max_broadcast_bytes``. The fold takes time quadratic in a word's length, so a word of
+    over ``long_word_bytes`` is first cut into its tokens with a heap. No setting changes an id.
     """
 
     ranks: Mapping[bytes, int]
     block_bytes: int = 40 << 20
+    max_broadcast_bytes: int = 128 << 20
     long_word_bytes: int = 256
 
     def __post_init__(self):
@@ -61,16 +69,13 @@ class BytePairCodec:
 
         There are no special tokens; their names are encoded like any other text.
         """
-        id_type = docs.select("doc_id").schema[0].dataType.simpleString()
-        schema = f"docs array<struct<doc_id:{id_type}, words:array<int>>>, words array<binary>"
         texts = docs.select(F.col("doc_id").alias("doc_id"), clean_text().alias("text"))
-        blocks = texts.mapInArrow(self._blocks, schema)
-
-        def encode_words(rank_map: Column) -> Column:
-            def rank(piece: Column) -> Column:
-                return F.try_element_at(F.get(rank_map, _bucket(piece)), piece)
-
-            return F.transform("words", lambda word: _encode_word(word, rank))
+        common = docs.sparkSession.sparkContext.broadcast(self._common_words(texts))
+        doc = f"struct<doc_id:{texts.schema[0].dataType.simpleString()}, words:array<int>>"
+        blocks = texts.mapInArrow(
+            lambda batches: self._blocks(batches, common.value),
+            f"docs array<{doc}>, words array<binary>, known array<array<int>>",
+        )
 
         def encode_docs(ids_of_words: Column) -> Column:
             def encoded(doc: Column) -> Column:
@@ -79,7 +84,8 @@ class BytePairCodec:
 
             return F.transform("docs", encoded)
 
-        return blocks.select(F.inline(let(let(self._rank_map(), encode_words), encode_docs)))
+        ids_of_words = F.concat(self._encode_words("words"), "known")
+        return blocks.select(F.inline(let(ids_of_words, encode_docs)))
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that an array of ids stands for. Null or unknown ids raise an error."""
@@ -92,21 +98,67 @@ class BytePairCodec:
         found = F.transform(ids, lambda token: F.coalesce(F.get(pieces, token), unknown))
         return F.array_join(found, "").cast("binary")
 
-    def _rank_map(self) -> Column:
+    def _encode_words(self, words: str) -> Column:
+        """The ids of each word in an array."""
         buckets = [[] for _ in range(RANK_BUCKETS)]
         for token, rank in self.ranks.items():
             buckets[crc32(token) % RANK_BUCKETS].append({"k": b64encode(token).decode(), "v": rank})
         entries = _literal(buckets, "array<array<struct<k:binary, v:int>>>")
-        return F.transform(entries, lambda bucket: F.map_from_entries(bucket))
 
-    def _blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def encode_all(rank_map: Column) -> Column:
+            def rank(piece: Column) -> Column:
+                return F.try_element_at(F.get(rank_map, _bucket(piece)), piece)
+
+            return F.transform(words, lambda word: _encode_word(word, rank))
+
+        return let(F.transform(entries, lambda bucket: F.map_from_entries(bucket)), encode_all)
+
+    def _common_words(self, texts: DataFrame) -> pa.Table:
+        """Each ``word`` that is in several blocks with its ``ids``; the commonest if not all fit."""
+
+        def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for run in byte_slices(batch["text"], self.block_bytes):
+                    yield pa.record_batch([split_words(batch["text"][run])[1]], ["word"])
+
+        words = texts.select("text").mapInArrow(distinct_words, "word string")
+        words = words.where(F.octet_length("word") <= self.long_word_bytes).groupBy("word")
+        words = snapshot(words.agg(F.floor(F.log2(F.count("*"))).alias("tier")).where("tier > 0"))
+
+        # A word has at most one four-byte id per byte, and the two take an offset each.
+        sizes = words.groupBy("tier").agg(F.sum(5 * F.octet_length("word") + 8))
+        sizes = dict(sorted(sizes.collect(), reverse=True))
+        totals = accumulate(sizes.values())
+        tiers = [tier for tier, total in zip(sizes, totals) if total <= self.max_broadcast_bytes]
+
+        tasks = max(1, sum(map(sizes.get, tiers)) // FOLDED_BYTES_PER_TASK)
+        task = F.pmod(F.hash("word"), F.lit(tasks)).alias("task")
+        dealt = words.where(F.col("tier").isin(tiers)).select(F.col("word").cast("binary"), task)
+        arrays = dealt.repartitionById(tasks, "task").groupBy("task")
+        arrays = arrays.agg(F.collect_list("word").alias("word"))
+        encoded = arrays.withColumn("ids", self._encode_words("word"))
+        return encoded.select(F.inline(F.arrays_zip("word", "ids"))).toArrow().combine_chunks()
+
+    def _blocks(
+        self, batches: Iterator[pa.RecordBatch], common: pa.Table
+    ) -> Iterator[pa.RecordBatch]:
+        """One row per block. Its ``words`` are numbered first, and then those already ``known``."""
         for batch in batches:
             for run in byte_slices(batch["text"], self.block_bytes):
                 numbers, words = split_words(batch["text"][run])
                 numbers, words = self._cut_long_words(numbers, words.cast(pa.binary()))
-                fields = {"doc_id": batch["doc_id"][run], "words": numbers}
-                docs = pa.record_batch(fields).to_struct_array()
-                yield pa.record_batch({"docs": _one_list(docs), "words": _one_list(words)})
+                places = pc.index_in(common["word"], words)
+                known = places.drop_null().to_numpy()
+                new = np.delete(np.arange(len(words)), known)
+                renumbered = pa.array(np.argsort(np.concatenate([new, known])), pa.int32())
+                numbers = pa.ListArray.from_arrays(numbers.offsets, renumbered.take(numbers.values))
+                docs = pa.record_batch({"doc_id": batch["doc_id"][run], "words": numbers})
+                columns = {
+                    "docs": docs.to_struct_array(),
+                    "words": words.take(new),
+                    "known": common["ids"].filter(places.is_valid()).combine_chunks(),
+                }
+                yield pa.record_batch({name: _one_list(each) for name, each in columns.items()})
 
     def _cut_long_words(self, numbers: pa.ListArray, words: pa.Array) -> tuple:
         """Let the tokens of each long word stand in for it, as words of their own."""

@@ -49,6 +49,8 @@ def _cut(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
     is_cut = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[:-1] == ord(" "))
     is_cut[spaces] = ~may_be_space[data[spaces + 1]]
+    # The byte after a text's last space belongs to the next text.
+    is_cut[offsets - 1] = False
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     cuttings = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))

@@ -1,156 +1,189 @@
 """The training table of the boosted models: one byte per input and one residual per model."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from courtform.functions.arrays import to_arrays, to_matrix
+from courtform.functions.columns import number_list
+from courtform.models.histograms import Grid, members
+from courtform.models.trees import GrowingTree, Split, leaves_of, outputs
 from courtform.session import checkpoint
 
-N_BINS = 20
-MISSING_BIN = N_BINS
 SCHEMA = "held_out boolean, bins binary, residuals array<double>"
-TOTALS = "key long, total binary"
+SUMS = "model long, node long, sums binary"
 
-MIN_PARTITION_ROWS = 1_000
-MAX_PARTITION_ROWS = 1_000_000
-UPDATES_PER_CHECKPOINT = 6
+# The sketch's rank error is at most one over this.
+SKETCH_ACCURACY = 1_000
+
+# The sketch is read at this many points per bin, so that the rare values of a flag get a bin too.
+POINTS_PER_BIN = 16
 
-# With more partitions than this, partial sums are merged by a shuffle before they are collected.
-MAX_COLLECTED_PARTITIONS = 8
+MAX_PARTITION_ROWS = 1_000_000
+TREES_PER_CHECKPOINT = 25
 
-Sums = Iterable[tuple[int, np.ndarray]]
+# In place of a node's number, this marks a model's squared errors.
+ERRORS = -1
 
 
 class Chunk(NamedTuple):
-    """Some rows inside a task. ``bins`` has a line per input and ``residuals`` one per model."""
+    """Some rows inside a task. ``bins`` has a column per input, ``residuals`` a line per model."""
 
     bins: np.ndarray
     residuals: np.ndarray
     held_out: np.ndarray
 
+    @classmethod
+    def of(cls, batch: pa.RecordBatch, width: int) -> "Chunk":
+        rows = batch["bins"].cast(pa.binary(width))
+        bins = np.frombuffer(rows.buffers()[1], np.uint8, len(rows) * width, rows.offset * width)
+        residuals = batch["residuals"].flatten().to_numpy().reshape(len(rows), -1).T.copy()
+        held_out = batch["held_out"].to_numpy(zero_copy_only=False)
+        return cls(bins.reshape(-1, width), residuals, held_out)
+
+    def squared_errors(self, model: int) -> np.ndarray:
+        """One model's sums over the training and over the held-out rows."""
+        return np.bincount(self.held_out, self.residuals[model] ** 2, 2)
+
+    def training_rows(self, at: np.ndarray, n_nodes: int) -> list[np.ndarray]:
+        """The training rows in each node of a tree, given each row's node."""
+        return members(np.where(self.held_out, n_nodes, at), n_nodes + 1)[:-1]
 
-class BinnedExamples:
-    """Examples with their inputs cut at training quantiles, cached for many passes.
 
-    The table is checkpointed at the start and after every few changes of the residuals, so a lost
-    executor's share is quickly rebuilt. Use it as a context manager, which releases the cache.
+def bin_edges(train: DataFrame, width: int, n_bins: int) -> np.ndarray:
+    """The upper end of each input's bins: its quantiles by a mergeable sketch of all rows.
+
+    An input with few distinct values gets a bin for each. Unused bins end at the largest number.
     """
+    points = np.arange(n_bins * POINTS_PER_BIN) / (n_bins * POINTS_PER_BIN)
+    values = train.select(F.posexplode("inputs")).where(F.col("col") < math.inf)
+    sketch = F.percentile_approx("col", number_list(points.tolist()), SKETCH_ACCURACY)
+    edges = np.full((width, n_bins), np.finfo(np.float32).max)
+    for position, quantiles in values.groupBy("pos").agg(sketch).collect():
+        ends = np.unique(quantiles)
+        if len(ends) >= n_bins:
+            ends = np.unique(quantiles[POINTS_PER_BIN::POINTS_PER_BIN])
+        edges[position, : len(ends)] = ends
+    return edges
+
+
+def to_bins(examples: DataFrame, edges: np.ndarray, base: float, n_models: int) -> DataFrame:
+    """The examples with each input as the number of its bin, and their residuals from ``base``."""
+    width = len(edges)
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = to_matrix(batch["inputs"], width)
+            bins = np.empty(values.shape, np.uint8)
+            for position, ends in enumerate(edges):
+                # Missing values are NaN here, which sorts after the last edge.
+                bins[:, position] = np.searchsorted(ends, values[:, position])
+            rows = pa.Array.from_buffers(pa.binary(width), len(batch), [None, pa.py_buffer(bins)])
+            residuals = np.tile(batch["label"].to_numpy() - base, (n_models, 1))
+            yield _as_batch(batch["held_out"], rows.cast(pa.binary()), residuals)
+
+    return examples.select("held_out", "inputs", "label").mapInArrow(convert, SCHEMA)
+
 
-    def __init__(self, examples: DataFrame, n_rows: int, width: int, base: float, n_models: int):
-        cores = examples.sparkSession.sparkContext.defaultParallelism
-        busy_cores = min(cores, math.ceil(n_rows / MIN_PARTITION_ROWS))
-        self.n_partitions = max(busy_cores, math.ceil(n_rows / MAX_PARTITION_ROWS))
-        self._as_chunk = partial(_as_chunk, width, n_models)
+class BinnedExamples:
+    """Binned rows, cached for many passes. Use it as a context manager, which releases the cache.
+
+    Passes take the latest trees off the residuals as they go. After every few trees the residuals
+    are checkpointed, which keeps that cheap and lets a lost executor's share be read again.
+    """
 
-        examples = examples.select("held_out", "inputs", "label").coalesce(self.n_partitions)
-        self.cuts = self._find_cuts(examples.where("NOT held_out").select("inputs"), width)
-        binned = examples.mapInArrow(partial(_to_bins, self.cuts, base, n_models), SCHEMA)
-        self._versions, self._n_updates = [checkpoint(binned).persist()], 0
+    def __init__(self, rows: DataFrame, n_rows: int, grid: Grid):
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        n_partitions = max(cores, math.ceil(n_rows / MAX_PARTITION_ROWS))
+        self.grid, self._latest = grid, defaultdict(list)
+        self._rows = checkpoint(rows.coalesce(n_partitions)).persist()
 
     def __enter__(self) -> "BinnedExamples":
         return self
 
     def __exit__(self, *_) -> None:
-        self._release(keep=0)
+        self._rows.unpersist()
 
-    def add_up(self, measure: Callable[[Chunk], Sums], held_out: bool) -> dict[int, np.ndarray]:
-        """Sum ``measure``'s arrays by key, over the training rows and optionally the held-out."""
-        rows, as_chunk = self._versions[-1], self._as_chunk
-        rows = rows if held_out else rows.where("NOT held_out")
-        totals = self._sum_by_key(rows, lambda batch: measure(as_chunk(batch)))
-        self._release(keep=1)
-        return totals
+    def measure(self, trees: Mapping[int, GrowingTree]) -> dict[int, tuple[np.ndarray, list[Split]]]:
+        """By model, the squared errors so far and the best split of each of its tree's open leaves.
 
-    def subtract(self, predict: Callable[[Chunk], np.ndarray]) -> None:
-        """Take what new trees ``predict`` off the residuals."""
-        as_chunk = self._as_chunk
+        Histograms are added up within tasks and then by leaf on the executors, where the split is
+        chosen. Only the winners are collected.
+        """
+        grid = self.grid
+
+        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = 0
+            for batch in batches:
+                model, node = batch["model"][0].as_py(), batch["node"][0].as_py()
+                total += sum(np.frombuffer(sums.as_buffer()) for sums in batch["sums"])
+            if node != ERRORS:
+                total = grid.best_split(total.reshape(grid.shape), trees[model].settings)
+            yield _sums_batch(model, node, total)
+
+        sums = self._rows.mapInArrow(partial(_add_up, grid, trees, self._latest), SUMS)
+        chosen = sums.groupBy("model", "node").applyInArrow(choose, SUMS).collect()
+        found = {(model, node): np.frombuffer(values) for model, node, values in chosen}
+        return {
+            model: (found[model, ERRORS], [Split(*found[model, leaf]) for leaf in tree.open_leaves])
+            for model, tree in trees.items()
+        }
+
+    def subtract(self, model: int, nodes: np.ndarray) -> None:
+        """Take what a finished tree predicts off its model's residuals."""
+        grid, latest, before = self.grid, self._latest, self._rows
+        latest[model].append(nodes)
+        if len(latest[model]) < TREES_PER_CHECKPOINT:
+            return
 
         def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                chunk = as_chunk(batch)
-                residuals = chunk.residuals - predict(chunk)
-                yield _as_batch(batch["held_out"], batch["bins"], residuals.T)
-
-        rows = self._versions[-1].mapInArrow(update, SCHEMA)
-        self._n_updates += 1
-        is_due = self._n_updates % UPDATES_PER_CHECKPOINT == 0
-        self._versions.append((checkpoint(rows) if is_due else rows).persist())
-
-    def _release(self, keep: int) -> None:
-        while len(self._versions) > keep:
-            self._versions.pop(0).unpersist()
-
-    def _find_cuts(self, train: DataFrame, width: int) -> np.ndarray:
-        """The upper end of each input's bins: the quantiles of all batches, averaged by size."""
-        totals = self._sum_by_key(train, partial(_weighted_quantiles, width))[0].reshape(width, -1)
-        cuts = totals[:, 1:] / np.maximum(totals[:, :1], 1)
-        return np.hstack([cuts, np.full((width, 1), np.finfo(np.float32).max)]).astype(np.float32)
-
-    def _sum_by_key(self, rows: DataFrame, measure: Callable[[pa.RecordBatch], Sums]) -> dict:
-        totals = rows.mapInArrow(partial(_summed, measure), TOTALS)
-        if self.n_partitions > MAX_COLLECTED_PARTITIONS:
-            totals = totals.repartition("key").mapInArrow(partial(_summed, _read_totals), TOTALS)
-        return _add(map(_read_totals, totals.toArrow().to_batches()))
-
-
-def _weighted_quantiles(width: int, batch: pa.RecordBatch) -> Sums:
-    values = to_matrix(batch["inputs"], width).T.copy()
-    values.sort(axis=1)
-    n_values = (~np.isnan(values)).sum(axis=1, keepdims=True)
-    quantiles = np.take_along_axis(values, n_values * np.arange(1, N_BINS) // N_BINS, axis=1)
-    yield 0, np.hstack([n_values, n_values * np.nan_to_num(quantiles)])
-
-
-def _to_bins(
-    cuts: np.ndarray, base: float, n_models: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        columns = np.ascontiguousarray(to_matrix(batch["inputs"], len(cuts)).T)
-        bins = np.isnan(columns) * np.uint8(MISSING_BIN)
-        for line, values, ends in zip(bins, columns, cuts):
-            line += (values > ends[:-1, None]).sum(axis=0, dtype=np.uint8)
-        data = pa.py_buffer(np.ascontiguousarray(bins.T))
-        rows = pa.Array.from_buffers(pa.binary(len(cuts)), len(batch), [None, data])
-        residuals = np.repeat(batch["label"].to_numpy()[:, None] - base, n_models, axis=1)
-        yield _as_batch(batch["held_out"], rows.cast(pa.binary()), residuals)
-
-
-def _summed(
-    measure: Callable[[pa.RecordBatch], Sums], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    if totals := _add(map(measure, batches)):
-        encoded = [total.tobytes() for total in totals.values()]
-        yield pa.record_batch({"key": list(totals), "total": encoded})
+                residuals = _current(batch, grid, latest).residuals
+                yield _as_batch(batch["held_out"], batch["bins"], residuals)
 
+        self._rows = checkpoint(before.mapInArrow(update, SCHEMA)).persist()
+        self._latest = defaultdict(list)
+        before.unpersist()
 
-def _add(parts: Iterable[Sums]) -> dict[int, np.ndarray]:
-    totals = {}
-    for part in parts:
-        for key, values in part:
-            totals[key] = totals[key] + values if key in totals else np.asarray(values, float)
-    return totals
 
+def _current(batch: pa.RecordBatch, grid: Grid, latest: Mapping[int, Sequence]) -> Chunk:
+    chunk = Chunk.of(batch, grid.width)
+    for model, trees in latest.items():
+        for nodes in trees:
+            chunk.residuals[model] -= outputs(nodes, chunk.bins, grid.missing)
+    return chunk
 
-def _read_totals(batch: pa.RecordBatch) -> Sums:
-    for key, total in zip(batch["key"].to_pylist(), batch["total"]):
-        yield key, np.frombuffer(total.as_buffer())
 
+def _add_up(
+    grid: Grid,
+    trees: Mapping[int, GrowingTree],
+    latest: Mapping[int, Sequence],
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    totals = defaultdict(float)
+    for batch in batches:
+        chunk = _current(batch, grid, latest)
+        for model, tree in trees.items():
+            totals[model, ERRORS] += chunk.squared_errors(model)
+            at = leaves_of(tree.nodes, chunk.bins, grid.missing)
+            rows = chunk.training_rows(at, len(tree.nodes))
+            for leaf in tree.open_leaves:
+                totals[model, leaf] += grid.histogram(chunk.bins, chunk.residuals[model], rows[leaf])
+    for (model, node), total in totals.items():
+        yield _sums_batch(model, node, total)
 
-def _as_batch(held_out: pa.Array, bins: pa.Array, residuals: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"held_out": held_out, "bins": bins, "residuals": to_arrays(residuals)})
 
+def _sums_batch(model: int, node: int, values: Sequence) -> pa.RecordBatch:
+    sums = np.asarray(values, float).tobytes()
+    return pa.record_batch({"model": [model], "node": [node], "sums": [sums]})
 
-def _as_chunk(width: int, n_models: int, batch: pa.RecordBatch) -> Chunk:
-    rows = batch["bins"].cast(pa.binary(width))
-    bins = np.frombuffer(rows.buffers()[1], np.uint8, len(rows) * width, rows.offset * width)
-    return Chunk(
-        np.ascontiguousarray(bins.reshape(-1, width).T),
-        np.ascontiguousarray(to_matrix(batch["residuals"], n_models).T),
-        batch["held_out"].to_numpy(zero_copy_only=False),
-    )
+
+def _as_batch(held_out: pa.Array, bins: pa.Array, residuals: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"held_out": held_out, "bins": bins, "residuals": to_arrays(residuals.T)})

@@ -1,7 +1,8 @@
 """A fitted boosted model: saving it, loading it, and applying it to a column of inputs."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from courtform.functions.arrays import to_arrays, to_matrix
 from courtform.models.settings import BoostSettings
-from courtform.models.trees import NODE, is_leaf, outputs, visits
+from courtform.models.trees import NODE, descent, is_leaf, outputs
+from courtform.operators.scaling import Scaler
 from courtform.sources.files import read_json, write_json
 from courtform.sources.parquet import small_table
 
@@ -21,7 +23,10 @@ class BoostedModel:
 
     The two error curves start with the error of ``base`` alone and go on for every tree that was
     fitted, including those dropped by early stopping. The settings bound the model's size: at most
-    ``max_rounds`` trees of ``max_leaves`` leaves, however much data it was fitted on.
+    ``max_rounds`` trees of ``max_depth`` levels, however much data it was fitted on.
+
+    A model always takes raw inputs. If it was fitted on standardized ones, it keeps the ``means``
+    and ``deviations`` of those, which are its first inputs, and applies them itself.
     """
 
     settings: BoostSettings
@@ -32,6 +37,8 @@ class BoostedModel:
     n_heldout: int
     train_rmse: list[float]
     heldout_rmse: list[float | None]
+    means: list[float | None] = field(default_factory=list)
+    deviations: list[float] = field(default_factory=list)
 
     @property
     def best_round(self) -> int:
@@ -50,6 +57,16 @@ class BoostedModel:
         """The mean prediction on the training rows, from which explanations start."""
         return self.base + float(sum(nodes["value"][0] for nodes in self.trees))
 
+    def behind(self, scaler: Scaler) -> "BoostedModel":
+        """This model, which was fitted on the scaler's output, as one that takes its input."""
+        return replace(self, means=scaler.means, deviations=scaler.deviations)
+
+    def as_seen(self, inputs: pa.Array) -> np.ndarray:
+        """Raw inputs as the trees compare them, with infinity for a missing value."""
+        rows, scaled = to_matrix(inputs, len(self.input_names)).astype(float), len(self.means)
+        rows[:, :scaled] = (rows[:, :scaled] - np.array(self.means, float)) / self.deviations
+        return np.where(np.isnan(rows), np.inf, rows).astype(np.float32)
+
     def splits(self) -> np.ndarray:
         """The inner nodes of all trees."""
         inner = (nodes[~is_leaf(nodes)] for nodes in self.trees)
@@ -72,7 +89,7 @@ class BoostedModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model, with its settings, input names and curves, as one JSON document."""
-        trees = [{field: nodes[field].tolist() for field in NODE.names} for nodes in self.trees]
+        trees = [{name: nodes[name].tolist() for name in NODE.names} for nodes in self.trees]
         write_json(spark, path, asdict(replace(self, trees=[])) | {"trees": trees})
 
     @classmethod
@@ -80,7 +97,7 @@ class BoostedModel:
         """Read a saved model, which predicts exactly what it did before."""
         document = read_json(spark, path)
         trees = [
-            np.array(list(zip(*(tree[field] for field in NODE.names))), NODE)
+            np.array(list(zip(*(tree[name] for name in NODE.names))), NODE)
             for tree in document["trees"]
         ]
         return cls(**document | {"settings": BoostSettings(**document["settings"]), "trees": trees})
@@ -88,16 +105,15 @@ class BoostedModel:
 
 def predictions(*models: BoostedModel) -> Column:
     """An array with each model's prediction from ``inputs``, which go to Python only once."""
-    width, sums = _input_width(models), [(model.base, model.trees) for model in models]
+    _check_same_inputs(models)
 
     @F.arrow_udf("array<double>")
-    def predict(arrays: pa.Array) -> pa.Array:
-        columns = _as_columns(arrays, width)
-        totals = np.empty((len(sums), len(arrays)))
-        for total, (base, trees) in zip(totals, sums):
-            total[:] = base
-            for nodes in trees:
-                total += outputs(nodes, columns, np.inf)
+    def predict(inputs: pa.Array) -> pa.Array:
+        totals = np.empty((len(models), len(inputs)))
+        for total, model in zip(totals, models):
+            rows, total[:] = model.as_seen(inputs), model.base
+            for nodes in model.trees:
+                total += outputs(nodes, rows, np.inf)
         return to_arrays(totals.T)
 
     return predict("inputs")
@@ -115,31 +131,22 @@ def contributions(*models: BoostedModel) -> Column:
     Every step down a tree changes the expected value; the change is credited to the input that the
     step tested. The shares therefore add up exactly.
     """
-    width, n_models = _input_width(models), len(models)
-    trees = [nodes for model in models for nodes in model.trees]
+    _check_same_inputs(models)
 
     @F.arrow_udf("array<double>")
-    def explain(arrays: pa.Array) -> pa.Array:
-        columns = _as_columns(arrays, width)
-        shares = np.zeros(columns.shape)
-        for nodes in trees:
-            passes = visits(nodes, columns, np.inf)
-            for parent in nodes[~is_leaf(nodes)]:
-                children = slice(parent["left"], parent["left"] + 2)
-                changes = nodes["value"][children] - parent["value"]
-                shares[parent["input"]] += changes @ passes[children]
-        return to_arrays(shares.T / n_models)
+    def explain(inputs: pa.Array) -> pa.Array:
+        shares, each = np.zeros((len(inputs), len(models[0].input_names))), np.arange(len(inputs))
+        for model in models:
+            rows = model.as_seen(inputs)
+            for nodes in model.trees:
+                values = nodes["value"]
+                for parent, child in pairwise(descent(nodes, rows, np.inf)):
+                    shares[each, nodes["input"][parent]] += values[child] - values[parent]
+        return to_arrays(shares / len(models))
 
     return explain("inputs")
 
 
-def _input_width(models: Sequence[BoostedModel]) -> int:
+def _check_same_inputs(models: Sequence[BoostedModel]) -> None:
     if any(model.input_names != models[0].input_names for model in models):
         raise ValueError("models that are applied together must have the same inputs")
-    return len(models[0].input_names)
-
-
-def _as_columns(arrays: pa.Array, width: int) -> np.ndarray:
-    columns = to_matrix(arrays, width).T.astype(np.float32, order="C")
-    columns[np.isnan(columns)] = np.inf
-    return columns

@@ -1,81 +1,75 @@
 """Squared-error gradient boosting with penalized leaves and early stopping.
 
-MLlib's boosting has no leaf penalty and no patience, rejects missing inputs, and takes one Spark
-job per level of every tree: tens of thousands for five models of a thousand trees. Here trees are
-grown in batches. All trees of a batch, of all models, see the residuals as of the batch's start and
-their own random inputs, and share one aggregation over all training rows per level. One more
-aggregation gives the inner products of the trees' outputs. From those, each tree in turn is scaled
-by an exact line search against the residuals that its predecessors left (Friedman, 2001), which
-also yields the exact training and held-out error after every tree.
+MLlib's boosting has no leaf penalty and no patience, and rejects missing inputs. Here every tree is
+fitted to the current residuals of all training rows, chooses among all inputs, and is added at the
+learning rate. Spark finds the bin edges and reduces each input to one byte; then the work is spread
+in one of two ways, which give the same trees:
+
+- By rows. Each level of a tree takes one pass, which all models share and which also measures their
+  errors. Executors add up the histograms and choose the splits.
+- By model, when the binned rows are within ``spark.courtform.boostTaskBytes``. Thousands of passes
+  would then cost far more to schedule than to compute, so each model gets a task and a copy.
 """
 
 import math
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtform.errors import NoTrainingRows
-from courtform.models.binned import MISSING_BIN, BinnedExamples, Chunk, Sums
+from courtform.models.binned import BinnedExamples, Chunk, bin_edges, to_bins
 from courtform.models.boosted_model import BoostedModel
+from courtform.models.histograms import Grid
 from courtform.models.settings import BoostSettings
-from courtform.models.trees import GrowingTree, HistogramRequest, is_leaf, outputs
+from courtform.models.trees import NODE, GrowingTree, step_down, with_real_thresholds
 
-# The nodes of each tree of a batch, by model.
-Grown = dict[int, list[np.ndarray]]
+TASK_BYTES_SETTING = "spark.courtform.boostTaskBytes"
+DEFAULT_TASK_BYTES = 128 << 20
 
 
 def fit_boosted(
     examples: DataFrame, input_names: Sequence[str], settings: Sequence[BoostSettings]
 ) -> list[BoostedModel]:
-    """Fit one model per settings, all in the same passes.
+    """Fit one model per settings, all on the same bins.
 
     ``examples`` has an array of ``inputs``, which may hold nulls, a ``label`` and a ``held_out``
     flag. Held-out rows only measure the error. The table is read three times, so checkpoint it if
     it is costly to compute.
     """
+    if len({each.n_bins for each in settings}) != 1:
+        raise ValueError("models that are fitted together need the same number of bins")
     examples = examples.select(
         "held_out", F.col("inputs").cast("array<float>"), F.col("label").cast("double")
     )
-    by_split = examples.groupBy("held_out").agg(F.count("*"), F.avg("label"), F.var_pop("label"))
-    splits = {held_out: statistics for held_out, *statistics in by_split.collect()}
+    statistics = F.count("*"), F.avg("label"), F.var_pop("label"), F.max("label") - F.min("label")
+    by_split = examples.groupBy("held_out").agg(*statistics).collect()
+    splits = {held_out: values for held_out, *values in by_split}
     if False not in splits:
         raise NoTrainingRows
-    sizes, means, variances = np.array([splits[False], splits.get(True, (0, 0, 0))]).T
-    errors = sizes * (variances + (means - means[0]) ** 2)
-    fits = [_Fit(each, list(input_names), means[0], sizes, errors) for each in settings]
-
-    with BinnedExamples(examples, sizes.sum(), len(input_names), means[0], len(fits)) as table:
-        running = dict(enumerate(fits))
-        while running:
-            batches = {model: fit.new_batch() for model, fit in running.items()}
-            grown = _grow(table, batches)
-            products = table.add_up(partial(_inner_products, grown), held_out=True)
-            scales = {
-                model: fit.add_batch(batches[model], products[model], table.cuts)
-                for model, fit in running.items()
-            }
-            running = {model: fit for model, fit in running.items() if not fit.is_over()}
-            if running:
-                table.subtract(partial(_predictions, grown, scales))
-    return [fit.model() for fit in fits]
+    sizes, means, variances, ranges = np.array([splits[False], splits.get(True, [0] * 4)]).T
+    base = float(means[0])
+    fits = [_Fit(each, sizes, sizes * (variances + (means - base) ** 2)) for each in settings]
+
+    grid = Grid.for_labels(len(input_names), settings[0].n_bins, ranges[0])
+    edges = bin_edges(examples.where("NOT held_out"), grid.width, grid.n_bins)
+    rows = to_bins(examples, edges, base, len(fits))
+    task_bytes = int(rows.sparkSession.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
+    if sizes.sum() * (grid.width + 8 * len(fits)) <= task_bytes:
+        _fit_by_model(rows, grid, fits)
+    else:
+        with BinnedExamples(rows, sizes.sum(), grid) as table:
+            _fit_by_rows(table, fits)
+    return [fit.model(list(input_names), base, edges) for fit in fits]
 
 
 class _Fit:
     """One model's trees so far. Pairs of numbers stand for the training and the held-out rows."""
 
-    def __init__(
-        self,
-        settings: BoostSettings,
-        input_names: list[str],
-        base: float,
-        sizes: np.ndarray,
-        squared_errors: np.ndarray,
-    ):
-        self.settings, self.input_names, self.base, self.sizes = settings, input_names, base, sizes
-        self.random = np.random.default_rng(settings.seed)
+    def __init__(self, settings: BoostSettings, sizes: np.ndarray, squared_errors: np.ndarray):
+        self.settings, self.sizes = settings, sizes
         self.trees, self.squared_errors, self.best_round = [], [squared_errors], 0
         self.stops_early = settings.patience is not None and sizes[1] > 0
 
@@ -84,97 +78,88 @@ class _Fit:
         out_of_patience = self.stops_early and since_best >= self.settings.patience
         return out_of_patience or len(self.trees) == self.settings.max_rounds
 
-    def new_batch(self) -> list[GrowingTree]:
-        settings, width = self.settings, len(self.input_names)
-        n_inputs = min(width, settings.inputs_per_tree or math.ceil(math.sqrt(width)))
-        min_leaf_rows = max(settings.min_leaf_rows, self.sizes[0] / settings.max_leaves)
-        return [
-            GrowingTree(
-                np.sort(self.random.choice(width, n_inputs, replace=False)),
-                settings.max_depth,
-                min_leaf_rows,
-                settings.alpha,
-                settings.l2,
-            )
-            for _ in range(min(settings.batch_size, settings.max_rounds - len(self.trees)))
-        ]
-
-    def add_batch(
-        self, batch: list[GrowingTree], products: np.ndarray, cuts: np.ndarray
-    ) -> np.ndarray:
-        """Add the trees one by one until the fit is over, and return the scale given to each."""
-        products = products.reshape(2, len(batch), len(batch) + 1)
-        scales = np.zeros(len(batch))
-        for index, tree in enumerate(batch):
-            with_residuals = products[:, index, -1] - products[:, index, :-1] @ scales
-            with_itself = products[:, index, index]
-            scale = scales[index] = self._line_search(tree, with_residuals[0], with_itself[0])
-            change = scale * (scale * with_itself - 2 * with_residuals)
-            self.squared_errors.append(np.maximum(self.squared_errors[-1] + change, 0))
-            self.trees.append(tree.finished(cuts, scale))
-            if not self.stops_early or self._rmse(-1, 1) < self._rmse(self.best_round, 1):
-                self.best_round = len(self.trees)
-            if self.is_over():
-                break
-        return scales
-
-    def model(self) -> BoostedModel:
+    def add(self, nodes: np.ndarray, squared_errors: Sequence[float]) -> None:
+        """Record a tree and the errors after it. One without a split changes no error."""
+        self.trees.append(nodes)
+        self.squared_errors.append(squared_errors if len(nodes) > 1 else self.squared_errors[-1])
+        if not self.stops_early or self._rmse(-1, 1) < self._rmse(self.best_round, 1):
+            self.best_round = len(self.trees)
+
+    def model(self, input_names: list[str], base: float, edges: np.ndarray) -> BoostedModel:
         steps = range(len(self.squared_errors))
         return BoostedModel(
             settings=self.settings,
-            input_names=self.input_names,
-            base=float(self.base),
-            trees=self.trees[: self.best_round],
+            input_names=input_names,
+            base=base,
+            trees=[with_real_thresholds(nodes, edges) for nodes in self.trees[: self.best_round]],
             n_train=int(self.sizes[0]),
             n_heldout=int(self.sizes[1]),
             train_rmse=[self._rmse(step, 0) for step in steps],
             heldout_rmse=[self._rmse(step, 1) for step in steps],
         )
 
-    def _line_search(self, tree: GrowingTree, with_residuals: float, with_itself: float) -> float:
-        """The learning rate times the penalized optimum, which is 1 for a batch's first tree."""
-        leaves = tree.nodes["value"][is_leaf(tree.nodes)]
-        if not leaves.any():
-            return 0.0
-        slope = with_residuals - tree.alpha * np.abs(leaves).sum()
-        optimum = slope / (with_itself + tree.l2 * leaves @ leaves)
-        return self.settings.learning_rate * min(max(optimum, 0.0), 1.0)
-
     def _rmse(self, step: int, split: int) -> float | None:
         size = self.sizes[split]
         return math.sqrt(self.squared_errors[step][split] / size) if size else None
 
 
-def _grow(table: BinnedExamples, batches: dict[int, list[GrowingTree]]) -> Grown:
-    """Grow every model's batch of trees, with one pass over the training rows per level."""
-    growing = [(model, tree) for model, batch in batches.items() for tree in batch]
+def _fit_by_rows(table: BinnedExamples, fits: Sequence[_Fit]) -> None:
+    """Give every model's tree a level per pass. The pass after a tree's last tells its errors."""
+    growing, finished = {model: GrowingTree(fit.settings) for model, fit in enumerate(fits)}, {}
     while growing:
-        requests = [(model, tree.request()) for model, tree in growing]
-        for key, histogram in table.add_up(partial(_histograms, requests), held_out=False).items():
-            growing[key][1].split(histogram)
-        growing = [(model, tree) for model, tree in growing if tree.request()]
-    return {model: [tree.nodes for tree in batch] for model, batch in batches.items()}
-
-
-def _histograms(requests: list[tuple[int, HistogramRequest]], chunk: Chunk) -> Sums:
-    for key, (model, request) in enumerate(requests):
-        yield key, request.measure(chunk.bins, chunk.residuals[model], MISSING_BIN)
-
-
-def _inner_products(grown: Grown, chunk: Chunk) -> Sums:
-    """Per model and split, each tree's output times every tree's output and the residuals."""
-    for model, trees in grown.items():
-        lines = np.vstack([_outputs(trees, chunk), chunk.residuals[model]])
-        splits = lines[:, ~chunk.held_out], lines[:, chunk.held_out]
-        yield model, np.array([split[:-1] @ split.T for split in splits])
-
-
-def _predictions(grown: Grown, scales: dict[int, np.ndarray], chunk: Chunk) -> np.ndarray:
-    predictions = np.zeros_like(chunk.residuals)
-    for model, trees in grown.items():
-        predictions[model] = scales[model] @ _outputs(trees, chunk)
-    return predictions
-
-
-def _outputs(trees: list[np.ndarray], chunk: Chunk) -> np.ndarray:
-    return np.array([outputs(nodes, chunk.bins, MISSING_BIN) for nodes in trees])
+        for model, (squared_errors, splits) in table.measure(growing).items():
+            fit, tree = fits[model], growing[model]
+            if model in finished:
+                fit.add(finished.pop(model), squared_errors)
+            if fit.is_over():
+                del growing[model]
+                continue
+            tree.grow(splits)
+            if not tree.open_leaves:
+                table.subtract(model, tree.nodes)
+                finished[model], growing[model] = tree.nodes, GrowingTree(fit.settings)
+
+
+def _fit_by_model(rows: DataFrame, grid: Grid, fits: Sequence[_Fit]) -> None:
+    def boost(table: pa.Table) -> pa.Table:
+        model, chunk = table["model"][0].as_py(), Chunk.of(_one_batch(table), grid.width)
+        fit, rounds = fits[model], []
+        while not fit.is_over():
+            nodes = _add_tree(chunk, model, grid, fit.settings)
+            errors = chunk.squared_errors(model)
+            fit.add(nodes, errors)
+            rounds.append((model, len(rounds), nodes.tobytes(), errors))
+        return pa.table(list(map(list, zip(*rounds))), ["model", "step", "nodes", "errors"])
+
+    copies = rows.withColumn("model", F.explode(F.lit(list(range(len(fits))))))
+    by_model = copies.repartitionById(len(fits), "model").groupBy("model")
+    rounds = by_model.applyInArrow(boost, "model long, step long, nodes binary, errors array<double>")
+    for model, _, nodes, errors in sorted(rounds.collect()):
+        fits[model].add(np.frombuffer(nodes, NODE), errors)
+
+
+def _add_tree(chunk: Chunk, model: int, grid: Grid, settings: BoostSettings) -> np.ndarray:
+    """Grow a tree on one chunk and take it off the model's residuals.
+
+    Of two siblings only the smaller is measured; the other is what remains of their parent.
+    """
+    tree, residuals = GrowingTree(settings), chunk.residuals[model]
+    at = np.zeros(len(residuals), np.intp)
+    histograms = {0: grid.histogram(chunk.bins, residuals, np.flatnonzero(~chunk.held_out))}
+    while parents := tree.open_leaves:
+        tree.grow([grid.best_split(histograms[leaf], settings) for leaf in parents])
+        at = step_down(tree.nodes, chunk.bins, grid.missing, at)
+        rows, still_open = chunk.training_rows(at, len(tree.nodes)), set(tree.open_leaves)
+        for parent, left in zip(parents, tree.nodes["left"][parents].tolist()):
+            whole = histograms.pop(parent)
+            if still_open & {left, left + 1}:
+                smaller, larger = sorted([left, left + 1], key=lambda node: len(rows[node]))
+                histograms[smaller] = grid.histogram(chunk.bins, residuals, rows[smaller])
+                histograms[larger] = np.subtract(whole, histograms[smaller], out=whole)
+    residuals -= tree.nodes["value"][at]
+    return tree.nodes
+
+
+def _one_batch(table: pa.Table) -> pa.RecordBatch:
+    (batch,) = table.combine_chunks().to_batches()
+    return batch

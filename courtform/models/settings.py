@@ -1,6 +1,5 @@
 """The settings of a boosted model, and random draws of them."""
 
-import math
 import random
 from dataclasses import dataclass
 from itertools import product
@@ -10,8 +9,8 @@ DEPTHS = range(4, 11)
 TREE_COUNTS = range(700, 1501)
 THOUSANDTHS = range(5, 20)
 
-# By default a batch holds as many trees as add up to this much learning rate.
-BATCH_STEP = 1.0
+# A bin number, or the one after the last for a missing value, takes one byte.
+MAX_BINS = 255
 
 
 @dataclass(frozen=True)
@@ -20,9 +19,7 @@ class BoostSettings:
 
     ``alpha`` and ``l2`` penalize leaf values. With a ``patience``, fitting stops after that many
     trees without a lower held-out error, and the model keeps the trees up to its best. A leaf needs
-    ``min_leaf_rows`` rows and one ``max_leaves``-th of all rows. Each tree chooses among
-    ``inputs_per_tree`` random inputs, by default the square root of their number. ``batch_trees``
-    trees are grown in the same passes over the data; 1 is classical boosting.
+    ``min_leaf_rows`` rows. Each input is cut at its training quantiles into ``n_bins`` bins.
     """
 
     max_depth: int
@@ -32,22 +29,15 @@ class BoostSettings:
     l2: float = 1.0
     patience: int | None = None
     min_leaf_rows: int = 20
-    max_leaves: int = 32
-    inputs_per_tree: int | None = None
-    batch_trees: int | None = None
-    seed: int = 0
+    n_bins: int = 32
 
     def __post_init__(self):
-        if min(self.max_depth, self.max_rounds, self.min_leaf_rows, self.batch_size) < 1:
+        if min(self.max_depth, self.max_rounds, self.min_leaf_rows) < 1:
             raise ValueError(f"depth, tree counts and leaf size must be at least 1: {self}")
         if not 0 < self.learning_rate <= 1 or self.alpha < 0 or self.l2 <= 0:
             raise ValueError(f"the rate must be in (0, 1], alpha >= 0 and l2 > 0: {self}")
-
-    @property
-    def batch_size(self) -> int:
-        if self.batch_trees is None and self.learning_rate > 0:
-            return math.ceil(BATCH_STEP / self.learning_rate)
-        return self.batch_trees or 0
+        if not 2 <= self.n_bins <= MAX_BINS:
+            raise ValueError(f"there must be 2 to {MAX_BINS} bins: {self}")
 
 
 def draw_settings(count: int, seed: int, patience: int | None = 50) -> list[BoostSettings]:
@@ -63,7 +53,6 @@ def draw_settings(count: int, seed: int, patience: int | None = 50) -> list[Boos
             learning_rate=rate / 1000,
             alpha=alpha / 1000,
             patience=patience,
-            seed=draws.getrandbits(31),
         )
         for depth, rate, alpha in draws.sample(grid, count)
     ]

@@ -18,6 +18,9 @@ from courtform.session import checkpoint
 # Up to this many cells are collected once. Beyond it, each stump takes one aggregation over them.
 MAX_COLLECTED_CELLS = 200_000
 
+# That aggregation returns a row per input and value. More than this are not a few integer inputs.
+MAX_THRESHOLDS = 1_000_000
+
 # Splits whose gains differ by less than this share are tied.
 TIE = 1e-12
 
@@ -112,7 +115,9 @@ def _from_aggregation(cells: DataFrame, inputs: Sequence[str], base: float) -> R
             .groupBy("input", "value")
             .agg(F.sum("n"), F.sum("remaining"))
         )
-        rows = sorted(sums.collect())
+        rows = sorted(sums.take(MAX_THRESHOLDS + 1))
+        if len(rows) > MAX_THRESHOLDS:
+            raise ValueError(f"the inputs take over {MAX_THRESHOLDS} values; use binned trees")
         return {name: np.array([row[1:] for row in rows if row.input == name]).T for name in inputs}
 
     return residuals

@@ -1,15 +1,17 @@
-"""One regression tree: growing it from histograms, and sending rows down it.
+"""One regression tree: growing it level by level, and sending rows down it.
 
 A tree is an array of nodes with the root first. A row goes to the right child, which follows the
 left one, if its value is above the threshold; a missing value goes where the node says. Inputs are
 compared in single precision.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
+from courtform.models.settings import BoostSettings
+
 NODE = np.dtype(
     [
         ("input", np.int32),
@@ -24,6 +26,19 @@ NODE = np.dtype(
 )
 
 
+class Split(NamedTuple):
+    """A leaf's best split, with the number of rows and the sum of residuals on either side."""
+
+    input: int
+    last_left_bin: int
+    missing_left: bool
+    gain: float
+    left_rows: float
+    left_sum: float
+    right_rows: float
+    right_sum: float
+
+
 def soft_threshold(total: np.ndarray, penalty: float) -> np.ndarray:
     """Move ``total`` towards 0 by ``penalty``, which is what an L1 penalty does to an optimum."""
     return np.sign(total) * np.maximum(np.abs(total) - penalty, 0)
@@ -34,147 +49,73 @@ def is_leaf(nodes: np.ndarray) -> np.ndarray:
     return nodes["left"] == np.arange(len(nodes))
 
 
-def visits(nodes: np.ndarray, columns: np.ndarray, missing: float) -> np.ndarray:
-    """Which rows pass through each node, one line per node. ``columns`` has a line per input.
+def step_down(nodes: np.ndarray, rows: np.ndarray, missing: float, at: np.ndarray) -> np.ndarray:
+    """Move each row from its node ``at`` to a child, or leave it in its leaf.
 
-    ``missing`` is the code for no value and sorts above all values. Testing whole columns is many
-    times faster in NumPy than following each row's own path.
+    ``rows`` has a column per input. ``missing`` is the code for no value, above all values.
     """
-    inner = np.flatnonzero(~is_leaf(nodes))
-    tested = columns[nodes["input"][inner]]
-    goes_right = tested > nodes["threshold"][inner, None].astype(columns.dtype)
-    for test in np.flatnonzero(nodes["missing_left"][inner]):
-        goes_right[test] &= tested[test] != missing
-
-    passes = np.ones((len(nodes), columns.shape[1]), bool)
-    for parent, left, right in zip(inner.tolist(), nodes["left"][inner].tolist(), goes_right):
-        np.logical_and(passes[parent], right, out=passes[left + 1])
-        np.logical_xor(passes[parent], passes[left + 1], out=passes[left])
-    return passes
+    values = rows[np.arange(len(rows)), nodes["input"][at]]
+    stays_left = is_leaf(nodes)[at] | (nodes["missing_left"][at] & (values == missing))
+    return nodes["left"][at] + ((values > nodes["threshold"][at]) & ~stays_left)
 
 
-def outputs(nodes: np.ndarray, columns: np.ndarray, missing: float) -> np.ndarray:
-    """The value of each row's leaf, which is the last node that it visits."""
-    numbers = np.arange(len(nodes), dtype=np.min_scalar_type(len(nodes)))
-    leaves = (visits(nodes, columns, missing).view(np.uint8) * numbers[:, None]).max(axis=0)
-    return nodes["value"].take(leaves)
+def descent(nodes: np.ndarray, rows: np.ndarray, missing: float) -> Iterator[np.ndarray]:
+    """Each row's node at the root and at every level below, until all are in leaves."""
+    at, leaves = np.zeros(len(rows), np.intp), is_leaf(nodes)
+    yield at
+    while not leaves[at].all():
+        at = step_down(nodes, rows, missing, at)
+        yield at
 
 
-def _new_leaves(first: int, count: int) -> np.ndarray:
-    leaves = np.zeros(count, NODE)
-    leaves["left"] = first + np.arange(count)
-    return leaves
+def leaves_of(nodes: np.ndarray, rows: np.ndarray, missing: float) -> np.ndarray:
+    """Each row's leaf."""
+    *_, last = descent(nodes, rows, missing)
+    return last
 
 
-class HistogramRequest(NamedTuple):
-    """Which leaves of a tree to measure, and on which inputs. This is all that tasks receive."""
+def outputs(nodes: np.ndarray, rows: np.ndarray, missing: float) -> np.ndarray:
+    """The value of each row's leaf."""
+    return nodes["value"][leaves_of(nodes, rows, missing)]
 
-    nodes: np.ndarray
-    leaves: np.ndarray
-    inputs: np.ndarray
 
-    def measure(self, bins: np.ndarray, residuals: np.ndarray, missing: int) -> np.ndarray:
-        """Row counts and residual sums by leaf, input and bin, for some of the rows."""
-        members = np.flatnonzero(visits(self.nodes, bins, missing)[self.leaves])
-        slots = members // len(residuals)
-        rows = members - slots * len(residuals)
-
-        per_leaf = len(self.inputs) * (missing + 1)
-        cells = slots * per_leaf + np.arange(0, per_leaf, missing + 1)[:, None]
-        cells += bins[self.inputs].take(rows, axis=1)
-        weights = np.tile(residuals[rows], len(self.inputs))
-        size = len(self.leaves) * per_leaf
-        return np.array([np.bincount(cells.ravel(), each, size) for each in (None, weights)])
+def with_real_thresholds(nodes: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """A tree grown on bins, made fit for raw inputs. Inner nodes get their rows' mean value."""
+    nodes = nodes.copy()
+    inner = np.flatnonzero(~is_leaf(nodes))
+    nodes["threshold"][inner] = edges[nodes["input"][inner], nodes["threshold"][inner].astype(int)]
+    values, sizes = nodes["value"], nodes["n_rows"]
+    for parent, left in zip(inner[::-1], nodes["left"][inner[::-1]]):
+        sizes[parent] = sizes[left] + sizes[left + 1]
+        values[parent] = values[left : left + 2] @ sizes[left : left + 2] / sizes[parent]
+    return nodes
 
 
-@dataclass
 class GrowingTree:
-    """A tree over binned inputs that gains one level from each histogram it asks for.
+    """A tree whose thresholds are bin numbers, and whose ``open_leaves`` may still be split.
 
-    A leaf with ``n`` rows whose residuals add up to ``G`` is worth ``soft_threshold(G, alpha) /
-    (n + l2)`` (Chen and Guestrin, 2016). Of two new siblings only the smaller is measured; the
-    other is what remains of their parent. Until :meth:`finished`, thresholds are bin numbers.
+    A leaf with ``n`` rows whose residuals add up to ``G`` is worth the learning rate times
+    ``soft_threshold(G, alpha) / (n + l2)`` (Chen and Guestrin, 2016).
     """
 
-    inputs: np.ndarray
-    levels_left: int
-    min_leaf_rows: float
-    alpha: float
-    l2: float
-
-    def __post_init__(self):
-        self.nodes = _new_leaves(0, 1)
-        self._measured, self._siblings, self._parents = np.array([0]), np.array([], int), None
-
-    def request(self) -> HistogramRequest | None:
-        """What :meth:`split` needs next, or ``None`` once the tree is grown."""
-        if self.levels_left and len(self._measured):
-            return HistogramRequest(self.nodes, self._measured, self.inputs)
-        return None
-
-    def split(self, histogram: np.ndarray) -> None:
-        """Split the newest leaves where that gains most, given the request's sum over all rows."""
-        histogram = histogram.reshape(2, len(self._measured), len(self.inputs), -1)
-        if len(self._siblings):
-            histogram = np.concatenate([histogram, self._parents - histogram], axis=1)
-        leaves = np.concatenate([self._measured, self._siblings])
-        splits, sides = self._best_splits(histogram)
-        gaining = np.flatnonzero(splits["gain"] > 0)
-        n_rows, residuals = sides[:, gaining]
-
-        first_children = len(self.nodes) + 2 * np.arange(len(gaining))
-        self.nodes["left"][leaves[gaining]] = first_children
-        for field, values in splits.items():
-            self.nodes[field][leaves[gaining]] = values[gaining]
-        children = _new_leaves(len(self.nodes), n_rows.size)
-        children["n_rows"] = n_rows.ravel()
-        children["value"] = (soft_threshold(residuals, self.alpha) / (n_rows + self.l2)).ravel()
-        self.nodes = np.concatenate([self.nodes, children], dtype=NODE)
-
-        going_on = n_rows.max(axis=1) >= 2 * self.min_leaf_rows
-        smaller = n_rows.argmin(axis=1)
-        self._measured = (first_children + smaller)[going_on]
-        self._siblings = (first_children + 1 - smaller)[going_on]
-        self._parents = histogram[:, gaining[going_on]]
-        self.levels_left -= 1
-
-    def finished(self, cuts: np.ndarray, scale: float) -> np.ndarray:
-        """The nodes with real thresholds and scaled values; inner nodes get their rows' mean."""
-        nodes = self.nodes.copy()
-        nodes["value"] *= scale
-        nodes["gain"] *= scale
-        inner = np.flatnonzero(~is_leaf(nodes))
-        bins = nodes["threshold"][inner].astype(int)
-        nodes["threshold"][inner] = cuts[nodes["input"][inner], bins]
-        values, sizes = nodes["value"], nodes["n_rows"]
-        for parent, left in zip(inner[::-1], nodes["left"][inner[::-1]]):
-            sizes[parent] = sizes[left] + sizes[left + 1]
-            values[parent] = values[left : left + 2] @ sizes[left : left + 2] / sizes[parent]
-        return nodes
-
-    def _best_splits(self, histogram: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
-        """Each leaf's best split as node fields, and the size and residual sum of its two sides."""
-        n_leaves = histogram.shape[1]
-        below, missing = histogram[..., :-1].cumsum(axis=-1), histogram[..., -1:]
-        whole = histogram[:, :, 0].sum(axis=-1)
-
-        # Missing values are tried on the right and, for inputs that have any, also on the left.
-        with_gaps = np.flatnonzero(missing[0].any(axis=(0, 2)))
-        left = np.concatenate([below, below[:, :, with_gaps] + missing[:, :, with_gaps]], axis=2)
-        left = left.reshape(2, n_leaves, -1)
-        right = whole[..., None] - left
-        scores = self._score(left) + self._score(right)
-        scores *= np.minimum(left[0], right[0]) >= self.min_leaf_rows
-
-        each, best = np.arange(n_leaves), scores.argmax(axis=1)
-        option, threshold = np.divmod(best, below.shape[-1])
-        splits = {
-            "input": np.concatenate([self.inputs, self.inputs[with_gaps]])[option],
-            "threshold": threshold,
-            "missing_left": option >= len(self.inputs),
-            "gain": scores[each, best] - self._score(whole),
-        }
-        return splits, np.stack([left[:, each, best], right[:, each, best]], axis=-1)
-
-    def _score(self, totals: np.ndarray) -> np.ndarray:
-        return np.maximum(np.abs(totals[1]) - self.alpha, 0) ** 2 / (totals[0] + self.l2)
+    def __init__(self, settings: BoostSettings):
+        self.settings, self.depth = settings, 0
+        self.nodes, self.open_leaves = np.zeros(1, NODE), [0]
+
+    def grow(self, splits: Sequence[Split]) -> None:
+        """Add a level, given the best split of each open leaf. Those that gain nothing are left."""
+        settings, children, first = self.settings, [], len(self.nodes)
+        for leaf, split in zip(self.open_leaves, splits, strict=True):
+            if split.gain > 0:
+                test = split.input, split.last_left_bin, split.missing_left
+                self.nodes[leaf] = (*test, first + len(children), 0, 0, split.gain)
+                children += [(split.left_rows, split.left_sum), (split.right_rows, split.right_sum)]
+
+        sizes, sums = np.reshape(children, (-1, 2)).T
+        leaves = np.zeros(len(children), NODE)
+        leaves["left"], leaves["n_rows"] = first + np.arange(len(children)), sizes
+        optimum = soft_threshold(sums, settings.alpha) / (sizes + settings.l2)
+        leaves["value"] = settings.learning_rate * optimum
+        self.nodes, self.depth = np.concatenate([self.nodes, leaves], dtype=NODE), self.depth + 1
+        is_open = (sizes >= 2 * settings.min_leaf_rows) & (self.depth < settings.max_depth)
+        self.open_leaves = leaves["left"][is_open].tolist()
