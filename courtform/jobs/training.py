@@ -1,7 +1,6 @@
 """Fitting, saving and applying the spread models."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +10,7 @@ from courtform.functions.columns import is_held_out, packed, winner
 from courtform.functions.metrics import error_metrics
 from courtform.models.boosted_model import BoostedModel, predictions
 from courtform.models.boosting import fit_boosted
-from courtform.models.settings import BoostSettings, draw_settings
+from courtform.models.settings import COMPACT, draw_settings
 from courtform.operators.features import FeatureSpec, build_features
 from courtform.operators.keyed import stack
 from courtform.operators.matchups import PARTS, build_matchups, column_names
@@ -26,9 +25,6 @@ GAME_DETAILS = ["GAME_DATE", HOME_TEAM, AWAY_TEAM, "spread"]
 # A game's own ratios would give its result away, so models see those of the game before.
 MODEL_SPEC = FeatureSpec(ratios="lagged")
 
-# A small model that comes close to the full ensemble in a fraction of the passes.
-COMPACT = BoostSettings(max_depth=3, max_rounds=120, learning_rate=0.04, alpha=0.01, batch_trees=40)
-
 
 def input_names(spec: FeatureSpec = MODEL_SPEC) -> list[str]:
     """The names of an example's ``inputs``. Ids and scores are never among them."""
@@ -63,15 +59,16 @@ def load_examples(
 
 
 def fit_compact(train: DataFrame, seed: int, spec: FeatureSpec = MODEL_SPEC) -> BoostedModel:
-    """Fit the compact model on all of the given examples."""
-    train = train.withColumn("held_out", F.lit(False))
-    return fit_boosted(train, input_names(spec), [replace(COMPACT, seed=seed)])[0]
+    """Fit one compact model with drawn settings on all of the given examples."""
+    return fit_compact_ensemble(train, seed, spec, n_models=1)[0]
 
 
-def fit_compact_ensemble(train: DataFrame, seed: int) -> list[BoostedModel]:
-    """Fit five compact models, of depths 1 to 5, on all of the given examples."""
-    settings = [replace(COMPACT, max_depth=depth, seed=seed + depth) for depth in range(1, 6)]
-    return fit_boosted(train.withColumn("held_out", F.lit(False)), input_names(), settings)
+def fit_compact_ensemble(
+    train: DataFrame, seed: int, spec: FeatureSpec = MODEL_SPEC, n_models: int = 5
+) -> list[BoostedModel]:
+    """Fit compact models with differing, drawn settings on all of the given examples."""
+    train = train.withColumn("held_out", F.lit(False))
+    return fit_boosted(train, input_names(spec), draw_settings(n_models, seed, COMPACT))
 
 
 def train_ensemble(

@@ -4,7 +4,6 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from courtform.functions.arrays import to_arrays, to_matrix
 from courtform.functions.columns import number_list
-from courtform.models.histograms import Grid, members
+from courtform.models.histograms import Chunk, Grid
 from courtform.models.trees import GrowingTree, Split, leaves_of, outputs
 from courtform.session import checkpoint
 
@@ -33,30 +32,6 @@ TREES_PER_CHECKPOINT = 25
 ERRORS = -1
 
 
-class Chunk(NamedTuple):
-    """Some rows inside a task. ``bins`` has a column per input, ``residuals`` a line per model."""
-
-    bins: np.ndarray
-    residuals: np.ndarray
-    held_out: np.ndarray
-
-    @classmethod
-    def of(cls, batch: pa.RecordBatch, width: int) -> "Chunk":
-        rows = batch["bins"].cast(pa.binary(width))
-        bins = np.frombuffer(rows.buffers()[1], np.uint8, len(rows) * width, rows.offset * width)
-        residuals = batch["residuals"].flatten().to_numpy().reshape(len(rows), -1).T.copy()
-        held_out = batch["held_out"].to_numpy(zero_copy_only=False)
-        return cls(bins.reshape(-1, width), residuals, held_out)
-
-    def squared_errors(self, model: int) -> np.ndarray:
-        """One model's sums over the training and over the held-out rows."""
-        return np.bincount(self.held_out, self.residuals[model] ** 2, 2)
-
-    def training_rows(self, at: np.ndarray, n_nodes: int) -> list[np.ndarray]:
-        """The training rows in each node of a tree, given each row's node."""
-        return members(np.where(self.held_out, n_nodes, at), n_nodes + 1)[:-1]
-
-
 def bin_edges(train: DataFrame, width: int, n_bins: int) -> np.ndarray:
     """The upper end of each input's bins: its quantiles by a mergeable sketch of all rows.
 
@@ -92,6 +67,15 @@ def to_bins(examples: DataFrame, edges: np.ndarray, base: float, n_models: int)
     return examples.select("held_out", "inputs", "label").mapInArrow(convert, SCHEMA)
 
 
+def as_chunk(batch: pa.RecordBatch, grid: Grid) -> Chunk:
+    """A batch of the rows that :func:`to_bins` makes, with residuals that may be changed."""
+    rows, width = batch["bins"].cast(pa.binary(grid.width)), grid.width
+    bins = np.frombuffer(rows.buffers()[1], np.uint8, len(rows) * width, rows.offset * width)
+    residuals = batch["residuals"].flatten().to_numpy().reshape(len(rows), -1).T.copy()
+    held_out = batch["held_out"].to_numpy(zero_copy_only=False)
+    return Chunk(bins.reshape(-1, width), residuals, held_out, grid)
+
+
 class BinnedExamples:
     """Binned rows, cached for many passes. Use it as a context manager, which releases the cache.
 
@@ -111,7 +95,7 @@ class BinnedExamples:
     def __exit__(self, *_) -> None:
         self._rows.unpersist()
 
-    def measure(self, trees: Mapping[int, GrowingTree]) -> dict[int, tuple[np.ndarray, list[Split]]]:
+    def measure(self, trees: Mapping[int, GrowingTree]) -> dict[int, tuple[np.ndarray, list]]:
         """By model, the squared errors so far and the best split of each of its tree's open leaves.
 
         Histograms are added up within tasks and then by leaf on the executors, where the split is
@@ -154,7 +138,7 @@ class BinnedExamples:
 
 
 def _current(batch: pa.RecordBatch, grid: Grid, latest: Mapping[int, Sequence]) -> Chunk:
-    chunk = Chunk.of(batch, grid.width)
+    chunk = as_chunk(batch, grid)
     for model, trees in latest.items():
         for nodes in trees:
             chunk.residuals[model] -= outputs(nodes, chunk.bins, grid.missing)
@@ -175,7 +159,7 @@ def _add_up(
             at = leaves_of(tree.nodes, chunk.bins, grid.missing)
             rows = chunk.training_rows(at, len(tree.nodes))
             for leaf in tree.open_leaves:
-                totals[model, leaf] += grid.histogram(chunk.bins, chunk.residuals[model], rows[leaf])
+                totals[model, leaf] += chunk.histogram(model, rows[leaf])
     for (model, node), total in totals.items():
         yield _sums_batch(model, node, total)
 
@@ -186,4 +170,5 @@ def _sums_batch(model: int, node: int, values: Sequence) -> pa.RecordBatch:
 
 
 def _as_batch(held_out: pa.Array, bins: pa.Array, residuals: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"held_out": held_out, "bins": bins, "residuals": to_arrays(residuals.T)})
+    columns = [held_out, bins, to_arrays(residuals.T)]
+    return pa.record_batch(columns, ["held_out", "bins", "residuals"])

@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtform.errors import NoTrainingRows
-from courtform.models.binned import BinnedExamples, Chunk, bin_edges, to_bins
+from courtform.models.binned import BinnedExamples, as_chunk, bin_edges, to_bins
 from courtform.models.boosted_model import BoostedModel
-from courtform.models.histograms import Grid
+from courtform.models.histograms import Chunk, Grid
 from courtform.models.settings import BoostSettings
 from courtform.models.trees import NODE, GrowingTree, step_down, with_real_thresholds
 
@@ -122,10 +122,11 @@ def _fit_by_rows(table: BinnedExamples, fits: Sequence[_Fit]) -> None:
 
 def _fit_by_model(rows: DataFrame, grid: Grid, fits: Sequence[_Fit]) -> None:
     def boost(table: pa.Table) -> pa.Table:
-        model, chunk = table["model"][0].as_py(), Chunk.of(_one_batch(table), grid.width)
+        (batch,) = table.combine_chunks().to_batches()
+        model, chunk = batch["model"][0].as_py(), as_chunk(batch, grid)
         fit, rounds = fits[model], []
         while not fit.is_over():
-            nodes = _add_tree(chunk, model, grid, fit.settings)
+            nodes = _add_tree(chunk, model, fit.settings)
             errors = chunk.squared_errors(model)
             fit.add(nodes, errors)
             rounds.append((model, len(rounds), nodes.tobytes(), errors))
@@ -133,19 +134,18 @@ def _fit_by_model(rows: DataFrame, grid: Grid, fits: Sequence[_Fit]) -> None:
 
     copies = rows.withColumn("model", F.explode(F.lit(list(range(len(fits))))))
     by_model = copies.repartitionById(len(fits), "model").groupBy("model")
-    rounds = by_model.applyInArrow(boost, "model long, step long, nodes binary, errors array<double>")
-    for model, _, nodes, errors in sorted(rounds.collect()):
+    schema = "model long, step long, nodes binary, errors array<double>"
+    for model, _, nodes, errors in sorted(by_model.applyInArrow(boost, schema).collect()):
         fits[model].add(np.frombuffer(nodes, NODE), errors)
 
 
-def _add_tree(chunk: Chunk, model: int, grid: Grid, settings: BoostSettings) -> np.ndarray:
+def _add_tree(chunk: Chunk, model: int, settings: BoostSettings) -> np.ndarray:
     """Grow a tree on one chunk and take it off the model's residuals.
 
     Of two siblings only the smaller is measured; the other is what remains of their parent.
     """
-    tree, residuals = GrowingTree(settings), chunk.residuals[model]
-    at = np.zeros(len(residuals), np.intp)
-    histograms = {0: grid.histogram(chunk.bins, residuals, np.flatnonzero(~chunk.held_out))}
+    tree, grid, at = GrowingTree(settings), chunk.grid, np.zeros(len(chunk.bins), np.intp)
+    histograms = {0: chunk.histogram(model, np.flatnonzero(~chunk.held_out))}
     while parents := tree.open_leaves:
         tree.grow([grid.best_split(histograms[leaf], settings) for leaf in parents])
         at = step_down(tree.nodes, chunk.bins, grid.missing, at)
@@ -154,12 +154,7 @@ def _add_tree(chunk: Chunk, model: int, grid: Grid, settings: BoostSettings) ->
             whole = histograms.pop(parent)
             if still_open & {left, left + 1}:
                 smaller, larger = sorted([left, left + 1], key=lambda node: len(rows[node]))
-                histograms[smaller] = grid.histogram(chunk.bins, residuals, rows[smaller])
+                histograms[smaller] = chunk.histogram(model, rows[smaller])
                 histograms[larger] = np.subtract(whole, histograms[smaller], out=whole)
-    residuals -= tree.nodes["value"][at]
+    chunk.residuals[model] -= tree.nodes["value"][at]
     return tree.nodes
-
-
-def _one_batch(table: pa.Table) -> pa.RecordBatch:
-    (batch,) = table.combine_chunks().to_batches()
-    return batch

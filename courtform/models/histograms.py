@@ -1,22 +1,88 @@
 """Histograms of a leaf's residuals over binned inputs, and the best split that they allow.
 
-Residuals are counted in whole, tiny units. Their sums are then exact, so a model does not depend on
-how the rows are partitioned or in which order tasks finish.
+Residuals are counted in whole, tiny units. Their sums are then exact, so a tree does not depend on
+how the binned rows are partitioned or in which order tasks finish.
 """
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 
 from courtform.models.settings import BoostSettings
 from courtform.models.trees import Split
 
-# One addition per cell tallies both a row and its residual: each row weighs ONE_ROW plus its units.
-# Up to PACKED_ROWS of them, a double holds the sum exactly and the two parts cannot run together.
-MAX_UNITS = 2**31 - 1
-ONE_ROW = 2.0**42
-PACKED_ROWS = 1_024
+# One addition tallies both a row and its residual: each row weighs ONE_ROW plus its units. Up to
+# PACKED_ROWS of them, the sum fits a long and its two parts cannot run together.
+MAX_UNITS = 2**30 - 1
+ROW_BITS = 46
+ONE_ROW = 1 << ROW_BITS
+PACKED_ROWS = 1 << 15
+
+# So few rows at a time keep the cell numbers in the processor's cache.
+CACHED_ROWS = 32
+
+
+@dataclass(frozen=True)
+class Chunk:
+    """Some rows inside a task. ``bins`` has a column per input, ``residuals`` a line per model."""
+
+    bins: np.ndarray
+    residuals: np.ndarray
+    held_out: np.ndarray
+    grid: "Grid"
+
+    def squared_errors(self, model: int) -> np.ndarray:
+        """One model's sums over the training and over the held-out rows."""
+        return np.bincount(self.held_out, self.residuals[model] ** 2, 2)
+
+    def training_rows(self, at: np.ndarray, n_nodes: int) -> list[np.ndarray]:
+        """The training rows in each node of a tree, given each row's node."""
+        at = np.where(self.held_out, n_nodes, at).astype(np.min_scalar_type(n_nodes))
+        in_order, ends = np.argsort(at, kind="stable"), np.bincount(at, minlength=n_nodes).cumsum()
+        return [in_order[start:end] for start, end in pairwise([0, *ends[:n_nodes].tolist()])]
+
+    def histogram(self, model: int, rows: np.ndarray) -> np.ndarray:
+        """The histogram of some ``rows``. Those of other rows can be added to it or taken off."""
+        histogram = np.zeros(self.grid.shape)
+        for start in range(0, len(rows), PACKED_ROWS):
+            some = rows[start : start + PACKED_ROWS]
+            units = np.rint(self.residuals[model, some] / self.grid.unit)
+            weights = units.clip(-MAX_UNITS, MAX_UNITS).astype(np.int64) + ONE_ROW
+            tally = self._tally_in_pairs if len(some) > 3 * self.grid.n_bins**2 else self._tally
+            packed = tally(some, weights)
+            for below, own in pairwise(packed):
+                own += below
+            counts = (packed + ONE_ROW // 2) >> ROW_BITS
+            histogram[0] += counts
+            histogram[1] += (packed - (counts << ROW_BITS)) * self.grid.unit
+        return histogram
+
+    def _tally(self, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The rows' total weight in each bin of each input."""
+        totals, width = np.zeros(self.grid.shape[1:], np.int64), self.grid.width
+        inputs = np.arange(width, dtype=np.min_scalar_type(totals.size))
+        for start in range(0, len(rows), CACHED_ROWS):
+            some = slice(start, start + CACHED_ROWS)
+            cells = self.bins.take(rows[some], axis=0) * inputs.dtype.type(width) + inputs
+            np.add.at(totals.ravel(), cells.ravel(), weights[some].repeat(width))
+        return totals
+
+    def _tally_in_pairs(self, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The same with half the additions, as the margins of the joint table of two inputs."""
+        size = self.grid.n_bins + 1
+        joint = np.zeros((len(self._pairs), size, size), np.int64)
+        for table, cells in zip(joint.reshape(len(joint), -1), self._pairs):
+            np.add.at(table, cells.take(rows), weights)
+        return np.concatenate([joint[: self.grid.width // 2].sum(2), joint.sum(1)]).T.copy()
+
+    @cached_property
+    def _pairs(self) -> np.ndarray:
+        half, odd = divmod(self.grid.width, 2)
+        firsts = self.bins[:, : half + odd] * np.uint16(self.grid.n_bins + 1)
+        return (firsts + self.bins[:, half:]).T.copy()
 
 
 @dataclass(frozen=True)
@@ -44,22 +110,6 @@ class Grid:
     def shape(self) -> tuple[int, int, int]:
         return 2, self.n_bins + 1, self.width
 
-    def histogram(self, bins: np.ndarray, residuals: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """The histogram of some ``rows``. Those of other rows can be added to it or taken off."""
-        histogram = np.zeros(self.shape)
-        inputs = np.arange(self.width, dtype=np.min_scalar_type(histogram[0].size))
-        for start in range(0, len(rows), PACKED_ROWS):
-            some = rows[start : start + PACKED_ROWS]
-            weights = np.rint(residuals[some] / self.unit).clip(-MAX_UNITS, MAX_UNITS) + ONE_ROW
-            cells = bins.take(some, axis=0) * inputs.dtype.type(self.width) + inputs
-            packed = np.zeros(self.shape[1:])
-            np.add.at(packed.ravel(), cells.ravel(), weights.repeat(self.width))
-            packed = packed.cumsum(axis=0)
-            counts = np.rint(packed * (1 / ONE_ROW))
-            histogram[0] += counts
-            histogram[1] += (packed - counts * ONE_ROW) * self.unit
-        return histogram
-
     def best_split(self, histogram: np.ndarray, settings: BoostSettings) -> Split:
         """The split that gains most, of all thresholds of all inputs."""
 
@@ -67,24 +117,21 @@ class Grid:
             return np.maximum(np.abs(sides[1]) - settings.alpha, 0) ** 2 / (sides[0] + settings.l2)
 
         # Missing values are tried on the right and, for inputs that have any, also on the left.
-        whole, missing = histogram[:, -1, 0], histogram[:, -1:] - histogram[:, -2:-1]
+        whole, present = histogram[:, -1, 0], histogram[:, :-1]
+        missing = histogram[:, -1] - histogram[:, -2]
         with_gaps = np.flatnonzero(missing[0])
-        also_missing = histogram[:, :-1, with_gaps] + missing[:, :, with_gaps]
-        lefts = np.concatenate([histogram[:, :-1], also_missing], axis=2)
-        rights = whole[:, None, None] - lefts
-        scores = score(lefts.astype(np.float32)) + score(rights.astype(np.float32))
-        scores *= np.minimum(lefts[0], rights[0]) >= settings.min_leaf_rows
+        also_missing = present[:, :, with_gaps] + missing[:, None, with_gaps]
+        # Single precision is twice as fast, as long as it counts the rows exactly.
+        number = np.float32 if whole[0] < 2**24 else np.float64
+        lefts = np.concatenate([present, also_missing], axis=2, dtype=number)
+        rights = whole.astype(number)[:, None, None] - lefts
+        scores = score(lefts) + score(rights)
+        scores[np.minimum(lefts[0], rights[0]) < settings.min_leaf_rows] = 0
 
         last_bin, option = divmod(scores.argmax(), scores.shape[1])
-        left, right = lefts[:, last_bin, option], rights[:, last_bin, option]
-        gain = score(left) + score(right) - score(whole) if scores[last_bin, option] else 0
         missing_left = option >= self.width
         chosen = with_gaps[option - self.width] if missing_left else option
+        left = present[:, last_bin, chosen] + missing_left * missing[:, chosen]
+        right = whole - left
+        gain = score(left) + score(right) - score(whole) if scores[last_bin, option] else 0
         return Split(chosen, last_bin, missing_left, settings.learning_rate * gain, *left, *right)
-
-
-def members(at: np.ndarray, n_nodes: int) -> list[np.ndarray]:
-    """The rows in each node, given each row's node."""
-    in_order = np.argsort(at.astype(np.min_scalar_type(n_nodes)), kind="stable")
-    ends = np.bincount(at, minlength=n_nodes).cumsum().tolist()
-    return [in_order[start:end] for start, end in zip([0, *ends], ends)]

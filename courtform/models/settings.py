@@ -4,11 +4,6 @@ import random
 from dataclasses import dataclass
 from itertools import product
 
-# What the settings of an ensemble are drawn from. Rates and penalties are in thousandths.
-DEPTHS = range(4, 11)
-TREE_COUNTS = range(700, 1501)
-THOUSANDTHS = range(5, 20)
-
 # A bin number, or the one after the last for a missing value, takes one byte.
 MAX_BINS = 255
 
@@ -40,19 +35,36 @@ class BoostSettings:
             raise ValueError(f"there must be 2 to {MAX_BINS} bins: {self}")
 
 
-def draw_settings(count: int, seed: int, patience: int | None = 50) -> list[BoostSettings]:
+@dataclass(frozen=True)
+class Ranges:
+    """What settings are drawn from. Rates and penalties are in thousandths."""
+
+    depths: range
+    tree_counts: range
+    rates: range
+    penalties: range = range(5, 20)
+    patience: int | None = None
+
+
+FULL = Ranges(depths=range(4, 11), tree_counts=range(700, 1501), rates=range(5, 20), patience=50)
+
+# Small models that come close to the full ones in a fraction of the time.
+COMPACT = Ranges(depths=range(2, 4), tree_counts=range(80, 101), rates=range(50, 71))
+
+
+def draw_settings(count: int, seed: int, ranges: Ranges = FULL) -> list[BoostSettings]:
     """Uniform draws that differ in depth, rate or penalty. The same seed repeats them."""
-    if not 1 <= count <= len(DEPTHS) * len(THOUSANDTHS) ** 2:
+    grid = list(product(ranges.depths, ranges.rates, ranges.penalties))
+    if not 1 <= count <= len(grid):
         raise ValueError(f"cannot draw {count} different settings")
     draws = random.Random(seed)
-    grid = list(product(DEPTHS, THOUSANDTHS, THOUSANDTHS))
     return [
         BoostSettings(
             max_depth=depth,
-            max_rounds=draws.choice(TREE_COUNTS),
+            max_rounds=draws.choice(ranges.tree_counts),
             learning_rate=rate / 1000,
             alpha=alpha / 1000,
-            patience=patience,
+            patience=ranges.patience,
         )
         for depth, rate, alpha in draws.sample(grid, count)
     ]

@@ -6,16 +6,19 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from courtform.defaults import SEED
 from courtform.errors import NoTrainingRows
 from courtform.functions.arrays import to_arrays
 from courtform.models import binned, stumps
 from courtform.models.boosted_model import BoostedModel, contributions, prediction
-from courtform.models.boosting import fit_boosted
-from courtform.models.settings import BoostSettings, draw_settings
+from courtform.models.boosting import TASK_BYTES_SETTING, fit_boosted
+from courtform.models.settings import COMPACT, BoostSettings, draw_settings
 from courtform.models.trees import is_leaf
+from courtform.plans.spread_models import TRACED
 
 NAMES = ["a", "b", "c", "constant", "absent"]
 SETTINGS = BoostSettings(max_depth=4, max_rounds=200, learning_rate=0.2, alpha=0.5, patience=6)
+BY_ROWS = {TASK_BYTES_SETTING: 0}
 
 
 def as_examples(spark, inputs: np.ndarray, labels: np.ndarray, held_out: np.ndarray):
@@ -70,19 +73,46 @@ def plain_tree(inputs: np.ndarray, residuals: np.ndarray, depth: int, alpha: flo
     return outputs
 
 
-def test_batches_of_one_tree_are_classical_boosting(spark):
+def test_the_settings_of_the_queries_give_classical_boosting(spark):
     draws = np.random.default_rng(6)
-    inputs = draws.choice([0, 1, 2, 5, np.nan], size=(400, 3))
-    labels = np.nan_to_num(inputs) @ [3, -2, 1] + draws.normal(size=400)
-    expected = np.full(400, labels.mean())
-    for _ in range(3):
-        expected += 0.3 * plain_tree(inputs, labels - expected, 3, alpha=7)
-
-    examples = as_examples(spark, inputs, labels, np.zeros(400, bool))
-    settings = BoostSettings(3, 3, 0.3, alpha=7, inputs_per_tree=3, batch_trees=1)
-    (fitted,) = fit_boosted(examples, NAMES[:3], [settings])
-    assert values_of(examples, prediction(fitted)) == pytest.approx(expected)
-    assert fitted.heldout_rmse == [None] * 4
+    inputs = draws.choice([0, 1, 2, 5, np.nan], size=(3_500, 31))
+    labels = np.nan_to_num(inputs) @ draws.normal(size=31) + draws.normal(size=3_500)
+    examples = as_examples(spark, inputs, labels, np.zeros(3_500, bool))
+
+    in_use = [*draw_settings(5, SEED), *draw_settings(1, SEED, COMPACT), TRACED]
+    first_trees = [replace(each, max_rounds=3) for each in in_use]
+    for fitted in fit_boosted(examples, list(map(str, range(31))), first_trees):
+        expected, settings = np.full(3_500, labels.mean()), fitted.settings
+        for _ in range(3):
+            tree = plain_tree(inputs, labels - expected, settings.max_depth, settings.alpha)
+            expected += settings.learning_rate * tree
+        assert values_of(examples, prediction(fitted)) == pytest.approx(expected, abs=1e-6)
+        assert fitted.heldout_rmse == [None] * 4
+
+
+def test_a_deep_tree_finds_a_rare_effect_and_has_many_leaves(spark):
+    draws = np.random.default_rng(8)
+    inputs, nobody = draws.normal(size=(40_000, 3)), np.zeros(40_000, bool)
+    inputs[:, 2] = np.arange(40_000) % 100 == 0
+    one_tree = [BoostSettings(max_depth=10, max_rounds=1, learning_rate=1)]
+
+    def fit(labels: np.ndarray) -> BoostedModel:
+        return fit_boosted(as_examples(spark, inputs, labels, nobody), NAMES[:3], one_tree)[0]
+
+    before, after = fit(50 * inputs[:, 2]).train_rmse
+    assert before > 4.9 and after < 0.02
+    assert is_leaf(fit(inputs[:, 0] * inputs[:, 1]).trees[0]).sum() > 100
+
+
+@pytest.mark.parametrize("n_bins", [8, 200])
+def test_bin_edges_are_quantiles_however_the_rows_are_laid_out(spark, n_bins):
+    rows = spark.range(30_000).selectExpr("id", "array(float(id * id), float(id % 2)) AS inputs")
+    skewed = rows.selectExpr("*", "int(id < 900) AS part").repartitionById(2, "part")
+    for layout in (rows.repartition(3), rows.repartitionByRange(5, "id"), skewed):
+        squares, flags = binned.bin_edges(layout, 2, n_bins)
+        ranks, expected = np.sqrt(squares[:-1]) / 30_000, np.arange(1, n_bins) / n_bins
+        assert ranks == pytest.approx(expected, abs=1.1 / binned.SKETCH_ACCURACY)
+        assert list(flags[:2]) == [0, 1]
 
 
 def test_the_curves_are_the_true_errors_after_each_tree(noisy, model):
@@ -102,23 +132,24 @@ def test_fitting_stops_when_patience_runs_out_close_to_the_noise(model):
     assert max(is_leaf(nodes).sum() for nodes in model.trees) <= 2**SETTINGS.max_depth
 
 
-def test_a_model_is_the_same_alone_in_company_and_with_shuffled_sums(noisy, model, monkeypatch):
-    monkeypatch.setattr(binned, "MAX_COLLECTED_PARTITIONS", 1)
-    settings = [BoostSettings(1, 2, 0.5), replace(SETTINGS, max_rounds=8)]
-    _, again = fit_boosted(noisy[0], NAMES, settings)
-    assert again.heldout_rmse == pytest.approx(model.heldout_rmse[:9])
-
-
-def test_losing_the_cached_rows_changes_nothing(spark, noisy, model, monkeypatch):
+def test_spreading_by_rows_gives_the_same_trees_even_if_the_cache_is_lost(
+    spark, noisy, model, configured, monkeypatch
+):
     subtract = binned.BinnedExamples.subtract
 
-    def subtract_then_lose_the_cache(table, predict):
-        subtract(table, predict)
+    def subtract_then_lose_the_cache(table, *tree):
+        subtract(table, *tree)
         spark.catalog.clearCache()
 
     monkeypatch.setattr(binned.BinnedExamples, "subtract", subtract_then_lose_the_cache)
-    (again,) = fit_boosted(noisy[0], NAMES, [replace(SETTINGS, max_rounds=12)])
-    assert again.heldout_rmse == pytest.approx(model.heldout_rmse[:13])
+    monkeypatch.setattr(binned, "TREES_PER_CHECKPOINT", 2)
+    settings = [BoostSettings(1, 30, 1.0, patience=1), replace(SETTINGS, max_rounds=4)]
+    with configured(BY_ROWS):
+        impatient, again = fit_boosted(noisy[0], NAMES, settings)
+
+    assert all(map(np.array_equal, again.trees, model.trees)) and again.best_round == 4
+    assert again.heldout_rmse == pytest.approx(model.heldout_rmse[:5])
+    assert impatient.rounds_run == impatient.best_round + 1 < 30
 
 
 def test_held_out_labels_never_shape_a_tree(noisy, model):
