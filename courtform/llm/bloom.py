@@ -3,6 +3,9 @@
 A count ``c`` is quantised to ``1 + floor(log2(c))`` levels, and each level of a key is inserted as
 an event of its own. Reading probes level 1, 2, ... until one is absent. A count is never read
 below its level, and each level too many needs one more false positive.
+
+The upper half of a 64-bit key chooses its shard. Within the shard it is known by its lower half,
+its tag. Two keys of a shard share a tag far more rarely than a probe errs.
 """
 
 from dataclasses import dataclass
@@ -36,14 +39,19 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys >> HALF) * np.uint64(shards) >> HALF).astype(np.int64)
 
 
-def build_shard(keys: np.ndarray, counts: np.ndarray) -> bytes:
-    """The bits that hold these keys' counts, sized to the number of their events."""
+def tag_of(keys: np.ndarray) -> np.ndarray:
+    """What tells each key from the others in its shard."""
+    return keys.astype(np.uint32)
+
+
+def build_shard(tags: np.ndarray, counts: np.ndarray) -> bytes:
+    """The bits that hold these tags' counts, sized to the number of their events."""
     levels = quantise(counts)
     size = 8 * max(MIN_SHARD_BYTES, int(levels.sum()) * BITS_PER_EVENT // 8)
     bits = np.zeros(size, bool)
     for level in range(1, levels.max(initial=0) + 1):
-        keys, levels = keys[levels >= level], levels[levels >= level]
-        events = mix(keys, np.uint64(level))
+        tags, levels = tags[levels >= level], levels[levels >= level]
+        events = _events(tags, level)
         for probe in range(HASHES):
             bits[_bit(events, probe, np.uint64(size))] = True
     return np.packbits(bits, bitorder="little").tobytes()
@@ -58,11 +66,11 @@ class LogFrequencyFilter:
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The level up to which each key's events are all present."""
-        shards = shard_of(keys, len(self.offsets) - 1)
+        shards, tags = shard_of(keys, len(self.offsets) - 1), tag_of(keys)
         starts, sizes = self.offsets[shards], (8 * np.diff(self.offsets)).astype(np.uint64)[shards]
         levels, alive = np.zeros(len(keys), np.int8), np.arange(len(keys))
         for level in range(1, MAX_LEVEL + 1):
-            events = mix(keys[alive], np.uint64(level))
+            events = _events(tags[alive], level)
             start, size, present = starts[alive], sizes[alive], np.ones(len(alive), np.uint8)
             for probe in range(HASHES):
                 bit = _bit(events, probe, size)
@@ -74,6 +82,10 @@ class LogFrequencyFilter:
         return levels
 
 
+def _events(tags: np.ndarray, level: int) -> np.ndarray:
+    return mix(tags.astype(np.uint64), np.uint64(level))
+
+
 def _bit(events: np.ndarray, probe: int, size: np.ndarray | np.uint64) -> np.ndarray:
     """The place of one of each event's bits, by double hashing with the two halves of its hash."""
     hashes = (events + np.uint64(probe) * (events << HALF)) >> HALF

@@ -1,46 +1,39 @@
 """An n-gram language model whose counts live in a log-frequency Bloom filter.
 
-Training counts every n-gram of every text. Tasks add up their own counts first and shuffle them as
-packed arrays to shards, whose number grows with the corpus; each shard builds its part of the
-filter. A model within a checked size is broadcast and scoring shuffles nothing. A larger one stays
-where it is and the probes travel to it, with the same scores.
-
-Words are lower-cased in A-Z, split at ASCII white space and known by their 64-bit hashes. One end
-token follows every text, and also serves as the context of its first word.
+A text is scored by probing the filter for its n-grams' quantised counts and interpolating the
+orders. A model within a checked size is broadcast, and scoring shuffles nothing. A larger one stays
+a table: each block of texts sends its distinct n-grams to their shards and is scored from the
+answers, with the same result.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from pyspark.sql.types import StructType
 
-from courtform.llm.bloom import LogFrequencyFilter, build_shard, expected_counts, shard_of
-from courtform.llm.columns import clean_text, text_key
+from courtform.llm.bloom import expected_counts, shard_of
+from courtform.llm.columns import clean_text
+from courtform.llm.ngram_counts import Counts, Tally, count_shards, ngram_keys
 from courtform.llm.texts import (
-    as_bytes,
     byte_slices,
+    equal_runs,
     flat_bytes,
-    lower_words,
-    mix,
     offsets_of,
+    pack_runs,
     places_in_runs,
+    run_bounds,
+    unpack_runs,
 )
-from courtform.operators.keyed import lookup
 from courtform.session import snapshot
 
-# No word holds a line feed.
-END = b"\n"
-
-# The lowest bit of a key is set for single tokens and clear for longer n-grams.
-SINGLE = np.uint64(1)
-
-COUNTING_BYTES = 8 << 20
 SCORING_BYTES = 2 << 20
 SCORES = "n_tokens long, n_known long, base_score double, score double"
+STORED = ("shard", "bits", "tokens", "token_counts")
 
 Lookup = Callable[[np.ndarray], np.ndarray]
 
@@ -59,7 +52,7 @@ class NgramSettings:
     context_weight: float = 0.5
     context_prior: float = 8.0
     shard_text_bytes: int = 6 << 20
-    max_broadcast_bytes: int = 256 << 20
+    max_broadcast_bytes: int = 192 << 20
 
     def __post_init__(self):
         if self.order < 1 or self.context_prior <= 0 or not 0 <= self.context_weight < 1:
@@ -68,7 +61,7 @@ class NgramSettings:
 
 @dataclass(frozen=True)
 class NgramModel:
-    """One row per ``shard``: its filter ``bits``, and its single tokens' ``keys`` and ``counts``."""
+    """The table of ``shards``, with the number of all and of distinct training tokens."""
 
     settings: NgramSettings
     shards: DataFrame
@@ -83,21 +76,9 @@ class NgramModel:
         texts = docs.select(clean_text().alias("text"))
         text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         n_shards = text_bytes // settings.shard_text_bytes + 1
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for run in byte_slices(batch["text"], COUNTING_BYTES):
-                    yield _counts_by_shard(batch["text"][run], settings.order, n_shards)
-
-        def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _build_shard(batches, settings.min_count)
-
-        packed = "shard long, keys binary, counts binary"
-        counted = texts.mapInArrow(count, packed).groupBy("shard")
-        totals = "tokens long, vocabulary long, size long"
-        shards = snapshot(counted.applyInArrow(build, f"{packed}, bits binary, {totals}"))
-        sums = shards.groupBy().sum("tokens", "vocabulary", "size").first()
-        return cls(settings, shards, n_shards, *(each or 0 for each in sums))
+        shards = snapshot(count_shards(texts, settings.order, settings.min_count, n_shards))
+        totals = shards.groupBy().sum("n_tokens", "n_distinct", "size_bytes").first()
+        return cls(settings, shards.select(*STORED), n_shards, *totals)
 
     def score(self, docs: DataFrame, carry: Sequence[Column | str] = ("doc_id",)) -> DataFrame:
         """Each row's ``carry`` columns and the ``score``, its text's log10 probability.
@@ -111,57 +92,35 @@ class NgramModel:
         if self.size_bytes <= self.settings.max_broadcast_bytes:
             scored = self._score_by_broadcast(rows, scorer)
         else:
-            scored = self._score_by_join(rows, scorer)
+            scored = self._score_by_exchange(rows, scorer)
         return scored.select("carried.*", "scores.*")
 
     def _score_by_broadcast(self, rows: DataFrame, scorer: "_Scorer") -> DataFrame:
-        built = {shard["shard"]: shard for shard in self.shards.toLocalIterator()}
-        arrays = _unpack([built.get(number) for number in range(self.n_shards)])
-        shared = rows.sparkSession.sparkContext.broadcast(arrays)
+        (shards,) = self.shards.toArrow().sort_by("shard").combine_chunks().to_batches()
+        shared = rows.sparkSession.sparkContext.broadcast(shards)
 
         @F.arrow_udf(SCORES)
         def score_texts(texts: pa.Array) -> pa.Array:
-            lookups = _lookups(*shared.value)
-            runs = byte_slices(texts, SCORING_BYTES)
+            counts, runs = Counts.of(shared.value), byte_slices(texts, SCORING_BYTES)
+            lookups = counts.filter.levels, counts.tokens.of
             return pa.concat_arrays([scorer.score(texts[run], *lookups) for run in runs])
 
         return rows.select("carried", score_texts("text").alias("scores"))
 
-    def _score_by_join(self, rows: DataFrame, scorer: "_Scorer") -> DataFrame:
-        order, n_shards = self.settings.order, self.n_shards
-
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for run in byte_slices(batch["text"], SCORING_BYTES):
-                    ngrams, lengths = _ngram_keys(batch["text"][run], order)
-                    owners = batch["text_key"][run].take(np.arange(len(lengths)).repeat(lengths))
-                    for keys in ngrams:
-                        columns = [owners, keys.view(np.int64), shard_of(keys, n_shards)]
-                        yield pa.record_batch(columns, ["text_key", "key", "shard"])
-
-        def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-            levels_of, counts_of = _lookups(*_unpack(shard.to_pylist() or [None]))
-            keys = asked["key"].to_numpy().view(np.uint64)
-            return pa.table({"key": asked["key"], "level": levels_of(keys), "n": counts_of(keys)})
-
-        @F.arrow_udf(SCORES)
-        def score_texts(texts: pa.Array, answers: pa.Array) -> pa.Array:
-            def score(run: slice) -> pa.Array:
-                keys, *values = (each.to_numpy() for each in answers[run].flatten().flatten())
-                keys, first = np.unique(keys.view(np.uint64), return_index=True)
-                return scorer.score(texts[run], *(_table(keys, each[first]) for each in values))
-
-            return pa.concat_arrays(list(map(score, byte_slices(texts, SCORING_BYTES))))
+    def _score_by_exchange(self, rows: DataFrame, scorer: "_Scorer") -> DataFrame:
+        def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
+            (answers,) = answers.sort_by("shard").combine_chunks().to_batches()
+            keys, firsts = np.unique(unpack_runs(answers["keys"], np.uint64), return_index=True)
+            levels = Tally(keys, unpack_runs(answers["levels"], np.int8)[firsts])
+            exact = Tally(keys, unpack_runs(answers["counts"], np.int64)[firsts])
+            scores = scorer.score(block["text"].combine_chunks(), levels.of, exact.of)
+            return pa.table({"carried": block["carried"], "scores": scores})
 
-        rows = rows.withColumn("text_key", text_key())
-        texts = rows.select("text_key", "text")
-        asked = snapshot(texts.mapInArrow(ask, "text_key binary, key long, shard long").distinct())
-        probes = asked.select("shard", "key").distinct().groupBy("shard")
-        met = probes.cogroup(self.shards.groupBy("shard"))
-        answers = lookup(asked, met.applyInArrow(answer, "key long, level byte, n long"), ["key"])
-        of_text = F.collect_list(F.struct("key", "level", "n")).alias("answers")
-        answered = lookup(rows, answers.groupBy("text_key").agg(of_text), ["text_key"])
-        return answered.select("carried", score_texts("text", "answers").alias("scores"))
+        blocks = snapshot(_in_blocks(rows))
+        probes = _probes(blocks, self.settings.order, self.n_shards)
+        met = blocks.groupBy("block").cogroup(_answers(probes, self.shards).groupBy("block"))
+        schema = blocks.select("carried").schema.toNullable()
+        return met.applyInArrow(score_block, schema.add("scores", StructType.fromDDL(SCORES)))
 
 
 @dataclass(frozen=True)
@@ -170,7 +129,7 @@ class _Scorer:
     smoothed_total: int
 
     def score(self, texts: pa.Array, levels_of: Lookup, counts_of: Lookup) -> pa.StructArray:
-        ngrams, lengths = _ngram_keys(texts, self.settings.order)
+        ngrams, lengths = ngram_keys(texts, self.settings.order)
         places, starts = places_in_runs(lengths), offsets_of(lengths)[:-1]
 
         def per_text(values: np.ndarray) -> np.ndarray:
@@ -199,89 +158,57 @@ class _Scorer:
         return pa.record_batch(scores).to_struct_array()
 
 
-def _ngram_keys(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """For each order, the key of the n-gram that ends at each token; and each text's tokens.
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    """Give runs of neighbouring rows, each of a bounded size, a ``block`` number."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        in_partition = count()
+        for batch in batches:
+            for run in byte_slices(batch["text"], SCORING_BYTES):
+                block = batch["block"][run].to_numpy() + next(in_partition)
+                yield batch[run].drop_columns("block").append_column("block", pa.array(block))
+
+    rows = rows.withColumn("block", F.shiftleft(F.spark_partition_id().cast("long"), 32))
+    return rows.mapInArrow(number, rows.schema)
+
+
+def _probes(blocks: DataFrame, order: int, n_shards: int) -> DataFrame:
+    """The distinct n-gram ``keys`` that each ``block`` needs from each ``shard``."""
 
-    Texts begin and end with the end token. An n-gram that would begin before that has the key 0.
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in equal_runs(batches, "block"):
+            keys = np.sort(np.concatenate(ngram_keys(block["text"], order)[0]))
+            keys = keys[run_bounds(keys)[:-1]]
+            shards = shard_of(keys, n_shards)
+            bounds = run_bounds(shards)
+            asker = pa.repeat(block["block"][0], len(bounds) - 1)
+            columns = [shards[bounds[:-1]], asker, pack_runs(keys, bounds)]
+            yield pa.record_batch(columns, ["shard", "block", "keys"])
+
+    return blocks.select("block", "text").mapInArrow(ask, "shard long, block long, keys binary")
+
+
+def _answers(probes: DataFrame, shards: DataFrame) -> DataFrame:
+    """Those of the probed keys that a shard knows, with their ``levels`` and exact ``counts``.
+
+    Each shard is sorted in just ahead of its probes, which then stream past it in any number.
     """
-    hashed = [
-        np.fromiter(map(xxh3_64_intdigest, [END, *lower_words(text), END]), np.uint64)
-        for text in as_bytes(texts)
-    ]
-    ngrams = [np.concatenate(hashed) | SINGLE]
-    while len(ngrams) < order:
-        ngrams.append(mix(np.roll(ngrams[-1], 1), ngrams[0]) & ~SINGLE)
-    lengths = np.fromiter(map(len, hashed), np.int64)
-    places = places_in_runs(lengths)
-    for reach, keys in enumerate(ngrams):
-        keys[places < reach] = 0
-    return ngrams, lengths
-
-
-def _counts_by_shard(texts: pa.Array, order: int, n_shards: int) -> pa.RecordBatch:
-    ngrams, lengths = _ngram_keys(texts, order)
-    places = places_in_runs(lengths)
-    whole = [keys[places >= max(reach, 1)] for reach, keys in enumerate(ngrams)]
-    keys, counts = np.unique(np.concatenate(whole), return_counts=True)
-    shards = shard_of(keys, n_shards)
-    cuts = np.flatnonzero(np.diff(shards)) + 1
-    return pa.record_batch(
-        {
-            "shard": shards[np.concatenate([[0], cuts])],
-            "keys": [part.tobytes() for part in np.split(keys, cuts)],
-            "counts": [part.tobytes() for part in np.split(counts.astype(np.uint32), cuts)],
-        }
-    )
-
-
-def _build_shard(batches: Iterator[pa.RecordBatch], min_count: int) -> pa.RecordBatch:
-    keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    for batch in batches:
-        keys = np.concatenate([keys, flat_bytes(batch["keys"])[0].view(np.uint64)])
-        counts = np.concatenate([counts, flat_bytes(batch["counts"])[0].view(np.uint32)])
-        in_order = np.argsort(keys, kind="stable")
-        keys, counts = keys[in_order], counts[in_order]
-        firsts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        keys, counts = keys[firsts], np.add.reduceat(counts, firsts)
-    is_token = (keys & SINGLE).astype(bool)
-    stored = is_token | (counts >= min_count)
-    packed = {
-        "keys": keys[is_token].tobytes(),
-        "counts": counts[is_token].tobytes(),
-        "bits": build_shard(keys[stored], counts[stored]),
-    }
-    totals = {
-        "tokens": counts[is_token].sum(),
-        "vocabulary": is_token.sum(),
-        "size": sum(map(len, packed.values())),
-    }
-    return pa.RecordBatch.from_pylist([{"shard": batch["shard"][0].as_py(), **packed, **totals}])
-
-
-def _unpack(shards: Sequence) -> tuple[np.ndarray, ...]:
-    """The arrays of consecutive shards, with ``None`` for one to which no n-gram fell."""
-    empty = {"bits": bytes(1), "keys": b"", "counts": b""}
-    shards = [empty if shard is None else shard for shard in shards]
-
-    def joined(name: str, dtype: type) -> np.ndarray:
-        return np.frombuffer(b"".join(shard[name] for shard in shards), dtype)
-
-    offsets = offsets_of([len(shard["bits"]) for shard in shards])
-    return joined("bits", np.uint8), offsets, joined("keys", np.uint64), joined("counts", np.int64)
-
-
-def _lookups(bits, offsets, keys, counts) -> tuple[Lookup, Lookup]:
-    """The quantised level of any n-gram, and the exact count of a single token."""
-    return LogFrequencyFilter(bits, offsets).levels, _table(keys, counts)
-
-
-def _table(keys: np.ndarray, values: np.ndarray) -> Lookup:
-    """Look values up by their sorted keys, with 0 for other keys."""
-
-    def find(wanted: np.ndarray) -> np.ndarray:
-        if len(keys) == 0:
-            return np.zeros(len(wanted), values.dtype)
-        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        return np.where(keys[at] == wanted, values[at], 0)
-
-    return find
+    names = ["shard", "block", "keys", "levels", "counts"]
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in equal_runs(batches, "shard"):
+            if rows["bits"][0].is_valid:
+                counts, rows = Counts.of(rows[:1]), rows[1:]
+            data, offsets = flat_bytes(rows["keys"])
+            keys = data.view(np.uint64)
+            levels = counts.filter.levels(keys)
+            known = np.flatnonzero(levels)
+            bounds = np.searchsorted(known, offsets // keys.itemsize)
+            found = keys[known], levels[known], counts.tokens.of(keys[known])
+            packed = (pack_runs(values, bounds) for values in found)
+            yield pa.record_batch([rows["shard"], rows["block"], *packed], names)
+
+    both = probes.unionByName(shards, allowMissingColumns=True)
+    in_order = both.repartition("shard").sortWithinPartitions("shard", "block")
+    schema = "shard long, block long, keys binary, levels binary, counts binary"
+    return in_order.mapInArrow(answer, schema)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtform.llm.columns import clean_text
-from courtform.llm.texts import byte_slices, offsets_of
+from courtform.llm.texts import byte_slices, offsets_of, pack_runs
 from courtform.llm.tokens import load_tokenizer, token_ids
 
 ID_TYPE = np.dtype("<u4")
@@ -137,9 +137,7 @@ class Packer:
         # In the order of documents and starts, the pieces tile the stream of all ids.
         placed = np.array(sorted(self.assign(doc_tokens.tolist())), np.int64)
         document, start, length, sequence, offset = placed.T
-        bounds = (offsets_of(length) * ID_TYPE.itemsize).astype(np.int32)
         data = stream.view(np.uint32).astype(ID_TYPE, copy=False)
-        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
         return pa.table(
             {
                 "doc_id": doc_ids.take(document),
@@ -148,6 +146,6 @@ class Packer:
                 "doc_tokens": doc_tokens[document],
                 "sequence_id": first_sequence + sequence,
                 "offset": offset,
-                "ids": pa.Array.from_buffers(pa.binary(), len(placed), buffers),
+                "ids": pack_runs(data, offsets_of(length)),
             }
         )

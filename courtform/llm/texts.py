@@ -1,11 +1,12 @@
-"""Reading texts inside tasks: slices of bounded size, and the hashes of words and n-grams."""
+"""Arrow and NumPy helpers for use inside tasks: bounded slices of texts, runs and hashes."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import DTypeLike
 
 # Odd 64-bit multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -36,6 +37,18 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def pack_runs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The numbers between each two bounds as one binary value, which Spark moves as a whole."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def unpack_runs(packed: pa.Array, number: DTypeLike) -> np.ndarray:
+    """The numbers in all the values that :func:`pack_runs` made, in a row."""
+    return flat_bytes(packed)[0].view(number)
+
+
 def lower_words(text: bytes) -> list[bytes]:
     """The words between ASCII white space, with A-Z in lower case."""
     return text.lower().split()
@@ -52,6 +65,20 @@ def places_in_runs(lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
 
 
+def run_bounds(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts, and where the last one ends."""
+    is_bound = np.ones(len(values) + 1, bool)
+    is_bound[1:-1] = values[1:] != values[:-1]
+    return np.flatnonzero(is_bound)
+
+
+def equal_runs(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The batches, cut wherever the number in ``column`` changes."""
+    for batch in batches:
+        for start, stop in pairwise(run_bounds(batch[column].to_numpy()).tolist()):
+            yield batch[start:stop]
+
+
 def mix(first: np.ndarray, second: np.ndarray | np.uint64) -> np.ndarray:
     """A 64-bit hash of each ordered pair of 64-bit values."""
     mixed = first * GOLDEN + second
