@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from courtform.llm.columns import clean_text, text_key, whole_row
+from courtform.llm.joins import build_side
 from courtform.llm.texts import as_bytes, lower_words, places_in_runs
 from courtform.operators.components import connected_components
 from courtform.operators.keyed import lookup, stack
@@ -73,20 +74,29 @@ class SimHash:
         Null and empty texts have the fingerprint zero and link like any other. The component is
         null only if all ids of the group are.
         """
-        members, firsts = self._members_and_firsts(docs)
-        return lookup(members, firsts, ["root"]).select(
-            "doc_id", "fingerprint", F.col("first.doc_id").alias("component_id")
-        )
+        members = self._members(docs, F.col("doc_id"))
+        smallest = members.groupBy("root").agg(F.min("key").alias("component_id"))
+        labelled = lookup(members, smallest, ["root"])
+        return labelled.select(F.col("key").alias("doc_id"), "fingerprint", "component_id")
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Exactly one row of each group: that with the smallest id, null ids coming last.
 
         Between equal ids the text's digest decides; of rows equal in id and text, any one stays.
+        Texts are shuffled only if the list of those that go is too long to broadcast.
         """
-        _, firsts = self._members_and_firsts(docs)
-        kept = firsts.select(F.struct("first.doc_id", "first.text_key").alias("key"))
-        rows = docs.select(F.struct("doc_id", text_key()).alias("key"), whole_row())
-        return rows.dropDuplicates(["key"]).join(kept, "key", "left_semi").select("row.*")
+        key = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", text_key())
+        members = self._members(docs, key).groupBy("root", "key").count()
+        firsts = members.groupBy("root").agg(F.min("key").alias("first"))
+        verdicts = lookup(members, firsts, ["root"]).withColumn("stays", F.expr("key <=> first"))
+        affected = snapshot(verdicts.where("count > 1 OR NOT stays").select("key", "stays"))
+
+        rows = docs.select(key.alias("key"), whole_row())
+        kept = rows.join(build_side(affected.select("key")), "key", "left_anti")
+        if not (repeated := affected.where("stays").select("key")).isEmpty():
+            copies = rows.join(build_side(repeated), "key", "left_semi")
+            kept = kept.union(copies.dropDuplicates(["key"]))
+        return kept.select("row.*")
 
     def links(self, fingerprints: DataFrame) -> DataFrame:
         """Pairs ``a``, ``b`` that connect the distinct fingerprints just as all close pairs do."""
@@ -102,16 +112,14 @@ class SimHash:
         ones = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int32)
         return np.packbits(ones > len(hashes) // 2).tobytes()
 
-    def _members_and_firsts(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Every document with its group's ``root`` fingerprint, and each group's ``first`` one."""
+    def _members(self, docs: DataFrame, key: Column) -> DataFrame:
+        """Every row's ``key`` and ``fingerprint``, and the ``root`` fingerprint of its group."""
         fingerprint = self.fingerprint(clean_text()).alias("fingerprint")
-        prints = snapshot(docs.select("doc_id", text_key(), fingerprint))
+        prints = snapshot(docs.select(key.alias("key"), fingerprint))
         links = self.links(snapshot(prints.select("fingerprint").distinct()))
         roots = connected_components(links, "a", "b").withColumnRenamed("node", "fingerprint")
         members = lookup(prints, roots, ["fingerprint"])
-        members = members.withColumn("root", F.coalesce("root", "fingerprint"))
-        precedence = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key")
-        return members, members.groupBy("root").agg(F.min(precedence).alias("first"))
+        return members.withColumn("root", F.coalesce("root", "fingerprint"))
 
     def _postings(self, fingerprints: DataFrame) -> DataFrame:
         """Place the fingerprints in short lists, so that each close pair meets in at least one."""

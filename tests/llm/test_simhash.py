@@ -5,6 +5,7 @@ import random
 import pytest
 from xxhash import xxh64_intdigest
 
+from courtform.llm.joins import BROADCAST_SETTING
 from courtform.llm.queries import near_duplicate_groups
 from courtform.llm.simhash import SimHash
 from tests.llm.corpus import (
@@ -13,6 +14,7 @@ from tests.llm.corpus import (
     by_id,
     documents,
     lower_words_of,
+    plan_of,
     prose,
     write_tables,
 )
@@ -78,14 +80,16 @@ def test_a_clique_yields_a_forest_instead_of_all_pairs(spark):
     assert SimHash().links(table).distinct().count() < 4 * 63
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("changes", [{}, {BROADCAST_SETTING: 0}])
+def test_exactly_one_row_of_each_group_stays(spark, configured, changes):
     first, second, third = prose(1), prose(2), prose(3)
     rows = [(7, first), (3, first), (3, first), (None, first), (3, second)]
     rows += [(None, third), (None, third), (9, None), (8, "")]
     ids, texts = zip(*rows)
     docs = as_docs(spark, texts, ids)
 
-    kept = SimHash().deduplicate(docs)
+    with configured(changes):
+        kept = SimHash().deduplicate(docs)
     assert kept.dtypes == docs.dtypes
     found = [(row.doc_id, row.text) for row in kept.collect()]
     assert len(found) == 4 and set(found) == {(3, first), (3, second), (None, third), (8, "")}
@@ -93,6 +97,12 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert sorted(components, key=str) == [3, 3, 3, 3, 3, 8, 8, None, None]
 
 
+def test_dropping_a_few_copies_shuffles_no_text(spark):
+    kept = SimHash().deduplicate(as_docs(spark, [prose(1), prose(2), prose(1)]))
+    assert "hashpartitioning" not in plan_of(kept)
+    assert [row["doc_id"] for row in by_id(kept)] == [0, 1]
+
+
 def test_a_distance_that_guarantees_no_shared_byte_is_refused():
     with pytest.raises(ValueError):
         SimHash(max_distance=8)
