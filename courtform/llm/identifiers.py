@@ -57,7 +57,7 @@ def base_spans(text: str) -> list[Span]:
 
 
 def candidate_spans(text: str, known: Iterable[Span]) -> Iterator[Span]:
-    """Tokens that look like codes, numbers or handles and touch none of the ``known`` spans."""
+    """Tokens that look like codes, numbers or handles and that ``known`` spans do not cover."""
     if not DIGIT_OR_AT.search(text):
         return
     taken = bytearray(len(text))
@@ -66,7 +66,7 @@ def candidate_spans(text: str, known: Iterable[Span]) -> Iterator[Span]:
     for match in CANDIDATE.finditer(text):
         token, (start, end) = match[0], match.span()
         is_specific = "@" in token or len(_digits(token)) >= MIN_CANDIDATE_DIGITS
-        if is_specific and len(token) >= MIN_CANDIDATE_LENGTH and 1 not in taken[start:end]:
+        if is_specific and len(token) >= MIN_CANDIDATE_LENGTH and 0 in taken[start:end]:
             yield Span(start, KINDS.index(LEARNED_KIND), end)
 
 

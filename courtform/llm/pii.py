@@ -1,9 +1,10 @@
 """Finding personal data by bootstrapping from seeds (after Agichtein and Gravano, 2000).
 
-Addresses and numbers of fixed form are the seeds. The words beside them become patterns, such as
-"reach me at _". Patterns and the distinct tokens found in them, the instances, form a graph that is
-scored in rounds: known instances lend confidence to their patterns, and confident patterns pass it
-on to tokens that no fixed form describes. Those tokens are then marked wherever they occur.
+The seeds are addresses and numbers of fixed form, and codes that follow a word such as "password".
+The words beside them become patterns, such as "reach me at _". Patterns and the distinct tokens
+found in them, the instances, form a graph that is scored iteratively: known instances lend
+confidence to their patterns, and confident patterns pass it on to tokens that no fixed form
+describes. Those tokens are then marked wherever they occur.
 
 A pattern's confidence is ``known / (known + unknown_weight * unknown + misses + 1)``, where
 ``known`` sums its instances' confidence, ``unknown`` counts the others, and ``misses`` counts the
@@ -11,7 +12,7 @@ times its words stand beside ordinary text anywhere in the corpus. So "of the _"
 and copies of one document do not add up to evidence. The graph stays a table throughout.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -20,13 +21,16 @@ from pyspark.sql import functions as F
 
 from courtform.llm.columns import clean_text, text_key, whole_row
 from courtform.llm.identifiers import BASE_KINDS, KINDS, Span, base_spans, candidate_spans, mask
+from courtform.llm.joins import build_side, sized
 from courtform.operators.keyed import lookup
 from courtform.session import snapshot
 
 # A pattern's words lie within this many characters of its token, which also bounds its size.
 CONTEXT_CHARACTERS = 60
 CONTEXT_WORD = r"[\p{L}\p{N}]+"
-MAX_BROADCAST_PHRASES = 200_000
+
+# Words that announce an identifier or a credential.
+CUES = ("account", "iban", "key", "passport", "password", "secret", "ssn", "token")
 
 SPAN_FIELDS = "start:int, kind:int, end:int"
 
@@ -75,8 +79,7 @@ class Findings:
 
             return pa.array(each(), pa.string())
 
-        # Written out, the learned spans have a known size, and few of them spare the texts a shuffle.
-        learned = snapshot(self._learned_spans())
+        learned = build_side(self._learned_spans())
         rows = lookup(docs.select(text_key(), whole_row()), learned, ["text_key"])
         text = redacted(clean_text("row.text"), "learned")
         changed = F.col("row").withField("text", text)
@@ -98,11 +101,13 @@ class Bootstrapper:
     """Trusts a pattern with ``min_support`` known instances and ``min_confidence``.
 
     An instance gets the confidence that at least one of its trusted patterns is right, times
-    ``decay``, so that trust fades with the distance from the seeds. Learning ends when a round
-    finds no new instance, or after ``rounds``.
+    ``decay``, so that trust fades with the distance from the seeds. Learning ends when a step
+    finds no new instance, or after ``iterations``. One of the ``cues`` gives seeds only if the
+    corpus bears it out, by putting codes after it more often than ordinary words.
     """
 
-    rounds: int = 4
+    cues: Sequence[str] = CUES
+    iterations: int = 4
     min_support: int = 3
     min_confidence: float = 0.6
     unknown_weight: float = 0.1
@@ -112,14 +117,16 @@ class Bootstrapper:
         """Bootstrap over all of ``docs``. ``seeds`` may list further known tokens as ``value``."""
         scanned = snapshot(docs.select("doc_id", text_key(), _mentions().alias("mentions")))
         mentions = scanned.select(F.inline("mentions"))
+        graph = self._graph(mentions, docs)
+        cued = graph.where((F.col("side") == "before") & F.col("phrase").isin(list(self.cues)))
         certain = mentions.where(_is_base(F.col("span"))).select("instance")
+        certain = certain.union(cued.select("instance"))
         if seeds is not None:
             certain = certain.union(seeds.select(F.xxhash64(F.col("value").cast("string"))))
         known = snapshot(certain.distinct().withColumn("belief", F.lit(1.0)))
 
-        graph = self._graph(mentions, docs)
         patterns = self._trusted_patterns(graph, known)
-        for _ in range(self.rounds):
+        for _ in range(self.iterations):
             patterns = snapshot(patterns)
             if patterns.isEmpty():
                 break
@@ -218,7 +225,8 @@ def _occurrences(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     pairs = words.selectExpr("inline(arrays_zip(word, slice(word, 2, size(word)))) AS (one, next)")
     phrases = pairs.selectExpr("explode(array(one, one || ' ' || next)) AS phrase")
     occurrences = F.count("*").alias("occurrences")
-    if wanted.count() <= MAX_BROADCAST_PHRASES:
+    wanted, is_small = sized(wanted.distinct())
+    if is_small:
         matches = phrases.join(F.broadcast(wanted), "phrase", "left_semi")
         return matches.groupBy("phrase").agg(occurrences)
     return lookup(phrases.groupBy("phrase").agg(occurrences), wanted, ["phrase"], "left_semi")

@@ -11,8 +11,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from courtform.llm import pii
 from courtform.llm.identifiers import KINDS, base_spans, candidate_spans, mask
+from courtform.llm.joins import BROADCAST_SETTING
 from courtform.llm.pii import Bootstrapper
 from courtform.llm.queries import personal_data_spans
 from tests.llm.corpus import ODD_TEXTS, as_docs, by_id, documents, prose, write_tables
@@ -100,22 +100,30 @@ def learned_tokens(findings, texts) -> list[list[str]]:
     ]
 
 
-@pytest.mark.parametrize("broadcast_phrases", [0, pii.MAX_BROADCAST_PHRASES])
-def test_patterns_lead_from_seeds_to_unseen_identifiers(spark, monkeypatch, broadcast_phrases):
-    monkeypatch.setattr(pii, "MAX_BROADCAST_PHRASES", broadcast_phrases)
+@pytest.mark.parametrize("changes", [{}, {BROADCAST_SETTING: 0}])
+def test_patterns_lead_from_seeds_to_unseen_identifiers(spark, configured, changes):
     texts = [*PLANTED, *CLEAN, *AMONG_PROSE]
-    findings = Bootstrapper().learn(as_docs(spark, texts))
+    with configured(changes):
+        findings = Bootstrapper().learn(as_docs(spark, texts))
     expected = [[]] * 8 + [[code] for code in [*MEMBERS, *MEMBERS, "Q77123", MEMBERS[0]]]
     assert learned_tokens(findings, texts) == expected + [[]] * (len(CLEAN) + len(AMONG_PROSE))
     trusted = {row.phrase for row in findings.patterns.collect()}
     assert {"me at", "badge number"} <= trusted and not {"the", "of the"} & trusted
 
 
-def test_one_round_goes_one_step_and_given_seeds_count(spark):
-    docs = as_docs(spark, PLANTED)
-    assert ["Q77123"] not in learned_tokens(Bootstrapper(rounds=1).learn(docs), PLANTED)
+def test_one_iteration_goes_one_step_and_given_seeds_count(spark):
+    docs, one_step = as_docs(spark, PLANTED), Bootstrapper(iterations=1)
+    assert ["Q77123"] not in learned_tokens(one_step.learn(docs), PLANTED)
     seeds = spark.createDataFrame([(code,) for code in MEMBERS], "value string")
-    assert ["Q77123"] in learned_tokens(Bootstrapper(rounds=1).learn(docs, seeds), PLANTED)
+    assert ["Q77123"] in learned_tokens(one_step.learn(docs, seeds), PLANTED)
+
+
+def test_a_cue_gives_seeds_only_where_the_corpus_bears_it_out(spark):
+    codes = ["f00d4111111111111111beef", "0a1b2c3d4e", "99ab77cd55"]
+    texts = [f'u{n} token = "{code}" v{n}' for n, code in enumerate(codes)]
+    texts += [f"key {year}-01 events, the key to a key issue" for year in range(2020, 2024)]
+    findings = Bootstrapper().learn(as_docs(spark, texts))
+    assert learned_tokens(findings, texts) == [[code] for code in codes] + [[]] * 4
 
 
 def test_redaction_changes_only_the_spans_and_their_length(spark):
