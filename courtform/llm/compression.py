@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from courtform.llm.columns import clean_text, let
 from courtform.llm.texts import as_bytes
-from courtform.operators.keyed import top_per_key
+from courtform.session import snapshot
 
 CHUNK_BYTES = 1024
 LEVEL = 3
@@ -57,14 +57,14 @@ class CompressionClassifier:
         """
         valid = labels.where(F.col("quality").cast("int").isin(0, 1)).groupBy("doc_id")
         agreed = valid.agg(F.avg(F.col("quality").cast("int")).alias("label"))
-        usable = agreed.where("label IN (0, 1)").join(docs.select("doc_id").distinct(), "doc_id")
+        known = docs.select("doc_id").distinct()
+        usable = snapshot(agreed.where("label IN (0, 1)").join(known, "doc_id"))
         totals = dict(usable.groupBy("label").count().collect())
         n_bad, n_good = totals.get(0, 0), totals.get(1, 0)
         if not (n_bad and n_good):
             return cls((b"", b""), 0.0, 0.0, float(np.log((n_good + 1) / (n_bad + 1))))
 
-        chosen = top_per_key(usable, ["label"], [F.xxhash64("doc_id"), "doc_id"], sample_rows)
-        texts, is_good = _sample(docs, chosen, sample_chunks)
+        texts, is_good = _sample(docs, usable, sample_rows, sample_chunks)
         saved, folds = np.zeros(len(texts)), np.arange(len(texts)) % CALIBRATION_FOLDS
         for fold in range(CALIBRATION_FOLDS):
             rest = folds != fold
@@ -93,16 +93,20 @@ class CompressionClassifier:
         return docs.where(self.score() >= threshold)
 
 
-def _sample(docs: DataFrame, chosen: DataFrame, chunks: int) -> tuple[np.ndarray, np.ndarray]:
-    """Collect evenly spaced chunks of the chosen documents, by class and in the order drawn."""
+def _sample(
+    docs: DataFrame, labels: DataFrame, n_rows: int, chunks: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Collect evenly spaced chunks of ``n_rows`` documents of each class, in the order drawn."""
 
     def excerpt(text: Column) -> Column:
         step = F.greatest(F.lit(CHUNK_BYTES), (F.octet_length(text) / chunks).cast("int"))
         return F.concat(*(F.substring(text, step * i + 1, CHUNK_BYTES) for i in range(chunks)))
 
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    lots = labels.withColumn("lot", F.xxhash64("doc_id"))
+    bad, good = (lots.where(F.col("label") == each).orderBy("lot").limit(n_rows) for each in (0, 1))
+    texts = docs.select("doc_id", "text").join(F.broadcast(bad.union(good)), "doc_id")
     excerpts = F.min(let(clean_text().cast("binary"), excerpt))
-    rows = sorted(texts.groupBy("label", "place").agg(excerpts).collect())
+    rows = sorted(texts.groupBy("label", "lot").agg(excerpts).collect())
     is_good = np.array([label == 1 for label, _, _ in rows])
     return np.array([bytes(text) for _, _, text in rows], object), is_good
 
