@@ -12,6 +12,7 @@ pair of blocks is searched on its own, and the best of each are merged.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +23,14 @@ from courtform.llm.texts import places_in_runs
 from courtform.operators.keyed import top_per_key
 from courtform.session import snapshot
 
-# A task bounds this many queries against this many rows at once.
-QUERIES_AT_ONCE = 256
+# A task bounds this many queries against this many rows at once. It starts with a few rows, which
+# give each query a first score to beat.
+QUERIES_AT_ONCE = 128
 ROWS_AT_ONCE = 2048
+FIRST_ROWS = 128
 
-# With more than this share of pairs left, one matrix product beats picking the pairs out.
-DENSE_SHARE = 1 / 64
+# With more than this share of pairs left, bounding all of them is faster than picking those out.
+DENSE_SHARE = 1 / 16
 
 # Bounds are widened by this share of the squared norms, far more than rounding can cost them.
 SLACK = 1e-9
@@ -87,53 +90,40 @@ class SegmentSearch:
 
     def _search_tile(self, queries: pa.Table, rows: pa.Table) -> pa.Table:
         width = max(1, min(_longest(queries), _longest(rows)))
-        row_groups = self._summarize(rows, width, ROWS_AT_ONCE)
+        row_groups = self._groups(rows, width, [0, *range(FIRST_ROWS, len(rows), ROWS_AT_ONCE)])
         found = [np.zeros((3, 0), np.int64)]
-        for group in self._summarize(queries, width, QUERIES_AT_ONCE):
+        for group in self._groups(queries, width, range(0, len(queries), QUERIES_AT_ONCE)):
             best = np.zeros((3, 0), np.int64)
             for candidates in row_groups:
                 best = self._improve(best, group, candidates)
             found.append([group.ids[best[0]], best[1], best[2]])
         return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "vec_id", "score"])
 
-    def _summarize(self, table: pa.Table, width: int, step: int) -> list["_Vectors"]:
-        parts = (table.slice(start, step) for start in range(0, len(table), step))
-        return [_Vectors.of(part, width, self.segment_lengths) for part in parts]
+    def _groups(self, table: pa.Table, width: int, starts: Sequence[int]) -> list["_Vectors"]:
+        parts = (table[start:stop] for start, stop in pairwise([*starts, len(table)]))
+        return [_Vectors.of(part, width, self.segment_lengths) for part in parts if len(part)]
 
     def _improve(self, best: np.ndarray, queries: "_Vectors", rows: "_Vectors") -> np.ndarray:
-        """Merge further rows into ``best``, whose columns are (query's place, id, score)."""
-        to_beat = np.full(len(queries.ids), -np.inf)
-        is_last = places_in_runs(np.bincount(best[0])) == self.k - 1
-        to_beat[best[0, is_last]] = best[2, is_last]
-
-        query, row = self.survivors(queries, rows, to_beat)
-        scores = _exact_products(queries, query, rows, row)
-        merged = np.concatenate([best, [query, rows.ids[row], scores]], axis=1)
+        """Merge further rows into ``best``, whose lines are the query's place, id and score."""
+        last_id, to_beat = (np.full(len(queries.ids), end) for end in (LONG.max, LONG.min))
+        full, *last = best[:, places_in_runs(np.bincount(best[0])) == self.k - 1]
+        last_id[full], to_beat[full] = last
+
+        alive = _survivors(queries, rows, to_beat)
+        query, row = np.nonzero(alive)
+        ids, scores = rows.ids[row], _exact_scores(queries, rows, alive)
+        enters = np.where(scores == to_beat[query], ids <= last_id[query], scores > to_beat[query])
+        merged = np.concatenate([best, [query[enters], ids[enters], scores[enters]]], axis=1)
         merged = merged[:, np.lexsort([merged[1], ~merged[2], merged[0]])]
         return merged[:, places_in_runs(np.bincount(merged[0])) < self.k]
 
-    def survivors(self, queries: "_Vectors", rows: "_Vectors", to_beat: np.ndarray) -> tuple:
-        """The places of the queries and rows of all pairs that may be among the best."""
-        norms = queries.squared_norms[:, None] + rows.squared_norms
-        slack = SLACK * norms
-        # A pair reaches the score to beat only within this squared distance.
-        radius = norms - 2 * to_beat[:, None] + slack
-        alive = queries.ids[:, None] != rows.ids
-        for left, right in zip(queries.levels, rows.levels):
-            products = _products(left, right, alive)
-            alive &= norms - 2 * products <= radius
-        if len(rows.ids) > self.k:
-            # The last level is the vectors themselves, so these rows also set a score to beat.
-            at_least = np.where(alive, products - slack, -np.inf)
-            alive &= products + slack >= np.partition(at_least, -self.k)[:, -self.k, None]
-        return np.nonzero(alive)
-
 
 @dataclass(frozen=True)
 class _Vectors:
-    """Vectors with their statistics at each level, scaled so that distances there are the bounds.
+    """Vectors with their segment statistics at each level, from coarse to fine.
 
-    Every level keeps the vectors' norms. The last one is the vectors themselves, as doubles.
+    The statistics are scaled so that they keep the vectors' norms, and their distances are the
+    lower bounds.
     """
 
     ids: np.ndarray
@@ -150,7 +140,21 @@ class _Vectors:
         values[np.arange(width) < lengths[:, None]] = vectors.flatten().to_numpy()[within]
         doubles = values.astype(np.float64)
         levels = [_segment_statistics(doubles, length) for length in segment_lengths]
-        return cls(table["vec_id"].to_numpy(), values, (doubles**2).sum(axis=1), [*levels, doubles])
+        return cls(table["vec_id"].to_numpy(), values, (doubles**2).sum(axis=1), levels)
+
+
+def _survivors(queries: _Vectors, rows: _Vectors, to_beat: np.ndarray) -> np.ndarray:
+    """Which pairs of a query and a row no level's bound rules out."""
+    norms = queries.squared_norms[:, None] + rows.squared_norms
+    # A pair reaches the score to beat only within this squared distance.
+    radius = norms * (1 + SLACK) - 2 * np.where(to_beat > LONG.min, to_beat, -np.inf)[:, None]
+    alive = queries.ids[:, None] != rows.ids
+    for left, right in zip(queries.levels, rows.levels):
+        if np.count_nonzero(alive) > DENSE_SHARE * alive.size:
+            alive &= norms - (2 * left) @ right.T <= radius
+        else:
+            alive[alive.copy()] = norms[alive] - 2 * _products(left, right, alive) <= radius[alive]
+    return alive
 
 
 def _segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
@@ -160,25 +164,15 @@ def _segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
 
 
 def _products(left: np.ndarray, right: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """A matrix that holds the inner products of at least the ``wanted`` pairs."""
-    if np.count_nonzero(wanted) > DENSE_SHARE * wanted.size:
-        return left @ right.T
-    products = np.zeros(wanted.shape)
-    rows, columns = np.nonzero(wanted)
-    products[rows, columns] = np.vecdot(left[rows], right[columns])
-    return products
-
-
-def _exact_products(queries: _Vectors, query: np.ndarray, rows: _Vectors, row: np.ndarray):
-    fits_long = queries.squared_norms.max() * rows.squared_norms.max() < 2.0**124
-    number = np.int64 if fits_long else object
-    scores = np.zeros(len(query), np.int64)
-    for start in range(0, len(query), ROWS_AT_ONCE):
-        some = slice(start, start + ROWS_AT_ONCE)
-        left, right = queries.values[query[some]], rows.values[row[some]]
-        sums = (left.astype(number) * right.astype(number)).sum(axis=1)
-        scores[some] = np.clip(sums, LONG.min, LONG.max)
-    return scores
+    """The inner products of only the ``wanted`` pairs, line by line."""
+    return np.concatenate([right.compress(some, axis=0) @ one for one, some in zip(left, wanted)])
+
+
+def _exact_scores(queries: _Vectors, rows: _Vectors, wanted: np.ndarray) -> np.ndarray:
+    if queries.squared_norms.max() * rows.squared_norms.max() < 2.0**124:
+        return _products(queries.values, rows.values, wanted)
+    unbounded = _products(queries.values.astype(object), rows.values.astype(object), wanted)
+    return unbounded.clip(LONG.min, LONG.max).astype(np.int64)
 
 
 def _longest(table: pa.Table) -> int:

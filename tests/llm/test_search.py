@@ -77,15 +77,15 @@ def test_coarse_bounds_spare_most_pairs_the_exact_score(monkeypatch):
     smooth = draws.integers(-500, 500, (20_000, 4)).repeat(16, axis=1)
     vectors = smooth + draws.integers(-20, 20, smooth.shape)
     table = pa.table({"vec_id": range(len(vectors)), "vector": vectors.tolist()})
-    asked, products = {}, search._products
+    scored, exact_scores = [], search._exact_scores
 
-    def counted(left, right, wanted):
-        asked[left.shape[1]] = asked.get(left.shape[1], 0) + wanted.sum()
-        return products(left, right, wanted)
+    def counted(queries, rows, wanted):
+        scored.append(wanted.sum())
+        return exact_scores(queries, rows, wanted)
 
-    monkeypatch.setattr(search, "_products", counted)
+    monkeypatch.setattr(search, "_exact_scores", counted)
     found = SegmentSearch(k=3, segment_lengths=[16, 4])._search_tile(table[:50], table)
     scores = (vectors[:50] @ vectors.T).astype(float)
     np.fill_diagonal(scores, -np.inf)
     assert found["score"].to_pylist() == list(-np.sort(-scores)[:, :3].ravel())
-    assert asked[64] <= asked[32] < asked[8] / 8
+    assert sum(scored) < scores.size / 50
