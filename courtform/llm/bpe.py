@@ -4,19 +4,16 @@ A task turns each block of texts into one row: the block's distinct words, and e
 of those words. Spark folds the ranked merges over the bytes of each distinct word, looking ranks up
 in a literal map, and strings the words' ids together again.
 
-Words that many blocks have in common are folded once beforehand and broadcast, as far as they fit a
-fixed size; the others are folded in their block. No text is shuffled, only each block's distinct
+Words that many tasks have in common are folded once beforehand and broadcast, as far as they fit a
+fixed size; the others are folded in their block. No text is shuffled, only each task's distinct
 words, so frequent words and copied texts cannot skew it.
 """
 
-import heapq
-import json
-from base64 import b64decode, b64encode
-from collections.abc import Callable, Iterator, Mapping
+from base64 import b64decode
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 from pathlib import Path
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -25,18 +22,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtform.llm.columns import clean_text, let
+from courtform.llm.merges import (
+    MAX_FOLDED_BYTES,
+    NO_RANK,
+    Ranks,
+    bytes_of_ids,
+    ids_of_words,
+    tokens_of_long_word,
+)
 from courtform.llm.pretokenize import split_words, substitute
-from courtform.llm.texts import byte_slices
+from courtform.llm.texts import byte_slices, offsets_of
 from courtform.session import snapshot
 
-# Spark searches a map from its start, so the rank map is an array of tiny maps, chosen by hash.
-RANK_BUCKETS = 1 << 15
-
-# A part of a word is one long: the rank of its merger with the next part, above its first byte's
-# place. The smallest part is then the leftmost of those with the best rank.
-PLACE_BITS = 31
-NO_RANK = 2**31 - 1
-
+# A task splits this much text at a time, and folds about this much of the common words.
+SPLIT_BYTES = 40 << 20
 FOLDED_BYTES_PER_TASK = 4 << 20
 
 
@@ -44,19 +43,23 @@ FOLDED_BYTES_PER_TASK = 4 << 20
 class BytePairCodec:
     """Encodes and decodes with ``ranks``, which give each token's id and its priority in merging.
 
-    A task holds about ``block_bytes`` of text at a time, and common words with their ids take at
-    most ``max_broadcast_bytes``. The fold takes time quadratic in a word's length, so a word of
-    over ``long_word_bytes`` is first cut into its tokens with a heap. No setting changes an id.
+    A block holds about ``block_bytes`` of text, and common words with their ids take at most
+    ``max_broadcast_bytes``. The fold takes time quadratic in a word's length, so a word of over
+    ``long_word_bytes`` is first cut into its tokens with a heap. No setting changes an id.
     """
 
-    ranks: Mapping[bytes, int]
-    block_bytes: int = 40 << 20
+    ranks: Ranks
+    block_bytes: int = 4 << 20
     max_broadcast_bytes: int = 128 << 20
-    long_word_bytes: int = 256
+    long_word_bytes: int = MAX_FOLDED_BYTES
 
     def __post_init__(self):
         if any(bytes([value]) not in self.ranks for value in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every byte")
+        if max(self.long_word_bytes, *map(len, self.ranks)) > MAX_FOLDED_BYTES:
+            raise ValueError(f"tokens and folded words may have at most {MAX_FOLDED_BYTES} bytes")
+        if max(self.ranks.values()) >= NO_RANK:
+            raise ValueError(f"ranks must be below {NO_RANK}")
 
     @classmethod
     def from_file(cls, path: str, **settings) -> "BytePairCodec":
@@ -77,51 +80,29 @@ class BytePairCodec:
             f"docs array<{doc}>, words array<binary>, known array<array<int>>",
         )
 
-        def encode_docs(ids_of_words: Column) -> Column:
+        def encode_docs(word_ids: Column) -> Column:
             def encoded(doc: Column) -> Column:
-                ids = F.flatten(F.transform(doc["words"], lambda word: ids_of_words[word]))
+                ids = F.flatten(F.transform(doc["words"], lambda word: word_ids[word]))
                 return F.struct(doc["doc_id"].alias("doc_id"), ids.alias("ids"))
 
             return F.transform("docs", encoded)
 
-        ids_of_words = F.concat(self._encode_words("words"), "known")
-        return blocks.select(F.inline(let(ids_of_words, encode_docs)))
+        word_ids = F.concat(ids_of_words("words", self.ranks), "known")
+        return blocks.select(F.inline(let(word_ids, encode_docs)))
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that an array of ids stands for. Null or unknown ids raise an error."""
-        tokens = [None] * (max(self.ranks.values()) + 1)
-        for token, rank in self.ranks.items():
-            tokens[rank] = b64encode(token).decode()
-        # Casts between binary and string keep every byte, and only strings join in linear time.
-        pieces = _literal(tokens, "array<binary>").cast("array<string>")
-        unknown = F.raise_error(F.lit("a token id is not in the vocabulary"))
-        found = F.transform(ids, lambda token: F.coalesce(F.get(pieces, token), unknown))
-        return F.array_join(found, "").cast("binary")
-
-    def _encode_words(self, words: str) -> Column:
-        """The ids of each word in an array."""
-        buckets = [[] for _ in range(RANK_BUCKETS)]
-        for token, rank in self.ranks.items():
-            buckets[crc32(token) % RANK_BUCKETS].append({"k": b64encode(token).decode(), "v": rank})
-        entries = _literal(buckets, "array<array<struct<k:binary, v:int>>>")
-
-        def encode_all(rank_map: Column) -> Column:
-            def rank(piece: Column) -> Column:
-                return F.try_element_at(F.get(rank_map, _bucket(piece)), piece)
-
-            return F.transform(words, lambda word: _encode_word(word, rank))
-
-        return let(F.transform(entries, lambda bucket: F.map_from_entries(bucket)), encode_all)
+        return bytes_of_ids(ids, self.ranks)
 
-    def _common_words(self, texts: DataFrame) -> pa.Table:
-        """Each ``word`` that is in several blocks with its ``ids``; the commonest if not all fit."""
+    def _common_words(self, texts: DataFrame) -> pa.RecordBatch:
+        """Each ``word`` that is met repeatedly, with its ``ids``; the commonest if not all fit."""
 
         def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for run in byte_slices(batch["text"], self.block_bytes):
+                for run in byte_slices(batch["text"], SPLIT_BYTES):
                     yield pa.record_batch([split_words(batch["text"][run])[1]], ["word"])
 
-        words = texts.select("text").mapInArrow(distinct_words, "word string")
+        words = texts.select("text").mapInArrow(distinct_words, "word binary")
         words = words.where(F.octet_length("word") <= self.long_word_bytes).groupBy("word")
         words = snapshot(words.agg(F.floor(F.log2(F.count("*"))).alias("tier")).where("tier > 0"))
 
@@ -133,32 +114,24 @@ class BytePairCodec:
 
         tasks = max(1, sum(map(sizes.get, tiers)) // FOLDED_BYTES_PER_TASK)
         task = F.pmod(F.hash("word"), F.lit(tasks)).alias("task")
-        dealt = words.where(F.col("tier").isin(tiers)).select(F.col("word").cast("binary"), task)
+        dealt = words.where(F.col("tier").isin(tiers)).select("word", task)
         arrays = dealt.repartitionById(tasks, "task").groupBy("task")
         arrays = arrays.agg(F.collect_list("word").alias("word"))
-        encoded = arrays.withColumn("ids", self._encode_words("word"))
-        return encoded.select(F.inline(F.arrays_zip("word", "ids"))).toArrow().combine_chunks()
+        encoded = arrays.withColumn("ids", ids_of_words("word", self.ranks))
+        table = encoded.select(F.inline(F.arrays_zip("word", "ids"))).toArrow()
+        return pa.record_batch([column.combine_chunks() for column in table], table.column_names)
 
     def _blocks(
-        self, batches: Iterator[pa.RecordBatch], common: pa.Table
+        self, batches: Iterator[pa.RecordBatch], common: pa.RecordBatch
     ) -> Iterator[pa.RecordBatch]:
-        """One row per block. Its ``words`` are numbered first, and then those already ``known``."""
         for batch in batches:
-            for run in byte_slices(batch["text"], self.block_bytes):
-                numbers, words = split_words(batch["text"][run])
-                numbers, words = self._cut_long_words(numbers, words.cast(pa.binary()))
+            for run in byte_slices(batch["text"], SPLIT_BYTES):
+                doc_ids, texts = batch[run].columns
+                numbers, words = self._cut_long_words(*split_words(texts))
                 places = pc.index_in(common["word"], words)
-                known = places.drop_null().to_numpy()
-                new = np.delete(np.arange(len(words)), known)
-                renumbered = pa.array(np.argsort(np.concatenate([new, known])), pa.int32())
-                numbers = pa.ListArray.from_arrays(numbers.offsets, renumbered.take(numbers.values))
-                docs = pa.record_batch({"doc_id": batch["doc_id"][run], "words": numbers})
-                columns = {
-                    "docs": docs.to_struct_array(),
-                    "words": words.take(new),
-                    "known": common["ids"].filter(places.is_valid()).combine_chunks(),
-                }
-                yield pa.record_batch({name: _one_list(each) for name, each in columns.items()})
+                known = common["ids"].take(pc.inverse_permutation(places, len(words)))
+                for block in byte_slices(texts, self.block_bytes):
+                    yield _block_row(doc_ids[block], numbers[block], words, known)
 
     def _cut_long_words(self, numbers: pa.ListArray, words: pa.Array) -> tuple:
         """Let the tokens of each long word stand in for it, as words of their own."""
@@ -166,7 +139,7 @@ class BytePairCodec:
         if not is_long.any():
             return numbers, words
         kept = pa.ListArray.from_arrays(np.arange(len(words) + 1, dtype=np.int32), words)
-        cut = [_merge_with_heap(word.as_py(), self.ranks) for word in words.filter(is_long)]
+        cut = [tokens_of_long_word(word.as_py(), self.ranks) for word in words.filter(is_long)]
         choice = np.where(is_long, len(words) + np.cumsum(is_long) - 1, np.arange(len(words)))
         pieces = pa.concat_arrays([kept, pa.array(cut, kept.type)]).take(choice)
         distinct = pieces.values.dictionary_encode()
@@ -174,79 +147,18 @@ class BytePairCodec:
         return substitute(numbers, renumbered), distinct.dictionary
 
 
-def _encode_word(word: Column, rank: Callable[[Column], Column]) -> Column:
-    """The ids of a word: its own if it is a token, else those left when no merge applies."""
-    size = F.octet_length(word)
-
-    def rank_between(start: Column, end: Column) -> Column:
-        return rank(F.substring(word, start + 1, end - start))
-
-    def part(start: Column, pair_end: Column | None = None) -> Column:
-        known = [] if pair_end is None else [rank_between(start, pair_end)]
-        pair_rank = F.coalesce(*known, F.lit(NO_RANK)).cast("long")
-        return F.shiftleft(pair_rank, PLACE_BITS).bitwiseOR(start)
-
-    def start_of(parts: Column, index: Column) -> Column:
-        return F.get(parts, index).bitwiseAND(2**PLACE_BITS - 1).cast("int")
-
-    def merge_at(parts: Column, at: Column) -> Column:
-        before = part(start_of(parts, at - 1), start_of(parts, at + 2))
-        merged = part(start_of(parts, at), start_of(parts, at + 3))
-        head, tail = F.slice(parts, 1, at - 1), F.slice(parts, at + 3, size)
-        return F.concat(head, F.array(before, merged), tail)
-
-    def merge_best(parts: Column, _: Column) -> Column:
-        best = F.array_min(parts)
-        at = F.array_position(parts, best).cast("int") - 1
-        merged = let(at, lambda index: merge_at(parts, index))
-        return F.when(best < NO_RANK << PLACE_BITS, merged).otherwise(parts)
-
-    def ids_of(parts: Column) -> Column:
-        inner = F.sequence(F.lit(1), F.size(parts) - 2)
-        return F.transform(inner, lambda i: rank_between(start_of(parts, i), start_of(parts, i + 1)))
-
-    # An empty part at either end, which never merges, gives every real part two neighbours.
-    edge = part(size)
-    pairs = F.transform(F.sequence(F.lit(0), size - 2), lambda start: part(start, start + 2))
-    single_bytes = F.concat(F.array(edge), pairs, F.array(part(size - 1), edge))
-    folded = F.aggregate(F.sequence(F.lit(2), size), single_bytes, merge_best, ids_of)
-    return F.when(rank(word).isNull(), folded).otherwise(F.array(rank(word)))
-
-
-def _merge_with_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
-    """The tokens of a word, by the same merges as the fold but in time n log n."""
-    if word in ranks:
-        return [word]
-    size = len(word)
-    ends, previous = list(range(1, size + 1)), list(range(-1, size))
-    pairs = []
-
-    def offer(start: int) -> None:
-        if start >= 0 and ends[start] < size:
-            end = ends[ends[start]]
-            if (rank := ranks.get(word[start:end])) is not None:
-                heapq.heappush(pairs, (rank, start, end))
-
-    for start in range(size):
-        offer(start)
-    while pairs:
-        _, start, end = heapq.heappop(pairs)
-        middle = ends[start]
-        if 0 < middle < size and ends[middle] == end:
-            ends[start], ends[middle], previous[end] = end, 0, start
-            offer(start)
-            offer(previous[start])
-    return [word[start:end] for start, end in enumerate(ends) if end]
-
-
-def _bucket(piece: Column) -> Column:
-    return F.crc32(piece).bitwiseAND(RANK_BUCKETS - 1).cast("int")
-
-
-def _literal(value: list, data_type: str) -> Column:
-    """A large constant, sent to Spark in one call and folded into a literal by the optimizer."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
-
-
-def _one_list(values: pa.Array) -> pa.ListArray:
-    return pa.ListArray.from_arrays([0, len(values)], values)
+def _block_row(
+    doc_ids: pa.Array, numbers: pa.ListArray, words: pa.Array, known: pa.ListArray
+) -> pa.RecordBatch:
+    """Some texts with the words they use, numbered anew: first those whose ids are not known."""
+    flat = numbers.flatten().to_numpy()
+    is_used, is_known = np.zeros(len(known), bool), known.is_valid().to_numpy(zero_copy_only=False)
+    is_used[flat] = True
+    new, old = np.flatnonzero(is_used & ~is_known), np.flatnonzero(is_used & is_known)
+    renumbered = np.zeros(len(known), np.int32)
+    renumbered[np.concatenate([new, old])] = np.arange(len(new) + len(old))
+    offsets = pa.array(offsets_of(numbers.value_lengths().to_numpy()), pa.int32())
+    docs = {"doc_id": doc_ids, "words": pa.ListArray.from_arrays(offsets, renumbered[flat])}
+    columns = [pa.record_batch(docs).to_struct_array(), words.take(new), known.take(old)]
+    one_row = [pa.ListArray.from_arrays([0, len(column)], column) for column in columns]
+    return pa.record_batch(one_row, ["docs", "words", "known"])

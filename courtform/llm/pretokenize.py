@@ -1,39 +1,39 @@
-"""Splitting a block of texts into the words that byte-level BPE encodes separately."""
+"""Splitting a block of texts into the words that byte-level BPE encodes separately.
 
-from itertools import chain
+The words are the matches of ``SPLIT_PATTERN``. Running it costs a Python string per word, so the
+places where its matches start are worked out for all bytes at once instead.
+"""
 
 import numpy as np
 import pyarrow as pa
 import regex
 
-from courtform.llm.texts import byte_slices, flat_bytes, offsets_of
+from courtform.llm.texts import byte_slices, flat_bytes, offsets_of, pack_runs
 
-# The split pattern that byte-level BPE vocabularies are made for.
+# The split pattern that byte-level BPE vocabularies are made for, and its endings after a quote.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
-# The first bytes of the UTF-8 forms of all white space.
-WHITE_SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
+# The four classes of characters whose runs the pattern matches, numbered from 1.
+CLASSES = regex.compile(r"(\s)|(\p{L})|(\p{N})|(.)")
+WHITE_SPACE = 1
 
-WORKING_BYTES = 1 << 19
+WORKING_BYTES = 1 << 18
 
 
-def split_words(texts: pa.Array) -> tuple[pa.ListArray, pa.StringArray]:
-    """Each text as a list of word numbers, and the distinct words that the numbers stand for.
-
-    A space before anything but white space always starts a match of the pattern. The texts are cut
-    there first, and the much slower pattern only sees each distinct cutting once.
-    """
-    cuttings, counts = zip(*(_cut(texts[run]) for run in byte_slices(texts, WORKING_BYTES)))
-    cuttings_of_texts, distinct = _numbered(cuttings, counts)
-
-    find_words = regex.compile(SPLIT_PATTERN).findall
-    words, counts = [], [np.zeros(0, np.int64)]
-    for run in byte_slices(distinct, WORKING_BYTES):
-        found = list(map(find_words, distinct[run].to_numpy(zero_copy_only=False)))
-        words.append(pa.array(list(chain.from_iterable(found)), pa.string()))
-        counts.append(np.fromiter(map(len, found), np.int64))
-    words_of_cuttings, distinct = _numbered(words, counts)
-    return substitute(cuttings_of_texts, words_of_cuttings), distinct
+def split_words(texts: pa.Array) -> tuple[pa.ListArray, pa.BinaryArray]:
+    """Each text as a list of word numbers, and the distinct words, in UTF-8, that those mean."""
+    words, counts = [pa.array([], pa.binary())], []
+    for run in byte_slices(texts, WORKING_BYTES):
+        data, offsets = flat_bytes(texts[run])
+        bounds = _word_bounds(data, offsets)
+        words.append(pack_runs(data, bounds))
+        counts.append(np.diff(np.searchsorted(bounds, offsets)))
+    encoded = pa.chunked_array(words).dictionary_encode()
+    numbers = pa.chunked_array([chunk.indices for chunk in encoded.chunks], pa.int32())
+    offsets = pa.array(offsets_of(np.concatenate(counts)), pa.int32())
+    distinct = encoded.chunks[-1].dictionary if encoded.chunks else words[0]
+    return pa.ListArray.from_arrays(offsets, numbers.combine_chunks()), distinct
 
 
 def substitute(numbers: pa.ListArray, meanings: pa.ListArray) -> pa.ListArray:
@@ -42,24 +42,44 @@ def substitute(numbers: pa.ListArray, meanings: pa.ListArray) -> pa.ListArray:
     return pa.ListArray.from_arrays(taken.offsets.take(numbers.offsets), taken.values)
 
 
-def _cut(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
-    """The cuttings of all texts, sharing their bytes, and how many each text has."""
-    data, offsets = flat_bytes(texts)
-    may_be_space = np.isin(np.arange(256), list(WHITE_SPACE_LEADS))
-    is_cut = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    is_cut[spaces] = ~may_be_space[data[spaces + 1]]
-    # The byte after a text's last space belongs to the next text.
-    is_cut[offsets - 1] = False
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut).astype(np.int32)
-    cuttings = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return cuttings, np.diff(np.searchsorted(cuts, offsets))
-
-
-def _numbered(strings: list, counts: list) -> tuple[pa.ListArray, pa.StringArray]:
-    encoded = pa.chunked_array(strings, pa.string()).dictionary_encode()
-    numbers = pa.chunked_array([chunk.indices for chunk in encoded.chunks], pa.int32())
-    distinct = encoded.chunks[-1].dictionary if encoded.chunks else pa.array([], pa.string())
-    offsets = pa.array(offsets_of(np.concatenate(counts)), pa.int32())
-    return pa.ListArray.from_arrays(offsets, numbers.combine_chunks()), distinct
+def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where each word starts and the last one ends, in texts that ``offsets`` delimit."""
+    classes = _classes(data)
+    is_edge = np.zeros(len(data) + 1, bool)
+    is_edge[offsets] = True
+    changes = (classes[:-1] != classes[1:]) & ~is_edge[1:-1]
+    is_bound = is_edge.copy()
+    is_bound[1:-1] |= changes
+
+    # White space gives up its last character. A plain space then opens the next word.
+    after = np.flatnonzero(changes & (classes[:-1] == WHITE_SPACE)) + 1
+    last = after - 1
+    while (is_continuation := data[last] >> 6 == 0b10).any():
+        last -= is_continuation
+    is_bound[last] = True
+    is_bound[after] = data[last] != ord(" ")
+
+    opening_quotes = np.flatnonzero((data == ord("'")) & is_bound[:-1])
+    for ending in CONTRACTIONS:
+        quotes = opening_quotes
+        for step, byte in enumerate(ending, 1):
+            quotes = quotes[~is_edge[quotes + step]]
+            quotes = quotes[data[quotes + step] == byte]
+        is_bound[quotes + 1] = False
+        is_bound[quotes + 1 + len(ending)] = True
+    return np.flatnonzero(is_bound)
+
+
+def _classes(data: np.ndarray) -> np.ndarray:
+    """For each byte, the class of the character that it belongs to."""
+
+    def classify(code_points) -> np.ndarray:
+        return np.array([CLASSES.match(chr(each)).lastindex for each in code_points], np.uint8)
+
+    classes = classify(range(0x80)).take(data, mode="clip")
+    wide = np.flatnonzero(data >= 0x80)
+    code_points = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), "<u4")
+    distinct, number = np.unique(code_points, return_inverse=True)
+    n_bytes = 2 + (code_points >= 0x800) + (code_points >= 0x10000)
+    classes[wide] = classify(distinct.tolist())[number].repeat(n_bytes)
+    return classes

@@ -33,7 +33,7 @@ def token_ids(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
         return _id_lists(encoding.ids for encoding in encodings)
     numbers, words = split_words(texts)
     tokenize, alphabet = tokenizer.model.tokenize, _byte_alphabet()
-    spelled = (word.encode().decode("latin-1").translate(alphabet) for word in _each(words))
+    spelled = (word.decode("latin-1").translate(alphabet) for word in _each(words))
     ids = ([token.id for token in tokenize(word)] for word in spelled)
     return substitute(numbers, _id_lists(ids))
 
@@ -56,7 +56,7 @@ def _byte_alphabet() -> list[int]:
     return [value if value in visible else next(spare) for value in range(256)]
 
 
-def _each(strings: pa.Array) -> Iterator[str]:
+def _each(strings: pa.Array) -> Iterator[str | bytes]:
     for run in byte_slices(strings, WORKING_BYTES):
         yield from strings[run].to_numpy(zero_copy_only=False)
 

@@ -29,11 +29,14 @@ def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-@settings(deadline=None, max_examples=300, database=None)
-@given(st.lists(st.text(" \n\t'stla1.é語  \x85\x1c"), min_size=1, max_size=5))
-def test_cutting_at_spaces_first_changes_no_match(texts):
+FRAGMENTS = [*" \n\t'stla1.é語𝒳½\xa0\u3000\x85\x1c", "'re", "'ve", "'m", "'ll", "'d", "  "]
+
+
+@settings(deadline=None, max_examples=600, database=None)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1, max_size=5))
+def test_words_are_the_matches_of_the_split_pattern(texts):
     numbers, words = split_words(pa.array(texts, pa.string()))
-    words = words.to_pylist()
+    words = words.cast(pa.string()).to_pylist()
     assert len(words) == len(set(words))
     found = [[words[number] for number in each] for each in numbers.to_pylist()]
     assert found == [regex.findall(SPLIT_PATTERN, text) for text in texts]
@@ -43,7 +46,7 @@ def test_the_query_matches_the_library_and_decodes_to_the_text(spark, tmp_path):
     draws = random.Random(3)
     long_words = ["a" * 50_000, "".join(draws.choices(string.ascii_letters, k=9_000)), " " * 999]
     noise = "".join(chr(draws.randrange(0x20, 0x800)) for _ in range(3_000))
-    texts = [*ODD_TEXTS, *long_words, "=" * 255, noise, prose(1, 30_000), prose(1), prose(1)]
+    texts = [*ODD_TEXTS, *long_words, "=" * 510, noise, prose(1, 30_000), prose(1), prose(1)]
     codec = BytePairCodec.from_file(tokenizer_file("byte_bpe_50k.tiktoken"))
 
     result = byte_pair_round_trip(spark, write_tables(tmp_path, documents=documents(texts)))
