@@ -38,7 +38,7 @@ class Packer:
     max_tokens: int = 1024
     end_id: int = 0
     parity_tokens: float = 4608
-    block_bytes: int = 40 << 20
+    block_bytes: int = 16 << 20
 
     def __post_init__(self):
         if self.max_tokens < 1 or self.parity_tokens <= 0:
