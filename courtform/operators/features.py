@@ -125,29 +125,40 @@ def build_features(boxes: Boxes, games: DataFrame, spec: FeatureSpec) -> DataFra
     """One packed feature row per team-game. All spans come out of a single pass."""
     boxes = {family: boxes[family] for family in spec.families}
     series = team_series(boxes, games, ratios=spec.ratio_measures, averages=spec.averaged_measures)
-    series = with_schedule(series)
-    if spec.ratios == "lagged":
-        series = series.looking_back(ratios=previous("ratios", max(spec.shift, 1)))
-    features = with_weighted_means(series, spec.averaging, spec.shift).rows()
-    games_seen = F.greatest(F.col("game_count") + 1 - spec.shift, F.lit(0))
-    return features.withColumns(
-        {
-            "ratios": F.coalesce("ratios", packed(["NULL"] * len(spec.ratio_names))),
-            "game_count": games_seen,
-            "playoff": playoff_flag(games_seen, spec.regular_games),
-        }
-    )
+    lagged = {"ratios": previous("ratios", max(spec.shift, 1))} if spec.ratios == "lagged" else {}
+    series = with_weighted_means(with_schedule(series, **lagged), spec.averaging, spec.shift)
+    return _finished(series.rows(), spec)
 
 
 def features_as_of(
     fixtures: DataFrame, boxes: Boxes, games: DataFrame, spec: FeatureSpec
 ) -> DataFrame:
-    """Packed feature rows for both teams of ``fixtures``, which need no box score of their own."""
-    if spec.ratios != "drop" or spec.shift != 1:
-        raise ValueError("features as of a date have no ratios and no other shift than 1")
+    """Packed feature rows for both teams of ``fixtures``, which need no box score of their own.
+
+    Each is the row that the game would get after its team's games of the days before.
+    """
+    if spec.ratios == "raw" or spec.shift != 1:
+        raise ValueError("features as of a date need shift 1, and lagged ratios or none")
     boxes = {family: boxes[family] for family in spec.families}
-    history = complete_box_scores(boxes, games, averages=spec.averaged_measures)
+    measures = {"ratios": spec.ratio_measures, "averages": spec.averaged_measures}
+    history = complete_box_scores(boxes, games, **measures)
     wanted = sides(fixtures).select(*TEAM_GAME, "date", "side")
-    forms = form_as_of(history, wanted, spec.averaging, sized_by=boxes[spec.families[0]])
-    playoff = playoff_flag(F.col("game_count"), spec.regular_games)
-    return forms.withColumns({"ratios": packed([]), "playoff": playoff}).drop("side")
+    forms = form_as_of(history, wanted, spec.averaging, boxes[spec.families[0]], latest=["ratios"])
+    return _finished(forms.drop("side"), spec)
+
+
+def with_previous_ratios(features: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Give packed rows, which hold their games' own ratios, those of their code's previous row."""
+    series = Series.of(features, ["teamTricode"], GAME_ORDER)
+    lagged = series.looking_back(ratios=previous("ratios")).rows()
+    return lagged.withColumn("ratios", _ratios_or_missing(spec))
+
+
+def _finished(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
+    seen = F.greatest(F.col("game_count") + 1 - spec.shift, F.lit(0))
+    counts = {"game_count": seen, "playoff": playoff_flag(seen, spec.regular_games)}
+    return rows.withColumns({"ratios": _ratios_or_missing(spec), **counts})
+
+
+def _ratios_or_missing(spec: FeatureSpec) -> Column:
+    return F.coalesce("ratios", packed(["NULL"] * len(spec.ratio_names)))

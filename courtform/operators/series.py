@@ -4,7 +4,8 @@ A plain window sends each series through one task. That suits a club's hundred g
 not a code shared by many squads, or a ranking of everything in a season. :class:`Series` therefore
 counts first. Short series get a plain window. Long ones are range-partitioned into blocks, each
 block gets its own window, and one summary row per block carries the past into the later blocks.
-The result is the same either way.
+The summaries are written out, so a further step adds one small join to the plan and never a second
+copy of it. The result is the same either way.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,9 +14,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from courtform.session import checkpoint
+from courtform.session import snapshot
 
-BLOCK = "_block"
+BLOCK, PLACE = "_block", "_place"
 BLOCK_ROWS_SETTING = "spark.courtform.blockRows"
 DEFAULT_BLOCK_ROWS = 100_000
 BLOCKS_PER_RANGE = 10
@@ -28,13 +29,14 @@ MAX_LISTED_SERIES = 1_000
 class Lookback:
     """A summary of the rows before a row that can be assembled from pieces.
 
-    ``value`` summarizes a single row, ``fold`` reduces the earlier summaries in a window, ``merge``
-    joins an earlier summary to a later one, and ``result`` turns a summary into the answer. A null
-    summary stands for no rows.
+    ``value`` summarizes a single row, ``fold`` reduces the earlier summaries in a window, ``gather``
+    aggregates those of a whole block, ``merge`` joins an earlier summary to a later one, and
+    ``result`` turns a summary into the answer. A null summary stands for no rows.
     """
 
     value: Column
     fold: Callable[[Column, WindowSpec], Column]
+    gather: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
     result: Callable[[Column], Column] = lambda summary: summary
 
@@ -44,6 +46,7 @@ def total(column: Column | str) -> Lookback:
     return Lookback(
         _as_column(column),
         lambda value, window: F.sum(value).over(_earlier(window)),
+        F.sum,
         lambda earlier, later: F.coalesce(earlier + later, earlier, later),
     )
 
@@ -57,7 +60,10 @@ def position(places: Column | None = None) -> Lookback:
 def highest(column: Column | str) -> Lookback:
     """The maximum over earlier rows; null if they have no value."""
     return Lookback(
-        _as_column(column), lambda value, window: F.max(value).over(_earlier(window)), F.greatest
+        _as_column(column),
+        lambda value, window: F.max(value).over(_earlier(window)),
+        F.max,
+        F.greatest,
     )
 
 
@@ -67,10 +73,14 @@ def recent(column: Column | str, count: int) -> Lookback:
     def fold(values: Column, window: WindowSpec) -> Column:
         return tail(F.flatten(F.collect_list(values).over(window.rowsBetween(-count, -1))))
 
+    def gather(values: Column) -> Column:
+        in_order = F.sort_array(F.collect_list(F.struct(PLACE, values.alias("values"))))
+        return tail(F.flatten(in_order["values"]))
+
     def tail(values: Column) -> Column:
         return F.reverse(F.slice(F.reverse(values), 1, count))
 
-    return Lookback(F.array(column), fold, lambda earlier, later: tail(F.concat(earlier, later)))
+    return Lookback(F.array(column), fold, gather, lambda old, new: tail(F.concat(old, new)))
 
 
 def previous(column: Column | str, offset: int = 1) -> Lookback:
@@ -82,6 +92,7 @@ def previous(column: Column | str, offset: int = 1) -> Lookback:
     return Lookback(
         F.struct(_as_column(column).alias("value")),
         lambda value, window: F.lag(value).over(window),
+        lambda value: F.max_by(value, PLACE),
         lambda earlier, later: F.coalesce(later, earlier),
         lambda summary: summary["value"],
     )
@@ -92,7 +103,7 @@ class Series:
     """Rows grouped by ``keys``, which are never null, and sorted by ``order``, which has no ties.
 
     ``short`` holds the series that fit in one block. ``long`` holds the others, if there are any,
-    with a block number that rises along each series.
+    with a block number and a place that both rise along each series.
     """
 
     keys: Sequence[str]
@@ -115,15 +126,18 @@ class Series:
         """
         block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
         series_hash = F.xxhash64(F.lit(0), *keys)
-        sizes = (rows if sized_by is None else sized_by).groupBy(series_hash.alias("hash")).count()
-        too_long = sizes.where(F.col("count") > block_rows)
+        sizes = (rows if sized_by is None else sized_by).groupBy(*keys).count()
+        too_long = sizes.where(F.col("count") > block_rows).withColumn("hash", series_hash)
         listed = too_long.orderBy("hash").take(MAX_LISTED_SERIES + 1)
         if not listed:
             return cls(keys, order, rows)
 
         if len(listed) <= MAX_LISTED_SERIES:
             # A literal filter reaches the scans, so no row is joined or shuffled on both paths.
+            # Naming the text keys as well lets them skip partitions and row groups.
             is_long = series_hash.isin([row["hash"] for row in listed])
+            for key in (key for key in keys if isinstance(listed[0][key], str)):
+                is_long &= F.col(key).isin(sorted({row[key] for row in listed}))
             long_rows = sum(row["count"] for row in listed)
         else:
             is_long = F.lit(True)
@@ -131,6 +145,11 @@ class Series:
         blocks = _cut(rows.where(is_long), [*keys, *order], long_rows, block_rows)
         return cls(keys, order, rows.where(~is_long), blocks)
 
+    @property
+    def block(self) -> list[str]:
+        """The columns that the rows of one block of one long series share."""
+        return [BLOCK, *self.keys]
+
     def map(self, step: Callable[[DataFrame], DataFrame]) -> "Series":
         """Apply a row-by-row step that adds columns, drops spent ones or filters."""
         long = None if self.long is None else step(self.long)
@@ -147,47 +166,36 @@ class Series:
 
     def rows(self) -> DataFrame:
         """All the rows as one table again."""
-        return self.short if self.long is None else self.short.unionByName(self.long.drop(BLOCK))
+        if self.long is None:
+            return self.short
+        return self.short.unionByName(self.long.drop(BLOCK, PLACE))
 
     def _look_across_blocks(self, lookbacks: dict[str, Lookback]) -> DataFrame:
-        def summaries(build: Callable[[str, Lookback], Column]) -> Column:
-            return F.struct(*(build(name, each).alias(name) for name, each in lookbacks.items()))
-
-        block = [BLOCK, *self.keys]
-        in_block = Window.partitionBy(*block).orderBy(*self.order)
+        in_block = Window.partitionBy(*self.block).orderBy(PLACE)
         across_blocks = Window.partitionBy(*self.keys).orderBy(BLOCK)
+        wholes, befores, results = [], [], {}
+        for name, each in lookbacks.items():
+            wholes.append(each.gather(each.value).alias(name))
+            befores.append(each.fold(F.col("_whole")[name], across_blocks).alias(name))
+            inside = each.fold(each.value, in_block)
+            results[name] = each.result(each.merge(F.col("_before")[name], inside))
 
-        # Summaries of a row's earlier rows inside its block, of a whole block, and of all the
-        # blocks before one.
-        inside = summaries(lambda _, each: each.fold(each.value, in_block))
-        whole = summaries(lambda name, each: each.merge(F.col("_inside")[name], each.value))
-        before = summaries(lambda name, each: each.fold(F.col("_whole")[name], across_blocks))
-
-        rows = self.long.withColumn("_inside", inside)
-        carried = (
-            rows.withColumn("_ends_block", F.lead(BLOCK).over(in_block).isNull())
-            .where("_ends_block")
-            .withColumn("_whole", whole)
-            .select(*block, before.alias("_before"))
-        )
-        results = {
-            name: each.result(each.merge(F.col("_before")[name], F.col("_inside")[name]))
-            for name, each in lookbacks.items()
-        }
-        return rows.join(carried, block).withColumns(results).drop("_inside", "_before")
+        summaries = self.long.groupBy(*self.block).agg(F.struct(*wholes).alias("_whole"))
+        carried = snapshot(summaries.select(*self.block, F.struct(*befores).alias("_before")))
+        return self.long.join(carried, self.block).withColumns(results).drop("_before")
 
 
 def _cut(rows: DataFrame, order: Sequence, n_rows: int, block_rows: int) -> DataFrame:
     """Sort the rows across the cluster and number them off into blocks of at most ``block_rows``.
 
-    Range bounds differ from one run to the next, so the checkpoint fixes the blocks for retries
-    and for the several passes that read them.
+    Range bounds differ from one run to the next, so the blocks are written out, for retries and
+    for the passes that summarize some of their columns.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_ranges = max(cores, n_rows // (BLOCKS_PER_RANGE * block_rows))
     in_order = rows.repartitionByRange(n_ranges, *order).sortWithinPartitions(*order)
-    block = F.expr(f"monotonically_increasing_id() DIV {block_rows}")
-    return checkpoint(in_order.withColumn(BLOCK, block))
+    placed = in_order.withColumn(PLACE, F.monotonically_increasing_id())
+    return snapshot(placed.withColumn(BLOCK, F.expr(f"{PLACE} DIV {block_rows}")))
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:

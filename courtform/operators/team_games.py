@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from courtform.functions.columns import is_scored
 from courtform.operators.box_scores import first_copies, with_game
-from courtform.operators.series import Series, highest, position, previous
+from courtform.operators.series import Lookback, Series, highest, position, previous
 from courtform.operators.weighted_means import Averaging, with_weighted_means
 from courtform.schema import AWAY_POINTS, AWAY_TEAM, GAME, HOME_POINTS, HOME_TEAM
 
@@ -58,35 +58,41 @@ def box_series(
     return Series.of(rows, keys, GAME_ORDER, sized_by=box)
 
 
-def with_schedule(series: Series) -> Series:
-    """Add ``game_count``, the number of earlier games, and ``time_between_games`` in days."""
+def with_schedule(series: Series, **more: Lookback) -> Series:
+    """Add ``game_count``, the number of earlier games, and ``time_between_games`` in days.
+
+    Any ``more`` lookbacks share their pass.
+    """
     rest = F.datediff("date", "time_between_games").cast("long")
-    series = series.looking_back(game_count=position(), time_between_games=previous("date"))
+    series = series.looking_back(game_count=position(), time_between_games=previous("date"), **more)
     return series.map(lambda rows: rows.withColumn("time_between_games", rest))
 
 
 def form_as_of(
-    history: DataFrame, fixtures: DataFrame, averaging: Averaging, sized_by: DataFrame | None = None
+    history: DataFrame,
+    fixtures: DataFrame,
+    averaging: Averaging,
+    sized_by: DataFrame | None = None,
+    latest: Sequence[str] = (),
 ) -> DataFrame:
     """Give each side in ``fixtures`` its team's form over the season's games before that date.
 
     ``history`` has one row per team-game with the values to average. The result has the fixtures'
-    columns, ``game_count``, ``time_between_games`` and the means. This as-of join needs no range
-    condition: each fixture is sorted into its team's series just ahead of that day's games, where
-    it reads the running values without taking a place.
+    columns, ``game_count``, ``time_between_games``, the means, and the ``latest`` columns of the
+    last of those games. This as-of join needs no range condition: each fixture is sorted into its
+    team's series just ahead of that day's games, where it reads the running values without taking
+    a place.
     """
     played = F.isnotnull(averaging.column)
+    last_game = highest(F.when(played, F.struct(*GAME_ORDER, *latest)))
     counted = (history if sized_by is None else sized_by).select(*TEAM_SEASON)
     series = Series.of(
         history.unionByName(fixtures, allowMissingColumns=True).withColumn("_played", played),
         TEAM_SEASON,
         ["date", "_played", "gameId", "side"],
         sized_by=counted.unionByName(fixtures.select(*TEAM_SEASON)),
-    ).looking_back(game_count=position(played), _last_date=highest(F.when(played, F.col("date"))))
-    return (
-        with_weighted_means(series, averaging)
-        .rows()
-        .where(~F.col("_played"))
-        .withColumn("time_between_games", F.datediff("date", "_last_date").cast("long"))
-        .select(*fixtures.columns, "game_count", "time_between_games", averaging.column)
-    )
+    ).looking_back(game_count=position(played), _last=last_game)
+    rest = F.datediff("date", "_last.date").cast("long").alias("time_between_games")
+    of_last_game = (F.col("_last")[name].alias(name) for name in latest)
+    onlookers = with_weighted_means(series, averaging).rows().where(~F.col("_played"))
+    return onlookers.select(*fixtures.columns, "game_count", rest, averaging.column, *of_last_game)

@@ -21,7 +21,8 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from courtform.functions.arrays import to_arrays, to_matrix
 from courtform.functions.columns import packed, unpacked
-from courtform.operators.series import BLOCK, Series, previous
+from courtform.operators.series import BLOCK, PLACE, Series, previous
+from courtform.session import snapshot
 
 # Rows are folded in runs short enough that no weight within a run falls below this.
 SMALLEST_WEIGHT = 1e-60
@@ -117,13 +118,14 @@ def with_weighted_means(series: Series, averaging: Averaging, shift: int = 1) ->
     if series.long is None:
         return replace(series, short=short)
 
-    block = [BLOCK, *keys]
-    summaries = summarize(series.long, block, order, averaging).select(*block, "summary")
-    carried = _accumulate(summaries, keys, [BLOCK], averaging).select(
-        *block, F.col("before").alias("_carried")
-    )
-    rows = series.long.unionByName(carried, allowMissingColumns=True)
-    long = _running_means(rows, block, [F.isnull("_carried"), *order], averaging, lagged)
+    block = series.block
+    start = F.first(PLACE).over(Window.partitionBy(*block).orderBy(PLACE)).alias("_start")
+    values = series.long.select(*block, PLACE, start, averaging.column)
+    carried = _accumulate(summarize(values, block, [PLACE], averaging), keys, [BLOCK], averaging)
+    carried = snapshot(carried.select(*block, "_start", F.col("before").alias("_carried")))
+    at_start = F.when(F.col(PLACE) == F.col("_start"), F.col("_carried"))
+    rows = series.long.join(carried, block).withColumn("_carried", at_start).drop("_start")
+    long = _running_means(rows, block, [PLACE], averaging, lagged)
     return replace(series, short=short, long=long)
 
 
@@ -139,8 +141,8 @@ def final_means(series: Series, averaging: Averaging) -> DataFrame:
     finals = summarize(series.short, series.keys, series.order, averaging)
     if series.long is None:
         return finals
-    blocks = summarize(series.long, [BLOCK, *series.keys], series.order, averaging)
-    return finals.unionByName(chain(blocks, series.keys, [BLOCK], averaging).drop(BLOCK))
+    blocks = summarize(series.long, series.block, [PLACE], averaging)
+    return finals.unionByName(chain(blocks, series.keys, [BLOCK], averaging).drop(BLOCK, PLACE))
 
 
 def summarize(
@@ -201,7 +203,7 @@ def _accumulate(
 def _running_means(
     rows: DataFrame, group: Sequence[str], order: Sequence, averaging: Averaging, lagged: bool
 ) -> DataFrame:
-    """Means within each group, whose first row may be a ``_carried`` summary of its past."""
+    """Means within each group, whose first row may have a ``_carried`` summary of its past."""
     kept = [name for name in rows.columns if name not in (averaging.column, "_carried")]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,8 +220,7 @@ def _running_means(
                 after = state.add_rows(values[run], takes_place[run])
                 means[run.start + lagged : run.stop] = after[:-1] if lagged else after
             arrays = to_arrays(means.reshape(len(batch), averaging.n_means))
-            result = batch.select(kept).append_column(averaging.column, arrays)
-            yield result.filter(~is_carried) if is_carried.any() else result
+            yield batch.select(kept).append_column(averaging.column, arrays)
 
     ordered = _in_order(rows, group, order).withColumns(_never_null(averaging.column, "_carried"))
     return ordered.mapInArrow(scan, _schema(rows, kept, averaging.column))

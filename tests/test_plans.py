@@ -8,6 +8,8 @@ import pytest
 from courtform.operators.features import FeatureSpec, build_features
 from courtform.operators.keyed import lookup
 from courtform.operators.responses import decode, usable
+from courtform.operators.series import total
+from courtform.operators.team_games import result_series
 from courtform.plans import features, form, results
 from courtform.schema import ALL_MEASURES
 from courtform.session import shared_folder
@@ -29,7 +31,7 @@ def as_on_large_tables(configured):
         yield
 
 
-def test_measures_are_shuffled_twice_and_pass_through_python_once(odd):
+def test_short_series_are_shuffled_twice_and_pass_through_python_once(odd):
     plan = plan_of(build_features(odd.boxes(), odd.games(), FeatureSpec(ratios="lagged")))
     above_the_scans = plan[: plan.index("Union")]
     assert (above_the_scans.count("Exchange"), plan.count("MapInArrow")) == (2, 1)
@@ -37,6 +39,29 @@ def test_measures_are_shuffled_twice_and_pass_through_python_once(odd):
     assert "partial_min_by" in plan and "SinglePartition" not in plan
 
 
+def test_long_series_add_one_shuffle_of_their_rows_and_no_scan_of_the_store(odd, block_rows):
+    def counts() -> list[int]:
+        plan = plan_of(build_features(odd.boxes(), odd.games(), FeatureSpec(ratios="lagged")))
+        return [plan.count(each) for each in ("Exchange", "MapInArrow", "/box_", "/snapshot-")]
+
+    exchanges, *others = counts()
+    assert others == [1, 6, 0]
+    with block_rows(35):
+        # The blocks, and one table of a row per block each for the lookbacks and for the means.
+        assert counts() == [exchanges + 3, 2, 6, 3]
+
+
+def test_each_further_lookback_adds_only_its_summaries_to_the_plan(odd, block_rows):
+    with block_rows(35):
+        series = result_series(odd.games())
+    sizes = []
+    for _ in range(3):
+        series = series.looking_back(margin=total("margin"))
+        plan = plan_of(series.long)
+        sizes.append((plan.count("Exchange"), plan.count("FileScan")))
+    assert sizes == [(2, 2), (3, 3), (4, 4)]
+
+
 def test_scans_read_only_the_measures_in_use(spark, odd_dir):
     scoring = plan_of(form.pregame_scoring_edge(spark, odd_dir))
     assert re.findall(r"(\w+):double", scoring) == ["points"]
