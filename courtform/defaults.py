@@ -5,6 +5,9 @@ from datetime import date
 # Games dated on the run day may be unfinished and are not loaded.
 RUN_DAY = date(2026, 4, 21)
 
+# The day of the load that left the store as it is before the feed is ingested.
+PREVIOUS_RUN_DAY = date(2025, 12, 22)
+
 # Games before the cutoff train the models; games on or after it are held out.
 CUTOFF = date(2024, 8, 1)
 
@@ -23,4 +26,7 @@ REGULAR_SEASON_GAMES = 82
 # The code under which many touring squads play.
 TOURING_CODE = "TOUR"
 
+# More undeclared fields than this in one family mean that the feed uses data as field names.
+MAX_FIELDS = 2_000
+
 SEED = 7

@@ -13,16 +13,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtform.defaults import MAX_FIELDS
 from courtform.functions.columns import name_list
 from courtform.operators.box_scores import missing_games, stack_families, stored_games
 from courtform.operators.game_log import games_from_lines, malformed_lines, valid_lines
 from courtform.operators.keyed import first_per_key, lookup, stack
 from courtform.operators.responses import decode, on_all_cores, unusable, usable
 from courtform.schema import FAMILIES, FAMILY_GAME, GAME, box_table
-from courtform.session import checkpoint, concurrently
-from courtform.sources.box_rows import Numbering, as_stored, number_rows
-from courtform.sources.parquet import append_by_season, replace_partitions, seasons_of, small_table
-from courtform.sources.store import Store
+from courtform.session import accept_repeated_names, checkpoint, concurrently
+from courtform.sources.box_rows import add_extra_columns, as_stored, number_rows
+from courtform.sources.parquet import append_partitions, replace_partitions, seasons_of, small_table
+from courtform.sources.store import STORED_TABLES, Store
 
 # Called with a family and its number of new rows as soon as they are saved. Families are then
 # saved one after another instead of together.
@@ -41,15 +42,17 @@ def ingest(
     store: Store,
     run_day: date,
     seasons: Sequence[str] | None = None,
-    on_saved: Progress | None = None,
+    **options,
 ) -> DataFrame:
     """Rebuild the logged seasons' games, then add the box scores that those games lack.
 
-    Returns a report with one row per season and family.
+    The ``options`` are those of :func:`load_box_scores`. Returns a report with one row per season
+    and family.
     """
+    store.prepare(STORED_TABLES)
     logged = refresh_games(feed.only(seasons), store, run_day)
     responses = feed.only(logged).read("payloads")
-    load = load_box_scores(responses, store, store.only(logged).games(), on_saved)
+    load = load_box_scores(responses, store, store.only(logged).games(), **options)
     return checkpoint(_report(store.or_empty().only(logged), load))
 
 
@@ -59,18 +62,18 @@ def refresh_games(feed: Store, store: Store, run_day: date) -> list[str]:
     The log holds regular-season and playoff lines alike. Lines with a bad id or date are set aside
     in ``malformed_log_lines``.
     """
+    store.prepare(["games"])
     log = feed.read("game_log")
     seasons = seasons_of(log)
-    tables = {
-        "games": games_from_lines(valid_lines(log, run_day)),
-        "malformed_log_lines": malformed_lines(log, run_day),
-    }
 
-    def replace(name: str) -> None:
-        partitions = [(season,) for season in seasons]
-        replace_partitions(tables[name], store.path(name), ["season"], partitions)
+    def replace_games() -> None:
+        store.replace_seasons("games", games_from_lines(valid_lines(log, run_day)), seasons)
+
+    def replace_malformed() -> None:
+        path, partitions = store.path("malformed_log_lines"), [(season,) for season in seasons]
+        replace_partitions(malformed_lines(log, run_day), path, ["season"], partitions)
 
-    concurrently(store.spark, replace, tables)
+    concurrently(store.spark, lambda replace: replace(), [replace_games, replace_malformed])
     return seasons
 
 
@@ -79,30 +82,36 @@ def load_box_scores(
     store: Store,
     games: DataFrame | None = None,
     on_saved: Progress | None = None,
+    all_fields: bool = False,
+    max_fields: int = MAX_FIELDS,
 ) -> BoxLoad:
     """Append the first usable response of each game that its family lacks.
 
-    With ``games``, responses for other games are ignored. Only responses that can matter are
-    decoded, and the unusable ones among them go to the quarantine.
+    With ``games``, responses for other games are not loaded. Every unusable response goes to the
+    quarantine. With ``all_fields``, each undeclared field gets a column of its own in its family's
+    table; more than ``max_fields`` of them stop the load before it appends anything. Of the store,
+    only the keys of the responses' seasons are read.
     """
-    store = store.or_empty()
-    store.finish_rewrites()
-    stored = stored_games(store.only(seasons_of(responses)).boxes())
-    wanted = on_all_cores(responses).where(F.col("family").isin(*FAMILIES))
+    accept_repeated_names(store.spark)
+    store.prepare()
+    store = store.or_empty().only(seasons_of(responses))
+    of_families = on_all_cores(responses).where(F.col("family").isin(*FAMILIES))
+    decoded = checkpoint(decode(of_families, all_fields))
+    quarantine(decoded, store)
+
+    stored, decoded = stored_games(store.boxes()), decoded.drop("body")
     if games is None:
-        wanted = lookup(wanted, stored, FAMILY_GAME, "left_anti")
+        wanted = checkpoint(lookup(decoded, stored, FAMILY_GAME, "left_anti"))
     else:
         lacking = missing_games(games.select(*GAME), stored)
-        wanted = lookup(wanted, lacking, FAMILY_GAME, "left_semi")
-
-    decoded = checkpoint(decode(wanted))
-    quarantine(decoded, store)
-    chosen = first_per_key(usable(decoded), FAMILY_GAME, "payload_id")
-    numbering = Numbering.after(store)
-    rows = number_rows(chosen, numbering)
+        wanted = checkpoint(lookup(decoded, lacking, FAMILY_GAME, "left_semi"))
+    rows, run_no = number_rows(first_per_key(usable(wanted), FAMILY_GAME, "payload_id"), store)
+    if all_fields:
+        add_extra_columns(rows, store, max_fields)
 
     def append(family: str) -> None:
-        append_by_season(as_stored(rows, family), store.path(box_table(family)))
+        extras = store.extra_columns(box_table(family)) if all_fields else []
+        store.append(box_table(family), as_stored(rows, family, extras))
 
     if on_saved is None:
         concurrently(store.spark, append, FAMILIES)
@@ -110,14 +119,14 @@ def load_box_scores(
         for family in FAMILIES:
             append(family)
             on_saved(family, as_stored(rows, family).count())
-    return BoxLoad(numbering.run_no, decoded)
+    return BoxLoad(run_no, wanted)
 
 
 def quarantine(responses: DataFrame, store: Store) -> None:
     """Add the unusable ones of some parsed responses to the store's quarantine, each only once."""
     known = store.or_empty().read("quarantine").select("payload_id")
     new = unusable(responses).dropDuplicates(["payload_id"]).join(known, "payload_id", "left_anti")
-    append_by_season(new, store.path("quarantine"))
+    append_partitions(new, store.path("quarantine"))
 
 
 def _report(store: Store, load: BoxLoad) -> DataFrame:

@@ -1,6 +1,7 @@
 """Fitting, saving and applying the spread models."""
 
 from collections.abc import Sequence
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -14,9 +15,10 @@ from courtform.models.settings import COMPACT, draw_settings
 from courtform.operators.features import FeatureSpec, build_features
 from courtform.operators.keyed import stack
 from courtform.operators.matchups import PARTS, build_matchups, column_names
+from courtform.operators.scaling import Scaler
 from courtform.schema import AWAY_TEAM, GAME, HOME_TEAM
 from courtform.session import checkpoint
-from courtform.sources.files import read_json, write_json
+from courtform.sources.files import read_marker, write_json
 from courtform.sources.parquet import write_table
 from courtform.sources.store import Store
 
@@ -31,15 +33,12 @@ def input_names(spec: FeatureSpec = MODEL_SPEC) -> list[str]:
     return [*column_names(spec), "playoff"]
 
 
-def as_examples(matchups: DataFrame, cutoff: date, *extras: Column) -> DataFrame:
-    """Matchups with the ``inputs``, ``label`` and ``held_out`` columns that fitting needs.
-
-    Trees only compare inputs with thresholds, so single precision does, at half the size.
-    """
+def as_examples(matchups: DataFrame, cutoff: date, *extras: Column | str) -> DataFrame:
+    """Matchups with the ``inputs``, ``label`` and ``held_out`` columns that fitting needs."""
     return matchups.select(
         *GAME,
         *GAME_DETAILS,
-        F.concat(*PARTS, packed(["playoff"])).cast("array<float>").alias("inputs"),
+        F.concat(*PARTS, packed(["playoff"])).alias("inputs"),
         F.col("spread").alias("label"),
         is_held_out(cutoff).alias("held_out"),
         *extras,
@@ -72,11 +71,21 @@ def fit_compact_ensemble(
 
 
 def train_ensemble(
-    examples: DataFrame, out: Store, n_models: int, seed: int, spec: FeatureSpec = MODEL_SPEC
+    examples: DataFrame,
+    out: Store,
+    n_models: int,
+    seed: int,
+    spec: FeatureSpec = MODEL_SPEC,
+    scaler: Scaler | None = None,
 ) -> list[BoostedModel]:
-    """Fit and save models with drawn settings, each stopping early on the held-out examples."""
+    """Fit and save models with drawn settings, each stopping early on the held-out examples.
+
+    If the examples are standardized, the ``scaler`` that did so is saved with each model.
+    """
     models = fit_boosted(examples, input_names(spec), draw_settings(n_models, seed))
-    save_models(models, out)
+    if scaler is not None:
+        models = [model.behind(scaler) for model in models]
+    save_models(models, out, spec)
     curves = (
         model.curve(out.spark).select(F.lit(number).alias("model_no"), "*")
         for number, model in enumerate(models, 1)
@@ -85,19 +94,35 @@ def train_ensemble(
     return models
 
 
-def save_models(models: Sequence[BoostedModel], out: Store) -> None:
-    """Save models under ``models``. Their list is written last and replaces any earlier one."""
-    names = [f"spread_model_{number}.json" for number in range(1, len(models) + 1)]
+def save_models(models: Sequence[BoostedModel], out: Store, spec: FeatureSpec = MODEL_SPEC) -> None:
+    """Save models under ``models``, in place of earlier ones, with the spec of their features.
+
+    Their list is emptied first and written last, so a stop never leaves a mixed ensemble.
+    """
+    folder = out.inside("models")
+    names = [f"spread_model_{number}" for number in range(1, len(models) + 1)]
+    write_json(out.spark, folder.path("index", "json"), {})
     for model, name in zip(models, names):
-        model.save(out.spark, f"{out.folder}/models/{name}")
-    write_json(out.spark, f"{out.folder}/models/index.json", {"models": names})
+        model.save(out.spark, folder.path(name, "json"))
+    write_json(out.spark, folder.path("index", "json"), {"models": names, "spec": asdict(spec)})
 
 
-def load_models(out: Store, spec: FeatureSpec = MODEL_SPEC) -> list[BoostedModel]:
-    """Load what :func:`save_models` saved, checking that it was fitted on ``spec``'s features."""
-    names = read_json(out.spark, f"{out.folder}/models/index.json")["models"]
-    models = [BoostedModel.load(out.spark, f"{out.folder}/models/{name}") for name in names]
-    if any(model.input_names != input_names(spec) for model in models):
+def has_models(out: Store) -> bool:
+    """Whether :func:`save_models` has finished saving to this folder."""
+    return bool(read_marker(out.spark, out.inside("models").path("index", "json")))
+
+
+def saved_spec(out: Store) -> FeatureSpec:
+    """The features that the saved models take."""
+    return FeatureSpec(**_index(out)["spec"])
+
+
+def load_models(out: Store, spec: FeatureSpec | None = None) -> list[BoostedModel]:
+    """Load the saved models, which take unscaled features. If a ``spec`` is given, it must fit."""
+    folder = out.inside("models")
+    paths = (folder.path(name, "json") for name in _index(out)["models"])
+    models = [BoostedModel.load(out.spark, path) for path in paths]
+    if spec is not None and any(model.input_names != input_names(spec) for model in models):
         raise ValueError(f"the models in {out.folder} were not fitted on the features of {spec}")
     return models
 
@@ -119,3 +144,9 @@ def write_metrics(predicted: DataFrame, out: Store) -> DataFrame:
     guesses = predicted.unpivot("spread", [*columns, "predicted_spread"], "model", "guess")
     metrics = guesses.groupBy("model").agg(*error_metrics(F.col("guess") - F.col("spread")))
     return write_table(metrics, out.path("metrics"))
+
+
+def _index(out: Store) -> dict:
+    if not (index := read_marker(out.spark, out.inside("models").path("index", "json"))):
+        raise FileNotFoundError(f"no saved model is in {out.folder}; train first")
+    return index

@@ -1,17 +1,27 @@
 """Decoding the raw box-score responses of the feed.
 
 A body is usable if it is one JSON object whose ``teams`` is a non-empty array of objects, each with
-a string ``teamTricode``. Whatever an entry's ``statistics`` hold, or lack, it stays usable.
+a string ``teamTricode``. Whatever an entry's ``statistics`` hold, or lack, it stays usable. For
+names that repeat within an object, see :func:`courtform.session.accept_repeated_names`.
+
+Bodies can be large, so jobs decode them where they are read and shuffle only what they yield.
 """
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtform.functions.json_values import json_string
-from courtform.schema import MEASURES, SCHEMAS
+from courtform.functions.columns import family_measures, name_list
+from courtform.functions.json_values import READERS, json_number, json_string
+from courtform.schema import MEASURES, SCHEMAS, TEAM_GAME
 
 CODES = "array<struct<teamTricode: variant>>"
-CODES_AND_FIELDS = "array<struct<teamTricode: variant, statistics: map<string, variant>>>"
+MEMBERS = "map<string, variant>"
+
+# The maps in which a decoded entry holds its undeclared fields, by the type of their values.
+EXTRAS = {"double": "extra_numbers", "string": "extra_texts"}
 
 
 def on_all_cores(responses: DataFrame) -> DataFrame:
@@ -25,10 +35,8 @@ def on_all_cores(responses: DataFrame) -> DataFrame:
 def parse_bodies(responses: DataFrame, all_fields: bool = False) -> DataFrame:
     """Add each body's ``entries``, and the ``reason`` why it is unusable, null if it is usable.
 
-    With ``all_fields``, each entry has a map of everything under ``statistics``, declared or not.
+    With ``all_fields``, an entry is a map of all its members; otherwise it has only its code.
     """
-    # A name that occurs twice in an object is legal JSON, but Spark rejects it by default.
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body, document, entries = F.col("body"), F.col("_document"), F.col("entries")
 
     # The parser stops after the first value. Reading `[body, hash]` and finding the hash in second
@@ -37,12 +45,13 @@ def parse_bodies(responses: DataFrame, all_fields: bool = False) -> DataFrame:
     sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal, F.lit("]")))
     is_one_value = F.try_variant_get(document, "$[1]", "long").eqNullSafe(seal)
     is_object = F.ltrim(body, F.lit(" \t\r\n")).startswith("{")
-    teams = F.try_variant_get(document, "$[0].teams", CODES_AND_FIELDS if all_fields else CODES)
+    teams = F.try_variant_get(document, "$[0].teams", f"array<{MEMBERS}>" if all_fields else CODES)
+    lacks_code = F.exists(entries, lambda entry: json_string(entry["teamTricode"]).isNull())
     reason = (
         F.when(body.isNull() | (body == ""), "empty")
         .when(~(is_one_value & is_object), "not_json")
         .when(entries.isNull() | (F.size(entries) == 0), "no_teams")
-        .when(F.exists(entries, lambda entry: json_string(entry.teamTricode).isNull()), "no_code")
+        .when(lacks_code, "no_code")
     )
     return (
         responses.withColumn("_document", _once(sealed))
@@ -52,19 +61,24 @@ def parse_bodies(responses: DataFrame, all_fields: bool = False) -> DataFrame:
     )
 
 
-def decode(responses: DataFrame) -> DataFrame:
+def statistics_of(entry: Column) -> Column:
+    """The map of everything under the ``statistics`` of an entry parsed with all its fields."""
+    members = F.try_variant_get(entry["statistics"], "$", MEMBERS)
+    return F.coalesce(members, F.create_map().cast(MEMBERS))
+
+
+def decode(responses: DataFrame, all_fields: bool = False) -> DataFrame:
     """Turn usable bodies into ``teams``: each entry's code and its family's ``measures`` in order.
 
     A measure that is absent or not a number is null. Unusable responses keep their ``body`` and get
-    a ``reason`` instead.
+    a ``reason`` instead. With ``all_fields``, an entry's own members count too, unless its
+    statistics have the same name, and the undeclared ones go to the maps in ``EXTRAS``.
     """
     by_family = " ".join(f"WHEN '{family}' THEN {_read_teams(family)}" for family in MEASURES)
+    teams = _read_all_fields() if all_fields else F.expr(f"CASE family {by_family} END")
     is_usable = F.isnull("reason")
-    decoded = {
-        "teams": F.when(is_usable, F.expr(f"CASE family {by_family} END")),
-        "body": F.when(~is_usable, F.col("body")),
-    }
-    return parse_bodies(responses).withColumns(decoded).drop("entries")
+    decoded = {"teams": F.when(is_usable, teams), "body": F.when(~is_usable, F.col("body"))}
+    return parse_bodies(responses, all_fields).withColumns(decoded).drop("entries")
 
 
 def usable(responses: DataFrame) -> DataFrame:
@@ -100,6 +114,29 @@ def _read_teams(family: str) -> str:
     return f"transform(from_json(body, '{schema}').teams, team -> {team})"
 
 
+def _read_all_fields() -> Column:
+    declared = F.concat(name_list(["row_id", *TEAM_GAME]), family_measures())
+
+    def with_fields(entry: Column) -> Column:
+        fields = F.map_zip_with(entry, statistics_of(entry), lambda _, own, inner: F.nvl(inner, own))
+        return F.struct(entry["teamTricode"].cast("string").alias("code"), fields.alias("fields"))
+
+    def team(entry: Column) -> Column:
+        fields = entry["fields"]
+        measures = F.transform(family_measures(), lambda name: json_number(fields[name]))
+        finite = F.transform(measures, lambda value: F.when(F.abs(value) < math.inf, value))
+        undeclared = F.map_filter(fields, lambda name, _: ~F.array_contains(declared, name))
+
+        def those_read_by(reader: Callable[[Column], Column]) -> Column:
+            values = F.transform_values(undeclared, lambda _, value: reader(value))
+            return F.map_filter(values, lambda _, value: value.isNotNull())
+
+        extras = (those_read_by(READERS[kind]).alias(name) for kind, name in EXTRAS.items())
+        return F.struct(entry["code"].alias("teamTricode"), finite.alias("measures"), *extras)
+
+    return F.transform(F.transform("entries", with_fields), team)
+
+
 def _once(expensive: Column) -> Column:
     """Keep the optimizer from copying an expression into every filter that uses its result."""
     return F.explode(F.array(expensive))

@@ -7,13 +7,15 @@ from courtform.plans.common_sql import (
     KEY,
     NEW_ENTRIES,
     clean_box,
+    complete_boxes,
     each,
+    first_entries,
     number,
     running_averages,
     team_games,
     with_means,
 )
-from courtform.schema import AVERAGED, FAMILIES, MEASURES, RATIOS
+from courtform.schema import ALL_MEASURES, AVERAGED, FAMILIES, MEASURES, RATIOS
 
 _TRADITIONAL_AVERAGES = running_averages([m for m in MEASURES["traditional"] if m in AVERAGED])
 _POINTS = running_averages(["points"])
@@ -23,11 +25,11 @@ def _listed(span: int) -> str:
     return f"[{', '.join(running_averages(AVERAGED, [span]))}] AS running_avgs_last_{span}"
 
 
-def _enlarged(family: str) -> str:
+def _enlarged(family: str, row_id: str = "entry_no") -> str:
     numbers = ", ".join(f"{number(name)} AS {name}" for name in MEASURES[family])
     return f"""enlarged_{family} AS (
         FROM box_{family} UNION ALL BY NAME
-        SELECT entry_no AS row_id, {KEY}, {numbers} FROM added WHERE family = '{family}')"""
+        SELECT {row_id} AS row_id, {KEY}, {numbers} FROM added WHERE family = '{family}')"""
 
 
 JOIN_BOX_FAMILIES = f"""
@@ -75,6 +77,21 @@ SELECT {KEY},
 FROM {with_means("played", _POINTS)}
 """
 
+TEAM_FEATURES_AFTER_CORRECTIONS = f"""
+WITH added AS MATERIALIZED {first_entries("max")},
+{", ".join(_enlarged(family, row_id="-1") for family in FAMILIES)},
+earlier AS (SELECT {KEY}, [{", ".join(ALL_MEASURES)}] AS stored FROM {complete_boxes()}),
+played AS MATERIALIZED (
+    SELECT *, stored IS DISTINCT FROM [{", ".join(ALL_MEASURES)}] AS differs
+    FROM {team_games(FAMILIES, prefix="enlarged_")} LEFT JOIN earlier USING ({KEY}))
+SELECT {KEY},
+    CASE WHEN stored IS NULL THEN 'new' WHEN differs THEN 'corrected'
+         WHEN bool_or(differs) OVER ({IN_SERIES}) THEN 'restated' ELSE 'kept' END AS change,
+    date, n AS game_count, rest AS time_between_games, (n > 82)::BIGINT AS playoff,
+    [{", ".join(RATIOS)}] AS ratios, {", ".join(map(_listed, SPANS))}
+FROM {with_means("played", running_averages(AVERAGED))}
+"""
+
 LAGGED_RATIO_FEATURES = f"""
 SELECT {KEY}, lag(gameId) OVER series AS previous_gameId,
     {each("lag({0}) OVER series AS prev_{0}", RATIOS)}

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtform.defaults import RUN_DAY
@@ -10,10 +10,16 @@ from courtform.functions.columns import family_measures, playoff_flag
 from courtform.functions.json_values import json_number
 from courtform.operators.game_log import first_deliveries, pair_lines, rejected_lines, valid_lines
 from courtform.operators.keyed import lookup
-from courtform.operators.responses import on_all_cores, parse_bodies, unusable, usable
+from courtform.operators.responses import (
+    on_all_cores,
+    parse_bodies,
+    statistics_of,
+    unusable,
+    usable,
+)
 from courtform.operators.series import Series, position
 from courtform.schema import FAMILY_GAME, GAME
-from courtform.session import checkpoint
+from courtform.session import accept_repeated_names, checkpoint
 from courtform.sources.parquet import write_table
 from courtform.sources.store import Store, output_store
 
@@ -75,6 +81,7 @@ def payload_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     The written table also keeps the raw bodies.
     """
+    accept_repeated_names(spark)
     parsed = parse_bodies(on_all_cores(Store(spark, data_dir).read("payloads")))
     bad_body = F.when(F.isnotnull("reason"), F.col("body"))
     judged = checkpoint(parsed.drop("entries").withColumn("body", bad_body))
@@ -99,17 +106,23 @@ def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     Loads read only the declared measures and turn anything else into null, so a change in the feed
     would otherwise pass unnoticed.
     """
-    responses = Store(spark, data_dir).read("payloads").dropDuplicates(["payload_id"])
-    entries = usable(parse_bodies(responses, all_fields=True)).select("*", F.inline("entries"))
 
-    # Every entry also counts once under the null field, which gives the totals in the same pass.
-    fields = F.coalesce(F.map_entries("statistics"), F.array())
+    def kinds_of_fields(entry: Column) -> Column:
+        """Whether each field is a number. One more element, a null, counts the entry itself."""
+        kinds = F.transform_values(statistics_of(entry), lambda _, x: json_number(x).isNotNull())
+        return F.array_append(F.map_entries(kinds), None)
+
+    accept_repeated_names(spark)
+    parsed = parse_bodies(on_all_cores(Store(spark, data_dir).read("payloads")), all_fields=True)
+    fields = F.flatten(F.transform("entries", kinds_of_fields)).alias("fields")
+    responses = usable(parsed).select("payload_id", "family", "season", "fetched_at", fields)
     counts = checkpoint(
-        entries.withColumn("pair", F.explode(F.array_append(fields, None)))
+        responses.dropDuplicates(["payload_id"])
+        .withColumn("pair", F.explode("fields"))
         .groupBy("family", "season", F.col("pair.key").alias("field"))
         .agg(
             F.count("*").alias("n_present"),
-            F.count(json_number(F.col("pair.value"))).alias("n_numeric"),
+            F.count_if("pair.value").alias("n_numeric"),
             F.min("fetched_at").alias("first_seen"),
         )
     )

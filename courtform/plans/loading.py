@@ -3,21 +3,24 @@
 from contextlib import suppress
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtform.defaults import RUN_DAY
-from courtform.functions.columns import spread
+from courtform.functions.columns import packed, spread
 from courtform.jobs.corrections import merge_corrections, stack_new_fields
 from courtform.jobs.exchange import export_games, read_exported_games
 from courtform.jobs.ingest import ingest, load_box_scores, refresh_games
+from courtform.jobs.repair import repair_store
 from courtform.operators.box_scores import first_copies, missing_games, stored_games
-from courtform.schema import MEASURES, TEAM_GAME
+from courtform.operators.keyed import stack
+from courtform.schema import FAMILIES, MEASURES, TEAM_GAME, box_table
 from courtform.sources.box_rows import loaded_games, rows_with_lineage
 from courtform.sources.parquet import write_table
-from courtform.sources.store import BOX_TABLES, Store, output_store
+from courtform.sources.store import BOX_TABLES, ExtraColumn, Store, output_store
 
 TRADITIONAL = MEASURES["traditional"]
+EXTRA = "struct<name: string, number: double, text: string>"
 
 
 def ingest_season(
@@ -32,6 +35,21 @@ def ingest_season(
     return ingest(feed, feed.copy_to(output_store(spark, out_dir, "store")), run_day)
 
 
+def ingest_all_fields(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_day: date = RUN_DAY
+) -> DataFrame:
+    """Ingest as :func:`ingest_season` does, keeping every field; all rows of the five tables.
+
+    In the tables each undeclared field has a column. The result lists the ones that a row holds in
+    byte order, with their values as numbers or as texts. A second call with the same ``out_dir``
+    loads into the same store.
+    """
+    feed = Store(spark, data_dir)
+    store = feed.copy_to(output_store(spark, out_dir, "store"), mode="ignore")
+    ingest(feed, store, run_day, all_fields=True)
+    return stack(_with_extras_listed(store, family) for family in FAMILIES)
+
+
 def season_games_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_day: date = RUN_DAY
 ) -> DataFrame:
@@ -119,6 +137,16 @@ def box_corrections_upsert(
     return merged.select("season", "gameId", "teamTricode", action, *TRADITIONAL)
 
 
+def box_store_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write a store with one row per family, game and team; every old row and what became of it.
+
+    Rows that are ``kept`` or ``repaired`` form the new store. Those with ``no_game`` or ``no_team``,
+    and each ``repeat``, are set aside.
+    """
+    rows = repair_store(Store(spark, data_dir), output_store(spark, out_dir, "repaired"))
+    return rows.select("family", "row_id", "action", "season", "gameId", "teamTricode", "measures")
+
+
 def games_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """All games as read back from an indexed CSV export, with their spread.
 
@@ -130,3 +158,24 @@ def games_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = N
     games = read_exported_games(spark, folder)
     others = [name for name in games.columns if name != "gameId"]
     return games.select("gameId", *others, spread().alias("spread"))
+
+
+def _with_extras_listed(store: Store, family: str) -> DataFrame:
+    def entry(extra: ExtraColumn) -> Column:
+        value = F.col(extra.column)
+        values = (value, F.lit(None)) if extra.type == "double" else (F.lit(None), value)
+        return F.when(value.isNotNull(), F.struct(F.lit(extra.field), *values).cast(EXTRA))
+
+    table = box_table(family)
+    entries = F.array(*map(entry, store.extra_columns(table))).cast(f"array<{EXTRA}>")
+    rows = store.read_whole(table).select(
+        F.lit(family).alias("family"),
+        F.when(F.isnull("payload_id"), "stored").otherwise("fetched").alias("origin"),
+        "season",
+        "gameId",
+        "teamTricode",
+        packed(f"nanvl({name}, NULL)" for name in MEASURES[family]).alias("measures"),
+        F.array_compact(entries).alias("extras"),
+    )
+    lists = {f"extra_{part}s": F.col("extras")[part] for part in ("name", "number", "text")}
+    return rows.withColumns(lists).drop("extras")

@@ -4,6 +4,7 @@ from courtform.plans.common_sql import (
     KEY,
     LOGGED_GAMES,
     NEW_ENTRIES,
+    NUMBER_TYPES,
     STORED_ROWS,
     chosen_entries,
     clean_box,
@@ -11,6 +12,7 @@ from courtform.plans.common_sql import (
     first_box,
     first_entries,
     number,
+    per_family,
 )
 from courtform.schema import FAMILIES, MEASURES
 
@@ -18,6 +20,12 @@ _TRADITIONAL = MEASURES["traditional"]
 _STATES = ["present", "loaded", "failed", "unfetched"]
 _FAMILY = f"unnest({list(FAMILIES)}) AS family"
 _NUMBERS = ", ".join(f"{number(name)} AS {name}" for name in _TRADITIONAL)
+_ALL_ROWS = per_family(
+    lambda name: f"""SELECT '{name}' AS family, row_id, {KEY},
+        [{", ".join(MEASURES[name])}] AS measures FROM {clean_box(name)}"""
+)
+_COLUMNS = per_family(lambda name: f"SELECT '{name}' AS family, column_name FROM (DESC box_{name})")
+_LOOSE = "translate(trim({}, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"
 
 INGEST_SEASON = f"""
 WITH stored AS {STORED_ROWS},
@@ -40,6 +48,27 @@ LEFT JOIN (SELECT season, family, count(*) AS n_before FROM stored GROUP BY ALL)
 GROUP BY season, family
 """
 
+INGEST_ALL_FIELDS = f"""
+WITH fetched AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS id
+    FROM {NEW_ENTRIES} SEMI JOIN {LOGGED_GAMES} USING (season, gameId)),
+members AS (
+    SELECT f.id, family, 2 AS rank, key, value, type FROM fetched f, json_each(entry)
+    UNION ALL
+    SELECT f.id, family, 1, key, value, type FROM fetched f, json_each(entry -> 'statistics')
+    WHERE json_type(entry, '$.statistics') = 'OBJECT'),
+extras AS (
+    SELECT id, list(key ORDER BY key) AS names,
+        list(if(type = 'VARCHAR', NULL, value)::DOUBLE ORDER BY key) AS numbers,
+        list(if(type = 'VARCHAR', value ->> '$', NULL) ORDER BY key) AS texts
+    FROM (FROM members QUALIFY rank = min(rank) OVER (PARTITION BY id, key))
+    WHERE (type = 'VARCHAR' OR type IN {NUMBER_TYPES}) AND (family, key) NOT IN ({_COLUMNS})
+    GROUP BY id)
+SELECT family, if(id IS NULL, 'stored', 'fetched') AS origin, {KEY}, measures,
+    {each("coalesce({0}, []) AS extra_{0}", ["names", "numbers", "texts"])}
+FROM (FROM ({_ALL_ROWS}) UNION ALL BY NAME FROM fetched) LEFT JOIN extras USING (id)
+"""
+
 SEASON_GAMES_REFRESH = f"""
 SELECT * FROM {LOGGED_GAMES}
 UNION ALL BY NAME
@@ -81,6 +110,22 @@ SELECT {KEY},
 FROM {first_box("traditional")} target FULL JOIN source USING ({KEY})
 """
 
+BOX_STORE_REPAIR = f"""
+WITH matched AS (
+    SELECT b.*, g.season AS game_season, [HOME_TEAM_ABBREVIATION, AWAY_TEAM_ABBREVIATION] AS codes,
+        [c FOR c IN codes IF {_LOOSE.format("c")} = {_LOOSE.format("teamTricode")}] AS alike,
+        CASE WHEN list_contains(codes, teamTricode) THEN teamTricode
+             WHEN len(alike) = 1 THEN alike[1] END AS team
+    FROM ({_ALL_ROWS}) b LEFT JOIN games g USING (gameId))
+SELECT family, row_id,
+    CASE WHEN game_season IS NULL THEN 'no_game' WHEN team IS NULL THEN 'no_team'
+         WHEN row_id > min(row_id) OVER (PARTITION BY family, gameId, team) THEN 'repeat'
+         WHEN season = game_season AND teamTricode = team THEN 'kept' ELSE 'repaired' END AS action,
+    if(action = 'repaired', game_season, season) AS season, gameId,
+    if(action = 'repaired', team, teamTricode) AS teamTricode, measures
+FROM matched
+"""
+
 GAMES_CSV_EXPORT = """
 SELECT gameId, row_number() OVER (PARTITION BY season ORDER BY gameId) - 1 AS row_index, season,
     GAME_DATE, HOME_TEAM_ABBREVIATION, HOME_TEAM_PTS, AWAY_TEAM_ABBREVIATION, AWAY_TEAM_PTS,

@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DateType,
     DoubleType,
     IntegerType,
@@ -82,6 +83,10 @@ def _struct(**types) -> StructType:
     return StructType([StructField(name, kind()) for name, kind in types.items()])
 
 
+def _numbers() -> ArrayType:
+    return ArrayType(DoubleType())
+
+
 SCHEMAS = {
     "teams": _struct(
         id=LongType,
@@ -131,12 +136,16 @@ SCHEMAS = {
         reason=StringType,
         body=StringType,
     ),
+    "extra_columns": _struct(table=StringType, field=StringType, type=StringType, column=StringType),
+    "feature_changes": _struct(
+        gameId=LongType, season=StringType, teamTricode=StringType, change=StringType
+    ),
     "assembled_box_scores": _struct(
         season=StringType,
         gameId=LongType,
         teamTricode=StringType,
         ready_at=TimestampType,
-        **dict.fromkeys(FAMILIES, lambda: ArrayType(DoubleType())),
+        **dict.fromkeys(FAMILIES, _numbers),
     ),
     "team_form": _struct(
         season=StringType,
@@ -162,6 +171,29 @@ SCHEMAS = {
         spread=LongType,
         predicted_spread=DoubleType,
     ),
+    "upcoming_predictions": _struct(
+        run_day=DateType,
+        season=StringType,
+        gameId=LongType,
+        GAME_DATE=DateType,
+        home_team=StringType,
+        away_team=StringType,
+        features_home=_numbers,
+        features_away=_numbers,
+        predicted_spread=DoubleType,
+    ),
+    "prediction_ledger": _struct(
+        gameId=LongType,
+        season=StringType,
+        GAME_DATE=DateType,
+        home_team=StringType,
+        away_team=StringType,
+        predicted_spread=DoubleType,
+        status=StringType,
+        spread=LongType,
+        error=DoubleType,
+        winner_right=BooleanType,
+    ),
     # payload_id and run_no say which response and which load a row came from. They are null on
     # rows that were stored some other way.
     **{

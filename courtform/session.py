@@ -9,6 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_JOBS = 8
+REPEATED_NAMES_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 
 def build_session(settings: dict | None = None) -> SparkSession:
@@ -19,6 +20,7 @@ def build_session(settings: dict | None = None) -> SparkSession:
         "spark.sql.adaptive.skewJoin.enabled": "true",
         # Five families make more generated classes than the default cache of 100 holds.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        REPEATED_NAMES_SETTING: "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
@@ -41,6 +43,15 @@ def build_local_session(cores: int | str = "*", memory: str = "4g") -> SparkSess
     )
 
 
+def accept_repeated_names(spark: SparkSession) -> None:
+    """Let a name occur twice in a JSON object, which is legal but which Spark rejects by default.
+
+    It can only be set for a whole session. Jobs that decode responses call this as they start, in
+    case their session was not made by :func:`build_session`.
+    """
+    spark.conf.set(REPEATED_NAMES_SETTING, "true")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -6,13 +6,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtform.functions.columns import unpacked
+from courtform.functions.columns import distinct_names, unpacked
 from courtform.operators.box_scores import stack_families
-from courtform.operators.responses import team_rows
+from courtform.operators.keyed import stack
+from courtform.operators.responses import EXTRAS, team_rows
 from courtform.operators.series import Series, position
-from courtform.schema import FAMILIES, MEASURES, box_table
+from courtform.schema import FAMILIES, MEASURES, SCHEMAS, box_table
 from courtform.session import checkpoint
-from courtform.sources.store import Store
+from courtform.sources.files import read_marker, write_json
+from courtform.sources.parquet import small_table
+from courtform.sources.store import ExtraColumn, Store
 
 LINEAGE = ["payload_id", "run_no"]
 
@@ -25,29 +28,67 @@ class Numbering(NamedTuple):
 
     @classmethod
     def after(cls, store: Store) -> "Numbering":
-        """Continue from the highest numbers in any family and season."""
+        """The numbers that the store's last load noted. Only before the first are rows read."""
+        if noted := read_marker(store.spark, store.path("numbering", "json")):
+            return cls(**noted)
         rows = rows_with_lineage(Store(store.spark, store.folder).or_empty())
         highest = rows.agg(F.max("row_id"), F.max("run_no")).first()
-        return cls(*((number or 0) + 1 for number in highest))
+        return cls(*((number or 0) + 1 for number in highest)).note(store)
 
+    def note(self, store: Store) -> "Numbering":
+        """Keep the numbers with the store."""
+        write_json(store.spark, store.path("numbering", "json"), self._asdict())
+        return self
 
-def number_rows(responses: DataFrame, numbering: Numbering) -> DataFrame:
-    """The team rows of decoded responses, numbered by arrival and by place in the body.
 
-    The result is checkpointed. Both teams of a response stay in one partition, and so in one file,
-    which is why no game is ever half stored.
+def number_rows(responses: DataFrame, store: Store) -> tuple[DataFrame, int]:
+    """The team rows of decoded responses, numbered by arrival and place, and their ``run_no``.
+
+    The numbers are noted as used before any row is written, so a stop cannot make them repeat. The
+    rows are checkpointed. Both teams of a response stay in one partition, and so in one file, which
+    is why no game is ever half stored.
     """
+    first = Numbering.after(store)
     in_order = Series.of(responses, ["family"], ["payload_id"])
     rows = team_rows(in_order.looking_back(rows_before=position(F.size("teams"))).rows())
-    row_id = numbering.row_id + F.col("rows_before") + F.col("entry")
-    return checkpoint(rows.withColumns({"row_id": row_id, "run_no": F.lit(numbering.run_no)}))
+    row_id = first.row_id + F.col("rows_before") + F.col("entry")
+    rows = checkpoint(rows.withColumns({"row_id": row_id, "run_no": F.lit(first.run_no)}))
+    if n_rows := rows.count():
+        Numbering(first.row_id + n_rows, first.run_no + 1).note(store)
+    return rows, first.run_no
+
 
+def add_extra_columns(rows: DataFrame, store: Store, max_fields: int) -> None:
+    """Give each family's table a column for every field and type in ``rows`` that has none.
 
-def as_stored(rows: DataFrame, family: str) -> DataFrame:
+    A column is named after its field, as far as plain and distinct names allow. If a table would
+    get more than ``max_fields`` extra columns, none is added and an error is raised.
+    """
+    fields = stack(
+        rows.select("family", F.explode(F.map_keys(values)).alias("field"), F.lit(kind).alias("type"))
+        for kind, values in EXTRAS.items()
+    )
+    found, added = fields.distinct().take(len(FAMILIES) * max_fields + 1), []
+    for family in FAMILIES:
+        table = box_table(family)
+        known = {(each.field, each.type): each.column for each in store.extra_columns(table)}
+        new = sorted({(field, kind) for own, field, kind in found if own == family} - set(known))
+        if len(known) + len(new) > max_fields:
+            raise ValueError(f"{table} would have more than {max_fields} extra columns")
+        taken = [*SCHEMAS[table].names, "shard", "action", *known.values()]
+        columns = distinct_names((field for field, _ in new), taken)
+        added += [ExtraColumn(table, *field, column) for field, column in zip(new, columns)]
+    if added:
+        listed = small_table(store.spark, dict(zip(ExtraColumn._fields, zip(*added))))
+        listed.write.mode("append").parquet(store.path("extra_columns"))
+
+
+def as_stored(rows: DataFrame, family: str, extras: Iterable[ExtraColumn] = ()) -> DataFrame:
     """One family's numbered team rows in the columns of its table."""
-    measures = unpacked("measures", MEASURES[family])
-    return rows.where(F.col("family") == family).selectExpr(
-        "row_id", "season", "gameId", "teamTricode", *measures, *LINEAGE
+    measures = map(F.expr, unpacked("measures", MEASURES[family]))
+    others = (F.col(EXTRAS[each.type])[each.field].alias(each.column) for each in extras)
+    return rows.where(F.col("family") == family).select(
+        "row_id", "season", "gameId", "teamTricode", *measures, *LINEAGE, *others
     )
 
 

@@ -1,6 +1,8 @@
 """The few file-system calls Spark's readers and writers lack, on any Hadoop file system."""
 
 import json
+from collections.abc import Iterable, Sequence
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +12,11 @@ def _resolve(spark: SparkSession, path: str) -> tuple:
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def _open(spark: SparkSession, path: str):
+    file_system, location = _resolve(spark, path)
+    return file_system.open(location)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _resolve(spark, path)
@@ -23,19 +30,34 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside a folder."""
+    """The sorted names in a folder, except those that Spark hides; none if it does not exist."""
     file_system, location = _resolve(spark, folder)
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    names = (entry.getPath().getName() for entry in entries)
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def partition_folder(spark: SparkSession, path: str, by: Sequence[str], values: Sequence) -> str:
+    """Where Spark keeps one partition of a table. Its escaping keeps any value inside ``path``."""
+    naming = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return "/".join([path, *map(naming.getPartitionPathString, by, map(str, values))])
+
+
+def join_files(spark: SparkSession, head: bytes, parts: Iterable[str], path: str) -> None:
+    """Write ``head`` and then the bytes of the ``parts`` as one file, through a small buffer."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, True)) as target:
+        target.write(head)
+        for part in parts:
+            with closing(_open(spark, part)) as source:
+                source.transferTo(target)
 
 
 def write_json(spark: SparkSession, path: str, document: dict) -> None:
     """Write a small settings document, replacing an earlier one."""
     file_system, location = _resolve(spark, path)
-    stream = file_system.create(location, True)
-    try:
+    with closing(file_system.create(location, True)) as stream:
         stream.write(json.dumps(document).encode())
-    finally:
-        stream.close()
 
 
 def read_marker(spark: SparkSession, path: str) -> dict:
@@ -48,9 +70,5 @@ def read_marker(spark: SparkSession, path: str) -> dict:
 
 def read_json(spark: SparkSession, path: str) -> dict:
     """Read a document written by :func:`write_json`."""
-    file_system, location = _resolve(spark, path)
-    stream = file_system.open(location)
-    try:
+    with closing(_open(spark, path)) as stream:
         return json.loads(bytes(stream.readAllBytes()))
-    finally:
-        stream.close()

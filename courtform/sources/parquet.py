@@ -1,7 +1,6 @@
-"""Writing Parquet tables that are kept by season."""
+"""Reading and writing Parquet tables that are kept in partitions."""
 
-import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -9,8 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtform.session import checkpoint
+from courtform.sources.files import exists, partition_folder, read_marker, write_json
 
-PLAIN_VALUE = re.compile(r"[0-9A-Za-z_-]+")
+SEASONS = ("season",)
+SHARDS = ("season", "shard")
+GAMES_PER_SHARD = 100_000
+MAX_SHARDS = 1_024
 
 # Tables wider than this hold averages, which never repeat, and are written without dictionaries.
 MAX_DICTIONARY_COLUMNS = 40
@@ -21,41 +24,65 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).to(schema.toNullable())
 
 
+def read_partitions(
+    spark: SparkSession, path: str, schema: StructType, by: Sequence[str], wanted: Iterable[tuple]
+) -> DataFrame:
+    """Read those of the ``wanted`` partitions that exist, without listing any other."""
+    folders = (partition_folder(spark, path, by, values) for values in wanted)
+    if not (present := [folder for folder in folders if exists(spark, folder)]):
+        return empty_table(spark, schema)
+    reader = spark.read.schema(schema).option("basePath", path)
+    return reader.parquet(*present).to(schema.toNullable())
+
+
 def write_table(rows: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path``, partitioned ``by`` some columns, and return it as written."""
     _overwriting(rows).partitionBy(*by).parquet(path)
     return read_table(rows.sparkSession, path, rows.schema)
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that the planner knows to be empty."""
+    return spark.range(0).limit(0).to(schema.toNullable())
+
+
 def small_table(spark: SparkSession, columns: dict) -> DataFrame:
     """A DataFrame of a few locally computed values, such as a model's parameters."""
     return spark.createDataFrame(pa.table(columns)).coalesce(1)
 
 
+def with_shard(rows: DataFrame) -> DataFrame:
+    """Add a ``shard`` that consecutive game ids share, so a batch of new games touches few."""
+    shard = F.pmod(F.floor(F.col("gameId") / GAMES_PER_SHARD), MAX_SHARDS)
+    return rows.withColumn("shard", shard)
+
+
 def in_seasons(rows: DataFrame, seasons: Iterable[str] | None) -> DataFrame:
     """The rows of the given seasons; ``None`` means all of them."""
     return rows if seasons is None else rows.where(F.col("season").isin(list(seasons)))
 
 
+def partitions_of(rows: DataFrame, by: Sequence[str]) -> list[tuple]:
+    """The partitions that rows fall in, in order. The ``by`` columns take few values."""
+    return sorted(map(tuple, rows.select(*by).distinct().collect()))
+
+
 def seasons_of(rows: DataFrame) -> list[str]:
     """The seasons that occur, in order. There is one a year, however large the table."""
-    return sorted(row.season for row in rows.select("season").distinct().collect())
+    return [season for (season,) in partitions_of(rows, SEASONS)]
 
 
-def append_by_season(rows: DataFrame, path: str) -> None:
-    """Add rows to a table kept by season.
+def append_partitions(rows: DataFrame, path: str, by: Sequence[str] = SEASONS) -> None:
+    """Add rows to a table.
 
-    A task writes one file per season, so rows that share a task and a season become visible
+    A task writes one file per partition, so rows that share a task and a partition become visible
     together even if the job is killed while it commits.
     """
-    rows.write.mode("append").option("maxRecordsPerFile", 0).partitionBy("season").parquet(path)
+    rows.write.mode("append").option("maxRecordsPerFile", 0).partitionBy(*by).parquet(path)
 
 
-def overwrite_partitions(rows: DataFrame, path: str, by: Sequence[str] = ("season",)) -> None:
-    """Replace the partitions in which ``rows`` fall and leave the others alone.
-
-    Old files go only when the job commits, so ``rows`` may be computed from the same table.
-    """
+def overwrite_partitions(rows: DataFrame, path: str, by: Sequence[str] = SEASONS) -> None:
+    """Replace the partitions in which ``rows`` fall and leave the others alone."""
     _overwriting(rows).option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
 
 
@@ -65,12 +92,39 @@ def replace_partitions(
     """Make ``rows`` the whole content of the listed partitions, even of those it leaves empty."""
     rows = checkpoint(rows)
     overwrite_partitions(rows, path, by)
-    filled = {tuple(row) for row in rows.select(*by).distinct().collect()}
-    for values in set(partitions) - filled:
-        if not all(PLAIN_VALUE.fullmatch(str(value)) for value in values):
-            raise ValueError(f"{values!r} cannot name a partition of {path}")
-        folder = "/".join(f"{name}={value}" for name, value in zip(by, values))
-        rows.drop(*by).limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
+    for values in set(partitions) - set(partitions_of(rows, by)):
+        folder = partition_folder(rows.sparkSession, path, by, values)
+        rows.drop(*by).limit(0).write.mode("overwrite").parquet(folder)
+
+
+def rewrite_partitions(
+    rows: DataFrame, path: str, by: Sequence[str], documents: Mapping[str, dict] | None = None
+) -> None:
+    """Replace the partitions in which ``rows`` fall, which may be computed from the same table.
+
+    The rows are written aside in full first. If the job is killed while it swaps them in,
+    :func:`finish_rewrite` completes the swap, so no row is lost. The JSON ``documents``, given by
+    path, describe the new rows and are part of the swap.
+    """
+    _overwriting(rows).parquet(_aside(path))
+    pending = {"by": by, "documents": documents or {}}
+    write_json(rows.sparkSession, f"{_aside(path)}.json", pending)
+    finish_rewrite(rows.sparkSession, path)
+
+
+def finish_rewrite(spark: SparkSession, path: str) -> None:
+    """Swap in what :func:`rewrite_partitions` has written aside. Writers call this first."""
+    marker = f"{_aside(path)}.json"
+    if pending := read_marker(spark, marker):
+        overwrite_partitions(spark.read.parquet(_aside(path)), path, pending["by"])
+        for target, document in pending["documents"].items():
+            write_json(spark, target, document)
+        write_json(spark, marker, {})
+
+
+def _aside(path: str) -> str:
+    folder, _, name = path.rpartition("/")
+    return f"{folder}/rewrites/{name}"
 
 
 def _overwriting(rows: DataFrame) -> DataFrameWriter:

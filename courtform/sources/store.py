@@ -1,20 +1,49 @@
-"""A folder of named tables: a landed feed, a store of games and box scores, or both."""
+"""A folder of named tables: a landed feed, a store of games and box scores, or both.
+
+Games and box scores are written by season and, within it, by shards of consecutive game ids. A
+correction or a late response therefore rewrites a shard and not a season. Any layout can be read.
+"""
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from courtform.functions.columns import nan_as_null
 from courtform.schema import FAMILIES, MEASURES, SCHEMAS, box_table
 from courtform.session import concurrently, new_folder
-from courtform.sources.files import exists, read_marker, write_json
-from courtform.sources.parquet import in_seasons, overwrite_partitions, read_table
+from courtform.sources.files import exists, names_in, partition_folder, write_json
+from courtform.sources.parquet import (
+    SEASONS,
+    SHARDS,
+    append_partitions,
+    empty_table,
+    finish_rewrite,
+    in_seasons,
+    partitions_of,
+    read_partitions,
+    read_table,
+    replace_partitions,
+    rewrite_partitions,
+    with_shard,
+)
 
 BOX_TABLES = tuple(map(box_table, FAMILIES))
 STORED_TABLES = ("games", *BOX_TABLES)
 
 
+class ExtraColumn(NamedTuple):
+    """The ``column`` in which a ``table`` keeps an undeclared ``field``'s values of one type."""
+
+    table: str
+    field: str
+    type: str
+    column: str
+
+
 @dataclass(frozen=True)
 class Store:
     """Tables at ``<folder>/<name>.parquet``, each a file or a folder, read with declared schemas.
@@ -36,17 +65,28 @@ class Store:
         """The same tables, as a load sees them: those not written yet are empty."""
         return replace(self, absent_is_empty=True)
 
-    def path(self, name: str) -> str:
-        """Where a table is kept."""
-        return f"{str(self.folder).rstrip('/')}/{name}.parquet"
+    def inside(self, name: str) -> "Store":
+        """The tables of a subfolder."""
+        return Store(self.spark, f"{self.folder}/{name}")
+
+    def path(self, name: str, extension: str = "parquet") -> str:
+        """Where a table, or a file of another kind, is kept."""
+        return f"{str(self.folder).rstrip('/')}/{name}.{extension}"
 
     def read(self, name: str) -> DataFrame:
-        """A table exactly as stored."""
-        schema = SCHEMAS[name]
-        if self.absent_is_empty and not exists(self.spark, self.path(name)):
-            return self.spark.range(0).limit(0).to(schema)
-        rows = read_table(self.spark, self.path(name), schema)
-        return in_seasons(rows, self.seasons) if "season" in schema.names else rows
+        """A table's declared columns, exactly as stored."""
+        return self._read(name, SCHEMAS[name])
+
+    def read_whole(self, name: str) -> DataFrame:
+        """A table with the :meth:`extra_columns` that loads have added to it."""
+        return self._read(name, self._whole_schema(name))
+
+    def extra_columns(self, name: str) -> list[ExtraColumn]:
+        """A table's columns for undeclared fields, in byte order of the fields."""
+        if not exists(self.spark, self.path("extra_columns")):
+            return []
+        listed = self.read("extra_columns").where(F.col("table") == name).collect()
+        return sorted(map(ExtraColumn._make, listed))
 
     def games(self) -> DataFrame:
         """One row per stored game."""
@@ -63,41 +103,85 @@ class Store:
         """Several families' box scores by family name."""
         return {family: self.box(family) for family in families}
 
-    def rewrite(self, name: str, rows: DataFrame) -> None:
-        """Replace the seasons of a table that ``rows`` fall in, which may be computed from it.
+    def prepare(self, tables: Iterable[str] = BOX_TABLES) -> None:
+        """Finish any interrupted :meth:`rewrite`. Writers call this before they read.
 
-        The seasons are written aside in full first. If the job is killed while it swaps them in,
-        :meth:`finish_rewrites` completes the swap, so no stored row is lost.
+        A table in another layout is refused, since writing to it would make it unreadable.
         """
-        aside = self._aside()
-        rows.write.mode("overwrite").parquet(aside.path(name))
-        write_json(self.spark, f"{aside.folder}/{name}.json", {"pending": True})
-        self.finish_rewrites([name])
-
-    def finish_rewrites(self, tables: Iterable[str] = BOX_TABLES) -> None:
-        """Swap in the seasons that :meth:`rewrite` has written aside. Writers call this first."""
-        aside = self._aside()
         for name in tables:
-            marker = f"{aside.folder}/{name}.json"
-            if read_marker(self.spark, marker).get("pending"):
-                overwrite_partitions(aside.read(name), self.path(name))
-                write_json(self.spark, marker, {"pending": False})
+            finish_rewrite(self.spark, folder := self.path(name))
+            for level in SHARDS:
+                if not (entries := names_in(self.spark, folder)):
+                    break
+                if not all(entry.startswith(f"{level}=") for entry in entries):
+                    raise ValueError(f"{folder} is not kept by {level}; write to a copy of it")
+                folder = f"{folder}/{entries[0]}"
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows. Those of a game that share a task are stored together or not at all."""
+        append_partitions(with_shard(rows), self.path(name), SHARDS)
+
+    def replace_seasons(self, name: str, rows: DataFrame, seasons: Iterable[str]) -> None:
+        """Make ``rows`` the whole content of some seasons, even of those it leaves empty."""
+        shards = [
+            (season, int(entry.removeprefix("shard=")))
+            for season in seasons
+            for entry in names_in(self.spark, self._season_folder(name, season))
+        ]
+        replace_partitions(with_shard(rows), self.path(name), SHARDS, shards)
+
+    def shards_with(self, name: str, rows: DataFrame) -> DataFrame:
+        """All columns of the stored rows that share a shard with one of ``rows``."""
+        shards = partitions_of(with_shard(rows), SHARDS)
+        schema = self._whole_schema(name)
+        return read_partitions(self.spark, self.path(name), schema, SHARDS, shards)
 
-    def _aside(self) -> "Store":
-        return Store(self.spark, f"{self.folder}/rewrites")
+    def rewrite(self, name: str, rows: DataFrame) -> None:
+        """Replace the shards that ``rows`` fall in, in a way that :meth:`prepare` can finish."""
+        rewrite_partitions(with_shard(rows), self.path(name), SHARDS)
 
     def copy_to(
         self, target: "Store", tables: Iterable[str] = STORED_TABLES, mode: str = "error"
     ) -> "Store":
-        """Fill and return ``target``, kept by season. ``mode`` is Spark's save mode."""
+        """Fill and return ``target``, which can then be written to. ``mode`` is Spark's."""
         if target.path("games") == self.path("games"):
             raise ValueError(f"cannot copy the store in {self.folder} onto itself")
+        return self._fill(target, {name: self.read_whole(name) for name in tables}, mode)
+
+    def derive(self, target: "Store", tables: dict[str, DataFrame]) -> "Store":
+        """Fill a new store with other rows in the columns of this one's tables."""
+        return self._fill(target, tables, "error")
+
+    def forget_numbering(self) -> None:
+        """Have the next load look up the highest row id. Needed after rows arrive another way."""
+        if exists(self.spark, marker := self.path("numbering", "json")):
+            write_json(self.spark, marker, {})
+
+    def _fill(self, target: "Store", tables: dict[str, DataFrame], mode: str) -> "Store":
+        def write(name: str) -> None:
+            with_shard(tables[name]).write.parquet(target.path(name), mode, list(SHARDS))
+
+        if mode != "ignore":
+            target.forget_numbering()
+        concurrently(self.spark, write, tables)
+        if exists(self.spark, self.path("extra_columns")):
+            self.read("extra_columns").write.parquet(target.path("extra_columns"), mode)
+        return target
 
-        def copy(name: str) -> None:
-            self.read(name).write.mode(mode).partitionBy("season").parquet(target.path(name))
+    def _read(self, name: str, schema: StructType) -> DataFrame:
+        if self.absent_is_empty and not exists(self.spark, self.path(name)):
+            return empty_table(self.spark, schema)
+        rows = read_table(self.spark, self.path(name), schema)
+        return in_seasons(rows, self.seasons) if "season" in schema.names else rows
 
-        concurrently(self.spark, copy, tables)
-        return target
+    def _whole_schema(self, name: str) -> StructType:
+        schema = StructType(list(SCHEMAS[name]))
+        for extra in self.extra_columns(name):
+            schema.add(extra.column, extra.type)
+        return schema
+
+    def _season_folder(self, name: str, season: str) -> str:
+        return partition_folder(self.spark, self.path(name), SEASONS, [season])
 
 
 def output_store(spark: SparkSession, folder: str | None, purpose: str) -> Store:

@@ -8,27 +8,30 @@ from courtform.operators.box_scores import side_by_side
 from courtform.operators.keyed import first_per_key
 from courtform.operators.responses import decode, on_all_cores, team_rows, usable
 from courtform.schema import FAMILIES, FAMILY_GAME
+from courtform.session import accept_repeated_names
+from courtform.sources.parquet import with_shard
 from courtform.sources.store import Store
-from courtform.streaming.ledger import record, with_shard
+from courtform.streaming.ledger import Ledger
 from courtform.streaming.runner import start, state_folder
 
 
 def start_box_assembly(
     responses: DataFrame, out: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Maintain ``assembled_box_scores`` in ``out``."""
+    """Maintain ``assembled_box_scores`` in ``out``.
+
+    A row lines up a team's first entry in the first usable response of every family.
+    """
+    accept_repeated_names(out.spark)
     state = state_folder(out, "box_assembly")
+    ledger = Ledger(f"{state}/responses", lambda rows: first_per_key(rows, FAMILY_GAME, "payload_id"))
 
-    def write_batch(batch: DataFrame, _: int) -> None:
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
         decoded = usable(decode(on_all_cores(batch)))
         decoded = decoded.select(*FAMILY_GAME, "payload_id", "fetched_at", "teams")
-        touched = record(with_shard(decoded), f"{state}/responses")
-        touched.publish(with_shard(assemble(touched.rows)), out.path("assembled_box_scores"))
+        touched = ledger.record(with_shard(decoded), batch_id)
+        ready_at = F.max("fetched_at").alias("ready_at")
+        assembled = side_by_side(team_rows(touched.rows), FAMILIES, "entry", ready_at)
+        touched.publish(with_shard(assembled), out.path("assembled_box_scores"))
 
     return start(responses.where(F.col("family").isin(*FAMILIES)), write_batch, state, every)
-
-
-def assemble(decoded: DataFrame) -> DataFrame:
-    """Line up each team's first entry in the first usable response of every family."""
-    entries = team_rows(first_per_key(decoded, FAMILY_GAME, "payload_id"))
-    return side_by_side(entries, FAMILIES, "entry", F.max("fetched_at").alias("ready_at"))

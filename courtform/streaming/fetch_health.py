@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from courtform.operators.responses import on_all_cores, parse_bodies
+from courtform.session import accept_repeated_names
 from courtform.sources.store import Store
-from courtform.streaming.ledger import record
+from courtform.streaming.ledger import Ledger
 from courtform.streaming.runner import start, state_folder
 
 # A request is abandoned after this many attempts.
@@ -20,9 +21,11 @@ def start_fetch_health(
     responses: DataFrame, out: Store, every: str | None = None
 ) -> StreamingQuery:
     """Maintain ``fetch_health`` in ``out``. A response counts once, however often it comes."""
+    accept_repeated_names(out.spark)
     state = state_folder(out, "fetch_health")
+    ledger = Ledger(f"{state}/outcomes", lambda rows: rows.distinct(), ["period"])
 
-    def write_batch(batch: DataFrame, _: int) -> None:
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
         hour = F.floor(F.unix_seconds("fetched_at") / HOUR)
         outcomes = parse_bodies(on_all_cores(batch)).select(
             "payload_id",
@@ -32,8 +35,8 @@ def start_fetch_health(
             F.timestamp_seconds(hour * HOUR).alias("hour_start"),
             F.floor(hour / HOURS_PER_PERIOD).alias("period"),
         )
-        touched = record(outcomes, f"{state}/outcomes", ["period"])
-        touched.publish(_by_hour(touched.rows.distinct()), out.path("fetch_health"))
+        touched = ledger.record(outcomes, batch_id)
+        touched.publish(_by_hour(touched.rows), out.path("fetch_health"))
 
     return start(responses, write_batch, state, every)
 

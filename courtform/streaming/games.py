@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from courtform.operators.game_log import games_from_lines, valid_lines
+from courtform.operators.game_log import first_deliveries, games_from_lines, valid_lines
 from courtform.sources.files import exists
+from courtform.sources.parquet import with_shard
 from courtform.sources.store import Store
-from courtform.streaming.ledger import record, with_shard
+from courtform.streaming.ledger import Ledger
 from courtform.streaming.runner import start, state_folder
 
 
@@ -17,14 +18,16 @@ def start_game_pairing(
 ) -> StreamingQuery:
     """Maintain ``games`` in ``out``. A late line can complete a game, change it or withdraw it.
 
-    The table is kept in finer partitions than a batch ingest writes, so the job must own it.
+    The job rebuilds shards from the lines that it has seen itself, so it refuses to take over
+    another job's games. A batch ingest can carry on from it.
     """
     state = state_folder(out, "game_pairing")
     if exists(out.spark, out.path("games")) and not exists(out.spark, state):
         raise ValueError(f"{out.path('games')} was written by another job")
+    ledger = Ledger(f"{state}/lines", first_deliveries)
 
-    def write_batch(lines: DataFrame, _: int) -> None:
-        touched = record(with_shard(lines), f"{state}/lines")
+    def write_batch(lines: DataFrame, batch_id: int) -> None:
+        touched = ledger.record(with_shard(lines), batch_id)
         touched.publish(with_shard(games_from_lines(touched.rows)), out.path("games"))
 
     return start(valid_lines(log, run_day), write_batch, state, every)

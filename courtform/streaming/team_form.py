@@ -6,18 +6,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from courtform.defaults import SPANS
 from courtform.functions.columns import unpacked
-from courtform.operators.box_scores import first_copies, with_game
+from courtform.operators.box_scores import with_game
+from courtform.operators.keyed import first_per_key, last_per_key, lookup
 from courtform.operators.series import Series
 from courtform.operators.team_games import GAME_ORDER, TEAM_SEASON
 from courtform.operators.weighted_means import Averaging, chain, final_means
 from courtform.schema import TEAM_GAME
-from courtform.sources.parquet import in_seasons, overwrite_partitions, read_table
+from courtform.session import checkpoint
 from courtform.sources.store import Store
-from courtform.streaming.ledger import record
+from courtform.streaming.ledger import Ledger
 from courtform.streaming.runner import near_batch, start, state_folder
 
 POINTS = Averaging("points", 1, SPANS)
 MONTHS = ("season", "month")
+TEAM_MONTH = [*TEAM_SEASON, "month"]
+TEAM_SHARDS = 16
 
 
 def start_team_form(
@@ -26,27 +29,28 @@ def start_team_form(
     """Maintain ``team_form`` in ``out``: one row per team and season.
 
     A back-filled game changes the weight of every earlier one, so a running mean cannot absorb it.
-    The job keeps one summary per team and month instead. A batch redoes the months that it touches
-    and chains a season's few summaries, without reading the games of other months.
+    The job keeps one summary per team and month instead. A batch redoes the summaries that it
+    touches, without reading the games of other months, and chains those of the teams' shards.
     """
     state = state_folder(out, "team_form")
+    played = Ledger(f"{state}/games", lambda rows: first_per_key(rows, TEAM_GAME, "row_id"), MONTHS)
+    months = Ledger(f"{state}/months", lambda rows: last_per_key(rows, TEAM_MONTH, "batch_id"))
     forms = unpacked("points", [f"points_form_{span}" for span in SPANS])
+    last_game = ["n_rows AS n_games", "date AS last_date", "gameId AS last_gameId"]
 
-    def write_batch(batch: DataFrame, _: int) -> None:
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
         dated = with_game(batch, near_batch(games, batch))
-        dated = dated.withColumn("month", F.date_format("date", "yyyy-MM"))
-        touched = record(dated, f"{state}/games", MONTHS)
-        rows = first_copies(touched.rows, "date", "month", "points")
-        series = Series.of(rows, [*TEAM_SEASON, "month"], GAME_ORDER, sized_by=touched.rows)
-        summaries = final_means(series, POINTS).hint("rebalance", *MONTHS)
-        overwrite_partitions(summaries, f"{state}/months", MONTHS)
-
-        months = read_table(out.spark, f"{state}/months", summaries.schema)
-        months = in_seasons(months, {season for season, _ in touched.partitions})
-        current = chain(months, TEAM_SEASON, ["month"], POINTS).selectExpr(
-            *TEAM_SEASON, "n_rows AS n_games", "date AS last_date", "gameId AS last_gameId", *forms
-        )
-        overwrite_partitions(current, out.path("team_form"))
+        dated = checkpoint(dated.withColumn("month", F.date_format("date", "yyyy-MM")))
+        rows = played.record(dated, batch_id).rows
+        rows = checkpoint(lookup(rows, dated.select(TEAM_MONTH).distinct(), TEAM_MONTH, "left_semi"))
+        summaries = final_means(Series.of(rows, TEAM_MONTH, GAME_ORDER), POINTS)
+
+        shard = F.pmod(F.xxhash64("teamTricode"), TEAM_SHARDS)
+        marks = {"shard": shard, "batch_id": F.lit(batch_id).cast("long")}
+        touched = months.record(summaries.withColumns(marks), batch_id)
+        current = chain(touched.rows, TEAM_SEASON, ["month"], POINTS)
+        current = current.selectExpr("shard", *TEAM_SEASON, *last_game, *forms)
+        touched.publish(current, out.path("team_form"))
 
     points = box_scores.select(*TEAM_GAME, "row_id", F.array("points").alias("points"))
     return start(points, write_batch, state, every)

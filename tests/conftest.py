@@ -7,6 +7,8 @@ import pytest
 
 from courtform.operators.series import BLOCK_ROWS_SETTING
 from courtform.session import build_local_session
+from courtform.sources import parquet
+from courtform.sources.files import partition_folder
 from courtform.sources.store import Store
 from tests.league import write_odd_league
 
@@ -67,3 +69,22 @@ def configured(spark):
 def block_rows(configured):
     """A context manager under which series longer than the given size are cut into blocks."""
     return lambda size: configured({BLOCK_ROWS_SETTING: size})
+
+
+@pytest.fixture
+def killed_in_mid_swap(spark, monkeypatch):
+    """A context manager under which a rewrite empties its partitions and is then stopped."""
+
+    def lose_the_partitions(rows, path, by):
+        for values in parquet.partitions_of(rows, by):
+            folder = partition_folder(spark, path, by, values)
+            rows.drop(*by).limit(0).write.parquet(folder, "overwrite")
+        raise InterruptedError
+
+    @contextmanager
+    def kill():
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(parquet, "overwrite_partitions", lose_the_partitions)
+            yield
+
+    return kill

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from courtform.defaults import RUN_DAY
 from courtform.schema import FAMILIES, MEASURES, SCHEMAS, box_table
 from courtform.sources.box_rows import LINEAGE
+from courtform.sources.store import STORED_TABLES
 
 # The last two codes sort one way as UTF-8 bytes and the other way as UTF-16 units.
 CODES = ["AAA", "aaa", 'Q"1, x ', "ＦUL", "𝐁IG"]
@@ -32,6 +33,13 @@ def write_rows(folder, name: str, rows: list[dict], part: str | None = None) ->
     return str(folder)
 
 
+def write_store(folder, **tables: list[dict]) -> str:
+    """Write the given tables, and those of a store that are not among them without rows."""
+    for name in {*STORED_TABLES, *tables}:
+        write_rows(folder, name, tables.get(name, []))
+    return str(folder)
+
+
 def read_rows(folder, name: str) -> list[dict]:
     return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
 

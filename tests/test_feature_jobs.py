@@ -20,6 +20,7 @@ from courtform.session import checkpoint
 from courtform.sources.parquet import seasons_of
 from courtform.sources.store import Store
 from tests.compare import assert_same_rows, data_files
+from tests.league import OPEN_SEASON
 
 SPEC = FeatureSpec(spans=[10], ratios="lagged", families=["traditional", "misc"])
 
@@ -115,6 +116,21 @@ def test_an_update_restates_corrected_games_once(spark, odd, out):
     table = FeatureTable(out).build(store, SPEC)
     merge_corrections(odd.read("payloads"), store, "misc")
 
-    assert "restated" in {row.change for row in table.update(store).collect()}
+    assert {"corrected", "restated"} <= {row.change for row in table.update(store).collect()}
     assert_same_rows(table.read(), SPEC.unpack(build_features(store.boxes(), store.games(), SPEC)))
     assert table.update(store).isEmpty()
+
+
+def test_jobs_killed_in_mid_swap_are_finished_by_a_rerun(odd, out, killed_in_mid_swap):
+    store = odd.copy_to(out.inside("store"))
+    table = FeatureTable(out).build(store, SPEC)
+    load_box_scores(odd.read("payloads"), store)
+    for job in (lambda: table.update(store), lambda: table.add_spans(store, [3])):
+        with killed_in_mid_swap():
+            job()
+        assert OPEN_SEASON not in seasons_of(table.read())
+        job()
+
+    wider = replace(SPEC, spans=[10, 3])
+    assert_same_rows(table.read(), wider.unpack(build_features(store.boxes(), store.games(), wider)))
+    assert {row.change for row in table.changes().collect()} == {"new", "restated"}

@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 
 from courtform.defaults import RUN_DAY
 from courtform.jobs.corrections import merge_corrections, stack_new_fields
-from courtform.jobs.ingest import ingest, refresh_games
+from courtform.jobs.ingest import ingest, load_box_scores, refresh_games
+from courtform.jobs.repair import repair_store
+from courtform.plans.common_sql import RESPONSES
 from courtform.plans.loading import ingest_first_load_resumed
 from courtform.plans.loading_sql import UNINTERRUPTED_FIRST_LOAD
-from courtform.sources import parquet
-from courtform.sources.store import BOX_TABLES, STORED_TABLES
+from courtform.sources.store import BOX_TABLES, STORED_TABLES, Store
 from tests.compare import assert_same_rows, data_files, run_sql
-from tests.league import OPEN_SEASON
+from tests.league import OPEN_SEASON, body, box_row, game, response, write_rows, write_store
+
+
+def delivery(spark, folder, *responses: dict):
+    return Store(spark, write_rows(folder, "payloads", list(responses))).read("payloads")
 
 
 def test_a_second_ingest_changes_no_rows(odd, out):
@@ -23,7 +28,9 @@ def test_a_second_ingest_changes_no_rows(odd, out):
 
     assert first.n_loaded.sum() > 0 == second.n_loaded.sum()
     assert second.n_present.sum() == first.n_present.sum() + first.n_loaded.sum()
-    assert first.n_failed.sum() > 0 and written["quarantine"].num_rows > 0
+    unusable = run_sql(odd.folder, f"SELECT payload_id FROM {RESPONSES} WHERE reason IS NOT NULL")
+    assert first.n_failed.sum() > 0
+    assert_same_rows(written["quarantine"].select(["payload_id"]), unusable)
     for name, rows in written.items():
         assert_same_rows(out.read(name), rows)
     for name in BOX_TABLES:
@@ -48,7 +55,7 @@ def test_only_the_named_seasons_are_replaced_even_by_nothing(spark, odd, out):
 
 
 def test_an_unreadable_table_is_not_taken_for_an_empty_one(odd, out):
-    damaged = Path(out.path("box_misc")) / f"season={OPEN_SEASON}" / "part-0.parquet"
+    damaged = Path(out.path("box_misc")) / f"season={OPEN_SEASON}/shard=0/part-0.parquet"
     damaged.parent.mkdir(parents=True)
     damaged.write_text("made up for the test: not a Parquet file")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
@@ -56,6 +63,70 @@ def test_an_unreadable_table_is_not_taken_for_an_empty_one(odd, out):
     assert data_files(out.path("box_misc")) == [damaged]
 
 
+def test_a_load_reads_no_other_season_and_still_continues_the_row_ids(spark, odd, out, tmp_path):
+    def load(game_id: int) -> None:
+        new = response(game_id, game_id, body(("A", {}), ("B", {})), "misc")
+        load_box_scores(delivery(spark, tmp_path / str(game_id), new), out)
+
+    odd.copy_to(out, ["box_misc"])
+    load(5_000)
+    for file in data_files(f"{out.path('box_misc')}/season=2023-24"):
+        file.write_text("made up for the test: not a Parquet file")
+    load(5_001)
+
+    last = odd.box("misc").agg(F.max("row_id")).first()[0]
+    loaded = out.only([OPEN_SEASON]).read("box_misc").select("row_id", "run_no").dropna()
+    assert sorted(loaded.collect()) == [(last + 1, 1), (last + 2, 1), (last + 3, 2), (last + 4, 2)]
+
+
+def test_a_table_in_another_layout_is_refused_before_anything_is_written(odd, out):
+    odd.games().write.partitionBy("season").parquet(out.path("games"))
+    files = data_files(out.folder)
+    with pytest.raises(ValueError, match="not kept by shard"):
+        ingest(odd, out, RUN_DAY)
+    assert data_files(out.folder) == files
+
+
+def test_later_loads_add_columns_and_corrections_keep_them(spark, out, tmp_path):
+    def deliver(number: int, game_id: int, **statistics):
+        new = response(number, game_id, body(("A", statistics)))
+        return delivery(spark, tmp_path / str(number), new)
+
+    load_box_scores(deliver(1, 1, points=7, bench=3, run_no="x"), out, all_fields=True)
+    second = deliver(2, 2, bench="--", Points=1, flag=True)
+    with pytest.raises(ValueError, match="more than 3 extra columns"):
+        load_box_scores(second, out, all_fields=True, max_fields=3)
+    load_box_scores(second, out, all_fields=True)
+    merge_corrections(deliver(3, 1, points=8), out, "traditional")
+
+    copy = out.copy_to(out.inside("copy"), ["box_traditional"]).read_whole("box_traditional")
+    assert copy.columns[-4:] == ["Points_", "bench", "bench_", "run_no_"]
+    assert sorted(copy.select("gameId", "points", *copy.columns[-4:]).collect()) == [
+        (1, 8, None, 3, None, "x"),
+        (2, None, 1, None, "--", None),
+    ]
+
+
+def test_a_repair_mends_keys_and_a_second_one_changes_nothing(spark, out, tmp_path):
+    games = [game(1, RUN_DAY, "AB", "ÉF"), game(2, RUN_DAY, "CD", "cd")]
+    rows = [(1, " ab ", "2020-21"), (1, "AB"), (1, "éf"), (1, "Éf"), (2, "Cd"), (2, "cd"), (3, "AB")]
+    rows = [box_row(number, *key) for number, key in enumerate([*rows, (1, "AB\t")])]
+    source = Store(spark, write_store(tmp_path, games=games, box_misc=rows))
+    columns = ["row_id", "action", "season", "teamTricode"]
+    assert [row[1:] for row in sorted(repair_store(source, out)[columns].collect())] == [
+        ("repaired", OPEN_SEASON, "AB"),
+        ("repeat", OPEN_SEASON, "AB"),
+        ("no_team", OPEN_SEASON, "éf"),
+        ("repaired", OPEN_SEASON, "ÉF"),
+        ("no_team", OPEN_SEASON, "Cd"),
+        ("kept", OPEN_SEASON, "cd"),
+        ("no_game", OPEN_SEASON, "AB"),
+        ("no_team", OPEN_SEASON, "AB\t"),
+    ]
+    again = repair_store(out, out.inside("again")).select("row_id", "action")
+    assert sorted(again.collect()) == [(0, "kept"), (3, "kept"), (5, "kept")]
+
+
 def test_a_copy_never_replaces_a_store_unasked(odd, out):
     odd.copy_to(out, ["games"])
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
@@ -73,14 +144,9 @@ def test_merging_corrections_again_writes_nothing(odd, out):
     assert data_files(out.path("box_misc")) == files
 
 
-def test_a_merge_killed_in_mid_swap_loses_no_row(odd, out, monkeypatch):
-    def lose_the_season(rows, path):
-        parquet.replace_partitions(rows.limit(0), path, ["season"], [(OPEN_SEASON,)])
-        raise InterruptedError
-
+def test_a_merge_killed_in_mid_swap_loses_no_row(odd, out, killed_in_mid_swap):
     odd.copy_to(out, ["box_misc"])
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr("courtform.sources.store.overwrite_partitions", lose_the_season)
+    with killed_in_mid_swap():
         merge_corrections(odd.read("payloads"), out, "misc")
     assert out.only([OPEN_SEASON]).box("misc").isEmpty()
 

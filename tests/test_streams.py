@@ -5,25 +5,18 @@ from pathlib import Path
 
 import pytest
 
-from courtform.defaults import CUTOFF
-from courtform.functions.columns import is_held_out
-from courtform.jobs.training import as_examples, input_names
-from courtform.models.boosting import fit_boosted
-from courtform.models.settings import BoostSettings
-from courtform.operators.features import FeatureSpec, build_features
-from courtform.operators.matchups import build_matchups
+from courtform.defaults import CUTOFF, RUN_DAY
+from courtform.jobs.ingest import refresh_games
+from courtform.jobs.training import load_examples
 from courtform.plans import streams, streams_sql
-from courtform.session import checkpoint
 from courtform.sources.box_rows import loaded_games
+from courtform.sources.parquet import GAMES_PER_SHARD
 from courtform.sources.store import Store
 from courtform.streaming import box_load, ledger
-from courtform.streaming.runner import read_stream
-from courtform.streaming.scoring import score_games, start_scoring
-from tests.compare import INPUT_TABLES, assert_same_rows, run_sql
-from tests.league import log_line, read_rows, write_rows
+from courtform.streaming.runner import read_stream, state_folder
+from tests.compare import INPUT_TABLES, assert_same_rows, data_files, run_sql
+from tests.league import body, box_row, game, log_line, read_rows, response, write_rows, write_store
 
-SPEC = FeatureSpec(spans=[10], ratios="lagged", families=["traditional"])
-TINY = BoostSettings(max_depth=2, max_rounds=3, learning_rate=0.3, min_leaf_rows=3)
 CASES = [
     (streams.stream_game_pairing, "game_log", streams_sql.STREAM_GAME_PAIRING),
     (streams.stream_box_load, "payloads", streams_sql.STREAM_BOX_LOAD),
@@ -92,14 +85,14 @@ def test_a_late_line_withdraws_a_game_even_in_a_replayed_batch(spark, out, tmp_p
 
     assert deliver("a", log_line(5, "1", 1, "A vs. B"), log_line(6, "1", 2, "B @ A")).count() == 1
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        stop_after(patch, ledger, "read_table")
+        stop_after(patch, ledger, "append_partitions")
         deliver("b", log_line(1, "1", 1, "A @ B"))
     assert deliver("c").isEmpty()
 
 
 def test_a_load_stopped_after_appending_repeats_no_row(spark, odd_dir, out, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        stop_after(patch, box_load, "append_by_season")
+        stop_after(patch, Store, "append")
         streams.stream_box_load(spark, odd_dir, out.folder)
     assert not loaded_games(out).isEmpty()
 
@@ -109,18 +102,54 @@ def test_a_load_stopped_after_appending_repeats_no_row(spark, odd_dir, out, monk
     assert len(set_aside) == len(set(set_aside)) > 0
 
 
-def test_each_game_is_scored_once_and_as_in_batch(spark, odd, out, tmp_path):
-    features = checkpoint(build_features(odd.boxes(), odd.games(), SPEC))
-    examples = as_examples(build_matchups(features, odd.games()), CUTOFF)
-    models = fit_boosted(examples.dropna(subset="label"), input_names(SPEC), [TINY])
+def test_a_batch_refresh_carries_on_from_streamed_games(spark, out, tmp_path):
+    lines = [log_line(1, "1", 1, "A vs. B"), log_line(2, "1", 2, "B @ A")]
+    old = [line | {"season": "2024-25", "ingest_seq": -line["ingest_seq"]} for line in lines]
+    streams.stream_game_pairing(spark, write_rows(tmp_path, "game_log", old + lines), out.folder)
+    later = [line | {"GAME_ID": str(GAMES_PER_SHARD)} for line in lines]
+    refresh_games(Store(spark, write_rows(tmp_path / "later", "game_log", later)), out, RUN_DAY)
+    assert sorted(row[:2] for row in out.games().collect()) == [("2024-25", 1), ("2025-26", 100_000)]
 
-    rows = read_rows(odd.folder, "games")
-    for parts in ([0, 1], [2]):
-        for part in parts:
-            write_rows(tmp_path, "games", rows[part::3], f"part-{part}")
-        games = read_stream(Store(spark, str(tmp_path)), "games", files_per_batch=1)
-        start_scoring(games, features, models, out, CUTOFF).awaitTermination()
 
-    expected = score_games(odd.games().where(is_held_out(CUTOFF)), features, models, CUTOFF)
-    assert expected.select("predicted_spread").distinct().count() > 1
-    assert_same_rows(out.read("live_predictions"), expected)
+def test_an_overtaking_response_rewrites_only_its_shard(spark, out, tmp_path):
+    def deliver(part: str, *ids: tuple[int, int]):
+        responses = [response(*each, body(("A", {}))) for each in ids]
+        feed = write_rows(write_store(tmp_path), "payloads", responses, part)
+        return streams.stream_box_load(spark, feed, out.folder).select("payload_id", "gameId")
+
+    deliver("a", (5, 1), (6, 2), (7, GAMES_PER_SHARD))
+    own, other = (data_files(out.path("box_traditional"))[at] for at in (0, -1))
+    assert sorted(deliver("b", (4, 1)).collect()) == [(4, 1), (6, 2), (7, GAMES_PER_SHARD)]
+    assert other.exists() and not own.exists()
+
+
+def test_a_late_box_score_rewrites_one_shard_and_compacts(spark, out, tmp_path, monkeypatch):
+    def deliver(part: str, *rows: dict):
+        feed = write_rows(tmp_path, "box_traditional", list(rows), part)
+        return streams.stream_team_form(spark, feed, out.folder)
+
+    monkeypatch.setattr(ledger, "BATCHES_PER_COMPACTION", 2)
+    write_rows(tmp_path, "games", [game(1, RUN_DAY, "A", "C"), game(2, RUN_DAY, "A", "B")])
+    deliver("a", box_row(5, 2, "A", points=110), box_row(6, 2, "B", points=90), box_row(7, 2, "B"))
+    files = data_files(out.path("team_form"))
+    form = deliver("b", box_row(8, 1, "A", points=90)).select("teamTricode", "points_form_10")
+
+    assert dict(form.collect()) == pytest.approx({"A": 101, "B": 90})
+    assert sorted(file.exists() for file in files) == [False, True]
+    (month,) = data_files(f"{state_folder(out, 'team_form')}/games")
+    assert spark.read.parquet(str(month)).count() == 3
+
+
+def test_resumed_scoring_keeps_its_model_and_covers_every_game(spark, small_dir, out, tmp_path):
+    def deliver(part: str, games: list[dict]):
+        feed = write_rows(tmp_path, "games", games, part)
+        return streams.stream_spread_scoring(spark, feed, out.folder).toPandas()
+
+    first, second, third = shuffled_parts(small_dir, "games", tmp_path, 3)
+    before, model = deliver("a", first + second), Path(out.folder, "models/spread_model_1.json")
+    saved, rows = model.read_bytes(), deliver("b", third)
+
+    held_out = load_examples(Store(spark, small_dir), CUTOFF).where("held_out").select("gameId")
+    assert sorted(rows.gameId) == sorted(row.gameId for row in held_out.collect())
+    assert (rows.predicted_spread == rows.batch_prediction).all()
+    assert 0 < len(before) < rows.predicted_spread.nunique() and model.read_bytes() == saved
