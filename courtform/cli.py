@@ -7,13 +7,15 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtform.defaults import CUTOFF, SEED, SPANS
+from courtform.defaults import CUTOFF, MAX_FIELDS, SEED, SPANS
 from courtform.jobs import exchange, training
 from courtform.jobs.corrections import merge_corrections
-from courtform.jobs.end_to_end import run_all
+from courtform.jobs.end_to_end import run_all, train_from_csv
 from courtform.jobs.features import FeatureTable
+from courtform.jobs.forecasts import PredictionLedger, score_upcoming
 from courtform.jobs.ingest import ingest
 from courtform.jobs.matrix import write_matrix, write_training_set
+from courtform.jobs.repair import repair_store
 from courtform.operators.features import RATIO_MODES, FeatureSpec
 from courtform.schema import FAMILIES
 from courtform.session import build_session
@@ -33,6 +35,8 @@ TODAY = datetime.now(UTC).date()
 OPTIONS = {
     "source": dict(help="the folder to read"),
     "target": dict(help="the folder to write"),
+    "games": dict(help="a CSV file of games"),
+    "features": dict(help="a CSV file of team features"),
     "job": dict(choices=STREAMS),
     "name": dict(help="a function in courtform.plans, such as results.season_standings"),
     "--out": dict(help="a new folder for the result as Parquet; default: show its first rows"),
@@ -40,6 +44,9 @@ OPTIONS = {
     "--cutoff": dict(type=date.fromisoformat, default=CUTOFF, help="the first held-out day"),
     "--seasons": dict(nargs="+", metavar="YYYY-YY", help="default: all"),
     "--families": dict(nargs="+", choices=FAMILIES, default=FAMILIES),
+    "--all-fields": dict(action="store_true", help="give undeclared fields columns of their own"),
+    "--max-fields": dict(type=int, default=MAX_FIELDS, help="the most such columns in one table"),
+    "--single-file": dict(action="store_true", help="write one file per table, without seasons"),
     "--spans": dict(nargs="+", type=int, default=SPANS),
     "--shift": dict(type=int, default=1, help="how many games back a row's averages end"),
     "--ratios": dict(choices=RATIO_MODES, default="raw"),
@@ -50,16 +57,20 @@ OPTIONS = {
 }
 
 
-def _ingest(source: Store, target: Store, run_day: date, seasons: list[str] | None) -> None:
+def _ingest(source: Store, target: Store, **options) -> None:
     """Load a landed feed into a store."""
-    report = ingest(source, target, run_day, seasons)
-    report.orderBy("season", "family").show(SHOWN_ROWS)
+    ingest(source, target, **options).orderBy("season", "family").show(SHOWN_ROWS)
 
 
 def _correct(source: Store, target: Store, families: list[str]) -> None:
     """Merge a feed's latest responses into a store."""
-    for family in families:
-        merge_corrections(source.read("payloads"), target, family).groupBy("action").count().show()
+    changes = merge_corrections(source.read("payloads"), target, *families)
+    changes.groupBy("family", "action").count().show()
+
+
+def _repair(source: Store, target: Store) -> None:
+    """Write a new store with one mended box score per family, game and team."""
+    repair_store(source, target).groupBy("action").count().show()
 
 
 def _import_csv(source: Store, target: Store, families: list[str]) -> None:
@@ -84,11 +95,11 @@ def _add_spans(source: Store, target: Store, spans: list[int]) -> None:
     FeatureTable(target).add_spans(source, spans)
 
 
-def _export_csv(source: Store, target: Store) -> None:
+def _export_csv(source: Store, target: Store, single_file: bool) -> None:
     """Export written features and their games as indexed CSV."""
     features = FeatureTable(source)
-    exchange.export_games(features.games(), target.folder)
-    exchange.export_features(features.read(), target.folder)
+    exchange.export_games(features.games(), target.folder, single_file)
+    exchange.export_features(features.read(), target.folder, single_file)
 
 
 def _matrix(source: Store, target: Store, cutoff: date, team_columns: bool) -> None:
@@ -105,13 +116,34 @@ def _train(source: Store, target: Store, cutoff: date, models: int, seed: int) -
         print(f"{model.best_round} trees, held-out RMSE {model.best_heldout_rmse}")
 
 
+def _train_csv(
+    games: str, features: str, target: Store, cutoff: date, models: int, seed: int
+) -> None:
+    """Train, save and test an ensemble from exported games and features, without a store."""
+    train_from_csv(games, features, target, cutoff, models, seed)
+    target.spark.read.parquet(target.path("metrics")).orderBy("model").show(SHOWN_ROWS)
+
+
 def _predict(source: Store, target: Store, cutoff: date) -> None:
     """Score a store's held-out games with the models saved in the target."""
-    held_out = training.load_examples(source, cutoff).where("held_out")
-    predicted = training.write_predictions(held_out, training.load_models(target), target)
+    models, spec = training.load_models(target), training.saved_spec(target)
+    held_out = training.load_examples(source, cutoff, spec=spec).where("held_out")
+    predicted = training.write_predictions(held_out, models, target)
     training.write_metrics(predicted, target).orderBy("model").show(SHOWN_ROWS)
 
 
+def _score(source: Store, target: Store, run_day: date) -> None:
+    """Predict a store's upcoming games with the target's models, and enter them in its ledger."""
+    predicted = score_upcoming(source, target, run_day)
+    PredictionLedger(target).record(predicted)
+    predicted.drop("features_home", "features_away").orderBy("GAME_DATE").show(SHOWN_ROWS)
+
+
+def _settle(source: Store, target: Store) -> None:
+    """Settle the target's ledger of predictions against a store's results."""
+    PredictionLedger(target).settle(source.games()).show()
+
+
 def _run(source: Store, target: Store, run_day: date, cutoff: date, seed: int) -> None:
     """Run every stage from the feed to predictions, keeping stages that have finished."""
     run_all(source, target, run_day, cutoff, seed).show(SHOWN_ROWS)
@@ -127,10 +159,7 @@ def _stream(
         box_scores = read_stream(source, "box_traditional")
         query = start_team_form(box_scores, source.games(), target, every)
     elif job == "scoring":
-        table = FeatureTable(target)
-        spec, games = table.spec(), read_stream(source, "games")
-        models = training.load_models(target, spec)
-        query = start_scoring(games, spec.pack(table.read()), models, target, cutoff, every)
+        query = start_scoring(read_stream(source, "games"), target, cutoff, every)
     else:
         starters = {
             "box-load": start_box_load,
@@ -151,16 +180,20 @@ def _query(name: str, source: Store, out: str | None) -> None:
 
 
 COMMANDS = {
-    "ingest": (_ingest, "source target --run-day --seasons"),
+    "ingest": (_ingest, "source target --run-day --seasons --all-fields --max-fields"),
     "correct": (_correct, "source target --families"),
+    "repair": (_repair, "source target"),
     "import-csv": (_import_csv, "source target --families"),
     "features": (_features, "source target --seasons --spans --shift --ratios --families"),
     "update-features": (_update_features, "source target --seasons"),
     "add-spans": (_add_spans, "source target --spans"),
-    "export-csv": (_export_csv, "source target"),
+    "export-csv": (_export_csv, "source target --single-file"),
     "matrix": (_matrix, "source target --cutoff --team-columns"),
     "train": (_train, "source target --cutoff --models --seed"),
+    "train-csv": (_train_csv, "games features target --cutoff --models --seed"),
     "predict": (_predict, "source target --cutoff"),
+    "score": (_score, "source target --run-day"),
+    "settle": (_settle, "source target"),
     "run": (_run, "source target --run-day --cutoff --seed"),
     "stream": (_stream, "job source target --run-day --cutoff --every"),
     "query": (_query, "name source --out"),

@@ -85,3 +85,9 @@ def write_training_set(
 
     train, test, _ = concurrently(out.spark, write, tables)
     return train.unionByName(test)
+
+
+def read_scaler(out: Store) -> Scaler:
+    """The scaling that :func:`write_training_set` applied, which has a row per feature."""
+    rows = sorted(out.spark.read.parquet(out.path("scaling")).collect())
+    return Scaler(tuple(PARTS), [row.mean for row in rows], [row.deviation for row in rows])

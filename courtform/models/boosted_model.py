@@ -61,6 +61,10 @@ class BoostedModel:
         """This model, which was fitted on the scaler's output, as one that takes its input."""
         return replace(self, means=scaler.means, deviations=scaler.deviations)
 
+    def without_scaling(self) -> "BoostedModel":
+        """This model for inputs that are standardized already."""
+        return replace(self, means=[], deviations=[])
+
     def as_seen(self, inputs: pa.Array) -> np.ndarray:
         """Raw inputs as the trees compare them, with infinity for a missing value."""
         rows, scaled = to_matrix(inputs, len(self.input_names)).astype(float), len(self.means)

@@ -7,12 +7,15 @@ import pandas as pd
 import pytest
 
 from courtform.cli import COMMANDS, main
-from courtform.defaults import CUTOFF, RUN_DAY
+from courtform.defaults import CUTOFF, PREVIOUS_RUN_DAY, RUN_DAY
+from courtform.errors import NoTrainingRows
 from courtform.jobs import end_to_end
 from courtform.jobs.features import FeatureTable
-from courtform.plans.common_sql import team_games, with_means
-from courtform.plans.spread_models import feed_to_predictions
-from courtform.schema import FAMILIES
+from courtform.jobs.stages import Stages
+from courtform.jobs.training import load_models
+from courtform.plans.common_sql import FEATURE_NAMES, FEATURES, each, team_games, with_means
+from courtform.plans.spread_models import feed_to_predictions, model_stage_from_csv
+from courtform.schema import FAMILIES, RATIOS
 from courtform.sources.store import Store
 from tests.compare import assert_same_rows, data_files, run_sql
 
@@ -25,6 +28,17 @@ FROM warm h JOIN warm a USING (season, gameId)
 WHERE h.teamTricode = h.HOME_TEAM_ABBREVIATION AND a.teamTricode = a.AWAY_TEAM_ABBREVIATION
   AND h.spread IS NOT NULL AND h.date >= DATE '{CUTOFF}'
 """
+DIFFERENCES = f"""
+WITH lagged AS MATERIALIZED (
+    SELECT * REPLACE ({each("lag({0}) OVER code AS {0}", RATIOS)}) FROM {FEATURES}
+    WINDOW code AS (PARTITION BY teamTricode ORDER BY date, gameId))
+SELECT gameId, h.date < DATE '{CUTOFF}' AS trains,
+    {each("coalesce(h.{0} - a.{0}, h.{0}, -a.{0}) AS {0}", FEATURE_NAMES)}
+FROM lagged h JOIN lagged a USING (gameId)
+WHERE h.teamTricode = h.HOME_TEAM_ABBREVIATION AND a.teamTricode = a.AWAY_TEAM_ABBREVIATION
+  AND h.spread IS NOT NULL AND least(h.n, a.n) >= 10
+ORDER BY gameId
+"""
 
 
 def test_a_stopped_run_keeps_its_stages_and_predicts_new_games(spark, odd_dir, out, monkeypatch):
@@ -55,7 +69,7 @@ def test_a_run_never_replaces_a_store_that_it_did_not_make(spark, odd, out):
 
 def test_a_changed_argument_reruns_its_stage_and_the_later_ones(out):
     def run(cutoff: date) -> list[str]:
-        ran, stages = [], end_to_end.Stages(out)
+        ran, stages = [], Stages(out)
         stages.run("first", lambda: ran.append("first"))
         stages.run("second", lambda: ran.append("second"), cutoff=cutoff)
         stages.run("third", lambda: ran.append("third"))
@@ -66,17 +80,53 @@ def test_a_changed_argument_reruns_its_stage_and_the_later_ones(out):
     assert run(RUN_DAY) == ["second", "third"]
 
 
+def test_the_model_of_a_run_predicts_the_same_in_every_command(spark, small_dir, out):
+    def command(line: str, table: str) -> dict:
+        main(f"{line} {out.folder}".split(), spark)
+        rows = spark.read.parquet(out.path(table)).dropna(subset="spread")
+        return dict(rows.select("gameId", "predicted_spread").collect())
+
+    store = f"{out.folder}/store"
+    in_run = command(f"run --run-day {RUN_DAY} {small_dir}", "predictions")
+    assert len(set(in_run.values())) > 10
+    assert command(f"predict {store}", "predictions") == in_run
+    assert command(f"stream scoring {store}", "live_predictions") == in_run
+
+    assert not command(f"score --run-day {PREVIOUS_RUN_DAY} {small_dir}", "prediction_ledger")
+    assert command(f"settle {store}", "prediction_ledger")
+
+
+def test_two_csv_files_are_enough_for_the_model_stage(spark, small_dir, out):
+    rows = model_stage_from_csv(spark, small_dir, out.folder, n_models=2).toArrow().sort_by("gameId")
+    raw = run_sql(small_dir, DIFFERENCES).to_pandas()
+    train = raw.loc[raw.trains, FEATURE_NAMES]
+    scaled = (raw[FEATURE_NAMES] - train.mean()) / train.std(ddof=0).mask(lambda sd: sd < 1e-9, 1)
+    assert rows["split"].to_pylist() == list(np.where(raw.trains, "train", "test"))
+    np.testing.assert_allclose(np.array(rows["features_diff"].to_pylist(), float), scaled, atol=1e-8)
+    assert np.corrcoef(rows["spread"], rows["predicted_spread"])[0, 1] > 0.3
+    assert [len(model.means) for model in load_models(out)] == [651, 651]
+
+    games, features = out.path("all_games", "csv"), out.path("all_team_averages", "csv")
+    lines = pd.read_csv(features, dtype=str)
+    assert list(lines.columns[:2]) == ["Unnamed: 0", "gameId"] and "10.0" in set(lines.game_count)
+    with pytest.raises(ValueError, match="lacks the columns teamTricode"):
+        main(f"train-csv {games} {games} {out.folder}".split(), spark)
+    with pytest.raises(NoTrainingRows):
+        main(f"train-csv {games} {features} {out.folder} --cutoff 2000-01-01".split(), spark)
+
+
 def test_commands_chain_through_their_folders(spark, odd_dir, out, capsys):
     for command in (
         f"ingest {odd_dir} {out.folder} --run-day {RUN_DAY}",
         f"features {out.folder} {out.folder} --families misc --spans 5 --ratios drop",
         f"add-spans {out.folder} {out.folder} --spans 5 20",
         f"matrix {out.folder} {out.folder} --cutoff 2025-11-18 --team-columns",
+        f"train {out.folder} {out.folder} --cutoff 2025-11-18 --models 1",
         f"query results.season_standings {out.folder}",
     ):
         main(command.split(), spark)
 
-    assert FeatureTable(out).spec().spans == [5, 20]
+    assert FeatureTable(out).spec().spans == [5, 20] and len(load_models(out)) == 1
     matrix = pd.concat(map(pd.read_parquet, data_files(out.path("matchups"))))
     assert matrix.gameId.is_monotonic_increasing and "diff_running_avg_foulsDrawn_last_20" in matrix
     assert (matrix.teamTricode_TOUR_home == (matrix.HOME_TEAM_ABBREVIATION == "TOUR")).all()
