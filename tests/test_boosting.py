@@ -15,6 +15,7 @@ from courtform.models.boosting import TASK_BYTES_SETTING, fit_boosted
 from courtform.models.settings import COMPACT, BoostSettings, draw_settings
 from courtform.models.trees import is_leaf
 from courtform.plans.spread_models import TRACED
+from tests.plain import plain_stumps, plain_tree
 
 NAMES = ["a", "b", "c", "constant", "absent"]
 SETTINGS = BoostSettings(max_depth=4, max_rounds=200, learning_rate=0.2, alpha=0.5, patience=6)
@@ -48,31 +49,6 @@ def model(noisy):
     return fit_boosted(noisy[0], NAMES, [SETTINGS])[0]
 
 
-def plain_tree(inputs: np.ndarray, residuals: np.ndarray, depth: int, alpha: float) -> np.ndarray:
-    """The outputs of one tree, grown by trying every split of every node."""
-
-    def shrunk(rows) -> float:
-        return np.sign(residuals[rows].sum()) * max(abs(residuals[rows].sum()) - alpha, 0)
-
-    def score(rows) -> float:
-        return shrunk(rows) ** 2 / (rows.sum() + 1)
-
-    everything = np.ones(len(residuals), bool)
-    splits = [
-        (column <= cut) | (np.isnan(column) & missing_left)
-        for column in inputs.T
-        for cut in np.unique(column)
-        for missing_left in (False, True)
-    ]
-    splits = [left for left in splits if 20 <= left.sum() <= len(left) - 20] or [everything]
-    left = max(splits, key=lambda left: score(left) + score(~left))
-    outputs = np.full(len(residuals), shrunk(everything) / (len(residuals) + 1))
-    if depth and score(left) + score(~left) > score(everything):
-        for side in (left, ~left):
-            outputs[side] = plain_tree(inputs[side], residuals[side], depth - 1, alpha)
-    return outputs
-
-
 def test_the_settings_of_the_queries_give_classical_boosting(spark):
     draws = np.random.default_rng(6)
     inputs = draws.choice([0, 1, 2, 5, np.nan], size=(3_500, 31))
@@ -197,17 +173,7 @@ def test_stumps_match_brute_force(spark, monkeypatch, max_collected):
     draws = np.random.default_rng(7)
     a, b = draws.integers(-4, 5, size=(2, 200))
     inputs, labels = {"a": a, "twin": -3 * a, "b": b}, a - b + draws.integers(-3, 4, 200)
-
-    residuals, expected = labels - labels.mean(), []
-    options = [(name, cut, x <= cut) for name, x in inputs.items() for cut in np.unique(x)[:-1]]
-    for _ in range(6):
-        errors = [sum(residuals[s].var() * s.sum() for s in (left, ~left)) for *_, left in options]
-        name, cut, left = options[np.argmin(np.round(errors, 7))]
-        totals = np.array([residuals[left].sum(), residuals[~left].sum()])
-        sizes = np.array([left.sum(), (~left).sum()])
-        values = 0.5 * np.sign(totals) * np.maximum(abs(totals) - 2, 0) / (sizes + 1)
-        residuals = residuals - np.where(left, *values)
-        expected.append(pytest.approx((name, cut, *values, np.mean(residuals**2) ** 0.5)))
+    expected = plain_stumps(inputs, labels, 6, rate=0.5, alpha=2)
 
     examples = spark.createDataFrame(pa.table({**inputs, "label": labels}))
     assert list(map(tuple, stumps.fit_stumps(examples, list(inputs), 6, 0.5, 2))) == expected

@@ -6,10 +6,13 @@ import pytest
 
 from courtform.defaults import CUTOFF, VALIDATION_START
 from courtform.jobs.training import load_models
-from courtform.plans import evaluation, other_models, spread_models, streams
+from courtform.plans import evaluation, forecasts, other_models, spread_models, streams
 from courtform.plans.common_sql import SIDES, team_games
+from courtform.plans.matrix_sql import TEAM_ONE_HOT
+from courtform.plans.results_sql import RECENT_GAMES_WINDOW
 from courtform.schema import AWAY_TEAM, FAMILIES, HOME_TEAM
 from tests.compare import run_sql
+from tests.plain import plain_stumps
 
 EXAMPLES = f"""
 SELECT gameId, season, date, spread FROM {team_games(FAMILIES)}
@@ -67,6 +70,15 @@ def test_reloaded_models_are_averaged(spark, medium_dir, out, check_held_out):
     assert mae["prediction_3"] == pytest.approx((rows.prediction_3 - rows.spread).abs().mean())
 
 
+def test_team_identity_alone_beats_the_mean(spark, medium_dir, check_held_out):
+    rows = spread_models.team_identity_model(spark, medium_dir).toPandas()
+    check_held_out(rows)
+    check_held_out(rows, "identity_spread")
+    pairings = rows.groupby(["home_team_index", "away_team_index"], dropna=False)
+    assert (pairings.identity_spread.nunique() == 1).all() and rows.home_team_index.isna().any()
+    assert len(rows.merge(run_sql(medium_dir, TEAM_ONE_HOT).to_pandas())) == len(rows)
+
+
 def test_the_traced_curve_ends_fifty_trees_after_its_best(spark, medium_dir, out, examples):
     curve = spread_models.early_stopping_curve(spark, medium_dir, out.folder).toPandas()
     (best,) = curve.round_no[curve.is_best]
@@ -101,7 +113,7 @@ def test_each_season_is_predicted_from_earlier_ones(spark, medium_dir, out, exam
 def test_unplayed_games_follow_the_teams_margins(spark, medium_dir):
     histories = run_sql(medium_dir, UNPLAYED_HISTORIES).to_pandas()
     known = histories.pivot(index="gameId", columns="side").dropna()
-    rows = spread_models.predict_unplayed_games(spark, medium_dir).toPandas()
+    rows = forecasts.predict_unplayed_games(spark, medium_dir).toPandas()
     rows = rows.set_index("gameId").sort_index()
     assert list(rows.index) == list(known.index)
     assert (rows.home_game_count == known.games.home).all()
@@ -174,10 +186,20 @@ def test_stat_forecasts_beat_their_training_means(spark, medium_dir):
         assert rmse(rows.forecast - rows.actual) < 0.95 * rmse(rows.baseline - rows.actual)
 
 
-def test_stumps_keep_lowering_the_error(spark, small_dir):
-    rows = other_models.boosted_stumps(spark, small_dir).toPandas()
-    assert list(rows.round_no) == list(range(1, 101))
-    assert rows.train_rmse.is_monotonic_decreasing
+def test_stumps_are_those_of_brute_force_on_the_training_games(spark, small_dir):
+    sides = run_sql(small_dir, RECENT_GAMES_WINDOW).to_pandas()
+    records = sides.pivot(index="gameId", columns="side")
+    games = run_sql(small_dir, "FROM games").to_pandas().dropna().set_index("gameId")
+    train = games[games.GAME_DATE < CUTOFF]
+    inputs = {
+        name: (records[name].home - records[name].away)[train.index].to_numpy()
+        for name in ("wins_last_10", "streak", "games_last_7_days")
+    }
+    labels = (train.HOME_TEAM_PTS - train.AWAY_TEAM_PTS).to_numpy()
+
+    rows = other_models.boosted_stumps(spark, small_dir).collect()
+    assert [row.round_no for row in rows] == list(range(1, 101))
+    assert [row[1:] for row in rows] == plain_stumps(inputs, labels, 100, rate=0.019, alpha=0.019)
 
 
 def test_streamed_predictions_equal_the_batch(spark, medium_dir, check_held_out):
