@@ -69,6 +69,8 @@ def _sorted(table: DataFrame | pa.Table) -> pa.Table:
 def _digest(column: pa.Array) -> pa.Array:
     if not pa.types.is_list(column.type):
         return column
+    if pa.types.is_string(column.type.value_type):
+        return pa.array(map(str, column.to_pylist()), pa.string())
     rows = column.value_parent_indices().to_numpy()
     places = np.arange(len(rows)) - column.offsets.to_numpy()[rows]
     weighted = column.flatten().fill_null(-1).to_numpy() * np.sqrt(places + 2)

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from courtform.cli import COMMANDS, main
-from courtform.defaults import CUTOFF, PREVIOUS_RUN_DAY, RUN_DAY
+from courtform.defaults import CUTOFF, RUN_DAY
 from courtform.errors import NoTrainingRows
 from courtform.jobs import end_to_end
 from courtform.jobs.features import FeatureTable
@@ -92,8 +92,11 @@ def test_the_model_of_a_run_predicts_the_same_in_every_command(spark, small_dir,
     assert command(f"predict {store}", "predictions") == in_run
     assert command(f"stream scoring {store}", "live_predictions") == in_run
 
-    assert not command(f"score --run-day {PREVIOUS_RUN_DAY} {small_dir}", "prediction_ledger")
-    assert command(f"settle {store}", "prediction_ledger")
+    main(f"score {small_dir} {out.folder} --run-day 2021-01-01".split(), spark)
+    main(f"settle {store} {out.folder}".split(), spark)
+    scored = out.read("upcoming_predictions").select("gameId", "predicted_spread")
+    assert not scored.isEmpty() and spark.read.parquet(out.path("settlement_metrics")).count() == 1
+    assert_same_rows(out.read("prediction_ledger").select(scored.columns), scored)
 
 
 def test_two_csv_files_are_enough_for_the_model_stage(spark, small_dir, out):
