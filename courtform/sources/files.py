@@ -29,6 +29,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file; 0 for a folder."""
+    file_system, location = _resolve(spark, path)
+    status = file_system.getFileStatus(location)
+    return status.getLen() if status.isFile() else 0
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, except those that Spark hides; none if it does not exist."""
     file_system, location = _resolve(spark, folder)
