@@ -35,7 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind. Every row stays, and ``n_chars`` follows a changed text."""
+    """Replace personal data by its kind. Every row stays; ``n_chars`` follows a changed text."""
     return Bootstrapper().learn(docs).redact(docs, length_column="n_chars")
 
 

@@ -12,8 +12,8 @@ DEFAULT_BROADCAST_BYTES = 32 << 20
 def sized(table: DataFrame) -> tuple[DataFrame, bool]:
     """The table, written out, and whether it is small enough to broadcast.
 
-    Its rows are measured as JSON, which counts nested values and is no smaller than their binary
-    form by much. The bound is the session's ``spark.courtform.corpusBroadcastBytes``.
+    Its rows are measured as JSON, which counts nested values and, unlike Parquet, compresses
+    nothing. The bound is the session's ``spark.courtform.corpusBroadcastBytes``.
     """
     table = snapshot(table)
     bound = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))

@@ -38,7 +38,7 @@ class NgramHasher:
             raise ValueError(f"invalid settings: {self}")
 
     def sparse_counts(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The texts' count matrix as (row, bucket, count) arrays, a few ascending rows at a time."""
+        """The count matrix as (row, bucket, count) arrays, a few ascending rows at a time."""
         # A cell of the matrix is one 32-bit number, which leaves room for this many rows.
         most_rows = 1 << (32 - self.bits)
         for run in byte_slices(texts, WORKING_BYTES):
@@ -83,7 +83,7 @@ class LanguageClassifier:
 
         A model that would exceed ``max_model_bytes`` raises an error before anything is collected.
         """
-        labelled = docs.select(F.col("lang").cast("string").alias("lang"), clean_text().alias("text"))
+        labelled = docs.select(F.col("lang").cast("string"), clean_text()).toDF("lang", "text")
         labelled = labelled.where(F.isnotnull("lang") & _has_letter(F.col("text")))
         counts = labelled.mapInArrow(
             lambda batches: _count(batches, hasher), "lang string, bucket long, count long"
@@ -99,7 +99,8 @@ class LanguageClassifier:
         matrix = np.zeros((len(languages), buckets), np.float32)
         cells = counts.where(F.col("bucket") < buckets).groupBy("lang")
         cells = cells.agg(F.collect_list(F.struct("bucket", "count")).alias("cells"))
-        for language, at, count in cells.select("lang", "cells.bucket", "cells.count").toLocalIterator():
+        by_language = cells.select("lang", "cells.bucket", "cells.count")
+        for language, at, count in by_language.toLocalIterator():
             matrix[languages.index(language), at] = count
 
         # An n-gram that no language has shown says nothing about any of them.
@@ -111,7 +112,7 @@ class LanguageClassifier:
         return cls(hasher, languages, np.log(texts / max(1, texts.sum())), matrix)
 
     def predict(self, docs: DataFrame, carry: Sequence[Column | str] = ("doc_id",)) -> DataFrame:
-        """Each row's ``carry`` columns, likeliest language ``lang_pred`` and its posterior ``score``.
+        """Each row's ``carry`` columns, likeliest ``lang_pred`` and its posterior ``score``.
 
         A null text, a text without a letter, and any text under a model of no languages is ``und``
         with the score 0. A tie goes to the language that sorts first.

@@ -120,7 +120,8 @@ def _partial_counts(texts: pa.Array, order: int, n_shards: int) -> pa.RecordBatc
     places = places_in_runs(lengths)
     tokens, token_counts = np.unique(singles[places > 0], return_counts=True)
     whole = np.concatenate([singles[:0], *(keys[places > n] for n, keys in enumerate(longer))])
-    tags, tag_counts = np.unique(shard_of(whole, n_shards) << 32 | tag_of(whole), return_counts=True)
+    shard_and_tag = shard_of(whole, n_shards) << 32 | tag_of(whole)
+    tags, tag_counts = np.unique(shard_and_tag, return_counts=True)
 
     owners = tags >> 32, shard_of(tokens, n_shards)
     shards = np.union1d(*(each[run_bounds(each)[:-1]] for each in owners))

@@ -101,7 +101,9 @@ def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with its ids' CRC-32."""
     docs = corpus_table(spark, data_dir, "documents")
     pieces = Packer().pack(docs, tokenizer_file("byte_bpe_50k.json", tokenizer_dir))

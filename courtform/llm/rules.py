@@ -138,7 +138,7 @@ class QualityRules:
         return self.judge(docs, [whole_row()]).where("kept").select("row.*")
 
     def vote(self, docs: DataFrame, carry: Sequence[Column | str] = ("doc_id",)) -> DataFrame:
-        """Each row's ``carry`` columns, signals, ``votes`` in the rules' order and ``base_failed``."""
+        """Each row's ``carry`` columns, signals, ``votes`` by rule, and ``base_failed``."""
         measured = docs.select(*carry, F.inline(F.array(text_signals(clean_text()))))
         words, repeated = F.col("n_words"), F.col("n_repeat_words")
         failed = (words < self.min_words) | (100 * repeated > self.max_repeat_percent * words)

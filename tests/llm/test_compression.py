@@ -43,8 +43,9 @@ def test_held_out_labels_are_never_read(spark, tmp_path_factory):
 
     def run(qualities) -> list[dict]:
         labels = pa.table([range(len(TEXTS)), qualities], schema=LABELS)
-        folder = write_tables(tmp_path_factory.mktemp("c"), documents=documents(TEXTS), labels=labels)
-        return by_id(compression_quality(spark, folder))
+        folder = tmp_path_factory.mktemp("corpus")
+        write_tables(folder, documents=documents(TEXTS), labels=labels)
+        return by_id(compression_quality(spark, str(folder)))
 
     rows = run(QUALITIES)
     assert [row["held_out"] for row in rows] == list(held_out)
@@ -64,7 +65,8 @@ def test_odd_texts_get_a_probability(spark, classifier):
 
 
 def test_the_fit_ignores_layout_repeats_and_unusable_labels(spark, classifier):
-    docs = as_docs(spark, [*TEXTS, *TEXTS, "both", "unnamed"], [*range(160), *range(160), 900, None])
+    ids = [*range(160), *range(160), 900, None]
+    docs = as_docs(spark, [*TEXTS, *TEXTS, "both", "unnamed"], ids)
     odd = [(None, 0), (900, 0), (900, 1), (901, 0), (3, None), (5, 7)]
     labels = as_labels(spark, [*enumerate(QUALITIES), *enumerate(QUALITIES), *odd])
     assert CompressionClassifier.fit(docs.repartition(5), labels, sample_rows=50) == classifier
@@ -72,7 +74,8 @@ def test_the_fit_ignores_layout_repeats_and_unusable_labels(spark, classifier):
 
 @pytest.mark.parametrize("qualities, expected", [([], 0.5), ([1, 1], 0.75), ([0], 1 / 3)])
 def test_without_both_classes_every_text_gets_the_share_of_good_labels(spark, qualities, expected):
-    fitted = CompressionClassifier.fit(as_docs(spark, TEXTS), as_labels(spark, enumerate(qualities)))
+    labels = as_labels(spark, enumerate(qualities))
+    fitted = CompressionClassifier.fit(as_docs(spark, TEXTS), labels)
     assert scores_of(spark, fitted, TEXTS[:2]) == pytest.approx([expected] * 2)
 
 

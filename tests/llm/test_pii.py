@@ -22,15 +22,16 @@ def digits(text: str) -> list[int]:
     return [int(each) for each in re.findall("[0-9]", text)]
 
 
-def passes_luhn(number: list[int]) -> bool:
+def is_card(number: list[int]) -> bool:
     values = [digit * (1 + place % 2) for place, digit in enumerate(reversed(number))]
-    return sum(value - 9 if value > 9 else value for value in values) % 10 == 0
+    checksum = sum(value - 9 if value > 9 else value for value in values)
+    return 12 <= len(number) <= 19 and checksum % 10 == 0
 
 
 FORMS = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda text: True),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda text: max(map(int, text.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda t: 12 <= len(digits(t)) <= 19 and passes_luhn(digits(t))),
+    "card": (r"[0-9]([ -]?[0-9])+", lambda text: is_card(digits(text))),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda text: 9 <= len(digits(text)) <= 15),
 }
 
@@ -89,7 +90,7 @@ CLEAN = [
     *(f"one of the {prose(n, 30)}" for n in range(40)),
     "the end of the 1234567 steps, version 10.2024.1",
 ]
-# Seeds also follow "of the" here, and copies repeat that, but ordinary words follow it far more often.
+# Seeds also follow "of the" here, in many copies, but far more ordinary words follow it.
 AMONG_PROSE = [f"half of the host{n % 4}@example.org" for n in range(200)]
 
 

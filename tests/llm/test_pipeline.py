@@ -12,8 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from courtform.llm import queries
-from courtform.llm.tables import tokenizer_file
+from courtform.llm import queries, tables
 from courtform.session import snapshot
 from tests.llm.corpus import LABELS, documents, junk, prose, write_tables
 
@@ -51,7 +50,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert kept[2] == kept[3] == [*clean, 100, 106]
 
     pieces = corpus_pipeline.run(spark, folder).toArrow().to_pandas().sort_values("start")
-    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    tokenizer = Tokenizer.from_file(tables.tokenizer_file("byte_bpe_50k.json"))
     packed = {
         doc_id: tokenizer.decode(np.frombuffer(b"".join(own.ids), "<u4")[:-1].tolist())
         for doc_id, own in pieces.groupby("doc_id")
@@ -63,8 +62,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory, small_dir) -> str:
     names = ("documents", "labels", "embeddings", "conversations")
-    tables = {name: pq.read_schema(f"{small_dir}/{name}.parquet").empty_table() for name in names}
-    return write_tables(tmp_path_factory.mktemp("empty"), **tables)
+    empty = {name: pq.read_schema(f"{small_dir}/{name}.parquet").empty_table() for name in names}
+    return write_tables(tmp_path_factory.mktemp("empty"), **empty)
 
 
 @pytest.mark.parametrize(
@@ -77,9 +76,18 @@ def test_empty_tables_give_no_rows(spark, empty_dir, query):
 
 @pytest.mark.parametrize("query", PER_DOCUMENT)
 def test_every_row_gets_a_result_whatever_its_id(spark, tmp_path, query):
-    ids = [1, 1, 1, None, None, -5]
-    table = documents(["a b", "a b", None, "", "c", None], ids, [None, "en", "en", None, "de", None])
+    ids, langs = [1, 1, 1, None, None, -5], [None, "en", "en", None, "de", None]
+    table = documents(["a b", "a b", None, "", "c", None], ids, langs)
     labels = pa.table([[1, 1, None, -5], [1, 1, 0, 0]], schema=LABELS)
     rows = query(spark, write_tables(tmp_path, documents=table, labels=labels)).collect()
     assert Counter(row.doc_id for row in rows) == Counter(ids)
     assert not any(None in row[1:] for row in rows if row.doc_id)
+
+
+def test_one_file_of_modest_size_is_spread_over_all_cores(spark, small_dir, monkeypatch):
+    def partitions() -> int:
+        return tables.corpus_table(spark, small_dir, "documents").rdd.getNumPartitions()
+
+    assert partitions() == 1
+    monkeypatch.setattr(tables, "UNSPLIT_FILE_BYTES", range(1, 1 << 30))
+    assert partitions() == spark.sparkContext.defaultParallelism
