@@ -118,7 +118,7 @@ def _read_all_fields() -> Column:
     declared = F.concat(name_list(["row_id", *TEAM_GAME]), family_measures())
 
     def with_fields(entry: Column) -> Column:
-        fields = F.map_zip_with(entry, statistics_of(entry), lambda _, own, inner: F.nvl(inner, own))
+        fields = F.map_zip_with(entry, statistics_of(entry), lambda _, own, stat: F.nvl(stat, own))
         return F.struct(entry["teamTricode"].cast("string").alias("code"), fields.alias("fields"))
 
     def team(entry: Column) -> Column:

@@ -29,9 +29,9 @@ MAX_LISTED_SERIES = 1_000
 class Lookback:
     """A summary of the rows before a row that can be assembled from pieces.
 
-    ``value`` summarizes a single row, ``fold`` reduces the earlier summaries in a window, ``gather``
-    aggregates those of a whole block, ``merge`` joins an earlier summary to a later one, and
-    ``result`` turns a summary into the answer. A null summary stands for no rows.
+    ``value`` summarizes a single row, ``fold`` reduces the earlier summaries in a window,
+    ``gather`` aggregates those of a whole block, ``merge`` joins an earlier summary to a later one,
+    and ``result`` turns a summary into the answer. A null summary stands for no rows.
     """
 
     value: Column

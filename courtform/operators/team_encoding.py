@@ -38,7 +38,8 @@ def learn_team_encoding(
         for name, weight in zip(STRENGTHS, [F.lit(1.0), recency])
     )
     by_team = sides(train).dropna(subset="margin").groupBy("teamTricode").agg(*strengths)
-    return build_vocabulary(sides(train)).join(by_team, "teamTricode", "left").fillna(0.0, STRENGTHS)
+    vocabulary = build_vocabulary(sides(train))
+    return vocabulary.join(by_team, "teamTricode", "left").fillna(0.0, STRENGTHS)
 
 
 def with_identity(games: DataFrame, encoding: DataFrame) -> DataFrame:

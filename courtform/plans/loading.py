@@ -140,8 +140,8 @@ def box_corrections_upsert(
 def box_store_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write a store with one row per family, game and team; every old row and what became of it.
 
-    Rows that are ``kept`` or ``repaired`` form the new store. Those with ``no_game`` or ``no_team``,
-    and each ``repeat``, are set aside.
+    Rows that are ``kept`` or ``repaired`` form the new store. Those with ``no_game`` or
+    ``no_team``, and each ``repeat``, are set aside.
     """
     rows = repair_store(Store(spark, data_dir), output_store(spark, out_dir, "repaired"))
     return rows.select("family", "row_id", "action", "season", "gameId", "teamTricode", "measures")

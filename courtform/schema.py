@@ -136,7 +136,9 @@ SCHEMAS = {
         reason=StringType,
         body=StringType,
     ),
-    "extra_columns": _struct(table=StringType, field=StringType, type=StringType, column=StringType),
+    "extra_columns": _struct(
+        table=StringType, field=StringType, type=StringType, column=StringType
+    ),
     "feature_changes": _struct(
         gameId=LongType, season=StringType, teamTricode=StringType, change=StringType
     ),

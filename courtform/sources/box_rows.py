@@ -65,7 +65,7 @@ def add_extra_columns(rows: DataFrame, store: Store, max_fields: int) -> None:
     get more than ``max_fields`` extra columns, none is added and an error is raised.
     """
     fields = stack(
-        rows.select("family", F.explode(F.map_keys(values)).alias("field"), F.lit(kind).alias("type"))
+        rows.selectExpr("family", f"explode(map_keys({values})) AS field", f"'{kind}' AS type")
         for kind, values in EXTRAS.items()
     )
     found, added = fields.distinct().take(len(FAMILIES) * max_fields + 1), []

@@ -24,7 +24,7 @@ def start_box_assembly(
     """
     accept_repeated_names(out.spark)
     state = state_folder(out, "box_assembly")
-    ledger = Ledger(f"{state}/responses", lambda rows: first_per_key(rows, FAMILY_GAME, "payload_id"))
+    ledger = Ledger(f"{state}/firsts", lambda rows: first_per_key(rows, FAMILY_GAME, "payload_id"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         decoded = usable(decode(on_all_cores(batch)))

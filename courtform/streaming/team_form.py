@@ -41,8 +41,8 @@ def start_team_form(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         dated = with_game(batch, near_batch(games, batch))
         dated = checkpoint(dated.withColumn("month", F.date_format("date", "yyyy-MM")))
-        rows = played.record(dated, batch_id).rows
-        rows = checkpoint(lookup(rows, dated.select(TEAM_MONTH).distinct(), TEAM_MONTH, "left_semi"))
+        known, arrived = played.record(dated, batch_id).rows, dated.select(TEAM_MONTH).distinct()
+        rows = checkpoint(lookup(known, arrived, TEAM_MONTH, "left_semi"))
         summaries = final_means(Series.of(rows, TEAM_MONTH, GAME_ORDER), POINTS)
 
         shard = F.pmod(F.xxhash64("teamTricode"), TEAM_SHARDS)

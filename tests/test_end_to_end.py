@@ -100,12 +100,13 @@ def test_the_model_of_a_run_predicts_the_same_in_every_command(spark, small_dir,
 
 
 def test_two_csv_files_are_enough_for_the_model_stage(spark, small_dir, out):
-    rows = model_stage_from_csv(spark, small_dir, out.folder, n_models=2).toArrow().sort_by("gameId")
-    raw = run_sql(small_dir, DIFFERENCES).to_pandas()
+    result = model_stage_from_csv(spark, small_dir, out.folder, n_models=2)
+    rows, raw = result.toArrow().sort_by("gameId"), run_sql(small_dir, DIFFERENCES).to_pandas()
     train = raw.loc[raw.trains, FEATURE_NAMES]
     scaled = (raw[FEATURE_NAMES] - train.mean()) / train.std(ddof=0).mask(lambda sd: sd < 1e-9, 1)
     assert rows["split"].to_pylist() == list(np.where(raw.trains, "train", "test"))
-    np.testing.assert_allclose(np.array(rows["features_diff"].to_pylist(), float), scaled, atol=1e-8)
+    differences = np.array(rows["features_diff"].to_pylist(), float)
+    np.testing.assert_allclose(differences, scaled, atol=1e-8)
     assert np.corrcoef(rows["spread"], rows["predicted_spread"])[0, 1] > 0.3
     assert [len(model.means) for model in load_models(out)] == [651, 651]
 

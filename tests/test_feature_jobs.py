@@ -132,5 +132,6 @@ def test_jobs_killed_in_mid_swap_are_finished_by_a_rerun(odd, out, killed_in_mid
         job()
 
     wider = replace(SPEC, spans=[10, 3])
-    assert_same_rows(table.read(), wider.unpack(build_features(store.boxes(), store.games(), wider)))
+    rebuilt = wider.unpack(build_features(store.boxes(), store.games(), wider))
+    assert_same_rows(table.read(), rebuilt)
     assert {row.change for row in table.changes().collect()} == {"new", "restated"}

@@ -24,7 +24,8 @@ MEANS = (
 UPCOMING = f"""
 WITH next_rows AS (
     SELECT s.gameId, side,
-        max_by([{", ".join(RATIOS)}], n) || [count(*), s.date - max(p.date), {", ".join(MEANS)}] AS x
+        max_by([{", ".join(RATIOS)}], n)
+            || [count(*), s.date - max(p.date), {", ".join(MEANS)}] AS x
     FROM {SIDES} s JOIN {team_games(FAMILIES)} p USING (season, teamTricode)
     WHERE scored IS NULL AND conceded IS NULL AND p.date < s.date AND s.date >= DATE '{{}}'
     GROUP BY s.gameId, side, s.date HAVING count(*) >= 10)

@@ -109,8 +109,8 @@ def test_later_loads_add_columns_and_corrections_keep_them(spark, out, tmp_path)
 
 def test_a_repair_mends_keys_and_a_second_one_changes_nothing(spark, out, tmp_path):
     games = [game(1, RUN_DAY, "AB", "ÉF"), game(2, RUN_DAY, "CD", "cd")]
-    rows = [(1, " ab ", "2020-21"), (1, "AB"), (1, "éf"), (1, "Éf"), (2, "Cd"), (2, "cd"), (3, "AB")]
-    rows = [box_row(number, *key) for number, key in enumerate([*rows, (1, "AB\t")])]
+    rows = [(1, " ab ", "2020-21"), (1, "AB"), (1, "éf"), (1, "Éf"), (2, "Cd"), (2, "cd")]
+    rows = [box_row(number, *key) for number, key in enumerate([*rows, (3, "AB"), (1, "AB\t")])]
     source = Store(spark, write_store(tmp_path, games=games, box_misc=rows))
     columns = ["row_id", "action", "season", "teamTricode"]
     assert [row[1:] for row in sorted(repair_store(source, out)[columns].collect())] == [

@@ -108,7 +108,8 @@ def test_a_batch_refresh_carries_on_from_streamed_games(spark, out, tmp_path):
     streams.stream_game_pairing(spark, write_rows(tmp_path, "game_log", old + lines), out.folder)
     later = [line | {"GAME_ID": str(GAMES_PER_SHARD)} for line in lines]
     refresh_games(Store(spark, write_rows(tmp_path / "later", "game_log", later)), out, RUN_DAY)
-    assert sorted(row[:2] for row in out.games().collect()) == [("2024-25", 1), ("2025-26", 100_000)]
+    stored = out.games().select("season", "gameId").collect()
+    assert sorted(stored) == [("2024-25", 1), ("2025-26", GAMES_PER_SHARD)]
 
 
 def test_an_overtaking_response_rewrites_only_its_shard(spark, out, tmp_path):
