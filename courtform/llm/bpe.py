@@ -4,7 +4,7 @@ A task turns each block of texts into one row: the block's distinct words, and e
 of those words. Spark folds the ranked merges over the bytes of each distinct word, looking ranks up
 in a literal map, and strings the words' ids together again.
 
-Words that many tasks have in common are folded once beforehand and broadcast, as far as they fit a
+Words that many blocks have in common are folded once beforehand and broadcast, as far as they fit a
 fixed size; the others are folded in their block. No text is shuffled, only each task's distinct
 words, so frequent words and copied texts cannot skew it.
 """
@@ -31,11 +31,9 @@ from courtform.llm.merges import (
     tokens_of_long_word,
 )
 from courtform.llm.pretokenize import split_words, substitute
-from courtform.llm.texts import byte_slices, offsets_of
+from courtform.llm.texts import byte_slices
 from courtform.session import snapshot
 
-# A task splits this much text at a time, and folds about this much of the common words.
-SPLIT_BYTES = 40 << 20
 FOLDED_BYTES_PER_TASK = 4 << 20
 
 
@@ -95,16 +93,18 @@ class BytePairCodec:
         return bytes_of_ids(ids, self.ranks)
 
     def _common_words(self, texts: DataFrame) -> pa.RecordBatch:
-        """Each ``word`` that is met repeatedly, with its ``ids``; the commonest if not all fit."""
+        """Each ``word`` of several blocks, with its ``ids``; the commonest if not all fit."""
 
-        def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for run in byte_slices(batch["text"], SPLIT_BYTES):
-                    yield pa.record_batch([split_words(batch["text"][run])[1]], ["word"])
+                blocks = byte_slices(batch["text"], self.block_bytes)
+                words = [split_words(batch["text"][block])[1] for block in blocks]
+                counted = pa.chunked_array(words, pa.binary()).value_counts()
+                yield pa.record_batch(counted.flatten(), ["word", "blocks"])
 
-        words = texts.select("text").mapInArrow(distinct_words, "word binary")
+        words = texts.select("text").mapInArrow(count_blocks, "word binary, blocks long")
         words = words.where(F.octet_length("word") <= self.long_word_bytes).groupBy("word")
-        words = snapshot(words.agg(F.floor(F.log2(F.count("*"))).alias("tier")).where("tier > 0"))
+        words = snapshot(words.agg(F.expr("floor(log2(sum(blocks))) AS tier")).where("tier > 0"))
 
         # A word has at most one four-byte id per byte, and the two take an offset each.
         sizes = words.groupBy("tier").agg(F.sum(5 * F.octet_length("word") + 8))
@@ -125,13 +125,9 @@ class BytePairCodec:
         self, batches: Iterator[pa.RecordBatch], common: pa.RecordBatch
     ) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for run in byte_slices(batch["text"], SPLIT_BYTES):
-                doc_ids, texts = batch[run].columns
-                numbers, words = self._cut_long_words(*split_words(texts))
-                places = pc.index_in(common["word"], words)
-                known = common["ids"].take(pc.inverse_permutation(places, len(words)))
-                for block in byte_slices(texts, self.block_bytes):
-                    yield _block_row(doc_ids[block], numbers[block], words, known)
+            for block in byte_slices(batch["text"], self.block_bytes):
+                doc_ids, texts = batch[block].columns
+                yield _block_row(doc_ids, *self._cut_long_words(*split_words(texts)), common)
 
     def _cut_long_words(self, numbers: pa.ListArray, words: pa.Array) -> tuple:
         """Let the tokens of each long word stand in for it, as words of their own."""
@@ -148,17 +144,15 @@ class BytePairCodec:
 
 
 def _block_row(
-    doc_ids: pa.Array, numbers: pa.ListArray, words: pa.Array, known: pa.ListArray
+    doc_ids: pa.Array, numbers: pa.ListArray, words: pa.Array, common: pa.RecordBatch
 ) -> pa.RecordBatch:
-    """Some texts with the words they use, numbered anew: first those whose ids are not known."""
-    flat = numbers.flatten().to_numpy()
-    is_used, is_known = np.zeros(len(known), bool), known.is_valid().to_numpy(zero_copy_only=False)
-    is_used[flat] = True
-    new, old = np.flatnonzero(is_used & ~is_known), np.flatnonzero(is_used & is_known)
-    renumbered = np.zeros(len(known), np.int32)
-    renumbered[np.concatenate([new, old])] = np.arange(len(new) + len(old))
-    offsets = pa.array(offsets_of(numbers.value_lengths().to_numpy()), pa.int32())
-    docs = {"doc_id": doc_ids, "words": pa.ListArray.from_arrays(offsets, renumbered[flat])}
-    columns = [pa.record_batch(docs).to_struct_array(), words.take(new), known.take(old)]
+    """A block with its words numbered anew: first those to be folded, then those already known."""
+    places = pc.index_in(common["word"], words)
+    known = places.drop_null().to_numpy()
+    new = np.delete(np.arange(len(words)), known)
+    renumbered = pa.array(np.argsort(np.concatenate([new, known])), pa.int32())
+    numbers = pa.ListArray.from_arrays(numbers.offsets, renumbered.take(numbers.values))
+    docs = pa.record_batch({"doc_id": doc_ids, "words": numbers}).to_struct_array()
+    columns = [docs, words.take(new), common["ids"].filter(places.is_valid())]
     one_row = [pa.ListArray.from_arrays([0, len(column)], column) for column in columns]
     return pa.record_batch(one_row, ["docs", "words", "known"])
