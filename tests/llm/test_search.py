@@ -5,7 +5,6 @@ import math
 import duckdb
 import numpy as np
 import pyarrow as pa
-import pytest
 
 from courtform.llm import search
 from courtform.llm.queries import nearest_embeddings
