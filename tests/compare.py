@@ -18,10 +18,10 @@ def data_files(path: str) -> list[Path]:
     return sorted(file for file in Path(path).rglob("*.parquet") if file.is_file())
 
 
-def run_sql(data_dir: str, sql: str) -> pa.Table:
+def run_sql(data_dir: str, sql: str, tables: tuple = INPUT_TABLES) -> pa.Table:
     """Run a statement over the folder's tables, each a file or a folder kept by season."""
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
+        for table in tables:
             path = Path(data_dir) / f"{table}.parquet"
             if path.exists():
                 files = path / "**" / "*.parquet" if path.is_dir() else path
