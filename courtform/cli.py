@@ -62,9 +62,9 @@ def _ingest(source: Store, target: Store, **options) -> None:
     ingest(source, target, **options).orderBy("season", "family").show(SHOWN_ROWS)
 
 
-def _correct(source: Store, target: Store, families: list[str]) -> None:
+def _correct(source: Store, target: Store, families: list[str], **fields) -> None:
     """Merge a feed's latest responses into a store."""
-    changes = merge_corrections(source.read("payloads"), target, *families)
+    changes = merge_corrections(source.read("payloads"), target, *families, **fields)
     changes.groupBy("family", "action").count().show()
 
 
@@ -150,7 +150,7 @@ def _run(source: Store, target: Store, run_day: date, cutoff: date, seed: int) -
 
 
 def _stream(
-    job: str, source: Store, target: Store, run_day: date, cutoff: date, every: str | None
+    job: str, source: Store, target: Store, run_day: date, cutoff: date, every: str | None, **fields
 ) -> None:
     """Start or resume a streaming job. Scoring uses the features and models in the target."""
     if job == "games":
@@ -160,12 +160,10 @@ def _stream(
         query = start_team_form(box_scores, source.games(), target, every)
     elif job == "scoring":
         query = start_scoring(read_stream(source, "games"), target, cutoff, every)
+    elif job == "box-load":
+        query = start_box_load(read_stream(source, "payloads"), target, every, **fields)
     else:
-        starters = {
-            "box-load": start_box_load,
-            "box-assembly": start_box_assembly,
-            "fetch-health": start_fetch_health,
-        }
+        starters = {"box-assembly": start_box_assembly, "fetch-health": start_fetch_health}
         query = starters[job](read_stream(source, "payloads"), target, every)
     query.awaitTermination()
 
@@ -181,7 +179,7 @@ def _query(name: str, source: Store, out: str | None) -> None:
 
 COMMANDS = {
     "ingest": (_ingest, "source target --run-day --seasons --all-fields --max-fields"),
-    "correct": (_correct, "source target --families"),
+    "correct": (_correct, "source target --families --all-fields --max-fields"),
     "repair": (_repair, "source target"),
     "import-csv": (_import_csv, "source target --families"),
     "features": (_features, "source target --seasons --spans --shift --ratios --families"),
@@ -195,7 +193,7 @@ COMMANDS = {
     "score": (_score, "source target --run-day"),
     "settle": (_settle, "source target"),
     "run": (_run, "source target --run-day --cutoff --seed"),
-    "stream": (_stream, "job source target --run-day --cutoff --every"),
+    "stream": (_stream, "job source target --run-day --cutoff --every --all-fields --max-fields"),
     "query": (_query, "name source --out"),
 }
 

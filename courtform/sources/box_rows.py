@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtform.functions.columns import distinct_names, unpacked
@@ -83,12 +83,16 @@ def add_extra_columns(rows: DataFrame, store: Store, max_fields: int) -> None:
         listed.write.mode("append").parquet(store.path("extra_columns"))
 
 
+def extra_values(extras: Iterable[ExtraColumn]) -> list[Column]:
+    """What a team row that was decoded with all its fields holds for each of these columns."""
+    return [F.col(EXTRAS[each.type])[each.field].alias(each.column) for each in extras]
+
+
 def as_stored(rows: DataFrame, family: str, extras: Iterable[ExtraColumn] = ()) -> DataFrame:
     """One family's numbered team rows in the columns of its table."""
     measures = map(F.expr, unpacked("measures", MEASURES[family]))
-    others = (F.col(EXTRAS[each.type])[each.field].alias(each.column) for each in extras)
     return rows.where(F.col("family") == family).select(
-        "row_id", "season", "gameId", "teamTricode", *measures, *LINEAGE, *others
+        "row_id", "season", "gameId", "teamTricode", *measures, *LINEAGE, *extra_values(extras)
     )
 
 

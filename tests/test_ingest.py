@@ -107,6 +107,28 @@ def test_later_loads_add_columns_and_corrections_keep_them(spark, out, tmp_path)
     ]
 
 
+def test_corrections_of_all_fields_replace_extra_values_and_add_columns(spark, out, tmp_path):
+    teams = ("A", {"points": 7, "bench": 3, "arena": "x"}), ("B", {"bench": 1})
+    first = delivery(spark, tmp_path / "first", response(1, 1, body(*teams)))
+    load_box_scores(first, out, all_fields=True)
+    teams = ("A", {"points": 7, "bench": 4, "lead": 2}), ("B", {"bench": 1}), ("C", {"lead": 5})
+    later = delivery(spark, tmp_path / "later", response(2, 1, body(*teams)))
+
+    def merge() -> dict:
+        changes = merge_corrections(later, out.or_empty(), "traditional", "misc", all_fields=True)
+        return dict(changes.select("teamTricode", "action").collect())
+
+    assert merge() == {"A": "updated", "C": "inserted"}
+    stored = out.read_whole("box_traditional")[["teamTricode", "points", "arena", "bench", "lead"]]
+    assert sorted(stored.collect()) == [
+        ("A", 7, None, 4, 2),
+        ("B", None, None, 1, None),
+        ("C", None, None, None, 5),
+    ]
+    files = data_files(out.folder)
+    assert merge() == {} and data_files(out.folder) == files
+
+
 def test_a_repair_mends_keys_and_a_second_one_changes_nothing(spark, out, tmp_path):
     games = [game(1, RUN_DAY, "AB", "ÉF"), game(2, RUN_DAY, "CD", "cd")]
     rows = [(1, " ab ", "2020-21"), (1, "AB"), (1, "éf"), (1, "Éf"), (2, "Cd"), (2, "cd")]

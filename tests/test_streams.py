@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from courtform.cli import main
 from courtform.defaults import CUTOFF, RUN_DAY
 from courtform.jobs.ingest import refresh_games
 from courtform.jobs.training import load_examples
@@ -124,6 +125,22 @@ def test_an_overtaking_response_rewrites_only_its_shard(spark, out, tmp_path):
     assert other.exists() and not own.exists()
 
 
+def test_a_streamed_load_of_all_fields_adds_columns_as_fields_arrive(spark, out, tmp_path):
+    def deliver(part: str, *rows: tuple[int, int, dict]) -> None:
+        responses = [response(*ids, body(("A", statistics))) for *ids, statistics in rows]
+        feed = write_rows(tmp_path, "payloads", responses, part)
+        main(["stream", "box-load", feed, out.folder, "--all-fields"], spark)
+
+    deliver("a", (5, 1, {"points": 1, "bench": 3}), (6, 2, {"points": 2, "bench": 4}))
+    deliver("b", (4, 1, {"points": 9, "arena": "x"}), (7, 3, {"lead": 5}))
+    stored = out.read_whole("box_traditional")[["gameId", "points", "arena", "bench", "lead"]]
+    assert sorted(stored.collect()) == [
+        (1, 9, "x", None, None),
+        (2, 2, None, 4, None),
+        (3, None, None, None, 5),
+    ]
+
+
 def test_a_late_box_score_rewrites_one_shard_and_compacts(spark, out, tmp_path, monkeypatch):
     def deliver(part: str, *rows: dict):
         feed = write_rows(tmp_path, "box_traditional", list(rows), part)
