@@ -17,8 +17,9 @@ from courtform.jobs.ingest import ingest
 from courtform.jobs.matrix import write_matrix, write_training_set
 from courtform.jobs.repair import repair_store
 from courtform.operators.features import RATIO_MODES, FeatureSpec
+from courtform.operators.team_encoding import learn_team_encoding
 from courtform.schema import FAMILIES
-from courtform.session import build_session
+from courtform.session import build_session, snapshot
 from courtform.sources.store import Store
 from courtform.streaming.box_assembly import start_box_assembly
 from courtform.streaming.box_load import start_box_load
@@ -51,6 +52,7 @@ OPTIONS = {
     "--shift": dict(type=int, default=1, help="how many games back a row's averages end"),
     "--ratios": dict(choices=RATIO_MODES, default="raw"),
     "--team-columns": dict(action="store_true", help="also write a boolean per team and side"),
+    "--team-identity": dict(action="store_true", help="let the models know which teams play"),
     "--models": dict(type=int, default=5),
     "--seed": dict(type=int, default=SEED),
     "--every": dict(help="keep running at this interval, such as '1 minute'; default: catch up"),
@@ -109,10 +111,13 @@ def _matrix(source: Store, target: Store, cutoff: date, team_columns: bool) -> N
     write_training_set(matrix, features.spec(), target, cutoff)
 
 
-def _train(source: Store, target: Store, cutoff: date, models: int, seed: int) -> None:
+def _train(
+    source: Store, target: Store, cutoff: date, models: int, seed: int, team_identity: bool
+) -> None:
     """Train and save an ensemble of spread models on a store."""
-    examples = training.load_examples(source, cutoff)
-    for model in training.train_ensemble(examples, target, models, seed):
+    encoding = snapshot(learn_team_encoding(source.games(), cutoff)) if team_identity else None
+    examples = training.load_examples(source, cutoff, encoding=encoding)
+    for model in training.train_ensemble(examples, target, models, seed, encoding=encoding):
         print(f"{model.best_round} trees, held-out RMSE {model.best_heldout_rmse}")
 
 
@@ -127,8 +132,9 @@ def _train_csv(
 def _predict(source: Store, target: Store, cutoff: date) -> None:
     """Score a store's held-out games with the models saved in the target."""
     models, spec = training.load_models(target), training.saved_spec(target)
-    held_out = training.load_examples(source, cutoff, spec=spec).where("held_out")
-    predicted = training.write_predictions(held_out, models, target)
+    encoding = training.saved_encoding(target)
+    examples = training.load_examples(source, cutoff, spec=spec, encoding=encoding)
+    predicted = training.write_predictions(examples.where("held_out"), models, target)
     training.write_metrics(predicted, target).orderBy("model").show(SHOWN_ROWS)
 
 
@@ -187,7 +193,7 @@ COMMANDS = {
     "add-spans": (_add_spans, "source target --spans"),
     "export-csv": (_export_csv, "source target --single-file"),
     "matrix": (_matrix, "source target --cutoff --team-columns"),
-    "train": (_train, "source target --cutoff --models --seed"),
+    "train": (_train, "source target --cutoff --models --seed --team-identity"),
     "train-csv": (_train_csv, "games features target --cutoff --models --seed"),
     "predict": (_predict, "source target --cutoff"),
     "score": (_score, "source target --run-day"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from courtform.functions.columns import is_scored, is_unplayed, spread
 from courtform.functions.metrics import error_metrics
-from courtform.jobs.training import as_examples, load_models, saved_spec
+from courtform.jobs.training import as_examples, load_models, saved_encoding, saved_spec
 from courtform.models.boosted_model import prediction
 from courtform.operators.features import FeatureSpec, features_as_of
 from courtform.operators.matchups import build_matchups
@@ -30,11 +30,15 @@ PREDICTED = ["gameId", "season", "GAME_DATE", "home_team", "away_team", "predict
 
 
 def examples_as_of(
-    fixtures: DataFrame, store: Store, spec: FeatureSpec, *extras: Column | str
+    fixtures: DataFrame,
+    store: Store,
+    spec: FeatureSpec,
+    *extras: Column | str,
+    encoding: DataFrame | None = None,
 ) -> DataFrame:
     """Examples for those of the games whose two teams were warmed up by the days before them."""
     features = features_as_of(fixtures, store.boxes(), store.games(), spec)
-    examples = as_examples(build_matchups(features, fixtures), date.max, *extras)
+    examples = as_examples(build_matchups(features, fixtures), date.max, *extras, encoding=encoding)
     return examples.withColumnsRenamed({HOME_TEAM: "home_team", AWAY_TEAM: "away_team"})
 
 
@@ -47,7 +51,8 @@ def score_upcoming(store: Store, saved: Store, run_day: date) -> DataFrame:
     models, is_upcoming = load_models(saved), is_unplayed() & (F.col("GAME_DATE") >= run_day)
     store = store.only(seasons_of(store.games().where(is_upcoming)))
     fixtures, spec = store.games().where(is_upcoming), saved_spec(saved)
-    examples = examples_as_of(fixtures, store, spec, "features_home", "features_away")
+    sides = "features_home", "features_away"
+    examples = examples_as_of(fixtures, store, spec, *sides, encoding=saved_encoding(saved))
     added = {"run_day": F.lit(run_day), "predicted_spread": prediction(*models)}
     predicted = examples.withColumns(added).select(*SCHEMAS["upcoming_predictions"].names)
     replace_partitions(predicted, saved.path("upcoming_predictions"), ["run_day"], [(run_day,)])

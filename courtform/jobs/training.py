@@ -1,5 +1,6 @@
 """Fitting, saving and applying the spread models."""
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import date
@@ -16,6 +17,7 @@ from courtform.operators.features import FeatureSpec, build_features
 from courtform.operators.keyed import stack
 from courtform.operators.matchups import PARTS, build_matchups, column_names
 from courtform.operators.scaling import Scaler
+from courtform.operators.team_encoding import IDENTITY_INPUTS, with_identity
 from courtform.schema import AWAY_TEAM, GAME, HOME_TEAM
 from courtform.session import checkpoint
 from courtform.sources.files import read_marker, write_json
@@ -28,17 +30,25 @@ GAME_DETAILS = ["GAME_DATE", HOME_TEAM, AWAY_TEAM, "spread"]
 MODEL_SPEC = FeatureSpec(ratios="lagged")
 
 
-def input_names(spec: FeatureSpec = MODEL_SPEC) -> list[str]:
+def input_names(spec: FeatureSpec = MODEL_SPEC, identity: bool = False) -> list[str]:
     """The names of an example's ``inputs``. Ids and scores are never among them."""
-    return [*column_names(spec), "playoff"]
+    return [*column_names(spec), "playoff", *(IDENTITY_INPUTS if identity else [])]
 
 
-def as_examples(matchups: DataFrame, cutoff: date, *extras: Column | str) -> DataFrame:
-    """Matchups with the ``inputs``, ``label`` and ``held_out`` columns that fitting needs."""
+def as_examples(
+    matchups: DataFrame, cutoff: date, *extras: Column | str, encoding: DataFrame | None = None
+) -> DataFrame:
+    """Matchups with the ``inputs``, ``label`` and ``held_out`` columns that fitting needs.
+
+    With a team ``encoding``, the inputs end with the identities of the two teams.
+    """
+    inputs = [*PARTS, packed(["playoff"])]
+    if encoding is not None:
+        matchups, inputs = with_identity(matchups, encoding), [*inputs, "identity"]
     return matchups.select(
         *GAME,
         *GAME_DETAILS,
-        F.concat(*PARTS, packed(["playoff"])).alias("inputs"),
+        F.concat(*inputs).alias("inputs"),
         F.col("spread").alias("label"),
         is_held_out(cutoff).alias("held_out"),
         *extras,
@@ -46,7 +56,11 @@ def as_examples(matchups: DataFrame, cutoff: date, *extras: Column | str) -> Dat
 
 
 def load_examples(
-    store: Store, cutoff: date, until: date | None = None, spec: FeatureSpec = MODEL_SPEC
+    store: Store,
+    cutoff: date,
+    until: date | None = None,
+    spec: FeatureSpec = MODEL_SPEC,
+    encoding: DataFrame | None = None,
 ) -> DataFrame:
     """The scored games between warmed-up teams, computed once for both fitting and scoring.
 
@@ -54,7 +68,7 @@ def load_examples(
     """
     games = store.games() if until is None else store.games().where(~is_held_out(until))
     matchups = build_matchups(build_features(store.boxes(), games, spec), games)
-    return checkpoint(as_examples(matchups.where(F.isnotnull("spread")), cutoff))
+    return checkpoint(as_examples(matchups.where(F.isnotnull("spread")), cutoff, encoding=encoding))
 
 
 def fit_compact(train: DataFrame, seed: int, spec: FeatureSpec = MODEL_SPEC) -> BoostedModel:
@@ -77,15 +91,18 @@ def train_ensemble(
     seed: int,
     spec: FeatureSpec = MODEL_SPEC,
     scaler: Scaler | None = None,
+    encoding: DataFrame | None = None,
 ) -> list[BoostedModel]:
     """Fit and save models with drawn settings, each stopping early on the held-out examples.
 
-    If the examples are standardized, the ``scaler`` that did so is saved with each model.
+    If the examples are standardized, the ``scaler`` that did so is saved with each model. If they
+    hold the teams' identities, the ``encoding`` that gave those is saved beside the models.
     """
-    models = fit_boosted(examples, input_names(spec), draw_settings(n_models, seed))
+    names = input_names(spec, identity=encoding is not None)
+    models = fit_boosted(examples, names, draw_settings(n_models, seed))
     if scaler is not None:
         models = [model.behind(scaler) for model in models]
-    save_models(models, out, spec)
+    save_models(models, out, spec, encoding)
     curves = (
         model.curve(out.spark).select(F.lit(number).alias("model_no"), "*")
         for number, model in enumerate(models, 1)
@@ -94,8 +111,13 @@ def train_ensemble(
     return models
 
 
-def save_models(models: Sequence[BoostedModel], out: Store, spec: FeatureSpec = MODEL_SPEC) -> None:
-    """Save models under ``models``, in place of earlier ones, with the spec of their features.
+def save_models(
+    models: Sequence[BoostedModel],
+    out: Store,
+    spec: FeatureSpec = MODEL_SPEC,
+    encoding: DataFrame | None = None,
+) -> None:
+    """Save models under ``models``, in place of earlier ones, with what their inputs are made by.
 
     Their list is emptied first and written last, so a stop never leaves a mixed ensemble.
     """
@@ -104,7 +126,12 @@ def save_models(models: Sequence[BoostedModel], out: Store, spec: FeatureSpec =
     write_json(out.spark, folder.path("index", "json"), {})
     for model, name in zip(models, names):
         model.save(out.spark, folder.path(name, "json"))
-    write_json(out.spark, folder.path("index", "json"), {"models": names, "spec": asdict(spec)})
+    index = {"models": names, "spec": asdict(spec)}
+    if encoding is not None:
+        # A new table each time, since a running stream may still read that of the earlier models.
+        index["encoding"] = f"team_encoding_{uuid.uuid4().hex[:12]}"
+        encoding.write.parquet(folder.path(index["encoding"]))
+    write_json(out.spark, folder.path("index", "json"), index)
 
 
 def has_models(out: Store) -> bool:
@@ -117,12 +144,19 @@ def saved_spec(out: Store) -> FeatureSpec:
     return FeatureSpec(**_index(out)["spec"])
 
 
+def saved_encoding(out: Store) -> DataFrame | None:
+    """The team encoding that the saved models take; ``None`` if they do not know the teams."""
+    if name := _index(out).get("encoding"):
+        return out.spark.read.parquet(out.inside("models").path(name))
+    return None
+
+
 def load_models(out: Store, spec: FeatureSpec | None = None) -> list[BoostedModel]:
     """Load the saved models, which take unscaled features. If a ``spec`` is given, it must fit."""
-    folder = out.inside("models")
-    paths = (folder.path(name, "json") for name in _index(out)["models"])
-    models = [BoostedModel.load(out.spark, path) for path in paths]
-    if spec is not None and any(model.input_names != input_names(spec) for model in models):
+    folder, index = out.inside("models"), _index(out)
+    models = [BoostedModel.load(out.spark, folder.path(name, "json")) for name in index["models"]]
+    names = spec and input_names(spec, identity="encoding" in index)
+    if names and any(model.input_names != names for model in models):
         raise ValueError(f"the models in {out.folder} were not fitted on the features of {spec}")
     return models
 

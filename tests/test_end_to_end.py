@@ -12,7 +12,8 @@ from courtform.errors import NoTrainingRows
 from courtform.jobs import end_to_end
 from courtform.jobs.features import FeatureTable
 from courtform.jobs.stages import Stages
-from courtform.jobs.training import load_models
+from courtform.jobs.training import load_models, save_models, saved_encoding
+from courtform.operators.team_encoding import IDENTITY_INPUTS
 from courtform.plans.common_sql import FEATURE_NAMES, FEATURES, each, team_games, with_means
 from courtform.plans.spread_models import feed_to_predictions, model_stage_from_csv
 from courtform.schema import FAMILIES, RATIOS
@@ -99,6 +100,30 @@ def test_the_model_of_a_run_predicts_the_same_in_every_command(spark, small_dir,
     assert_same_rows(out.read("prediction_ledger").select(scored.columns), scored)
 
 
+def test_an_ensemble_that_knows_the_teams_is_applied_with_its_encoding(spark, small_dir, out):
+    def command(line: str) -> None:
+        main(line.format(f"{small_dir} {out.folder}").split(), spark)
+
+    def predicted(table: str) -> dict:
+        rows = spark.read.parquet(out.path(table))
+        return dict(rows.select("gameId", "predicted_spread").collect())
+
+    command("features {} --ratios lagged")
+    command("train {} --models 1 --team-identity")
+    (model,) = load_models(out)
+    assert {model.input_names[at] for at in model.splits()["input"]} & set(IDENTITY_INPUTS)
+
+    command("predict {}")
+    command("stream scoring {}")
+    command("score {} --run-day 2021-01-01")
+    assert len(set(predicted("predictions").values())) > 10
+    assert predicted("predictions").items() <= predicted("live_predictions").items()
+    assert np.isfinite(min(predicted("upcoming_predictions").values()))
+
+    save_models([], out)
+    assert saved_encoding(out) is None
+
+
 def test_two_csv_files_are_enough_for_the_model_stage(spark, small_dir, out):
     result = model_stage_from_csv(spark, small_dir, out.folder, n_models=2)
     rows, raw = result.toArrow().sort_by("gameId"), run_sql(small_dir, DIFFERENCES).to_pandas()
