@@ -4,8 +4,14 @@ Each stage takes all that the one before it kept. Its result is written as Parqu
 folder and read again, so the loss of an executor never reaches back beyond one stage. Null and
 empty texts go at the quality rules, repeated rows at deduplication, and further columns pass
 through to the packing. An empty table gives no pieces.
+
+As a command it takes the folder of the corpus and a folder for the stages' tables. Started again
+with the same two, it keeps the stages that have finished.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +20,9 @@ from courtform.llm.packing import Packer
 from courtform.llm.pii import Bootstrapper
 from courtform.llm.rules import QualityRules
 from courtform.llm.simhash import SimHash
+from courtform.llm.staging import run_stages
 from courtform.llm.tables import corpus_table, tokenizer_file
-from courtform.session import snapshot
+from courtform.session import build_session, new_folder
 
 
 def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +63,18 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table in ``sf_dir``."""
-    docs = corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = snapshot(stage(spark, docs, sf_dir))
-    return docs
+    return run_stages(spark, STAGES, sf_dir, new_folder(spark, "corpus"))[-1].rows
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run or resume the stages, and print how many rows each gave and where they are."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, redact and pack a corpus.")
+    parser.add_argument("source", help="the folder with the tables documents and labels")
+    parser.add_argument("target", help="the folder for each stage's table")
+    folders = parser.parse_args(argv)
+    for result in run_stages(spark or build_session(), STAGES, folders.source, folders.target):
+        print(result.name, result.rows.count(), result.path, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
