@@ -80,13 +80,15 @@ class BytePairCodec:
 
         def encode_docs(word_ids: Column) -> Column:
             def encoded(doc: Column) -> Column:
-                ids = F.flatten(F.transform(doc["words"], lambda word: word_ids[word]))
+                ids = F.transform(doc["words"], lambda word: word_ids[word])
                 return F.struct(doc["doc_id"].alias("doc_id"), ids.alias("ids"))
 
             return F.transform("docs", encoded)
 
         word_ids = F.concat(ids_of_words("words", self.ranks), "known")
-        return blocks.select(F.inline(let(word_ids, encode_docs)))
+        # Outside the lambdas, flattening is compiled and needs no object for each id.
+        by_word = blocks.select(F.inline(let(word_ids, encode_docs)))
+        return by_word.withColumn("ids", F.flatten("ids"))
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that an array of ids stands for. Null or unknown ids raise an error."""
@@ -146,13 +148,32 @@ class BytePairCodec:
 def _block_row(
     doc_ids: pa.Array, numbers: pa.ListArray, words: pa.Array, common: pa.RecordBatch
 ) -> pa.RecordBatch:
-    """A block with its words numbered anew: first those to be folded, then those already known."""
+    """A block numbered anew: first the words to be folded, then the stretches of known words."""
     places = pc.index_in(common["word"], words)
     known = places.drop_null().to_numpy()
     new = np.delete(np.arange(len(words)), known)
     renumbered = pa.array(np.argsort(np.concatenate([new, known])), pa.int32())
     numbers = pa.ListArray.from_arrays(numbers.offsets, renumbered.take(numbers.values))
+    numbers, stretches = _join_known(numbers, len(new), common["ids"].filter(places.is_valid()))
     docs = pa.record_batch({"doc_id": doc_ids, "words": numbers}).to_struct_array()
-    columns = [docs, words.take(new), common["ids"].filter(places.is_valid())]
+    columns = [docs, words.take(new), stretches]
     one_row = [pa.ListArray.from_arrays([0, len(column)], column) for column in columns]
     return pa.record_batch(one_row, ["docs", "words", "known"])
+
+
+def _join_known(numbers: pa.ListArray, first_known: int, known_ids: pa.ListArray) -> tuple:
+    """The texts with one number for each stretch of known words, and the ids of the stretches."""
+    words, edges = numbers.values.to_numpy(), numbers.offsets.to_numpy()
+    is_known = words >= first_known
+    is_bound = np.ones(len(words) + 1, bool)
+    is_bound[1:-1] = ~(is_known[:-1] & is_known[1:])
+    is_bound[edges] = True
+    opens = is_bound[:-1]
+
+    ids = known_ids.take(words[is_known] - first_known)
+    id_offsets = ids.offsets.filter(np.append(opens[is_known], True))
+    stretches = pa.ListArray.from_arrays(id_offsets, ids.values)
+    entries = words[opens]
+    entries[is_known[opens]] = first_known + np.arange(len(stretches))
+    offsets = pa.array(np.searchsorted(np.flatnonzero(is_bound), edges), pa.int32())
+    return pa.ListArray.from_arrays(offsets, entries), stretches

@@ -84,6 +84,13 @@ def test_the_fold_and_the_heap_follow_any_ranks(spark, tangled, changes):
     assert [row["back"].decode() for row in rows] == texts
 
 
+def test_stretches_of_known_words_end_at_new_words_and_between_texts(spark, tangled):
+    texts = [*ODD_TEXTS, *map(prose, range(30)), prose(1), "", None, prose(1), *ODD_TEXTS]
+    codec = replace(tangled, block_bytes=3_000)
+    rows = by_id(codec.encode(as_docs(spark, texts)))
+    assert [row["ids"] for row in rows] == library_ids(codec, texts)
+
+
 def test_decoding_keeps_broken_bytes_and_refuses_unknown_ids(spark, tangled):
     def decoded(ids: str) -> bytes:
         return spark.sql(f"SELECT array({ids}) AS ids").select(tangled.decode("ids")).first()[0]
