@@ -57,6 +57,16 @@ def build_shard(tags: np.ndarray, counts: np.ndarray) -> bytes:
     return np.packbits(bits, bitorder="little").tobytes()
 
 
+def reads_too_high(shard: bytes, tags: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The places of those of a shard's tags whose next level is a false positive."""
+    bits, events = np.frombuffer(shard, np.uint8), _events(tags, quantise(counts) + 1)
+    alive = np.arange(len(tags))
+    for probe in range(HASHES):
+        bit = _bit(events[alive], probe, np.uint64(8 * len(bits)))
+        alive = alive[bits[bit >> 3] >> (bit & 7) & 1 == 1]
+    return alive
+
+
 @dataclass(frozen=True)
 class LogFrequencyFilter:
     """The ``bits`` of all shards in a row, and the byte ``offsets`` that delimit them."""
@@ -82,7 +92,7 @@ class LogFrequencyFilter:
         return levels
 
 
-def _events(tags: np.ndarray, level: int) -> np.ndarray:
+def _events(tags: np.ndarray, level: np.ndarray | int) -> np.ndarray:
     return mix(tags.astype(np.uint64), np.uint64(level))
 
 

@@ -2,7 +2,8 @@
 
 Tasks add up their own counts first, so frequent n-grams and copied texts cause no skew, and shuffle
 them as packed arrays. The number of shards grows with the corpus, which bounds each one. Beside its
-part of the filter a shard keeps the exact counts of its single tokens.
+part of the filter a shard keeps the exact counts of its single tokens, and the true levels of the
+few stored n-grams that the filter would read too high.
 
 Words are lower-cased in A-Z, split at ASCII white space and known by their 64-bit hashes. One end
 token follows every text, and also serves as the context of its first word.
@@ -17,7 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
-from courtform.llm.bloom import LogFrequencyFilter, build_shard, shard_of, tag_of
+from courtform.llm.bloom import (
+    LogFrequencyFilter,
+    build_shard,
+    quantise,
+    reads_too_high,
+    shard_of,
+    tag_of,
+)
 from courtform.llm.texts import (
     as_bytes,
     byte_slices,
@@ -36,7 +44,7 @@ END = b"\n"
 COUNTING_BYTES = 6 << 20
 PARTIAL_COUNTS = ("tags", "tag_counts", "tokens", "token_counts")
 SHARD = """shard long, bits binary, tokens binary, token_counts binary,
-    n_tokens long, n_distinct long, size_bytes long"""
+    misread binary, true_levels binary, n_tokens long, n_distinct long, size_bytes long"""
 
 
 class Tally(NamedTuple):
@@ -63,17 +71,31 @@ class Tally(NamedTuple):
 
 @dataclass(frozen=True)
 class Counts:
-    """The ``filter`` of all n-grams and the exact counts of the single ``tokens``, in memory."""
+    """The ``filter`` of all n-grams and the exact counts of the single ``tokens``, in memory.
+
+    ``misread`` has, by shard and tag, the level of each stored n-gram that the filter overcounts.
+    """
 
     filter: LogFrequencyFilter
     tokens: Tally
+    misread: Tally
 
     @classmethod
     def of(cls, shards: pa.RecordBatch) -> "Counts":
         """From all shards in order, or from one that is then asked only about its own keys."""
         keys = unpack_runs(shards["tokens"], np.uint64)
         tokens = Tally(keys, unpack_runs(shards["token_counts"], np.int64))
-        return cls(LogFrequencyFilter(*flat_bytes(shards["bits"])), tokens)
+        data, offsets = flat_bytes(shards["misread"])
+        tags = data.view(np.uint32)
+        owners = np.repeat(np.arange(len(shards)), np.diff(offsets) // tags.itemsize)
+        misread = Tally(owners << 32 | tags, unpack_runs(shards["true_levels"], np.int8))
+        return cls(LogFrequencyFilter(*flat_bytes(shards["bits"])), tokens, misread)
+
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """Each key's level. False positives of the filter reach only n-grams never seen."""
+        shards = shard_of(keys, len(self.filter.offsets) - 1)
+        listed = self.misread.of(shards << 32 | tag_of(keys))
+        return np.where(listed > 0, listed, self.filter.levels(keys))
 
 
 def ngram_keys(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -95,8 +117,8 @@ def ngram_keys(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarra
     return ngrams, lengths
 
 
-def count_shards(texts: DataFrame, order: int, min_count: int, n_shards: int) -> DataFrame:
-    """One row for each shard. N-grams of two or more tokens need ``min_count`` to be stored."""
+def count_shards(texts: DataFrame, order: int, n_shards: int) -> DataFrame:
+    """One row for each shard. Every n-gram up to ``order`` is stored, however rare."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,7 +126,7 @@ def count_shards(texts: DataFrame, order: int, min_count: int, n_shards: int) ->
                 yield _partial_counts(batch["text"][run], order, n_shards)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _merged_shard(batches, min_count)
+        yield _merged_shard(batches)
 
     schema = ", ".join(["shard long", *(f"{name} binary" for name in PARTIAL_COUNTS)])
     nothing = texts.sparkSession.range(n_shards).selectExpr("id", *["X''"] * len(PARTIAL_COUNTS))
@@ -135,17 +157,20 @@ def _partial_counts(texts: pa.Array, order: int, n_shards: int) -> pa.RecordBatc
     return pa.record_batch([shards, *packed], ["shard", *PARTIAL_COUNTS])
 
 
-def _merged_shard(batches: Iterator[pa.RecordBatch], min_count: int) -> pa.RecordBatch:
+def _merged_shard(batches: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
     ngrams, tokens = (Tally(np.zeros(0, key), np.zeros(0, np.int64)) for key in ("u4", "u8"))
     for batch in batches:
         partial = list(map(unpack_runs, batch.select(PARTIAL_COUNTS), ["u4", "u4", "u8", "u4"]))
         ngrams, tokens = ngrams.plus(*partial[:2]), tokens.plus(*partial[2:])
-    stored = ngrams.values >= min_count
-    tags = np.concatenate([tag_of(tokens.keys), ngrams.keys[stored]])
+    tags, counts = ngrams.plus(tag_of(tokens.keys), tokens.values)
+    bits = build_shard(tags, counts)
+    misread = reads_too_high(bits, tags, counts)
     packed = {
-        "bits": build_shard(tags, np.concatenate([tokens.values, ngrams.values[stored]])),
+        "bits": bits,
         "tokens": tokens.keys.tobytes(),
         "token_counts": tokens.values.tobytes(),
+        "misread": tags[misread].tobytes(),
+        "true_levels": quantise(counts[misread]).astype(np.int8).tobytes(),
     }
     totals = {
         "n_tokens": tokens.values.sum(),

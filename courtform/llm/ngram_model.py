@@ -33,14 +33,14 @@ from courtform.session import snapshot
 
 SCORING_BYTES = 2 << 20
 SCORES = "n_tokens long, n_known long, base_score double, score double"
-STORED = ("shard", "bits", "tokens", "token_counts")
+STORED = ("shard", "bits", "tokens", "token_counts", "misread", "true_levels")
 
 Lookup = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
 class NgramSettings:
-    """A model of n-grams up to ``order``; those of two or more tokens need ``min_count``.
+    """A model of all n-grams up to ``order``.
 
     Each order is interpolated with the one below. A context seen ``c`` times gives its own estimate
     the weight ``context_weight * c / (c + context_prior)``. Single tokens are smoothed by adding
@@ -48,7 +48,6 @@ class NgramSettings:
     """
 
     order: int = 3
-    min_count: int = 2
     context_weight: float = 0.5
     context_prior: float = 8.0
     shard_text_bytes: int = 6 << 20
@@ -76,7 +75,7 @@ class NgramModel:
         texts = docs.select(clean_text().alias("text"))
         text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         n_shards = text_bytes // settings.shard_text_bytes + 1
-        shards = snapshot(count_shards(texts, settings.order, settings.min_count, n_shards))
+        shards = snapshot(count_shards(texts, settings.order, n_shards))
         totals = shards.groupBy().sum("n_tokens", "n_distinct", "size_bytes").first()
         return cls(settings, shards.select(*STORED), n_shards, *totals)
 
@@ -102,7 +101,7 @@ class NgramModel:
         @F.arrow_udf(SCORES)
         def score_texts(texts: pa.Array) -> pa.Array:
             counts, runs = Counts.of(shared.value), byte_slices(texts, SCORING_BYTES)
-            lookups = counts.filter.levels, counts.tokens.of
+            lookups = counts.levels, counts.tokens.of
             return pa.concat_arrays([scorer.score(texts[run], *lookups) for run in runs])
 
         return rows.select("carried", score_texts("text").alias("scores"))
@@ -201,7 +200,7 @@ def _answers(probes: DataFrame, shards: DataFrame) -> DataFrame:
                 counts, rows = Counts.of(rows[:1]), rows[1:]
             data, offsets = flat_bytes(rows["keys"])
             keys = data.view(np.uint64)
-            levels = counts.filter.levels(keys)
+            levels = counts.levels(keys)
             known = np.flatnonzero(levels)
             bounds = np.searchsorted(known, offsets // keys.itemsize)
             found = keys[known], levels[known], counts.tokens.of(keys[known])
