@@ -5,7 +5,7 @@ Every search takes time linear in the text, also on long runs of letters or digi
 
 import re
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Set
 from typing import NamedTuple
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -24,8 +24,13 @@ CANDIDATE = re.compile(
     r"(?<![\w.+/@-])(?=[A-Za-z_.+/-]*+[0-9@])[@+]?\w++(?:[.+/@-]\w++|(?<=[0-9]) [0-9]++\b)*+",
     re.ASCII,
 )
+# A shorter token, such as "2nd", is too common to be marked wherever it occurs.
 MIN_CANDIDATE_LENGTH = 6
-MIN_CANDIDATE_DIGITS = 3
+
+# Any token that can fill a pattern's slot, the words in it, and what sets a value off from prose.
+SLOT_TOKEN = re.compile(r"""[^\s"'`,;:=()\[\]{}<>]++""")
+SLOT_WORD = re.compile(r"[^\W_]++")
+VALUE_MARK = re.compile(r"""[:=]|\s["'`]""")
 
 DIGIT_OR_AT = re.compile(r"[0-9@]")
 NOT_DIGITS = re.compile(r"[^0-9]+")
@@ -60,16 +65,37 @@ def candidate_spans(text: str, known: Iterable[Span]) -> Iterator[Span]:
     """Tokens that look like codes, numbers or handles and that ``known`` spans do not cover."""
     if not DIGIT_OR_AT.search(text):
         return
-    taken = bytearray(len(text))
-    for start, _, end in known:
-        taken[start:end] = b"\1" * (end - start)
+    taken = _covered(text, known)
     for match in CANDIDATE.finditer(text):
-        token, (start, end) = match[0], match.span()
-        is_specific = "@" in token or len(_digits(token)) >= MIN_CANDIDATE_DIGITS
-        if is_specific and len(token) >= MIN_CANDIDATE_LENGTH and 0 in taken[start:end]:
+        start, end = match.span()
+        if end - start >= MIN_CANDIDATE_LENGTH and 0 in taken[start:end]:
             yield Span(start, KINDS.index(LEARNED_KIND), end)
 
 
+def slot_spans(text: str, patterns: Set[tuple[str, str]]) -> Iterator[tuple[Span, bool]]:
+    """Tokens of any form, except seeds and candidates, beside a pattern's side and phrase.
+
+    With each comes whether it is set off as a value, by a colon, an equals sign or a quote.
+    """
+    tokens, words = [], []
+    for match in SLOT_TOKEN.finditer(text):
+        if own := SLOT_WORD.findall(match[0].lower()):
+            end = match.start() + len(match[0].rstrip("."))
+            tokens.append((match.start(), end, len(words), len(words) + len(own)))
+            words += own
+
+    seeds, previous_end = base_spans(text), 0
+    taken = _covered(text, [*seeds, *candidate_spans(text, seeds)])
+    for start, end, first, last in tokens:
+        beside = [("before", " ".join(words[max(first - n, 0) : first])) for n in (1, 2)]
+        beside.append(("after", " ".join(words[last : last + 2])))
+        is_open = (text[at].isalnum() and not taken[at] for at in range(start, end))
+        if not patterns.isdisjoint(beside) and any(is_open):
+            is_value = bool(VALUE_MARK.search(text, previous_end, start))
+            yield Span(start, KINDS.index(LEARNED_KIND), end), is_value
+        previous_end = end
+
+
 def mask(text: str, spans: Iterable[Span]) -> str:
     """Replace each span by its kind, as in ``[EMAIL]``. Overlapping spans go as the first one."""
     parts, done = [], 0
@@ -80,6 +106,13 @@ def mask(text: str, spans: Iterable[Span]) -> str:
     return "".join([*parts, text[done:]])
 
 
+def _covered(text: str, spans: Iterable[Span]) -> bytearray:
+    taken = bytearray(len(text))
+    for start, _, end in spans:
+        taken[start:end] = b"\1" * (end - start)
+    return taken
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     """Find each domain, and extend it leftwards as far as the previous address or at sign."""
     floor = 0

@@ -4,12 +4,13 @@ The seeds are addresses and numbers of fixed form, and codes that follow a word
 The words beside them become patterns, such as "reach me at _". Patterns and the distinct tokens
 found in them, the instances, form a graph that is scored iteratively: known instances lend
 confidence to their patterns, and confident patterns pass it on to tokens that no fixed form
-describes. Those tokens are then marked wherever they occur.
+describes. Those tokens are then marked wherever they occur. A token that does not look like a code,
+being short or of letters only, is marked where it fills the slot of a trusted pattern.
 
 A pattern's confidence is ``known / (known + unknown_weight * unknown + misses + 1)``, where
 ``known`` sums its instances' confidence, ``unknown`` counts the others, and ``misses`` counts the
 times its words stand beside ordinary text anywhere in the corpus. So "of the _" is never trusted,
-and copies of one document do not add up to evidence. The graph stays a table throughout.
+and copies of one text count once, for a pattern or against it. The graph stays a table throughout.
 """
 
 from collections.abc import Iterator, Sequence
@@ -20,7 +21,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtform.llm.columns import clean_text, text_key, whole_row
-from courtform.llm.identifiers import BASE_KINDS, KINDS, Span, base_spans, candidate_spans, mask
+from courtform.llm.identifiers import (
+    BASE_KINDS,
+    KINDS,
+    Span,
+    base_spans,
+    candidate_spans,
+    mask,
+    slot_spans,
+)
 from courtform.llm.joins import build_side, sized
 from courtform.operators.keyed import lookup
 from courtform.session import snapshot
@@ -41,11 +50,13 @@ class Findings:
 
     ``scanned`` has each row's mentions, ``patterns`` the trusted ``side``, ``phrase`` and
     ``confidence``, and ``instances`` the hashes of all tokens that count as personal data.
+    ``slots`` has the ``text_key`` and ``span`` of tokens that count only where they stand.
     """
 
     scanned: DataFrame
     patterns: DataFrame
     instances: DataFrame
+    slots: DataFrame
 
     def spans(self) -> DataFrame:
         """Each row's ``doc_id`` and ``spans``: ``kind``, ``start`` and ``end`` in code points.
@@ -93,6 +104,7 @@ class Findings:
         mentions = self.scanned.select("text_key", F.inline("mentions"))
         candidates = mentions.where(~_is_base(F.col("span"))).select("text_key", "span", "instance")
         found = lookup(candidates, self.instances, ["instance"], "inner")
+        found = found.select("text_key", "span").union(self.slots)
         return found.groupBy("text_key").agg(F.collect_set("span").alias("learned"))
 
 
@@ -116,8 +128,9 @@ class Bootstrapper:
     def learn(self, docs: DataFrame, seeds: DataFrame | None = None) -> Findings:
         """Bootstrap over all of ``docs``. ``seeds`` may list further known tokens as ``value``."""
         scanned = snapshot(docs.select("doc_id", text_key(), _mentions().alias("mentions")))
-        mentions = scanned.select(F.inline("mentions"))
-        graph = self._graph(mentions, docs)
+        mentions = scanned.select("text_key", F.inline("mentions"))
+        texts = _with_copies(docs, scanned)
+        graph = self._graph(mentions.distinct(), texts)
         cued = graph.where((F.col("side") == "before") & F.col("phrase").isin(list(self.cues)))
         certain = mentions.where(_is_base(F.col("span"))).select("instance")
         certain = certain.union(cued.select("instance"))
@@ -134,9 +147,10 @@ class Bootstrapper:
             if known.count() == before.count():
                 break
             patterns = self._trusted_patterns(graph, known)
-        return Findings(scanned, patterns, known)
+        trusted = patterns.select("side", "phrase").union(cued.select("side", "phrase"))
+        return Findings(scanned, patterns, known, _slots(snapshot(trusted.distinct()), texts))
 
-    def _graph(self, mentions: DataFrame, docs: DataFrame) -> DataFrame:
+    def _graph(self, mentions: DataFrame, texts: DataFrame) -> DataFrame:
         """The edges between instances and all patterns that could come to be trusted."""
         edges = mentions.select("instance", F.inline("patterns"))
         edges = snapshot(edges.groupBy("side", "phrase", "instance").count())
@@ -144,7 +158,7 @@ class Bootstrapper:
             F.count("*").alias("instances"), F.sum("count").alias("hits")
         )
         patterns = snapshot(patterns.where(F.col("instances") >= self.min_support))
-        counted = patterns.join(_occurrences(patterns.select("phrase"), docs), "phrase")
+        counted = patterns.join(_occurrences(patterns.select("phrase"), texts), "phrase")
         counted = counted.withColumn("misses", F.expr("greatest(occurrences - hits, 0)"))
         hopeful = counted.where(F.expr("instances / (instances + misses)") >= self.min_confidence)
         hopeful = hopeful.select("side", "phrase", "misses")
@@ -219,17 +233,80 @@ def _patterns(before: Column, after: Column) -> Column:
     return F.filter(each, lambda one: one["phrase"].isNotNull())
 
 
-def _occurrences(wanted: DataFrame, docs: DataFrame) -> DataFrame:
-    """How often each wanted ``phrase`` of one or two words occurs in the corpus."""
-    words = docs.select(_words(clean_text()).alias("word"))
-    pairs = words.selectExpr("inline(arrays_zip(word, slice(word, 2, size(word)))) AS (one, next)")
-    phrases = pairs.selectExpr("explode(array(one, one || ' ' || next)) AS phrase")
-    occurrences = F.count("*").alias("occurrences")
+def _with_copies(docs: DataFrame, scanned: DataFrame) -> DataFrame:
+    """Each row's ``text_key`` and ``text``, and how many ``copies`` of that text there are."""
+    repeated = scanned.groupBy("text_key").count().where("count > 1")
+    texts = docs.select(text_key(), clean_text().alias("text"))
+    texts = lookup(texts, build_side(repeated), ["text_key"])
+    return texts.selectExpr("text_key", "text", "coalesce(count, 1) AS copies")
+
+
+def _slots(patterns: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``text_key`` and ``span`` of the tokens outside the graph that fill the patterns' slots.
+
+    Running prose, as in "a token of thanks", fills no slot. That is a word which is not set off as
+    a value and which the corpus uses more often outside the slots than in them.
+    """
+    if patterns.isEmpty():
+        no_span = F.lit(None).cast(f"struct<{SPAN_FIELDS}>").alias("span")
+        return texts.select("text_key", no_span).limit(0)
+    phrases = _phrases(texts, "text_key")
+    wanted, is_small = sized(patterns.groupBy("phrase").agg(F.collect_set("side").alias("sides")))
+    matches = lookup(phrases, F.broadcast(wanted) if is_small else wanted, ["phrase"], "inner")
+    present = matches.groupBy("text_key").agg(F.expr("collect_set(struct(sides, phrase)) AS own"))
+    rows = lookup(texts, build_side(present), ["text_key"], "inner")
+    filled = rows.select("text_key", F.inline(_fillers(F.col("text"), F.col("own")))).distinct()
+    filled = snapshot(filled.withColumn("phrase", F.array_join(_words(F.col("token")), " ")))
+
+    bare = filled.where("NOT is_value")
+    if not bare.isEmpty():
+        counted = filled.groupBy("phrase").count()
+        counted = counted.join(_occurrences(bare.select("phrase"), texts), "phrase")
+        ordinary = counted.where("occurrences - count > count").select("phrase")
+        unusual = lookup(bare, ordinary, ["phrase"], "left_anti")
+        filled = snapshot(filled.where("is_value").unionByName(unusual))
+    return filled.select("text_key", "span")
+
+
+def _fillers(text: Column, patterns: Column) -> Column:
+    """The ``span`` and ``token`` in each slot of the text's patterns, and if it ``is_value``."""
+    span_type = pa.struct([(name, pa.int32()) for name in Span._fields])
+    filler_type = pa.struct([("span", span_type), ("token", pa.string()), ("is_value", pa.bool_())])
+
+    def scan(text: str, own: list[dict]) -> list[tuple]:
+        found = slot_spans(text, {(side, each["phrase"]) for each in own for side in each["sides"]})
+        return [(tuple(span), text[span.start : span.end], is_value) for span, is_value in found]
+
+    @F.arrow_udf(f"array<struct<span:struct<{SPAN_FIELDS}>, token:string, is_value:boolean>>")
+    def find_fillers(texts: pa.Array, patterns: pa.Array) -> pa.Array:
+        each = (scan(text.as_py(), own.as_py()) for text, own in zip(texts, patterns))
+        return pa.array(each, pa.list_(filler_type))
+
+    return find_fillers(text, patterns)
+
+
+def _phrases(texts: DataFrame, carry: str) -> DataFrame:
+    """Every ``phrase`` of one or two words in the texts, beside its row's column ``carry``."""
+    words = texts.select(carry, _words(F.col("text")).alias("word"))
+    neighbours = "inline(arrays_zip(word, slice(word, 2, size(word)))) AS (one, next)"
+    pairs = words.selectExpr(carry, neighbours)
+    return pairs.selectExpr(carry, "explode(array(one, one || ' ' || next)) AS phrase")
+
+
+def _occurrences(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """How often each wanted ``phrase`` of one or two words occurs in the distinct texts.
+
+    Dividing by the number of copies counts each text once without bringing its copies together.
+    """
+    phrases = _phrases(texts, "copies")
     wanted, is_small = sized(wanted.distinct())
     if is_small:
         matches = phrases.join(F.broadcast(wanted), "phrase", "left_semi")
-        return matches.groupBy("phrase").agg(occurrences)
-    return lookup(phrases.groupBy("phrase").agg(occurrences), wanted, ["phrase"], "left_semi")
+        counted = matches.groupBy("phrase", "copies").count()
+    else:
+        counted = phrases.groupBy("phrase", "copies").count()
+        counted = lookup(counted, wanted, ["phrase"], "left_semi")
+    return counted.groupBy("phrase").agg(F.expr("sum(count DIV copies) AS occurrences"))
 
 
 def _words(text: Column) -> Column:

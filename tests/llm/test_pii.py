@@ -127,6 +127,30 @@ def test_a_cue_gives_seeds_only_where_the_corpus_bears_it_out(spark):
     assert learned_tokens(findings, texts) == [[code] for code in codes] + [[]] * 4
 
 
+CODES = [f"ab{7100 + n}cd" for n in range(20)]
+ASSIGNED = [f'u{n} token = "{code}" v{n}' for n, code in enumerate(CODES)]
+
+
+def test_copies_of_a_text_count_once_against_a_pattern(spark):
+    texts = [*ASSIGNED[:5], *["a token of thanks, of love and of peace"] * 110]
+    findings = Bootstrapper().learn(as_docs(spark, texts))
+    assert learned_tokens(findings, texts) == [[code] for code in CODES[:5]] + [[]] * 110
+
+
+@pytest.mark.parametrize("changes", [{}, {BROADCAST_SETTING: 0}])
+def test_a_trusted_pattern_takes_a_token_of_any_form(spark, configured, changes):
+    # These secrets are made up for the test.
+    secrets = ["hunter2", "correcthorse", "x9", "pä$$wort", "dragon"]
+    texts = [*ASSIGNED, *(f'🎉 token = "{secret}"' for secret in secrets)]
+    texts += ["use the token zqxjkvb.", "hunter2 again", "a dragon, a red dragon, an old dragon"]
+    docs, expected = as_docs(spark, texts), [*CODES, *secrets, "zqxjkvb", "hunter2"]
+    with configured(changes):
+        findings = Bootstrapper().learn(docs)
+    assert learned_tokens(findings, texts) == [[token] for token in expected] + [[]]
+    masked = [text.replace(token, "[IDENTIFIER]") for text, token in zip(texts, expected)]
+    assert [row["text"] for row in by_id(findings.redact(docs))] == [*masked, texts[-1]]
+
+
 def test_redaction_changes_only_the_spans_and_their_length(spark):
     texts = [*PLANTED, *CLEAN, None, "", "from 10.1.2.3."]
     docs = as_docs(spark, texts)
