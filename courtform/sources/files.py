@@ -1,11 +1,15 @@
 """The few file-system calls Spark's readers and writers lack, on any Hadoop file system."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+from courtform.session import new_folder
+
+CONCAT_CAPABILITY = "fs.capability.paths.concat"
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -50,6 +54,39 @@ def partition_folder(spark: SparkSession, path: str, by: Sequence[str], values:
     return "/".join([path, *map(naming.getPartitionPathString, by, map(str, values))])
 
 
+def write_joined(
+    spark: SparkSession, head: bytes, write_parts: Callable[[str], None], path: str
+) -> None:
+    """Write ``head`` and the parts that ``write_parts`` puts into a new folder as one file.
+
+    The file system joins them if it can and also holds ``path``; HDFS then only relinks blocks.
+    Otherwise, and to replace an existing file without deleting it, :func:`join_files` copies them.
+    """
+    write_parts(folder := new_folder(spark, "parts"))
+    parts = [f"{folder}/{name}" for name in names_in(spark, folder)]
+    (file_system, scratch), (target_system, target) = _resolve(spark, folder), _resolve(spark, path)
+    can_join = file_system.hasPathCapability(scratch, CONCAT_CAPABILITY)
+    is_beside = file_system.getUri().equals(target_system.getUri())
+    if not (can_join and is_beside) or exists(spark, path):
+        join_files(spark, head, parts, path)
+        return
+
+    # HDFS appends to the target and refuses empty sources, while other systems overwrite it.
+    # An empty target and no empty source suit both.
+    join_files(spark, head, [], first := f"{folder}/head")
+    join_files(spark, b"", [], whole := f"{folder}/whole")
+    filled = [part for part in [first, *parts] if file_size(spark, part)]
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    sources = spark.sparkContext._gateway.new_array(hadoop_path, len(filled))
+    for place, part in enumerate(filled):
+        sources[place] = hadoop_path(part)
+    if filled:
+        file_system.concat(hadoop_path(whole), sources)
+    file_system.mkdirs(file_system.makeQualified(target).getParent())
+    if not file_system.rename(hadoop_path(whole), target):
+        raise OSError(f"could not move {whole} to {path}")
+
+
 def join_files(spark: SparkSession, head: bytes, parts: Iterable[str], path: str) -> None:
     """Write ``head`` and then the bytes of the ``parts`` as one file, through a small buffer."""
     file_system, location = _resolve(spark, path)
