@@ -124,7 +124,7 @@ class Series:
         ``sized_by`` is a table that is cheaper to count than ``rows`` and has at least as many rows
         per key, such as the scan that ``rows`` was deduplicated from.
         """
-        block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+        block_rows = _block_rows(rows)
         series_hash = F.xxhash64(F.lit(0), *keys)
         sizes = (rows if sized_by is None else sized_by).groupBy(*keys).count()
         too_long = sizes.where(F.col("count") > block_rows).withColumn("hash", series_hash)
@@ -145,6 +145,15 @@ class Series:
         blocks = _cut(rows.where(is_long), [*keys, *order], long_rows, block_rows)
         return cls(keys, order, rows.where(~is_long), blocks)
 
+    @classmethod
+    def in_blocks(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+    ) -> "Series":
+        """Cut all series into blocks unmeasured, for a table that consists of a few long ones."""
+        rows = snapshot(rows)
+        blocks = _cut(rows, [*keys, *order], rows.count(), _block_rows(rows))
+        return cls(keys, order, rows.limit(0), blocks)
+
     @property
     def block(self) -> list[str]:
         """The columns that the rows of one block of one long series share."""
@@ -185,6 +194,10 @@ class Series:
         return self.long.join(carried, self.block).withColumns(results).drop("_before")
 
 
+def _block_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+
+
 def _cut(rows: DataFrame, order: Sequence, n_rows: int, block_rows: int) -> DataFrame:
     """Sort the rows across the cluster and number them off into blocks of at most ``block_rows``.
 
