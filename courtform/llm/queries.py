@@ -13,6 +13,7 @@ from courtform.llm.columns import in_fold
 from courtform.llm.compression import CompressionClassifier
 from courtform.llm.identifiers import BASE_KINDS
 from courtform.llm.language import LanguageClassifier
+from courtform.llm.lexical import LexicalSearch
 from courtform.llm.ngram_model import NgramModel
 from courtform.llm.packing import Packer
 from courtform.llm.pii import Bootstrapper
@@ -20,6 +21,16 @@ from courtform.llm.rules import QualityRules
 from courtform.llm.search import SegmentSearch, quantized
 from courtform.llm.simhash import SimHash
 from courtform.llm.tables import corpus_table, tokenizer_file
+from courtform.llm.urls import ALLOW, BLOCK, UrlFilter, rule_table
+
+# The crawl's rules: a verdict for a host, its subdomains and the paths that start as given.
+URL_RULES = [
+    (ALLOW, "org/"),
+    (BLOCK, "example.org/es/"),
+    (BLOCK, "example.org/en/1"),
+    (ALLOW, "com/fr/"),
+    (BLOCK, "com/de/"),
+]
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,3 +137,14 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = QualityRules().judge(corpus_table(spark, data_dir, "documents"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, "base_failed", "kept", "posterior")
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's host and path, the longest rule that fits them, and whether it is allowed."""
+    return UrlFilter(rule_table(spark, URL_RULES)).judge(corpus_table(spark, data_dir, "pages"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each benchmark item's ten best documents by BM25, which shows where it may have leaked."""
+    items, docs = (corpus_table(spark, data_dir, name) for name in ("benchmark", "documents"))
+    return LexicalSearch(k=10).top_k(items, docs)
