@@ -7,10 +7,11 @@ only what that speaker says. All of it is built-in Spark expressions behind one
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtform.llm.columns import clean_text, let
+from courtform.llm.columns import clean_text
+from courtform.operators.keyed import lookup
 from courtform.operators.series import Series, position, previous
 
 UNKNOWN_SPEAKER = "unknown"
@@ -20,21 +21,22 @@ UNKNOWN_SPEAKER = "unknown"
 class ChatFormat:
     """Renders a turn as ``<opening><header>\\n<text><closing>\\n``.
 
-    The header is ``assistant``, ``system`` or ``user name=<speaker>``. A conversation of more than
-    ``part_turns`` turns is cut into consecutive parts, so that none has to fit in one row or task.
+    The header is ``assistant``, ``system`` or ``user name=<speaker>``. Every participant gets the
+    whole dialogue. One of over ``part_chars`` characters is stored as several rows, cut between
+    turns, so that none has to fit in one row or task; in order, their texts make it up.
     """
 
     opening: str = "<|im_start|>"
     closing: str = "<|im_end|>"
     system_speaker: str = "system"
-    part_turns: int = 512
+    part_chars: int = 1 << 23
 
     def __post_init__(self):
-        if self.part_turns < 1 or min(len(self.opening), len(self.closing)) < 2:
+        if self.part_chars < 1 or min(len(self.opening), len(self.closing)) < 2:
             raise ValueError(f"invalid settings: {self}")
 
     def rotate(self, turns: DataFrame, speaker: str = "role") -> DataFrame:
-        """One training example per conversation part and participant who speaks in it.
+        """One training example per conversation and participant, in one row per ``part``.
 
         ``turns`` has ``conv_id``, ``turn``, ``text`` and the ``speaker`` column. The result has
         ``conv_id``, ``part``, ``perspective``, ``n_turns``, the rendered ``text``, ``turn_mask``
@@ -43,19 +45,24 @@ class ChatFormat:
 
         Turns are ordered by number, nulls last, then by speaker and text. A repeated row counts
         once. Rows without a ``conv_id`` form one conversation, a null speaker is ``unknown``, and a
-        null text is empty. The system is no participant; a part in which nobody else speaks comes
+        null text is empty. The system is no participant; a conversation without any other comes
         once, with a null perspective and no spans. A marker inside a text or name is broken up, so
         that no speaker can forge a turn.
         """
-        speakers = F.array_distinct(F.col("turns.speaker"))
-        participants = F.array_remove(speakers, self.system_speaker)
-        views = self._parts(turns, speaker).withColumn("perspective", F.explode_outer(participants))
-        messages = F.transform("turns", lambda turn: self._message(turn, F.col("perspective")))
-        example = F.inline(F.array(let(messages, _example)))
-        return views.select("conv_id", "part", "perspective", example)
-
-    def _parts(self, turns: DataFrame, speaker: str) -> DataFrame:
-        """The distinct turns in order, as arrays of at most ``part_turns``."""
+        series = self._rendered(turns, speaker)
+        everyone = F.collect_list(F.array_distinct("turns.speaker"))
+        speakers = F.array_distinct(F.flatten(everyone.over(Window.partitionBy("conversation"))))
+        views = self._parts(series.short).withColumn("speakers", speakers)
+        participants = F.explode_outer(F.array_remove("speakers", self.system_speaker))
+        views = views.withColumn("perspective", participants).drop("speakers")
+        if series.long is not None:
+            speaking = series.long.where(F.col("said.speaker") != self.system_speaker)
+            cast = speaking.selectExpr("conversation", "said.speaker AS perspective").distinct()
+            views = views.unionByName(lookup(self._parts(series.long), cast, ["conversation"]))
+        return views.select("conversation.conv_id", "part", "perspective", *self._example())
+
+    def _rendered(self, turns: DataFrame, speaker: str) -> Series:
+        """The distinct turns as others see them: ``header``, ``body`` and the place they are ``at``."""
         rows = turns.select(
             F.struct("conv_id").alias("conversation"),
             F.struct(
@@ -67,52 +74,50 @@ class ChatFormat:
             # Tells copies of a row apart, so that any number of them can be spread over blocks.
             F.monotonically_increasing_id().alias("copy"),
         )
-        numbered = (
+        name = F.regexp_replace(self._defused(F.col("said.speaker")), r"(?U)\s", "_")
+        is_system = F.col("said.speaker") == self.system_speaker
+        role = F.when(is_system, "system").otherwise(F.concat(F.lit("user name="), name))
+        message = {
+            "header": F.concat(F.lit(self.opening), role, F.lit("\n")),
+            "body": F.concat(self._defused(F.col("said.text")), F.lit(self.closing)),
+        }
+        return (
             Series.of(rows, ["conversation"], ["said", "copy"])
             .looking_back(before=previous("said"))
-            .map(lambda each: each.where("NOT said <=> before").drop("before"))
-            .looking_back(place=position())
-            .rows()
-        )
-        part = F.expr(f"place DIV {self.part_turns}").alias("part")
-        in_order = F.sort_array(F.collect_list(F.struct("place", "said.speaker", "said.text")))
-        parts = numbered.groupBy("conversation", part).agg(in_order.alias("turns"))
-        return parts.select("conversation.conv_id", "part", "turns")
-
-    def _message(self, turn: Column, perspective: Column) -> Column:
-        is_own = turn["speaker"].eqNullSafe(perspective)
-        name = F.regexp_replace(self._defused(turn["speaker"]), r"(?U)\s", "_")
-        role = (
-            F.when(is_own, "assistant")
-            .when(turn["speaker"] == self.system_speaker, "system")
-            .otherwise(F.concat(F.lit("user name="), name))
-        )
-        return F.struct(
-            is_own.alias("is_own"),
-            F.concat(F.lit(self.opening), role, F.lit("\n")).alias("header"),
-            F.concat(self._defused(turn["text"]), F.lit(self.closing)).alias("body"),
+            .map(lambda each: each.where("NOT said <=> before").drop("before").withColumns(message))
+            .looking_back(at=position(F.length("header") + F.length("body") + 1))
         )
 
+    def _parts(self, rendered: DataFrame) -> DataFrame:
+        part = F.expr(f"at DIV {self.part_chars}").alias("part")
+        in_order = F.sort_array(F.collect_list(F.struct("at", "said.speaker", "header", "body")))
+        return rendered.groupBy("conversation", part).agg(in_order.alias("turns"))
+
+    def _example(self) -> list[Column]:
+        """A part's ``turns`` from one ``perspective``. Only that speaker's headers change."""
+        own_header = f"{self.opening}assistant\n"
+
+        def is_own(turn: Column) -> Column:
+            return turn["speaker"].eqNullSafe(F.col("perspective"))
+
+        def line(turn: Column) -> Column:
+            header = F.when(is_own(turn), own_header).otherwise(turn["header"])
+            return F.concat(header, turn["body"], F.lit("\n"))
+
+        def span(turn: Column, n_earlier: Column) -> Column:
+            shift = n_earlier * (len(own_header) - F.length(turn["header"]))
+            start = (turn["at"] - F.col("turns")[0]["at"] + shift + len(own_header)).cast("int")
+            return F.struct(start.alias("start"), (start + F.length(turn["body"])).alias("end"))
+
+        return [
+            F.size("turns").alias("n_turns"),
+            F.array_join(F.transform("turns", line), "").alias("text"),
+            F.transform("turns", is_own).alias("turn_mask"),
+            F.transform(F.filter("turns", is_own), span).alias("loss_spans"),
+        ]
+
     def _defused(self, text: Column) -> Column:
         """The text with a space after the first character of each marker in it."""
         markers = (self.opening, self.closing)
         starts = "|".join(f"{re.escape(each[0])}(?={re.escape(each[1:])})" for each in markers)
         return F.regexp_replace(text, starts, "$0 ")
-
-
-def _example(messages: Column) -> Column:
-    def advance(state: Column, message: Column) -> Column:
-        start = state["at"] + F.length(message["header"])
-        end = start + F.length(message["body"])
-        with_span = F.array_append(state["spans"], F.struct(start.alias("start"), end.alias("end")))
-        spans = F.when(message["is_own"], with_span).otherwise(state["spans"])
-        return F.struct((end + 1).alias("at"), spans.alias("spans"))
-
-    nothing = F.expr("struct(0 AS at, cast(array() AS array<struct<start:int, end:int>>) AS spans)")
-    lines = F.transform(messages, lambda each: F.concat(each["header"], each["body"], F.lit("\n")))
-    return F.struct(
-        F.size(messages).alias("n_turns"),
-        F.array_join(lines, "").alias("text"),
-        messages["is_own"].alias("turn_mask"),
-        F.aggregate(messages, nothing, advance)["spans"].alias("loss_spans"),
-    )

@@ -46,21 +46,33 @@ def test_each_participant_is_the_assistant_once(spark):
     assert ann.turn_mask == [False, True, False, True, False]
 
 
-def test_a_long_conversation_is_cut_into_parts_across_blocks(spark, block_rows):
+def test_a_long_dialogue_is_one_example_even_for_those_who_fell_silent(spark):
+    turns = [("system", "Be brief."), ("early", "Bye"), *(("ab"[n % 2], str(n)) for n in range(518))]
+    examples = rotated(spark, [(1, n, *turn) for n, turn in enumerate(turns)])
+    assert {key: (r.text, r.turn_mask, r.loss_spans) for key, r in examples.items()} == {
+        (1, 0, speaker): plain_example(turns, speaker) for speaker in ("early", "a", "b")
+    }
+
+
+@pytest.mark.parametrize("rows_per_block", [25, 1_000])
+def test_the_parts_of_a_dialogue_make_it_up_for_every_participant(spark, block_rows, rows_per_block):
     draws = random.Random(1)
     turns = [(draws.choice(["a", "b", "c", "system"]), f"turn {n} é") for n in range(130)]
+    turns[70] = ("passer-by", "hello")
     rows = [(5, 3 * n, *turn) for n, turn in enumerate(turns)]
     rows += [rows[40]] * 60 + [(6, 0, "a", "alone")]
     draws.shuffle(rows)
-    with block_rows(25):
-        examples = rotated(spark, rows, part_turns=8)
+    with block_rows(rows_per_block):
+        examples = rotated(spark, rows, part_chars=400)
 
-    expected = {(6, 0, "a"): plain_example([("a", "alone")], "a")}
-    for part, first in enumerate(range(0, len(turns), 8)):
-        own = turns[first : first + 8]
-        for speaker in {speaker for speaker, _ in own} - {"system"} or {None}:
-            expected[5, part, speaker] = plain_example(own, speaker)
-    assert {key: (r.text, r.turn_mask, r.loss_spans) for key, r in examples.items()} == expected
+    joined = {}
+    for (conv_id, _, speaker), row in sorted(examples.items()):
+        text, mask, spans = joined.get((conv_id, speaker), ("", [], []))
+        spans = spans + [(len(text) + start, len(text) + end) for start, end in row.loss_spans]
+        joined[conv_id, speaker] = text + row.text, mask + row.turn_mask, spans
+    expected = {(5, who): plain_example(turns, who) for who in ("a", "b", "c", "passer-by")}
+    assert joined == expected | {(6, "a"): plain_example([("a", "alone")], "a")}
+    assert max(len(row.text) for row in examples.values()) < 460
 
 
 def test_nulls_ties_and_repeats_have_a_defined_place(spark):
@@ -93,4 +105,4 @@ def test_the_query_is_native_and_shuffles_once(spark, small_dir):
 
 def test_a_part_needs_a_turn():
     with pytest.raises(ValueError):
-        ChatFormat(part_turns=0)
+        ChatFormat(part_chars=0)
