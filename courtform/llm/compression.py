@@ -11,10 +11,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtform.llm.columns import clean_text, let
+from courtform.llm.columns import clean_text
 from courtform.llm.texts import as_bytes
 from courtform.session import snapshot
 
@@ -44,16 +44,16 @@ class CompressionClassifier:
         docs: DataFrame,
         labels: DataFrame,
         sample_rows: int = 2000,
-        sample_chunks: int = 16,
+        sample_bytes: int = 32 << 20,
         dictionary_bytes: int = 112_640,
     ) -> "CompressionClassifier":
         """Learn from ``labels``, whose ``quality`` is 1 for a good ``doc_id`` and 0 for a bad one.
 
-        The fit is on a sample, drawn by hash, of at most ``sample_rows`` documents of each class
-        and ``sample_chunks`` kibibytes spread over each. Scores are calibrated out of fold, to the
-        class shares of all labels. Other label values, null ids, and ids with both labels or
-        without a document are ignored; repeated labels and ids count once. Unless both classes
-        occur, every text gets the smoothed share of good labels, which is 0.5 without any.
+        The fit is on a sample, drawn by hash, of at most ``sample_rows`` whole documents of each
+        class; drawing also ends once a class has ``sample_bytes`` of text. Scores are calibrated
+        out of fold, to the class shares of all labels. Other label values, null ids, and ids with
+        both labels or without a document are ignored; repeated labels and ids count once. Unless
+        both classes occur, every text gets the smoothed share of good labels, 0.5 without any.
         """
         valid = labels.where(F.col("quality").cast("int").isin(0, 1)).groupBy("doc_id")
         agreed = valid.agg(F.avg(F.col("quality").cast("int")).alias("label"))
@@ -64,7 +64,7 @@ class CompressionClassifier:
         if not (n_bad and n_good):
             return cls((b"", b""), 0.0, 0.0, float(np.log((n_good + 1) / (n_bad + 1))))
 
-        texts, is_good = _sample(docs, usable, sample_rows, sample_chunks)
+        texts, is_good = _sample(docs, usable, sample_rows, sample_bytes)
         saved, folds = np.zeros(len(texts)), np.arange(len(texts)) % CALIBRATION_FOLDS
         for fold in range(CALIBRATION_FOLDS):
             rest = folds != fold
@@ -94,19 +94,18 @@ class CompressionClassifier:
 
 
 def _sample(
-    docs: DataFrame, labels: DataFrame, n_rows: int, chunks: int
+    docs: DataFrame, labels: DataFrame, n_rows: int, n_bytes: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Collect evenly spaced chunks of ``n_rows`` documents of each class, in the order drawn."""
-
-    def excerpt(text: Column) -> Column:
-        step = F.greatest(F.lit(CHUNK_BYTES), (F.octet_length(text) / chunks).cast("int"))
-        return F.concat(*(F.substring(text, step * i + 1, CHUNK_BYTES) for i in range(chunks)))
-
+    """Collect the whole texts of a bounded sample of each class, in the order drawn."""
     lots = labels.withColumn("lot", F.xxhash64("doc_id"))
     bad, good = (lots.where(F.col("label") == each).orderBy("lot").limit(n_rows) for each in (0, 1))
     texts = docs.select("doc_id", "text").join(F.broadcast(bad.union(good)), "doc_id")
-    excerpts = F.min(let(clean_text().cast("binary"), excerpt))
-    rows = sorted(texts.groupBy("label", "lot").agg(excerpts).collect())
+    drawn = texts.groupBy("label", "lot").agg(F.min(clean_text().cast("binary")).alias("text"))
+    drawn = snapshot(drawn)
+    sizes = drawn.select("label", "lot", F.octet_length("text").alias("size"))
+    before = F.sum("size").over(Window.partitionBy("label").orderBy("lot")) - F.col("size")
+    taken = F.broadcast(sizes.withColumn("before", before).where(F.col("before") < n_bytes))
+    rows = sorted(drawn.join(taken, ["label", "lot"], "left_semi").collect())
     is_good = np.array([label == 1 for label, _, _ in rows])
     return np.array([bytes(text) for _, _, text in rows], object), is_good
 

@@ -6,6 +6,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+import zstandard
+from xxhash import xxh64_intdigest
 
 from courtform.llm.compression import CompressionClassifier
 from courtform.llm.queries import compression_quality
@@ -30,6 +32,52 @@ def classifier(spark) -> CompressionClassifier:
     return CompressionClassifier.fit(as_docs(spark, TEXTS), labels, sample_rows=50)
 
 
+def plain_scores(texts: list[str], qualities: list[int], unseen: list[str]) -> np.ndarray:
+    """The whole method from dictionaries to calibration, which is done by gradient descent."""
+
+    def chunks(text: str) -> list[bytes]:
+        return [text.encode()[at : at + 1024] for at in range(0, len(text.encode()), 1024)]
+
+    def saver(rows: list[int]):
+        classes = [[texts[n] for n in rows if qualities[n] == label] for label in (0, 1)]
+        size = min(112_640, *(len("".join(own).encode()) // 2 for own in classes))
+        trained = (
+            zstandard.train_dictionary(size, sum(map(chunks, own), []), k=200, d=8, level=3)
+            for own in classes
+        )
+        bad, good = (zstandard.ZstdCompressor(3, d, write_dict_id=False).compress for d in trained)
+        return lambda text: sum(len(bad(chunk)) - len(good(chunk)) for chunk in chunks(text))
+
+    def lot(n: int) -> tuple:
+        return qualities[n], xxh64_intdigest(n.to_bytes(8, "little"), 42) ^ 2**63
+
+    drawn = sorted(range(len(texts)), key=lot)
+    savers = [saver([n for at, n in enumerate(drawn) if at % 5 != fold]) for fold in range(5)]
+    saved = np.array([savers[at % 5](texts[n]) for at, n in enumerate(drawn)])
+    sizes, good = np.array([(len(texts[n].encode()), qualities[n]) for n in drawn]).T
+    usual = saved @ good / (sizes @ good)
+    savings = (saved + 256 * usual) / (sizes + 256)
+    targets = np.where(good, 1 - 1 / (good.sum() + 2), 1 / (len(good) - good.sum() + 2))
+    inputs, line = np.array([savings / savings.std(), np.ones(len(good))]), np.zeros(2)
+    for _ in range(20_000):
+        line -= (inputs @ (1 / (1 + np.exp(-line @ inputs)) - targets) + 1e-3 * line) / len(good)
+
+    final = saver(drawn)
+    new = np.array([(final(text) + 256 * usual) / (len(text.encode()) + 256) for text in unseen])
+    return 1 / (1 + np.exp(-line[0] * new / savings.std() - line[1]))
+
+
+def test_scores_match_a_plain_fit_on_whole_texts(spark):
+    texts, qualities = [*TEXTS, prose(7, 9_000), junk(8, 9_000)], [*QUALITIES, 1, 0]
+    unseen = [prose(900), junk(901), prose(902, 50) + junk(903, 20), *filter(None, ODD_TEXTS)]
+    docs, labels = as_docs(spark, texts), as_labels(spark, enumerate(qualities))
+    fitted = CompressionClassifier.fit(docs, labels)
+    assert scores_of(spark, fitted, unseen) == pytest.approx(plain_scores(texts, qualities, unseen))
+    assert CompressionClassifier.fit(docs, labels, sample_bytes=1) == CompressionClassifier.fit(
+        docs, labels, sample_rows=1
+    )
+
+
 def test_held_out_documents_are_classified_and_calibrated(spark, medium_dir):
     rows = compression_quality(spark, medium_dir).toPandas()
     assert (rows.predicted == (rows.score >= 0.5)).all() and rows.score.between(0, 1).all()
