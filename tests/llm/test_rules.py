@@ -62,6 +62,22 @@ def test_expectation_maximisation_recovers_the_accuracies():
     assert model.good_share == pytest.approx(0.7, abs=0.02)
 
 
+def test_posteriors_match_a_plain_fit_over_every_document(spark, small_dir):
+    rows = by_id(QualityRules().judge(spark.read.parquet(f"{small_dir}/documents.parquet")))
+    votes = np.array([row["votes"] for row in rows])
+    share, right = 0.5, np.full(votes.shape[1], 0.8)
+    for _ in range(500):
+        if_good, if_bad = (
+            np.select([votes == truth, votes == -truth], [right, 1 - right], 1).prod(axis=1)
+            for truth in (1, -1)
+        )
+        good = share * if_good / (share * if_good + (1 - share) * if_bad)
+        agreeing = good @ (votes == 1) + (1 - good) @ (votes == -1)
+        right = np.clip((agreeing + 16) / (np.abs(votes).sum(axis=0) + 20), 0.5, 0.99)
+        share = (good.sum() + 10) / (len(good) + 20)
+    assert [row["posterior"] for row in rows] == pytest.approx(good, abs=1e-5)
+
+
 def test_one_failed_rule_does_not_remove_a_good_text(spark):
     with_refrain = prose(1, 90).replace("\n", "\nSo it is.\n")
     texts = [with_refrain, *map(prose, range(40)), *map(junk, range(10)), None, "too short."]
