@@ -22,15 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtform.llm.columns import clean_text, let
-from courtform.llm.merges import (
-    MAX_FOLDED_BYTES,
-    NO_RANK,
-    Ranks,
-    bytes_of_ids,
-    ids_of_words,
-    tokens_of_long_word,
-)
-from courtform.llm.pretokenize import split_words, substitute
+from courtform.llm.merges import MAX_SHORT_BYTES, NO_RANK, Ranks, bytes_of_ids, ids_of_words
+from courtform.llm.pretokenize import split_words
 from courtform.llm.texts import byte_slices
 from courtform.session import snapshot
 
@@ -43,19 +36,19 @@ class BytePairCodec:
 
     A block holds about ``block_bytes`` of text, and common words with their ids take at most
     ``max_broadcast_bytes``. The fold takes time quadratic in a word's length, so a word of over
-    ``long_word_bytes`` is first cut into its tokens with a heap. No setting changes an id.
+    ``long_word_bytes`` is folded in overlapping windows. No setting changes an id.
     """
 
     ranks: Ranks
     block_bytes: int = 4 << 20
     max_broadcast_bytes: int = 128 << 20
-    long_word_bytes: int = MAX_FOLDED_BYTES
+    long_word_bytes: int = MAX_SHORT_BYTES
 
     def __post_init__(self):
         if any(bytes([value]) not in self.ranks for value in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every byte")
-        if max(self.long_word_bytes, *map(len, self.ranks)) > MAX_FOLDED_BYTES:
-            raise ValueError(f"tokens and folded words may have at most {MAX_FOLDED_BYTES} bytes")
+        if self.long_word_bytes > MAX_SHORT_BYTES:
+            raise ValueError(f"at most {MAX_SHORT_BYTES} bytes can be folded at once")
         if max(self.ranks.values()) >= NO_RANK:
             raise ValueError(f"ranks must be below {NO_RANK}")
 
@@ -85,7 +78,7 @@ class BytePairCodec:
 
             return F.transform("docs", encoded)
 
-        word_ids = F.concat(ids_of_words("words", self.ranks), "known")
+        word_ids = F.concat(ids_of_words("words", self.ranks, self.long_word_bytes), "known")
         # Outside the lambdas, flattening is compiled and needs no object for each id.
         by_word = blocks.select(F.inline(let(word_ids, encode_docs)))
         return by_word.withColumn("ids", F.flatten("ids"))
@@ -129,20 +122,7 @@ class BytePairCodec:
         for batch in batches:
             for block in byte_slices(batch["text"], self.block_bytes):
                 doc_ids, texts = batch[block].columns
-                yield _block_row(doc_ids, *self._cut_long_words(*split_words(texts)), common)
-
-    def _cut_long_words(self, numbers: pa.ListArray, words: pa.Array) -> tuple:
-        """Let the tokens of each long word stand in for it, as words of their own."""
-        is_long = pc.binary_length(words).to_numpy() > self.long_word_bytes
-        if not is_long.any():
-            return numbers, words
-        kept = pa.ListArray.from_arrays(np.arange(len(words) + 1, dtype=np.int32), words)
-        cut = [tokens_of_long_word(word.as_py(), self.ranks) for word in words.filter(is_long)]
-        choice = np.where(is_long, len(words) + np.cumsum(is_long) - 1, np.arange(len(words)))
-        pieces = pa.concat_arrays([kept, pa.array(cut, kept.type)]).take(choice)
-        distinct = pieces.values.dictionary_encode()
-        renumbered = pa.ListArray.from_arrays(pieces.offsets, distinct.indices)
-        return substitute(numbers, renumbered), distinct.dictionary
+                yield _block_row(doc_ids, *split_words(texts), common)
 
 
 def _block_row(

@@ -2,12 +2,17 @@
 
 A word starts as its single bytes. Each step of the fold joins the leftmost two neighbouring parts
 whose bytes together have the best rank, until no two have any.
+
+That is quadratic in the word's length, so a long word is folded window by window. Tokens are the
+word's encoding exactly if every two neighbours are the encoding of their own bytes. Each window
+therefore starts with the last token taken from the one before, and must arrive at it again. If it
+does not, the word is begun anew with windows twice as wide.
 """
 
-import heapq
 import json
 from base64 import b64encode
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
 from zlib import crc32
 
 from pyspark.sql import Column
@@ -16,19 +21,30 @@ from pyspark.sql import functions as F
 from courtform.llm.columns import let
 
 Ranks = Mapping[bytes, int]
+RankOf = Callable[[Column], Column]
 
 # Spark searches a map from its start, so the rank map is an array of tiny maps, chosen by hash.
 RANK_BUCKETS = 1 << 15
 
-# A part of a word is one integer: the rank of its merger with the next part, above its first byte's
-# place. The smallest part is then the leftmost of those with the best rank.
-PLACE_BITS = 9
-NO_RANK = 2 ** (31 - PLACE_BITS) - 1
-MAX_FOLDED_BYTES = 2**PLACE_BITS - 2
+MAX_DOUBLINGS = 32
+
+
+class _Packing(NamedTuple):
+    """A part of a word as one integer: the rank of its merger with the next part, above its first
+    byte's place. The smallest part is then the leftmost of those with the best rank."""
+
+    number: str
+    place_bits: int
+
 
+NARROW, WIDE = _Packing("int", 9), _Packing("long", 31)
+NO_RANK = 2 ** (31 - NARROW.place_bits) - 1
+MAX_SHORT_BYTES = 2**NARROW.place_bits - 2
 
-def ids_of_words(words: Column | str, ranks: Ranks) -> Column:
-    """The ids of each binary word in an array. None may be longer than ``MAX_FOLDED_BYTES``."""
+
+def ids_of_words(words: Column | str, ranks: Ranks, short_bytes: int = MAX_SHORT_BYTES) -> Column:
+    """The ids of each binary word in an array. Beyond ``short_bytes``, windows are folded."""
+    window = max(short_bytes, 4 * max(map(len, ranks)))
     buckets = [[] for _ in range(RANK_BUCKETS)]
     for token, rank in ranks.items():
         buckets[crc32(token) % RANK_BUCKETS].append({"k": _base64(token), "v": rank})
@@ -39,7 +55,15 @@ def ids_of_words(words: Column | str, ranks: Ranks) -> Column:
             bucket = F.crc32(piece).bitwiseAND(RANK_BUCKETS - 1).cast("int")
             return F.get(rank_map, bucket)[piece]
 
-        return F.transform(words, lambda word: _fold(word, rank))
+        def encode(word: Column) -> Column:
+            whole = let(_bounds(word, rank, NARROW), lambda bounds: _ids(word, bounds, rank))
+            return (
+                F.when(rank(word).isNotNull(), F.array(rank(word)))
+                .when(F.octet_length(word) <= short_bytes, whole)
+                .otherwise(_by_windows(word, rank, window))
+            )
+
+        return F.transform(words, encode)
 
     return let(F.transform(entries, lambda bucket: F.map_from_entries(bucket)), encode_all)
 
@@ -56,51 +80,26 @@ def bytes_of_ids(ids: Column | str, ranks: Ranks) -> Column:
     return F.array_join(found, "").cast("binary")
 
 
-def tokens_of_long_word(word: bytes, ranks: Ranks) -> list[bytes]:
-    """The tokens of a word, by the same merges as the fold but in time n log n."""
-    if word in ranks:
-        return [word]
-    size = len(word)
-    ends, previous = list(range(1, size + 1)), list(range(-1, size))
-    pairs = []
-
-    def offer(start: int) -> None:
-        if start >= 0 and ends[start] < size:
-            end = ends[ends[start]]
-            if (rank := ranks.get(word[start:end])) is not None:
-                heapq.heappush(pairs, (rank, start, end))
-
-    for start in range(size):
-        offer(start)
-    while pairs:
-        _, start, end = heapq.heappop(pairs)
-        middle = ends[start]
-        if 0 < middle < size and ends[middle] == end:
-            ends[start], ends[middle], previous[end] = end, 0, start
-            offer(start)
-            offer(previous[start])
-    return [word[start:end] for start, end in enumerate(ends) if end]
-
-
-def _fold(word: Column, rank: Callable[[Column], Column]) -> Column:
-    """The ids of a word: its own if it is a token, else those left when no merge applies."""
-    size, unmergeable = F.octet_length(word), NO_RANK << PLACE_BITS
+def _bounds(word: Column, rank: RankOf, packing: _Packing) -> Column:
+    """Where each of a word's tokens starts, from 1, and where the last one ends."""
+    size, unmergeable = F.octet_length(word), NO_RANK << packing.place_bits
 
     def part(start: Column, with_next: Column) -> Column:
-        return F.coalesce(F.shiftleft(rank(with_next), PLACE_BITS), F.lit(unmergeable)) + start
+        ranked = F.shiftleft(rank(with_next).cast(packing.number), packing.place_bits)
+        return F.coalesce(ranked, F.lit(unmergeable)) + start
 
-    def start_of(parts: Column, index: Column) -> Column:
-        return F.get(parts, index).bitwiseAND(2**PLACE_BITS - 1)
+    def place(packed: Column) -> Column:
+        return packed.bitwiseAND(2**packing.place_bits - 1).cast("int")
 
     def spanned(parts: Column, first: Column, stop: Column) -> Column:
-        start = start_of(parts, first)
-        return F.substring(word, start, start_of(parts, stop) - start)
+        start = place(F.get(parts, first))
+        return F.substring(word, start, place(F.get(parts, stop)) - start)
 
     def merge_after(parts: Column, before: Column) -> Column:
         """Join the two parts after the one at ``before``, and rank the two new pairs."""
-        starts = F.array(start_of(parts, before), start_of(parts, before + 1))
+        starts = F.array(place(F.get(parts, before)), place(F.get(parts, before + 1)))
         pairs = F.array(spanned(parts, before, before + 3), spanned(parts, before + 1, before + 4))
-        head, tail = F.slice(parts, 1, before), F.slice(parts, before + 4, MAX_FOLDED_BYTES)
+        head, tail = F.slice(parts, 1, before), F.slice(parts, before + 4, size)
         return F.concat(head, F.zip_with(starts, pairs, part), tail)
 
     def merge_best(parts: Column, _: Column) -> Column:
@@ -109,17 +108,55 @@ def _fold(word: Column, rank: Callable[[Column], Column]) -> Column:
         merged = let(before, lambda index: merge_after(parts, index))
         return F.when(best < unmergeable, merged).otherwise(parts)
 
-    def ids_of(parts: Column) -> Column:
-        inner = F.sequence(F.lit(1), F.size(parts) - 2)
-        return F.transform(F.transform(inner, lambda at: spanned(parts, at, at + 1)), rank)
+    def starts(parts: Column) -> Column:
+        return F.transform(F.slice(parts, 2, size + 1), place)
 
     # An empty part at either end, which never merges, gives every real part two neighbours.
     edge = size + (unmergeable + 1)
     places = F.sequence(F.lit(1), size - 1)
     paired = F.transform(places, lambda start: part(start, F.substring(word, start, 2)))
     single_bytes = F.concat(F.array(edge), paired, F.array(size + unmergeable, edge))
-    folded = F.aggregate(places, single_bytes, merge_best, ids_of)
-    return F.when(rank(word).isNull(), folded).otherwise(F.array(rank(word)))
+    return F.aggregate(places, single_bytes, merge_best, starts)
+
+
+def _ids(word: Column, bounds: Column, rank: RankOf, count: Column | None = None) -> Column:
+    """The ids of all tokens between the bounds, or of the first ``count``."""
+    starts = F.slice(bounds, 1, F.size(bounds) - 1 if count is None else count)
+    tokens = F.transform(starts, lambda start, at: F.substring(word, start, bounds[at + 1] - start))
+    return F.transform(tokens, rank)
+
+
+def _by_windows(word: Column, rank: RankOf, first_width: int) -> Column:
+    """The ids of a long word. No token fills more than a quarter of a window."""
+    size, no_ids = F.octet_length(word), F.array().cast("array<array<int>>")
+
+    def state(start: Column, width: Column, expected: Column, ids: Column) -> Column:
+        """The next window, the end of the token that it should begin with, and the ids before."""
+        fields = {"start": start, "width": width, "expected": expected, "ids": ids}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    def beginning(width: Column) -> Column:
+        return state(F.lit(1), width, F.lit(None).cast("int"), no_ids)
+
+    def step(now: Column, _: Column) -> Column:
+        start, width = now["start"], now["width"]
+
+        def advance(window: Column, bounds: Column) -> Column:
+            in_first_half = F.size(F.filter(bounds, lambda bound: 2 * bound <= width))
+            count = F.when(start + width > size, F.size(bounds)).otherwise(in_first_half) - 1
+            ids = F.array_append(now["ids"], _ids(window, bounds, rank, count))
+            taken = bounds[count] - 1
+            onwards = state(start + taken, width, F.get(bounds, count + 1) - taken, ids)
+            return F.when(bounds[1] != now["expected"], beginning(2 * width)).otherwise(onwards)
+
+        def fold(window: Column) -> Column:
+            return let(_bounds(window, rank, WIDE), lambda bounds: advance(window, bounds))
+
+        return F.when(start > size, now).otherwise(let(F.substring(word, start, width), fold))
+
+    # A step advances by a quarter window or more, and each new beginning needs half as many.
+    steps = F.sequence(F.lit(0), F.ceil(size / first_width * 8) + 2 * MAX_DOUBLINGS)
+    return F.aggregate(steps, beginning(F.lit(first_width)), step, lambda end: F.flatten(end["ids"]))
 
 
 def _base64(token: bytes) -> str:

@@ -74,9 +74,10 @@ def tangled() -> BytePairCodec:
         {"block_bytes": 500, "max_broadcast_bytes": 80},
     ],
 )
-def test_the_fold_and_the_heap_follow_any_ranks(spark, tangled, changes):
+def test_whole_words_and_windows_follow_any_ranks(spark, tangled, changes):
     draws = random.Random(5)
     texts = ["".join(draws.choices("abc", k=draws.randint(1, 30))) for _ in range(300)]
+    texts += ["".join(draws.choices("abc", k=600)) for _ in range(5)]
     texts += [token.decode() for token in tangled.ranks if len(token) > 1]
     codec = replace(tangled, **changes)
     rows = by_id(codec.encode(as_docs(spark, texts)).withColumn("back", codec.decode("ids")))
@@ -84,6 +85,16 @@ def test_the_fold_and_the_heap_follow_any_ranks(spark, tangled, changes):
     assert [row["back"].decode() for row in rows] == texts
 
 
+def test_windows_widen_when_a_merge_at_the_end_decides_the_first_token(spark):
+    # Made-up ranks: each pair of letters outranks the one before it.
+    pairs = [string.ascii_letters[at : at + 2].encode() for at in reversed(range(51))]
+    tokens = [*(bytes([value]) for value in range(256)), *pairs]
+    codec = BytePairCodec({token: rank for rank, token in enumerate(tokens)}, long_word_bytes=4)
+    texts = [string.ascii_letters[:length] for length in range(1, 53)]
+    rows = by_id(codec.encode(as_docs(spark, texts)))
+    assert [row["ids"] for row in rows] == library_ids(codec, texts)
+
+
 def test_stretches_of_known_words_end_at_new_words_and_between_texts(spark, tangled):
     texts = [*ODD_TEXTS, *map(prose, range(30)), prose(1), "", None, prose(1), *ODD_TEXTS]
     codec = replace(tangled, block_bytes=3_000)
