@@ -4,22 +4,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtform.sources.files import file_size
-
-# A file of this size is worth several tasks, yet usually one row group, which only one can read.
-UNSPLIT_FILE_BYTES = range(4 << 20, 256 << 20)
+PARTITIONS_SETTING = "spark.courtform.corpusPartitions"
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, a file or a folder on any file system.
 
-    A table that is one file of modest size is spread over all cores.
+    One row group can only be read by one task. For documents that come in too few of them, set
+    ``spark.courtform.corpusPartitions`` to the number of partitions to spread them over.
     """
-    path = f"{str(data_dir).rstrip('/')}/{name}.parquet"
-    rows = spark.read.parquet(path)
-    if file_size(spark, path) in UNSPLIT_FILE_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism)
-    return rows
+    rows = spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
+    partitions = spark.conf.get(PARTITIONS_SETTING, None)
+    return rows.repartition(int(partitions)) if partitions and name == "documents" else rows
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

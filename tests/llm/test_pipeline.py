@@ -84,10 +84,17 @@ def test_every_row_gets_a_result_whatever_its_id(spark, tmp_path, query):
     assert not any(None in row[1:] for row in rows if row.doc_id)
 
 
-def test_one_file_of_modest_size_is_spread_over_all_cores(spark, small_dir, monkeypatch):
+def test_documents_are_spread_only_on_request(spark, small_dir, configured):
     def partitions() -> int:
         return tables.corpus_table(spark, small_dir, "documents").rdd.getNumPartitions()
 
     assert partitions() == 1
-    monkeypatch.setattr(tables, "UNSPLIT_FILE_BYTES", range(1, 1 << 30))
-    assert partitions() == spark.sparkContext.defaultParallelism
+    with configured({tables.PARTITIONS_SETTING: 5}):
+        assert partitions() == 5
+
+
+def test_the_pipeline_takes_null_ids_and_empty_texts(spark, tmp_path):
+    table = documents([prose(1), prose(2), prose(2), "", "", prose(3)], [None, None, None, 4, None, 6])
+    folder = write_tables(tmp_path, documents=table, labels=LABELS.empty_table())
+    firsts = corpus_pipeline.run(spark, folder).where("start = 0").collect()
+    assert Counter(row.doc_id for row in firsts) == {None: 2, 6: 1}
