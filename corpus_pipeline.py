@@ -37,7 +37,11 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies and near copies."""
+    """Keep the document with the smallest id of each group of copies and near copies.
+
+    Of rows that share that id, one stays. A null id stays only in a group without any other id.
+    Null and empty texts are copies of each other.
+    """
     return SimHash(shingle_words=3, max_distance=3).deduplicate(docs)
 
 
@@ -47,7 +51,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of sequences of 1,024 tokens, with their ids and the CRC-32 of those."""
+    """The pieces of sequences of 1,024 tokens, with their ids and the CRC-32 of those.
+
+    Every row is packed, whether its id is null or repeats. A null or empty text is one end token.
+    """
     pieces = Packer(max_tokens=1024).pack(docs, tokenizer_file("byte_bpe_50k.json"))
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 

@@ -2,14 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_JOBS = 8
 REPEATED_NAMES_SETTING = "spark.sql.variant.allowDuplicateKeys"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(settings: dict | None = None) -> SparkSession:
@@ -92,6 +94,17 @@ def snapshot(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def release_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of the queries inside as each ends, and not at leisure."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Call ``action`` on each item, letting Spark overlap the independent jobs they start."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
