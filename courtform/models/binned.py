@@ -1,23 +1,29 @@
-"""The training table of the boosted models: one byte per input and one residual per model."""
+"""The training table of the boosted models: one byte per input and one residual per model.
 
+A fit passes over this table thousands of times. It is therefore an RDD with one packed block per
+partition, on which a pass needs no planning and no conversion of rows.
+"""
+
+import heapq
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from courtform.functions.arrays import to_arrays, to_matrix
+from courtform.functions.arrays import to_matrix
 from courtform.functions.columns import number_list
+from courtform.models.growth import ROOT, GrowingTree, NodeRows, grow_subtree
 from courtform.models.histograms import Chunk, Grid
-from courtform.models.trees import GrowingTree, Split, leaves_of, outputs
-from courtform.session import checkpoint
-
-SCHEMA = "held_out boolean, bins binary, residuals array<double>"
-SUMS = "model long, node long, sums binary"
+from courtform.models.settings import BoostSettings
+from courtform.models.trees import Split, outputs
+from courtform.session import shared_folder
 
 # The sketch's rank error is at most one over this.
 SKETCH_ACCURACY = 1_000
@@ -25,11 +31,18 @@ SKETCH_ACCURACY = 1_000
 # The sketch is read at this many points per bin, so that the rare values of a flag get a bin too.
 POINTS_PER_BIN = 16
 
-MAX_PARTITION_ROWS = 1_000_000
-TREES_PER_CHECKPOINT = 25
+MIN_PARTITIONS, MIN_PARTITION_ROWS = 3, 1_000
+TREES_PER_CHECKPOINT = 8
+
+# A task measures at most this many bytes of histograms in a pass, and adds up those of so many others.
+HISTOGRAM_BYTES = 32 << 20
+FAN_IN = 8
 
-# In place of a node's number, this marks a model's squared errors.
-ERRORS = -1
+# In place of a node, this marks a model's squared errors.
+ERRORS = 0
+
+# A model's number and the path of a node of its tree.
+Node = tuple[int, int]
 
 
 def bin_edges(train: DataFrame, width: int, n_bins: int) -> np.ndarray:
@@ -49,9 +62,9 @@ def bin_edges(train: DataFrame, width: int, n_bins: int) -> np.ndarray:
     return edges
 
 
-def to_bins(examples: DataFrame, edges: np.ndarray, base: float, n_models: int) -> DataFrame:
-    """The examples with each input as the number of its bin, and their residuals from ``base``."""
-    width = len(edges)
+def to_bins(examples: DataFrame, edges: np.ndarray) -> DataFrame:
+    """The examples with their ``inputs`` as ``bins``: a byte each, the number of its bin."""
+    width, others = len(edges), examples.drop("inputs").schema.toNullable()
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -61,114 +74,142 @@ def to_bins(examples: DataFrame, edges: np.ndarray, base: float, n_models: int)
                 # Missing values are NaN here, which sorts after the last edge.
                 bins[:, position] = np.searchsorted(ends, values[:, position])
             rows = pa.Array.from_buffers(pa.binary(width), len(batch), [None, pa.py_buffer(bins)])
-            residuals = np.tile(batch["label"].to_numpy() - base, (n_models, 1))
-            yield _as_batch(batch["held_out"], rows.cast(pa.binary()), residuals)
-
-    return examples.select("held_out", "inputs", "label").mapInArrow(convert, SCHEMA)
-
+            yield batch.drop_columns("inputs").append_column("bins", rows.cast(pa.binary()))
 
-def as_chunk(batch: pa.RecordBatch, grid: Grid) -> Chunk:
-    """A batch of the rows that :func:`to_bins` makes, with residuals that may be changed."""
-    rows, width = batch["bins"].cast(pa.binary(grid.width)), grid.width
-    bins = np.frombuffer(rows.buffers()[1], np.uint8, len(rows) * width, rows.offset * width)
-    residuals = batch["residuals"].flatten().to_numpy().reshape(len(rows), -1).T.copy()
-    held_out = batch["held_out"].to_numpy(zero_copy_only=False)
-    return Chunk(bins.reshape(-1, width), residuals, held_out, grid)
+    return examples.mapInArrow(convert, others.add("bins", "binary"))
 
 
 class BinnedExamples:
     """Binned rows, cached for many passes. Use it as a context manager, which releases the cache.
 
-    Passes take the latest trees off the residuals as they go. After every few trees the residuals
-    are checkpointed, which keeps that cheap and lets a lost executor's share be read again.
+    ``rows`` has ``bins``, ``levels``, ``residual`` and ``held_out``. No partition gets more than
+    about ``task_rows`` of them. Passes take the latest trees off the residuals as they go. After
+    every few trees the residuals are checkpointed, which keeps that cheap and lets a lost
+    executor's share be read again.
     """
 
-    def __init__(self, rows: DataFrame, n_rows: int, grid: Grid):
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        n_partitions = max(cores, math.ceil(n_rows / MAX_PARTITION_ROWS))
-        self.grid, self._latest = grid, defaultdict(list)
-        self._rows = checkpoint(rows.coalesce(n_partitions)).persist()
+    def __init__(self, rows: DataFrame, n_rows: int, grid: Grid, n_models: int, task_rows: int):
+        shared_folder(rows.sparkSession)
+        self.grid, self._task_rows = grid, task_rows
+        self._cores = rows.sparkSession.sparkContext.defaultParallelism
+        busy = min(self._cores, n_rows // MIN_PARTITION_ROWS)
+        n_partitions = max(MIN_PARTITIONS, busy, math.ceil(n_rows / task_rows))
+        self._merge_levels = math.ceil(math.log2(n_partitions) / math.log2(FAN_IN))
+        spread = rows.select("bins", "levels", "residual", "held_out").repartition(n_partitions)
+        self._keep(spread.rdd.mapPartitions(partial(_packed, n_models)))
 
     def __enter__(self) -> "BinnedExamples":
         return self
 
     def __exit__(self, *_) -> None:
-        self._rows.unpersist()
-
-    def measure(self, trees: Mapping[int, GrowingTree]) -> dict[int, tuple[np.ndarray, list]]:
-        """By model, the squared errors so far and the best split of each of its tree's open leaves.
-
-        Histograms are added up within tasks and then by leaf on the executors, where the split is
-        chosen. Only the winners are collected.
-        """
-        grid = self.grid
-
-        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = 0
-            for batch in batches:
-                model, node = batch["model"][0].as_py(), batch["node"][0].as_py()
-                total += sum(np.frombuffer(sums.as_buffer()) for sums in batch["sums"])
-            if node != ERRORS:
-                total = grid.best_split(total.reshape(grid.shape), trees[model].settings)
-            yield _sums_batch(model, node, total)
-
-        sums = self._rows.mapInArrow(partial(_add_up, grid, trees, self._latest), SUMS)
-        chosen = sums.groupBy("model", "node").applyInArrow(choose, SUMS).collect()
-        found = {(model, node): np.frombuffer(values) for model, node, values in chosen}
-        return {
-            model: (found[model, ERRORS], [Split(*found[model, leaf]) for leaf in tree.open_leaves])
-            for model, tree in trees.items()
-        }
-
-    def subtract(self, model: int, nodes: np.ndarray) -> None:
-        """Take what a finished tree predicts off its model's residuals."""
-        grid, latest, before = self.grid, self._latest, self._rows
-        latest[model].append(nodes)
-        if len(latest[model]) < TREES_PER_CHECKPOINT:
-            return
-
-        def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                residuals = _current(batch, grid, latest).residuals
-                yield _as_batch(batch["held_out"], batch["bins"], residuals)
-
-        self._rows = checkpoint(before.mapInArrow(update, SCHEMA)).persist()
-        self._latest = defaultdict(list)
-        before.unpersist()
-
-
-def _current(batch: pa.RecordBatch, grid: Grid, latest: Mapping[int, Sequence]) -> Chunk:
-    chunk = as_chunk(batch, grid)
-    for model, trees in latest.items():
-        for nodes in trees:
-            chunk.residuals[model] -= outputs(nodes, chunk.bins, grid.missing)
+        self._blocks.unpersist()
+
+    def grow(self, trees: Mapping[int, GrowingTree]) -> None:
+        """Grow some models' trees to their full depth. All models share every pass."""
+        per_pass = max(1, HISTOGRAM_BYTES // (8 * math.prod(self.grid.shape)))
+        while wanted := [(model, node) for model, tree in trees.items() for node in tree.wanted]:
+            for some in batched(wanted, per_pass):
+                self._measure(trees, some)
+        if any(tree.subtrees for tree in trees.values()):
+            self._finish_subtrees(trees)
+
+    def split_roots(self, trees: Mapping[int, GrowingTree]) -> dict[int, np.ndarray]:
+        """Start new trees. The same pass gives each model's squared errors before its new tree."""
+        sums = self._measure(trees, [(model, ROOT) for model in trees])
+        return {model: sums[model, ERRORS] for model in trees}
+
+    def subtract(self, trees: Mapping[int, np.ndarray]) -> None:
+        """Take what finished trees predict off their models' residuals."""
+        self._latest.append(trees)
+        if len(self._latest) == TREES_PER_CHECKPOINT:
+            before = self._blocks
+            self._keep(self._chunks().map(_as_block))
+            before.unpersist()
+
+    def _keep(self, blocks: RDD) -> None:
+        self._blocks, self._latest = blocks.persist(StorageLevel.MEMORY_AND_DISK), []
+        blocks.checkpoint()
+        blocks.count()
+
+    def _chunks(self) -> RDD:
+        return self._blocks.map(partial(_current, self.grid, list(self._latest)))
+
+    def _measure(self, trees: Mapping[int, GrowingTree], wanted: Sequence[Node]) -> dict:
+        """Add up the wanted histograms, within tasks and then in a tree of merges."""
+        splits = {model: trees[model].splits for model, _ in wanted}
+        by_task = self._chunks().map(partial(_histograms, splits, wanted))
+        sums = by_task.treeReduce(_added, self._merge_levels)
+        for model, node in wanted:
+            trees[model].take(node, sums[model, node])
+        return sums
+
+    def _finish_subtrees(self, trees: Mapping[int, GrowingTree]) -> None:
+        """Shuffle each small node's rows to a task that grows all below it (Panda et al., 2009)."""
+        sizes = {(at, node): n for at, tree in trees.items() for node, n in tree.subtrees.items()}
+        n_tasks = max(min(self._cores, len(sizes)), math.ceil(sum(sizes.values()) / self._task_rows))
+        task_of = _dealt(sizes, n_tasks)
+        splits = {model: tree.splits for model, tree in trees.items()}
+        settings = {model: tree.settings for model, tree in trees.items()}
+
+        pieces = self._chunks().flatMap(partial(_pieces, splits, list(sizes)))
+        gathered = pieces.partitionBy(n_tasks, lambda node: task_of[node])
+        grown = gathered.mapPartitions(partial(_subtrees, self.grid, settings))
+        for model, node, split in grown.collect():
+            trees[model].splits[node] = Split(*split)
+        grown.cleanShuffleDependencies()
+
+
+def _dealt(sizes: Mapping[Node, float], n_tasks: int) -> dict[Node, int]:
+    """A task for each node: the largest first, each to the task with the fewest rows so far."""
+    loads, task_of = [(0, task) for task in range(n_tasks)], {}
+    for node in sorted(sizes, key=sizes.get, reverse=True):
+        load, task_of[node] = loads[0]
+        heapq.heapreplace(loads, (load + sizes[node], task_of[node]))
+    return task_of
+
+
+def _packed(n_models: int, rows: Iterable[Row]) -> Iterator[tuple]:
+    if columns := list(zip(*rows)):
+        bins, levels, residuals, held_out = columns
+        matrix = np.frombuffer(b"".join(bins), np.uint8).reshape(len(bins), -1)
+        yield matrix, np.int32(levels), np.tile(residuals, (n_models, 1)), np.array(held_out)
+
+
+def _as_block(chunk: Chunk) -> tuple:
+    return chunk.bins, chunk.levels, chunk.residuals, chunk.held_out
+
+
+def _current(grid: Grid, latest: Sequence[Mapping[int, np.ndarray]], block: tuple) -> Chunk:
+    chunk = Chunk(*block, grid)
+    for trees in latest:
+        for model, nodes in trees.items():
+            chunk.residuals[model] -= outputs(nodes, chunk.inputs, grid.missing)
     return chunk
 
 
-def _add_up(
-    grid: Grid,
-    trees: Mapping[int, GrowingTree],
-    latest: Mapping[int, Sequence],
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    totals = defaultdict(float)
-    for batch in batches:
-        chunk = _current(batch, grid, latest)
-        for model, tree in trees.items():
-            totals[model, ERRORS] += chunk.squared_errors(model)
-            at = leaves_of(tree.nodes, chunk.bins, grid.missing)
-            rows = chunk.training_rows(at, len(tree.nodes))
-            for leaf in tree.open_leaves:
-                totals[model, leaf] += chunk.histogram(model, rows[leaf])
-    for (model, node), total in totals.items():
-        yield _sums_batch(model, node, total)
-
-
-def _sums_batch(model: int, node: int, values: Sequence) -> pa.RecordBatch:
-    sums = np.asarray(values, float).tobytes()
-    return pa.record_batch({"model": [model], "node": [node], "sums": [sums]})
-
-
-def _as_batch(held_out: pa.Array, bins: pa.Array, residuals: np.ndarray) -> pa.RecordBatch:
-    columns = [held_out, bins, to_arrays(residuals.T)]
-    return pa.record_batch(columns, ["held_out", "bins", "residuals"])
+def _histograms(splits: Mapping[int, dict], wanted: Sequence[Node], chunk: Chunk) -> dict:
+    rows = {model: NodeRows(chunk, own) for model, own in splits.items()}
+    errors = {(model, ERRORS): chunk.squared_errors(model) for model in splits}
+    return errors | {(at, node): chunk.histogram(at, rows[at][node]) for at, node in wanted}
+
+
+def _added(one: dict, other: dict) -> dict:
+    return {key: sums + other[key] for key, sums in one.items()}
+
+
+def _pieces(splits: Mapping[int, dict], wanted: Sequence[Node], chunk: Chunk) -> Iterator[tuple]:
+    rows = {model: NodeRows(chunk, own) for model, own in splits.items()}
+    for model, node in wanted:
+        if len(own := rows[model][node]):
+            yield (model, node), (chunk.bins[own], chunk.levels[own], chunk.residuals[model, own])
+
+
+def _subtrees(grid: Grid, settings: Mapping[int, BoostSettings], pieces: Iterable) -> Iterator:
+    by_node = defaultdict(list)
+    for node, piece in pieces:
+        by_node[node].append(piece)
+    for (model, root), own in by_node.items():
+        bins, levels, residuals = map(np.concatenate, zip(*own))
+        chunk = Chunk(bins, levels, residuals[None], np.zeros(len(bins), bool), grid)
+        for node, split in grow_subtree(chunk, root, settings[model]).items():
+            yield model, node, tuple(split)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from courtform.functions.arrays import to_arrays, to_matrix
 from courtform.models.settings import BoostSettings
-from courtform.models.trees import NODE, descent, is_leaf, outputs
+from courtform.models.trees import NODE, WithIndicators, descent, is_leaf, outputs
 from courtform.operators.scaling import Scaler
 from courtform.sources.files import read_json, write_json
 from courtform.sources.parquet import small_table
@@ -26,7 +26,8 @@ class BoostedModel:
     ``max_rounds`` trees of ``max_depth`` levels, however much data it was fitted on.
 
     A model always takes raw inputs. If it was fitted on standardized ones, it keeps the ``means``
-    and ``deviations`` of those, which are its first inputs, and applies them itself.
+    and ``deviations`` of those, which are its first inputs, and applies them itself. After the
+    named inputs come ``n_indicators`` one-hot inputs, which rows state by their ``levels``.
     """
 
     settings: BoostSettings
@@ -39,6 +40,7 @@ class BoostedModel:
     heldout_rmse: list[float | None]
     means: list[float | None] = field(default_factory=list)
     deviations: list[float] = field(default_factory=list)
+    n_indicators: int = 0
 
     @property
     def best_round(self) -> int:
@@ -107,20 +109,29 @@ class BoostedModel:
         return cls(**document | {"settings": BoostSettings(**document["settings"]), "trees": trees})
 
 
+def set_levels(n_indicators: int) -> Column:
+    """A row's ``levels`` with -1 for null. Without indicators, no such column is needed."""
+    if not n_indicators:
+        return F.array().cast("array<int>")
+    return F.transform("levels", lambda level: F.coalesce(level, F.lit(-1)).cast("int"))
+
+
 def predictions(*models: BoostedModel) -> Column:
     """An array with each model's prediction from ``inputs``, which go to Python only once."""
     _check_same_inputs(models)
 
     @F.arrow_udf("array<double>")
-    def predict(inputs: pa.Array) -> pa.Array:
+    def predict(inputs: pa.Array, levels: pa.Array) -> pa.Array:
         totals = np.empty((len(models), len(inputs)))
         for total, model in zip(totals, models):
             rows, total[:] = model.as_seen(inputs), model.base
+            if model.n_indicators:
+                rows = WithIndicators(rows, levels.flatten().to_numpy().reshape(len(rows), -1))
             for nodes in model.trees:
                 total += outputs(nodes, rows, np.inf)
         return to_arrays(totals.T)
 
-    return predict("inputs")
+    return predict("inputs", set_levels(models[0].n_indicators))
 
 
 def prediction(*models: BoostedModel) -> Column:
@@ -136,6 +147,8 @@ def contributions(*models: BoostedModel) -> Column:
     step tested. The shares therefore add up exactly.
     """
     _check_same_inputs(models)
+    if models[0].n_indicators:
+        raise ValueError("contributions need models whose inputs all have names")
 
     @F.arrow_udf("array<double>")
     def explain(inputs: pa.Array) -> pa.Array:
@@ -152,5 +165,5 @@ def contributions(*models: BoostedModel) -> Column:
 
 
 def _check_same_inputs(models: Sequence[BoostedModel]) -> None:
-    if any(model.input_names != models[0].input_names for model in models):
+    if len({(*model.input_names, model.n_indicators) for model in models}) > 1:
         raise ValueError("models that are applied together must have the same inputs")

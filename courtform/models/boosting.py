@@ -2,47 +2,63 @@
 
 MLlib's boosting has no leaf penalty and no patience, and rejects missing inputs. Here every tree is
 fitted to the current residuals of all training rows, chooses among all inputs, and is added at the
-learning rate. Spark finds the bin edges and reduces each input to one byte; then the work is spread
-in one of two ways, which give the same trees:
+learning rate.
 
-- By rows. Each level of a tree takes one pass, which all models share and which also measures their
-  errors. Executors add up the histograms and choose the splits.
-- By model, when the binned rows are within ``spark.courtform.boostTaskBytes``. Thousands of passes
-  would then cost far more to schedule than to compute, so each model gets a task and a copy.
+Spark finds the bin edges and reduces each input to one byte. The rows stay partitioned, and each
+level of a tree takes one pass that adds up their histograms. Far down a deep tree the histograms
+outweigh the rows that they describe, so a node that is within ``spark.courtform.boostTaskBytes``
+and holds at most half of the rows is shuffled to a task, which grows the subtree below it. Trees are
+the same wherever that happens.
 """
 
 import math
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtform.errors import NoTrainingRows
-from courtform.models.binned import BinnedExamples, as_chunk, bin_edges, to_bins
-from courtform.models.boosted_model import BoostedModel
-from courtform.models.histograms import Chunk, Grid
+from courtform.models.binned import BinnedExamples, bin_edges, to_bins
+from courtform.models.boosted_model import BoostedModel, set_levels
+from courtform.models.growth import GrowingTree
+from courtform.models.histograms import Grid
 from courtform.models.settings import BoostSettings
-from courtform.models.trees import NODE, GrowingTree, step_down, with_real_thresholds
+from courtform.models.trees import with_real_thresholds
 
 TASK_BYTES_SETTING = "spark.courtform.boostTaskBytes"
-DEFAULT_TASK_BYTES = 128 << 20
+DEFAULT_TASK_BYTES = 64 << 20
+MAX_SUBTREE_SHARE = 0.5
+
+# Up to this depth, a pass for every level costs less than shuffling the rows.
+SHALLOW_DEPTH = 4
+
+# What a row takes in a task beside its bins and residuals.
+ROW_OVERHEAD_BYTES = 64
 
 
 def fit_boosted(
-    examples: DataFrame, input_names: Sequence[str], settings: Sequence[BoostSettings]
+    examples: DataFrame,
+    input_names: Sequence[str],
+    settings: Sequence[BoostSettings],
+    n_indicators: int = 0,
 ) -> list[BoostedModel]:
     """Fit one model per settings, all on the same bins.
 
     ``examples`` has an array of ``inputs``, which may hold nulls, a ``label`` and a ``held_out``
     flag. Held-out rows only measure the error. The table is read three times, so checkpoint it if
     it is costly to compute.
+
+    One-hot inputs need no place each: with ``n_indicators`` of them, an array ``levels`` of fixed
+    length holds the numbers of those that are 1 in a row, or nulls.
     """
     if len({each.n_bins for each in settings}) != 1:
         raise ValueError("models that are fitted together need the same number of bins")
     examples = examples.select(
-        "held_out", F.col("inputs").cast("array<float>"), F.col("label").cast("double")
+        "held_out",
+        F.col("inputs").cast("array<float>"),
+        set_levels(n_indicators).alias("levels"),
+        F.col("label").cast("double"),
     )
     statistics = F.count("*"), F.avg("label"), F.var_pop("label"), F.max("label") - F.min("label")
     by_split = examples.groupBy("held_out").agg(*statistics).collect()
@@ -53,16 +69,15 @@ def fit_boosted(
     base = float(means[0])
     fits = [_Fit(each, sizes, sizes * (variances + (means - base) ** 2)) for each in settings]
 
-    grid = Grid.for_labels(len(input_names), settings[0].n_bins, ranges[0])
+    grid = Grid.for_labels(len(input_names), settings[0].n_bins, ranges[0], n_indicators)
     edges = bin_edges(examples.where("NOT held_out"), grid.width, grid.n_bins)
-    rows = to_bins(examples, edges, base, len(fits))
+    rows = to_bins(examples, edges).withColumn("residual", F.col("label") - base)
     task_bytes = int(rows.sparkSession.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
-    if sizes.sum() * (grid.width + 8 * len(fits)) <= task_bytes:
-        _fit_by_model(rows, grid, fits)
-    else:
-        with BinnedExamples(rows, sizes.sum(), grid) as table:
-            _fit_by_rows(table, fits)
-    return [fit.model(list(input_names), base, edges) for fit in fits]
+    task_rows = math.ceil(task_bytes / (grid.width + 8 * len(fits) + ROW_OVERHEAD_BYTES))
+    is_deep = max(each.max_depth for each in settings) > SHALLOW_DEPTH
+    with BinnedExamples(rows, int(sizes.sum()), grid, len(fits), task_rows) as table:
+        _boost(table, fits, min(task_rows, MAX_SUBTREE_SHARE * sizes[0]) if is_deep else 0)
+    return [fit.model(list(input_names), n_indicators, base, edges) for fit in fits]
 
 
 class _Fit:
@@ -85,11 +100,14 @@ class _Fit:
         if not self.stops_early or self._rmse(-1, 1) < self._rmse(self.best_round, 1):
             self.best_round = len(self.trees)
 
-    def model(self, input_names: list[str], base: float, edges: np.ndarray) -> BoostedModel:
+    def model(
+        self, input_names: list[str], n_indicators: int, base: float, edges: np.ndarray
+    ) -> BoostedModel:
         steps = range(len(self.squared_errors))
         return BoostedModel(
             settings=self.settings,
             input_names=input_names,
+            n_indicators=n_indicators,
             base=base,
             trees=[with_real_thresholds(nodes, edges) for nodes in self.trees[: self.best_round]],
             n_train=int(self.sizes[0]),
@@ -103,58 +121,15 @@ class _Fit:
         return math.sqrt(self.squared_errors[step][split] / size) if size else None
 
 
-def _fit_by_rows(table: BinnedExamples, fits: Sequence[_Fit]) -> None:
-    """Give every model's tree a level per pass. The pass after a tree's last tells its errors."""
-    growing, finished = {model: GrowingTree(fit.settings) for model, fit in enumerate(fits)}, {}
-    while growing:
-        for model, (squared_errors, splits) in table.measure(growing).items():
-            fit, tree = fits[model], growing[model]
-            if model in finished:
-                fit.add(finished.pop(model), squared_errors)
-            if fit.is_over():
-                del growing[model]
-                continue
-            tree.grow(splits)
-            if not tree.open_leaves:
-                table.subtract(model, tree.nodes)
-                finished[model], growing[model] = tree.nodes, GrowingTree(fit.settings)
-
-
-def _fit_by_model(rows: DataFrame, grid: Grid, fits: Sequence[_Fit]) -> None:
-    def boost(table: pa.Table) -> pa.Table:
-        (batch,) = table.combine_chunks().to_batches()
-        model, chunk = batch["model"][0].as_py(), as_chunk(batch, grid)
-        fit, rounds = fits[model], []
-        while not fit.is_over():
-            nodes = _add_tree(chunk, model, fit.settings)
-            errors = chunk.squared_errors(model)
-            fit.add(nodes, errors)
-            rounds.append((model, len(rounds), nodes.tobytes(), errors))
-        return pa.table(list(map(list, zip(*rounds))), ["model", "step", "nodes", "errors"])
-
-    copies = rows.withColumn("model", F.explode(F.lit(list(range(len(fits))))))
-    by_model = copies.repartitionById(len(fits), "model").groupBy("model")
-    schema = "model long, step long, nodes binary, errors array<double>"
-    for model, _, nodes, errors in sorted(by_model.applyInArrow(boost, schema).collect()):
-        fits[model].add(np.frombuffer(nodes, NODE), errors)
-
-
-def _add_tree(chunk: Chunk, model: int, settings: BoostSettings) -> np.ndarray:
-    """Grow a tree on one chunk and take it off the model's residuals.
-
-    Of two siblings only the smaller is measured; the other is what remains of their parent.
-    """
-    tree, grid, at = GrowingTree(settings), chunk.grid, np.zeros(len(chunk.bins), np.intp)
-    histograms = {0: chunk.histogram(model, np.flatnonzero(~chunk.held_out))}
-    while parents := tree.open_leaves:
-        tree.grow([grid.best_split(histograms[leaf], settings) for leaf in parents])
-        at = step_down(tree.nodes, chunk.bins, grid.missing, at)
-        rows, still_open = chunk.training_rows(at, len(tree.nodes)), set(tree.open_leaves)
-        for parent, left in zip(parents, tree.nodes["left"][parents].tolist()):
-            whole = histograms.pop(parent)
-            if still_open & {left, left + 1}:
-                smaller, larger = sorted([left, left + 1], key=lambda node: len(rows[node]))
-                histograms[smaller] = chunk.histogram(model, rows[smaller])
-                histograms[larger] = np.subtract(whole, histograms[smaller], out=whole)
-    chunk.residuals[model] -= tree.nodes["value"][at]
-    return tree.nodes
+def _boost(table: BinnedExamples, fits: Sequence[_Fit], subtree_rows: float) -> None:
+    """Give every unfinished model a tree per round. A round's first pass tells the last's errors."""
+    finished = dict.fromkeys(range(len(fits)))
+    while finished:
+        trees = {at: GrowingTree(fits[at].settings, table.grid, subtree_rows) for at in finished}
+        for at, squared_errors in table.split_roots(trees).items():
+            if finished[at] is not None:
+                fits[at].add(finished[at], squared_errors)
+        trees = {at: tree for at, tree in trees.items() if not fits[at].is_over()}
+        table.grow(trees)
+        finished = {at: tree.nodes() for at, tree in trees.items()}
+        table.subtract(finished)

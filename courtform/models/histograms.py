@@ -12,7 +12,7 @@ from itertools import pairwise
 import numpy as np
 
 from courtform.models.settings import BoostSettings
-from courtform.models.trees import Split
+from courtform.models.trees import Split, WithIndicators
 
 # One addition tallies both a row and its residual: each row weighs ONE_ROW plus its units. Up to
 # PACKED_ROWS of them, the sum fits a long and its two parts cannot run together.
@@ -27,9 +27,14 @@ CACHED_ROWS = 32
 
 @dataclass(frozen=True)
 class Chunk:
-    """Some rows inside a task. ``bins`` has a column per input, ``residuals`` a line per model."""
+    """Some rows inside a task.
+
+    ``bins`` has a column per input, ``levels`` the numbers of each row's indicators that are set,
+    and ``residuals`` a line per model.
+    """
 
     bins: np.ndarray
+    levels: np.ndarray
     residuals: np.ndarray
     held_out: np.ndarray
     grid: "Grid"
@@ -38,11 +43,10 @@ class Chunk:
         """One model's sums over the training and over the held-out rows."""
         return np.bincount(self.held_out, self.residuals[model] ** 2, 2)
 
-    def training_rows(self, at: np.ndarray, n_nodes: int) -> list[np.ndarray]:
-        """The training rows in each node of a tree, given each row's node."""
-        at = np.where(self.held_out, n_nodes, at).astype(np.min_scalar_type(n_nodes))
-        in_order, ends = np.argsort(at, kind="stable"), np.bincount(at, minlength=n_nodes).cumsum()
-        return [in_order[start:end] for start, end in pairwise([0, *ends[:n_nodes].tolist()])]
+    @property
+    def inputs(self) -> np.ndarray | WithIndicators:
+        """The bins and indicators as trees see them."""
+        return WithIndicators(self.bins, self.levels) if self.grid.n_indicators else self.bins
 
     def histogram(self, model: int, rows: np.ndarray) -> np.ndarray:
         """The histogram of some ``rows``. Those of other rows can be added to it or taken off."""
@@ -55,6 +59,7 @@ class Chunk:
             packed = tally(some, weights)
             for below, own in pairwise(packed):
                 own += below
+            packed = np.concatenate([packed.ravel(), self._tally_indicators(some, weights)])
             counts = (packed + ONE_ROW // 2) >> ROW_BITS
             histogram[0] += counts
             histogram[1] += (packed - (counts << ROW_BITS)) * self.grid.unit
@@ -62,7 +67,8 @@ class Chunk:
 
     def _tally(self, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """The rows' total weight in each bin of each input."""
-        totals, width = np.zeros(self.grid.shape[1:], np.int64), self.grid.width
+        width = self.grid.width
+        totals = np.zeros((self.grid.n_bins + 1, width), np.int64)
         inputs = np.arange(width, dtype=np.min_scalar_type(totals.size))
         for start in range(0, len(rows), CACHED_ROWS):
             some = slice(start, start + CACHED_ROWS)
@@ -78,6 +84,13 @@ class Chunk:
             np.add.at(table, cells.take(rows), weights)
         return np.concatenate([joint[: self.grid.width // 2].sum(2), joint.sum(1)]).T.copy()
 
+    def _tally_indicators(self, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The total weight of the rows that have each indicator set."""
+        totals = np.zeros(self.grid.n_indicators + 1, np.int64)
+        for levels in self.levels.T:
+            np.add.at(totals, levels[rows], weights)
+        return totals[:-1]
+
     @cached_property
     def _pairs(self) -> np.ndarray:
         half, odd = divmod(self.grid.width, 2)
@@ -90,48 +103,65 @@ class Grid:
     """``width`` inputs of ``n_bins`` bins each, and the ``unit`` in which residuals are counted.
 
     A histogram holds row counts and residual sums, by bin and input. It is cumulative along the
-    bins, of which one more, the last, takes the missing values.
+    bins, of which one more, the last, takes the missing values. After them comes one count and sum
+    for each of ``n_indicators`` further inputs that are 0 or 1.
     """
 
     width: int
     n_bins: int
     unit: float
+    n_indicators: int = 0
 
     @classmethod
-    def for_labels(cls, width: int, n_bins: int, label_range: float) -> "Grid":
+    def for_labels(cls, width: int, n_bins: int, label_range: float, n_indicators: int) -> "Grid":
         """The finest grid that can count residuals of four times the labels' range."""
-        return cls(width, n_bins, 2.0 ** math.frexp(4 * label_range / MAX_UNITS)[1])
+        return cls(width, n_bins, 2.0 ** math.frexp(4 * label_range / MAX_UNITS)[1], n_indicators)
 
     @property
     def missing(self) -> int:
         return self.n_bins
 
     @property
-    def shape(self) -> tuple[int, int, int]:
-        return 2, self.n_bins + 1, self.width
+    def shape(self) -> tuple[int, int]:
+        return 2, (self.n_bins + 1) * self.width + self.n_indicators
+
+    def totals(self, histogram: np.ndarray) -> np.ndarray:
+        """The number of rows in a histogram, and the sum of their residuals."""
+        return histogram[:, self.n_bins * self.width]
 
     def best_split(self, histogram: np.ndarray, settings: BoostSettings) -> Split:
-        """The split that gains most, of all thresholds of all inputs."""
+        """The split that gains most, of all thresholds of all inputs and of all indicators."""
+        whole, first_indicator = self.totals(histogram), (self.n_bins + 1) * self.width
+        by_bin = histogram[:, :first_indicator].reshape(2, -1, self.width)
+        # Single precision is twice as fast, as long as it counts the rows exactly.
+        number = np.float32 if whole[0] < 2**24 else np.float64
 
-        def score(sides: np.ndarray) -> np.ndarray:
-            return np.maximum(np.abs(sides[1]) - settings.alpha, 0) ** 2 / (sides[0] + settings.l2)
+        def score(rows: np.ndarray, total: np.ndarray) -> np.ndarray:
+            return np.maximum(np.abs(total) - settings.alpha, 0) ** 2 / (rows + settings.l2)
+
+        def scores_of(rows: np.ndarray, total: np.ndarray) -> np.ndarray:
+            others = number(whole[0]) - rows
+            scores = score(rows, total) + score(others, number(whole[1]) - total)
+            scores[np.minimum(rows, others) < settings.min_leaf_rows] = 0
+            return scores
 
         # Missing values are tried on the right and, for inputs that have any, also on the left.
-        whole, present = histogram[:, -1, 0], histogram[:, :-1]
-        missing = histogram[:, -1] - histogram[:, -2]
+        present, missing = by_bin[:, :-1], by_bin[:, -1] - by_bin[:, -2]
         with_gaps = np.flatnonzero(missing[0])
         also_missing = present[:, :, with_gaps] + missing[:, None, with_gaps]
-        # Single precision is twice as fast, as long as it counts the rows exactly.
-        number = np.float32 if whole[0] < 2**24 else np.float64
-        lefts = np.concatenate([present, also_missing], axis=2, dtype=number)
-        rights = whole.astype(number)[:, None, None] - lefts
-        scores = score(lefts) + score(rights)
-        scores[np.minimum(lefts[0], rights[0]) < settings.min_leaf_rows] = 0
-
+        scores = scores_of(*np.concatenate([present, also_missing], axis=2, dtype=number))
         last_bin, option = divmod(scores.argmax(), scores.shape[1])
-        missing_left = option >= self.width
+        best, missing_left = scores[last_bin, option], option >= self.width
         chosen = with_gaps[option - self.width] if missing_left else option
         left = present[:, last_bin, chosen] + missing_left * missing[:, chosen]
+
+        if self.n_indicators:
+            unset = whole[:, None] - histogram[:, first_indicator:]
+            if (scores := scores_of(*unset.astype(number))).max() > best:
+                best, left = scores.max(), unset[:, scores.argmax()]
+                chosen, last_bin, missing_left = self.width + scores.argmax(), 0, False
+
         right = whole - left
-        gain = score(left) + score(right) - score(whole) if scores[last_bin, option] else 0
-        return Split(chosen, last_bin, missing_left, settings.learning_rate * gain, *left, *right)
+        gain = score(*left) + score(*right) - score(*whole) if best else 0
+        test, sides = (int(chosen), int(last_bin), bool(missing_left)), map(float, [*left, *right])
+        return Split(*test, float(settings.learning_rate * gain), *sides)

@@ -49,7 +49,7 @@ class Ranges:
 FULL = Ranges(depths=range(4, 11), tree_counts=range(700, 1501), rates=range(5, 20), patience=50)
 
 # Small models that come close to the full ones in a fraction of the time.
-COMPACT = Ranges(depths=range(2, 4), tree_counts=range(80, 101), rates=range(50, 71))
+COMPACT = Ranges(depths=range(2, 4), tree_counts=range(32, 39), rates=range(130, 161))
 
 
 def draw_settings(count: int, seed: int, ranges: Ranges = FULL) -> list[BoostSettings]:

@@ -1,17 +1,16 @@
-"""One regression tree: growing it level by level, and sending rows down it.
+"""One regression tree, and sending rows down it.
 
 A tree is an array of nodes with the root first. A row goes to the right child, which follows the
 left one, if its value is above the threshold; a missing value goes where the node says. Inputs are
 compared in single precision.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-from courtform.models.settings import BoostSettings
-
 NODE = np.dtype(
     [
         ("input", np.int32),
@@ -39,6 +38,26 @@ class Split(NamedTuple):
     right_sum: float
 
 
+@dataclass(frozen=True)
+class WithIndicators:
+    """A ``dense`` matrix followed by any number of 0/1 columns, which are never spelled out.
+
+    ``levels`` has, per row, the numbers of those of them that are 1; a negative one sets none. It is
+    indexed like a matrix, by rows and inputs.
+    """
+
+    dense: np.ndarray
+    levels: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.dense)
+
+    def __getitem__(self, cells: tuple) -> np.ndarray:
+        (rows, inputs), width = cells, self.dense.shape[1]
+        is_set = (self.levels[rows].T == inputs - width).any(axis=0)
+        return np.where(inputs < width, self.dense[rows, np.minimum(inputs, width - 1)], is_set)
+
+
 def soft_threshold(total: np.ndarray, penalty: float) -> np.ndarray:
     """Move ``total`` towards 0 by ``penalty``, which is what an L1 penalty does to an optimum."""
     return np.sign(total) * np.maximum(np.abs(total) - penalty, 0)
@@ -83,39 +102,10 @@ def with_real_thresholds(nodes: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """A tree grown on bins, made fit for raw inputs. Inner nodes get their rows' mean value."""
     nodes = nodes.copy()
     inner = np.flatnonzero(~is_leaf(nodes))
-    nodes["threshold"][inner] = edges[nodes["input"][inner], nodes["threshold"][inner].astype(int)]
+    cut = inner[nodes["input"][inner] < len(edges)]
+    nodes["threshold"][cut] = edges[nodes["input"][cut], nodes["threshold"][cut].astype(int)]
     values, sizes = nodes["value"], nodes["n_rows"]
     for parent, left in zip(inner[::-1], nodes["left"][inner[::-1]]):
         sizes[parent] = sizes[left] + sizes[left + 1]
         values[parent] = values[left : left + 2] @ sizes[left : left + 2] / sizes[parent]
     return nodes
-
-
-class GrowingTree:
-    """A tree whose thresholds are bin numbers, and whose ``open_leaves`` may still be split.
-
-    A leaf with ``n`` rows whose residuals add up to ``G`` is worth the learning rate times
-    ``soft_threshold(G, alpha) / (n + l2)`` (Chen and Guestrin, 2016).
-    """
-
-    def __init__(self, settings: BoostSettings):
-        self.settings, self.depth = settings, 0
-        self.nodes, self.open_leaves = np.zeros(1, NODE), [0]
-
-    def grow(self, splits: Sequence[Split]) -> None:
-        """Add a level, given the best split of each open leaf. Those that gain nothing are left."""
-        settings, children, first = self.settings, [], len(self.nodes)
-        for leaf, split in zip(self.open_leaves, splits, strict=True):
-            if split.gain > 0:
-                test = split.input, split.last_left_bin, split.missing_left
-                self.nodes[leaf] = (*test, first + len(children), 0, 0, split.gain)
-                children += [(split.left_rows, split.left_sum), (split.right_rows, split.right_sum)]
-
-        sizes, sums = np.reshape(children, (-1, 2)).T
-        leaves = np.zeros(len(children), NODE)
-        leaves["left"], leaves["n_rows"] = first + np.arange(len(children)), sizes
-        optimum = soft_threshold(sums, settings.alpha) / (sizes + settings.l2)
-        leaves["value"] = settings.learning_rate * optimum
-        self.nodes, self.depth = np.concatenate([self.nodes, leaves], dtype=NODE), self.depth + 1
-        is_open = (sizes >= 2 * settings.min_leaf_rows) & (self.depth < settings.max_depth)
-        self.open_leaves = leaves["left"][is_open].tolist()

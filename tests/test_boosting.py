@@ -9,7 +9,7 @@ import pytest
 from courtform.defaults import SEED
 from courtform.errors import NoTrainingRows
 from courtform.functions.arrays import to_arrays
-from courtform.models import binned, stumps
+from courtform.models import binned, boosting, stumps
 from courtform.models.boosted_model import BoostedModel, contributions, prediction
 from courtform.models.boosting import TASK_BYTES_SETTING, fit_boosted
 from courtform.models.settings import COMPACT, BoostSettings, draw_settings
@@ -19,7 +19,6 @@ from tests.plain import plain_stumps, plain_tree
 
 NAMES = ["a", "b", "c", "constant", "absent"]
 SETTINGS = BoostSettings(max_depth=4, max_rounds=200, learning_rate=0.2, alpha=0.5, patience=6)
-BY_ROWS = {TASK_BYTES_SETTING: 0}
 
 
 def as_examples(spark, inputs: np.ndarray, labels: np.ndarray, held_out: np.ndarray):
@@ -108,19 +107,19 @@ def test_fitting_stops_when_patience_runs_out_close_to_the_noise(model):
     assert max(is_leaf(nodes).sum() for nodes in model.trees) <= 2**SETTINGS.max_depth
 
 
-def test_spreading_by_rows_gives_the_same_trees_even_if_the_cache_is_lost(
+def test_more_partitions_give_the_same_trees_even_if_the_cache_is_lost(
     spark, noisy, model, configured, monkeypatch
 ):
     subtract = binned.BinnedExamples.subtract
 
     def subtract_then_lose_the_cache(table, *tree):
         subtract(table, *tree)
-        spark.catalog.clearCache()
+        table._blocks.unpersist(blocking=True)
 
     monkeypatch.setattr(binned.BinnedExamples, "subtract", subtract_then_lose_the_cache)
     monkeypatch.setattr(binned, "TREES_PER_CHECKPOINT", 2)
     settings = [BoostSettings(1, 30, 1.0, patience=1), replace(SETTINGS, max_rounds=4)]
-    with configured(BY_ROWS):
+    with configured({TASK_BYTES_SETTING: 25_000}):
         impatient, again = fit_boosted(noisy[0], NAMES, settings)
 
     assert all(map(np.array_equal, again.trees, model.trees)) and again.best_round == 4
@@ -128,6 +127,36 @@ def test_spreading_by_rows_gives_the_same_trees_even_if_the_cache_is_lost(
     assert impatient.rounds_run == impatient.best_round + 1 < 30
 
 
+def test_subtrees_grown_in_tasks_equal_those_grown_level_by_level(noisy, monkeypatch):
+    deep = [BoostSettings(7, 3, 0.3), BoostSettings(2, 3, 0.3)]
+    sizes, dealt = [], binned._dealt
+    monkeypatch.setattr(binned, "_dealt", lambda own, n: sizes.extend(own.values()) or dealt(own, n))
+    in_tasks = fit_boosted(noisy[0], NAMES, deep)
+    assert 0 < max(sizes) <= in_tasks[0].n_train / 2
+
+    monkeypatch.setattr(boosting, "MAX_SUBTREE_SHARE", 0)
+    for one, other in zip(in_tasks, fit_boosted(noisy[0], NAMES, deep), strict=True):
+        assert len(one.trees) == 3 and all(map(np.array_equal, one.trees, other.trees))
+
+
+def test_indicators_given_by_level_fit_like_columns_of_their_own(spark):
+    draws = np.random.default_rng(9)
+    dense, levels = draws.normal(size=(2_000, 1)), draws.integers(0, 9, 2_000)
+    one_hot, nobody = np.eye(9)[levels, :8], np.zeros(2_000, bool)
+    labels = dense[:, 0] + one_hot @ draws.normal(0, 3, 8) + draws.normal(size=2_000)
+    spelled = as_examples(spark, np.hstack([dense, one_hot]), labels, nobody)
+    sparse = spelled.selectExpr(
+        "* EXCEPT (inputs)",
+        "slice(inputs, 1, 1) AS inputs",
+        "array(nullif(array_position(slice(inputs, 2, 8), 1D) - 1, -1)) AS levels",
+    )
+    settings = [BoostSettings(6, 3, 0.5)]
+    (wide,) = fit_boosted(spelled, list("x01234567"), settings)
+    (narrow,) = fit_boosted(sparse, ["x"], settings, n_indicators=8)
+    assert (narrow.splits()["input"] > 0).any()
+    assert values_of(sparse, prediction(narrow)) == pytest.approx(values_of(spelled, prediction(wide)))
+
+
 def test_held_out_labels_never_shape_a_tree(noisy, model):
     spoiled = noisy[0].selectExpr("inputs", "held_out", "if(held_out, 1000, label) AS label")
     (again,) = fit_boosted(spoiled, NAMES, [replace(SETTINGS, max_rounds=8, patience=None)])
