@@ -136,6 +136,16 @@ SCHEMAS = {
         reason=StringType,
         body=StringType,
     ),
+    "response_outcomes": _struct(
+        payload_id=LongType,
+        family=StringType,
+        season=StringType,
+        gameId=LongType,
+        run_no=IntegerType,
+        outcome=StringType,
+        n_rows=LongType,
+        n_values=LongType,
+    ),
     "extra_columns": _struct(
         table=StringType, field=StringType, type=StringType, column=StringType
     ),

@@ -1,23 +1,24 @@
 """Turning decoded responses into rows of the family tables, and tracing stored rows back."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtform.functions.columns import distinct_names, unpacked
+from courtform.functions.columns import distinct_names, name_list, packed, unpacked
 from courtform.operators.box_scores import stack_families
 from courtform.operators.keyed import stack
 from courtform.operators.responses import EXTRAS, team_rows
 from courtform.operators.series import Series, position
-from courtform.schema import FAMILIES, MEASURES, SCHEMAS, box_table
+from courtform.schema import FAMILIES, FAMILY_GAME, GAME, MEASURES, SCHEMAS, box_table
 from courtform.session import checkpoint
 from courtform.sources.files import read_marker, write_json
 from courtform.sources.parquet import small_table
 from courtform.sources.store import ExtraColumn, Store
 
 LINEAGE = ["payload_id", "run_no"]
+EXTRA = "struct<name: string, number: double, text: string>"
 
 
 class Numbering(NamedTuple):
@@ -59,20 +60,28 @@ def number_rows(responses: DataFrame, store: Store) -> tuple[DataFrame, int]:
 
 
 def add_extra_columns(rows: DataFrame, store: Store, max_fields: int) -> None:
-    """Give each family's table a column for every field and type in ``rows`` that has none.
-
-    A column is named after its field, as far as plain and distinct names allow. If a table would
-    get more than ``max_fields`` extra columns, none is added and an error is raised.
-    """
+    """Give each family's table a column for every field and type in ``rows`` that has none."""
     fields = stack(
         rows.selectExpr("family", f"explode(map_keys({values})) AS field", f"'{kind}' AS type")
         for kind, values in EXTRAS.items()
     )
-    found, added = fields.distinct().take(len(FAMILIES) * max_fields + 1), []
-    for family in FAMILIES:
-        table = box_table(family)
+    found = fields.distinct().take(len(FAMILIES) * max_fields + 1)
+    by_table = {box_table(each): [row[1:] for row in found if row[0] == each] for each in FAMILIES}
+    register_fields(store, by_table, max_fields)
+
+
+def register_fields(
+    store: Store, fields: Mapping[str, Iterable[tuple[str, str]]], max_fields: int
+) -> None:
+    """Give tables a column for each of their listed fields and types that has none.
+
+    A column is named after its field, as far as plain and distinct names allow. If a table would
+    get more than ``max_fields`` extra columns, none is added and an error is raised.
+    """
+    added = []
+    for table, own in fields.items():
         known = {(each.field, each.type): each.column for each in store.extra_columns(table)}
-        new = sorted({(field, kind) for own, field, kind in found if own == family} - set(known))
+        new = sorted(set(own) - set(known))
         if len(known) + len(new) > max_fields:
             raise ValueError(f"{table} would have more than {max_fields} extra columns")
         taken = [*SCHEMAS[table].names, "shard", "action", *known.values()]
@@ -101,6 +110,12 @@ def rows_with_lineage(store: Store, families: Iterable[str] = FAMILIES) -> DataF
     return stack_families({family: store.read(box_table(family)) for family in families}, *LINEAGE)
 
 
+def held_games(rows: DataFrame) -> DataFrame:
+    """Per family and game in some :func:`rows_with_lineage`: its first row id, and its response."""
+    firsts = F.min("row_id").alias("held_row"), F.min("payload_id").alias("held_payload")
+    return rows.groupBy(*FAMILY_GAME).agg(*firsts)
+
+
 def loaded_games(store: Store) -> DataFrame:
     """Per family and game that came from a response: its rows, its numbers and its lineage."""
     return (
@@ -114,3 +129,43 @@ def loaded_games(store: Store) -> DataFrame:
             F.min("run_no").alias("run_no"),
         )
     )
+
+
+def totals_by_game(store: Store) -> DataFrame:
+    """Every stored game with each family's rows, values and their sum, to compare two stores by."""
+    rows = stack_families(store.boxes()).withColumn("present", F.array_compact("measures"))
+    totals = rows.groupBy(*FAMILY_GAME).agg(
+        F.count("*").alias("n_rows"),
+        F.sum(F.size("present")).alias("n_values"),
+        F.sum(F.aggregate("present", F.lit(0.0), lambda total, x: total + x)).alias("value_sum"),
+    )
+    games, sums = store.games(), totals.drop(*FAMILY_GAME).columns
+    each = games.withColumn("family", F.explode(name_list(FAMILIES)))
+    counted = each.join(totals, FAMILY_GAME, "left").fillna(0, sums)
+    return counted.select("season", "gameId", "family", *games.drop(*GAME).columns, *sums)
+
+
+def rows_with_extras(store: Store) -> DataFrame:
+    """All box scores with their ``origin``, and the undeclared fields that each holds as lists."""
+    return stack(_with_extras_listed(store, family) for family in FAMILIES)
+
+
+def _with_extras_listed(store: Store, family: str) -> DataFrame:
+    def entry(extra: ExtraColumn) -> Column:
+        value = F.col(extra.column)
+        values = (value, F.lit(None)) if extra.type == "double" else (F.lit(None), value)
+        return F.when(value.isNotNull(), F.struct(F.lit(extra.field), *values).cast(EXTRA))
+
+    table = box_table(family)
+    entries = F.array(*map(entry, store.extra_columns(table))).cast(f"array<{EXTRA}>")
+    rows = store.read_whole(table).select(
+        F.lit(family).alias("family"),
+        F.when(F.isnull("payload_id"), "stored").otherwise("fetched").alias("origin"),
+        "season",
+        "gameId",
+        "teamTricode",
+        packed(f"nanvl({name}, NULL)" for name in MEASURES[family]).alias("measures"),
+        F.array_compact(entries).alias("extras"),
+    )
+    lists = {f"extra_{part}s": F.col("extras")[part] for part in ("name", "number", "text")}
+    return rows.withColumns(lists).drop("extras")

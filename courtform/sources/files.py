@@ -1,7 +1,8 @@
 """The few file-system calls Spark's readers and writers lack, on any Hadoop file system."""
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -27,6 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system's scheme and from that file system's top."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether there is a folder at ``path``."""
     file_system, location = _resolve(spark, path)
@@ -97,6 +104,27 @@ def join_files(spark: SparkSession, head: bytes, parts: Iterable[str], path: str
                 source.transferTo(target)
 
 
+def move_files(spark: SparkSession, targets: Mapping[str, str]) -> None:
+    """Rename files within one file system. Those that are at their targets already are skipped."""
+    file_system, _ = _resolve(spark, next(iter(targets), "/"))
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    for folder in {target.rpartition("/")[0] for target in targets.values()}:
+        file_system.mkdirs(hadoop_path(folder))
+    for source, target in targets.items():
+        place = hadoop_path(target)
+        if not (file_system.exists(place) or file_system.rename(hadoop_path(source), place)):
+            raise OSError(f"could not move {source} to {target}")
+
+
+def create_json(spark: SparkSession, path: str, document: dict) -> None:
+    """Let a new document appear whole or not at all. It is an error if ``path`` is taken."""
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    write_json(spark, draft, document)
+    move_files(spark, {draft: path})
+    if exists(spark, draft):
+        raise FileExistsError(f"{path} was written by another job")
+
+
 def write_json(spark: SparkSession, path: str, document: dict) -> None:
     """Write a small settings document, replacing an earlier one."""
     file_system, location = _resolve(spark, path)

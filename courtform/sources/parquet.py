@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from courtform.session import checkpoint
 from courtform.sources.files import exists, partition_folder, read_marker, write_json
+from courtform.sources.swaps import beside, file_in_table
 
 SEASONS = ("season",)
 SHARDS = ("season", "shard")
@@ -19,9 +20,17 @@ MAX_SHARDS = 1_024
 MAX_DICTIONARY_COLUMNS = 40
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read with a declared schema, in the schema's column order however it is partitioned."""
-    return spark.read.schema(schema).parquet(path).to(schema.toNullable())
+def read_table(
+    spark: SparkSession, path: str, schema: StructType, skipped: Sequence[str] = ()
+) -> DataFrame:
+    """Read with a declared schema, in the schema's column order however it is partitioned.
+
+    ``skipped`` files, named from the table's folder, are left out.
+    """
+    rows = spark.read.schema(schema).parquet(path)
+    if skipped:
+        rows = rows.where(~file_in_table(path).isin(list(skipped)))
+    return rows.to(schema.toNullable())
 
 
 def read_partitions(
@@ -57,6 +66,14 @@ def with_shard(rows: DataFrame) -> DataFrame:
     return rows.withColumn("shard", shard)
 
 
+def by_shard(rows: DataFrame) -> DataFrame:
+    """Rows :func:`with_shard`, gathered so that a write gives each shard few files.
+
+    Adaptive execution splits a large shard again, but keeps the rows of one input task together.
+    """
+    return with_shard(rows).hint("rebalance", *SHARDS)
+
+
 def in_seasons(rows: DataFrame, seasons: Iterable[str] | None) -> DataFrame:
     """The rows of the given seasons; ``None`` means all of them."""
     return rows if seasons is None else rows.where(F.col("season").isin(list(seasons)))
@@ -90,24 +107,25 @@ def replace_partitions(
     rows: DataFrame, path: str, by: Sequence[str], partitions: Iterable[tuple]
 ) -> None:
     """Make ``rows`` the whole content of the listed partitions, even of those it leaves empty."""
-    rows = checkpoint(rows)
-    overwrite_partitions(rows, path, by)
-    for values in set(partitions) - set(partitions_of(rows, by)):
-        folder = partition_folder(rows.sparkSession, path, by, values)
-        rows.drop(*by).limit(0).write.mode("overwrite").parquet(folder)
+    _replace(checkpoint(rows), path, by, set(partitions))
 
 
 def rewrite_partitions(
-    rows: DataFrame, path: str, by: Sequence[str], documents: Mapping[str, dict] | None = None
+    rows: DataFrame,
+    path: str,
+    by: Sequence[str],
+    documents: Mapping[str, dict] | None = None,
+    partitions: Sequence[tuple] = (),
 ) -> None:
     """Replace the partitions in which ``rows`` fall, which may be computed from the same table.
 
     The rows are written aside in full first. If the job is killed while it swaps them in,
     :func:`finish_rewrite` completes the swap, so no row is lost. The JSON ``documents``, given by
-    path, describe the new rows and are part of the swap.
+    path, describe the new rows and are part of the swap. The listed ``partitions`` are replaced
+    even if no row falls in them.
     """
     _overwriting(rows).parquet(_aside(path))
-    pending = {"by": by, "documents": documents or {}}
+    pending = {"by": by, "documents": documents or {}, "partitions": partitions}
     write_json(rows.sparkSession, f"{_aside(path)}.json", pending)
     finish_rewrite(rows.sparkSession, path)
 
@@ -116,15 +134,22 @@ def finish_rewrite(spark: SparkSession, path: str) -> None:
     """Swap in what :func:`rewrite_partitions` has written aside. Writers call this first."""
     marker = f"{_aside(path)}.json"
     if pending := read_marker(spark, marker):
-        overwrite_partitions(spark.read.parquet(_aside(path)), path, pending["by"])
+        listed = set(map(tuple, pending.get("partitions", [])))
+        _replace(spark.read.parquet(_aside(path)), path, pending["by"], listed)
         for target, document in pending["documents"].items():
             write_json(spark, target, document)
         write_json(spark, marker, {})
 
 
+def _replace(rows: DataFrame, path: str, by: Sequence[str], listed: set[tuple]) -> None:
+    overwrite_partitions(rows, path, by)
+    for values in listed and listed - set(partitions_of(rows, by)):
+        folder = partition_folder(rows.sparkSession, path, by, values)
+        rows.drop(*by).limit(0).write.mode("overwrite").parquet(folder)
+
+
 def _aside(path: str) -> str:
-    folder, _, name = path.rpartition("/")
-    return f"{folder}/rewrites/{name}"
+    return beside(path, "rewrites")
 
 
 def _overwriting(rows: DataFrame) -> DataFrameWriter:

@@ -20,6 +20,7 @@ from courtform.sources.parquet import (
     SEASONS,
     SHARDS,
     append_partitions,
+    by_shard,
     empty_table,
     finish_rewrite,
     in_seasons,
@@ -30,6 +31,7 @@ from courtform.sources.parquet import (
     rewrite_partitions,
     with_shard,
 )
+from courtform.sources.swaps import finish_swap, hidden_files
 
 BOX_TABLES = tuple(map(box_table, FAMILIES))
 STORED_TABLES = ("games", *BOX_TABLES)
@@ -104,12 +106,13 @@ class Store:
         return {family: self.box(family) for family in families}
 
     def prepare(self, tables: Iterable[str] = BOX_TABLES) -> None:
-        """Finish any interrupted :meth:`rewrite`. Writers call this before they read.
+        """Finish any interrupted :meth:`rewrite` or compaction. Writers call this before they read.
 
         A table in another layout is refused, since writing to it would make it unreadable.
         """
         for name in tables:
             finish_rewrite(self.spark, folder := self.path(name))
+            finish_swap(self.spark, folder)
             for level in SHARDS:
                 if not (entries := names_in(self.spark, folder)):
                     break
@@ -119,7 +122,7 @@ class Store:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows. Those of a game that share a task are stored together or not at all."""
-        append_partitions(with_shard(rows), self.path(name), SHARDS)
+        append_partitions(by_shard(rows), self.path(name), SHARDS)
 
     def replace_seasons(self, name: str, rows: DataFrame, seasons: Iterable[str]) -> None:
         """Make ``rows`` the whole content of some seasons, even of those it leaves empty."""
@@ -128,7 +131,7 @@ class Store:
             for season in seasons
             for entry in names_in(self.spark, self._season_folder(name, season))
         ]
-        replace_partitions(with_shard(rows), self.path(name), SHARDS, shards)
+        replace_partitions(by_shard(rows), self.path(name), SHARDS, shards)
 
     def shards_with(self, name: str, rows: DataFrame) -> DataFrame:
         """All columns of the stored rows that share a shard with one of ``rows``."""
@@ -138,7 +141,7 @@ class Store:
 
     def rewrite(self, name: str, rows: DataFrame) -> None:
         """Replace the shards that ``rows`` fall in, in a way that :meth:`prepare` can finish."""
-        rewrite_partitions(with_shard(rows), self.path(name), SHARDS)
+        rewrite_partitions(by_shard(rows), self.path(name), SHARDS)
 
     def copy_to(
         self, target: "Store", tables: Iterable[str] = STORED_TABLES, mode: str = "error"
@@ -154,15 +157,23 @@ class Store:
 
     def forget_numbering(self) -> None:
         """Have the next load look up the highest row id. Needed after rows arrive another way."""
-        if exists(self.spark, marker := self.path("numbering", "json")):
+        self._forget("numbering")
+
+    def forget_responses(self) -> None:
+        """Have the next load look at every response again. Needed after loaded rows are gone."""
+        self._forget("response_ledger")
+
+    def _forget(self, name: str) -> None:
+        if exists(self.spark, marker := self.path(name, "json")):
             write_json(self.spark, marker, {})
 
     def _fill(self, target: "Store", tables: dict[str, DataFrame], mode: str) -> "Store":
         def write(name: str) -> None:
-            with_shard(tables[name]).write.parquet(target.path(name), mode, list(SHARDS))
+            by_shard(tables[name]).write.parquet(target.path(name), mode, list(SHARDS))
 
         if mode != "ignore":
             target.forget_numbering()
+            target.forget_responses()
         concurrently(self.spark, write, tables)
         if exists(self.spark, self.path("extra_columns")):
             self.read("extra_columns").write.parquet(target.path("extra_columns"), mode)
@@ -171,7 +182,8 @@ class Store:
     def _read(self, name: str, schema: StructType) -> DataFrame:
         if self.absent_is_empty and not exists(self.spark, self.path(name)):
             return empty_table(self.spark, schema)
-        rows = read_table(self.spark, self.path(name), schema)
+        path = self.path(name)
+        rows = read_table(self.spark, path, schema, hidden_files(self.spark, path))
         return in_seasons(rows, self.seasons) if "season" in schema.names else rows
 
     def _whole_schema(self, name: str) -> StructType:
