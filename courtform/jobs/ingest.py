@@ -1,12 +1,13 @@
 """Loading the landed feed into a store of games and box scores.
 
-The store is its own record of progress: a load adds the games that a family's table lacks. So a
-rerun after a failure finishes the work, and a rerun after success changes nothing. A store takes
-one writer at a time.
+A load decodes the responses that the store's ledger does not list, and adds the games that a
+family's table lacks. So it costs what is new, a rerun after a failure finishes the work, and a rerun
+after success changes nothing. A store takes one writer at a time.
 """
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,8 +22,15 @@ from courtform.operators.keyed import first_per_key, lookup, stack
 from courtform.operators.responses import decode, on_all_cores, unusable, usable
 from courtform.schema import FAMILIES, FAMILY_GAME, GAME, box_table
 from courtform.session import accept_repeated_names, checkpoint, concurrently
-from courtform.sources.box_rows import add_extra_columns, as_stored, number_rows
+from courtform.sources.box_rows import (
+    add_extra_columns,
+    as_stored,
+    held_games,
+    number_rows,
+    rows_with_lineage,
+)
 from courtform.sources.parquet import append_partitions, replace_partitions, seasons_of, small_table
+from courtform.sources.response_ledger import ResponseLedger
 from courtform.sources.store import STORED_TABLES, Store
 
 # Called with a family and its number of new rows as soon as they are saved. Families are then
@@ -87,24 +95,20 @@ def load_box_scores(
 ) -> BoxLoad:
     """Append the first usable response of each game that its family lacks.
 
-    With ``games``, responses for other games are not loaded. Every unusable response goes to the
-    quarantine. With ``all_fields``, each undeclared field gets a column of its own in its family's
-    table; more than ``max_fields`` of them stop the load before it appends anything. Of the store,
-    only the keys of the responses' seasons are read.
+    Responses that an earlier load has handled are skipped undecoded, and the others are entered in
+    the store's ledger. With ``games``, usable responses for other games wait unhandled. Every
+    unusable response goes to the quarantine. With ``all_fields``, each undeclared field gets a
+    column of its own in its family's table; more than ``max_fields`` of them stop the load before
+    it appends anything. Of the store, only the keys of the new responses' seasons are read.
     """
     accept_repeated_names(store.spark)
     store.prepare()
-    store = store.or_empty().only(seasons_of(responses))
-    of_families = on_all_cores(responses).where(F.col("family").isin(*FAMILIES))
-    decoded = checkpoint(decode(of_families, all_fields))
-    quarantine(decoded, store)
-
-    stored, decoded = stored_games(store.boxes()), decoded.drop("body")
-    if games is None:
-        wanted = checkpoint(lookup(decoded, stored, FAMILY_GAME, "left_anti"))
-    else:
-        lacking = missing_games(games.select(*GAME), stored)
-        wanted = checkpoint(lookup(decoded, lacking, FAMILY_GAME, "left_semi"))
+    ledger = ResponseLedger.of(store)
+    new = ledger.unhandled(responses.where(F.col("family").isin(*FAMILIES)))
+    decoded = checkpoint(decode(on_all_cores(new), all_fields))
+    store, first_row = store.or_empty().only(seasons_of(decoded)), ledger.begin()
+    met = checkpoint(_with_standing(decoded.drop("body"), store, games, first_row))
+    wanted = met.where("held_row IS NULL AND is_listed")
     rows, run_no = number_rows(first_per_key(usable(wanted), FAMILY_GAME, "payload_id"), store)
     if all_fields:
         add_extra_columns(rows, store, max_fields)
@@ -113,12 +117,14 @@ def load_box_scores(
         extras = store.extra_columns(box_table(family)) if all_fields else []
         store.append(box_table(family), as_stored(rows, family, extras))
 
+    writes = [partial(ledger.stage, _outcomes(met)), partial(quarantine, decoded, store)]
     if on_saved is None:
-        concurrently(store.spark, append, FAMILIES)
-    else:
-        for family in FAMILIES:
-            append(family)
-            on_saved(family, as_stored(rows, family).count())
+        writes += [partial(append, family) for family in FAMILIES]
+    staged, *_ = concurrently(store.spark, lambda write: write(), writes)
+    for family in FAMILIES if on_saved else ():
+        append(family)
+        on_saved(family, as_stored(rows, family).count())
+    ledger.commit(staged)
     return BoxLoad(run_no, wanted)
 
 
@@ -129,12 +135,44 @@ def quarantine(responses: DataFrame, store: Store) -> None:
     append_partitions(new, store.path("quarantine"))
 
 
+def _with_standing(
+    decoded: DataFrame, store: Store, games: DataFrame | None, first_row: int
+) -> DataFrame:
+    """Add whether each response's game ``is_listed``, and if it ``was_present`` as the run began."""
+    met = lookup(decoded, held_games(rows_with_lineage(store)), FAMILY_GAME)
+    met = met.withColumn("was_present", F.col("held_row") < first_row)
+    if games is None:
+        met = met.withColumn("is_listed", F.lit(True))
+    else:
+        met = lookup(met, games.select(*GAME, F.lit(True).alias("is_listed")), GAME)
+    return met.fillna(False, ["was_present", "is_listed"])
+
+
+def _outcomes(met: DataFrame) -> DataFrame:
+    """What becomes of each response that does not have to wait for its game."""
+    values = F.size(F.array_compact(F.flatten("teams.measures")))
+    counted = met.withColumns({"n_rows": F.size("teams"), "n_values": values}).drop("teams")
+    is_settled = "reason IS NOT NULL OR is_listed OR held_row IS NOT NULL"
+    settled = counted.where(is_settled).dropDuplicates(["payload_id"])
+    # What a stopped attempt has stored stays, even if a response with a lower id has come since.
+    chosen = F.coalesce(F.min("held_payload"), F.min("payload_id")).alias("chosen")
+    outcome = (
+        F.when(F.isnotnull("reason"), "unusable")
+        .when(F.col("was_present"), "present")
+        .when(F.col("payload_id") == F.col("chosen"), "loaded")
+        .otherwise("repeat")
+    )
+    added = {name: F.expr(f"if(outcome = 'loaded', {name}, 0)") for name in ("n_rows", "n_values")}
+    judged = lookup(settled, usable(settled).groupBy(*FAMILY_GAME).agg(chosen), FAMILY_GAME)
+    return judged.withColumn("outcome", outcome).withColumns(added)
+
+
 def _report(store: Store, load: BoxLoad) -> DataFrame:
     """Count what became of each game: present before, loaded, failed or never fetched."""
     every_family = F.explode(name_list(FAMILIES))
     seasons = small_table(store.spark, {"season": pa.array(store.seasons, pa.string())})
-    outcomes = load.responses.groupBy(*FAMILY_GAME).agg(F.max(F.isnull("reason")).alias("loaded"))
-    boxes = store.boxes()
+    boxes, refused = store.boxes(), store.read("quarantine").select(*FAMILY_GAME).distinct()
+    missing = missing_games(store.games().select(*GAME), stored_games(boxes))
 
     def tally(rows: DataFrame, kind: str) -> DataFrame:
         return rows.select("season", "family", F.lit(kind).alias("kind"))
@@ -145,9 +183,9 @@ def _report(store: Store, load: BoxLoad) -> DataFrame:
     tallies = [
         tally(seasons.withColumn("family", every_family), "season"),
         tally(store.games().withColumn("family", every_family), "game"),
-        tally(missing_games(store.games(), stored_games(boxes)), "missing"),
-        tally(outcomes.where("loaded"), "loaded"),
-        tally(outcomes.where("NOT loaded"), "failed"),
+        tally(missing, "missing"),
+        tally(usable(load.responses).select(*FAMILY_GAME).distinct(), "loaded"),
+        tally(missing.join(refused, FAMILY_GAME, "left_semi"), "failed"),
         tally(stack_families(boxes), "row"),
     ]
     return (

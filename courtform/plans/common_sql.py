@@ -42,12 +42,14 @@ def complete_boxes(families: Sequence[str] = FAMILIES, prefix: str = "box_") ->
     return f"(SELECT * FROM {first} {each(f'JOIN {{}} USING ({KEY})', others, ' ')})"
 
 
-def team_games(families: Sequence[str], window: str = IN_SERIES, prefix: str = "box_") -> str:
+def team_games(
+    families: Sequence[str], window: str = IN_SERIES, prefix: str = "box_", games: str = "games"
+) -> str:
     """Complete box scores with their game, their place ``n`` in the series and days of ``rest``."""
     return f"""(
         SELECT *, row_number() OVER series - 1 AS n, date - lag(date) OVER series AS rest
         FROM (SELECT *, GAME_DATE AS date, HOME_TEAM_PTS - AWAY_TEAM_PTS AS spread
-              FROM {complete_boxes(families, prefix)} JOIN games USING (season, gameId))
+              FROM {complete_boxes(families, prefix)} JOIN {games} USING (season, gameId))
         WINDOW series AS ({window}))"""
 
 
@@ -104,6 +106,30 @@ def first_entries(pick: str = "min") -> str:
         QUALIFY row_number() OVER (PARTITION BY family, {KEY} ORDER BY entry_no) = 1)"""
 
 
+def with_extras(entries: str) -> str:
+    """Fetched ``entries`` with the names and the values of their undeclared fields, as lists."""
+    declared = per_family(lambda name: f"SELECT '{name}', column_name FROM (DESC box_{name})")
+    return f"""(
+        WITH fetched AS MATERIALIZED (SELECT *, row_number() OVER () AS id FROM {entries}),
+        members AS (
+            SELECT f.id, family, 2 AS rank, key, value, type FROM fetched f, json_each(entry)
+            UNION ALL
+            SELECT f.id, family, 1, key, value, type
+            FROM fetched f, json_each(entry -> 'statistics')
+            WHERE json_type(entry, '$.statistics') = 'OBJECT'),
+        extras AS (
+            SELECT id, list(key ORDER BY key) AS names,
+                list(if(type = 'VARCHAR', NULL, value)::DOUBLE ORDER BY key) AS numbers,
+                list(if(type = 'VARCHAR', value ->> '$', NULL) ORDER BY key) AS texts
+            FROM (FROM members QUALIFY rank = min(rank) OVER (PARTITION BY id, key))
+            WHERE (type = 'VARCHAR' OR type IN {NUMBER_TYPES}) AND (family, key) NOT IN ({declared})
+            GROUP BY id)
+        FROM fetched LEFT JOIN extras USING (id))"""
+
+
+ALL_FIELDS = f"""family, if(id IS NULL, 'stored', 'fetched') AS origin, {KEY}, measures,
+    {each("coalesce({0}, []) AS extra_{0}", ["names", "numbers", "texts"])}"""
+
 NUMBER_TYPES = "('BIGINT', 'UBIGINT', 'DOUBLE')"
 
 RESPONSES = """(
@@ -124,6 +150,13 @@ _KEYS_BY_FAMILY = per_family(lambda name: f"SELECT '{name}' AS family, {KEY} FRO
 
 STORED_ROWS = f"({_KEYS_BY_FAMILY})"
 
+_LISTS_BY_FAMILY = per_family(
+    lambda name: f"""SELECT '{name}' AS family, row_id, {KEY},
+        [{", ".join(MEASURES[name])}] AS measures FROM {clean_box(name)}"""
+)
+
+MEASURE_LISTS = f"({_LISTS_BY_FAMILY})"
+
 NEW_ENTRIES = f"(FROM {chosen_entries()} ANTI JOIN {STORED_ROWS} USING (family, season, gameId))"
 
 PARSED_LOG = """(

@@ -1,26 +1,27 @@
 """Loads of the feed. Each runs on a copy of the store and returns what it wrote."""
 
+from collections.abc import Sequence
 from contextlib import suppress
-from datetime import date
+from datetime import UTC, date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtform.defaults import RUN_DAY
-from courtform.functions.columns import packed, spread
+from courtform.defaults import MAX_FIELDS, RUN_DAY
+from courtform.functions.columns import spread
 from courtform.jobs.corrections import merge_corrections, stack_new_fields
 from courtform.jobs.exchange import export_games, read_exported_games
 from courtform.jobs.ingest import ingest, load_box_scores, refresh_games
 from courtform.jobs.repair import repair_store
 from courtform.operators.box_scores import first_copies, missing_games, stored_games
-from courtform.operators.keyed import stack
-from courtform.schema import FAMILIES, MEASURES, TEAM_GAME, box_table
-from courtform.sources.box_rows import loaded_games, rows_with_lineage
+from courtform.schema import MEASURES, TEAM_GAME
+from courtform.sources.box_rows import loaded_games, rows_with_extras, rows_with_lineage
 from courtform.sources.parquet import write_table
-from courtform.sources.store import BOX_TABLES, ExtraColumn, Store, output_store
+from courtform.sources.response_ledger import ResponseLedger
+from courtform.sources.store import BOX_TABLES, Store, output_store
 
 TRADITIONAL = MEASURES["traditional"]
-EXTRA = "struct<name: string, number: double, text: string>"
+EARLIER_LOADS = (datetime(2026, 2, 1, tzinfo=UTC), datetime(2026, 3, 5, tzinfo=UTC))
 
 
 def ingest_season(
@@ -36,7 +37,11 @@ def ingest_season(
 
 
 def ingest_all_fields(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_day: date = RUN_DAY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_day: date = RUN_DAY,
+    max_fields: int = MAX_FIELDS,
 ) -> DataFrame:
     """Ingest as :func:`ingest_season` does, keeping every field; all rows of the five tables.
 
@@ -46,8 +51,8 @@ def ingest_all_fields(
     """
     feed = Store(spark, data_dir)
     store = feed.copy_to(output_store(spark, out_dir, "store"), mode="ignore")
-    ingest(feed, store, run_day, all_fields=True)
-    return stack(_with_extras_listed(store, family) for family in FAMILIES)
+    ingest(feed, store, run_day, all_fields=True, max_fields=max_fields)
+    return rows_with_extras(store)
 
 
 def season_games_refresh(
@@ -79,6 +84,25 @@ def box_scores_incremental_load(
     return appended.select("family", "season", "gameId", "teamTricode", "measures")
 
 
+def box_load_ledger(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    earlier_loads: Sequence[datetime] = EARLIER_LOADS,
+) -> DataFrame:
+    """Load the feed as it stood at some earlier times and then whole; what became of each response.
+
+    A response is ``unusable``, for a game that was ``present`` as its run began, ``loaded``, or a
+    ``repeat`` of one that its run loaded. Each run decodes only the responses that are new to it.
+    """
+    feed = Store(spark, data_dir)
+    store = feed.copy_to(output_store(spark, out_dir, "store"), BOX_TABLES)
+    for time in earlier_loads:
+        load_box_scores(feed.read("payloads").where(F.col("fetched_at") < time), store)
+    load_box_scores(feed.read("payloads"), store)
+    return ResponseLedger.of(store).outcomes()
+
+
 def ingest_first_load_resumed(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_day: date = RUN_DAY
 ) -> DataFrame:
@@ -107,7 +131,7 @@ def missing_box_scores(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def box_store_new_fields(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_fields: int = MAX_FIELDS
 ) -> DataFrame:
     """Stored and newly fetched traditional box scores in one table.
 
@@ -115,10 +139,11 @@ def box_store_new_fields(
     the result shows ``minutes`` and ``pointsBench``.
     """
     feed, shown = Store(spark, data_dir), {"minutes": "string", "pointsBench": "double"}
-    rows = stack_new_fields(feed.read("payloads"), feed.box("traditional"), "traditional", shown)
+    stored = feed.box("traditional")
+    rows = stack_new_fields(feed.read("payloads"), stored, "traditional", shown, max_fields)
     path = output_store(spark, out_dir, "widened").path("box_traditional_all_fields")
     written = write_table(rows, path, by=["season"])
-    return written.select("origin", *feed.box("traditional").columns, *shown)
+    return written.select("origin", *stored.columns, *shown)
 
 
 def box_corrections_upsert(
@@ -158,24 +183,3 @@ def games_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = N
     games = read_exported_games(spark, folder)
     others = [name for name in games.columns if name != "gameId"]
     return games.select("gameId", *others, spread().alias("spread"))
-
-
-def _with_extras_listed(store: Store, family: str) -> DataFrame:
-    def entry(extra: ExtraColumn) -> Column:
-        value = F.col(extra.column)
-        values = (value, F.lit(None)) if extra.type == "double" else (F.lit(None), value)
-        return F.when(value.isNotNull(), F.struct(F.lit(extra.field), *values).cast(EXTRA))
-
-    table = box_table(family)
-    entries = F.array(*map(entry, store.extra_columns(table))).cast(f"array<{EXTRA}>")
-    rows = store.read_whole(table).select(
-        F.lit(family).alias("family"),
-        F.when(F.isnull("payload_id"), "stored").otherwise("fetched").alias("origin"),
-        "season",
-        "gameId",
-        "teamTricode",
-        packed(f"nanvl({name}, NULL)" for name in MEASURES[family]).alias("measures"),
-        F.array_compact(entries).alias("extras"),
-    )
-    lists = {f"extra_{part}s": F.col("extras")[part] for part in ("name", "number", "text")}
-    return rows.withColumns(lists).drop("extras")

@@ -1,10 +1,13 @@
 """The results of :mod:`courtform.plans.loading` in DuckDB SQL."""
 
 from courtform.plans.common_sql import (
+    ALL_FIELDS,
     KEY,
     LOGGED_GAMES,
+    MEASURE_LISTS,
     NEW_ENTRIES,
     NUMBER_TYPES,
+    RESPONSES,
     STORED_ROWS,
     chosen_entries,
     clean_box,
@@ -13,6 +16,7 @@ from courtform.plans.common_sql import (
     first_entries,
     number,
     per_family,
+    with_extras,
 )
 from courtform.schema import FAMILIES, MEASURES
 
@@ -20,11 +24,7 @@ _TRADITIONAL = MEASURES["traditional"]
 _STATES = ["present", "loaded", "failed", "unfetched"]
 _FAMILY = f"unnest({list(FAMILIES)}) AS family"
 _NUMBERS = ", ".join(f"{number(name)} AS {name}" for name in _TRADITIONAL)
-_ALL_ROWS = per_family(
-    lambda name: f"""SELECT '{name}' AS family, row_id, {KEY},
-        [{", ".join(MEASURES[name])}] AS measures FROM {clean_box(name)}"""
-)
-_COLUMNS = per_family(lambda name: f"SELECT '{name}' AS family, column_name FROM (DESC box_{name})")
+_MEASURES = per_family(lambda name: f"SELECT '{name}' AS family, unnest({MEASURES[name]}) AS name")
 _LOOSE = "translate(trim({}, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"
 
 INGEST_SEASON = f"""
@@ -48,25 +48,33 @@ LEFT JOIN (SELECT season, family, count(*) AS n_before FROM stored GROUP BY ALL)
 GROUP BY season, family
 """
 
+_INGESTED = f"{NEW_ENTRIES} SEMI JOIN {LOGGED_GAMES} USING (season, gameId)"
+
 INGEST_ALL_FIELDS = f"""
-WITH fetched AS MATERIALIZED (
-    SELECT *, row_number() OVER () AS id
-    FROM {NEW_ENTRIES} SEMI JOIN {LOGGED_GAMES} USING (season, gameId)),
-members AS (
-    SELECT f.id, family, 2 AS rank, key, value, type FROM fetched f, json_each(entry)
-    UNION ALL
-    SELECT f.id, family, 1, key, value, type FROM fetched f, json_each(entry -> 'statistics')
-    WHERE json_type(entry, '$.statistics') = 'OBJECT'),
-extras AS (
-    SELECT id, list(key ORDER BY key) AS names,
-        list(if(type = 'VARCHAR', NULL, value)::DOUBLE ORDER BY key) AS numbers,
-        list(if(type = 'VARCHAR', value ->> '$', NULL) ORDER BY key) AS texts
-    FROM (FROM members QUALIFY rank = min(rank) OVER (PARTITION BY id, key))
-    WHERE (type = 'VARCHAR' OR type IN {NUMBER_TYPES}) AND (family, key) NOT IN ({_COLUMNS})
-    GROUP BY id)
-SELECT family, if(id IS NULL, 'stored', 'fetched') AS origin, {KEY}, measures,
-    {each("coalesce({0}, []) AS extra_{0}", ["names", "numbers", "texts"])}
-FROM (FROM ({_ALL_ROWS}) UNION ALL BY NAME FROM fetched) LEFT JOIN extras USING (id)
+SELECT {ALL_FIELDS} FROM (FROM {MEASURE_LISTS} UNION ALL BY NAME FROM {with_extras(_INGESTED)})
+"""
+
+BOX_LOAD_LEDGER = f"""
+WITH runs AS (
+    SELECT *, 1 + (fetched_at >= '2026-02-01 00:00:00+00')::INT
+        + (fetched_at >= '2026-03-05 00:00:00+00')::INT AS run_no
+    FROM {RESPONSES}),
+judged AS MATERIALIZED (
+    SELECT *, CASE
+        WHEN reason IS NOT NULL THEN 'unusable'
+        WHEN (family, season, gameId) IN (SELECT family, season, gameId FROM {STORED_ROWS})
+            OR run_no > first(run_no) OVER game THEN 'present'
+        WHEN payload_id = first(payload_id) OVER game THEN 'loaded' ELSE 'repeat' END AS outcome
+    FROM runs
+    WINDOW game AS (PARTITION BY family, season, gameId, reason ORDER BY run_no, payload_id)),
+counted AS (
+    SELECT payload_id, count(*) AS n_values
+    FROM (SELECT payload_id, family, unnest(entries) AS entry FROM judged WHERE outcome = 'loaded')
+    JOIN ({_MEASURES}) USING (family)
+    WHERE json_type(entry, '$.statistics.' || name) IN {NUMBER_TYPES} GROUP BY ALL)
+SELECT payload_id, family, season, gameId, run_no, outcome,
+    if(outcome = 'loaded', len(entries), 0) AS n_rows, coalesce(n_values, 0) AS n_values
+FROM judged LEFT JOIN counted USING (payload_id)
 """
 
 SEASON_GAMES_REFRESH = f"""
@@ -116,7 +124,7 @@ WITH matched AS (
         [c FOR c IN codes IF {_LOOSE.format("c")} = {_LOOSE.format("teamTricode")}] AS alike,
         CASE WHEN list_contains(codes, teamTricode) THEN teamTricode
              WHEN len(alike) = 1 THEN alike[1] END AS team
-    FROM ({_ALL_ROWS}) b LEFT JOIN games g USING (gameId))
+    FROM {MEASURE_LISTS} b LEFT JOIN games g USING (gameId))
 SELECT family, row_id,
     CASE WHEN game_season IS NULL THEN 'no_game' WHEN team IS NULL THEN 'no_team'
          WHEN row_id > min(row_id) OVER (PARTITION BY family, gameId, team) THEN 'repeat'
