@@ -40,11 +40,13 @@ def as_examples(
 ) -> DataFrame:
     """Matchups with the ``inputs``, ``label`` and ``held_out`` columns that fitting needs.
 
-    With a team ``encoding``, the inputs end with the identities of the two teams.
+    With a team ``encoding``, the inputs end with the identities of the two teams, which for a
+    training game are learned from the other folds.
     """
     inputs = [*PARTS, packed(["playoff"])]
     if encoding is not None:
-        matchups, inputs = with_identity(matchups, encoding), [*inputs, "identity"]
+        trains = ~is_held_out(cutoff) & F.isnotnull("spread")
+        matchups, inputs = with_identity(matchups, encoding, trains), [*inputs, "identity"]
     return matchups.select(
         *GAME,
         *GAME_DETAILS,

@@ -1,52 +1,100 @@
 """Team identity as a few model inputs, however many teams there are.
 
 One column per team would grow without bound. Each level of the vocabulary is therefore described by
-its mean margin in the training games, beyond home advantage and shrunk towards zero: once over all
-of them, and once with recent games counting more. A level's number is never an input. The encoding
-stays a table, and a code outside it is an average team.
+its margins in the training games. A level's number is never an input. The encoding stays a table,
+and a code outside it is an average team.
+
+Margins are made of the labels, so an input must not contain its own game's. Training games are dealt
+into folds by id, and each is encoded from the other folds only. An encoding thus has a row per team
+and ``fold``, and one with a null fold, learned from all training games, for every other game.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtform.functions.columns import is_held_out, packed, spread
+from courtform.functions.columns import is_held_out, is_scored, packed
 from courtform.operators.keyed import lookup
 from courtform.operators.matchups import PARTS
 from courtform.operators.team_games import sides
 from courtform.operators.vocabulary import INDEXES, build_vocabulary
 from courtform.schema import AWAY_TEAM, HOME_TEAM
 
+N_FOLDS = 5
+TEAM_FOLD = ["teamTricode", "fold"]
 STRENGTHS = ["team_strength", "recent_team_strength"]
 IDENTITY_INPUTS = [template.format(name) for template in PARTS.values() for name in STRENGTHS]
 
 
+def fold_of(is_training: Column) -> Column:
+    """A training game's fold; null for any other game."""
+    return F.when(is_training, F.pmod("gameId", F.lit(N_FOLDS)).cast("int"))
+
+
+def out_of_fold_sums(games: DataFrame, cutoff: date, **values: Column) -> DataFrame:
+    """Per team and fold, the sums of some values of its sides in the training games of other folds.
+
+    The games are aggregated once; only each team's few sums are then handed to the other folds. A
+    fold's own sums are left out and not subtracted, so that not even their rounding gets in.
+    """
+    own = sides(games.where(is_scored() & ~is_held_out(cutoff)))
+    own = own.groupBy("teamTricode", fold_of(F.lit(True)).alias("own_fold"))
+    own = own.agg(*(F.sum(value).alias(name) for name, value in values.items()))
+    learners = F.array_remove(F.lit([*range(N_FOLDS), None]), F.col("own_fold"))
+    taught = own.withColumn("fold", F.explode(learners)).groupBy(*TEAM_FOLD)
+    return taught.agg(*(F.sum(name).alias(name) for name in values))
+
+
+def learn_mean_margins(games: DataFrame, cutoff: date) -> DataFrame:
+    """The plainest encoding: ``n_games`` and their mean margin as ``strength``."""
+    sums = out_of_fold_sums(games, cutoff, n_games=F.lit(1), total=F.col("margin"))
+    return sums.selectExpr(*TEAM_FOLD, "n_games", "total / n_games AS strength")
+
+
 def learn_team_encoding(
     games: DataFrame, cutoff: date, prior_games: float = 20, half_life_days: float = 365
 ) -> DataFrame:
     """Each code that has a game before the cutoff, with its ``team_index`` and strengths.
 
-    A team counts as if it had also played ``prior_games`` to an average result.
+    A strength is the mean margin beyond home advantage: once over all training games, and once with
+    recent ones counting more. A team counts as if it had also played ``prior_games`` to an average
+    result. The home advantage is estimated out of fold too.
     """
-    train = games.where(~is_held_out(cutoff))
-    home_edge = train.agg(F.avg(spread())).first()[0] or 0.0
-    excess = F.col("margin") - F.when(F.col("side") == "home", home_edge).otherwise(-home_edge)
+    venue, margin = F.when(F.col("side") == "home", 1).otherwise(-1), F.col("margin")
     recency = F.pow(0.5, F.datediff(F.lit(cutoff), "date") / half_life_days)
+    terms = {"n_sides": F.lit(1), "spreads": venue * margin}
+    for name, weight in zip(STRENGTHS, [F.lit(1.0), recency]):
+        terms |= {f"{name}_games": weight, f"{name}_venues": weight * venue, name: weight * margin}
+    sums = out_of_fold_sums(games, cutoff, **terms)
+
+    edges = sums.groupBy("fold").agg(F.expr("sum(spreads) / sum(n_sides) AS home_edge"))
     strengths = (
-        (F.sum(weight * excess) / (F.sum(weight) + prior_games)).alias(name)
-        for name, weight in zip(STRENGTHS, [F.lit(1.0), recency])
+        f"({name} - home_edge * {name}_venues) / ({name}_games + {prior_games}D) AS {name}"
+        for name in STRENGTHS
     )
-    by_team = sides(train).dropna(subset="margin").groupBy("teamTricode").agg(*strengths)
-    vocabulary = build_vocabulary(sides(train))
-    return vocabulary.join(by_team, "teamTricode", "left").fillna(0.0, STRENGTHS)
+    # The broadcast has one row per fold.
+    by_team = lookup(sums, F.broadcast(edges), ["fold"]).selectExpr(*TEAM_FOLD, *strengths)
+    vocabulary = build_vocabulary(sides(games.where(~is_held_out(cutoff))))
+    levels = vocabulary.withColumn("fold", F.explode(F.lit([*range(N_FOLDS), None])))
+    return lookup(levels, by_team, TEAM_FOLD).fillna(0.0, STRENGTHS)
 
 
-def with_identity(games: DataFrame, encoding: DataFrame) -> DataFrame:
+def encode_sides(games: DataFrame, encoding: DataFrame, is_training: Column) -> DataFrame:
+    """Add each game's ``fold``, and the encoding's other columns as ``home`` and ``away``."""
+    entries = encoding.select(*TEAM_FOLD, F.struct(*encoding.drop(*TEAM_FOLD).columns))
+    games = games.withColumn("fold", fold_of(is_training))
+    for side, code in (("home", HOME_TEAM), ("away", AWAY_TEAM)):
+        games = lookup(games, entries.toDF(code, "fold", side), [code, "fold"])
+    return games
+
+
+def with_identity(
+    games: DataFrame, encoding: DataFrame, is_training: Column | bool = False
+) -> DataFrame:
     """Add both sides' positions in the vocabulary and the array ``identity`` of their inputs."""
-    for side, code, index in zip(("home", "away"), (HOME_TEAM, AWAY_TEAM), INDEXES):
-        entries = encoding.select("teamTricode", "team_index", F.struct(*STRENGTHS))
-        games = lookup(games, entries.toDF(code, index, f"_{side}"), [code])
-    home, away = ([f"nvl(_{side}.{name}, 0)" for name in STRENGTHS] for side in ("home", "away"))
-    identity = packed([*home, *away, *map("{} - {}".format, home, away)])
-    return games.withColumn("identity", identity).drop("_home", "_away")
+    home, away = ([f"nvl({side}.{name}, 0)" for name in STRENGTHS] for side in ("home", "away"))
+    added = dict(zip(INDEXES, [F.col("home.team_index"), F.col("away.team_index")]))
+    added["identity"] = packed([*home, *away, *map("{} - {}".format, home, away)])
+    encoded = encode_sides(games, encoding, F.lit(is_training))
+    return encoded.withColumns(added).drop("fold", "home", "away")

@@ -5,6 +5,9 @@ from courtform.schema import RATIOS
 
 _PARTS = ["features_home", "features_away", "features_diff"]
 _SCALED = "list(({0} - mean_{0}) / if(sd_{0} < 1e-9, 1, sd_{0}) ORDER BY place) AS {0}"
+_TEACHERS = "margins m WHERE teamTricode = {0}_TEAM_ABBREVIATION AND m.fold IS DISTINCT FROM g.fold"
+_LEARNED = f"""(SELECT count(*) FROM {_TEACHERS}) AS {{0}}_n_games,
+    coalesce((SELECT avg(margin) FROM {_TEACHERS}), 0) AS {{0}}_strength"""
 _LABELS = "home_team_index, away_team_index, spread, playoff"
 
 _MATCHUPS = f"""(
@@ -49,6 +52,14 @@ LEFT JOIN vocabulary h ON h.teamTricode = HOME_TEAM_ABBREVIATION
 LEFT JOIN vocabulary a ON a.teamTricode = AWAY_TEAM_ABBREVIATION
 """
 
+TEAM_ENCODING_OUT_OF_FOLD = f"""
+WITH margins AS (
+    SELECT gameId, ((gameId % 5 + 5) % 5)::INT AS fold, teamTricode, scored - conceded AS margin
+    FROM {SIDES} WHERE date < {CUTOFF_DATE} AND margin IS NOT NULL)
+SELECT g.gameId, g.fold, {each(_LEARNED, ["home", "away"])}
+FROM (FROM games LEFT JOIN (SELECT DISTINCT gameId, fold FROM margins) USING (gameId)) g
+"""
+
 FEATURE_LABEL_CORRELATION = f"""
 WITH cells AS (
     SELECT spread, unnest({FEATURE_NAMES}) AS name, unnest(features_diff) AS value

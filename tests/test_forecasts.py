@@ -5,14 +5,17 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from courtform.defaults import CUTOFF, PREVIOUS_RUN_DAY, RUN_DAY
+from courtform.functions.columns import packed, spread
 from courtform.jobs.forecasts import PREDICTED, PredictionLedger, score_upcoming
-from courtform.jobs.training import MODEL_SPEC
+from courtform.jobs.training import MODEL_SPEC, as_examples
+from courtform.operators.matchups import PARTS
 from courtform.operators.team_encoding import learn_team_encoding, with_identity
 from courtform.plans.common_sql import LOGGED_GAMES, SIDES, running_averages, team_games
 from courtform.plans.forecasts import prediction_settlement, score_upcoming_games
-from courtform.schema import AVERAGED, FAMILIES, RATIOS
+from courtform.schema import AVERAGED, FAMILIES, HOME_POINTS, RATIOS
 from courtform.sources.store import Store
 from tests.compare import assert_same_rows, data_files, run_sql
 from tests.league import OPEN_SEASON, game, write_rows
@@ -111,3 +114,16 @@ def test_identities_come_from_training_games_and_unknown_teams_are_average(spark
         (2, 0, [0, 0, -4, -3, 4, 3]),
         (None, 1, [0, 0, 4, 3, -4, -3]),
     ]
+
+
+def test_a_training_games_score_never_reaches_its_own_inputs(odd):
+    def inputs(games) -> dict:
+        no_form = dict.fromkeys(PARTS, packed([])) | {"playoff": F.lit(0), "spread": spread()}
+        encoding = learn_team_encoding(games, CUTOFF)
+        examples = as_examples(games.withColumns(no_form), CUTOFF, encoding=encoding)
+        return dict(examples.select("gameId", "inputs").collect())
+
+    rout = F.expr(f"if(gameId = 31, 999, {HOME_POINTS})")
+    before, after = inputs(odd.games()), inputs(odd.games().withColumn(HOME_POINTS, rout))
+    changed = {game_id for game_id in before if after[game_id] != pytest.approx(before[game_id])}
+    assert {30, 32, 101} <= changed and not changed & {1, 31, 36}
