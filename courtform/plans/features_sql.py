@@ -5,6 +5,7 @@ from courtform.plans.common_sql import (
     FEATURES,
     IN_SERIES,
     KEY,
+    LOGGED_GAMES,
     NEW_ENTRIES,
     clean_box,
     complete_boxes,
@@ -15,10 +16,12 @@ from courtform.plans.common_sql import (
     team_games,
     with_means,
 )
-from courtform.schema import ALL_MEASURES, AVERAGED, FAMILIES, MEASURES, RATIOS
+from courtform.plans.loading_sql import SEASON_GAMES_REFRESH
+from courtform.schema import ALL_MEASURES, AVERAGED, FAMILIES, MEASURES, RATIOS, SCHEMAS
 
 _TRADITIONAL_AVERAGES = running_averages([m for m in MEASURES["traditional"] if m in AVERAGED])
 _POINTS = running_averages(["points"])
+_HISTORY = f"list((date, gameId)) OVER ({IN_SERIES})"
 
 
 def _listed(span: int) -> str:
@@ -32,11 +35,23 @@ def _enlarged(family: str, row_id: str = "entry_no") -> str:
         SELECT {row_id} AS row_id, {KEY}, {numbers} FROM added WHERE family = '{family}')"""
 
 
+def _with_form(games: str) -> str:
+    form = "max(form) FILTER (teamTricode = {0}_TEAM_ABBREVIATION) AS points_form_{0}"
+    return f"""(
+        WITH played AS {team_games(FAMILIES, games=games)},
+        forms AS (SELECT {KEY}, form FROM {with_means("played", {"form": ("points", 10)})})
+        SELECT {", ".join(SCHEMAS["games"].names)}, count(teamTricode) AS n_feature_rows,
+            {each(form, ["home", "away"])}
+        FROM {games} LEFT JOIN forms USING (season, gameId) GROUP BY ALL)"""
+
+
 JOIN_BOX_FAMILIES = f"""
 SELECT DISTINCT {KEY}, {", ".join(f"[{', '.join(MEASURES[name])}] AS {name}" for name in FAMILIES)}
 FROM {clean_box(FAMILIES[0])} {each(f"JOIN {{}} USING ({KEY})", map(clean_box, FAMILIES[1:]), " ")}
 """
 
+JOIN_COLOCATED_FAMILIES = JOIN_BOX_FAMILIES
+
 TEAM_GAME_RESULTS = f"""
 SELECT {KEY}, date, points, HOME_TEAM_ABBREVIATION, AWAY_TEAM_ABBREVIATION,
     if(HOME_TEAM_PTS > AWAY_TEAM_PTS, HOME_TEAM_ABBREVIATION, AWAY_TEAM_ABBREVIATION) AS winner,
@@ -92,6 +107,32 @@ SELECT {KEY},
 FROM {with_means("played", running_averages(AVERAGED))}
 """
 
+TEAM_FEATURES_AFTER_INGEST = f"""
+WITH added AS MATERIALIZED (FROM {NEW_ENTRIES} SEMI JOIN {LOGGED_GAMES} USING (season, gameId)),
+{", ".join(map(_enlarged, FAMILIES))}, refreshed AS ({SEASON_GAMES_REFRESH}),
+earlier AS (SELECT {KEY}, date AS old_date, {_HISTORY} AS old_history FROM {team_games(FAMILIES)}),
+played AS MATERIALIZED (
+    SELECT *, {_HISTORY} AS history
+    FROM {team_games(FAMILIES, prefix="enlarged_", games="refreshed")})
+SELECT {KEY},
+    CASE WHEN date IS NULL THEN 'removed' WHEN old_date IS NULL THEN 'new'
+         WHEN date <> old_date THEN 'moved' WHEN history <> old_history THEN 'restated'
+         ELSE 'kept' END AS change,
+    fresh.* EXCLUDE ({KEY}, history)
+FROM (
+    SELECT {KEY}, history, date, n AS game_count, rest AS time_between_games,
+        (n > 82)::BIGINT AS playoff, [{", ".join(RATIOS)}] AS ratios,
+        {", ".join(map(_listed, SPANS))}
+    FROM {with_means("played", running_averages(AVERAGED))}) fresh
+FULL JOIN earlier USING ({KEY})
+"""
+
+GAMES_FEATURES_PUBLISH = f"""
+WITH refreshed AS ({SEASON_GAMES_REFRESH})
+SELECT unnest(['pinned', 'interrupted']) AS reading, * FROM {_with_form("games")}
+UNION ALL SELECT 'finished', * FROM {_with_form("refreshed")}
+"""
+
 LAGGED_RATIO_FEATURES = f"""
 SELECT {KEY}, lag(gameId) OVER series AS previous_gameId,
     {each("lag({0}) OVER series AS prev_{0}", RATIOS)}
