@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from courtform.defaults import CUTOFF
 from courtform.errors import NoTrainingRows
 from courtform.jobs.corrections import merge_corrections
+from courtform.jobs.exchange import import_box_scores
 from courtform.jobs.features import FeatureTable
 from courtform.jobs.ingest import load_box_scores
 from courtform.jobs.matrix import standardize, write_training_set
@@ -17,6 +18,7 @@ from courtform.operators.features import FeatureSpec, build_features
 from courtform.operators.matchups import build_matchups, column_names
 from courtform.schema import AWAY_POINTS, AWAY_TEAM, HOME_POINTS, HOME_TEAM, MEASURES
 from courtform.session import checkpoint
+from courtform.sources.csv_files import write_csv
 from courtform.sources.parquet import seasons_of
 from courtform.sources.store import Store
 from tests.compare import assert_same_rows, data_files
@@ -121,6 +123,46 @@ def test_an_update_restates_corrected_games_once(spark, odd, out):
     assert table.update(store).isEmpty()
 
 
+def assert_equals_a_rebuild(table: FeatureTable, store: Store) -> None:
+    rebuilt = build_features(store.boxes(SPEC.families), store.games(), SPEC)
+    assert_same_rows(table.read(), SPEC.unpack(rebuilt))
+    assert_same_rows(table.games(), store.games())
+
+
+def test_an_update_follows_scores_moved_games_and_withdrawn_seasons(odd, out, killed_in_mid_swap):
+    store = odd.copy_to(out.inside("store"), ["games", "box_traditional", "box_misc"])
+    table, seasons = FeatureTable(out).build(store, SPEC), seasons_of(odd.games())
+    files = data_files(table.path())
+    store.replace_seasons("games", odd.games().fillna(77, [AWAY_POINTS]), seasons)
+    assert table.update(store).isEmpty() and data_files(table.path()) == files
+    assert_same_rows(table.games(), store.games())
+
+    untouched = data_files(f"{table.path()}/season={OPEN_SEASON}")
+    day = F.expr("if(gameId = 31, GAME_DATE + 9, GAME_DATE)")
+    games = odd.games().where("gameId != 60 AND season != '2024-25'").withColumn("GAME_DATE", day)
+    store.replace_seasons("games", games, seasons)
+    assert table.update(store, [OPEN_SEASON]).isEmpty()
+    with killed_in_mid_swap():
+        table.update(store)
+    assert not table.update(store).isEmpty() and table.update(store).isEmpty()
+
+    assert_equals_a_rebuild(table, store)
+    assert data_files(f"{table.path()}/season={OPEN_SEASON}") == untouched
+    changed = table.changes().toPandas().groupby("change").gameId.agg(set)
+    assert changed["moved"] == {31} and {60, 71, 140} < changed["removed"] and changed["restated"]
+
+
+def test_an_update_follows_a_csv_import(odd, out, tmp_path):
+    store = odd.copy_to(out.inside("store"), ["games", "box_traditional", "box_misc"])
+    table = FeatureTable(out).build(store, SPEC)
+    revised = odd.only(["2023-24"]).box("misc").where("gameId != 20").drop("season")
+    write_csv(revised.fillna(1.0), f"{tmp_path}/2023-24_misc_stats", "row_id")
+    import_box_scores(str(tmp_path), store, "misc")
+
+    assert {row.change for row in table.update(store).collect()} == {"corrected", "removed"}
+    assert_equals_a_rebuild(table, store)
+
+
 def test_jobs_killed_in_mid_swap_are_finished_by_a_rerun(odd, out, killed_in_mid_swap):
     store = odd.copy_to(out.inside("store"))
     table = FeatureTable(out).build(store, SPEC)
