@@ -7,6 +7,7 @@ from courtform.defaults import TOURING_CODE
 from courtform.functions.columns import is_scored
 from courtform.models.elo import EloRules, weekly_elo
 from courtform.models.power import fit_power_ratings
+from courtform.models.projection import project_wins
 from courtform.operators.components import connected_components
 from courtform.operators.keyed import lookup
 from courtform.operators.team_games import sides
@@ -23,6 +24,15 @@ def power_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_power_ratings(Store(spark, data_dir).games())
 
 
+def season_win_projection(spark: SparkSession, data_dir: str, known_days: int = 60) -> DataFrame:
+    """Each team's expected final wins and their range, as seen ``known_days`` into its season.
+
+    The range comes from the distribution of its remaining games' results, not from a simulation, so
+    it is the same in every run.
+    """
+    return project_wins(Store(spark, data_dir).games(), known_days)
+
+
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both teams' Elo ratings at the start of each game's week, and the host's expected result.
 
