@@ -2,13 +2,16 @@
 
 from courtform.defaults import SPANS
 from courtform.plans.common_sql import (
+    ALL_FIELDS,
     KEY,
     LOGGED_GAMES,
+    MEASURE_LISTS,
     NEW_ENTRIES,
     RESPONSES,
     each,
     first_entries,
     team_games,
+    with_extras,
     with_means,
 )
 from courtform.schema import FAMILIES
@@ -23,6 +26,15 @@ SELECT family, season, gameId, payload_id, count(*) AS n_rows,
 FROM {NEW_ENTRIES} GROUP BY ALL
 """
 
+STREAM_BOX_LOAD_ALL_FIELDS = f"""
+SELECT 'loaded' AS stage, {ALL_FIELDS}
+FROM (FROM {MEASURE_LISTS} UNION ALL BY NAME FROM {with_extras(NEW_ENTRIES)})
+UNION ALL
+SELECT 'corrected', {ALL_FIELDS}
+FROM (FROM {MEASURE_LISTS} UNION ALL BY NAME FROM {with_extras(first_entries("max"))})
+QUALIFY row_number() OVER (PARTITION BY family, {KEY} ORDER BY row_id NULLS FIRST) = 1
+"""
+
 STREAM_BOX_ASSEMBLY = f"""
 SELECT {KEY}, max(fetched_at) AS ready_at,
     {each("any_value(measures) FILTER (family = '{0}') AS {0}", FAMILIES)}
