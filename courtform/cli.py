@@ -9,18 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtform.defaults import CUTOFF, MAX_FIELDS, SEED, SPANS
 from courtform.jobs import exchange, training
-from courtform.jobs.corrections import merge_corrections
+from courtform.jobs.compaction import TARGET_BYTES, compact_store
+from courtform.jobs.corrections import drop_repeats, merge_corrections
 from courtform.jobs.end_to_end import run_all, train_from_csv
 from courtform.jobs.features import FeatureTable
 from courtform.jobs.forecasts import PredictionLedger, score_upcoming
 from courtform.jobs.ingest import ingest
 from courtform.jobs.matrix import write_matrix, write_training_set
+from courtform.jobs.publishing import publish_features
 from courtform.jobs.repair import repair_store
 from courtform.operators.features import RATIO_MODES, FeatureSpec
 from courtform.operators.team_encoding import learn_team_encoding
+from courtform.plans.spread_models import spread_model_export
 from courtform.schema import FAMILIES
 from courtform.session import build_session, snapshot
-from courtform.sources.store import Store
+from courtform.sources.colocated import ColocatedBoxes
+from courtform.sources.extracts import ExtractFeed
+from courtform.sources.publication import Publication
+from courtform.sources.response_ledger import ResponseLedger
+from courtform.sources.store import STORED_TABLES, Store
 from courtform.streaming.box_assembly import start_box_assembly
 from courtform.streaming.box_load import start_box_load
 from courtform.streaming.fetch_health import start_fetch_health
@@ -47,6 +54,12 @@ OPTIONS = {
     "--families": dict(nargs="+", choices=FAMILIES, default=FAMILIES),
     "--all-fields": dict(action="store_true", help="give undeclared fields columns of their own"),
     "--max-fields": dict(type=int, default=MAX_FIELDS, help="the most such columns in one table"),
+    "--extracts": dict(action="store_true", help="the feed is raw JSON files, not Parquet"),
+    "--one-per-key": dict(action="store_true", help="also drop all but a box score's first copy"),
+    "--target-bytes": dict(type=int, default=TARGET_BYTES, help="the file size to aim at"),
+    "--buckets": dict(type=int, help="default: as before, or by the largest season"),
+    "--keep": dict(type=int, default=3, help="how many of the latest versions stay in use"),
+    "--restore": dict(type=int, metavar="VERSION", help="first make this version current again"),
     "--single-file": dict(action="store_true", help="write one file per table, without seasons"),
     "--spans": dict(nargs="+", type=int, default=SPANS),
     "--shift": dict(type=int, default=1, help="how many games back a row's averages end"),
@@ -59,27 +72,49 @@ OPTIONS = {
 }
 
 
-def _ingest(source: Store, target: Store, **options) -> None:
+def _ingest(source: Store, target: Store, extracts: bool, **options) -> None:
     """Load a landed feed into a store."""
-    ingest(source, target, **options).orderBy("season", "family").show(SHOWN_ROWS)
+    feed = ExtractFeed(source.spark, source.folder) if extracts else source
+    ingest(feed, target, **options).orderBy("season", "family").show(SHOWN_ROWS)
 
 
-def _correct(source: Store, target: Store, families: list[str], **fields) -> None:
+def _loads(source: Store) -> None:
+    """Show what each of a store's loads made of its responses."""
+    outcomes = ResponseLedger.of(source).outcomes().groupBy("run_no", "outcome").count()
+    outcomes.orderBy(["run_no", "outcome"], ascending=[False, True]).show(SHOWN_ROWS)
+
+
+def _correct(
+    source: Store, target: Store, families: list[str], one_per_key: bool, **fields
+) -> None:
     """Merge a feed's latest responses into a store."""
     changes = merge_corrections(source.read("payloads"), target, *families, **fields)
+    if one_per_key:
+        drop_repeats(target, *families)
     changes.groupBy("family", "action").count().show()
 
 
+def _compact(target: Store, target_bytes: int) -> None:
+    """Merge the small files of a store's tables, and split overgrown ones."""
+    for table, n_files in compact_store(target, target_bytes, STORED_TABLES).items():
+        print(f"{table}: {n_files} files replaced")
+
+
+def _colocate(source: Store, target: Store, buckets: int | None) -> None:
+    """Keep a bucketed copy of a store's box scores, whose families join without a shuffle."""
+    print("rewritten seasons:", *ColocatedBoxes(target).sync(source, buckets))
+
+
 def _repair(source: Store, target: Store) -> None:
     """Write a new store with one mended box score per family, game and team."""
     repair_store(source, target).groupBy("action").count().show()
 
 
-def _import_csv(source: Store, target: Store, families: list[str]) -> None:
-    """Load per-season CSV files of games and box scores into a store."""
-    exchange.import_games(source.folder, target)
-    for family in families:
-        exchange.import_box_scores(source.folder, target, family)
+def _import_csv(source: Store, target: Store, families: list[str], max_fields: int) -> None:
+    """Load per-season CSV files of games and box scores into a store, with all their columns."""
+    replaced = exchange.import_folder(source.folder, target, families, max_fields)
+    for table, seasons in replaced.items():
+        print(f"{table}:", *seasons or ["unchanged"])
 
 
 def _features(source: Store, target: Store, seasons: list[str] | None, **spec) -> None:
@@ -92,6 +127,19 @@ def _update_features(source: Store, target: Store, seasons: list[str] | None) ->
     FeatureTable(target).update(source, seasons).groupBy("change").count().show()
 
 
+def _publish(source: Store, target: Store, **spec) -> None:
+    """Publish a store's games and features together, as a new version if anything changed."""
+    publication = Publication(target.spark, target.folder)
+    print("current version:", publish_features(source, publication, FeatureSpec(**spec)).number)
+
+
+def _versions(target: Store, keep: int, restore: int | None) -> None:
+    """Show a publication's current version, and the folders that recent versions do not read."""
+    publication = Publication(target.spark, target.folder)
+    current = publication.restore(restore) if restore else publication.current()
+    print(f"current version: {current.number}", *publication.unused(keep), sep="\nunused: ")
+
+
 def _add_spans(source: Store, target: Store, spans: list[int]) -> None:
     """Add the averages of further spans to written features."""
     FeatureTable(target).add_spans(source, spans)
@@ -129,6 +177,11 @@ def _train_csv(
     target.spark.read.parquet(target.path("metrics")).orderBy("model").show(SHOWN_ROWS)
 
 
+def _export_model(source: Store, target: Store, cutoff: date, seed: int) -> None:
+    """Fit a model with one-hot teams, and write it as a node table and as a scoring pipeline."""
+    spread_model_export(source.spark, source.folder, target.folder, cutoff, seed).show(SHOWN_ROWS)
+
+
 def _predict(source: Store, target: Store, cutoff: date) -> None:
     """Score a store's held-out games with the models saved in the target."""
     models, spec = training.load_models(target), training.saved_spec(target)
@@ -184,17 +237,23 @@ def _query(name: str, source: Store, out: str | None) -> None:
 
 
 COMMANDS = {
-    "ingest": (_ingest, "source target --run-day --seasons --all-fields --max-fields"),
-    "correct": (_correct, "source target --families --all-fields --max-fields"),
+    "ingest": (_ingest, "source target --run-day --seasons --extracts --all-fields --max-fields"),
+    "loads": (_loads, "source"),
+    "correct": (_correct, "source target --families --one-per-key --all-fields --max-fields"),
+    "compact": (_compact, "target --target-bytes"),
+    "colocate": (_colocate, "source target --buckets"),
     "repair": (_repair, "source target"),
-    "import-csv": (_import_csv, "source target --families"),
+    "import-csv": (_import_csv, "source target --families --max-fields"),
     "features": (_features, "source target --seasons --spans --shift --ratios --families"),
     "update-features": (_update_features, "source target --seasons"),
+    "publish": (_publish, "source target --spans --shift --ratios --families"),
+    "versions": (_versions, "target --keep --restore"),
     "add-spans": (_add_spans, "source target --spans"),
     "export-csv": (_export_csv, "source target --single-file"),
     "matrix": (_matrix, "source target --cutoff --team-columns"),
     "train": (_train, "source target --cutoff --models --seed --team-identity"),
     "train-csv": (_train_csv, "games features target --cutoff --models --seed"),
+    "export-model": (_export_model, "source target --cutoff --seed"),
     "predict": (_predict, "source target --cutoff"),
     "score": (_score, "source target --run-day"),
     "settle": (_settle, "source target"),
