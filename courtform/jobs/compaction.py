@@ -1,8 +1,8 @@
 """Merging the small files that many loads leave in a store, and splitting overgrown ones.
 
 A file is small below a quarter of the target size, and overgrown beyond twice the target. Each
-folder's small files are packed into bins of that size, and one task writes each bin as a file. Files
-of a good size are not read, so the job costs what arrived since it last ran.
+folder's small files are packed into bins of that size, and one task writes each bin as a file.
+Files of a good size are not read, so the job costs what arrived since it last ran.
 """
 
 import math
@@ -84,7 +84,7 @@ def list_files(store: Store, table: str) -> DataFrame:
 
 
 def rows_by_file(store: Store) -> DataFrame:
-    """Every box score with the ``file_path``, from the store's top, and ``file_bytes`` of its file."""
+    """Every box score with its ``file_path`` within the store, and that file's ``file_bytes``."""
 
     def located(table: str, measures: Sequence[str]) -> DataFrame:
         path = store.path(table)
@@ -132,11 +132,12 @@ def _rewrite(store: Store, table: str, bins: Sequence[Bin]) -> None:
     routing = small_table(spark, dict(zip(["_file", "_first", "_count"], zip(*routes))))
     output = (F.col("_first") + F.pmod(F.xxhash64("*"), "_count")).cast("int")
     chosen = rows.where(file_in_table(path).isin(old)).withColumn("_file", file_in_table(path))
-    routed = chosen.join(F.broadcast(routing), "_file").select(*rows.columns, output.alias("_output"))
+    routed = chosen.join(F.broadcast(routing), "_file").withColumn("_output", output)
+    by_output = routed.select(*rows.columns, "_output").repartitionById(len(folders), "_output")
 
     step = uuid.uuid4().hex[:12]
     staged = f"{beside(path, 'swaps')}/{step}"
-    in_order = routed.repartitionById(len(folders), "_output").sortWithinPartitions("_output", "gameId")
+    in_order = by_output.sortWithinPartitions("_output", "gameId")
     in_order.write.option("maxRecordsPerFile", 0).partitionBy("_output").parquet(staged)
     new = {
         f"{folder}/compacted-{step}-{at}.parquet": f"{staged}/_output={at}/{name}"

@@ -1,8 +1,8 @@
 """Loading the landed feed into a store of games and box scores.
 
 A load decodes the responses that the store's ledger does not list, and adds the games that a
-family's table lacks. So it costs what is new, a rerun after a failure finishes the work, and a rerun
-after success changes nothing. A store takes one writer at a time.
+family's table lacks. So it costs what is new, a rerun after a failure finishes the work, and a
+rerun after success changes nothing. A store takes one writer at a time.
 """
 
 from collections.abc import Callable, Sequence
@@ -23,6 +23,7 @@ from courtform.operators.responses import decode, on_all_cores, unusable, usable
 from courtform.schema import FAMILIES, FAMILY_GAME, GAME, box_table
 from courtform.session import accept_repeated_names, checkpoint, concurrently
 from courtform.sources.box_rows import (
+    Numbering,
     add_extra_columns,
     as_stored,
     held_games,
@@ -30,7 +31,7 @@ from courtform.sources.box_rows import (
     rows_with_lineage,
 )
 from courtform.sources.parquet import append_partitions, replace_partitions, seasons_of, small_table
-from courtform.sources.response_ledger import ResponseLedger
+from courtform.sources.response_ledger import WAITING, ResponseLedger
 from courtform.sources.store import STORED_TABLES, Store
 
 # Called with a family and its number of new rows as soon as they are saved. Families are then
@@ -96,7 +97,7 @@ def load_box_scores(
     """Append the first usable response of each game that its family lacks.
 
     Responses that an earlier load has handled are skipped undecoded, and the others are entered in
-    the store's ledger. With ``games``, usable responses for other games wait unhandled. Every
+    the store's ledger. With ``games``, usable responses for other games wait for those. Every
     unusable response goes to the quarantine. With ``all_fields``, each undeclared field gets a
     column of its own in its family's table; more than ``max_fields`` of them stop the load before
     it appends anything. Of the store, only the keys of the new responses' seasons are read.
@@ -104,9 +105,12 @@ def load_box_scores(
     accept_repeated_names(store.spark)
     store.prepare()
     ledger = ResponseLedger.of(store)
-    new = ledger.unhandled(responses.where(F.col("family").isin(*FAMILIES)))
+    new = ledger.unhandled(responses.where(F.col("family").isin(*FAMILIES)), games)
     decoded = checkpoint(decode(on_all_cores(new), all_fields))
     store, first_row = store.or_empty().only(seasons_of(decoded)), ledger.begin()
+    if ledger.n_runs and not store.seasons:
+        return BoxLoad(Numbering.after(store).run_no, decoded)
+
     met = checkpoint(_with_standing(decoded.drop("body"), store, games, first_row))
     wanted = met.where("held_row IS NULL AND is_listed")
     rows, run_no = number_rows(first_per_key(usable(wanted), FAMILY_GAME, "payload_id"), store)
@@ -117,7 +121,7 @@ def load_box_scores(
         extras = store.extra_columns(box_table(family)) if all_fields else []
         store.append(box_table(family), as_stored(rows, family, extras))
 
-    writes = [partial(ledger.stage, _outcomes(met)), partial(quarantine, decoded, store)]
+    writes = [partial(ledger.stage, _outcomes(met), games), partial(quarantine, decoded, store)]
     if on_saved is None:
         writes += [partial(append, family) for family in FAMILIES]
     staged, *_ = concurrently(store.spark, lambda write: write(), writes)
@@ -138,7 +142,7 @@ def quarantine(responses: DataFrame, store: Store) -> None:
 def _with_standing(
     decoded: DataFrame, store: Store, games: DataFrame | None, first_row: int
 ) -> DataFrame:
-    """Add whether each response's game ``is_listed``, and if it ``was_present`` as the run began."""
+    """Add whether each response's game ``is_listed``, and ``was_present`` as the run began."""
     met = lookup(decoded, held_games(rows_with_lineage(store)), FAMILY_GAME)
     met = met.withColumn("was_present", F.col("held_row") < first_row)
     if games is None:
@@ -149,21 +153,21 @@ def _with_standing(
 
 
 def _outcomes(met: DataFrame) -> DataFrame:
-    """What becomes of each response that does not have to wait for its game."""
+    """What becomes of each distinct response, and how many rows and values it adds."""
     values = F.size(F.array_compact(F.flatten("teams.measures")))
     counted = met.withColumns({"n_rows": F.size("teams"), "n_values": values}).drop("teams")
-    is_settled = "reason IS NOT NULL OR is_listed OR held_row IS NOT NULL"
-    settled = counted.where(is_settled).dropDuplicates(["payload_id"])
+    distinct = counted.dropDuplicates(["payload_id"])
     # What a stopped attempt has stored stays, even if a response with a lower id has come since.
     chosen = F.coalesce(F.min("held_payload"), F.min("payload_id")).alias("chosen")
     outcome = (
         F.when(F.isnotnull("reason"), "unusable")
         .when(F.col("was_present"), "present")
+        .when(F.isnull("held_row") & ~F.col("is_listed"), WAITING)
         .when(F.col("payload_id") == F.col("chosen"), "loaded")
         .otherwise("repeat")
     )
     added = {name: F.expr(f"if(outcome = 'loaded', {name}, 0)") for name in ("n_rows", "n_values")}
-    judged = lookup(settled, usable(settled).groupBy(*FAMILY_GAME).agg(chosen), FAMILY_GAME)
+    judged = lookup(distinct, usable(distinct).groupBy(*FAMILY_GAME).agg(chosen), FAMILY_GAME)
     return judged.withColumn("outcome", outcome).withColumns(added)
 
 

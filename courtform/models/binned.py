@@ -34,8 +34,10 @@ POINTS_PER_BIN = 16
 MIN_PARTITIONS, MIN_PARTITION_ROWS = 3, 1_000
 TREES_PER_CHECKPOINT = 8
 
-# A task measures at most this many bytes of histograms in a pass, and adds up those of so many others.
+# A task measures at most this many bytes of histograms in a pass.
 HISTOGRAM_BYTES = 32 << 20
+
+# One merge adds up the histograms of about so many tasks.
 FAN_IN = 8
 
 # In place of a node, this marks a model's squared errors.
@@ -146,7 +148,8 @@ class BinnedExamples:
     def _finish_subtrees(self, trees: Mapping[int, GrowingTree]) -> None:
         """Shuffle each small node's rows to a task that grows all below it (Panda et al., 2009)."""
         sizes = {(at, node): n for at, tree in trees.items() for node, n in tree.subtrees.items()}
-        n_tasks = max(min(self._cores, len(sizes)), math.ceil(sum(sizes.values()) / self._task_rows))
+        needed = math.ceil(sum(sizes.values()) / self._task_rows)
+        n_tasks = max(needed, min(self._cores, len(sizes)))
         task_of = _dealt(sizes, n_tasks)
         splits = {model: tree.splits for model, tree in trees.items()}
         settings = {model: tree.settings for model, tree in trees.items()}

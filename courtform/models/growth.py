@@ -76,7 +76,7 @@ class GrowingTree:
 
 
 class NodeRows(dict):
-    """By node, the places of a chunk's training rows that ``splits`` send there, found on demand."""
+    """By node, those of a chunk's training rows that ``splits`` send there, found on demand."""
 
     def __init__(self, chunk: Chunk, splits: dict[int, Split], root: int = ROOT):
         super().__init__({root: np.flatnonzero(~chunk.held_out)})

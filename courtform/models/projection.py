@@ -24,7 +24,7 @@ def project_wins(games: DataFrame, known_days: int) -> DataFrame:
     """
     # The three broadcasts have one row per season.
     cuts = games.groupBy("season").agg(F.date_add(F.min("GAME_DATE"), known_days).alias("cut"))
-    games = games.join(F.broadcast(cuts), "season").withColumn("remains", F.expr("GAME_DATE >= cut"))
+    games = games.join(F.broadcast(cuts), "season").selectExpr("*", "GAME_DATE >= cut AS remains")
     games = snapshot(games.where(F.col("remains") | is_scored()))
     rated = snapshot(_with_expected_spread(games, fit_power_ratings(games.where("NOT remains"))))
 

@@ -42,8 +42,8 @@ class Split(NamedTuple):
 class WithIndicators:
     """A ``dense`` matrix followed by any number of 0/1 columns, which are never spelled out.
 
-    ``levels`` has, per row, the numbers of those of them that are 1; a negative one sets none. It is
-    indexed like a matrix, by rows and inputs.
+    ``levels`` has, per row, the numbers of those of them that are 1; a negative one sets none. It
+    is indexed like a matrix, by rows and inputs.
     """
 
     dense: np.ndarray

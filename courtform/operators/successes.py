@@ -1,9 +1,9 @@
 """The distribution of the number of successes among independent trials of unequal chances.
 
 A group may have any number of trials, so everything is a sum that tasks can add up apart. The
-logarithm of the characteristic function is such a sum. At a fixed number of frequencies it gives the
-exact distribution of the count modulo that number, which pins the count down while it varies little.
-Where it varies more, the normal curve with a correction for skew is as close.
+logarithm of the characteristic function is such a sum. At a fixed number of frequencies it gives
+the exact distribution of the count modulo that number, which pins the count down while it varies
+little. Where it varies more, the normal curve with a correction for skew is as close.
 """
 
 import math
@@ -34,7 +34,7 @@ def normal_cdf(z: Column) -> Column:
 def success_quantiles(
     trials: DataFrame, keys: Sequence[str], levels: Mapping[str, float]
 ) -> DataFrame:
-    """Per group of rows with a ``chance``: ``n_trials``, the ``mean`` count and the named quantiles.
+    """Per group of rows with a ``chance``: ``n_trials``, the ``mean`` count and its quantiles.
 
     A quantile is the smallest count whose cumulative probability reaches its level, give or take
     0.005 in that probability.

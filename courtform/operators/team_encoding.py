@@ -4,9 +4,10 @@ One column per team would grow without bound. Each level of the vocabulary is th
 its margins in the training games. A level's number is never an input. The encoding stays a table,
 and a code outside it is an average team.
 
-Margins are made of the labels, so an input must not contain its own game's. Training games are dealt
-into folds by id, and each is encoded from the other folds only. An encoding thus has a row per team
-and ``fold``, and one with a null fold, learned from all training games, for every other game.
+Margins are made of the labels, so an input must not contain its own game's. Training games are
+dealt into folds by id, and each is encoded from the other folds only. An encoding thus has a row
+per team and ``fold``, and one with a null fold, learned from all training games, for every other
+game.
 """
 
 from datetime import date

@@ -56,38 +56,42 @@ class ColocatedBoxes:
             rows = store.only(stale).box(family).withColumn(FOLDER_COLUMN, F.col("season"))
             writer = rows.repartition(n_buckets, *TEAM_GAME).write.partitionBy(FOLDER_COLUMN)
             writer = writer.bucketBy(n_buckets, *TEAM_GAME).sortBy(*TEAM_GAME).format("parquet")
+            # Buckets can only be written through the catalog. The files outlive the entry.
             writer.saveAsTable(f"written_{family}_{name}", path=self._path(name, family))
+            store.spark.sql(f"DROP TABLE written_{family}_{name}")
 
         concurrently(store.spark, write, FAMILIES)
         folders = {season: name if season in stale else before["folders"][season] for season in now}
-        self._log.append(number, {"n_buckets": n_buckets, "digests": now, "folders": folders})
+        layout = {"name": name, "n_buckets": n_buckets, "digests": now, "folders": folders}
+        self._log.append(number, layout)
         return stale
 
     def boxes(self, seasons: Sequence[str] | None = None) -> dict[str, DataFrame]:
         """The families as :meth:`courtform.sources.store.Store.boxes` gives them."""
         if not (number := self._log.last()):
             raise FileNotFoundError(f"{self.out.folder} holds no box scores yet")
-        spark, layout = self.out.spark, self._log.read(number)
-        wanted = [each for each in layout["folders"] if seasons is None or each in seasons]
-
-        def declare(family: str) -> DataFrame:
-            table, key = f"{box_table(family)}_{uuid.uuid4().hex[:12]}", ", ".join(TEAM_GAME)
-            measures = ", ".join(f"{name} DOUBLE" for name in MEASURES[family])
-            spark.sql(
-                f"""CREATE TABLE {table} (row_id BIGINT, season STRING, gameId BIGINT,
-                    teamTricode STRING, {measures}, {FOLDER_COLUMN} STRING)
-                USING parquet PARTITIONED BY ({FOLDER_COLUMN})
-                CLUSTERED BY ({key}) SORTED BY ({key}) INTO {layout["n_buckets"]} BUCKETS
-                LOCATION {_quoted(qualified(spark, self.out.folder))}"""
-            )
-            for season in wanted:
-                path = self._path(layout["folders"][season], family)
-                if exists(spark, folder := partition_folder(spark, path, [FOLDER_COLUMN], [season])):
-                    partition = f"({FOLDER_COLUMN} = {_quoted(season)}) LOCATION {_quoted(folder)}"
-                    spark.sql(f"ALTER TABLE {table} ADD PARTITION {partition}")
-            return spark.table(table).drop(FOLDER_COLUMN)
-
-        return {family: declare(family) for family in FAMILIES}
+        layout = self._log.read(number)
+        wanted = F.lit(True) if seasons is None else F.col(FOLDER_COLUMN).isin(list(seasons))
+        tables = {family: self._declared(family, layout) for family in FAMILIES}
+        return {family: rows.where(wanted).drop(FOLDER_COLUMN) for family, rows in tables.items()}
+
+    def _declared(self, family: str, layout: dict) -> DataFrame:
+        """One version of a family, as a table whose partitions lie where the log says."""
+        spark, table = self.out.spark, f"{box_table(family)}_{layout['name']}"
+        key, measures = ", ".join(TEAM_GAME), (f"{name} DOUBLE" for name in MEASURES[family])
+        spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {table} (row_id BIGINT, season STRING, gameId BIGINT,
+                teamTricode STRING, {", ".join(measures)}, {FOLDER_COLUMN} STRING)
+            USING parquet PARTITIONED BY ({FOLDER_COLUMN})
+            CLUSTERED BY ({key}) SORTED BY ({key}) INTO {layout["n_buckets"]} BUCKETS
+            LOCATION {_quoted(self._path(layout["name"], family))}"""
+        )
+        for season, name in layout["folders"].items():
+            folder = partition_folder(spark, self._path(name, family), [FOLDER_COLUMN], [season])
+            if exists(spark, folder):
+                partition = f"({FOLDER_COLUMN} = {_quoted(season)}) LOCATION {_quoted(folder)}"
+                spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION {partition}")
+        return spark.table(table)
 
     @property
     def _log(self) -> CommitLog:

@@ -6,9 +6,9 @@
     payloads/season=<season>/family=<family>/*.json
 
 Responses are one object per line, which Spark reads by itself. A log file is one document,
-``{"headers": [names], "rowSet": [[values], ...]}``, whose columns may come in any order. That format
-is a data source of its own. It neither lists nor opens the folders of seasons that were not asked
-for, and packs its many small files into tasks by size.
+``{"headers": [names], "rowSet": [[values], ...]}``, whose columns may come in any order. That
+format is a data source of its own. It neither lists nor opens the folders of seasons that were not
+asked for, and packs its many small files into tasks by size.
 """
 
 import json

@@ -21,7 +21,7 @@ from courtform.sources.parquet import SEASONS, empty_table, in_seasons, write_ta
 
 
 class Replacement(NamedTuple):
-    """``rows`` as the whole content of a table's ``seasons``, even of those that they leave empty."""
+    """``rows`` as the whole content of a table's ``seasons``, even of those they leave empty."""
 
     rows: DataFrame
     seasons: Sequence[str]
@@ -107,7 +107,7 @@ class Publication:
         return self.version(self._log.append(self._log.last(), self._log.read(number)))
 
     def unused(self, keep: int) -> list[str]:
-        """The data folders that none of the latest ``keep`` versions reads, for the owner to expire.
+        """The data folders that none of the latest ``keep`` versions reads, and that may expire.
 
         Attempts at the next version are not listed, since one of them may still be running.
         """

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from courtform.functions.columns import nan_as_null
 from courtform.schema import FAMILIES, MEASURES, SCHEMAS, box_table
 from courtform.session import concurrently, new_folder
+from courtform.sources.commits import CommitLog
 from courtform.sources.files import exists, names_in, partition_folder, write_json
 from courtform.sources.parquet import (
     SEASONS,
@@ -157,18 +158,21 @@ class Store:
 
     def forget_numbering(self) -> None:
         """Have the next load look up the highest row id. Needed after rows arrive another way."""
-        self._forget("numbering")
+        if exists(self.spark, marker := self.path("numbering", "json")):
+            write_json(self.spark, marker, {})
+
+    def ledger_generations(self) -> CommitLog:
+        """A log with an entry for each time that the store began a new ledger of responses."""
+        return CommitLog(self.spark, self.inside("response_ledgers").folder)
 
     def forget_responses(self) -> None:
         """Have the next load look at every response again. Needed after loaded rows are gone."""
-        self._forget("response_ledger")
-
-    def _forget(self, name: str) -> None:
-        if exists(self.spark, marker := self.path(name, "json")):
-            write_json(self.spark, marker, {})
+        if exists(self.spark, (log := self.ledger_generations()).folder):
+            log.append(log.last(), {})
 
     def _fill(self, target: "Store", tables: dict[str, DataFrame], mode: str) -> "Store":
         def write(name: str) -> None:
+            finish_swap(self.spark, target.path(name))
             by_shard(tables[name]).write.parquet(target.path(name), mode, list(SHARDS))
 
         if mode != "ignore":

@@ -1,8 +1,9 @@
 """Exchanging some files of a table for others that hold the same rows.
 
-The exchange is noted before any file moves. First all new files come in, then the old ones leave for
-the folder ``retired`` beside the table, where they are kept. A reader that finds the note hides the
-new files until all are in, and the old ones from then on, so it sees every row once at any point.
+The exchange is noted before any file moves. First all new files come in, then the old ones leave
+for the folder ``retired`` beside the table, where they are kept. A reader that finds the note hides
+the new files until all are in, and the old ones from then on, so it sees every row once at any
+point.
 """
 
 from collections.abc import Mapping, Sequence
@@ -26,9 +27,10 @@ def beside(path: str, purpose: str) -> str:
 
 
 def swap_files(spark: SparkSession, path: str, new: Mapping[str, str], old: Sequence[str]) -> None:
-    """Put the ``new`` files in place of the ``old`` ones; both are named as :func:`file_in_table` does.
+    """Put the ``new`` files in place of the ``old`` ones.
 
-    ``new`` also says where each is now, on the table's file system.
+    Both are named as :func:`file_in_table` does. ``new`` also says where each is now, which must be
+    on the table's file system.
     """
     write_json(spark, _note(path), {"new": new, "old": old})
     finish_swap(spark, path)

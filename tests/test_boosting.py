@@ -130,7 +130,7 @@ def test_more_partitions_give_the_same_trees_even_if_the_cache_is_lost(
 def test_subtrees_grown_in_tasks_equal_those_grown_level_by_level(noisy, monkeypatch):
     deep = [BoostSettings(7, 3, 0.3), BoostSettings(2, 3, 0.3)]
     sizes, dealt = [], binned._dealt
-    monkeypatch.setattr(binned, "_dealt", lambda own, n: sizes.extend(own.values()) or dealt(own, n))
+    monkeypatch.setattr(binned, "_dealt", lambda x, n: sizes.extend(x.values()) or dealt(x, n))
     in_tasks = fit_boosted(noisy[0], NAMES, deep)
     assert 0 < max(sizes) <= in_tasks[0].n_train / 2
 
@@ -154,7 +154,8 @@ def test_indicators_given_by_level_fit_like_columns_of_their_own(spark):
     (wide,) = fit_boosted(spelled, list("x01234567"), settings)
     (narrow,) = fit_boosted(sparse, ["x"], settings, n_indicators=8)
     assert (narrow.splits()["input"] > 0).any()
-    assert values_of(sparse, prediction(narrow)) == pytest.approx(values_of(spelled, prediction(wide)))
+    expected = values_of(spelled, prediction(wide))
+    assert values_of(sparse, prediction(narrow)) == pytest.approx(expected)
 
 
 def test_held_out_labels_never_shape_a_tree(noisy, model):

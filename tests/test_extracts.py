@@ -1,4 +1,4 @@
-"""Raw extracts give the same store as the Parquet feed. All files here are made up for the tests."""
+"""Raw extracts give the same store as the Parquet feed. The files are made up for the tests."""
 
 import json
 from collections import defaultdict
@@ -51,7 +51,7 @@ def test_extracts_hold_the_feed_however_they_are_filtered_or_packed(spark, odd,
 
 
 def test_a_run_for_one_season_opens_no_other_and_equals_that_from_parquet(odd, out, feed):
-    for name in ("game_log/season=2019-20/cut.json", "payloads/season=2019-20/family=misc/cut.json"):
+    for name in ("game_log/season=2019-20/0.json", "payloads/season=2019-20/family=misc/0.json"):
         write(Path(feed.folder, name), "corrupted on purpose")
     raw, plain = out.inside("raw"), out.inside("plain")
     report = ingest(feed, raw, RUN_DAY, [OPEN_SEASON])

@@ -1,7 +1,6 @@
 """How box scores lie in files: few per shard, compacted by size, and bucketed for the join."""
 
 from collections import Counter
-from pathlib import Path
 
 import pytest
 from hypothesis import given, settings

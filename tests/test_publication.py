@@ -24,7 +24,8 @@ def publication(spark, out):
 def replacing(spark, values: dict[str, int | None], column: str = "value") -> dict:
     """A row for each season that has a value; the others are emptied."""
     rows = [each for each in values.items() if each[1] is not None]
-    return {"t": Replacement(spark.createDataFrame(rows, f"season string, {column} int"), [*values])}
+    table = spark.createDataFrame(rows, f"season string, {column} int")
+    return {"t": Replacement(table, list(values))}
 
 
 def content(version) -> dict:

@@ -85,8 +85,9 @@ def test_a_stopped_run_is_taken_up_again_with_the_rows_that_it_stored(out, land)
         if n_rows:
             raise InterruptedError
 
+    feed = land(response(5, 1, BOTH), response(6, 1, BOTH, "track"))
     with pytest.raises(InterruptedError):
-        load_box_scores(land(response(5, 1, BOTH), response(6, 1, BOTH, "track")), out, on_saved=stop)
+        load_box_scores(feed, out, on_saved=stop)
     assert outcomes(out) == {}
 
     load_box_scores(land(response(2, 1, BOTH)), out)
@@ -94,10 +95,13 @@ def test_a_stopped_run_is_taken_up_again_with_the_rows_that_it_stored(out, land)
     assert out.box("traditional").count() == out.box("track").count() == 2
 
 
-def test_a_response_waits_until_its_game_is_known(spark, out, land, tmp_path):
+def test_a_response_waits_until_its_game_is_known(spark, out, land, tmp_path, decoded):
     feed = land(response(1, 7, BOTH))
     games = Store(spark, write_rows(tmp_path, "games", [game(7, RUN_DAY, "A", "B")])).games()
     load_box_scores(feed, out, games.limit(0))
     assert outcomes(out) == {}
+    feed = land(response(2, 8, None))
+    load_box_scores(feed, out, games.limit(0))
     load_box_scores(feed, out, games)
-    assert outcomes(out) == {1: (2, "loaded", 2, 3)}
+    assert decoded == [{1}, {2}, {1}]
+    assert outcomes(out) == {1: (3, "loaded", 2, 3), 2: (2, "unusable", 0, 0)}
