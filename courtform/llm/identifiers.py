@@ -32,6 +32,9 @@ SLOT_TOKEN = re.compile(r"""[^\s"'`,;:=()\[\]{}<>]++""")
 SLOT_WORD = re.compile(r"[^\W_]++")
 VALUE_MARK = re.compile(r"""[:=]|\s["'`]""")
 
+# Up to two further words, or nothing from inside a word.
+NEXT_WORDS = re.compile(r"(?<=[^\W_])(?=[^\W_])|(?:[\W_]*+[^\W_]++){0,2}")
+
 DIGIT_OR_AT = re.compile(r"[0-9@]")
 NOT_DIGITS = re.compile(r"[^0-9]+")
 
@@ -96,6 +99,17 @@ def slot_spans(text: str, patterns: Set[tuple[str, str]]) -> Iterator[tuple[Span
         previous_end = end
 
 
+def contexts(text: str, spans: Iterable[Span]) -> Iterator[tuple[str, str]]:
+    """The text before and after each span, as far as two whole words reach on either side.
+
+    A span that begins or ends inside a word has no context on that side.
+    """
+    backwards = text[::-1]
+    for start, _, end in spans:
+        before = NEXT_WORDS.match(backwards, len(text) - start)[0][::-1]
+        yield before, NEXT_WORDS.match(text, end)[0]
+
+
 def mask(text: str, spans: Iterable[Span]) -> str:
     """Replace each span by its kind, as in ``[EMAIL]``. Overlapping spans go as the first one."""
     parts, done = [], 0

@@ -15,6 +15,7 @@ and copies of one text count once, for a pattern or against it. The graph stays
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice, repeat
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,7 @@ from courtform.llm.identifiers import (
     Span,
     base_spans,
     candidate_spans,
+    contexts,
     mask,
     slot_spans,
 )
@@ -34,8 +36,6 @@ from courtform.llm.joins import build_side, sized
 from courtform.operators.keyed import lookup
 from courtform.session import snapshot
 
-# A pattern's words lie within this many characters of its token, which also bounds its size.
-CONTEXT_CHARACTERS = 60
 CONTEXT_WORD = r"[\p{L}\p{N}]+"
 
 # Words that announce an identifier or a credential.
@@ -114,12 +114,12 @@ class Bootstrapper:
 
     An instance gets the confidence that at least one of its trusted patterns is right, times
     ``decay``, so that trust fades with the distance from the seeds. Learning ends when a step
-    finds no new instance, or after ``iterations``. One of the ``cues`` gives seeds only if the
-    corpus bears it out, by putting codes after it more often than ordinary words.
+    finds no new instance, unless ``iterations`` ends it sooner. One of the ``cues`` gives seeds
+    only if the corpus bears it out, by putting codes after it more often than ordinary words.
     """
 
     cues: Sequence[str] = CUES
-    iterations: int = 4
+    iterations: int | None = None
     min_support: int = 3
     min_confidence: float = 0.6
     unknown_weight: float = 0.1
@@ -139,7 +139,7 @@ class Bootstrapper:
         known = snapshot(certain.distinct().withColumn("belief", F.lit(1.0)))
 
         patterns = self._trusted_patterns(graph, known)
-        for _ in range(self.iterations):
+        for _ in islice(repeat(None), self.iterations):
             patterns = snapshot(patterns)
             if patterns.isEmpty():
                 break
@@ -191,14 +191,10 @@ def _mentions() -> Column:
 
     def scan(text: str) -> list[tuple]:
         seeds = base_spans(text)
+        spans = [*seeds, *candidate_spans(text, seeds)]
         return [
-            (
-                tuple(span),
-                text[max(0, span.start - CONTEXT_CHARACTERS) : span.start],
-                text[span.start : span.end],
-                text[span.end : span.end + CONTEXT_CHARACTERS],
-            )
-            for span in [*seeds, *candidate_spans(text, seeds)]
+            (tuple(span), before, text[span.start : span.end], after)
+            for span, (before, after) in zip(spans, contexts(text, spans))
         ]
 
     fields = f"span:struct<{SPAN_FIELDS}>, before:string, token:string, after:string"

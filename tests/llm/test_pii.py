@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from courtform.llm.identifiers import KINDS, base_spans, candidate_spans, mask
+from courtform.llm.identifiers import KINDS, base_spans, candidate_spans, contexts, mask
 from courtform.llm.joins import BROADCAST_SETTING
 from courtform.llm.pii import Bootstrapper
 from courtform.llm.queries import personal_data_spans
@@ -58,7 +58,8 @@ def test_linear_searches_find_what_the_plain_patterns_find(text):
 @pytest.mark.parametrize("unit", ["a", "1", "1.", "1 ", "a.", "a@", "@a.b", "+1 ", "a-"])
 def test_long_runs_take_linear_time(unit):
     text, started = unit * 200_000 + " 1@", time.process_time()
-    list(candidate_spans(text, base_spans(text)))
+    seeds = base_spans(text)
+    list(contexts(text, [*seeds, *candidate_spans(text, seeds)]))
     assert time.process_time() - started < 3
 
 
@@ -167,3 +168,12 @@ def test_redaction_changes_only_the_spans_and_their_length(spark):
 def test_overlapping_spans_are_masked_as_one():
     text = "see 1.2.3.4@host.example now"
     assert mask(text, base_spans(text)) == "see [EMAIL] now"
+
+
+def test_learning_goes_on_until_nothing_is_new_and_takes_whole_words(spark):
+    tokens = [[f"user{n}@example.com" for n in range(8)]]
+    tokens += [[f"K{step}-{7000 + n}" for n in range(8)] for step in range(5)]
+    cues = [f"{'long' * 30}{letter}" for letter in "abcde"]
+    texts = [f"{cue} {token}" for at, cue in enumerate(cues) for token in sum(tokens[at:][:2], [])]
+    findings = Bootstrapper().learn(as_docs(spark, texts))
+    assert learned_tokens(findings, texts)[-8:] == [[token] for token in tokens[5]]
