@@ -110,16 +110,6 @@ def contexts(text: str, spans: Iterable[Span]) -> Iterator[tuple[str, str]]:
         yield before, NEXT_WORDS.match(text, end)[0]
 
 
-def mask(text: str, spans: Iterable[Span]) -> str:
-    """Replace each span by its kind, as in ``[EMAIL]``. Overlapping spans go as the first one."""
-    parts, done = [], 0
-    for start, kind, end in sorted(spans):
-        if start >= done:
-            parts += [text[done:start], f"[{KINDS[kind].upper()}]"]
-        done = max(done, end)
-    return "".join([*parts, text[done:]])
-
-
 def _covered(text: str, spans: Iterable[Span]) -> bytearray:
     taken = bytearray(len(text))
     for start, _, end in spans:

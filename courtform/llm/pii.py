@@ -13,15 +13,15 @@ times its words stand beside ordinary text anywhere in the corpus. So "of the _"
 and copies of one text count once, for a pattern or against it. The graph stays a table throughout.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import islice, repeat
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtform.llm.columns import clean_text, text_key, whole_row
+from courtform.llm.columns import clean_text, let, text_key, whole_row
 from courtform.llm.identifiers import (
     BASE_KINDS,
     KINDS,
@@ -29,7 +29,6 @@ from courtform.llm.identifiers import (
     base_spans,
     candidate_spans,
     contexts,
-    mask,
     slot_spans,
 )
 from courtform.llm.joins import build_side, sized
@@ -43,6 +42,10 @@ CUES = ("account", "iban", "key", "passport", "password", "secret", "ssn", "toke
 
 SPAN_FIELDS = "start:int, kind:int, end:int"
 
+# In this encoding a code point's place is known without reading the text before it. Its decoder
+# takes a leading byte order mark for its own, so each piece is given one.
+FIXED_WIDTH, CODE_POINT_BYTES, BYTE_ORDER_MARK = "UTF-32", 4, b"\x00\x00\xfe\xff"
+
 
 @dataclass(frozen=True)
 class Findings:
@@ -80,26 +83,34 @@ class Findings:
         Every row stays, and a null text stays null. If ``docs`` has the ``length_column``, that
         gets the length of each changed text. No other column changes.
         """
+        rows = lookup(docs.select(text_key(), whole_row()), build_side(self._cuts()), ["text_key"])
 
-        @F.arrow_udf("string")
-        def redacted(texts: pa.Array, learned: pa.Array) -> pa.Array:
-            def each() -> Iterator[str]:
-                for text, spans in zip(texts, learned):
-                    text, more = text.as_py(), [Span(**span) for span in spans.as_py() or []]
-                    yield mask(text, base_spans(text) + more)
-
-            return pa.array(each(), pa.string())
-
-        learned = build_side(self._learned_spans())
-        rows = lookup(docs.select(text_key(), whole_row()), learned, ["text_key"])
-        text = redacted(clean_text("row.text"), "learned")
-        changed = F.col("row").withField("text", text)
-        if length_column in docs.columns:
+        def with_text(text: Column) -> Column:
+            row = F.col("row").withField("text", text)
+            if length_column not in docs.columns:
+                return row
             length = F.length(text).cast(docs.schema[length_column].dataType)
-            changed = changed.withField(length_column, length)
-        row = F.when(text != F.col("row.text").cast("string"), changed).otherwise(F.col("row"))
+            return row.withField(length_column, length)
+
+        changed = let(_redacted(clean_text("row.text")), with_text)
+        row = F.when(F.isnotnull("cuts"), changed).otherwise(F.col("row"))
         return rows.select(F.inline(F.array(row)))
 
+    def _cuts(self) -> DataFrame:
+        """Per distinct text with spans, the ``cuts`` to make and where its clean ``tail`` starts.
+
+        A cut keeps the text from ``clean`` to ``start`` and adds a ``kind``. Overlapping spans go
+        as the first of them.
+        """
+        seeds = self.scanned.select("text_key", F.inline(F.filter("mentions.span", _is_base)))
+        learned = self._learned_spans().select("text_key", F.inline("learned"))
+        in_order = Window.partitionBy("text_key").orderBy(*Span._fields)
+        covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        spans = seeds.union(learned).distinct().withColumn("clean", F.coalesce(covered, F.lit(0)))
+        cut = F.when(F.col("start") >= F.col("clean"), F.struct("clean", "start", "kind"))
+        cuts = F.sort_array(F.collect_list(cut)).alias("cuts")
+        return spans.groupBy("text_key").agg(cuts, F.max("end").alias("tail"))
+
     def _learned_spans(self) -> DataFrame:
         mentions = self.scanned.select("text_key", F.inline("mentions"))
         candidates = mentions.where(~_is_base(F.col("span"))).select("text_key", "span", "instance")
@@ -183,6 +194,24 @@ class Bootstrapper:
         return beliefs.groupBy("instance").agg(F.max("belief").alias("belief"))
 
 
+def _redacted(text: Column) -> Column:
+    """The text after its row's ``cuts``, in time linear in its length."""
+    labels = F.lit([f"[{kind.upper()}]" for kind in KINDS])
+
+    def joined(wide: Column) -> Column:
+        def piece(start: Column, stop: Column) -> Column:
+            own = F.substring(wide, CODE_POINT_BYTES * start + 1, CODE_POINT_BYTES * (stop - start))
+            return F.decode(F.concat(F.lit(BYTE_ORDER_MARK), own), FIXED_WIDTH)
+
+        def replaced(cut: Column) -> Column:
+            return F.concat(piece(cut["clean"], cut["start"]), labels[cut["kind"]])
+
+        end = (F.octet_length(wide) / CODE_POINT_BYTES).cast("int")
+        return F.concat(F.array_join(F.transform("cuts", replaced), ""), piece(F.col("tail"), end))
+
+    return let(F.encode(text, FIXED_WIDTH), joined)
+
+
 def _mentions() -> Column:
     """The text's seeds and candidates: their ``span``, ``instance`` hash and ``patterns``."""
     texts_type = [(name, pa.string()) for name in ("before", "token", "after")]

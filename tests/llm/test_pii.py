@@ -11,11 +11,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from courtform.llm.identifiers import KINDS, base_spans, candidate_spans, contexts, mask
+from courtform.llm.identifiers import KINDS, base_spans, candidate_spans, contexts
 from courtform.llm.joins import BROADCAST_SETTING
 from courtform.llm.pii import Bootstrapper
 from courtform.llm.queries import personal_data_spans
-from tests.llm.corpus import ODD_TEXTS, as_docs, by_id, documents, prose, write_tables
+from tests.llm.corpus import ODD_TEXTS, as_docs, by_id, documents, plan_of, prose, write_tables
 
 
 def digits(text: str) -> list[int]:
@@ -165,9 +165,13 @@ def test_redaction_changes_only_the_spans_and_their_length(spark):
     assert by_id(redacted) == documents(map(expected, texts)).to_pylist()
 
 
-def test_overlapping_spans_are_masked_as_one():
-    text = "see 1.2.3.4@host.example now"
-    assert mask(text, base_spans(text)) == "see [EMAIL] now"
+def test_spark_masks_overlapping_spans_as_one_and_keeps_all_else(spark):
+    texts = ["see 1.2.3.4@host.example now", "\ufeff🎉 1.1.1.1\ufeff é\x00", "a@b.c " * 20_000]
+    docs = as_docs(spark, texts)
+    redacted = Bootstrapper().learn(docs).redact(docs)
+    expected = ["see [EMAIL] now", "\ufeff🎉 [IP]\ufeff é\x00", "[EMAIL] " * 20_000]
+    assert [row["text"] for row in by_id(redacted)] == expected
+    assert not re.search("Python|Arrow", plan_of(redacted))
 
 
 def test_learning_goes_on_until_nothing_is_new_and_takes_whole_words(spark):
