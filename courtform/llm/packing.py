@@ -9,22 +9,30 @@ nothing is shuffled, and a block of millions of tokens has less than one sequenc
 """
 
 import heapq
-from collections.abc import Iterator, Sequence
+from array import array
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from courtform.llm.columns import clean_text
-from courtform.llm.texts import byte_slices, offsets_of, pack_runs
+from courtform.llm.texts import byte_slices, equal_runs, offsets_of, pack_runs
 from courtform.llm.tokens import load_tokenizer, token_ids
 
 ID_TYPE = np.dtype("<u4")
 SEQUENCES_PER_PARTITION = 1 << 33
 PIECES_PER_BATCH = 2048
+TOKENIZING_BYTES = 4 << 20
+
+# A document takes up this much of its block beside its text, which bounds their number too.
+DOCUMENT_OVERHEAD_BYTES = 256
 
 
 @dataclass(frozen=True)
@@ -61,13 +69,13 @@ class Packer:
 
         def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tokenizer, opened = load_tokenizer(definition), 0
-            for batch in batches:
-                for run in byte_slices(batch["text"], self.block_bytes):
-                    first = batch["partition"][0].as_py() * SEQUENCES_PER_PARTITION + opened
-                    ids = token_ids(tokenizer, batch["text"][run])
-                    opened += self._sequences_for(len(ids.values) + len(ids))
-                    pieces = self._pieces(batch["doc_id"][run], ids, first)
-                    yield from pieces.to_batches(PIECES_PER_BATCH)
+            runs = equal_runs(self._with_blocks(batches), "block")
+            for (partition, _), block in groupby(runs, _partition_and_block):
+                doc_ids, doc_tokens, stream = self._tokenized(block, tokenizer)
+                first = partition * SEQUENCES_PER_PARTITION + opened
+                opened += self._sequences_for(len(stream))
+                pieces = self._pieces(doc_ids, doc_tokens, stream, first)
+                yield from pieces.to_batches(PIECES_PER_BATCH)
 
         texts = docs.select(F.col("doc_id").alias("doc_id"), clean_text().alias("text"))
         schema = f"""doc_id {texts.schema[0].dataType.simpleString()}, start long, length long,
@@ -131,13 +139,36 @@ class Packer:
     def _sequences_for(self, tokens: int) -> int:
         return -(-tokens // self.max_tokens)
 
-    def _pieces(self, doc_ids: pa.Array, ids: pa.ListArray, first_sequence: int) -> pa.Table:
-        doc_tokens = ids.value_lengths().to_numpy().astype(np.int64) + 1
-        stream = np.insert(ids.values.to_numpy(), ids.offsets.to_numpy()[1:], self.end_id)
+    def _with_blocks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Number the rows' blocks by the bytes before them, however they are batched."""
+        before = 0
+        for batch in batches:
+            sizes = pc.binary_length(batch["text"]).to_numpy() + np.int64(DOCUMENT_OVERHEAD_BYTES)
+            *starts, before = before + offsets_of(sizes)
+            yield batch.append_column("block", pa.array(np.int64(starts) // self.block_bytes))
+
+    def _tokenized(self, block: Iterable[pa.RecordBatch], tokenizer: Tokenizer) -> tuple:
+        """A block's document ids, their numbers of tokens, and all token ids in a row.
+
+        Only those are kept; the texts and their words pass through in small slices.
+        """
+        doc_ids, doc_tokens, stream = [], [], array("I")
+        for batch in block:
+            doc_ids.append(pa.concat_arrays([batch["doc_id"]]))
+            for run in byte_slices(batch["text"], TOKENIZING_BYTES):
+                ids = token_ids(tokenizer, batch["text"][run])
+                doc_tokens.append(ids.value_lengths().to_numpy().astype(np.int64) + 1)
+                ended = np.insert(ids.values.to_numpy(), ids.offsets.to_numpy()[1:], self.end_id)
+                stream.frombytes(ended.tobytes())
+                pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(doc_ids), np.concatenate(doc_tokens), np.asarray(stream, ID_TYPE)
+
+    def _pieces(
+        self, doc_ids: pa.Array, doc_tokens: np.ndarray, stream: np.ndarray, first_sequence: int
+    ) -> pa.Table:
         # In the order of documents and starts, the pieces tile the stream of all ids.
         placed = np.array(sorted(self.assign(doc_tokens.tolist())), np.int64)
         document, start, length, sequence, offset = placed.T
-        data = stream.view(np.uint32).astype(ID_TYPE, copy=False)
         return pa.table(
             {
                 "doc_id": doc_ids.take(document),
@@ -146,6 +177,10 @@ class Packer:
                 "doc_tokens": doc_tokens[document],
                 "sequence_id": first_sequence + sequence,
                 "offset": offset,
-                "ids": pack_runs(data, offsets_of(length)),
+                "ids": pack_runs(stream, offsets_of(length)),
             }
         )
+
+
+def _partition_and_block(run: pa.RecordBatch) -> tuple[int, int]:
+    return run["partition"][0].as_py(), run["block"][0].as_py()

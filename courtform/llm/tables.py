@@ -6,6 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 PARTITIONS_SETTING = "spark.courtform.corpusPartitions"
 
+# Spark's batches are sized for narrow rows. With whole documents, each takes tens of megabytes in
+# the reader, as much again outside the heap, and again in the Python worker.
+SMALL_BATCHES = {
+    "spark.sql.parquet.columnarReaderBatchSize": 256,
+    "spark.sql.execution.arrow.maxBytesPerBatch": 7 << 20,
+}
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session move texts in small batches, unless it has sizes of its own."""
+    for setting, size in SMALL_BATCHES.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, size)
+
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, a file or a folder on any file system.
