@@ -21,18 +21,20 @@ from courtform.llm.pii import Bootstrapper
 from courtform.llm.rules import QualityRules
 from courtform.llm.simhash import SimHash
 from courtform.llm.staging import run_stages
-from courtform.llm.tables import corpus_table, tokenizer_file
+from courtform.llm.tables import corpus_table, tokenizer_file, use_small_batches
 from courtform.session import build_session, new_folder
 
 
 def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that compress like those labelled good in ``sf_dir``."""
+    use_small_batches(spark)
     labelled, labels = (corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return CompressionClassifier.fit(labelled, labels).keep_good(docs)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the base checks and the rules' weighted vote."""
+    use_small_batches(spark)
     return QualityRules().keep_good(docs)
 
 
@@ -42,11 +44,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Of rows that share that id, one stays. A null id stays only in a group without any other id.
     Null and empty texts are copies of each other.
     """
+    use_small_batches(spark)
     return SimHash(shingle_words=3, max_distance=3).deduplicate(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind. Every row stays; ``n_chars`` follows a changed text."""
+    use_small_batches(spark)
     return Bootstrapper().learn(docs).redact(docs, length_column="n_chars")
 
 
@@ -55,6 +59,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Every row is packed, whether its id is null or repeats. A null or empty text is one end token.
     """
+    use_small_batches(spark)
     pieces = Packer(max_tokens=1024).pack(docs, tokenizer_file("byte_bpe_50k.json"))
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
