@@ -62,7 +62,7 @@ class ChatFormat:
         return views.select("conversation.conv_id", "part", "perspective", *self._example())
 
     def _rendered(self, turns: DataFrame, speaker: str) -> Series:
-        """The distinct turns as others see them: ``header``, ``body`` and the place they are ``at``."""
+        """The distinct turns as others see them: ``header``, ``body`` and where they are ``at``."""
         rows = turns.select(
             F.struct("conv_id").alias("conversation"),
             F.struct(

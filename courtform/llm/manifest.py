@@ -54,7 +54,7 @@ class MerkleScheme:
             raise ValueError(f"invalid settings: {self}")
 
     def leaf(self) -> Column:
-        """A row's digest. Each value is its length in bytes, a colon and its text; null is ``-``."""
+        """A row's digest. A value is its length in bytes, a colon and its text; null is ``-``."""
         values = (F.col(name).cast("string") for name in self.columns)
         framed = (F.concat(F.octet_length(each), F.lit(":"), each) for each in values)
         return F.sha2(F.concat(*(F.coalesce(each, F.lit("-")) for each in framed)), 256)
@@ -95,13 +95,13 @@ class MerkleScheme:
         return met.applyInPandas(finish, PROVED)
 
     def _outer_nodes(self, nodes: DataFrame, are_subroots: bool) -> DataFrame:
-        """For each superblock of ``nodes``, the ``proof`` of its top, its ``subroot`` and ``root``."""
+        """Per superblock of ``nodes``: the ``proof`` of its top, its ``subroot`` and ``root``."""
         tops = snapshot(self._tops(nodes))
         if not tops.where("index > 0").isEmpty():
             above = self.exchange(tops, self._outer_nodes(tops, are_subroots))
             return snapshot(above.selectExpr("tree", "index AS block", "subroot", "root", "proof"))
         if are_subroots:
-            above = tops.selectExpr("*", "digest AS root", "CAST(array() AS ARRAY<STRING>) AS proof")
+            above = tops.selectExpr("*", "digest AS root", "array()::ARRAY<STRING> AS proof")
         else:
             subroots = Series.of(tops, [], ["name"]).looking_back(index=position()).rows()
             subroots = snapshot(subroots.withColumn("tree", F.lit("")))
@@ -177,10 +177,10 @@ class Manifest:
     def verify(self, received: DataFrame) -> DataFrame:
         """Check a copy of the table against the manifest, giving one row per leaf.
 
-        Beside ``doc_id``, ``leaf``, ``subroot``, ``root`` and ``proof`` stands ``folded_root``, what
-        the received row of that id folds to. It is ``verified`` if that is the root. Without such a
-        row, ``folded_root`` is null. Among several, one that equals the leaf counts, or else that
-        with the lowest digest.
+        Beside ``doc_id``, ``leaf``, ``subroot``, ``root`` and ``proof`` stands ``folded_root``,
+        what the received row of that id folds to. It is ``verified`` if that is the root. Without
+        such a row, ``folded_root`` is null. Among several, one that equals the leaf counts, or else
+        that with the lowest digest.
         """
         arrived = snapshot(received.select("doc_id", self.scheme.leaf().alias("digest")).distinct())
         intact = arrived.select("digest", F.col("digest").alias("intact"))
@@ -201,8 +201,8 @@ class Manifest:
     def unlisted(self, received: DataFrame) -> DataFrame:
         """The ``doc_id`` and ``leaf`` of the received rows that are no leaf: added or altered."""
         arrived = received.select("doc_id", self.scheme.leaf().alias("digest"))
-        strangers = lookup(arrived, self.leaves.select("digest").distinct(), ["digest"], "left_anti")
-        return strangers.withColumnRenamed("digest", "leaf")
+        listed = self.leaves.select("digest").distinct()
+        return lookup(arrived, listed, ["digest"], "left_anti").withColumnRenamed("digest", "leaf")
 
 
 def fold(digest: str | None, proof: Iterable[str]) -> str | None:

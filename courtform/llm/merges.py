@@ -156,7 +156,7 @@ def _by_windows(word: Column, rank: RankOf, first_width: int) -> Column:
 
     # A step advances by a quarter window or more, and each new beginning needs half as many.
     steps = F.sequence(F.lit(0), F.ceil(size / first_width * 8) + 2 * MAX_DOUBLINGS)
-    return F.aggregate(steps, beginning(F.lit(first_width)), step, lambda end: F.flatten(end["ids"]))
+    return F.flatten(F.aggregate(steps, beginning(F.lit(first_width)), step)["ids"])
 
 
 def _base64(token: bytes) -> str:

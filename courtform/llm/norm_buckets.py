@@ -1,4 +1,4 @@
-"""The highest inner products of sparse, non-negative integer vectors (after Teflioudi et al., 2015).
+"""The highest inner products of sparse, non-negative integer vectors (Teflioudi et al., 2015).
 
 Documents come in buckets of similar length, longest first. A query's threshold is its k-th best
 score so far, and three steps of rising cost decide what can still reach it:
@@ -34,7 +34,7 @@ BEST_FIRST = [("query", "ascending"), ("score", "descending"), ("doc_id", "ascen
 
 
 class SparseRows:
-    """Vectors whose ``coordinates``, ascending within each, and ``values`` lie between ``offsets``."""
+    """Vectors whose ``coordinates`` and ``values`` lie between each two ``offsets``."""
 
     def __init__(self, offsets: np.ndarray, coordinates: np.ndarray, values: np.ndarray):
         self.offsets, self.sizes = offsets, np.diff(offsets)
@@ -159,7 +159,7 @@ class _Postings:
 
 
 def _expanded(starts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Every place in the given ranges, beside the number of its range, a bounded batch at a time."""
+    """Every place in the given ranges, beside the number of its range, in bounded batches."""
     bounds = run_bounds(offsets_of(sizes)[:-1] // MAX_PRODUCTS)
     for first, stop in zip(bounds, bounds[1:]):
         which = np.repeat(np.arange(first, stop), sizes[first:stop])

@@ -31,7 +31,8 @@ addresses AS (
         {_ADDRESS_PART.format(2)} AS path
     FROM pages)
 SELECT page_id, host, path, domain || prefix AS rule, coalesce(verdict, 'allow') AS verdict
-FROM addresses LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+FROM addresses
+LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
 QUALIFY row_number() OVER (PARTITION BY line ORDER BY length(domain || prefix) DESC) = 1
 """
 

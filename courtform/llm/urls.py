@@ -133,8 +133,9 @@ def _stacks(prefixes: DataFrame) -> DataFrame:
         .map(lambda rows: rows.withColumn("depth", F.expr("int(nvl(below, 0) + step)")))
     )
     deepest = bounds.rows().agg(F.max("depth")).first()[0] or 1
+    entry = F.struct("bound", "value")
     pushed = {
-        f"level_{level}": F.when(F.expr(f"step = 1 AND depth = {level}"), F.struct("bound", "value"))
+        f"level_{level}": F.when(F.expr(f"step = 1 AND depth = {level}"), entry)
         for level in range(1, deepest + 1)
     }
     swept = bounds.looking_back(**{name: highest(now) for name, now in pushed.items()}).rows()

@@ -47,7 +47,8 @@ def test_each_participant_is_the_assistant_once(spark):
 
 
 def test_a_long_dialogue_is_one_example_even_for_those_who_fell_silent(spark):
-    turns = [("system", "Be brief."), ("early", "Bye"), *(("ab"[n % 2], str(n)) for n in range(518))]
+    turns = [("system", "Be brief."), ("early", "Bye")]
+    turns += [("ab"[n % 2], str(n)) for n in range(518)]
     examples = rotated(spark, [(1, n, *turn) for n, turn in enumerate(turns)])
     assert {key: (r.text, r.turn_mask, r.loss_spans) for key, r in examples.items()} == {
         (1, 0, speaker): plain_example(turns, speaker) for speaker in ("early", "a", "b")
@@ -55,7 +56,7 @@ def test_a_long_dialogue_is_one_example_even_for_those_who_fell_silent(spark):
 
 
 @pytest.mark.parametrize("rows_per_block", [25, 1_000])
-def test_the_parts_of_a_dialogue_make_it_up_for_every_participant(spark, block_rows, rows_per_block):
+def test_a_dialogues_parts_make_it_up_for_every_participant(spark, block_rows, rows_per_block):
     draws = random.Random(1)
     turns = [(draws.choice(["a", "b", "c", "system"]), f"turn {n} é") for n in range(130)]
     turns[70] = ("passer-by", "hello")

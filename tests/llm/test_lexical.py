@@ -84,8 +84,8 @@ def test_both_bounds_prune_and_lose_nothing(monkeypatch):
 
     monkeypatch.setattr(norm_buckets, "MAX_PRODUCTS", 300)
     draws = np.random.default_rng(1)
-    asked, docs = (draws.integers(1, 99, (n, 40)) * (draws.random((n, 40)) < 0.3) for n in (30, 2000))
-    docs = docs * draws.integers(1, 50, (2000, 1))
+    vectors = draws.integers(1, 99, (2030, 40)) * (draws.random((2030, 40)) < 0.3)
+    asked, docs = vectors[:30], vectors[30:] * draws.integers(1, 50, (2000, 1))
     docs = docs[np.argsort(-(docs**2).sum(axis=1))]
     top = TopScores(sparse(asked), 5, pa.int64())
     for start in range(0, 2000, 50):

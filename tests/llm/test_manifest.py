@@ -80,7 +80,8 @@ def test_a_saved_manifest_finds_altered_missing_and_added_rows(spark, tmp_path):
     # Made up for the test: one text is corrupted and one row is lost.
     received = docs.where("doc_id != 5").withColumn("text", F.expr("if(doc_id = 2, 'x', text)"))
 
-    failed = dict(manifest.verify(received).where("NOT verified")["doc_id", "folded_root"].collect())
+    checked = manifest.verify(received)
+    failed = dict(checked.where("NOT verified")["doc_id", "folded_root"].collect())
     assert failed.keys() == {2, 5}
     assert failed[5] is None and failed[2] not in (None, manifest.root())
     assert sorted(row.doc_id for row in manifest.unlisted(received).collect()) == [2, 8]

@@ -94,7 +94,8 @@ def test_documents_are_spread_only_on_request(spark, small_dir, configured):
 
 
 def test_the_pipeline_takes_null_ids_and_empty_texts(spark, tmp_path):
-    table = documents([prose(1), prose(2), prose(2), "", "", prose(3)], [None, None, None, 4, None, 6])
+    texts = [prose(1), prose(2), prose(2), "", "", prose(3)]
+    table = documents(texts, [None, None, None, 4, None, 6])
     folder = write_tables(tmp_path, documents=table, labels=LABELS.empty_table())
     firsts = corpus_pipeline.run(spark, folder).where("start = 0").collect()
     assert Counter(row.doc_id for row in firsts) == {None: 2, 6: 1}
