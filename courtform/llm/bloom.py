@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from courtform.llm.texts import mix
+from courtform.llm.texts import mix, places_in_runs
 
 # These give one false positive in about 200 probes.
 BITS_PER_EVENT = 12
@@ -20,6 +20,7 @@ HASHES = 5
 
 MIN_SHARD_BYTES = 1024
 MAX_LEVEL = 63
+TAGS_AT_ONCE = 1 << 16
 HALF = np.uint64(32)
 
 
@@ -48,23 +49,24 @@ def build_shard(tags: np.ndarray, counts: np.ndarray) -> bytes:
     """The bits that hold these tags' counts, sized to the number of their events."""
     levels = quantise(counts)
     size = 8 * max(MIN_SHARD_BYTES, int(levels.sum()) * BITS_PER_EVENT // 8)
-    bits = np.zeros(size, bool)
-    for level in range(1, levels.max(initial=0) + 1):
-        tags, levels = tags[levels >= level], levels[levels >= level]
-        events = _events(tags, level)
+    bits = np.zeros(size // 8, np.uint8)
+    for some in _stretches(len(tags)):
+        events = _events(tags[some].repeat(levels[some]), places_in_runs(levels[some]) + 1)
         for probe in range(HASHES):
-            bits[_bit(events, probe, np.uint64(size))] = True
-    return np.packbits(bits, bitorder="little").tobytes()
+            bit = _bit(events, probe, np.uint64(size))
+            np.bitwise_or.at(bits, bit >> 3, (1 << (bit & 7)).astype(np.uint8))
+    return bits.tobytes()
 
 
 def reads_too_high(shard: bytes, tags: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The places of those of a shard's tags whose next level is a false positive."""
-    bits, events = np.frombuffer(shard, np.uint8), _events(tags, quantise(counts) + 1)
-    alive = np.arange(len(tags))
-    for probe in range(HASHES):
-        bit = _bit(events[alive], probe, np.uint64(8 * len(bits)))
-        alive = alive[bits[bit >> 3] >> (bit & 7) & 1 == 1]
-    return alive
+    """Which of a shard's tags have a false positive at their next level."""
+    bits, is_misread = np.frombuffer(shard, np.uint8), np.ones(len(tags), bool)
+    for some in _stretches(len(tags)):
+        events = _events(tags[some], quantise(counts[some]) + 1)
+        for probe in range(HASHES):
+            bit = _bit(events, probe, np.uint64(8 * len(bits)))
+            is_misread[some] &= bits[bit >> 3] >> (bit & 7) & 1 == 1
+    return is_misread
 
 
 @dataclass(frozen=True)
@@ -92,6 +94,10 @@ class LogFrequencyFilter:
         return levels
 
 
+def _stretches(count: int) -> list[slice]:
+    return [slice(start, start + TAGS_AT_ONCE) for start in range(0, count, TAGS_AT_ONCE)]
+
+
 def _events(tags: np.ndarray, level: np.ndarray | int) -> np.ndarray:
     return mix(tags.astype(np.uint64), np.uint64(level))
 

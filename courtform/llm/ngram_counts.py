@@ -11,6 +11,7 @@ token follows every text, and also serves as the context of its first word.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -29,21 +30,23 @@ from courtform.llm.bloom import (
 from courtform.llm.texts import (
     as_bytes,
     byte_slices,
+    equal_runs,
     flat_bytes,
     lower_words,
     mix,
-    pack_runs,
     places_in_runs,
     run_bounds,
     unpack_runs,
 )
+from courtform.llm.varints import pack_ascending, pack_numbers, unpack_ascending, unpack_numbers
 
 # No word holds a line feed.
 END = b"\n"
 
-COUNTING_BYTES = 6 << 20
-PARTIAL_COUNTS = ("tags", "tag_counts", "tokens", "token_counts")
-SHARD = """shard long, bits binary, tokens binary, token_counts binary,
+COUNTING_BYTES = 2 << 20
+MERGING_BYTES = 1 << 20
+PARTIAL_COUNTS = ("tags", "tokens", "tag_counts", "token_counts")
+SHARD = """shard int, bits binary, tokens binary, token_counts binary,
     misread binary, true_levels binary, n_tokens long, n_distinct long, size_bytes long"""
 
 
@@ -61,12 +64,16 @@ class Tally(NamedTuple):
         return np.where(self.keys[at] == wanted, self.values[at], 0)
 
     def plus(self, keys: np.ndarray, values: np.ndarray) -> "Tally":
-        """This tally with more numbers added, whose keys may repeat."""
-        keys, values = np.concatenate([self.keys, keys]), np.concatenate([self.values, values])
-        in_order = np.argsort(keys, kind="stable")
-        keys, values = keys[in_order], values[in_order]
-        firsts = run_bounds(keys)[:-1]
-        return Tally(keys[firsts], np.add.reduceat(values, firsts))
+        """This tally with more numbers added, whose keys may repeat. Only those are sorted."""
+        in_order = np.argsort(keys)
+        firsts = run_bounds(keys[in_order])[:-1]
+        keys = keys[in_order[firsts]].astype(self.keys.dtype)
+        places = np.searchsorted(self.keys, keys)
+        is_new = places == np.searchsorted(self.keys, keys, side="right")
+        totals = np.insert(self.values, places[is_new], 0)
+        moved = places + np.cumsum(is_new) - is_new
+        totals[moved] += np.add.reduceat(values[in_order], firsts).astype(totals.dtype)
+        return Tally(np.insert(self.keys, places[is_new], keys[is_new]), totals)
 
 
 @dataclass(frozen=True)
@@ -93,10 +100,50 @@ class Counts:
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """Each key's level. False positives of the filter reach only n-grams never seen."""
-        shards = shard_of(keys, len(self.filter.offsets) - 1)
-        listed = self.misread.of(shards << 32 | tag_of(keys))
+        listed = self.misread.of(address_of(keys, len(self.filter.offsets) - 1))
         return np.where(listed > 0, listed, self.filter.levels(keys))
 
+    def of_tokens(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each single token's exact count and its level."""
+        return self.tokens.of(keys), self.levels(keys)
+
+
+@dataclass(frozen=True)
+class TextCounts:
+    """What some texts hold: single ``tokens`` by key, and longer ``ngrams`` by address."""
+
+    tokens: Tally
+    ngrams: Tally
+    n_shards: int
+
+    @classmethod
+    def of(cls, keys: list[np.ndarray], lengths: np.ndarray, n_shards: int) -> "TextCounts":
+        """From the result of :func:`ngram_keys`."""
+        (singles, *longer), places = keys, places_in_runs(lengths)
+        whole = np.concatenate([singles[:0], *(each[places > n] for n, each in enumerate(longer))])
+        found = singles[places > 0], address_of(whole, n_shards)
+        return cls(*(Tally(*np.unique(each, return_counts=True)) for each in found), n_shards)
+
+    def by_shard(self, with_counts: bool) -> pa.RecordBatch:
+        """A row for each ``shard`` concerned, with its packed ``tags`` and ``tokens``."""
+        owners = self.ngrams.keys >> 32, shard_of(self.tokens.keys, self.n_shards)
+        shards = np.union1d(*(each[run_bounds(each)[:-1]] for each in owners))
+        by_tag, by_token = (each.searchsorted(np.append(shards, self.n_shards)) for each in owners)
+        columns = {
+            "shard": shards.astype(np.int32),
+            "tags": pack_ascending(tag_of(self.ngrams.keys), by_tag),
+            "tokens": pack_ascending(self.tokens.keys, by_token),
+        }
+        if with_counts:
+            columns["tag_counts"] = pack_numbers(self.ngrams.values, by_tag)
+            columns["token_counts"] = pack_numbers(self.tokens.values, by_token)
+        return pa.record_batch(columns)
+
+
+def address_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
+    """Each key's shard and its tag there, as one number."""
+    return shard_of(keys, n_shards) << 32 | tag_of(keys)
+
 
 def ngram_keys(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
     """For each order, the key of the n-gram that ends at each token; and each text's tokens.
@@ -123,45 +170,32 @@ def count_shards(texts: DataFrame, order: int, n_shards: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in byte_slices(batch["text"], COUNTING_BYTES):
-                yield _partial_counts(batch["text"][run], order, n_shards)
+                counts = TextCounts.of(*ngram_keys(batch["text"][run], order), n_shards)
+                yield counts.by_shard(with_counts=True)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _merged_shard(batches)
+        runs = equal_runs(batches, "shard")
+        for shard, own in groupby(runs, lambda run: run["shard"][0].as_py()):
+            yield _merged_shard(shard, own)
 
-    schema = ", ".join(["shard long", *(f"{name} binary" for name in PARTIAL_COUNTS)])
-    nothing = texts.sparkSession.range(n_shards).selectExpr("id", *["X''"] * len(PARTIAL_COUNTS))
+    schema = ", ".join(["shard int", *(f"{name} binary" for name in PARTIAL_COUNTS)])
+    nothing = texts.sparkSession.range(n_shards).selectExpr("int(id)", *["X''"] * 4)
     partial = texts.mapInArrow(count, schema).union(nothing)
-    # One shard a task: packed rows are so large that sorting many shards would spill.
-    by_shard = partial.withColumn("shard", partial["shard"].cast("int"))
-    return by_shard.repartitionById(n_shards, "shard").groupBy("shard").applyInArrow(build, SHARD)
+    return a_task_per_shard(partial, n_shards).mapInArrow(build, SHARD)
 
 
-def _partial_counts(texts: pa.Array, order: int, n_shards: int) -> pa.RecordBatch:
-    """Per shard, the counts of the single tokens by key and of the longer n-grams by tag."""
-    (singles, *longer), lengths = ngram_keys(texts, order)
-    places = places_in_runs(lengths)
-    tokens, token_counts = np.unique(singles[places > 0], return_counts=True)
-    whole = np.concatenate([singles[:0], *(keys[places > n] for n, keys in enumerate(longer))])
-    shard_and_tag = shard_of(whole, n_shards) << 32 | tag_of(whole)
-    tags, tag_counts = np.unique(shard_and_tag, return_counts=True)
-
-    owners = tags >> 32, shard_of(tokens, n_shards)
-    shards = np.union1d(*(each[run_bounds(each)[:-1]] for each in owners))
-    by_tag, by_token = (np.searchsorted(each, np.append(shards, n_shards)) for each in owners)
-    packed = [
-        pack_runs(tag_of(tags), by_tag),
-        pack_runs(tag_counts.astype(np.uint32), by_tag),
-        pack_runs(tokens, by_token),
-        pack_runs(token_counts.astype(np.uint32), by_token),
-    ]
-    return pa.record_batch([shards, *packed], ["shard", *PARTIAL_COUNTS])
+def a_task_per_shard(rows: DataFrame, n_shards: int) -> DataFrame:
+    """Give each shard's rows a partition of their own, so that they need not be sorted."""
+    return rows.repartitionById(n_shards, "shard")
 
 
-def _merged_shard(batches: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
+def _merged_shard(shard: int, batches: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
     ngrams, tokens = (Tally(np.zeros(0, key), np.zeros(0, np.int64)) for key in ("u4", "u8"))
     for batch in batches:
-        partial = list(map(unpack_runs, batch.select(PARTIAL_COUNTS), ["u4", "u4", "u8", "u4"]))
-        ngrams, tokens = ngrams.plus(*partial[:2]), tokens.plus(*partial[2:])
+        for run in byte_slices(batch["tags"], MERGING_BYTES):
+            tags, keys, tag_counts, key_counts = batch[run].select(PARTIAL_COUNTS)
+            ngrams = ngrams.plus(unpack_ascending(tags)[0], unpack_numbers(tag_counts)[0])
+            tokens = tokens.plus(unpack_ascending(keys)[0], unpack_numbers(key_counts)[0])
     tags, counts = ngrams.plus(tag_of(tokens.keys), tokens.values)
     bits = build_shard(tags, counts)
     misread = reads_too_high(bits, tags, counts)
@@ -177,4 +211,4 @@ def _merged_shard(batches: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
         "n_distinct": len(tokens.keys),
         "size_bytes": sum(map(len, packed.values())),
     }
-    return pa.RecordBatch.from_pylist([{"shard": batch["shard"][0].as_py(), **packed, **totals}])
+    return pa.RecordBatch.from_pylist([{"shard": np.int32(shard), **packed, **totals}])

@@ -6,36 +6,39 @@ a table: each block of texts sends its distinct n-grams to their shards and is s
 answers, with the same result.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from courtform.llm.bloom import expected_counts, shard_of
+from courtform.llm.bloom import expected_counts
 from courtform.llm.columns import clean_text
-from courtform.llm.ngram_counts import Counts, Tally, count_shards, ngram_keys
-from courtform.llm.texts import (
-    byte_slices,
-    equal_runs,
-    flat_bytes,
-    offsets_of,
-    pack_runs,
-    places_in_runs,
-    run_bounds,
-    unpack_runs,
+from courtform.llm.ngram_counts import (
+    Counts,
+    Tally,
+    TextCounts,
+    a_task_per_shard,
+    address_of,
+    count_shards,
+    ngram_keys,
 )
-from courtform.session import snapshot
+from courtform.llm.texts import byte_slices, equal_runs, offsets_of, places_in_runs
+from courtform.llm.varints import pack_numbers, unpack_ascending, unpack_numbers
+from courtform.operators.keyed import stack
+from courtform.session import release_shuffles, snapshot
 
 SCORING_BYTES = 2 << 20
+PROBING_BYTES = 1 << 18
+BLOCKS_PER_TASK = 6
 SCORES = "n_tokens long, n_known long, base_score double, score double"
 STORED = ("shard", "bits", "tokens", "token_counts", "misread", "true_levels")
-
-Lookup = Callable[[np.ndarray], np.ndarray]
+ANSWERS = ("levels", "token_counts", "token_levels")
 
 
 @dataclass(frozen=True)
@@ -75,7 +78,8 @@ class NgramModel:
         texts = docs.select(clean_text().alias("text"))
         text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         n_shards = text_bytes // settings.shard_text_bytes + 1
-        shards = snapshot(count_shards(texts, settings.order, n_shards))
+        with release_shuffles(docs.sparkSession):
+            shards = snapshot(count_shards(texts, settings.order, n_shards))
         totals = shards.groupBy().sum("n_tokens", "n_distinct", "size_bytes").first()
         return cls(settings, shards.select(*STORED), n_shards, *totals)
 
@@ -101,25 +105,53 @@ class NgramModel:
         @F.arrow_udf(SCORES)
         def score_texts(texts: pa.Array) -> pa.Array:
             counts, runs = Counts.of(shared.value), byte_slices(texts, SCORING_BYTES)
-            lookups = counts.levels, counts.tokens.of
-            return pa.concat_arrays([scorer.score(texts[run], *lookups) for run in runs])
+            keys = (ngram_keys(texts[run], scorer.settings.order) for run in runs)
+            return pa.concat_arrays([scorer.score(*each, counts) for each in keys])
 
         return rows.select("carried", score_texts("text").alias("scores"))
 
     def _score_by_exchange(self, rows: DataFrame, scorer: "_Scorer") -> DataFrame:
-        def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
-            (answers,) = answers.sort_by("shard").combine_chunks().to_batches()
-            keys, firsts = np.unique(unpack_runs(answers["keys"], np.uint64), return_index=True)
-            levels = Tally(keys, unpack_runs(answers["levels"], np.int8)[firsts])
-            exact = Tally(keys, unpack_runs(answers["counts"], np.int64)[firsts])
-            scores = scorer.score(block["text"].combine_chunks(), levels.of, exact.of)
-            return pa.table({"carried": block["carried"], "scores": scores})
+        n_shards, order = self.n_shards, self.settings.order
+
+        def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, runs in groupby(equal_runs(batches, "block"), lambda run: run["block"][0]):
+                met = pa.concat_batches(list(runs))
+                block = _unpacked(met["rows"][0])
+                keys = ngram_keys(block["text"], order)
+                answers = _Answers.to(TextCounts.of(*keys, n_shards), met[1:])
+                scores = scorer.score(*keys, answers)
+                yield pa.record_batch({"carried": block["carried"], "scores": scores})
 
         blocks = snapshot(_in_blocks(rows))
-        probes = _probes(blocks, self.settings.order, self.n_shards)
-        met = blocks.groupBy("block").cogroup(_answers(probes, self.shards).groupBy("block"))
-        schema = blocks.select("carried").schema.toNullable()
-        return met.applyInArrow(score_block, schema.add("scores", StructType.fromDDL(SCORES)))
+        with release_shuffles(rows.sparkSession):
+            answers = snapshot(_answers(_probes(blocks, order, n_shards), self.shards, n_shards))
+        # Each block is sorted in just ahead of its answers, which follow in the order of its keys.
+        met = stack([blocks, answers]).repartition(blocks.count() // BLOCKS_PER_TASK + 1, "block")
+        schema = rows.select("carried").schema.toNullable()
+        schema = schema.add("scores", StructType.fromDDL(SCORES))
+        return met.sortWithinPartitions("block", "shard").mapInArrow(score_blocks, schema)
+
+
+@dataclass(frozen=True)
+class _Answers:
+    """What the shards said of one block's n-grams, in place of the :class:`Counts` of all."""
+
+    ngram_levels: Tally
+    token_counts: Tally
+    token_levels: Tally
+    n_shards: int
+
+    @classmethod
+    def to(cls, asked: TextCounts, rows: pa.RecordBatch) -> "_Answers":
+        numbers = (unpack_numbers(rows[name])[0].view(np.int64) for name in ANSWERS)
+        keys = asked.ngrams.keys, asked.tokens.keys, asked.tokens.keys
+        return cls(*map(Tally, keys, numbers), asked.n_shards)
+
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        return self.ngram_levels.of(address_of(keys, self.n_shards))
+
+    def of_tokens(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self.token_counts.of(keys), self.token_levels.of(keys)
 
 
 @dataclass(frozen=True)
@@ -127,15 +159,14 @@ class _Scorer:
     settings: NgramSettings
     smoothed_total: int
 
-    def score(self, texts: pa.Array, levels_of: Lookup, counts_of: Lookup) -> pa.StructArray:
-        ngrams, lengths = ngram_keys(texts, self.settings.order)
+    def score(self, ngrams: list, lengths: np.ndarray, counts: Counts | _Answers) -> pa.StructArray:
         places, starts = places_in_runs(lengths), offsets_of(lengths)[:-1]
 
         def per_text(values: np.ndarray) -> np.ndarray:
             return np.add.reduceat(np.where(places > 0, values, 0), starts)
 
         tokens, token_of = np.unique(ngrams[0], return_inverse=True)
-        exact, levels = counts_of(tokens)[token_of], levels_of(tokens)[token_of]
+        exact, levels = (each[token_of] for each in counts.of_tokens(tokens))
         probability = (expected_counts(levels) + 1) / self.smoothed_total
         for reach, keys in enumerate(ngrams[1:], start=1):
             # An n-gram is no more frequent than its head or its tail. That spares most probes and
@@ -144,7 +175,7 @@ class _Scorer:
             levels = np.minimum(levels, contexts)
             possible = np.flatnonzero(levels)
             distinct, number = np.unique(keys[possible], return_inverse=True)
-            levels[possible] = np.minimum(levels[possible], levels_of(distinct)[number])
+            levels[possible] = np.minimum(levels[possible], counts.levels(distinct)[number])
             seen = expected_counts(contexts)
             share = self.settings.context_weight / (seen + self.settings.context_prior)
             probability = share * expected_counts(levels) + (1 - share * seen) * probability
@@ -158,56 +189,61 @@ class _Scorer:
 
 
 def _in_blocks(rows: DataFrame) -> DataFrame:
-    """Give runs of neighbouring rows, each of a bounded size, a ``block`` number."""
+    """Runs of neighbouring ``rows``, each of a bounded size and compressed, by ``block`` number."""
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        in_partition = count()
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = count(TaskContext.get().partitionId() << 32)
+        compressed = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
         for batch in batches:
             for run in byte_slices(batch["text"], SCORING_BYTES):
-                block = batch["block"][run].to_numpy() + next(in_partition)
-                yield batch[run].drop_columns("block").append_column("block", pa.array(block))
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, batch.schema, options=compressed) as writer:
+                    writer.write(batch[run])
+                packed = sink.getvalue().to_pybytes()
+                yield pa.record_batch({"block": [next(numbers)], "rows": [packed]})
 
-    rows = rows.withColumn("block", F.shiftleft(F.spark_partition_id().cast("long"), 32))
-    return rows.mapInArrow(number, rows.schema)
+    return rows.mapInArrow(pack, "block long, rows binary")
+
+
+def _unpacked(block: pa.BinaryScalar) -> pa.RecordBatch:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    return pa.ipc.open_stream(block.as_buffer(), options=options).read_next_batch()
 
 
 def _probes(blocks: DataFrame, order: int, n_shards: int) -> DataFrame:
-    """The distinct n-gram ``keys`` that each ``block`` needs from each ``shard``."""
+    """The distinct n-grams and single tokens that each ``block`` needs from each ``shard``."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in equal_runs(batches, "block"):
-            keys = np.sort(np.concatenate(ngram_keys(block["text"], order)[0]))
-            keys = keys[run_bounds(keys)[:-1]]
-            shards = shard_of(keys, n_shards)
-            bounds = run_bounds(shards)
-            asker = pa.repeat(block["block"][0], len(bounds) - 1)
-            columns = [shards[bounds[:-1]], asker, pack_runs(keys, bounds)]
-            yield pa.record_batch(columns, ["shard", "block", "keys"])
+        for batch in batches:
+            for number, block in zip(batch["block"], batch["rows"]):
+                keys = ngram_keys(_unpacked(block)["text"], order)
+                wanted = TextCounts.of(*keys, n_shards).by_shard(with_counts=False)
+                yield wanted.append_column("block", pa.repeat(number, len(wanted)))
 
-    return blocks.select("block", "text").mapInArrow(ask, "shard long, block long, keys binary")
+    asked = blocks.mapInArrow(ask, "shard int, tags binary, tokens binary, block long")
+    return asked.withColumnRenamed("tokens", "wanted_tokens")
 
 
-def _answers(probes: DataFrame, shards: DataFrame) -> DataFrame:
-    """Those of the probed keys that a shard knows, with their ``levels`` and exact ``counts``.
+def _answers(probes: DataFrame, shards: DataFrame, n_shards: int) -> DataFrame:
+    """A level for each probed n-gram, and a count and a level for each token, in the order asked.
 
     Each shard is sorted in just ahead of its probes, which then stream past it in any number.
     """
-    names = ["shard", "block", "keys", "levels", "counts"]
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in equal_runs(batches, "shard"):
             if rows["bits"][0].is_valid:
                 counts, rows = Counts.of(rows[:1]), rows[1:]
-            data, offsets = flat_bytes(rows["keys"])
-            keys = data.view(np.uint64)
-            levels = counts.levels(keys)
-            known = np.flatnonzero(levels)
-            bounds = np.searchsorted(known, offsets // keys.itemsize)
-            found = keys[known], levels[known], counts.tokens.of(keys[known])
-            packed = (pack_runs(values, bounds) for values in found)
-            yield pa.record_batch([rows["shard"], rows["block"], *packed], names)
-
-    both = probes.unionByName(shards, allowMissingColumns=True)
-    in_order = both.repartition("shard").sortWithinPartitions("shard", "block")
-    schema = "shard long, block long, keys binary, levels binary, counts binary"
-    return in_order.mapInArrow(answer, schema)
+            for some in (rows[run] for run in byte_slices(rows["tags"], PROBING_BYTES)):
+                tags, by_tag = unpack_ascending(some["tags"])
+                tokens, by_token = unpack_ascending(some["wanted_tokens"])
+                packed = [
+                    pack_numbers(counts.levels(tags), by_tag),
+                    *(pack_numbers(each, by_token) for each in counts.of_tokens(tokens)),
+                ]
+                columns = [some["shard"], some["block"], *packed]
+                yield pa.record_batch(columns, ["shard", "block", *ANSWERS])
+
+    met = a_task_per_shard(stack([probes, shards]), n_shards).sortWithinPartitions("shard", "block")
+    schema = ", ".join(["shard int, block long", *(f"{name} binary" for name in ANSWERS)])
+    return met.mapInArrow(answer, schema)
