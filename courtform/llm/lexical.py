@@ -101,13 +101,14 @@ class LexicalSearch:
         for term, holders in counts.select(F.explode("terms")).groupBy("col").count().collect():
             weights[term] = WEIGHT_SCALE * math.log((2 * n_docs + 2) / (2 * holders + 1))
         own = SparseRows.of(*_counts(asked, vocabulary)[1:])
-        weighted = SparseRows(own.offsets, own.coordinates, own.values * weights[own.coordinates])
+        # Plain arrays, because a broadcast cannot bring this package's classes along.
+        weighted = own.offsets, own.coordinates, own.values * weights[own.coordinates]
         shared = texts.sparkSession.sparkContext.broadcast((numbers, weighted))
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             (query_numbers, vectors), top = shared.value, None
             for batch in batches:
-                top = top or TopScores(vectors, self.k, batch["doc_id"].type)
+                top = top or TopScores(SparseRows(*vectors), self.k, batch["doc_id"].type)
                 for start in range(0, len(batch), self.bucket_docs):
                     doc_ids, terms, impacts = batch.slice(start, self.bucket_docs).columns
                     top.offer(doc_ids, SparseRows.of(terms, impacts))

@@ -1,6 +1,7 @@
 """Ranked search against scoring every document for every query."""
 
 import math
+import pickle
 import re
 from collections import Counter
 
@@ -70,10 +71,13 @@ def test_nothing_to_match_gives_no_rows(spark, items, docs):
     assert searched(spark, LexicalSearch(), items, docs) == []
 
 
-def test_the_benchmark_matches_its_sql(spark, small_dir):
+def test_the_benchmark_matches_its_sql_and_broadcasts_plain_data(spark, small_dir, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda x: sent.append(x) or broadcast(x))
     expected = run_sql(small_dir, queries_sql.BENCHMARK_MATCHES, ("benchmark", "documents"))
     assert expected.num_rows
     assert_same_rows(queries.benchmark_matches(spark, small_dir), expected)
+    assert sent and b"courtform" not in pickle.dumps(sent)
 
 
 def test_both_bounds_prune_and_lose_nothing(monkeypatch):
