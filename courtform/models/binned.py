@@ -4,6 +4,7 @@ A fit passes over this table thousands of times. It is therefore an RDD with one
 partition, on which a pass needs no planning and no conversion of rows.
 """
 
+import gc
 import heapq
 import math
 from collections import defaultdict
@@ -15,14 +16,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from courtform.functions.arrays import to_matrix
-from courtform.functions.columns import number_list
 from courtform.models.growth import ROOT, GrowingTree, NodeRows, grow_subtree
 from courtform.models.histograms import Chunk, Grid
 from courtform.models.settings import BoostSettings
 from courtform.models.trees import Split, outputs
+from courtform.operators.quantiles import array_quantiles
 from courtform.session import shared_folder
 
 # The sketch's rank error is at most one over this.
@@ -53,10 +53,9 @@ def bin_edges(train: DataFrame, width: int, n_bins: int) -> np.ndarray:
     An input with few distinct values gets a bin for each. Unused bins end at the largest number.
     """
     points = np.arange(n_bins * POINTS_PER_BIN) / (n_bins * POINTS_PER_BIN)
-    values = train.select(F.posexplode("inputs")).where(F.col("col") < math.inf)
-    sketch = F.percentile_approx("col", number_list(points.tolist()), SKETCH_ACCURACY)
+    sketch = array_quantiles(train, "inputs", width, points, SKETCH_ACCURACY)
     edges = np.full((width, n_bins), np.finfo(np.float32).max)
-    for position, quantiles in values.groupBy("pos").agg(sketch).collect():
+    for position, quantiles in sketch.collect():
         ends = np.unique(quantiles)
         if len(ends) >= n_bins:
             ends = np.unique(quantiles[POINTS_PER_BIN::POINTS_PER_BIN])
@@ -183,6 +182,7 @@ def _as_block(chunk: Chunk) -> tuple:
 
 
 def _current(grid: Grid, latest: Sequence[Mapping[int, np.ndarray]], block: tuple) -> Chunk:
+    _spare_loaded_modules()
     chunk = Chunk(*block, grid)
     for trees in latest:
         for model, nodes in trees.items():
@@ -190,6 +190,15 @@ def _current(grid: Grid, latest: Sequence[Mapping[int, np.ndarray]], block: tupl
     return chunk
 
 
+def _spare_loaded_modules() -> None:
+    """Once per worker, exempt what it has loaded from the garbage collection after each task.
+
+    With pandas and Arrow imported, that collection takes about as long as a whole pass.
+    """
+    if not gc.get_freeze_count():
+        gc.freeze()
+
+
 def _histograms(splits: Mapping[int, dict], wanted: Sequence[Node], chunk: Chunk) -> dict:
     rows = {model: NodeRows(chunk, own) for model, own in splits.items()}
     errors = {(model, ERRORS): chunk.squared_errors(model) for model in splits}
