@@ -1,5 +1,6 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
+import socket
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -39,6 +40,8 @@ def build_local_session(cores: int | str = "*", memory: str = "4g") -> SparkSess
         {
             "spark.master": f"local[{cores}]",
             "spark.sql.shuffle.partitions": "8",
+            # Over TCP, every Python task waits some 40 ms for a delayed acknowledgement.
+            "spark.python.unix.domain.socket.enabled": hasattr(socket, "AF_UNIX"),
             "spark.driver.memory": memory,
             "spark.driver.extraJavaOptions": jvm_options,
         }
