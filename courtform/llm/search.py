@@ -23,8 +23,8 @@ from courtform.llm.texts import places_in_runs
 from courtform.operators.keyed import top_per_key
 from courtform.session import snapshot
 
-# A task bounds this many queries against this many rows at once. It starts with a few rows, which
-# give each query a first score to beat.
+# A task bounds this many queries against this many rows at once. It starts with a few rows of the
+# largest norms, which give each query a high first score to beat.
 QUERIES_AT_ONCE = 128
 ROWS_AT_ONCE = 2048
 FIRST_ROWS = 128
@@ -90,6 +90,7 @@ class SegmentSearch:
 
     def _search_tile(self, queries: pa.Table, rows: pa.Table) -> pa.Table:
         width = max(1, min(_longest(queries), _longest(rows)))
+        rows = rows.take(np.argsort(-_Vectors.of(rows, width, []).squared_norms))
         row_groups = self._groups(rows, width, [0, *range(FIRST_ROWS, len(rows), ROWS_AT_ONCE)])
         found = [np.zeros((3, 0), np.int64)]
         for group in self._groups(queries, width, range(0, len(queries), QUERIES_AT_ONCE)):
@@ -110,7 +111,7 @@ class SegmentSearch:
         last_id[full], to_beat[full] = last
 
         alive = _survivors(queries, rows, to_beat)
-        query, row = np.nonzero(alive)
+        query, row = _pairs(alive)
         ids, scores = rows.ids[row], _exact_scores(queries, rows, alive)
         enters = np.where(scores == to_beat[query], ids <= last_id[query], scores > to_beat[query])
         merged = np.concatenate([best, [query[enters], ids[enters], scores[enters]]], axis=1)
@@ -145,18 +146,28 @@ class _Vectors:
 
 def _survivors(queries: _Vectors, rows: _Vectors, to_beat: np.ndarray) -> np.ndarray:
     """Which pairs of a query and a row no level's bound rules out."""
-    norms = queries.squared_norms[:, None] + rows.squared_norms
-    # A pair reaches the score to beat only within this squared distance.
-    radius = norms * (1 + SLACK) - 2 * np.where(to_beat > LONG.min, to_beat, -np.inf)[:, None]
+    # The statistics keep the norms, so bounding the distance is comparing their inner product.
+    slack = SLACK * (queries.squared_norms + rows.squared_norms.max())
+    needed = np.where(to_beat > LONG.min, to_beat - slack, -np.inf)
     alive = queries.ids[:, None] != rows.ids
     for left, right in zip(queries.levels, rows.levels):
-        if np.count_nonzero(alive) > DENSE_SHARE * alive.size:
-            alive &= norms - (2 * left) @ right.T <= radius
+        if _is_dense(alive):
+            alive &= left @ right.T >= needed[:, None]
         else:
-            alive[alive.copy()] = norms[alive] - 2 * _products(left, right, alive) <= radius[alive]
+            query, row = _pairs(alive)
+            alive[query, row] = _products(left, right, alive) >= needed[query]
     return alive
 
 
+def _is_dense(wanted: np.ndarray) -> bool:
+    return np.count_nonzero(wanted) > DENSE_SHARE * wanted.size
+
+
+def _pairs(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``np.nonzero``, which is many times slower on a matrix than on a line."""
+    return np.divmod(np.flatnonzero(wanted), wanted.shape[1])
+
+
 def _segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
     filled = np.pad(vectors, [(0, 0), (0, -vectors.shape[1] % length)])
     segments = filled.reshape(len(vectors), -1, length)
@@ -165,6 +176,9 @@ def _segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
 
 def _products(left: np.ndarray, right: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The inner products of only the ``wanted`` pairs, line by line."""
+    if not _is_dense(wanted):
+        query, row = _pairs(wanted)
+        return np.einsum("ij,ij->i", left.take(query, axis=0), right.take(row, axis=0))
     return np.concatenate([right.compress(some, axis=0) @ one for one, some in zip(left, wanted)])
 
 
