@@ -54,7 +54,7 @@ def build_shard(tags: np.ndarray, counts: np.ndarray) -> bytes:
         events = _events(tags[some].repeat(levels[some]), places_in_runs(levels[some]) + 1)
         for probe in range(HASHES):
             bit = _bit(events, probe, np.uint64(size))
-            np.bitwise_or.at(bits, bit >> 3, (1 << (bit & 7)).astype(np.uint8))
+            np.bitwise_or.at(bits, bit >> 3, np.uint8(1) << (bit.astype(np.uint8) & 7))
     return bits.tobytes()
 
 
@@ -65,7 +65,7 @@ def reads_too_high(shard: bytes, tags: np.ndarray, counts: np.ndarray) -> np.nda
         events = _events(tags[some], quantise(counts[some]) + 1)
         for probe in range(HASHES):
             bit = _bit(events, probe, np.uint64(8 * len(bits)))
-            is_misread[some] &= bits[bit >> 3] >> (bit & 7) & 1 == 1
+            is_misread[some] &= bits.take(bit >> 3) >> (bit.astype(np.uint8) & 7) & 1 == 1
     return is_misread
 
 
@@ -78,6 +78,10 @@ class LogFrequencyFilter:
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The level up to which each key's events are all present."""
+        each = (self._probe(keys[some]) for some in _stretches(len(keys)))
+        return np.concatenate([np.zeros(0, np.int8), *each])
+
+    def _probe(self, keys: np.ndarray) -> np.ndarray:
         shards, tags = shard_of(keys, len(self.offsets) - 1), tag_of(keys)
         starts, sizes = self.offsets[shards], (8 * np.diff(self.offsets)).astype(np.uint64)[shards]
         levels, alive = np.zeros(len(keys), np.int8), np.arange(len(keys))
@@ -86,8 +90,8 @@ class LogFrequencyFilter:
             start, size, present = starts[alive], sizes[alive], np.ones(len(alive), np.uint8)
             for probe in range(HASHES):
                 bit = _bit(events, probe, size)
-                present &= self.bits[start + (bit >> 3)] >> (bit & 7).astype(np.uint8)
-            alive = alive[present.view(bool)]
+                present &= self.bits.take(start + (bit >> 3)) >> (bit.astype(np.uint8) & 7)
+            alive = alive.compress(present.view(bool))
             if len(alive) == 0:
                 break
             levels[alive] = level
@@ -104,5 +108,8 @@ def _events(tags: np.ndarray, level: np.ndarray | int) -> np.ndarray:
 
 def _bit(events: np.ndarray, probe: int, size: np.ndarray | np.uint64) -> np.ndarray:
     """The place of one of each event's bits, by double hashing with the two halves of its hash."""
-    hashes = (events + np.uint64(probe) * (events << HALF)) >> HALF
-    return (hashes * size >> HALF).view(np.int64)
+    hashes = events * np.uint64(1 + (probe << 32))
+    hashes >>= HALF
+    hashes *= size
+    hashes >>= HALF
+    return hashes.view(np.int64)

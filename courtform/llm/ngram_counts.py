@@ -9,7 +9,7 @@ Words are lower-cased in A-Z, split at ASCII white space and known by their 64-b
 token follows every text, and also serves as the context of its first word.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 from typing import NamedTuple
@@ -69,7 +69,8 @@ class Tally(NamedTuple):
         firsts = run_bounds(keys[in_order])[:-1]
         keys = keys[in_order[firsts]].astype(self.keys.dtype)
         places = np.searchsorted(self.keys, keys)
-        is_new = places == np.searchsorted(self.keys, keys, side="right")
+        is_new = places == len(self.keys)
+        is_new[~is_new] = self.keys[places[~is_new]] != keys[~is_new]
         totals = np.insert(self.values, places[is_new], 0)
         moved = places + np.cumsum(is_new) - is_new
         totals[moved] += np.add.reduceat(values[in_order], firsts).astype(totals.dtype)
@@ -100,8 +101,17 @@ class Counts:
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """Each key's level. False positives of the filter reach only n-grams never seen."""
-        listed = self.misread.of(address_of(keys, len(self.filter.offsets) - 1))
-        return np.where(listed > 0, listed, self.filter.levels(keys))
+        levels = self.filter.levels(keys)
+        # A stored n-gram that is read too high is read at level 2 at least.
+        doubtful = np.flatnonzero(levels > 1)
+        listed = self.misread.of(address_of(keys[doubtful], len(self.filter.offsets) - 1))
+        levels[doubtful[listed > 0]] = listed[listed > 0]
+        return levels
+
+    def of_ngrams(self, keys: np.ndarray) -> np.ndarray:
+        """The same for keys that repeat, each of which is probed once."""
+        distinct, number = np.unique(keys, return_inverse=True)
+        return self.levels(distinct)[number]
 
     def of_tokens(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each single token's exact count and its level."""
@@ -176,7 +186,7 @@ def count_shards(texts: DataFrame, order: int, n_shards: int) -> DataFrame:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = equal_runs(batches, "shard")
         for shard, own in groupby(runs, lambda run: run["shard"][0].as_py()):
-            yield _merged_shard(shard, own)
+            yield merged_shard(shard, own)
 
     schema = ", ".join(["shard int", *(f"{name} binary" for name in PARTIAL_COUNTS)])
     nothing = texts.sparkSession.range(n_shards).selectExpr("int(id)", *["X''"] * 4)
@@ -189,7 +199,8 @@ def a_task_per_shard(rows: DataFrame, n_shards: int) -> DataFrame:
     return rows.repartitionById(n_shards, "shard")
 
 
-def _merged_shard(shard: int, batches: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
+def merged_shard(shard: int, batches: Iterable[pa.RecordBatch]) -> pa.RecordBatch:
+    """The row of one shard, from all of its partial counts."""
     ngrams, tokens = (Tally(np.zeros(0, key), np.zeros(0, np.int64)) for key in ("u4", "u8"))
     for batch in batches:
         for run in byte_slices(batch["tags"], MERGING_BYTES):

@@ -3,7 +3,8 @@
 A text is scored by probing the filter for its n-grams' quantised counts and interpolating the
 orders. A model within a checked size is broadcast, and scoring shuffles nothing. A larger one stays
 a table: each block of texts sends its distinct n-grams to their shards and is scored from the
-answers, with the same result.
+answers, with the same result. A corpus that is scored by its own model sends them only once, to be
+counted and probed alike.
 """
 
 from collections.abc import Iterator, Sequence
@@ -20,12 +21,14 @@ from pyspark.sql.types import StructType
 from courtform.llm.bloom import expected_counts
 from courtform.llm.columns import clean_text
 from courtform.llm.ngram_counts import (
+    PARTIAL_COUNTS,
     Counts,
     Tally,
     TextCounts,
     a_task_per_shard,
     address_of,
     count_shards,
+    merged_shard,
     ngram_keys,
 )
 from courtform.llm.texts import byte_slices, equal_runs, offsets_of, places_in_runs
@@ -39,6 +42,11 @@ BLOCKS_PER_TASK = 6
 SCORES = "n_tokens long, n_known long, base_score double, score double"
 STORED = ("shard", "bits", "tokens", "token_counts", "misread", "true_levels")
 ANSWERS = ("levels", "token_counts", "token_levels")
+ANSWER = ", ".join(["shard int, block long", *(f"{name} binary" for name in ANSWERS)])
+TOTALS = ("n_tokens", "n_distinct")
+
+# A trigram model takes about this share of the bytes of the prose that it was fitted on.
+MODEL_SHARE = 0.5
 
 
 @dataclass(frozen=True)
@@ -60,6 +68,9 @@ class NgramSettings:
         if self.order < 1 or self.context_prior <= 0 or not 0 <= self.context_weight < 1:
             raise ValueError(f"invalid settings: {self}")
 
+    def shards_for(self, text_bytes: int) -> int:
+        return text_bytes // self.shard_text_bytes + 1
+
 
 @dataclass(frozen=True)
 class NgramModel:
@@ -75,12 +86,14 @@ class NgramModel:
     @classmethod
     def fit(cls, docs: DataFrame, settings: NgramSettings = NgramSettings()) -> "NgramModel":
         """Count all of ``docs``. A null or empty text adds one end token; copies all count."""
+        return cls._fit(docs, settings, settings.shards_for(_text_bytes(docs)))
+
+    @classmethod
+    def _fit(cls, docs: DataFrame, settings: NgramSettings, n_shards: int) -> "NgramModel":
         texts = docs.select(clean_text().alias("text"))
-        text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        n_shards = text_bytes // settings.shard_text_bytes + 1
         with release_shuffles(docs.sparkSession):
             shards = snapshot(count_shards(texts, settings.order, n_shards))
-        totals = shards.groupBy().sum("n_tokens", "n_distinct", "size_bytes").first()
+        totals = shards.groupBy().sum(*TOTALS, "size_bytes").first()
         return cls(settings, shards.select(*STORED), n_shards, *totals)
 
     def score(self, docs: DataFrame, carry: Sequence[Column | str] = ("doc_id",)) -> DataFrame:
@@ -90,7 +103,7 @@ class NgramModel:
         log10 probability by exact single-token counts with one added. A null or empty text is the
         end token alone. A model of no texts gives every text the scores 0.
         """
-        rows = docs.select(F.struct(*carry).alias("carried"), clean_text().alias("text"))
+        rows = _with_carried(docs, carry)
         scorer = _Scorer(self.settings, self.n_tokens + self.n_distinct + 1)
         if self.size_bytes <= self.settings.max_broadcast_bytes:
             scored = self._score_by_broadcast(rows, scorer)
@@ -111,25 +124,35 @@ class NgramModel:
         return rows.select("carried", score_texts("text").alias("scores"))
 
     def _score_by_exchange(self, rows: DataFrame, scorer: "_Scorer") -> DataFrame:
-        n_shards, order = self.n_shards, self.settings.order
-
-        def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, runs in groupby(equal_runs(batches, "block"), lambda run: run["block"][0]):
-                met = pa.concat_batches(list(runs))
-                block = _unpacked(met["rows"][0])
-                keys = ngram_keys(block["text"], order)
-                answers = _Answers.to(TextCounts.of(*keys, n_shards), met[1:])
-                scores = scorer.score(*keys, answers)
-                yield pa.record_batch({"carried": block["carried"], "scores": scores})
-
         blocks = snapshot(_in_blocks(rows))
+        probes = _by_shard(blocks, self.settings.order, self.n_shards, with_counts=False)
         with release_shuffles(rows.sparkSession):
-            answers = snapshot(_answers(_probes(blocks, order, n_shards), self.shards, n_shards))
-        # Each block is sorted in just ahead of its answers, which follow in the order of its keys.
-        met = stack([blocks, answers]).repartition(blocks.count() // BLOCKS_PER_TASK + 1, "block")
-        schema = rows.select("carried").schema.toNullable()
-        schema = schema.add("scores", StructType.fromDDL(SCORES))
-        return met.sortWithinPartitions("block", "shard").mapInArrow(score_blocks, schema)
+            answers = snapshot(_answers(probes, self.shards, self.n_shards))
+        return _scored_blocks(rows, blocks, answers, scorer, self.n_shards)
+
+
+def score_corpus(
+    docs: DataFrame,
+    trains: Column,
+    carry: Sequence[Column | str] = ("doc_id",),
+    settings: NgramSettings = NgramSettings(),
+) -> DataFrame:
+    """Score all of ``docs`` by a model of those for which ``trains`` is true (null is not).
+
+    The result is that of :meth:`NgramModel.score`, with the model's ``train_tokens``. Where the
+    model cannot be expected to fit a broadcast it is never stored: each shard answers the probes of
+    the same rows that it was counted from.
+    """
+    trains = F.coalesce(trains, F.lit(False))
+    text_bytes = _text_bytes(docs.where(trains))
+    n_shards = settings.shards_for(text_bytes)
+    if MODEL_SHARE * text_bytes <= settings.max_broadcast_bytes:
+        model = NgramModel._fit(docs.where(trains), settings, n_shards)
+        scored, n_tokens = model.score(docs, carry), model.n_tokens
+    else:
+        counted, others = (_with_carried(docs.where(side), carry) for side in (trains, ~trains))
+        scored, n_tokens = _count_and_score(counted, others, settings, n_shards)
+    return scored.withColumn("train_tokens", F.lit(n_tokens).cast("long"))
 
 
 @dataclass(frozen=True)
@@ -147,8 +170,10 @@ class _Answers:
         keys = asked.ngrams.keys, asked.tokens.keys, asked.tokens.keys
         return cls(*map(Tally, keys, numbers), asked.n_shards)
 
-    def levels(self, keys: np.ndarray) -> np.ndarray:
-        return self.ngram_levels.of(address_of(keys, self.n_shards))
+    def of_ngrams(self, keys: np.ndarray) -> np.ndarray:
+        # Ascending addresses are found several times faster than scattered ones.
+        distinct, number = np.unique(address_of(keys, self.n_shards), return_inverse=True)
+        return self.ngram_levels.of(distinct)[number]
 
     def of_tokens(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return self.token_counts.of(keys), self.token_levels.of(keys)
@@ -174,8 +199,7 @@ class _Scorer:
             contexts = np.where(places >= reach, np.roll(levels, 1), 0)
             levels = np.minimum(levels, contexts)
             possible = np.flatnonzero(levels)
-            distinct, number = np.unique(keys[possible], return_inverse=True)
-            levels[possible] = np.minimum(levels[possible], counts.levels(distinct)[number])
+            levels[possible] = np.minimum(levels[possible], counts.of_ngrams(keys[possible]))
             seen = expected_counts(contexts)
             share = self.settings.context_weight / (seen + self.settings.context_prior)
             probability = share * expected_counts(levels) + (1 - share * seen) * probability
@@ -188,6 +212,32 @@ class _Scorer:
         return pa.record_batch(scores).to_struct_array()
 
 
+def _text_bytes(docs: DataFrame) -> int:
+    return docs.agg(F.sum(F.octet_length(clean_text()))).first()[0] or 0
+
+
+def _with_carried(docs: DataFrame, carry: Sequence[Column | str]) -> DataFrame:
+    return docs.select(F.struct(*carry).alias("carried"), clean_text().alias("text"))
+
+
+def _count_and_score(
+    counted: DataFrame, others: DataFrame, settings: NgramSettings, n_shards: int
+) -> tuple[DataFrame, int]:
+    """Both tables' scores by a model of the ``counted`` one, and that one's number of tokens."""
+    even, odd = (
+        snapshot(_in_blocks(rows).withColumn("block", 2 * F.col("block") + side))
+        for side, rows in enumerate([counted, others])
+    )
+    counts = _by_shard(even, settings.order, n_shards, with_counts=True)
+    probes = _by_shard(odd, settings.order, n_shards, with_counts=False)
+    with release_shuffles(counted.sparkSession):
+        said = snapshot(_count_and_answer(stack([counts, probes]), n_shards))
+    n_tokens, n_distinct = said.groupBy().sum(*TOTALS).first()
+    scorer = _Scorer(settings, n_tokens + n_distinct + 1)
+    scored = _scored_blocks(counted, even.union(odd), said.drop(*TOTALS), scorer, n_shards)
+    return scored.select("carried.*", "scores.*"), n_tokens
+
+
 def _in_blocks(rows: DataFrame) -> DataFrame:
     """Runs of neighbouring ``rows``, each of a bounded size and compressed, by ``block`` number."""
 
@@ -210,40 +260,86 @@ def _unpacked(block: pa.BinaryScalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(block.as_buffer(), options=options).read_next_batch()
 
 
-def _probes(blocks: DataFrame, order: int, n_shards: int) -> DataFrame:
-    """The distinct n-grams and single tokens that each ``block`` needs from each ``shard``."""
+def _by_shard(blocks: DataFrame, order: int, n_shards: int, with_counts: bool) -> DataFrame:
+    """The distinct n-grams and single tokens that each ``block`` has in each ``shard``."""
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, block in zip(batch["block"], batch["rows"]):
                 keys = ngram_keys(_unpacked(block)["text"], order)
-                wanted = TextCounts.of(*keys, n_shards).by_shard(with_counts=False)
-                yield wanted.append_column("block", pa.repeat(number, len(wanted)))
+                own = TextCounts.of(*keys, n_shards).by_shard(with_counts)
+                yield own.append_column("block", pa.repeat(number, len(own)))
 
-    asked = blocks.mapInArrow(ask, "shard int, tags binary, tokens binary, block long")
-    return asked.withColumnRenamed("tokens", "wanted_tokens")
+    packed = PARTIAL_COUNTS if with_counts else PARTIAL_COUNTS[:2]
+    schema = ", ".join(["shard int", *(f"{name} binary" for name in packed), "block long"])
+    return blocks.mapInArrow(split, schema)
 
 
 def _answers(probes: DataFrame, shards: DataFrame, n_shards: int) -> DataFrame:
-    """A level for each probed n-gram, and a count and a level for each token, in the order asked.
-
-    Each shard is sorted in just ahead of its probes, which then stream past it in any number.
-    """
+    """The answers of stored shards. Each is sorted in ahead of its probes, which stream past it."""
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in equal_runs(batches, "shard"):
             if rows["bits"][0].is_valid:
                 counts, rows = Counts.of(rows[:1]), rows[1:]
-            for some in (rows[run] for run in byte_slices(rows["tags"], PROBING_BYTES)):
-                tags, by_tag = unpack_ascending(some["tags"])
-                tokens, by_token = unpack_ascending(some["wanted_tokens"])
-                packed = [
-                    pack_numbers(counts.levels(tags), by_tag),
-                    *(pack_numbers(each, by_token) for each in counts.of_tokens(tokens)),
-                ]
-                columns = [some["shard"], some["block"], *packed]
-                yield pa.record_batch(columns, ["shard", "block", *ANSWERS])
+            yield from _answered(rows, counts)
 
     met = a_task_per_shard(stack([probes, shards]), n_shards).sortWithinPartitions("shard", "block")
-    schema = ", ".join(["shard int, block long", *(f"{name} binary" for name in ANSWERS)])
-    return met.mapInArrow(answer, schema)
+    return met.mapInArrow(answer, ANSWER)
+
+
+def _count_and_answer(sent: DataFrame, n_shards: int) -> DataFrame:
+    """The answers of shards that are built on the spot. The first of each has the shard's totals.
+
+    A row with counts is doubled after the shuffle. Spark's sort, which can spill, then lets a task
+    read it once to count and once more to answer.
+    """
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = merged_shard(0, [])
+        for step, runs in groupby(equal_runs(batches, "step"), lambda run: run["step"][0].as_py()):
+            if step == 0:
+                shard = merged_shard(0, runs)
+                continue
+            counts, totals = Counts.of(shard), {name: shard[name][0].as_py() for name in TOTALS}
+            for answers in (each for rows in runs for each in _answered(rows, counts)):
+                is_first = np.arange(len(answers)) == 0
+                for name in TOTALS:
+                    answers = answers.append_column(name, is_first * totals.pop(name, 0))
+                yield answers
+
+    steps = F.explode(F.sequence(F.isnull("tag_counts").cast("int"), F.lit(1)))
+    twice = a_task_per_shard(sent, n_shards).withColumn("step", steps)
+    schema = ", ".join([ANSWER, *(f"{name} long" for name in TOTALS)])
+    return twice.sortWithinPartitions("step").mapInArrow(answer, schema)
+
+
+def _answered(probes: pa.RecordBatch, counts: Counts) -> Iterator[pa.RecordBatch]:
+    """A level for each probed n-gram, and a count and a level for each token, as ordered there."""
+    for some in (probes[run] for run in byte_slices(probes["tags"], PROBING_BYTES)):
+        tags, by_tag = unpack_ascending(some["tags"])
+        tokens, by_token = unpack_ascending(some["tokens"])
+        packed = [
+            pack_numbers(counts.levels(tags), by_tag),
+            *(pack_numbers(each, by_token) for each in counts.of_tokens(tokens)),
+        ]
+        yield pa.record_batch([some["shard"], some["block"], *packed], ["shard", "block", *ANSWERS])
+
+
+def _scored_blocks(
+    rows: DataFrame, blocks: DataFrame, answers: DataFrame, scorer: _Scorer, n_shards: int
+) -> DataFrame:
+    """The ``carried`` columns and ``scores`` in ``blocks`` that were made of such ``rows``."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, runs in groupby(equal_runs(batches, "block"), lambda run: run["block"][0]):
+            met = pa.concat_batches(list(runs))
+            block = _unpacked(met["rows"][0])
+            keys = ngram_keys(block["text"], scorer.settings.order)
+            scores = scorer.score(*keys, _Answers.to(TextCounts.of(*keys, n_shards), met[1:]))
+            yield pa.record_batch({"carried": block["carried"], "scores": scores})
+
+    # Each block is sorted in just ahead of its answers, which follow in the order of its keys.
+    met = stack([blocks, answers]).repartition(blocks.count() // BLOCKS_PER_TASK + 1, "block")
+    schema = rows.select("carried").schema.toNullable().add("scores", StructType.fromDDL(SCORES))
+    return met.sortWithinPartitions("block", "shard").mapInArrow(score, schema)

@@ -14,7 +14,7 @@ from courtform.llm.compression import CompressionClassifier
 from courtform.llm.identifiers import BASE_KINDS
 from courtform.llm.language import LanguageClassifier
 from courtform.llm.lexical import LexicalSearch
-from courtform.llm.ngram_model import NgramModel
+from courtform.llm.ngram_model import score_corpus
 from courtform.llm.packing import Packer
 from courtform.llm.pii import Bootstrapper
 from courtform.llm.rules import QualityRules
@@ -84,13 +84,12 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability and perplexity under a trigram model of six sevenths."""
     docs = corpus_table(spark, data_dir, "documents")
     held_out = in_fold("doc_id", 7, 2)
-    model = NgramModel.fit(docs.where(~held_out))
-    return model.score(docs).select(
+    return score_corpus(docs, ~held_out).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "train_tokens",
         "base_score",
         "score",
         F.expr("pow(10, -score / n_tokens)").alias("perplexity"),

@@ -15,18 +15,24 @@ LIMITS = np.uint64(1) << np.arange(7, 64, 7, dtype=np.uint64)
 def pack_numbers(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The numbers between each two bounds as one binary value."""
     values = values.astype(np.uint64)
-    offsets = offsets_of(np.searchsorted(LIMITS, values, side="right") + 1)
+    reached = LIMITS[LIMITS <= values.max(initial=0)]
+    if len(reached) == 0:
+        return pack_runs(values.astype(np.uint8), bounds)
+    offsets = offsets_of(sum((values >= limit for limit in reached), np.uint8(1)))
     data, places = np.empty(offsets[-1], np.uint8), offsets[:-1]
     while len(values):
         goes_on = values >= MORE
         data[places] = values.astype(np.uint8) | goes_on * np.uint8(MORE)
-        values, places = values[goes_on] >> np.uint64(7), places[goes_on] + 1
+        longer = np.flatnonzero(goes_on)
+        values, places = values[longer] >> np.uint64(7), places[longer] + 1
     return pack_runs(data, offsets[bounds])
 
 
 def unpack_numbers(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The numbers and bounds that :func:`pack_numbers` was given."""
     data, offsets = flat_bytes(packed)
+    if data.max(initial=0) < MORE:
+        return data.astype(np.uint64), offsets
     ends = np.flatnonzero(data < MORE)
     values, sizes = data[ends].astype(np.uint64), np.diff(ends, prepend=-1)
     for back in range(1, sizes.max(initial=0)):
