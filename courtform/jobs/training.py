@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from courtform.functions.columns import is_held_out, packed, winner
 from courtform.functions.metrics import error_metrics
-from courtform.models.boosted_model import BoostedModel, predictions
+from courtform.models.boosted_model import BoostedModel
 from courtform.models.boosting import fit_boosted
+from courtform.models.compiled import prediction_names, with_predictions
 from courtform.models.settings import COMPACT, draw_settings
 from courtform.operators.features import FeatureSpec, build_features
 from courtform.operators.keyed import stack
@@ -165,13 +166,14 @@ def load_models(out: Store, spec: FeatureSpec | None = None) -> list[BoostedMode
 
 def write_predictions(examples: DataFrame, models: Sequence[BoostedModel], out: Store) -> DataFrame:
     """Write and return ``predictions``: each model's, their mean, and the winner it implies."""
-    each = {f"prediction_{index + 1}": F.col("_all")[index] for index in range(len(models))}
+    each = prediction_names(models)
     scored = (
-        examples.select(*GAME, *GAME_DETAILS, predictions(*models).alias("_all"))
-        .withColumns({**each, "predicted_spread": sum(each.values()) / len(models)})
+        with_predictions(examples, models)
+        .select(*GAME, *GAME_DETAILS, *each)
+        .withColumn("predicted_spread", sum(map(F.col, each)) / len(models))
         .withColumn("predicted_winner", winner(F.col("predicted_spread")))
     )
-    return write_table(scored.drop("_all"), out.path("predictions"))
+    return write_table(scored, out.path("predictions"))
 
 
 def write_metrics(predicted: DataFrame, out: Store) -> DataFrame:

@@ -118,7 +118,7 @@ def set_levels(n_indicators: int) -> Column:
 
 def predictions(*models: BoostedModel) -> Column:
     """An array with each model's prediction from ``inputs``, which go to Python only once."""
-    _check_same_inputs(models)
+    check_same_inputs(models)
 
     @F.arrow_udf("array<double>")
     def predict(inputs: pa.Array, levels: pa.Array) -> pa.Array:
@@ -146,7 +146,7 @@ def contributions(*models: BoostedModel) -> Column:
     Every step down a tree changes the expected value; the change is credited to the input that the
     step tested. The shares therefore add up exactly.
     """
-    _check_same_inputs(models)
+    check_same_inputs(models)
     if models[0].n_indicators:
         raise ValueError("contributions need models whose inputs all have names")
 
@@ -164,6 +164,7 @@ def contributions(*models: BoostedModel) -> Column:
     return explain("inputs")
 
 
-def _check_same_inputs(models: Sequence[BoostedModel]) -> None:
+def check_same_inputs(models: Sequence[BoostedModel]) -> None:
+    """Refuse models that cannot share one array of inputs."""
     if len({(*model.input_names, model.n_indicators) for model in models}) > 1:
         raise ValueError("models that are applied together must have the same inputs")

@@ -5,11 +5,12 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml import PipelineModel
 
 from courtform.defaults import SEED
 from courtform.errors import NoTrainingRows
 from courtform.functions.arrays import to_arrays
-from courtform.models import binned, boosting, stumps
+from courtform.models import binned, boosting, compiled, stumps
 from courtform.models.boosted_model import BoostedModel, contributions, prediction
 from courtform.models.boosting import TASK_BYTES_SETTING, fit_boosted
 from courtform.models.settings import COMPACT, BoostSettings, draw_settings
@@ -171,6 +172,22 @@ def test_a_saved_model_predicts_exactly_the_same(spark, noisy, model, tmp_path):
     assert (values_of(noisy[0], prediction(loaded)) == values_of(noisy[0], prediction(model))).all()
 
 
+def test_a_compiled_ensemble_predicts_exactly_the_same_without_python(
+    noisy, model, tmp_path, monkeypatch, capsys
+):
+    scaled = replace(model, means=[-0.25, None, 1e-7], deviations=[1.5, 1.0, 0.3])
+    examples, models = noisy[0], [model, scaled, replace(model, trees=[])]
+    compiled.compile_ensemble(models).save(str(tmp_path / "ensemble"))
+    scored = PipelineModel.load(str(tmp_path / "ensemble")).transform(examples)
+    scored.explain()
+    assert "EvalPython" not in capsys.readouterr().out
+
+    monkeypatch.setattr(compiled, "MAX_COMPILED_NODES", 0)
+    in_batches = compiled.with_predictions(examples, models)
+    names = ["id", *compiled.prediction_names(models)]
+    assert sorted(scored.select(names).collect()) == sorted(in_batches.select(names).collect())
+
+
 def test_contributions_add_up_and_skip_useless_inputs(noisy, model):
     examples, _, held_out = noisy
     shares = values_of(examples, contributions(model))
