@@ -107,11 +107,11 @@ def load_box_scores(
     ledger = ResponseLedger.of(store)
     new = ledger.unhandled(responses.where(F.col("family").isin(*FAMILIES)), games)
     decoded = checkpoint(decode(on_all_cores(new), all_fields))
-    store, first_row = store.or_empty().only(seasons_of(decoded)), ledger.begin()
+    store = store.or_empty().only(seasons_of(decoded))
     if ledger.n_runs and not store.seasons:
         return BoxLoad(Numbering.after(store).run_no, decoded)
 
-    met = checkpoint(_with_standing(decoded.drop("body"), store, games, first_row))
+    met = checkpoint(_with_standing(decoded.drop("body"), store, games, ledger.begin()))
     wanted = met.where("held_row IS NULL AND is_listed")
     rows, run_no = number_rows(first_per_key(usable(wanted), FAMILY_GAME, "payload_id"), store)
     if all_fields:

@@ -7,6 +7,7 @@ import pytest
 
 from courtform.defaults import RUN_DAY
 from courtform.jobs import ingest
+from courtform.jobs.corrections import merge_corrections
 from courtform.jobs.ingest import load_box_scores
 from courtform.operators import id_sets
 from courtform.sources.response_ledger import ResponseLedger
@@ -105,3 +106,13 @@ def test_a_response_waits_until_its_game_is_known(spark, out, land, tmp_path, de
     load_box_scores(feed, out, games)
     assert decoded == [{1}, {2}, {1}]
     assert outcomes(out) == {1: (3, "loaded", 2, 3), 2: (2, "unusable", 0, 0)}
+
+
+def test_a_game_that_another_job_stores_after_an_idle_run_counts_as_present(out, land):
+    feed = land(response(1, 1, BOTH))
+    load_box_scores(feed, out)
+    load_box_scores(feed, out)
+    feed = land(response(2, 2, BOTH))
+    merge_corrections(feed, out, "traditional")
+    load_box_scores(feed, out)
+    assert outcomes(out) == {1: (1, "loaded", 2, 3), 2: (2, "present", 0, 0)}
