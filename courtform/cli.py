@@ -16,7 +16,7 @@ from courtform.jobs.features import FeatureTable
 from courtform.jobs.forecasts import PredictionLedger, score_upcoming
 from courtform.jobs.ingest import ingest
 from courtform.jobs.matrix import write_matrix, write_training_set
-from courtform.jobs.publishing import publish_features
+from courtform.jobs.publishing import changes_between, publish_features
 from courtform.jobs.repair import repair_store
 from courtform.operators.features import RATIO_MODES, FeatureSpec
 from courtform.operators.team_encoding import learn_team_encoding
@@ -60,6 +60,8 @@ OPTIONS = {
     "--buckets": dict(type=int, help="default: as before, or by the largest season"),
     "--keep": dict(type=int, default=3, help="how many of the latest versions stay in use"),
     "--restore": dict(type=int, metavar="VERSION", help="first make this version current again"),
+    "--since": dict(type=int, metavar="VERSION", help="default: the one before the current"),
+    "--thorough": dict(action="store_true", help="also compare every value with a rebuild"),
     "--single-file": dict(action="store_true", help="write one file per table, without seasons"),
     "--spans": dict(nargs="+", type=int, default=SPANS),
     "--shift": dict(type=int, default=1, help="how many games back a row's averages end"),
@@ -122,9 +124,14 @@ def _features(source: Store, target: Store, seasons: list[str] | None, **spec) -
     FeatureTable(target).build(source, FeatureSpec(**spec), seasons)
 
 
-def _update_features(source: Store, target: Store, seasons: list[str] | None) -> None:
+def _update_features(source: Store, target: Store, **options) -> None:
     """Bring written features up to date with their store."""
-    FeatureTable(target).update(source, seasons).groupBy("change").count().show()
+    FeatureTable(target).update(source, **options).groupBy("change").count().show()
+
+
+def _audit_features(source: Store, target: Store, out: str | None, **options) -> None:
+    """List the written features that differ from a rebuild, without changing them."""
+    _deliver(FeatureTable(target).audit(source, **options), out)
 
 
 def _publish(source: Store, target: Store, **spec) -> None:
@@ -140,6 +147,14 @@ def _versions(target: Store, keep: int, restore: int | None) -> None:
     print(f"current version: {current.number}", *publication.unused(keep), sep="\nunused: ")
 
 
+def _changes(source: Store, since: int | None, out: str | None) -> None:
+    """List the published games and features that have changed since an earlier version."""
+    publication = Publication(source.spark, source.folder)
+    current = publication.current()
+    earlier = publication.version(max(0, current.number - 1) if since is None else since)
+    _deliver(changes_between(earlier, current), out)
+
+
 def _add_spans(source: Store, target: Store, spans: list[int]) -> None:
     """Add the averages of further spans to written features."""
     FeatureTable(target).add_spans(source, spans)
@@ -229,7 +244,10 @@ def _stream(
 
 def _query(name: str, source: Store, out: str | None) -> None:
     """Run one of the ready-made queries."""
-    result = find_query(name)(source.spark, source.folder)
+    _deliver(find_query(name)(source.spark, source.folder), out)
+
+
+def _deliver(result: DataFrame, out: str | None) -> None:
     if out:
         result.write.parquet(out)
     else:
@@ -245,9 +263,11 @@ COMMANDS = {
     "repair": (_repair, "source target"),
     "import-csv": (_import_csv, "source target --families --max-fields"),
     "features": (_features, "source target --seasons --spans --shift --ratios --families"),
-    "update-features": (_update_features, "source target --seasons"),
+    "update-features": (_update_features, "source target --seasons --thorough"),
+    "audit-features": (_audit_features, "source target --seasons --out"),
     "publish": (_publish, "source target --spans --shift --ratios --families"),
     "versions": (_versions, "target --keep --restore"),
+    "changes": (_changes, "source --since --out"),
     "add-spans": (_add_spans, "source target --spans"),
     "export-csv": (_export_csv, "source target --single-file"),
     "matrix": (_matrix, "source target --cutoff --team-columns"),

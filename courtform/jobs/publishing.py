@@ -4,12 +4,18 @@ import json
 from collections.abc import Callable
 from dataclasses import asdict
 
-from courtform.operators.features import FeatureSpec, build_features
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from courtform.operators.features import IDENTITY, FeatureSpec, build_features
+from courtform.operators.keyed import stack
+from courtform.schema import GAME, TEAM_GAME
 from courtform.sources.fingerprints import box_digests, changed_seasons, season_digests
 from courtform.sources.publication import Publication, Replacement, Version
 from courtform.sources.store import Store
 
 GAMES, FEATURES = "games", "team_features"
+KEYS = {GAMES: GAME, FEATURES: TEAM_GAME}
 
 
 def publish_features(
@@ -41,6 +47,19 @@ def publish_features(
     return publication.publish(base, replacements, notes, on_written)
 
 
+def changes_between(earlier: Version, later: Version) -> DataFrame:
+    """What a reader of one version must take over to reach another, in both tables.
+
+    One row per ``table_name`` and key that was ``added``, ``removed`` or ``changed``, the last with
+    the ``columns`` that differ. Games have no ``teamTricode``.
+    """
+    changes = stack(
+        later.changes_since(earlier, name, key).withColumn("table_name", F.lit(name))
+        for name, key in KEYS.items()
+    )
+    return changes.select("table_name", *IDENTITY, "change", "columns")
+
+
 def published_spec(version: Version) -> FeatureSpec:
     """The spec of a version's features."""
     return FeatureSpec(**json.loads(version.notes["spec"]))

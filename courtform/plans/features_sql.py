@@ -1,6 +1,7 @@
 """The results of :mod:`courtform.plans.features` in DuckDB SQL."""
 
 from courtform.defaults import SPANS
+from courtform.operators.features import SCHEDULE
 from courtform.plans.common_sql import (
     FEATURES,
     IN_SERIES,
@@ -16,7 +17,7 @@ from courtform.plans.common_sql import (
     team_games,
     with_means,
 )
-from courtform.plans.loading_sql import SEASON_GAMES_REFRESH
+from courtform.plans.loading_sql import BOX_STORE_REPAIR, SEASON_GAMES_REFRESH
 from courtform.schema import ALL_MEASURES, AVERAGED, FAMILIES, MEASURES, RATIOS, SCHEMAS
 
 _TRADITIONAL_AVERAGES = running_averages([m for m in MEASURES["traditional"] if m in AVERAGED])
@@ -35,6 +36,32 @@ def _enlarged(family: str, row_id: str = "entry_no") -> str:
         SELECT {row_id} AS row_id, {KEY}, {numbers} FROM added WHERE family = '{family}')"""
 
 
+def _mended(family: str) -> str:
+    return f"""mended_{family} AS (
+        SELECT kept.* EXCLUDE (family, action), {", ".join(MEASURES[family])}
+        FROM kept JOIN box_{family} USING (row_id) WHERE family = '{family}')"""
+
+
+def _features(games: str) -> str:
+    return f"""(
+        WITH played AS MATERIALIZED {team_games(FAMILIES, games=games)}
+        SELECT *, n AS game_count, rest AS time_between_games, n > 82 AS playoff
+        FROM {with_means("played", running_averages(AVERAGED))})"""
+
+
+def _row_changes(before: str, after: str, key: str, exact: list[str], inexact: list[str]) -> str:
+    differs = "a.{0} IS DISTINCT FROM b.{0}"
+    tests = dict.fromkeys(exact, differs)
+    tests |= dict.fromkeys(inexact, f"coalesce(abs(a.{{0}} - b.{{0}}) > 1e-9, {differs})")
+    names = ", ".join(f"if({tests[name].format(name)}, '{name}', NULL)" for name in sorted(tests))
+    return f"""(
+        SELECT {key},
+            CASE WHEN a.gameId IS NULL THEN 'added' WHEN b.gameId IS NULL THEN 'removed'
+                 ELSE 'changed' END AS change,
+            [name FOR name IN [{names}] IF name IS NOT NULL AND a.gameId = b.gameId] AS columns
+        FROM {before} a FULL JOIN {after} b USING ({key}))"""
+
+
 def _with_form(games: str) -> str:
     form = "max(form) FILTER (teamTricode = {0}_TEAM_ABBREVIATION) AS points_form_{0}"
     return f"""(
@@ -127,6 +154,44 @@ FROM (
 FULL JOIN earlier USING ({KEY})
 """
 
+TEAM_FEATURES_AFTER_REPAIR = f"""
+WITH kept AS MATERIALIZED (
+    SELECT family, row_id, action, {KEY} FROM ({BOX_STORE_REPAIR})
+    WHERE action IN ('kept', 'repaired')),
+{", ".join(map(_mended, FAMILIES))},
+earlier AS (
+    SELECT {KEY}, list((date, gameId, false)) OVER ({IN_SERIES}) AS old_history
+    FROM {team_games(FAMILIES)}),
+marked AS (
+    SELECT *, ({KEY}) IN (SELECT {KEY} FROM kept WHERE action = 'repaired') AS is_mended
+    FROM {team_games(FAMILIES, prefix="mended_")}),
+played AS MATERIALIZED (
+    SELECT *, list((date, gameId, is_mended)) OVER ({IN_SERIES}) AS history FROM marked)
+SELECT {KEY},
+    CASE WHEN date IS NULL THEN 'removed' WHEN old_history IS NULL THEN 'new'
+         WHEN is_mended THEN 'corrected' WHEN history <> old_history THEN 'restated'
+         ELSE 'kept' END AS change,
+    fresh.* EXCLUDE ({KEY}, history, is_mended)
+FROM (
+    SELECT {KEY}, history, is_mended, date, n AS game_count, rest AS time_between_games,
+        (n > 82)::BIGINT AS playoff, [{", ".join(RATIOS)}] AS ratios,
+        {", ".join(map(_listed, SPANS))}
+    FROM {with_means("played", running_averages(AVERAGED))}) fresh
+FULL JOIN earlier USING ({KEY})
+"""
+
+_GAME_CHANGES = _row_changes("games", "refreshed", "season, gameId", SCHEMAS["games"].names[2:], [])
+_INEXACT = [*RATIOS, *running_averages(AVERAGED)]
+_FEATURE_CHANGES = _row_changes(_features("games"), _features("refreshed"), KEY, SCHEDULE, _INEXACT)
+
+PUBLISHED_CHANGES = f"""
+WITH refreshed AS ({SEASON_GAMES_REFRESH})
+SELECT table_name, {KEY}, change, "columns"
+FROM (SELECT 'games' AS table_name, * FROM {_GAME_CHANGES}
+      UNION ALL BY NAME SELECT 'team_features' AS table_name, * FROM {_FEATURE_CHANGES})
+WHERE change <> 'changed' OR len("columns") > 0
+"""
+
 GAMES_FEATURES_PUBLISH = f"""
 WITH refreshed AS ({SEASON_GAMES_REFRESH})
 SELECT unnest(['pinned', 'interrupted']) AS reading, * FROM {_with_form("games")}

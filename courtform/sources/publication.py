@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from courtform.operators.keyed import stack
+from courtform.operators.snapshots import row_changes
 from courtform.sources.commits import CommitLog
 from courtform.sources.files import exists, names_in, partition_folder
+from courtform.sources.fingerprints import changed_seasons
 from courtform.sources.parquet import SEASONS, empty_table, in_seasons, write_table
 
 
@@ -56,6 +58,18 @@ class Version:
         ]
         return stack(scans or [empty_table(spark, schema)])
 
+    def changes_since(self, other: "Version", name: str, key: Sequence[str]) -> DataFrame:
+        """How a table differs from that of another version, as :func:`row_changes` lists it.
+
+        Seasons that the two versions share are not read. If the other lacks the table, every row is
+        ``added``.
+        """
+        if name not in other.tables:
+            return row_changes(self.read(name, []), self.read(name), key)
+        theirs, ours = (version.tables[name]["seasons"] for version in (other, self))
+        seasons = changed_seasons(theirs, ours)
+        return row_changes(other.read(name, seasons), self.read(name, seasons), key)
+
 
 @dataclass(frozen=True)
 class Publication:

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from courtform.cli import main
 from courtform.defaults import CUTOFF
 from courtform.errors import NoTrainingRows
 from courtform.jobs.corrections import merge_corrections
@@ -13,6 +14,7 @@ from courtform.jobs.exchange import import_box_scores
 from courtform.jobs.features import FeatureTable
 from courtform.jobs.ingest import load_box_scores
 from courtform.jobs.matrix import standardize, write_training_set
+from courtform.jobs.repair import repair_store
 from courtform.operators.box_scores import key_conflicts
 from courtform.operators.features import FeatureSpec, build_features
 from courtform.operators.matchups import build_matchups, column_names
@@ -22,7 +24,7 @@ from courtform.sources.csv_files import write_csv
 from courtform.sources.parquet import seasons_of
 from courtform.sources.store import Store
 from tests.compare import assert_same_rows, data_files
-from tests.league import OPEN_SEASON
+from tests.league import OPEN_SEASON, box_row, game, write_store
 
 SPEC = FeatureSpec(spans=[10], ratios="lagged", families=["traditional", "misc"])
 
@@ -163,6 +165,39 @@ def test_an_update_follows_a_csv_import(odd, out, tmp_path):
     assert_equals_a_rebuild(table, store)
 
 
+def test_an_update_follows_a_mended_row_that_takes_another_copys_place(spark, out, tmp_path):
+    games = [game(day, date(2026, 1, day), "AB", "CD") for day in (1, 2, 3)]
+    copies = [(2, "ab ", 7.0), (1, "AB", 1.0), (2, "AB", 2.0), (3, "AB", 3.0)]
+    rows = [box_row(at, *key, points=x, foulsDrawn=x) for at, (*key, x) in enumerate(copies)]
+    source = Store(spark, write_store(tmp_path, games=games, box_traditional=rows, box_misc=rows))
+    table = FeatureTable(out).build(source, SPEC)
+    repair_store(source, store := out.inside("store"))
+
+    changes = {(row.gameId, row.teamTricode): row.change for row in table.update(store).collect()}
+    assert changes == {(2, "ab "): "removed", (2, "AB"): "corrected", (3, "AB"): "restated"}
+    assert_equals_a_rebuild(table, store)
+    assert table.update(store).isEmpty()
+
+
+def test_an_audit_finds_edits_by_another_tool_and_a_thorough_update_mends_them(spark, odd, out):
+    store = odd.copy_to(out.inside("store"), ["games", "box_traditional", "box_misc"])
+    table = FeatureTable(out).build(store, SPEC)
+    untouched = data_files(f"{table.path()}/season={OPEN_SEASON}")
+    edited = F.expr("if(gameId = 31, 99, foulsDrawn)")
+    store.replace_seasons("box_misc", odd.read("box_misc").withColumn("foulsDrawn", edited), [])
+    assert table.update(store).isEmpty()
+
+    main(["audit-features", store.folder, out.folder, "--out", out.path("audit")], spark)
+    wrong = spark.read.parquet(out.path("audit")).collect()
+    found = {(row.season, row.change, *row.columns) for row in wrong}
+    assert found == {("2023-24", "changed", "running_avg_foulsDrawn_last_10")}
+
+    restated = table.update(store, thorough=True).collect()
+    assert sorted(restated) == sorted((*row[:3], "restated") for row in wrong)
+    assert_equals_a_rebuild(table, store)
+    assert data_files(f"{table.path()}/season={OPEN_SEASON}") == untouched
+
+
 def test_jobs_killed_in_mid_swap_are_finished_by_a_rerun(odd, out, killed_in_mid_swap):
     store = odd.copy_to(out.inside("store"))
     table = FeatureTable(out).build(store, SPEC)

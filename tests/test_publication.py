@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from courtform.cli import main
 from courtform.defaults import RUN_DAY
 from courtform.jobs.ingest import refresh_games
 from courtform.jobs.publishing import FEATURES, GAMES, publish_features, published_spec
@@ -48,6 +49,10 @@ def test_only_changed_seasons_are_written_and_the_result_equals_a_rebuild(odd, o
         assert_same_rows(version.read(FEATURES), published_spec(version).unpack(rebuilt))
         assert_same_rows(version.read(GAMES), source.games())
 
+    main(["changes", out.folder, "--out", out.path("changes")], out.spark)
+    withdrawn = out.spark.read.parquet(out.path("changes")).where("gameId = 900").collect()
+    assert withdrawn == [(GAMES, "2019-20", 900, None, "removed", [])]
+
 
 def test_a_stop_in_mid_write_or_at_the_commit_shows_nothing(spark, publication, monkeypatch):
     def stop(*_):
@@ -83,3 +88,21 @@ def test_an_earlier_version_can_be_restored_and_unused_folders_are_listed(spark,
     assert content(second) == {"b": 2} and content(publication.restore(1)) == {"a": 1}
     assert publication.unused(keep=2) == []
     assert [Path(folder).name[:8] for folder in publication.unused(keep=1)] == ["00000002"]
+
+
+def test_changes_between_any_two_versions_read_no_season_that_they_share(spark, publication):
+    def changes(earlier: int, later: int) -> list[tuple]:
+        earlier, later = publication.version(earlier), publication.version(later)
+        return sorted(later.changes_since(earlier, "t", ["season"]).collect())
+
+    first = publication.publish(publication.current(), replacing(spark, {"a": 1, "b": 2, "c": 3}))
+    assert changes(0, 1) == [(season, "added", []) for season in "abc"]
+    publication.publish(first, replacing(spark, {"a": None, "b": 5, "d": 6}))
+    # Made up for the test: the shared season's file is corrupted, so that reading it would fail.
+    for file in data_files(publication.folder):
+        if file.parent.name == "season=c":
+            file.write_bytes(b"unreadable")
+
+    assert changes(1, 2) == [("a", "removed", []), ("b", "changed", ["value"]), ("d", "added", [])]
+    assert changes(2, 1) == [("a", "added", []), ("b", "changed", ["value"]), ("d", "removed", [])]
+    assert changes(1, publication.restore(1).number) == []
