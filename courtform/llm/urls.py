@@ -94,22 +94,23 @@ class UrlFilter:
         points = in_domains.select(*ADDRESS, F.explode("active").alias("domain"))
         precedence = F.length("rule").alias("length"), F.length("domain").alias("host_length")
         paths = rules.select(place, F.struct(*precedence, "rule", "verdict").alias("value"))
-        in_paths = sweep(points.select(*ADDRESS, place), paths, ["host"])
-        innermost = F.try_element_at("active", F.lit(-1))
-        best = in_paths.where(innermost.isNotNull()).groupBy(*ADDRESS)
-        best = best.agg(F.max(innermost).alias("best"))
+        in_paths = sweep(points.select(*ADDRESS, place), paths, ["host"], top_only=True)
+        best = in_paths.where(F.size("active") > 0).groupBy(*ADDRESS)
+        best = best.agg(F.max(F.col("active")[0]).alias("best"))
         return best.select(*ADDRESS, "best.rule", "best.verdict")
 
 
-def sweep(points: DataFrame, prefixes: DataFrame, ties: Sequence[str]) -> DataFrame:
+def sweep(
+    points: DataFrame, prefixes: DataFrame, ties: Sequence[str], top_only: bool = False
+) -> DataFrame:
     """The ``points`` with ``active``: the ``value`` of each prefix of their key, shortest first.
 
     Both tables have a text ``key``, which is unique among the ``prefixes``. The ``ties`` columns
     tell points of equal key apart. Points and interval bounds are sorted together across the
-    cluster, and each point takes the stack that the last bound before it left.
+    cluster, and each point takes the stack that the last bound before it left, or only its top.
     """
     own = points.select(F.col("key").cast("binary").alias("bound"), F.struct("*").alias("point"))
-    events = stack([own, _stacks(prefixes)])
+    events = stack([own, _stacks(prefixes, top_only)])
     is_point = F.isnotnull("point")
     order = ["bound", is_point, *(F.col("point")[name] for name in ties)]
     left_behind = highest(F.when(~is_point, F.struct("bound", "active")))
@@ -118,29 +119,36 @@ def sweep(points: DataFrame, prefixes: DataFrame, ties: Sequence[str]) -> DataFr
     return swept.where(is_point).select("point.*", active)
 
 
-def _stacks(prefixes: DataFrame) -> DataFrame:
+def _stacks(prefixes: DataFrame, top_only: bool) -> DataFrame:
     """Each interval ``bound``, with the stack of values that are ``active`` from there on.
 
-    A start pushes and an end pops, so the stack's depth is a running sum. Each of its levels holds
-    what was last pushed onto that level.
+    What lies below an entry is the stack that its own pop leaves. Each join appends that, which
+    doubles the levels known, so a thousand nested rules take ten joins.
+    """
+    end = F.concat("top.bound", F.lit(PAST_ALL_TEXT)).alias("rest")
+    active = F.array_compact(F.array("top.value")).alias("active")
+    stacks = _tops(prefixes).select("bound", "depth", active, end)
+    while not top_only and not (stacks := snapshot(stacks)).where("size(active) < depth").isEmpty():
+        below = stacks.selectExpr("bound AS rest", "struct(active, rest) AS below")
+        deeper = F.coalesce(F.concat("below.active", "active"), "active").alias("active")
+        stacks = lookup(stacks, below, ["rest"]).select("bound", "depth", deeper, "below.rest")
+    return stacks.select("bound", "active")
+
+
+def _tops(prefixes: DataFrame) -> DataFrame:
+    """Each interval ``bound``, with the ``depth`` and the ``top`` of the stack that it leaves.
+
+    A start pushes and an end pops, so the depth is a running sum. After a pop, the top is the entry
+    that was last pushed to that depth.
     """
     start = F.col("key").cast("binary")
     pushes = prefixes.select(start.alias("bound"), F.lit(1).alias("step"), "value")
     pops = prefixes.select(F.concat(start, F.lit(PAST_ALL_TEXT)), F.lit(-1), "value")
-    bounds = (
-        Series.of(pushes.union(pops), [], ["bound"])
-        .looking_back(below=total("step"))
-        .map(lambda rows: rows.withColumn("depth", F.expr("int(nvl(below, 0) + step)")))
-    )
-    deepest = bounds.rows().agg(F.max("depth")).first()[0] or 1
-    entry = F.struct("bound", "value")
-    pushed = {
-        f"level_{level}": F.when(F.expr(f"step = 1 AND depth = {level}"), entry)
-        for level in range(1, deepest + 1)
-    }
-    swept = bounds.looking_back(**{name: highest(now) for name, now in pushed.items()}).rows()
-    levels = F.array(*(F.coalesce(now, name)["value"] for name, now in pushed.items()))
-    return swept.select("bound", F.slice(levels, 1, F.col("depth")).alias("active"))
+    bounds = Series.of(pushes.union(pops), [], ["bound"]).looking_back(below=total("step")).rows()
+    bounds = bounds.withColumn("depth", F.expr("nvl(below, 0) + step"))
+    pushed = F.when(F.col("step") == 1, F.struct("bound", "value"))
+    swept = Series.of(bounds, ["depth"], ["bound"]).looking_back(top=highest(pushed)).rows()
+    return swept.select("bound", "depth", F.coalesce(pushed, "top").alias("top"))
 
 
 def _parsed(rules: DataFrame) -> DataFrame:
