@@ -5,6 +5,10 @@ taken in blocks of a bounded size. For each block, Spark reduces the documents t
 the block's terms, aggregates the corpus statistics, turns counts into impacts and sorts each
 partition's vectors by length. Tasks then search those as :mod:`courtform.llm.norm_buckets` says.
 
+Partitions are searched in waves of growing size. Each wave starts from the thresholds that all
+earlier ones have reached together, so its tasks prune from their first bucket on and return only
+documents that can still make the list.
+
 No text or posting list is shuffled, so frequent terms and groups of copies cause no skew. Only
 counts by term and each partition's best few documents per query are.
 """
@@ -17,6 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +35,7 @@ from courtform.sources.parquet import partitions_of
 
 SPLITTING_BYTES = 2 << 20
 WEIGHT_SCALE, IMPACT_SCALE = 1_000, 1_000_000
+WAVE_GROWTH = 16
 
 # A query takes up this much of its block beside its text, which bounds their number too.
 QUERY_OVERHEAD_BYTES = 512
@@ -51,8 +57,8 @@ class LexicalSearch:
     that the query has it. Found ``tf`` times in a document, it has the impact
     ``10^9 * tf DIV (1000 * tf + k1_tenths * m)``, where ``m = 100 - b + b * n * N DIV L``.
 
-    A bucket has ``bucket_docs`` documents, and a block about ``block_bytes`` of queries. Neither
-    changes a result.
+    A bucket has ``bucket_docs`` documents, and a block about ``block_bytes`` of queries. The
+    ``first_wave`` has so many partitions, by default one per core. None of these changes a result.
     """
 
     k: int = 10
@@ -60,9 +66,10 @@ class LexicalSearch:
     b_percent: int = 75
     bucket_docs: int = 512
     block_bytes: int = 1 << 20
+    first_wave: int | None = None
 
     def __post_init__(self):
-        sizes = self.k, self.bucket_docs, self.block_bytes
+        sizes = self.k, self.bucket_docs, self.block_bytes, self.first_wave or 1
         if min(sizes) < 1 or self.k1_tenths < 0 or not 0 <= self.b_percent <= 100:
             raise ValueError(f"invalid settings: {self}")
 
@@ -78,11 +85,14 @@ class LexicalSearch:
         rows = self._in_blocks(rows)
         blocks = [block for (block,) in partitions_of(rows, ["block"])] or [0]
         found = stack(self._search(rows.where(F.col("block") == each), texts) for each in blocks)
-        best = top_per_key(found, ["query"], [F.desc("score"), F.asc_nulls_last("doc_id")], self.k)
-        return best.join(rows.select("query", "query_id"), "query").select(
+        best = self._best(found).join(rows.select("query", "query_id"), "query")
+        return best.select(
             F.col("query_id").alias(query_id), F.col("place").alias("rank"), "doc_id", "score"
         )
 
+    def _best(self, found: DataFrame) -> DataFrame:
+        return top_per_key(found, ["query"], [F.desc("score"), F.asc_nulls_last("doc_id")], self.k)
+
     def _in_blocks(self, queries: DataFrame) -> DataFrame:
         """The queries with a unique number ``query`` and their ``block``."""
         numbered = snapshot(queries.withColumn("query", F.monotonically_increasing_id()))
@@ -91,11 +101,11 @@ class LexicalSearch:
         return snapshot(placed.withColumn("block", F.expr(f"before DIV {self.block_bytes}")))
 
     def _search(self, block: DataFrame, texts: DataFrame) -> DataFrame:
-        """Each partition's best documents for one block of queries."""
+        """Scored documents, among which are the best for each query of one block."""
         numbers, asked = (each.combine_chunks() for each in block.select("query", "text").toArrow())
         vocabulary = pc.unique(_terms(asked)[1])
         counts = snapshot(_count_terms(texts, vocabulary))
-        n_docs, n_terms = counts.agg(F.count("*"), F.sum("n_terms")).first()
+        n_docs, n_terms, last = counts.agg(F.count("*"), F.sum("n_terms"), F.max("part")).first()
 
         weights = np.zeros(len(vocabulary), np.int64)
         for term, holders in counts.select(F.explode("terms")).groupBy("col").count().collect():
@@ -105,19 +115,36 @@ class LexicalSearch:
         weighted = own.offsets, own.coordinates, own.values * weights[own.coordinates]
         shared = texts.sparkSession.sparkContext.broadcast((numbers, weighted))
 
+        def wave(start: int, stop: int, thresholds: np.ndarray) -> DataFrame:
+            own = counts.where(F.col("part").between(start, stop - 1))
+            return self._scan(self._by_length(own, n_docs, n_terms or 1), shared, thresholds)
+
+        done = self.first_wave or texts.sparkSession.sparkContext.defaultParallelism
+        found = wave(0, done, np.ones(len(numbers)))
+        while done <= (last or 0):
+            best, thresholds = snapshot(self._best(found)), np.ones(len(numbers))
+            full, scores = best.where(F.col("place") == self.k).select("query", "score").toArrow()
+            thresholds[pc.index_in(full, numbers).to_numpy()] = scores.to_numpy()
+            found = best.drop("place").union(wave(done, WAVE_GROWTH * done, thresholds))
+            done *= WAVE_GROWTH
+        return found
+
+    def _scan(self, vectors: DataFrame, queries: Broadcast, thresholds: np.ndarray) -> DataFrame:
+        """Each partition's best documents, as far as they reach their query's threshold."""
+
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            (query_numbers, vectors), top = shared.value, None
+            (numbers, weighted), top = queries.value, None
+            asked = SparseRows(*weighted)
             for batch in batches:
-                top = top or TopScores(SparseRows(*vectors), self.k, batch["doc_id"].type)
+                top = top or TopScores(asked, self.k, batch["doc_id"].type, thresholds)
                 for start in range(0, len(batch), self.bucket_docs):
                     doc_ids, terms, impacts = batch.slice(start, self.bucket_docs).columns
                     top.offer(doc_ids, SparseRows.of(terms, impacts))
             if top:
-                renumbered = query_numbers.take(top.best["query"])
+                renumbered = numbers.take(top.best["query"])
                 yield from top.best.set_column(0, "query", renumbered).to_batches()
 
-        vectors = self._by_length(counts, n_docs, n_terms or 1)
-        id_type = texts.schema["doc_id"].dataType.simpleString()
+        id_type = vectors.schema["doc_id"].dataType.simpleString()
         return vectors.mapInArrow(search, f"query long, doc_id {id_type}, score long")
 
     def _by_length(self, counts: DataFrame, n_docs: int, n_terms: int) -> DataFrame:
@@ -141,7 +168,10 @@ class LexicalSearch:
 
 
 def _count_terms(texts: DataFrame, vocabulary: pa.Array) -> DataFrame:
-    """The documents that have terms: how many, and the ``counts`` of the wanted ``terms``."""
+    """The documents that have terms: how many, and the ``counts`` of the wanted ``terms``.
+
+    ``part`` is the number of the partition that a document came in.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
     names = ["doc_id", "n_terms", "terms", "counts"]
 
@@ -153,7 +183,8 @@ def _count_terms(texts: DataFrame, vocabulary: pa.Array) -> DataFrame:
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, n_terms long, terms array<int>, counts array<int>"
-    return texts.mapInArrow(count, schema).where("n_terms > 0")
+    counted = texts.mapInArrow(count, schema).where("n_terms > 0")
+    return counted.withColumn("part", F.spark_partition_id())
 
 
 def _counts(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, pa.Array, pa.Array]:

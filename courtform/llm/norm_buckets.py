@@ -68,12 +68,15 @@ class TopScores:
     """The ``k`` best documents of each query so far, as the table ``best``.
 
     Equal scores go to the lower id, and null ids come last. ``pairs`` counts the query-document
-    pairs by the step that settled them: ``length``, ``coordinates`` or ``exact``.
+    pairs by the step that settled them: ``length``, ``coordinates`` or ``exact``. Only scores that
+    reach their query's ``least`` are looked for.
     """
 
-    def __init__(self, queries: SparseRows, k: int, id_type: pa.DataType):
+    def __init__(
+        self, queries: SparseRows, k: int, id_type: pa.DataType, least: np.ndarray | float = 1
+    ):
         self.queries, self.k, self.pairs = queries, k, Counter()
-        self.thresholds = np.ones(len(queries))
+        self.thresholds = np.full(len(queries), least, float)
         columns = {"query": pa.int64(), "doc_id": id_type, "score": pa.int64()}
         self.best = pa.schema(columns).empty_table()
 

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from courtform.llm import norm_buckets, queries, queries_sql
+from courtform.llm import lexical, norm_buckets, queries, queries_sql
 from courtform.llm.lexical import LexicalSearch
 from courtform.llm.norm_buckets import SparseRows, TopScores
 from tests.compare import assert_same_rows, run_sql
@@ -53,7 +53,7 @@ def searched(spark, search: LexicalSearch, items: list[tuple], docs: list[tuple]
 
 
 @pytest.mark.parametrize(
-    "search", [LexicalSearch(), LexicalSearch(k=3, bucket_docs=7, block_bytes=12_000)]
+    "search", [LexicalSearch(), LexicalSearch(k=3, bucket_docs=7, block_bytes=12_000, first_wave=1)]
 )
 def test_odd_texts_ties_and_copies_match_brute_force(spark, search):
     texts = [*ODD_TEXTS, *(prose(seed, 5 + 9 * seed) for seed in range(60)), prose(7, 30_000)]
@@ -64,6 +64,22 @@ def test_odd_texts_ties_and_copies_match_brute_force(spark, search):
     assert searched(spark, search, items, docs) == plain_search(items, docs, search.k)
 
 
+def test_later_waves_return_fewer_rows_and_still_win_ties(spark, monkeypatch):
+    monkeypatch.setattr(lexical, "WAVE_GROWTH", 3)
+    # Ids fall, so a copy in a later wave beats the document that set the threshold.
+    docs = [(900 - n, prose(n % 200, 30)) for n in range(270)]
+    items = [*((n, prose(n, 8)) for n in range(20)), (99, "unheard")]
+    texts = spark.sparkContext.parallelize(docs, 9).toDF("doc_id long, text string")
+    asked = spark.createDataFrame(items, "item_id long, text string")
+    steps, step = [], type(texts).mapInArrow
+    monkeypatch.setattr(type(texts), "mapInArrow", lambda *x: steps.append(step(*x)) or steps[-1])
+
+    found = LexicalSearch(k=3, first_wave=1).top_k(asked, texts)
+    assert sorted(map(tuple, found.collect()), key=str) == plain_search(items, docs, 3)
+    of_one_partition, _, of_six = (wave.count() for wave in steps[1:])
+    assert of_six < 3 * of_one_partition
+
+
 @pytest.mark.parametrize(
     "items, docs", [([], [(1, "a")]), ([(1, "a")], []), ([(1, None)], [(1, "a"), (2, "...")])]
 )
