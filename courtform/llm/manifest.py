@@ -23,12 +23,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtform.operators.keyed import lookup
+from courtform.operators.keyed import lookup, stack
 from courtform.operators.series import Series, position
 from courtform.session import snapshot
 from courtform.sources.files import read_json, write_json
 
 OWN_PLACE = "*"
+LEAF = ["tree", "doc_id", "digest"]
 SUPERBLOCK = ["tree", "block"]
 
 # A node's name is text, because pandas would turn a column of integers with a null into floats.
@@ -65,16 +66,23 @@ class MerkleScheme:
         A null group comes first and the others follow in byte order. Null ids come first in their
         group. Rows that share an id are ordered by digest, and each copy of a row is a leaf.
         """
+        return self.over(self.leaves(docs))
+
+    def leaves(self, docs: DataFrame) -> DataFrame:
+        """Each row's ``tree``, ``doc_id`` and ``digest``: all that a manifest needs of it."""
         tree = F.concat(F.lit("x"), F.hex(F.col(self.group).cast("string")))
-        rows = docs.select(
+        return docs.select(
             F.coalesce(tree, F.lit("")).alias("tree"),
             F.col("doc_id").alias("doc_id"),
             self.leaf().alias("digest"),
-            F.monotonically_increasing_id().alias("copy"),
         )
+
+    def over(self, leaves: DataFrame) -> "Manifest":
+        """The manifest of the rows that have these :meth:`leaves`."""
+        rows = leaves.select(*LEAF, F.monotonically_increasing_id().alias("copy"))
         in_order = Series.in_blocks(rows, ["tree"], ["doc_id", "digest", "copy"])
-        leaves = snapshot(in_order.looking_back(index=position()).rows().drop("copy"))
-        return Manifest(self, leaves, self._outer_nodes(leaves, are_subroots=False))
+        placed = snapshot(in_order.looking_back(index=position()).rows().drop("copy"))
+        return Manifest(self, placed, self._outer_nodes(placed, are_subroots=False))
 
     def exchange(self, nodes: DataFrame, outer: DataFrame) -> DataFrame:
         """Each node with its whole proof, and the root that its ``received`` digest folds to."""
@@ -174,6 +182,28 @@ class Manifest:
         row = self.outer.select("root").first()
         return row and row["root"]
 
+    def authenticated(self, root: str | None) -> "Manifest":
+        """This manifest, built again from its leaves. They must give the ``root`` that one trusts.
+
+        Whoever can alter a table can alter a manifest that is stored beside it. After this step,
+        only the root needs to have come another way. The ids of the leaves are not authenticated.
+        """
+        rebuilt = self.scheme.over(self.leaves)
+        if (found := rebuilt.root()) != root:
+            raise ValueError(f"the leaves give the root {found}, not {root}")
+        return rebuilt
+
+    def updated(self, upserts: DataFrame, deletions: DataFrame | None = None) -> "Manifest":
+        """The manifest of the table after a change, for which no other row is read or hashed.
+
+        The ``upserts`` replace all rows of their ids, and the rows with a ``doc_id`` among the
+        ``deletions`` go unless they are replaced. A null id is one id like any other.
+        """
+        new = snapshot(self.scheme.leaves(upserts))
+        gone = stack(rows.select("doc_id") for rows in (new, deletions) if rows is not None)
+        kept = lookup(self.leaves.select(*LEAF), gone.distinct(), ["doc_id"], "left_anti")
+        return self.scheme.over(kept.union(new))
+
     def verify(self, received: DataFrame) -> DataFrame:
         """Check a copy of the table against the manifest, giving one row per leaf.
 
@@ -204,6 +234,18 @@ class Manifest:
         listed = self.leaves.select("digest").distinct()
         return lookup(arrived, listed, ["digest"], "left_anti").withColumnRenamed("digest", "leaf")
 
+    def miscounted(self, received: DataFrame) -> DataFrame:
+        """The ``doc_id``, ``leaf``, ``n_listed`` and ``n_received`` of rows where the two differ.
+
+        A proof cannot show that one of several copies was lost, or that a row came twice. This
+        result is empty only if ``received`` holds exactly the manifest's rows.
+        """
+        sides = {"n_listed": self.leaves, "n_received": self.scheme.leaves(received)}
+        both = stack(rows.withColumn("side", F.lit(side)) for side, rows in sides.items())
+        counts = (F.count_if(F.col("side") == side).alias(side) for side in sides)
+        counted = both.groupBy("doc_id", F.col("digest").alias("leaf")).agg(*counts)
+        return counted.where("n_listed != n_received")
+
 
 def fold(digest: str | None, proof: Iterable[str]) -> str | None:
     """The root that a leaf's digest and a proof lead to; anyone can check a row with this."""

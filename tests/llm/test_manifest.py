@@ -87,6 +87,28 @@ def test_a_saved_manifest_finds_altered_missing_and_added_rows(spark, tmp_path):
     assert sorted(row.doc_id for row in manifest.unlisted(received).collect()) == [2, 8]
 
 
+def test_an_updated_manifest_has_the_root_of_the_changed_table(spark):
+    changes = documents(["moved", None, "new"], [7, 100, 999], ["de", "", "x"])
+    table, upserts = odd_documents(), spark.createDataFrame(changes)
+    deletions = spark.createDataFrame([(None,), (100,), (120,), (120,), (5_000,)], "doc_id long")
+    updated = MerkleScheme().build(spark.createDataFrame(table)).updated(upserts, deletions)
+    kept = [row for row in table.to_pylist() if row["doc_id"] not in (None, 7, 100, 120)]
+    assert updated.root() == plain_manifest(kept + changes.to_pylist())[0][3]
+
+
+def test_a_forged_manifest_and_lost_or_surplus_copies_are_found(spark):
+    docs = as_docs(spark, ["a", "a", "b", None], [1, 1, 2, None])
+    manifest = MerkleScheme().build(docs)
+    assert manifest.authenticated(manifest.root()).miscounted(docs).isEmpty()
+
+    received = as_docs(spark, ["a", "b", "b", None], [1, 2, 2, None])
+    assert sorted(manifest.miscounted(received).drop("leaf").collect()) == [(1, 2, 1), (2, 1, 2)]
+    # Made up for the test: a leaf is taken out, so that its row would not be missed.
+    forged = Manifest(manifest.scheme, manifest.leaves.where("NOT doc_id <=> 2"), manifest.outer)
+    with pytest.raises(ValueError, match="the leaves give the root"):
+        forged.authenticated(manifest.root())
+
+
 def test_one_row_is_its_own_root_and_no_rows_have_none(spark):
     docs = as_docs(spark, ["alone"])
     (row,) = MerkleScheme().build(docs).verify(docs).collect()
