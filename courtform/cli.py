@@ -74,10 +74,9 @@ OPTIONS = {
 }
 
 
-def _ingest(source: Store, target: Store, extracts: bool, **options) -> None:
+def _ingest(source: Store, target: Store, **options) -> None:
     """Load a landed feed into a store."""
-    feed = ExtractFeed(source.spark, source.folder) if extracts else source
-    ingest(feed, target, **options).orderBy("season", "family").show(SHOWN_ROWS)
+    ingest(source, target, **options).orderBy("season", "family").show(SHOWN_ROWS)
 
 
 def _loads(source: Store) -> None:
@@ -278,7 +277,10 @@ COMMANDS = {
     "score": (_score, "source target --run-day"),
     "settle": (_settle, "source target"),
     "run": (_run, "source target --run-day --cutoff --seed"),
-    "stream": (_stream, "job source target --run-day --cutoff --every --all-fields --max-fields"),
+    "stream": (
+        _stream,
+        "job source target --run-day --cutoff --every --extracts --all-fields --max-fields",
+    ),
     "query": (_query, "name source --out"),
 }
 
@@ -303,4 +305,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or build_session()
     for folder in arguments.keys() & {"source", "target"}:
         arguments[folder] = Store(spark, arguments[folder])
+    if arguments.pop("extracts", False):
+        arguments["source"] = ExtractFeed(spark, arguments["source"].folder)
     arguments.pop("command")(**arguments)

@@ -9,6 +9,9 @@ Responses are one object per line, which Spark reads by itself. A log file is on
 ``{"headers": [names], "rowSet": [[values], ...]}``, whose columns may come in any order. That
 format is a data source of its own. It neither lists nor opens the folders of seasons that were not
 asked for, and packs its many small files into tasks by size.
+
+Streams leave it to Spark's file source to remember which files they have seen, and take the
+documents apart with built-in expressions. A file must appear whole, as it does by a rename.
 """
 
 import json
@@ -18,10 +21,12 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, LocalFileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructField, StructType
 
 from courtform.schema import SCHEMAS
 from courtform.sources.files import qualified
@@ -29,6 +34,7 @@ from courtform.sources.parquet import in_seasons
 from courtform.sources.store import Store
 
 TASK_BYTES = 32 << 20
+DOCUMENT = "headers array<string>, rowSet array<array<string>>"
 
 # Opening a file costs about as much as reading this many bytes of it.
 OPENING_BYTES = 64 << 10
@@ -46,10 +52,48 @@ class ExtractFeed(Store):
             only = {} if self.seasons is None else {"season": list(self.seasons)}
             reader = reader.format(RowSetSource.name()).option("only", json.dumps(only))
             rows = reader.load(qualified(self.spark, path))
-        else:
+        elif name == "payloads":
             rows = reader.json(path, mode="FAILFAST").select(*SCHEMAS[name].names)
+        else:
+            return super().read(name)
         return in_seasons(rows, self.seasons)
 
+    def stream(self, name: str, reader: DataStreamReader) -> DataFrame:
+        """The same rows as their files land, also in folders that did not exist at the start."""
+        path, schema = f"{self.folder}/{name}", SCHEMAS[name]
+        if name == "game_log":
+            return document_rows(reader.text(path, True, recursiveFileLookup=True), schema)
+        if name == "payloads":
+            return reader.json(path, schema, mode="FAILFAST").select(*schema.names)
+        return super().stream(name, reader)
+
+
+def document_rows(files: DataFrame, schema: StructType) -> DataFrame:
+    """The rows in a scan of whole text files, each a document of headers and rows.
+
+    Columns are matched by header. A document that does not hold them is an error that names it.
+    """
+
+    def refuse(complaint: str) -> Column:
+        return F.raise_error(F.concat("file", F.lit(f" is no usable extract: {complaint}")))
+
+    def value(field: StructField) -> Column:
+        text = F.element_at("row", F.array_position("headers", field.name).cast("int"))
+        typed, complaint = text.try_cast(field.dataType), f"{field.name} has a wrong type"
+        return F.when(text.isNotNull(), F.coalesce(typed, refuse(complaint))).alias(field.name)
+
+    rows = F.when(F.isnull("headers") | F.isnull("rowSet"), refuse("it is no whole document"))
+    for name in schema.names:
+        is_lacking = F.array_position("headers", name) == 0
+        rows = rows.when(is_lacking, refuse(f"it lacks the column {name}"))
+    is_ragged = F.exists("rowSet", lambda row: ~F.size(row).eqNullSafe(F.size("headers")))
+    rows = rows.when(is_ragged, refuse("a row does not fit the headers")).otherwise(F.col("rowSet"))
+
+    file = F.col("_metadata.file_path").alias("file")
+    documents = files.select(file, F.inline(F.array(F.from_json("value", DOCUMENT))))
+    lines = documents.select("file", "headers", F.explode(rows).alias("row"))
+    return lines.select(*map(value, schema))
+
 
 class RowSetSource(DataSource):
     """The format ``row_sets``: documents of headers and rows, in folders named ``column=value``.

@@ -10,13 +10,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from courtform.functions.columns import nan_as_null
 from courtform.schema import FAMILIES, MEASURES, SCHEMAS, box_table
 from courtform.session import concurrently, new_folder
 from courtform.sources.commits import CommitLog
-from courtform.sources.files import exists, names_in, partition_folder, write_json
+from courtform.sources.files import exists, is_folder, names_in, partition_folder, write_json
 from courtform.sources.parquet import (
     SEASONS,
     SHARDS,
@@ -80,6 +81,12 @@ class Store:
         """A table's declared columns, exactly as stored."""
         return self._read(name, SCHEMAS[name])
 
+    def stream(self, name: str, reader: DataStreamReader) -> DataFrame:
+        """A table's declared columns, as its files land."""
+        # Spark streams only from folders and patterns, so a single file is given as a pattern.
+        pattern = name if is_folder(self.spark, self.path(name)) else f"{{{name}}}"
+        return reader.schema(SCHEMAS[name]).parquet(self.path(pattern))
+
     def read_whole(self, name: str) -> DataFrame:
         """A table with the :meth:`extra_columns` that loads have added to it."""
         return self._read(name, self._whole_schema(name))

@@ -1,18 +1,22 @@
 """Raw extracts give the same store as the Parquet feed. The files are made up for the tests."""
 
 import json
+import shutil
 from collections import defaultdict
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
+from courtform.cli import main
 from courtform.defaults import RUN_DAY
 from courtform.jobs.ingest import ingest
+from courtform.plans.streams_sql import STREAM_BOX_LOAD, STREAM_GAME_PAIRING
 from courtform.schema import SCHEMAS
-from courtform.sources.extracts import ExtractFeed
-from courtform.sources.store import STORED_TABLES
-from tests.compare import assert_same_rows
+from courtform.sources.box_rows import loaded_games
+from courtform.sources.extracts import ExtractFeed, document_rows
+from courtform.sources.store import BOX_TABLES, STORED_TABLES
+from tests.compare import assert_same_rows, run_sql
 from tests.league import OPEN_SEASON, read_rows
 
 COLUMNS = SCHEMAS["game_log"].names
@@ -72,3 +76,37 @@ def test_a_malformed_document_is_named(spark, tmp_path, document, complaint):
     write(tmp_path / "game_log/season=x/bad.json", document)
     with pytest.raises(Exception, match=f"bad.json is no usable extract: .*{complaint}"):
         ExtractFeed(spark, str(tmp_path)).read("game_log").collect()
+
+
+def test_streams_resume_with_the_files_that_have_landed_since(spark, odd, out, feed, tmp_path):
+    landed = str(tmp_path / "landed")
+    odd.copy_to(out, BOX_TABLES)
+    for late in (["1.json", "season_type=Playoffs", "family=misc"], []):
+        withheld = shutil.ignore_patterns(*late)
+        shutil.copytree(feed.folder, landed, ignore=withheld, dirs_exist_ok=True)
+        for job in ("games", "box-load"):
+            main(["stream", job, landed, out.folder, "--extracts", f"--run-day={RUN_DAY}"], spark)
+    assert_same_rows(out.games(), run_sql(odd.folder, STREAM_GAME_PAIRING))
+    assert_same_rows(loaded_games(out).drop("run_no"), run_sql(odd.folder, STREAM_BOX_LOAD))
+
+
+def test_expressions_take_documents_apart_like_the_data_source(spark, odd, feed):
+    files = spark.read.text(f"{feed.folder}/game_log", wholetext=True, recursiveFileLookup=True)
+    assert_same_rows(document_rows(files, SCHEMAS["game_log"]), odd.read("game_log"))
+
+
+@pytest.mark.parametrize(
+    "text, complaint",
+    [
+        (json.dumps({"headers": COLUMNS[1:], "rowSet": []}), "lacks the column ingest_seq"),
+        (json.dumps({"headers": COLUMNS, "rowSet": [[1, 2]]}), "does not fit"),
+        (json.dumps({"headers": COLUMNS, "rowSet": [[1.5, *[None] * 9]]}), "wrong type"),
+        (json.dumps({"headers": COLUMNS, "rowSet": [[None] * 10] * 2})[:-20], "no whole document"),
+        ("<html>", "no whole document"),
+    ],
+    ids=["column", "row", "type", "cut", "html"],
+)
+def test_expressions_name_a_malformed_document_too(spark, tmp_path, text, complaint):
+    (tmp_path / "bad.json").write_text(text)
+    with pytest.raises(Exception, match=f"bad.json is no usable extract: .*{complaint}"):
+        document_rows(spark.read.text(str(tmp_path), wholetext=True), SCHEMAS["game_log"]).collect()
