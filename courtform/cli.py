@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtform.defaults import CUTOFF, MAX_FIELDS, SEED, SPANS
 from courtform.jobs import exchange, training
+from courtform.jobs.backlog import open_box_scores
 from courtform.jobs.compaction import TARGET_BYTES, compact_store
 from courtform.jobs.corrections import drop_repeats, merge_corrections
 from courtform.jobs.end_to_end import run_all, train_from_csv
@@ -85,6 +86,11 @@ def _loads(source: Store) -> None:
     outcomes.orderBy(["run_no", "outcome"], ascending=[False, True]).show(SHOWN_ROWS)
 
 
+def _backlog(source: Store, seasons: list[str] | None, out: str | None) -> None:
+    """List the box scores that a store still lacks, and why."""
+    _deliver(open_box_scores(source.only(seasons)), out)
+
+
 def _correct(
     source: Store, target: Store, families: list[str], one_per_key: bool, **fields
 ) -> None:
@@ -256,6 +262,7 @@ def _deliver(result: DataFrame, out: str | None) -> None:
 COMMANDS = {
     "ingest": (_ingest, "source target --run-day --seasons --extracts --all-fields --max-fields"),
     "loads": (_loads, "source"),
+    "backlog": (_backlog, "source --seasons --out"),
     "correct": (_correct, "source target --families --one-per-key --all-fields --max-fields"),
     "compact": (_compact, "target --target-bytes"),
     "colocate": (_colocate, "source target --buckets"),

@@ -29,4 +29,7 @@ TOURING_CODE = "TOUR"
 # More undeclared fields than this in one family mean that the feed uses data as field names.
 MAX_FIELDS = 2_000
 
+# A request is abandoned after this many attempts.
+MAX_ATTEMPTS = 10
+
 SEED = 7

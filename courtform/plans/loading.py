@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from courtform.defaults import MAX_FIELDS, RUN_DAY
 from courtform.functions.columns import spread
+from courtform.jobs.backlog import open_box_scores
 from courtform.jobs.corrections import merge_corrections, stack_new_fields
 from courtform.jobs.exchange import export_games, read_exported_games
 from courtform.jobs.ingest import ingest, load_box_scores, refresh_games
@@ -130,6 +131,20 @@ def missing_box_scores(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_table(missing.select("gameId", "family", "season", "GAME_DATE"), path, ["family"])
 
 
+def box_score_backlog(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_day: date = RUN_DAY
+) -> DataFrame:
+    """The box scores that are still missing after an ingest, and whose turn it is for each.
+
+    The fetcher owes those that are ``unfetched`` or ``failing``, or on which it ``gave_up``. The
+    log owes those with ``no_game``, whose responses wait. An ``unplayed`` game needs nothing yet.
+    """
+    feed = Store(spark, data_dir)
+    store = feed.copy_to(output_store(spark, out_dir, "store"))
+    ingest(feed, store, run_day)
+    return open_box_scores(store)
+
+
 def box_store_new_fields(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, max_fields: int = MAX_FIELDS
 ) -> DataFrame:

@@ -96,6 +96,23 @@ SELECT gameId, family, season, GAME_DATE
 FROM (SELECT *, {_FAMILY} FROM games) ANTI JOIN {STORED_ROWS} USING (family, season, gameId)
 """
 
+BOX_SCORE_BACKLOG = f"""
+WITH answered AS (
+    SELECT family, season, gameId, count(*) - count(reason) AS n_usable, count(reason) AS n_refused,
+        arg_max(reason, payload_id) AS last_reason, arg_max(attempt, payload_id) AS last_attempt
+    FROM {RESPONSES} WHERE season IN (SELECT season FROM game_log) GROUP BY ALL),
+known AS (
+    FROM (SELECT *, {_FAMILY} FROM ({SEASON_GAMES_REFRESH}))
+    FULL JOIN answered USING (family, season, gameId))
+SELECT family, season, gameId,
+    CASE WHEN GAME_DATE IS NULL THEN 'no_game' WHEN last_attempt = 10 THEN 'gave_up'
+         WHEN n_refused > 0 THEN 'failing'
+         WHEN HOME_TEAM_PTS - AWAY_TEAM_PTS IS NULL THEN 'unplayed' ELSE 'unfetched' END AS state,
+    coalesce(n_usable, 0) AS n_waiting, coalesce(n_refused, 0) AS n_unusable, last_reason
+FROM known ANTI JOIN {STORED_ROWS} USING (family, season, gameId)
+WHERE (GAME_DATE IS NULL) = (n_waiting > 0)
+"""
+
 BOX_STORE_NEW_FIELDS = f"""
 SELECT 'stored' AS origin, * FROM {clean_box("traditional")}
 UNION ALL BY NAME

@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from courtform.defaults import MAX_ATTEMPTS
 from courtform.operators.responses import on_all_cores, parse_bodies
 from courtform.session import accept_repeated_names
 from courtform.sources.store import Store
 from courtform.streaming.ledger import Ledger
 from courtform.streaming.runner import start, state_folder
 
-# A request is abandoned after this many attempts.
-MAX_ATTEMPTS = 10
-
 HOUR = 3_600
 HOURS_PER_PERIOD = 7 * 24
 

@@ -5,15 +5,17 @@ import random
 import pyarrow as pa
 import pytest
 
+from courtform.cli import main
 from courtform.defaults import RUN_DAY
 from courtform.jobs import ingest
+from courtform.jobs.backlog import open_box_scores
 from courtform.jobs.corrections import merge_corrections
 from courtform.jobs.ingest import load_box_scores
 from courtform.operators import id_sets
 from courtform.sources.response_ledger import ResponseLedger
 from courtform.sources.store import Store
 from tests.compare import data_files
-from tests.league import body, game, response, write_rows
+from tests.league import OPEN_SEASON, body, game, response, write_rows
 
 BOTH = body(("A", {"points": 1}), ("B", {"points": 2, "assists": 3}))
 
@@ -116,3 +118,27 @@ def test_a_game_that_another_job_stores_after_an_idle_run_counts_as_present(out,
     merge_corrections(feed, out, "traditional")
     load_box_scores(feed, out)
     assert outcomes(out) == {1: (1, "loaded", 2, 3), 2: (2, "present", 0, 0)}
+
+
+def test_the_backlog_says_why_each_box_score_is_missing(spark, out, land, tmp_path):
+    assert open_box_scores(out).isEmpty()
+    listed = [game(each, RUN_DAY, "A", "B", None if each == 5 else 100) for each in range(1, 7)]
+    games = Store(spark, write_rows(tmp_path, "games", listed)).games()
+    # A response whose id ends in 9 is its request's tenth attempt.
+    bodies = {1: (1, BOTH), 8: (2, "{}"), 9: (2, ""), 19: (3, ""), 20: (3, "{}"), 21: (6, BOTH)}
+    bodies |= {22: (7, BOTH), 23: (7, BOTH), 24: (7, ""), 25: (8, "")}
+    feed = land(*(response(payload_id, *rest) for payload_id, rest in bodies.items()))
+    load_box_scores(feed, out, games.where("gameId < 6"))
+    out.replace_seasons("games", games, [OPEN_SEASON])
+
+    main(["backlog", out.folder, "--out", out.path("backlog")], spark)
+    rows = spark.read.parquet(out.path("backlog")).where("family = 'traditional'").collect()
+    assert sorted(row[2:] for row in rows) == [
+        (2, "gave_up", 0, 2, "empty"),
+        (3, "failing", 0, 2, "no_teams"),
+        (4, "unfetched", 0, 0, None),
+        (5, "unplayed", 0, 0, None),
+        (6, "ready", 1, 0, None),
+        (7, "no_game", 2, 1, "empty"),
+    ]
+    assert open_box_scores(out.only(["2019-20"])).isEmpty()
