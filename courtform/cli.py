@@ -206,7 +206,9 @@ def _predict(source: Store, target: Store, cutoff: date) -> None:
     """Score a store's held-out games with the models saved in the target."""
     models, spec = training.load_models(target), training.saved_spec(target)
     encoding = training.saved_encoding(target)
-    examples = training.load_examples(source, cutoff, spec=spec, encoding=encoding)
+    examples = training.load_examples(
+        source, cutoff, spec=spec, encoding=encoding, exact_held_out=True
+    )
     predicted = training.write_predictions(examples.where("held_out"), models, target)
     training.write_metrics(predicted, target).orderBy("model").show(SHOWN_ROWS)
 
