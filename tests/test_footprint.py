@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtform.defaults import CUTOFF
-from courtform.jobs import training
+from courtform.jobs import matrix, training
 from courtform.operators.features import FeatureSpec, build_features
 from courtform.operators.matchups import build_matchups
 from courtform.session import checkpoint
@@ -44,3 +44,10 @@ def test_examples_are_made_by_season_in_single_precision_and_free_their_shuffles
     assert disk.shrink_below(disk.shuffle_files(spark) - before, 10_000)
     assert_same_rows(examples, exact.withColumn("inputs", F.col("inputs").cast("array<float>")))
     assert season_batches(odd.games().limit(0)) == [[]]
+
+
+def test_features_of_seasons_without_wanted_games_are_never_read(odd, features):
+    games = odd.only(["2023-24"]).games()
+    guarded = F.expr("if(season = '2023-24', averages, raise_error('another season was read'))")
+    (matchups,) = matrix.matchups_from_table(features.withColumn("averages", guarded), games)
+    assert_same_rows(matchups, build_matchups(features, games))
