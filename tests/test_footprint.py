@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from courtform.defaults import CUTOFF
 from courtform.jobs import matrix, training
+from courtform.jobs.features import FeatureTable
+from courtform.operators import keyed
 from courtform.operators.features import FeatureSpec, build_features
 from courtform.operators.matchups import build_matchups
+from courtform.schema import TEAM_GAME
 from courtform.session import checkpoint
 from courtform.sources.parquet import BATCH_GAMES_SETTING, season_batches
 from courtform.sources.store import Store
@@ -51,3 +54,20 @@ def test_features_of_seasons_without_wanted_games_are_never_read(odd, features):
     guarded = F.expr("if(season = '2023-24', averages, raise_error('another season was read'))")
     (matchups,) = matrix.matchups_from_table(features.withColumn("averages", guarded), games)
     assert_same_rows(matchups, build_matchups(features, games))
+
+
+def test_changes_are_marked_without_shuffling_the_features(odd, out, monkeypatch):
+    table = FeatureTable(out).build(odd, SPEC)
+    moved = F.expr("if(gameId = 40, date_add(GAME_DATE, 9), GAME_DATE)")
+    games = odd.games().where("gameId != 31").withColumn("GAME_DATE", moved)
+    tables = {"games": games, "box_traditional": odd.read("box_traditional")}
+    changes = table.update(odd.derive(out.inside("store"), tables))
+
+    marked = table.with_changes()
+    assert not any("double" in each for each in disk.shuffled_schemas(marked))
+    by_key = SPEC.pack(table.read()).join(changes, TEAM_GAME, "full").fillna({"change": "kept"})
+    expected = by_key.select(marked.columns).toArrow()
+    assert set(expected["change"].to_pylist()) == {"kept", "moved", "removed", "restated"}
+    assert_same_rows(marked, expected)
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_ROWS", 0)
+    assert_same_rows(table.with_changes(), expected)
