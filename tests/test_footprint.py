@@ -1,10 +1,13 @@
 """Wide rows are kept, shuffled and copied as little as the same results allow."""
 
+from pathlib import Path
+
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from courtform.defaults import CUTOFF
-from courtform.jobs import matrix, training
+from courtform.jobs import exchange, matrix, training
 from courtform.jobs.features import FeatureTable
 from courtform.operators import keyed
 from courtform.operators.features import FeatureSpec, build_features
@@ -71,3 +74,18 @@ def test_changes_are_marked_without_shuffling_the_features(odd, out, monkeypatch
     assert_same_rows(marked, expected)
     monkeypatch.setattr(keyed, "MAX_BROADCAST_ROWS", 0)
     assert_same_rows(table.with_changes(), expected)
+
+
+def test_an_export_is_numbered_across_its_parts_and_frees_its_shuffles(
+    spark, features, out, configured
+):
+    before = disk.shuffle_files(spark)
+    with configured({"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        path = exchange.export_features(SPEC.unpack(features), out.folder)
+    assert disk.shrink_below(disk.shuffle_files(spark) - before, 10_000)
+
+    parts = sorted(Path(path).glob("part-*"))
+    rows = pd.concat(pd.read_csv(part, dtype=str, keep_default_na=False) for part in parts)
+    keys = list(zip(rows.season, rows.teamTricode, rows.date, map(int, rows.gameId)))
+    assert len(parts) > 3 and len(keys) == features.count() and keys == sorted(keys)
+    assert list(map(int, rows.iloc[:, 0])) == list(rows.groupby("season").cumcount())
