@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtform.defaults import CUTOFF
-from courtform.jobs import exchange, matrix, training
+from courtform.jobs import exchange, identity, matrix, training
 from courtform.jobs.features import FeatureTable
 from courtform.operators import keyed
 from courtform.operators.features import FeatureSpec, build_features
 from courtform.operators.matchups import build_matchups
+from courtform.operators.team_encoding import learn_team_encoding
 from courtform.schema import TEAM_GAME
 from courtform.session import checkpoint
 from courtform.sources.parquet import BATCH_GAMES_SETTING, season_batches
@@ -89,3 +90,11 @@ def test_an_export_is_numbered_across_its_parts_and_frees_its_shuffles(
     keys = list(zip(rows.season, rows.teamTricode, rows.date, map(int, rows.gameId)))
     assert len(parts) > 3 and len(keys) == features.count() and keys == sorted(keys)
     assert list(map(int, rows.iloc[:, 0])) == list(rows.groupby("season").cumcount())
+
+
+def test_teams_are_encoded_without_shuffling_the_examples(odd, exact, monkeypatch):
+    encoding = checkpoint(learn_team_encoding(odd.games(), CUTOFF))
+    encoded = identity._encoded(exact, encoding, True, True)
+    assert disk.shuffled_schemas(encoded) == []
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_ROWS", 0)
+    assert_same_rows(encoded, identity._encoded(exact, encoding, True, True))
