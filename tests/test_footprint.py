@@ -98,3 +98,9 @@ def test_teams_are_encoded_without_shuffling_the_examples(odd, exact, monkeypatc
     assert disk.shuffled_schemas(encoded) == []
     monkeypatch.setattr(keyed, "MAX_BROADCAST_ROWS", 0)
     assert_same_rows(encoded, identity._encoded(exact, encoding, True, True))
+
+
+def test_only_held_out_examples_keep_all_digits_to_be_explained(exact):
+    kept = training.keep_examples([exact], exact_held_out=True)
+    inputs = F.expr("if(held_out, inputs, CAST(inputs AS ARRAY<FLOAT>))")
+    assert_same_rows(kept, exact.withColumn("inputs", inputs))
