@@ -104,3 +104,13 @@ def test_only_held_out_examples_keep_all_digits_to_be_explained(exact):
     kept = training.keep_examples([exact], exact_held_out=True)
     inputs = F.expr("if(held_out, inputs, CAST(inputs AS ARRAY<FLOAT>))")
     assert_same_rows(kept, exact.withColumn("inputs", inputs))
+
+
+def test_scaling_stores_two_of_the_three_arrays(spark, odd, features):
+    matchups = build_matchups(features, odd.games()).dropna(subset="spread")
+    at_first = disk.shared_files(spark)
+    whole, with_whole = checkpoint(matchups), disk.shared_files(spark)
+    scaled, scaler = matrix.standardize(matchups, CUTOFF)
+    stored = disk.bytes_in(disk.shared_files(spark) - with_whole)
+    assert 0 < stored < 0.8 * disk.bytes_in(with_whole - at_first)
+    assert_same_rows(scaled.drop("split"), scaler.transform(whole))
