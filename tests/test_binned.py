@@ -5,7 +5,9 @@ import pyarrow as pa
 import pytest
 
 from courtform.models import binned
+from courtform.models.growth import GrowingTree
 from courtform.models.histograms import Grid
+from courtform.models.settings import BoostSettings
 from courtform.models.trees import NODE
 from tests import disk
 
@@ -34,3 +36,12 @@ def test_later_checkpoints_hold_only_residuals_and_outlive_the_cache(spark, rows
         table._residuals.unpersist(blocking=True)
         residuals = np.concatenate([chunk.residuals[0] for chunk in table._chunks().collect()])
     assert sorted(residuals + binned.TREES_PER_CHECKPOINT) == list(range(N_ROWS))
+
+
+def test_a_pass_over_a_dozen_tasks_neither_shuffles_nor_transposes(spark, rows):
+    with binned.BinnedExamples(rows, N_ROWS, GRID, 1, N_ROWS // 12) as table:
+        before = disk.shuffle_files(spark)
+        errors = table.split_roots({0: GrowingTree(BoostSettings(2, 1, 0.5), GRID, 0)})
+        assert not disk.shuffle_files(spark) - before
+        assert all(table._chunks().map(lambda chunk: chunk.bins.flags.f_contiguous).collect())
+    assert list(errors[0]) == [sum(each**2 for each in range(N_ROWS)), 0]
