@@ -114,3 +114,12 @@ def test_scaling_stores_two_of_the_three_arrays(spark, odd, features):
     stored = disk.bytes_in(disk.shared_files(spark) - with_whole)
     assert 0 < stored < 0.8 * disk.bytes_in(with_whole - at_first)
     assert_same_rows(scaled.drop("split"), scaler.transform(whole))
+
+
+def test_one_shuffle_both_pairs_and_sorts_the_matchups(odd, features, configured):
+    with configured({"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        ordered = build_matchups(features, odd.games().where("gameId != 31"), in_order=True)
+        assert len(disk.shuffled_schemas(ordered)) == 1
+        rows = ordered.toArrow()
+    assert rows["gameId"].to_pylist() == sorted(rows["gameId"].to_pylist())
+    assert_same_rows(rows, build_matchups(features, odd.games().where("gameId != 31")))
