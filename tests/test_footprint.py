@@ -1,5 +1,6 @@
 """Wide rows are kept, shuffled and copied as little as the same results allow."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pandas as pd
@@ -123,3 +124,8 @@ def test_one_shuffle_both_pairs_and_sorts_the_matchups(odd, features, configured
         rows = ordered.toArrow()
     assert rows["gameId"].to_pylist() == sorted(rows["gameId"].to_pylist())
     assert_same_rows(rows, build_matchups(features, odd.games().where("gameId != 31")))
+
+
+def test_examples_without_ratios_need_no_table_of_their_own(odd, exact):
+    dropped = training.load_examples(odd, CUTOFF, spec=replace(SPEC, ratios="drop"))
+    assert_same_rows(training.without_ratios(training.keep_examples([exact]), SPEC), dropped)
