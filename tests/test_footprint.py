@@ -11,7 +11,7 @@ from courtform.defaults import CUTOFF
 from courtform.jobs import exchange, identity, matrix, training
 from courtform.jobs.features import FeatureTable
 from courtform.operators import keyed
-from courtform.operators.features import FeatureSpec, build_features
+from courtform.operators.features import FeatureSpec, build_features, build_schedule
 from courtform.operators.matchups import build_matchups
 from courtform.operators.team_encoding import learn_team_encoding
 from courtform.schema import TEAM_GAME
@@ -129,3 +129,10 @@ def test_one_shuffle_both_pairs_and_sorts_the_matchups(odd, features, configured
 def test_examples_without_ratios_need_no_table_of_their_own(odd, exact):
     dropped = training.load_examples(odd, CUTOFF, spec=replace(SPEC, ratios="drop"))
     assert_same_rows(training.without_ratios(training.keep_examples([exact]), SPEC), dropped)
+
+
+def test_the_schedule_is_counted_without_the_measures(odd, features):
+    keys = {"traditional": odd.box("traditional").select("row_id", *TEAM_GAME)}
+    schedule = build_schedule(keys, odd.games())
+    assert "game_count" in schedule.columns
+    assert_same_rows(schedule, features.select(schedule.columns))
