@@ -10,10 +10,15 @@ from courtform.functions.columns import is_held_out, is_scored, is_unplayed
 from courtform.jobs.forecasts import PREDICTED, PredictionLedger, examples_as_of, score_upcoming
 from courtform.jobs.ingest import ingest, refresh_games
 from courtform.jobs.stages import Stages
-from courtform.jobs.training import fit_compact, fit_compact_ensemble, load_examples, save_models
+from courtform.jobs.training import (
+    fit_compact,
+    fit_compact_ensemble,
+    keep_examples,
+    load_examples,
+    save_models,
+)
 from courtform.models.boosted_model import prediction
 from courtform.operators.features import FeatureSpec
-from courtform.session import checkpoint
 from courtform.sources.parquet import write_table
 from courtform.sources.store import Store, output_store
 
@@ -99,7 +104,7 @@ def _fit_and_predict(store: Store, out: Store, cutoff: date, seed: int) -> DataF
         F.col(f"features_{side}")[spec.names.index("game_count")].cast("long").alias(name)
         for side, name in zip(("home", "away"), COUNTS)
     )
-    examples = checkpoint(examples_as_of(fixtures, store, spec, *counts))
+    examples = keep_examples([examples_as_of(fixtures, store, spec, *counts)])
     model = fit_compact(examples.where(F.isnotnull("label")), seed, spec)
     save_models([model], out, spec)
     predicted = examples.where(F.isnull("label")).withColumn("predicted_spread", prediction(model))

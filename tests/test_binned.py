@@ -1,5 +1,7 @@
 """What the passes of a boosted fit write and move."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -45,3 +47,14 @@ def test_a_pass_over_a_dozen_tasks_neither_shuffles_nor_transposes(spark, rows):
         assert not disk.shuffle_files(spark) - before
         assert all(table._chunks().map(lambda chunk: chunk.bins.flags.f_contiguous).collect())
     assert list(errors[0]) == [sum(each**2 for each in range(N_ROWS)), 0]
+
+
+def test_a_packed_block_is_handed_on_without_the_rows_that_it_was_made_of():
+    rows = ((bytes([at % 32]) * GRID.width, [], float(at), False) for at in range(20_001))
+    tracemalloc.start()
+    blocks = iter(binned._packed(rows))
+    bins, _, residuals, _ = next(blocks)
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert bins.shape == (20_001, GRID.width) and (bins[:, -1] == residuals % 32).all()
+    assert held < 1.2 * bins.nbytes and not list(binned._packed([]))
