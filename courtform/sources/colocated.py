@@ -4,6 +4,7 @@ Tables that are bucketed and sorted alike are joined bucket by bucket. The five-
 no exchange, which pays off wherever the families are read together more often than they change.
 """
 
+import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -21,8 +22,8 @@ from courtform.sources.store import Store
 # A bucket's columns cannot also name folders, so the folders are named by a copy of the season.
 FOLDER_COLUMN = "kept_season"
 
-# About 128 MiB of the widest family.
-BUCKET_ROWS = 1_000_000
+# The task that joins a bucket holds its rows of all seasons and of all five families at once.
+BUCKET_ROWS = 250_000
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,7 @@ class ColocatedBoxes:
     def sync(self, store: Store, n_buckets: int | None = None) -> list[str]:
         """Rewrite the seasons whose box scores differ from the store's, and return those.
 
-        The first call fixes ``n_buckets``, by default from the size of the largest season. Giving
+        The first call fixes ``n_buckets``, by default from the size of the largest family. Giving
         another number later rewrites all seasons.
         """
         number, now = self._log.last(), box_digests(store)
@@ -102,8 +103,8 @@ class ColocatedBoxes:
 
 
 def _buckets_for(store: Store) -> int:
-    largest = store.box(FAMILIES[0]).groupBy("season").count().agg(F.max("count")).first()[0]
-    return max(store.spark.sparkContext.defaultParallelism, (largest or 0) // BUCKET_ROWS)
+    largest = max(box.count() for box in store.boxes().values())
+    return max(store.spark.sparkContext.defaultParallelism, math.ceil(largest / BUCKET_ROWS))
 
 
 def _quoted(text: str) -> str:

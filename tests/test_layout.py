@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from courtform.jobs.compaction import DataFile, compact_store, plan_bins, rows_by_file
 from courtform.jobs.ingest import load_box_scores
 from courtform.operators.box_scores import all_versions
-from courtform.sources import swaps
+from courtform.sources import colocated, swaps
 from courtform.sources.colocated import ColocatedBoxes
 from courtform.sources.parquet import SHARDS, append_partitions, with_shard
 from courtform.sources.store import BOX_TABLES, Store
@@ -111,3 +111,8 @@ def test_bucketed_families_join_without_an_exchange_and_follow_the_store(odd, ou
     assert plan.count("SortMergeJoin") == 4 and "Exchange" not in plan
     assert_same_rows(joined, all_versions(store.boxes()))
     assert_same_rows(copy.boxes(["2023-24"])["misc"], store.only(["2023-24"]).box("misc"))
+
+
+def test_buckets_are_sized_by_the_rows_of_all_seasons(odd, monkeypatch):
+    monkeypatch.setattr(colocated, "BUCKET_ROWS", 2)
+    assert 2 * colocated._buckets_for(odd) >= max(box.count() for box in odd.boxes().values())
