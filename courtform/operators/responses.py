@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from courtform.functions.columns import family_measures, name_list
 from courtform.functions.json_values import READERS, json_number, json_string
-from courtform.schema import MEASURES, SCHEMAS, TEAM_GAME
+from courtform.schema import FAMILY_GAME, MEASURES, SCHEMAS, TEAM_GAME
 
 CODES = "array<struct<teamTricode: variant>>"
 MEMBERS = "map<string, variant>"
@@ -23,6 +23,9 @@ MEMBERS = "map<string, variant>"
 # The maps in which a decoded entry holds its undeclared fields, by the type of their values.
 EXTRAS = {"double": "extra_numbers", "string": "extra_texts"}
 
+# A task groups the keys of about so many responses.
+KEYS_PER_TASK = 500_000
+
 
 def on_all_cores(responses: DataFrame) -> DataFrame:
     """Spread a scan with too few splits over all cores; decoding costs far more than reading."""
@@ -91,6 +94,18 @@ def unusable(responses: DataFrame) -> DataFrame:
     return responses.where(F.isnotnull("reason")).select(*SCHEMAS["quarantine"].names)
 
 
+def recovered_games(responses: DataFrame) -> DataFrame:
+    """The families and games with both an unusable and a usable one among parsed ``responses``.
+
+    Keys shrink to almost nothing in a shuffle, so tasks are sized by a count and not by bytes.
+    """
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, math.ceil(responses.count() / KEYS_PER_TASK))
+    keys = responses.select(*FAMILY_GAME, F.isnull("reason").alias("is_usable"))
+    by_game = keys.repartition(n_tasks, *FAMILY_GAME).groupBy(*FAMILY_GAME)
+    return by_game.agg(F.expr("min(is_usable) < max(is_usable) AS recovered")).where("recovered")
+
+
 def first_per_team(decoded: DataFrame) -> DataFrame:
     """Leave out the entries of teams that a body has listed before."""
     codes = F.col("teams.teamTricode")

@@ -13,6 +13,7 @@ from courtform.operators.keyed import lookup
 from courtform.operators.responses import (
     on_all_cores,
     parse_bodies,
+    recovered_games,
     statistics_of,
     unusable,
     usable,
@@ -85,7 +86,7 @@ def payload_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
     parsed = parse_bodies(on_all_cores(Store(spark, data_dir).read("payloads")))
     bad_body = F.when(F.isnotnull("reason"), F.col("body"))
     judged = checkpoint(parsed.drop("entries").withColumn("body", bad_body))
-    made_up_for = usable(judged).select(*FAMILY_GAME, F.lit(True).alias("recovered")).distinct()
+    made_up_for = recovered_games(judged)
     rejects = lookup(unusable(judged).dropDuplicates(["payload_id"]), made_up_for, FAMILY_GAME)
     path = output_store(spark, out_dir, "quarantine").path("payload_quarantine")
     return write_table(rejects.fillna({"recovered": False}), path).select(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from courtform.defaults import CUTOFF
 from courtform.jobs import exchange, identity, matrix, training
 from courtform.jobs.features import FeatureTable
-from courtform.operators import keyed
+from courtform.operators import keyed, responses
 from courtform.operators.features import FeatureSpec, build_features, build_schedule
 from courtform.operators.matchups import build_matchups
 from courtform.operators.team_encoding import learn_team_encoding
@@ -136,3 +136,16 @@ def test_the_schedule_is_counted_without_the_measures(odd, features):
     schedule = build_schedule(keys, odd.games())
     assert "game_count" in schedule.columns
     assert_same_rows(schedule, features.select(schedule.columns))
+
+
+def test_only_games_with_a_reject_leave_tasks_of_a_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(responses, "KEYS_PER_TASK", 10)
+    judged = spark.range(200).selectExpr(
+        "'misc' AS family",
+        "'x' AS season",
+        "id DIV 2 AS gameId",
+        "if(id < 3, 'empty', NULL) AS reason",
+    )
+    recovered = responses.recovered_games(checkpoint(judged))
+    assert [row.gameId for row in recovered.collect()] == [1]
+    assert recovered.rdd.getNumPartitions() >= 20
