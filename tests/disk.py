@@ -15,8 +15,9 @@ def files_under(folder: str) -> set[Path]:
 
 
 def shared_files(spark: SparkSession) -> set[Path]:
-    """The files of checkpoints and snapshots."""
-    return files_under(shared_folder(spark).removeprefix("file:"))
+    """The files of this session's checkpoints. Other sessions may use the same shared folder."""
+    shared_folder(spark)
+    return files_under(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
 
 
 def shuffle_files(spark: SparkSession) -> set[Path]:
