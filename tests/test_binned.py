@@ -58,3 +58,13 @@ def test_a_packed_block_is_handed_on_without_the_rows_that_it_was_made_of():
     tracemalloc.stop()
     assert bins.shape == (20_001, GRID.width) and (bins[:, -1] == residuals % 32).all()
     assert held < 1.2 * bins.nbytes and not list(binned._packed([]))
+
+
+def test_a_pass_that_merges_in_levels_frees_its_shuffles(spark, rows, monkeypatch):
+    monkeypatch.setattr(binned, "HISTOGRAM_BYTES", 1)
+    with binned.BinnedExamples(rows, N_ROWS, GRID, 1, N_ROWS // 12) as table:
+        before = disk.shuffle_files(spark)
+        errors = table.split_roots({0: GrowingTree(BoostSettings(2, 1, 0.5), GRID, 0)})
+        assert disk.shrink_below(disk.shuffle_files(spark) - before, 1)
+        assert table.outweighs_histograms(10**6, 7) and not table.outweighs_histograms(10**6, 10)
+    assert list(errors[0]) == [sum(each**2 for each in range(N_ROWS)), 0]
