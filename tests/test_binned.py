@@ -10,7 +10,7 @@ from courtform.models import binned
 from courtform.models.growth import GrowingTree
 from courtform.models.histograms import Grid
 from courtform.models.settings import BoostSettings
-from courtform.models.trees import NODE
+from courtform.models.trees import NODE, binned_outputs, outputs
 from tests import disk
 
 N_ROWS, GRID = 1_200, Grid(width=500, n_bins=32, unit=2.0**-20)
@@ -68,3 +68,14 @@ def test_a_pass_that_merges_in_levels_frees_its_shuffles(spark, rows, monkeypatc
         assert disk.shrink_below(disk.shuffle_files(spark) - before, 1)
         assert table.outweighs_histograms(10**6, 7) and not table.outweighs_histograms(10**6, 10)
     assert list(errors[0]) == [sum(each**2 for each in range(N_ROWS)), 0]
+
+
+@pytest.mark.parametrize("depth", [0, 1, 7, 8])
+def test_comparing_whole_columns_finds_the_same_leaves(depth):
+    draws, nodes = np.random.default_rng(depth), np.zeros(2 ** (depth + 1) - 1, NODE)
+    places = np.arange(len(nodes))
+    nodes["left"], nodes["value"] = np.where(places < 2**depth - 1, 2 * places + 1, places), places
+    for name, end in {"input": 9, "threshold": GRID.missing, "missing_left": 2}.items():
+        nodes[name] = draws.integers(0, end, len(nodes))
+    bins = draws.integers(0, GRID.missing + 1, (5_000, 9), np.uint8)
+    assert (binned_outputs(nodes, bins, GRID.missing) == outputs(nodes, bins, GRID.missing)).all()
