@@ -16,10 +16,11 @@ from courtform.operators.matchups import build_matchups
 from courtform.operators.team_encoding import learn_team_encoding
 from courtform.schema import TEAM_GAME
 from courtform.session import checkpoint
+from courtform.sources import parquet
 from courtform.sources.parquet import BATCH_GAMES_SETTING, season_batches
 from courtform.sources.store import Store
 from tests import disk
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, data_files
 
 SPEC = FeatureSpec(spans=[10], ratios="lagged", families=["traditional"])
 
@@ -149,3 +150,22 @@ def test_only_games_with_a_reject_leave_tasks_of_a_bounded_size(spark, monkeypat
     recovered = responses.recovered_games(checkpoint(judged))
     assert [row.gameId for row in recovered.collect()] == [1]
     assert recovered.rdd.getNumPartitions() >= 20
+
+
+def test_a_rewrite_moves_its_files_in_and_survives_a_stop_between_two(spark, out, monkeypatch):
+    path, move_files = out.path("rows"), parquet.move_files
+    old = spark.range(0, 90, 1, 3).selectExpr("id", "concat('0', id % 3) AS season")
+    new = old.where("season = '01'").withColumn("id", -F.col("id"))
+    parquet.write_table(old, path, parquet.SEASONS)
+
+    def move_one(spark, targets):
+        move_files(spark, dict(list(targets.items())[:1]))
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(parquet, "move_files", move_one)
+        parquet.rewrite_partitions(new, path, parquet.SEASONS, partitions=[("01",), ("02",)])
+    parquet.finish_rewrite(spark, path)
+    expected = new.union(old.where("season = '00'"))
+    assert_same_rows(parquet.read_table(spark, path, old.schema), expected)
+    assert len(data_files(out.inside("rewrites").folder)) == 1
