@@ -169,3 +169,8 @@ def test_a_rewrite_moves_its_files_in_and_survives_a_stop_between_two(spark, out
     expected = new.union(old.where("season = '00'"))
     assert_same_rows(parquet.read_table(spark, path, old.schema), expected)
     assert len(data_files(out.inside("rewrites").folder)) == 1
+
+
+def test_measures_are_shuffled_once_to_be_lined_up_and_averaged(odd):
+    schemas = disk.shuffled_schemas(build_features(odd.boxes(), odd.games(), FeatureSpec()))
+    assert sum("double" in each for each in schemas) == 1
