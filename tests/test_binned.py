@@ -79,3 +79,23 @@ def test_comparing_whole_columns_finds_the_same_leaves(depth):
         nodes[name] = draws.integers(0, end, len(nodes))
     bins = draws.integers(0, GRID.missing + 1, (5_000, 9), np.uint8)
     assert (binned_outputs(nodes, bins, GRID.missing) == outputs(nodes, bins, GRID.missing)).all()
+
+
+def test_a_large_partition_is_packed_a_bounded_block_at_a_time():
+    rows = ((bytes([at % 32]), [], float(at), False) for at in range(60_000))
+    _, _, first, _ = next(blocks := iter(binned._packed(rows)))
+    assert next(rows)[2] == len(first) <= 24_000
+    assert [len(bins) for bins, *_ in blocks] == [24_000, 11_999]
+
+
+def test_passes_add_up_all_blocks_of_a_partition(spark):
+    n_rows, leaf = 4 * binned.BLOCK_ROWS, np.ones(1, NODE)
+    leaf["left"] = 0
+    columns = "X'0001' AS bins", "array(-1) AS levels", "10D AS residual", "false AS held_out"
+    rows, grid = spark.range(n_rows).selectExpr(*columns), Grid(2, 32, 2.0**-20)
+    with binned.BinnedExamples(rows, 1, grid, 1, n_rows) as table:
+        assert table._blocks.count() == 2 * table._blocks.getNumPartitions()
+        for _ in range(9):
+            table.subtract({0: leaf})
+        errors = table.split_roots({0: GrowingTree(BoostSettings(2, 1, 0.5), grid, 0)})
+    assert list(errors[0]) == [n_rows, 0]
