@@ -16,7 +16,7 @@ from courtform.operators.matchups import build_matchups
 from courtform.operators.team_encoding import learn_team_encoding
 from courtform.schema import TEAM_GAME
 from courtform.session import checkpoint
-from courtform.sources import parquet
+from courtform.sources import csv_files, parquet
 from courtform.sources.parquet import BATCH_GAMES_SETTING, season_batches
 from courtform.sources.store import Store
 from tests import disk
@@ -174,3 +174,12 @@ def test_a_rewrite_moves_its_files_in_and_survives_a_stop_between_two(spark, out
 def test_measures_are_shuffled_once_to_be_lined_up_and_averaged(odd):
     schemas = disk.shuffled_schemas(build_features(odd.boxes(), odd.games(), FeatureSpec()))
     assert sum("double" in each for each in schemas) == 1
+
+
+def test_imported_rows_are_numbered_where_they_are(spark, tmp_path, configured):
+    notes = ["line\n" * (at % 50) + "end" for at in range(100)]
+    pd.DataFrame({"id": range(100), "note": notes}).to_csv(path := tmp_path / "notes.csv")
+    with configured({"spark.sql.files.maxPartitionBytes": 200}):
+        rows = csv_files.read_seasons(spark, {"x": str(path)}, spark.range(0).schema)
+    assert disk.shuffled_schemas(rows) == []
+    assert [row.others["note"] for row in rows.orderBy("line").collect()] == notes
