@@ -6,11 +6,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from courtform.functions.arrays import to_arrays
 from courtform.models import binned
+from courtform.models.boosted_model import BoostedModel
 from courtform.models.growth import GrowingTree
 from courtform.models.histograms import Grid
 from courtform.models.settings import BoostSettings
 from courtform.models.trees import NODE, binned_outputs, outputs
+from courtform.operators import quantiles
 from tests import disk
 
 N_ROWS, GRID = 1_200, Grid(width=500, n_bins=32, unit=2.0**-20)
@@ -99,3 +102,19 @@ def test_passes_add_up_all_blocks_of_a_partition(spark):
             table.subtract({0: leaf})
         errors = table.split_roots({0: GrowingTree(BoostSettings(2, 1, 0.5), grid, 0)})
     assert list(errors[0]) == [n_rows, 0]
+
+
+def model_of(width, *trees):
+    names = list(map(str, range(width)))
+    return BoostedModel(BoostSettings(1, 1, 0.5), names, 0, list(trees), 0, 0, [0], [None])
+
+
+def test_sketching_and_scoring_make_one_copy_of_a_batch():
+    inputs = to_arrays(np.ones((2_000, GRID.width), np.float32))
+    blocks = quantiles._blocks([pa.record_batch({"inputs": inputs})], GRID.width, 2_000)
+    for step in (lambda: next(blocks), lambda: model_of(GRID.width).as_seen(inputs)):
+        tracemalloc.start()
+        copy = step()
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        assert (copy == 1).all() and peak < 1.5 * copy.nbytes
