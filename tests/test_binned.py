@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from courtform.functions.arrays import to_arrays
-from courtform.models import binned
+from courtform.models import binned, importance
 from courtform.models.boosted_model import BoostedModel
 from courtform.models.growth import GrowingTree
 from courtform.models.histograms import Grid
@@ -118,3 +118,12 @@ def test_sketching_and_scoring_make_one_copy_of_a_batch():
         _, peak = tracemalloc.get_traced_memory()
         tracemalloc.stop()
         assert (copy == 1).all() and peak < 1.5 * copy.nbytes
+
+
+def test_effects_are_averaged_without_a_row_per_example_and_input(spark):
+    stump = np.zeros(3, NODE)
+    stump["left"], stump["value"] = [1, 1, 2], [0, -2, 6]
+    examples = spark.range(4).selectExpr("array(double(id), 0D) AS inputs")
+    effects = importance._mean_effects([model_of(2, stump)], np.array([[True, True]]), examples)
+    assert dict(effects.collect()) == {0: 5, 1: 0, 2: 5}
+    assert "Generate" not in effects._jdf.queryExecution().executedPlan().toString()
