@@ -183,3 +183,12 @@ def test_imported_rows_are_numbered_where_they_are(spark, tmp_path, configured):
         rows = csv_files.read_seasons(spark, {"x": str(path)}, spark.range(0).schema)
     assert disk.shuffled_schemas(rows) == []
     assert [row.others["note"] for row in rows.orderBy("line").collect()] == notes
+
+
+def test_held_out_differences_are_derived_and_not_stored(spark, exact):
+    held_out, at_first = exact.withColumn("held_out", F.lit(True)), disk.shared_files(spark)
+    whole, with_whole = checkpoint(held_out), disk.shared_files(spark)
+    kept = training.keep_examples([held_out], True, len(SPEC.names))
+    stored = disk.bytes_in(disk.shared_files(spark) - with_whole)
+    assert 0 < stored < 0.95 * disk.bytes_in(with_whole - at_first)
+    assert_same_rows(kept, whole)
