@@ -13,7 +13,7 @@ from courtform.models.boosted_model import prediction
 from courtform.operators.features import FeatureSpec, features_as_of
 from courtform.operators.matchups import build_matchups
 from courtform.schema import AWAY_TEAM, GAME, HOME_TEAM, SCHEMAS
-from courtform.session import checkpoint
+from courtform.session import checkpoint, release_shuffles
 from courtform.sources.parquet import (
     SEASONS,
     append_partitions,
@@ -55,7 +55,10 @@ def score_upcoming(store: Store, saved: Store, run_day: date) -> DataFrame:
     examples = examples_as_of(fixtures, store, spec, *sides, encoding=saved_encoding(saved))
     added = {"run_day": F.lit(run_day), "predicted_spread": prediction(*models)}
     predicted = examples.withColumns(added).select(*SCHEMAS["upcoming_predictions"].names)
-    replace_partitions(predicted, saved.path("upcoming_predictions"), ["run_day"], [(run_day,)])
+    with release_shuffles(store.spark):
+        # A DataFrame reads the setting when it is made, so a new one is needed.
+        rows, path = predicted.select("*"), saved.path("upcoming_predictions")
+        replace_partitions(rows, path, ["run_day"], [(run_day,)])
     return saved.read("upcoming_predictions").where(F.col("run_day") == run_day)
 
 

@@ -21,7 +21,7 @@ from courtform.operators.game_log import games_from_lines, malformed_lines, vali
 from courtform.operators.keyed import first_per_key, lookup, stack
 from courtform.operators.responses import decode, on_all_cores, unusable, usable
 from courtform.schema import FAMILIES, FAMILY_GAME, GAME, box_table
-from courtform.session import accept_repeated_names, checkpoint, concurrently
+from courtform.session import accept_repeated_names, checkpoint, concurrently, release_shuffles
 from courtform.sources.box_rows import (
     Numbering,
     add_extra_columns,
@@ -59,10 +59,11 @@ def ingest(
     and family.
     """
     store.prepare(STORED_TABLES)
-    logged = refresh_games(feed.only(seasons), store, run_day)
-    responses = feed.only(logged).read("payloads")
-    load = load_box_scores(responses, store, store.only(logged).games(), **options)
-    return checkpoint(_report(store.or_empty().only(logged), load))
+    with release_shuffles(store.spark):
+        logged = refresh_games(feed.only(seasons), store, run_day)
+        responses = feed.only(logged).read("payloads")
+        load = load_box_scores(responses, store, store.only(logged).games(), **options)
+        return checkpoint(_report(store.or_empty().only(logged), load))
 
 
 def refresh_games(feed: Store, store: Store, run_day: date) -> list[str]:

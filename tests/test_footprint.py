@@ -7,8 +7,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from courtform.defaults import CUTOFF
-from courtform.jobs import exchange, identity, matrix, training
+from courtform.defaults import CUTOFF, RUN_DAY
+from courtform.jobs import exchange, identity, ingest, matrix, training
 from courtform.jobs.features import FeatureTable
 from courtform.operators import keyed, responses
 from courtform.operators.features import FeatureSpec, build_features, build_schedule
@@ -192,3 +192,9 @@ def test_held_out_differences_are_derived_and_not_stored(spark, exact):
     stored = disk.bytes_in(disk.shared_files(spark) - with_whole)
     assert 0 < stored < 0.95 * disk.bytes_in(with_whole - at_first)
     assert_same_rows(kept, whole)
+
+
+def test_an_ingest_frees_its_shuffles(spark, odd, out):
+    store, before = odd.copy_to(out), disk.shuffle_files(spark)
+    ingest.ingest(odd, store, RUN_DAY)
+    assert disk.shrink_below(disk.shuffle_files(spark) - before, 10_000)
