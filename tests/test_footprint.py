@@ -13,6 +13,7 @@ from courtform.jobs.features import FeatureTable
 from courtform.operators import keyed, responses
 from courtform.operators.features import FeatureSpec, build_features, build_schedule
 from courtform.operators.matchups import build_matchups
+from courtform.operators.snapshots import row_changes
 from courtform.operators.team_encoding import learn_team_encoding
 from courtform.schema import TEAM_GAME
 from courtform.session import checkpoint
@@ -198,3 +199,11 @@ def test_an_ingest_frees_its_shuffles(spark, odd, out):
     store, before = odd.copy_to(out), disk.shuffle_files(spark)
     ingest.ingest(odd, store, RUN_DAY)
     assert disk.shrink_below(disk.shuffle_files(spark) - before, 10_000)
+
+
+def test_only_changed_rows_are_shuffled_with_their_values(spark):
+    old = checkpoint(spark.range(2_000).selectExpr("id", *(f"rand({n}) v{n}" for n in range(50))))
+    changes = row_changes(old, old.withColumn("v1", F.expr("if(id = 7, 2, v1)")), ["id"])
+    before = disk.shuffle_files(spark)
+    assert changes.collect() == [(7, "changed", ["v1"])]
+    assert disk.bytes_in(disk.shuffle_files(spark) - before) < 10_000
