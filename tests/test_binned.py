@@ -10,7 +10,7 @@ from courtform.functions.arrays import to_arrays
 from courtform.models import binned, importance
 from courtform.models.boosted_model import BoostedModel
 from courtform.models.growth import GrowingTree
-from courtform.models.histograms import Grid
+from courtform.models.histograms import Chunk, Grid
 from courtform.models.settings import BoostSettings
 from courtform.models.trees import NODE, binned_outputs, outputs
 from courtform.operators import quantiles
@@ -127,3 +127,14 @@ def test_effects_are_averaged_without_a_row_per_example_and_input(spark):
     effects = importance._mean_effects([model_of(2, stump)], np.array([[True, True]]), examples)
     assert dict(effects.collect()) == {0: 5, 1: 0, 2: 5}
     assert "Generate" not in effects._jdf.queryExecution().executedPlan().toString()
+
+
+def test_consecutive_rows_are_tallied_without_picking_them_out():
+    class Unpickable(np.ndarray):
+        take = None
+
+    bins = np.random.default_rng(5).integers(0, 33, (300, 7), np.uint8)
+    chunk = Chunk(bins, np.zeros((300, 0)), np.zeros((1, 300)), np.zeros(300), Grid(7, 32, 1))
+    vars(chunk)["_pairs"] = chunk._pairs.view(Unpickable)
+    rows = np.arange(20, 250)
+    assert (chunk._tally_in_pairs(rows, rows) == chunk._tally(rows, rows)).all()
