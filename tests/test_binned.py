@@ -138,3 +138,11 @@ def test_consecutive_rows_are_tallied_without_picking_them_out():
     vars(chunk)["_pairs"] = chunk._pairs.view(Unpickable)
     rows = np.arange(20, 250)
     assert (chunk._tally_in_pairs(rows, rows) == chunk._tally(rows, rows)).all()
+
+
+def test_counting_edges_gives_the_bins_that_a_search_does():
+    draws = np.random.default_rng(8)
+    edges = np.sort(draws.integers(-9, 9, (5, 255))).astype(np.float32)
+    values = draws.choice([*range(-10, 11), 0.5, np.nan, np.inf, -np.inf], (300, 5))
+    searched = np.array(list(map(np.searchsorted, edges, values.T))).T
+    assert (binned._bins_of(values.astype(np.float32), edges) == searched).all()
