@@ -26,7 +26,6 @@ from courtform.sources.box_rows import (
     Numbering,
     add_extra_columns,
     as_stored,
-    held_games,
     number_rows,
     rows_with_lineage,
 )
@@ -143,13 +142,24 @@ def quarantine(responses: DataFrame, store: Store) -> None:
 def _with_standing(
     decoded: DataFrame, store: Store, games: DataFrame | None, first_row: int
 ) -> DataFrame:
-    """Add whether each response's game ``is_listed``, and ``was_present`` as the run began."""
-    met = lookup(decoded, held_games(rows_with_lineage(store)), FAMILY_GAME)
-    met = met.withColumn("was_present", F.col("held_row") < first_row)
-    if games is None:
-        met = met.withColumn("is_listed", F.lit(True))
-    else:
-        met = lookup(met, games.select(*GAME, F.lit(True).alias("is_listed")), GAME)
+    """Add whether each response's game ``is_listed``, and ``was_present`` as the run began.
+
+    What the store knows of a game is gathered into one row, so the responses are shuffled once.
+    """
+    held = rows_with_lineage(store).select(*FAMILY_GAME, "row_id", "payload_id")
+    known = held if games is None else stack([held, games.select(*GAME)])
+    is_listed = F.lit(True) if games is None else F.col("is_listed")
+    firsts = {"held_row": "row_id", "held_payload": "payload_id"}
+
+    def by_family(name: str) -> Column:
+        lowest = (f"min(if(family = '{family}', {firsts[name]}, NULL))" for family in FAMILIES)
+        return F.expr(f"array({', '.join(lowest)}) AS {name}")
+
+    listed = F.bool_or(F.isnull("family")).alias("is_listed")
+    met = lookup(decoded, known.groupBy(*GAME).agg(*map(by_family, firsts), listed), GAME)
+    place = (F.array_position(name_list(FAMILIES), F.col("family")) - 1).cast("int")
+    met = met.withColumns({name: F.get(name, place) for name in firsts})
+    met = met.withColumns({"was_present": F.col("held_row") < first_row, "is_listed": is_listed})
     return met.fillna(False, ["was_present", "is_listed"])
 
 

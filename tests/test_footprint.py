@@ -207,3 +207,8 @@ def test_only_changed_rows_are_shuffled_with_their_values(spark):
     before = disk.shuffle_files(spark)
     assert changes.collect() == [(7, "changed", ["v1"])]
     assert disk.bytes_in(disk.shuffle_files(spark) - before) < 10_000
+
+
+def test_responses_meet_the_stored_rows_and_the_games_in_one_shuffle(odd):
+    met = ingest._with_standing(odd.read("payloads"), odd, odd.games(), 0)
+    assert sum("body" in each for each in disk.shuffled_schemas(met)) == 1
