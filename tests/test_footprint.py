@@ -15,6 +15,7 @@ from courtform.operators.features import FeatureSpec, build_features, build_sche
 from courtform.operators.matchups import build_matchups
 from courtform.operators.snapshots import row_changes
 from courtform.operators.team_encoding import learn_team_encoding
+from courtform.plans import other_models
 from courtform.schema import TEAM_GAME
 from courtform.session import checkpoint
 from courtform.sources import csv_files, parquet
@@ -212,3 +213,13 @@ def test_only_changed_rows_are_shuffled_with_their_values(spark):
 def test_responses_meet_the_stored_rows_and_the_games_in_one_shuffle(odd):
     met = ingest._with_standing(odd.read("payloads"), odd, odd.games(), 0)
     assert sum("body" in each for each in disk.shuffled_schemas(met)) == 1
+
+
+def test_linear_models_pair_a_batch_of_seasons_at_a_time(odd, features, configured, monkeypatch):
+    parts = []
+    monkeypatch.setattr(matrix, "build_matchups", lambda *x: parts.append(x) or build_matchups(*x))
+    with configured({BATCH_GAMES_SETTING: 1}):
+        scaled = other_models._standardized_differences(odd, SPEC, CUTOFF)
+    whole, _ = matrix.standardize(build_matchups(features, odd.games()), CUTOFF, ["features_diff"])
+    assert len(parts) == 4
+    assert_same_rows(scaled, whole.select(scaled.columns))
