@@ -223,3 +223,9 @@ def test_linear_models_pair_a_batch_of_seasons_at_a_time(odd, features, configur
     whole, _ = matrix.standardize(build_matchups(features, odd.games()), CUTOFF, ["features_diff"])
     assert len(parts) == 4
     assert_same_rows(scaled, whole.select(scaled.columns))
+
+
+def test_adding_a_span_frees_its_shuffles(spark, odd, out):
+    table, before = FeatureTable(out).build(odd, SPEC), disk.shuffle_files(spark)
+    table.add_spans(odd, [5])
+    assert disk.shrink_below(disk.shuffle_files(spark) - before, 10_000)
