@@ -18,7 +18,7 @@ from courtform.operators.team_encoding import learn_team_encoding
 from courtform.plans import other_models
 from courtform.schema import TEAM_GAME
 from courtform.session import checkpoint
-from courtform.sources import csv_files, parquet
+from courtform.sources import box_rows, csv_files, parquet
 from courtform.sources.parquet import BATCH_GAMES_SETTING, season_batches
 from courtform.sources.store import Store
 from tests import disk
@@ -229,3 +229,12 @@ def test_adding_a_span_frees_its_shuffles(spark, odd, out):
     table, before = FeatureTable(out).build(odd, SPEC), disk.shuffle_files(spark)
     table.add_spans(odd, [5])
     assert disk.shrink_below(disk.shuffle_files(spark) - before, 10_000)
+
+
+def test_responses_are_not_computed_just_to_be_counted(spark, out):
+    calls = spark.sparkContext.accumulator(0)
+    family = F.udf(lambda _: calls.add(1) or "misc")("id").alias("family")
+    keys = spark.range(4).selectExpr("id", "id AS payload_id", "array(struct(id AS x)) AS teams")
+    sized_by = keys.withColumn("family", F.lit("misc"))
+    rows, _ = box_rows.number_rows(keys.select("*", family), out, sized_by)
+    assert sorted(row.row_id for row in rows.collect()) == [1, 2, 3, 4] and calls.value == 4
