@@ -238,3 +238,15 @@ def test_responses_are_not_computed_just_to_be_counted(spark, out):
     sized_by = keys.withColumn("family", F.lit("misc"))
     rows, _ = box_rows.number_rows(keys.select("*", family), out, sized_by)
     assert sorted(row.row_id for row in rows.collect()) == [1, 2, 3, 4] and calls.value == 4
+
+
+def test_undeclared_fields_are_picked_out_once_for_both_types(spark):
+    # A response that is made up for the test.
+    body = '{"teams": [{"teamTricode": "AAA", "statistics": {"points": 9, "n": 2, "t": "x"}}]}'
+    bodies = spark.createDataFrame([("traditional", body), ("misc", body)], ["family", "body"])
+    decoded = responses.decode(bodies, all_fields=True)
+    teams = [row.teams[0] for row in decoded.collect()]
+    assert [team.extra_numbers for team in teams] == [{"n": 2}, {"n": 2, "points": 9}]
+    assert [team.extra_texts for team in teams] == [{"t": "x"}] * 2
+    plan = decoded._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("map_filter(") == 1 + len(responses.EXTRAS)
