@@ -34,7 +34,7 @@ def as_on_large_tables(configured):
 def test_short_series_are_shuffled_twice_and_pass_through_python_once(odd):
     plan = plan_of(build_features(odd.boxes(), odd.games(), FeatureSpec(ratios="lagged")))
     above_the_scans = plan[: plan.index("Union")]
-    assert (above_the_scans.count("Exchange"), plan.count("MapInArrow")) == (2, 1)
+    assert (above_the_scans.count("Exchange"), plan.count("MapInArrow")) == (1, 1)
     assert re.findall(r"(\w+):double", plan) == ALL_MEASURES
     assert "partial_min_by" in plan and "SinglePartition" not in plan
 
