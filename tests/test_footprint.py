@@ -178,6 +178,13 @@ def test_measures_are_shuffled_once_to_be_lined_up_and_averaged(odd):
     assert sum("double" in each for each in schemas) == 1
 
 
+def test_a_wide_table_takes_less_than_its_doubles_and_keeps_every_digit(spark, out):
+    rows = spark.range(0, 5_000, 1, 1).selectExpr(*(f"100 + rand({n}) v{n}" for n in range(50)))
+    written = parquet.write_table(rows, out.path("wide"))
+    assert disk.bytes_in(set(data_files(out.path("wide")))) < 0.95 * 5_000 * 50 * 8
+    assert written.collect() == rows.collect()
+
+
 def test_imported_rows_are_numbered_where_they_are(spark, tmp_path, configured):
     notes = ["line\n" * (at % 50) + "end" for at in range(100)]
     pd.DataFrame({"id": range(100), "note": notes}).to_csv(path := tmp_path / "notes.csv")
