@@ -26,6 +26,13 @@ def shuffle_files(spark: SparkSession) -> set[Path]:
     return {file for folder in folders for file in files_under(folder) if file.suffix == ".data"}
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """All that the session's tasks have written to shuffles so far, freed or not."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
 def bytes_in(files: set[Path]) -> int:
     """The size of those of the files that still exist."""
     return sum(file.stat().st_size for file in files if file.exists())

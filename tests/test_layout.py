@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from courtform.jobs.compaction import DataFile, compact_store, plan_bins, rows_by_file
 from courtform.jobs.ingest import load_box_scores
@@ -14,6 +15,7 @@ from courtform.sources.colocated import ColocatedBoxes
 from courtform.sources.parquet import SHARDS, append_partitions, with_shard
 from courtform.sources.store import BOX_TABLES, Store
 from tests.compare import assert_same_rows, data_files
+from tests.disk import shuffled_bytes
 from tests.league import OPEN_SEASON
 
 TABLE, TARGET = "box_misc", 40_000
@@ -48,6 +50,17 @@ def test_a_write_gives_each_shard_one_file_however_many_tasks_bring_its_rows(spa
     assert list(Counter(file.parent for file in data_files(out.path(TABLE))).values()) == [2, 2, 2]
 
 
+@pytest.mark.parametrize("game, is_shuffled", [("row_id * 100", False), ("row_id % 3 * 1e5", True)])
+def test_a_copy_shuffles_a_table_only_if_its_shards_are_scattered(spark, out, game, is_shuffled):
+    rows = box_rows(spark, "x", range(3_000), 3).withColumn("gameId", F.expr(f"bigint({game})"))
+    rows.write.parquet(out.path(TABLE))
+    before = shuffled_bytes(spark)
+    copy = out.copy_to(out.inside("copy"), [TABLE])
+    assert (shuffled_bytes(spark) - before > 3_000 * 8) == is_shuffled
+    assert len(data_files(copy.path(TABLE))) == 3
+    assert_same_rows(copy.read(TABLE), out.read(TABLE))
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.tuples(st.sampled_from("ab"), st.integers(1, 300))))
 def test_bins_stay_in_their_folders_and_within_the_target(sized):
