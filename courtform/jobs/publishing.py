@@ -23,14 +23,18 @@ def publish_features(
     publication: Publication,
     spec: FeatureSpec = FeatureSpec(),
     on_written: Callable[[str], None] | None = None,
+    box_store: Store | None = None,
 ) -> Version:
     """Publish the store's games and features as one version, and return the current version.
 
     Only seasons whose games or box scores differ from the current version's are computed and
     written, or all of them for another ``spec``. If nothing differs, nothing is published.
+
+    The box scores may lie in a ``box_store`` of their own, so other games need no copy of them.
     """
+    boxes = (box_store or store).only(store.seasons)
     base, described = publication.current(), json.dumps(asdict(spec))
-    digests = {"games": season_digests(store.games()), "boxes": box_digests(store, spec.families)}
+    digests = {"games": season_digests(store.games()), "boxes": box_digests(boxes, spec.families)}
     if base.notes == (notes := digests | {"spec": described}):
         return base
 
@@ -38,8 +42,8 @@ def publish_features(
     stale = {*moved, *loaded}
     if base.notes.get("spec") != described:
         stale |= {*digests["games"], *base.seasons(FEATURES)}
-    inputs = store.only(sorted(stale))
-    features = spec.unpack(build_features(inputs.boxes(spec.families), inputs.games(), spec))
+    games, boxes = store.only(sorted(stale)).games(), boxes.only(sorted(stale))
+    features = spec.unpack(build_features(boxes.boxes(spec.families), games, spec))
     replacements = {
         GAMES: Replacement(store.only(moved).games().hint("rebalance", "season"), moved),
         FEATURES: Replacement(features, sorted(stale)),

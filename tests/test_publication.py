@@ -9,6 +9,7 @@ from courtform.defaults import RUN_DAY
 from courtform.jobs.ingest import refresh_games
 from courtform.jobs.publishing import FEATURES, GAMES, publish_features, published_spec
 from courtform.operators.features import FeatureSpec, build_features
+from courtform.plans import features
 from courtform.sources import files
 from courtform.sources.publication import Publication, Replacement
 from tests.compare import assert_same_rows, data_files
@@ -54,6 +55,12 @@ def test_only_changed_seasons_are_written_and_the_result_equals_a_rebuild(odd, o
     assert withdrawn == [(GAMES, "2019-20", 900, None, "removed", [])]
 
 
+def test_the_publishing_drill_copies_no_box_scores(spark, odd_dir, out):
+    readings = features.games_features_publish(spark, odd_dir, out.folder)
+    assert readings.where("n_feature_rows > 0").select("reading").distinct().count() == 3
+    assert not list(Path(out.folder).rglob("box_*"))
+
+
 def test_a_stop_in_mid_write_or_at_the_commit_shows_nothing(spark, publication, monkeypatch):
     def stop(*_):
         raise InterruptedError
