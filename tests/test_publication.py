@@ -113,3 +113,9 @@ def test_changes_between_any_two_versions_read_no_season_that_they_share(spark,
     assert changes(1, 2) == [("a", "removed", []), ("b", "changed", ["value"]), ("d", "added", [])]
     assert changes(2, 1) == [("a", "added", []), ("b", "changed", ["value"]), ("d", "removed", [])]
     assert changes(1, publication.restore(1).number) == []
+
+
+def test_listing_the_published_changes_copies_no_box_scores(spark, odd_dir, out):
+    changes = features.published_changes(spark, odd_dir, out.folder)
+    assert changes.where("gameId = 900").collect() == [(GAMES, "2019-20", 900, None, "removed", [])]
+    assert not list(Path(out.folder).rglob("box_*"))
