@@ -1,8 +1,9 @@
 """Merging the small files that many loads leave in a store, and splitting overgrown ones.
 
 A file is small below a quarter of the target size, and overgrown beyond twice the target. Each
-folder's small files are packed into bins of that size, and one task writes each bin as a file.
-Files of a good size are not read, so the job costs what arrived since it last ran.
+folder's small files are packed into bins of that size, and one task reads each bin and writes it as
+a file, without a shuffle. Files of a good size are not read, so the job costs what arrived since it
+last ran.
 """
 
 import math
@@ -19,7 +20,6 @@ from courtform.operators.box_scores import stack_families
 from courtform.schema import FAMILIES, MEASURES, SCHEMAS, TEAM_GAME, box_table
 from courtform.session import concurrently
 from courtform.sources.files import exists, names_in
-from courtform.sources.parquet import small_table
 from courtform.sources.store import BOX_TABLES, Store
 from courtform.sources.swaps import beside, file_in_table, swap_files
 
@@ -120,28 +120,22 @@ def _misfits(store: Store, table: str, target_bytes: int) -> list[DataFile]:
 
 
 def _rewrite(store: Store, table: str, bins: Sequence[Bin]) -> None:
-    spark, path, folders, routes = store.spark, store.path(table), [], []
-    for files, n_outputs in bins:
-        routes += [(file.name, len(folders), n_outputs) for file in files]
-        folders += [files[0].folder] * n_outputs
-    old = [name for name, _, _ in routes]
-
+    spark, path, step = store.spark, store.path(table), uuid.uuid4().hex[:12]
+    folders = [each.files[0].folder for each in bins]
     reader = spark.read.options(mergeSchema=True, recursiveFileLookup=True)
-    rows = reader.parquet(*(f"{path}/{folder}" for folder in dict.fromkeys(folders)))
-    # The broadcast has a row for each file, like the list of files that the scan itself holds.
-    routing = small_table(spark, dict(zip(["_file", "_first", "_count"], zip(*routes))))
-    output = (F.col("_first") + F.pmod(F.xxhash64("*"), "_count")).cast("int")
-    chosen = rows.where(file_in_table(path).isin(old)).withColumn("_file", file_in_table(path))
-    routed = chosen.join(F.broadcast(routing), "_file").withColumn("_output", output)
-    by_output = routed.select(*rows.columns, "_output").repartitionById(len(folders), "_output")
-
-    step = uuid.uuid4().hex[:12]
-    staged = f"{beside(path, 'swaps')}/{step}"
-    in_order = by_output.sortWithinPartitions("_output", "gameId")
-    in_order.write.option("maxRecordsPerFile", 0).partitionBy("_output").parquet(staged)
-    new = {
-        f"{folder}/compacted-{step}-{at}.parquet": f"{staged}/_output={at}/{name}"
-        for at, folder in enumerate(folders)
-        for name in names_in(spark, f"{staged}/_output={at}")
-    }
-    swap_files(spark, path, new, old)
+    schema = reader.parquet(*(f"{path}/{folder}" for folder in dict.fromkeys(folders))).schema
+
+    def write(at: int) -> dict[str, str]:
+        (files, n_outputs), staged = bins[at], f"{beside(path, 'swaps')}/{step}/{at}"
+        rows = spark.read.schema(schema).parquet(f"{path}/{folders[at]}", recursiveFileLookup=True)
+        chosen = rows.where(file_in_table(path).isin([file.name for file in files]))
+        outputs = chosen.coalesce(1) if n_outputs == 1 else chosen.repartition(n_outputs)
+        outputs.sortWithinPartitions("gameId").write.option("maxRecordsPerFile", 0).parquet(staged)
+        return {
+            f"{folders[at]}/compacted-{step}-{at}-{part}.parquet": f"{staged}/{name}"
+            for part, name in enumerate(names_in(spark, staged))
+        }
+
+    written = concurrently(spark, write, range(len(bins)))
+    new = {name: source for own in written for name, source in own.items()}
+    swap_files(spark, path, new, [file.name for each in bins for file in each.files])

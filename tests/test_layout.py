@@ -129,3 +129,13 @@ def test_bucketed_families_join_without_an_exchange_and_follow_the_store(odd, ou
 def test_buckets_are_sized_by_the_rows_of_all_seasons(odd, monkeypatch):
     monkeypatch.setattr(colocated, "BUCKET_ROWS", 2)
     assert 2 * colocated._buckets_for(odd) >= max(box.count() for box in odd.boxes().values())
+
+
+def test_small_files_are_merged_in_game_order_without_a_shuffle(spark, out):
+    append_partitions(with_shard(box_rows(spark, "x", range(9_000), 20)), out.path(TABLE), SHARDS)
+    before = shuffled_bytes(spark)
+    assert compact_store(out)[TABLE] == 20
+    assert shuffled_bytes(spark) == before
+    (file,) = data_files(out.path(TABLE))
+    games = [row.gameId for row in spark.read.parquet(str(file)).collect()]
+    assert games == sorted(number % 1_000 for number in range(9_000))
