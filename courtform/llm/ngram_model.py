@@ -3,10 +3,11 @@
 A text is scored by probing the filter for its n-grams' quantised counts and interpolating the
 orders. A model within a checked size is broadcast, and scoring shuffles nothing. A larger one stays
 a table: each block of texts sends its distinct n-grams to their shards and is scored from the
-answers, with the same result. A corpus that is scored by its own model sends them only once, to be
-counted and probed alike.
+answers, with the same result. The texts themselves are never shuffled. A corpus that is scored by
+its own model sends its n-grams only once, to be counted and probed alike.
 """
 
+import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import count, groupby
@@ -32,19 +33,25 @@ from courtform.llm.ngram_counts import (
     ngram_keys,
 )
 from courtform.llm.texts import byte_slices, equal_runs, offsets_of, places_in_runs
-from courtform.llm.varints import pack_numbers, unpack_ascending, unpack_numbers
+from courtform.llm.varints import deflated, inflated, pack_numbers, unpack_ascending, unpack_numbers
 from courtform.operators.keyed import stack
-from courtform.session import release_shuffles, snapshot
+from courtform.session import new_folder, release_shuffles, snapshot
+from courtform.sources.files import qualified
 
 SCORING_BYTES = 2 << 20
 PROBING_BYTES = 1 << 18
-BLOCKS_PER_TASK = 6
+BUCKET_BYTES = 12 << 20
+MAX_BUCKETS = 100_000
 SCORES = "n_tokens long, n_known long, base_score double, score double"
 STORED = ("shard", "bits", "tokens", "token_counts", "misread", "true_levels")
 ANSWERS = ("levels", "token_counts", "token_levels")
 ANSWER = ", ".join(["shard int, block long", *(f"{name} binary" for name in ANSWERS)])
 TOTALS = ("n_tokens", "n_distinct")
 
+# A block holds so many times SCORING_BYTES. It names an n-gram once and sends a row to each shard,
+# so larger blocks send less, but take more of a worker's memory.
+RUNS_PER_BLOCK = 3
+
 # A trigram model takes about this share of the bytes of the prose that it was fitted on.
 MODEL_SHARE = 0.5
 
@@ -124,11 +131,12 @@ class NgramModel:
         return rows.select("carried", score_texts("text").alias("scores"))
 
     def _score_by_exchange(self, rows: DataFrame, scorer: "_Scorer") -> DataFrame:
-        blocks = snapshot(_in_blocks(rows))
+        n_buckets = _buckets_for(rows)
+        blocks = _in_buckets(_in_blocks(rows), n_buckets)
         probes = _by_shard(blocks, self.settings.order, self.n_shards, with_counts=False)
         with release_shuffles(rows.sparkSession):
             answers = snapshot(_answers(probes, self.shards, self.n_shards))
-        return _scored_blocks(rows, blocks, answers, scorer, self.n_shards)
+        return _scored_blocks(rows, _met(blocks, answers, n_buckets), scorer, self.n_shards)
 
 
 def score_corpus(
@@ -166,7 +174,7 @@ class _Answers:
 
     @classmethod
     def to(cls, asked: TextCounts, rows: pa.RecordBatch) -> "_Answers":
-        numbers = (unpack_numbers(rows[name])[0].view(np.int64) for name in ANSWERS)
+        numbers = (unpack_numbers(inflated(rows[name]))[0].view(np.int64) for name in ANSWERS)
         keys = asked.ngrams.keys, asked.tokens.keys, asked.tokens.keys
         return cls(*map(Tally, keys, numbers), asked.n_shards)
 
@@ -224,17 +232,19 @@ def _count_and_score(
     counted: DataFrame, others: DataFrame, settings: NgramSettings, n_shards: int
 ) -> tuple[DataFrame, int]:
     """Both tables' scores by a model of the ``counted`` one, and that one's number of tokens."""
-    even, odd = (
-        snapshot(_in_blocks(rows).withColumn("block", 2 * F.col("block") + side))
+    sides = (
+        _in_blocks(rows).withColumns({"block": 2 * F.col("block") + side, "side": F.lit(side)})
         for side, rows in enumerate([counted, others])
     )
-    counts = _by_shard(even, settings.order, n_shards, with_counts=True)
-    probes = _by_shard(odd, settings.order, n_shards, with_counts=False)
+    n_buckets = _buckets_for(counted.union(others))
+    blocks = _in_buckets(stack(sides), n_buckets)
+    counts = _by_shard(blocks.where("side = 0"), settings.order, n_shards, with_counts=True)
+    probes = _by_shard(blocks.where("side = 1"), settings.order, n_shards, with_counts=False)
     with release_shuffles(counted.sparkSession):
         said = snapshot(_count_and_answer(stack([counts, probes]), n_shards))
     n_tokens, n_distinct = said.groupBy().sum(*TOTALS).first()
     scorer = _Scorer(settings, n_tokens + n_distinct + 1)
-    scored = _scored_blocks(counted, even.union(odd), said.drop(*TOTALS), scorer, n_shards)
+    scored = _scored_blocks(counted, _met(blocks, said, n_buckets), scorer, n_shards)
     return scored.select("carried.*", "scores.*"), n_tokens
 
 
@@ -245,7 +255,7 @@ def _in_blocks(rows: DataFrame) -> DataFrame:
         numbers = count(TaskContext.get().partitionId() << 32)
         compressed = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
         for batch in batches:
-            for run in byte_slices(batch["text"], SCORING_BYTES):
+            for run in byte_slices(batch["text"], RUNS_PER_BLOCK * SCORING_BYTES):
                 sink = pa.BufferOutputStream()
                 with pa.ipc.new_stream(sink, batch.schema, options=compressed) as writer:
                     writer.write(batch[run])
@@ -255,6 +265,21 @@ def _in_blocks(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(pack, "block long, rows binary")
 
 
+def _buckets_for(rows: DataFrame) -> int:
+    return min(_text_bytes(rows) // BUCKET_BYTES + 1, MAX_BUCKETS)
+
+
+def _in_buckets(blocks: DataFrame, n_buckets: int) -> DataFrame:
+    """A snapshot that can be joined by ``block`` without a shuffle. Writing it takes none."""
+    spark, name = blocks.sparkSession, f"blocks_{uuid.uuid4().hex}"
+    path = qualified(spark, new_folder(spark, "blocks"))
+    # Buckets can only be written through the catalog. The files outlive the entry.
+    blocks.write.bucketBy(n_buckets, "block").saveAsTable(name, "parquet", path=path)
+    written = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return written
+
+
 def _unpacked(block: pa.BinaryScalar) -> pa.RecordBatch:
     options = pa.ipc.IpcReadOptions(use_threads=False)
     return pa.ipc.open_stream(block.as_buffer(), options=options).read_next_batch()
@@ -323,23 +348,28 @@ def _answered(probes: pa.RecordBatch, counts: Counts) -> Iterator[pa.RecordBatch
             pack_numbers(counts.levels(tags), by_tag),
             *(pack_numbers(each, by_token) for each in counts.of_tokens(tokens)),
         ]
-        yield pa.record_batch([some["shard"], some["block"], *packed], ["shard", "block", *ANSWERS])
+        columns = [some["shard"], some["block"], *map(deflated, packed)]
+        yield pa.record_batch(columns, ["shard", "block", *ANSWERS])
 
 
-def _scored_blocks(
-    rows: DataFrame, blocks: DataFrame, answers: DataFrame, scorer: _Scorer, n_shards: int
-) -> DataFrame:
-    """The ``carried`` columns and ``scores`` in ``blocks`` that were made of such ``rows``."""
+def _met(blocks: DataFrame, answers: DataFrame, n_buckets: int) -> DataFrame:
+    """The ``rows`` of bucketed blocks with their ``answers``, which alone are shuffled."""
+    listed = F.collect_list(F.struct("shard", *ANSWERS)).alias("answers")
+    by_block = answers.repartition(n_buckets, "block").groupBy("block").agg(listed)
+    return blocks.join(by_block.hint("merge"), "block").select("rows", "answers")
+
+
+def _scored_blocks(rows: DataFrame, met: DataFrame, scorer: _Scorer, n_shards: int) -> DataFrame:
+    """The ``carried`` columns and ``scores`` in answered blocks that were made of such ``rows``."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, runs in groupby(equal_runs(batches, "block"), lambda run: run["block"][0]):
-            met = pa.concat_batches(list(runs))
-            block = _unpacked(met["rows"][0])
-            keys = ngram_keys(block["text"], scorer.settings.order)
-            scores = scorer.score(*keys, _Answers.to(TextCounts.of(*keys, n_shards), met[1:]))
-            yield pa.record_batch({"carried": block["carried"], "scores": scores})
-
-    # Each block is sorted in just ahead of its answers, which follow in the order of its keys.
-    met = stack([blocks, answers]).repartition(blocks.count() // BLOCKS_PER_TASK + 1, "block")
+        for batch in batches:
+            for block, answers in zip(map(_unpacked, batch["rows"]), batch["answers"]):
+                # In the order of their shards, the answers follow the block's keys.
+                said = pa.RecordBatch.from_struct_array(answers.values).sort_by("shard")
+                keys = ngram_keys(block["text"], scorer.settings.order)
+                scores = scorer.score(*keys, _Answers.to(TextCounts.of(*keys, n_shards), said))
+                yield pa.record_batch({"carried": block["carried"], "scores": scores})
+
     schema = rows.select("carried").schema.toNullable().add("scores", StructType.fromDDL(SCORES))
-    return met.sortWithinPartitions("block", "shard").mapInArrow(score, schema)
+    return met.mapInArrow(score, schema)

@@ -3,10 +3,12 @@
 An ascending run is stored as its gaps, which for sorted hashes are much shorter than the hashes.
 """
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 
-from courtform.llm.texts import flat_bytes, offsets_of, pack_runs
+from courtform.llm.texts import as_bytes, flat_bytes, offsets_of, pack_runs
 
 MORE = 0x80
 LIMITS = np.uint64(1) << np.arange(7, 64, 7, dtype=np.uint64)
@@ -54,3 +56,18 @@ def unpack_ascending(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     gaps, bounds = unpack_numbers(packed)
     totals = np.cumulative_sum(gaps, include_initial=True)
     return totals[1:] - totals[bounds[:-1]].repeat(np.diff(bounds)), bounds
+
+
+def deflated(packed: pa.Array) -> pa.Array:
+    """Each value in a Huffman code, which gives a small, frequent number only a bit or two."""
+
+    def deflate(value: bytes) -> bytes:
+        coder = zlib.compressobj(wbits=-zlib.MAX_WBITS, strategy=zlib.Z_HUFFMAN_ONLY)
+        return coder.compress(value) + coder.flush()
+
+    return pa.array(map(deflate, as_bytes(packed)), pa.binary())
+
+
+def inflated(coded: pa.Array) -> pa.Array:
+    """The values that :func:`deflated` was given."""
+    return pa.array((zlib.decompress(each, -zlib.MAX_WBITS) for each in as_bytes(coded)), "binary")
