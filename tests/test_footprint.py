@@ -11,7 +11,7 @@ from courtform.defaults import CUTOFF, RUN_DAY
 from courtform.jobs import exchange, identity, ingest, matrix, training
 from courtform.jobs.features import FeatureTable
 from courtform.operators import keyed, responses
-from courtform.operators.features import FeatureSpec, build_features, build_schedule
+from courtform.operators.features import FeatureSource, FeatureSpec, build_features, build_schedule
 from courtform.operators.matchups import build_matchups
 from courtform.operators.snapshots import row_changes
 from courtform.operators.team_encoding import learn_team_encoding
@@ -257,3 +257,40 @@ def test_undeclared_fields_are_picked_out_once_for_both_types(spark):
     assert [team.extra_texts for team in teams] == [{"t": "x"}] * 2
     plan = decoded._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("map_filter(") == 1 + len(responses.EXTRAS)
+
+
+def test_pairing_shuffles_the_averages_of_one_side_only(spark, medium_dir):
+    def shuffled_bytes(matchups) -> int:
+        before = disk.shuffled_bytes(spark)
+        checkpoint(matchups)
+        return disk.shuffled_bytes(spark) - before
+
+    store, spec = Store(spark, medium_dir), FeatureSpec(ratios="drop")
+    with_both = build_matchups(build_features(store.boxes(), store.games(), spec), store.games())
+    (with_one,) = matrix.matchups_from_store(store, store.games(), spec)
+    assert 0 < shuffled_bytes(with_one) < 0.7 * shuffled_bytes(with_both)
+
+
+@pytest.mark.parametrize("size", [1_000, 45, 5])
+def test_short_and_long_series_pair_alike_in_every_combination(spark, block_rows, size):
+    # A made-up league: A and B play about twice as often as C and D, and A also meets its own code.
+    hosts, visitors = "ABACBDCAAB", "BACADBDABA"
+    games = spark.range(100).selectExpr(
+        "'x' AS season",
+        "id AS gameId",
+        "date_add(DATE'2024-01-01', int(id DIV 2)) AS GAME_DATE",
+        f"substr('{hosts}', int(id % 10) + 1, 1) AS HOME_TEAM_ABBREVIATION",
+        f"substr('{visitors}', int(id % 10) + 1, 1) AS AWAY_TEAM_ABBREVIATION",
+        "nullif(id, 77) AS HOME_TEAM_PTS",
+        "50L AS AWAY_TEAM_PTS",
+    )
+    codes = "explode(array(HOME_TEAM_ABBREVIATION, AWAY_TEAM_ABBREVIATION)) AS teamTricode"
+    box = games.selectExpr("season", "gameId", "gameId AS row_id", codes).distinct()
+    names = [*SPEC.ratio_measures, *SPEC.averaged_measures]
+    values = (f"double(nullif(hash(gameId, teamTricode, '{m}') % 9, 0)) AS {m}" for m in names)
+    box = box.where("hash(gameId, teamTricode) % 11 != 0").selectExpr("*", *values)
+    boxes, spec = {"traditional": box}, replace(SPEC, regular_games=20)
+    expected = build_matchups(build_features(boxes, games, spec), games, 3).toArrow()
+    with block_rows(size):
+        assert_same_rows(build_matchups(FeatureSource(boxes, spec), games, 3), expected)
+    assert expected.num_rows > 60
